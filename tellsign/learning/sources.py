@@ -1,0 +1,120 @@
+"""Tell automated login sources from people, and group the automated ones into families."""
+
+from pyspark.ml import PipelineModel
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import StandardScaler
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tellsign.functions.logic import first_label, holds
+from tellsign.functions.numbers import log_size, ratio, sum_where
+from tellsign.functions.predicates import is_failure, is_success
+from tellsign.functions.times import elapsed_seconds
+from tellsign.learning import models
+from tellsign.operators.joins import lookup, mark_members, sized
+from tellsign.operators.ordered import with_previous
+from tellsign.operators.tables import flag_subset, having
+from tellsign.sources.scratch import materialize
+
+HUMAN = "human"
+
+_SKEWED = ("attempts", "users", "agents", "typical_gap_seconds")
+_SHARES = ("failure_share", "tool_share", "gap_irregularity")
+TRAITS = (*_SKEWED, *_SHARES)
+
+
+def profile_addresses(logins: DataFrame) -> DataFrame:
+    """The ``TRAITS`` of every address, and whether it ``is_automated``.
+
+    ``tool_share`` is the share of its attempts made with an agent that mostly fails wherever it is
+    seen. The typical gap is a geometric mean, and its irregularity the spread of the logarithms.
+    """
+    attempts = having(logins, "ip_address")
+    visits = materialize(
+        attempts.groupBy("ip_address", "user_id", F.xxhash64("user_agent").alias("agent")).agg(
+            F.count("*").alias("attempts"),
+            F.count_if(is_failure()).alias("failures"),
+            F.count_if(is_success()).alias("successes"),
+        )
+    )
+    tools = visits.groupBy("agent").agg((F.sum("failures") > F.sum("successes")).alias("fails")).where("fails")
+    targets = (
+        mark_members(visits, sized(tools), ["agent"], "by_tool")
+        .groupBy("ip_address")
+        .agg(
+            F.sum("attempts").alias("attempts"),
+            F.count_distinct("user_id").alias("users"),
+            F.count_distinct("agent").alias("agents"),
+            ratio(F.sum("failures"), F.sum("attempts")).alias("failure_share"),
+            ratio(sum_where(F.col("by_tool"), "attempts"), F.sum("attempts")).alias("tool_share"),
+        )
+    )
+    profiles = targets.join(_timing(attempts), "ip_address", "left")
+    return materialize(profiles.select("ip_address", *TRAITS, _is_automated().alias("is_automated")))
+
+
+def train(addresses: DataFrame, families: int = 6) -> PipelineModel | None:
+    """Learn families of the automated addresses with k-means."""
+    return models.fit(
+        _with_features(addresses.where("is_automated")),
+        ["ip_address"],
+        [f"_{name}" for name in TRAITS],
+        StandardScaler(inputCol="features", outputCol="standardised", withMean=True),
+        KMeans(featuresCol="standardised", k=families, tol=0.01, seed=models.SEED),
+    )
+
+
+def assign_families(model: PipelineModel | None, addresses: DataFrame) -> DataFrame:
+    """Add ``family_id``, which is null for human traffic."""
+
+    def assign(automated: DataFrame) -> DataFrame:
+        return models.predict(model, _with_features(automated), "family_id", F.lit(0))
+
+    return flag_subset(addresses, F.col("is_automated"), assign).select(*addresses.columns, "family_id")
+
+
+def describe_families(assigned: DataFrame) -> DataFrame:
+    """Each family's size and typical traits, and a ``family_name`` that says what it does."""
+    typical = [F.percentile_approx(name, 0.5).alias(name) for name in TRAITS]
+    name = first_label(
+        [
+            (HUMAN, F.col("family_id").isNull()),
+            ("monitor", (F.col("failure_share") < 0.5) & (F.col("tool_share") < 0.5)),
+            ("session thief", F.col("failure_share") < 0.5),
+            ("credential stuffer", (F.col("users") >= 10) & (F.col("attempts") < 3 * F.col("users"))),
+            ("rapid guesser", F.col("typical_gap_seconds") < 30),
+            ("slow guesser", F.col("typical_gap_seconds") > 3600),
+        ],
+        "botnet member",
+    )
+    families = assigned.groupBy("family_id").agg(F.count("*").alias("addresses"), *typical)
+    return families.withColumn("family_name", name)
+
+
+def name_families(assigned: DataFrame, families: DataFrame) -> DataFrame:
+    """Add each address's ``family_name``."""
+    named = lookup(assigned, families.select("family_id", "family_name"), ["family_id"])
+    return named.fillna({"family_name": HUMAN})
+
+
+def _timing(attempts: DataFrame) -> DataFrame:
+    timed = having(attempts, "timestamp").select("row_id", "ip_address", "timestamp")
+    paced = with_previous(timed, ["ip_address"], ["timestamp", "row_id"], {"before": "timestamp"})
+    log_gap = F.log1p(elapsed_seconds("before", "timestamp"))
+    return paced.groupBy("ip_address").agg(
+        F.round(F.expm1(F.avg(log_gap)), 1).alias("typical_gap_seconds"),
+        F.round(F.stddev_pop(log_gap), 3).alias("gap_irregularity"),
+        F.bit_count(F.bit_or(F.pow(2, F.hour("timestamp")).cast("int"))).alias("hours_of_day"),
+    )
+
+
+def _is_automated() -> Column:
+    uses_a_tool = F.col("tool_share") > 0.5
+    keeps_failing = (F.col("attempts") >= 4) & (F.col("failure_share") > 0.8)
+    never_sleeps = (F.col("hours_of_day") == 24) & (F.col("attempts") >= 100 * F.col("users"))
+    return uses_a_tool | keeps_failing | holds(never_sleeps)
+
+
+def _with_features(addresses: DataFrame) -> DataFrame:
+    logs = {f"_{name}": log_size(name) for name in _SKEWED}
+    return addresses.withColumns(logs | {f"_{name}": F.coalesce(name, F.lit(0.0)) for name in _SHARES})
