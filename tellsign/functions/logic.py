@@ -1,6 +1,8 @@
 """Conditions, labels and sort orders with a fixed treatment of missing values."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -18,6 +20,11 @@ def holds(condition: Column) -> Column:
     return F.coalesce(condition, F.lit(False))
 
 
+def all_present(*columns: str) -> Column:
+    """Whether none of the columns is null."""
+    return reduce(and_, [F.col(name).isNotNull() for name in columns])
+
+
 def first_label(rules: Sequence[tuple[str, Column]], default: str | None) -> Column:
     """The label of the first rule that matches, else the default."""
     label = F.lit(default).cast("string")

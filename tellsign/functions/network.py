@@ -15,6 +15,6 @@ def ipv4_number(address: ColumnOrName) -> Column:
     """A dotted IPv4 address as a number. Null for anything else, such as padded or IPv6 text."""
     number = F.lit(0)
     for place in range(1, 5):
-        octet = F.split_part(address, F.lit("."), F.lit(place)).try_cast("bigint")
-        number = number * 256 + octet
+        octet = F.substring_index(F.substring_index(address, ".", place), ".", -1)
+        number = number * 256 + octet.try_cast("bigint")
     return F.when(as_column(address).rlike(_IPV4), number)

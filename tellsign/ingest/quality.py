@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tellsign.functions.numbers import is_finite, sum_where
-from tellsign.operators.joins import mark_members
 from tellsign.operators.tables import record, union_all
 from tellsign.rules import FAILED, READ_ACTIONS, SUCCESS, TRANSFER_ACTIONS
 
@@ -14,57 +13,60 @@ CHECKED_TABLES = ("auth_logs", "access_logs", "hr_roster", "transaction_history"
 
 # The event tables, in which a row may come twice.
 _REPEATABLE = ("auth_logs", "access_logs", "transaction_history")
-# For a table, its column that should name a row of another table, and that table.
-_FOREIGN_KEYS = {
-    "access_logs": ("employee_id", "hr_roster"),
-    "transaction_history": ("account_id", "customer_profiles"),
+# A table, its column that should name a row of another table, and that other table.
+_FOREIGN_KEYS = (
+    ("access_logs", "employee_id", "hr_roster"),
+    ("transaction_history", "account_id", "customer_profiles"),
+)
+_INVALID = {
+    "latitude": lambda degrees: ~degrees.between(-90, 90),
+    "longitude": lambda degrees: ~degrees.between(-180, 180),
+    "login_status": lambda status: ~status.isin(SUCCESS, FAILED),
+    "action": lambda action: ~action.isin(*READ_ACTIONS, *TRANSFER_ACTIONS),
+    "bytes_transferred": lambda size: size < 0,
+    "shift_end_hour": lambda end: end <= F.col("shift_start_hour"),
+    "amount_myr": lambda amount: ~is_finite(amount),
 }
 
 
 def quality_report(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """One row per check of the ``CHECKED_TABLES``, also if it finds nothing. Each is read once."""
-    return union_all(_check_table(name, tables) for name in CHECKED_TABLES)
-
-
-def _invalid_values() -> dict[str, Column]:
-    return {
-        "latitude": ~F.col("latitude").between(-90, 90),
-        "longitude": ~F.col("longitude").between(-180, 180),
-        "login_status": ~F.col("login_status").isin(SUCCESS, FAILED),
-        "action": ~F.col("action").isin(*READ_ACTIONS, *TRANSFER_ACTIONS),
-        "bytes_transferred": F.col("bytes_transferred") < 0,
-        "shift_end_hour": F.col("shift_end_hour") <= F.col("shift_start_hour"),
-        "amount_myr": ~is_finite("amount_myr"),
-    }
-
-
-def _check_table(name: str, tables: Mapping[str, DataFrame]) -> DataFrame:
-    rows, columns = tables[name], tables[name].columns
-    faults = {(column, "null"): F.col(column).isNull() for column in columns}
-    faults |= {(column, "invalid"): bad for column, bad in _invalid_values().items() if column in columns}
-    if name in _FOREIGN_KEYS:
-        key, parent = _FOREIGN_KEYS[name]
-        rows = mark_members(rows, tables[parent].select(key).distinct(), [key], "_known")
-        faults[key, "unknown"] = F.col(key).isNotNull() & ~F.col("_known")
-
-    counts = [F.count_if(fault).alias(f"_{index}") for index, fault in enumerate(faults.values())]
-    content = [column for column in columns if column != "row_id"] if name in _REPEATABLE else []
-    alike = rows.groupBy(*content).agg(F.count("*").alias("_rows"), *counts)
-    found = {check: F.col(f"_{index}") for index, check in enumerate(faults)}
-    if content:
-        found["*", "repeat"] = F.col("_rows") - 1
-
-    def total(value: Column) -> Column:
-        return sum_where(value > 0, value)
-
-    checks = [
-        record(
-            table_name=name,
-            column_name=column,
-            check_name=check,
-            bad_rows=total(bad_rows),
-            total_rows=total(F.col("_rows")),
-        )
-        for (column, check), bad_rows in found.items()
+    """One row per check of the ``CHECKED_TABLES``, also if it finds nothing."""
+    findings = [
+        *[_value_checks(name, tables[name]) for name in CHECKED_TABLES],
+        *[_repeat_check(name, tables[name]) for name in _REPEATABLE],
+        *[_key_check(name, tables[name], key, tables[parent]) for name, key, parent in _FOREIGN_KEYS],
     ]
-    return alike.agg(F.array(*checks).alias("checks")).select(F.inline("checks"))
+    return union_all(findings).select(F.inline("findings"))
+
+
+def _findings(table: str, total_rows: Column, bad_rows: Mapping[tuple[str, str], Column]) -> Column:
+    rows = [
+        record(table_name=table, column_name=column, check_name=check, bad_rows=bad, total_rows=total_rows)
+        for (column, check), bad in bad_rows.items()
+    ]
+    return F.array(*rows).alias("findings")
+
+
+def _value_checks(name: str, table: DataFrame) -> DataFrame:
+    faults = {(column, "null"): F.col(column).isNull() for column in table.columns}
+    for column, is_invalid in _INVALID.items():
+        if column in table.columns:
+            faults[column, "invalid"] = is_invalid(F.col(column))
+    counts = {check: F.count_if(fault) for check, fault in faults.items()}
+    return table.agg(_findings(name, F.count("*"), counts))
+
+
+def _repeat_check(name: str, table: DataFrame) -> DataFrame:
+    distinct = table.groupBy(*table.drop("row_id").columns).count()
+    return distinct.agg(_findings(name, _all_rows(), {("*", "repeat"): _all_rows() - F.count("*")}))
+
+
+def _key_check(name: str, table: DataFrame, key: str, parent: DataFrame) -> DataFrame:
+    known = parent.select(key, F.lit(True).alias("known")).distinct()
+    unknown_rows = sum_where(F.col(key).isNotNull() & F.col("known").isNull(), "count")
+    keys = table.groupBy(key).count().join(known, key, "left")
+    return keys.agg(_findings(name, _all_rows(), {(key, "unknown"): unknown_rows}))
+
+
+def _all_rows() -> Column:
+    return F.coalesce(F.sum("count"), F.lit(0))

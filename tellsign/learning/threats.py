@@ -11,7 +11,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tellsign.functions.logic import first_label, holds
+from tellsign.functions.logic import all_present, first_label, holds
 from tellsign.functions.predicates import is_failure, is_success
 from tellsign.functions.times import date_of, wall_clock
 from tellsign.learning import models
@@ -48,11 +48,11 @@ def login_features(logins: DataFrame) -> DataFrame:
     is not shuffled once for each.
     """
     hashes = [
-        F.when(F.size(F.array_compact(F.array(*keys))) == len(keys), F.xxhash64(F.lit(name), *keys))
+        F.when(all_present(*keys), F.xxhash64(F.lit(name), *keys))
         for name, keys in _CONTEXTS.items()
     ]
     memberships = having(
-        logins.withColumn("day", date_of("timestamp").cast("string")).select(
+        logins.withColumn("day", date_of("timestamp")).select(
             "row_id", holds(is_failure()).alias("failed"), F.posexplode(F.array(*hashes)).alias("context", "group")
         ),
         "group",

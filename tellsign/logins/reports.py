@@ -103,13 +103,11 @@ def heavy_failure_sources(logins: DataFrame, share: float = 0.001) -> DataFrame:
             F.call_function("approx_top_k_accumulate", F.col("ip_address"), tracked).alias("sketch"),
         )
     )
-    merged = partial.agg(
+    # Grouping by a constant yields no row, and so no sketch to merge, if nothing has failed.
+    merged = partial.groupBy(F.lit("all")).agg(
         F.sum("failures").alias("total_failures"),
         F.call_function("approx_top_k_combine", F.col("sketch"), tracked).alias("sketch"),
     )
     top = F.inline(F.call_function("approx_top_k_estimate", F.col("sketch"), listed))
-    return (
-        having(merged, "total_failures")
-        .select(top.alias("ip_address", "estimated_failures"), "total_failures")
-        .where(F.col("estimated_failures") / F.col("total_failures") >= share)
-    )
+    estimates = merged.select(top.alias("ip_address", "estimated_failures"), "total_failures")
+    return estimates.where(F.col("estimated_failures") / F.col("total_failures") >= share)

@@ -16,13 +16,14 @@ from tellsign.sources.scratch import materialize
 
 # Steps of a propagation that share one plan, and with it one shuffle of the edges.
 _STEPS_PER_PLAN = 10
+_MERGE_RADIUS = 3
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and ``component``, one of its component's nodes, for both ends of all edges.
 
-    Uses randomised contraction (Bögeholz, Brand and Todor, 2020): every node merges into the
-    neighbour with the lowest hash. That shrinks any graph by a constant factor, so even a long
+    Uses local contraction (Łącki, Mirrokni and Włodarczyk, 2018): every node merges into the
+    nearby node with the lowest hash. That shrinks any graph by a constant factor, so even a long
     chain takes only logarithmically many passes, each cheaper than the last.
 
     Args:
@@ -114,13 +115,17 @@ def _both_ways() -> Column:
 
 
 def _merge_targets(edges: DataFrame, salt: int) -> DataFrame:
-    def priority(node: Column) -> Column:
-        return F.xxhash64(F.lit(salt), node)
-
-    node, neighbour = F.col("node"), F.col("neighbour")
-    better_end = F.when(priority(neighbour) < priority(node), neighbour).otherwise(node)
-    target = F.min_by(better_end, priority(better_end))
-    return edges.select(_both_ways()).groupBy("node").agg(target.alias("component"))
+    """For each node, the one with the lowest hash within ``_MERGE_RADIUS`` steps."""
+    lowest = F.min_by("component", F.xxhash64(F.lit(salt), "component")).alias("component")
+    arcs = edges.select(_both_ways())
+    both_ends = F.explode(F.array("node", "neighbour")).alias("component")
+    targets = arcs.select("node", both_ends).groupBy("node").agg(lowest)
+    outgoing = Lookups(arcs, ["node"])
+    for _ in range(_MERGE_RADIUS - 1):
+        heard = outgoing.join(targets, "inner")
+        hearers = F.explode(F.array("node", "neighbour")).alias("node")
+        targets = heard.select(hearers, "component").groupBy("node").agg(lowest)
+    return targets
 
 
 def _contract(edges: DataFrame, merges: DataFrame) -> DataFrame:

@@ -2,12 +2,13 @@
 
 import re
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tellsign.functions.logic import holds
-from tellsign.operators.slices import cut_groups, group_struct
+from tellsign.operators.slices import cut_groups
 from tellsign.sources.scratch import materialize
 
 _SALT = "_salt"
@@ -43,7 +44,6 @@ class Lookups:
     def __init__(self, rows: DataFrame, keys: Sequence[str]):
         self._rows = rows
         self._keys = list(keys)
-        self._cuts = None
 
     def join(self, table: DataFrame, how: str = "left") -> DataFrame:
         """An ``inner``, ``left``, ``left_semi`` or ``left_anti`` join. Null keys match nothing."""
@@ -56,26 +56,29 @@ class Lookups:
         names = self._rows.columns + [c for c in joined.columns if c not in self._rows.columns]
         return joined.select(*[f"`{name}`" for name in names])
 
+    @cached_property
+    def _hot_keys(self) -> DataFrame | None:
+        """The hash of each hot key and the tasks that it needs; bounded like the cut points."""
+        cuts = cut_groups(self._rows, self._keys, order=[])
+        if not cuts.count:
+            return None
+        points = self._rows.sparkSession.range(1).select(F.inline(cuts.points))
+        by_key = points.groupBy(F.xxhash64(*points.columns).alias("_hot"))
+        return F.broadcast(by_key.agg((F.count("*") + 1).alias(_WAYS)))
+
     def _shuffle_join(self, table: DataFrame, how: str) -> DataFrame:
-        if self._cuts is None:
-            self._cuts = cut_groups(self._rows, self._keys, order=[])
-        if not self._cuts.count:
+        if self._hot_keys is None:
             return self._rows.join(table, self._keys, how)
+        ways = F.coalesce(_WAYS, F.lit(1))
         # Unlike a random number, the partition id is the same when a lost task runs again, and
         # unlike a hash it also spreads rows that are exact copies of each other.
-        rows = self._salted(self._rows, F.pmod(F.spark_partition_id(), F.col(_WAYS)))
-        copies = self._salted(table, F.explode(F.sequence(F.lit(0), F.col(_WAYS) - 1)))
+        rows = self._salted(self._rows, F.pmod(F.spark_partition_id(), ways))
+        copies = self._salted(table, F.explode(F.sequence(F.lit(0), ways - 1)))
         return rows.join(copies, [*self._keys, _SALT], how).drop(_SALT)
 
     def _salted(self, df: DataFrame, salt: Column) -> DataFrame:
-        cut_points = df.sparkSession.range(1).select(F.inline(self._cuts.points))
-        hot_keys = cut_points.groupBy(F.col("group").alias("_hot")).agg(F.count("*").alias(_WAYS))
-        return (
-            df.join(F.broadcast(hot_keys), group_struct(self._keys) == F.col("_hot"), "left")
-            .withColumn(_WAYS, F.coalesce(F.col(_WAYS) + 1, F.lit(1)))
-            .withColumn(_SALT, salt)
-            .drop("_hot", _WAYS)
-        )
+        marked = df.join(self._hot_keys, F.xxhash64(*self._keys) == F.col("_hot"), "left")
+        return marked.withColumn(_SALT, salt).drop("_hot", _WAYS)
 
 
 def lookup(

@@ -1,25 +1,21 @@
 """Previous rows, running totals and positions, for groups of any size.
 
 Each operator shuffles the rows once, by group and piece (see :mod:`tellsign.operators.slices`).
-What a piece needs from the pieces before it comes from one summary row per piece, which is small
-enough to broadcast because the number of pieces is bounded. Orders are ascending with nulls
-first. The input is read several times, so materialize one that is expensive to compute.
+What a piece needs from the pieces before it is one row per piece, and the number of pieces is
+bounded. Orders are ascending with nulls first. The input is read several times, so materialize one
+that is expensive to compute.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tellsign.functions.logic import ColumnOrName
-from tellsign.operators.slices import Cuts, cut_groups, cut_table, group_struct
+from tellsign.functions.logic import ColumnOrName, as_column
+from tellsign.operators.slices import PIECE, SLICE, Cuts, as_struct, cut_groups, cut_table
 from tellsign.operators.tables import having, record, union_all
 
-_SLICE = "_slice"
-_PIECE = "_piece"
-_CARRIED = "_carried"
-
 
 def with_previous(
     df: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], columns: Mapping[str, str]
@@ -30,22 +26,19 @@ def with_previous(
         order: Sort keys that tell all rows of a group apart.
         columns: For each new column, the column to take from the previous row.
     """
-    cuts = cut_groups(df, keys, order)
-    rows = df.withColumn(_PIECE, cuts.piece_number())
-    piece = Window.partitionBy(*keys, _PIECE).orderBy(*order)
-    previous = {name: F.lag(source).over(piece) for name, source in columns.items()}
-    result = rows.withColumns(previous | {"_opens": F.row_number().over(piece) == 1})
+    # A slice ends on its cut point. With the wanted columns as trailing sort keys, that point
+    # tells the next slice all it needs, and no pass over the slices' last rows is needed.
+    cuts = cut_groups(df, keys, [*order, *columns.values()])
+    in_slice = Window.partitionBy(*keys, SLICE).orderBy(*order)
+    previous = {name: F.lag(source).over(in_slice) for name, source in columns.items()}
     if cuts.count:
-        payload = F.struct(*[F.col(source).alias(name) for name, source in columns.items()])
-        last_row = F.max_by(payload, group_struct(order))
-        carried = _carried(rows, keys, last_row, lambda last, pieces: F.lag(last).over(pieces))
-        result = result.join(carried, _PIECE, "left").withColumns(
-            {
-                name: F.when(F.col("_opens"), F.col(_CARRIED)[name]).otherwise(F.col(name))
-                for name in columns
-            }
-        )
-    return result.select(*df.columns, *columns)
+        closing = F.get(cuts.points, F.col(SLICE) - 1)
+        fields = [closing[name] for name in cuts.point_type.names]
+        same_group = as_struct(fields[: len(keys)]) == as_struct(keys)
+        continues = (F.row_number().over(in_slice) == 1) & (F.col(SLICE) > 0) & same_group
+        for name, inherited in zip(columns, fields[-len(columns) :]):
+            previous[name] = F.when(continues, inherited).otherwise(previous[name])
+    return cuts.place(df).withColumns(previous).drop(SLICE, PIECE)
 
 
 def with_running_total(
@@ -53,10 +46,9 @@ def with_running_total(
 ) -> DataFrame:
     """Add the total of a non-null value over the group's rows up to and including this one."""
     cuts = cut_groups(df, keys, order)
-    rows = df.withColumn(_PIECE, cuts.piece_number())
-    piece = Window.partitionBy(*keys, _PIECE).orderBy(*order)
-    result = rows.withColumn(name, F.sum(value).over(_so_far(piece)))
-    return _add_earlier_pieces(result, rows, cuts, keys, name, value).drop(_PIECE)
+    piece = Window.partitionBy(*keys, PIECE).orderBy(*order)
+    result = cuts.place(df).withColumn(name, F.sum(value).over(_so_far(piece)))
+    return _add_earlier_pieces(result, df, cuts, name, value).drop(SLICE, PIECE)
 
 
 def sort_with_totals(
@@ -75,19 +67,22 @@ def sort_with_totals(
         totals: For each new column, a non-null value to add up from the table's first row.
         group_totals: The same, but starting again wherever the keys change.
     """
-    cuts = cut_table(df, keys, order)
-    rows = df.withColumns({_SLICE: cuts.slice_number(), _PIECE: cuts.piece_number()})
-    groups = [*keys, _PIECE] if group_totals else list(keys)
-    in_slice = _so_far(Window.partitionBy(_SLICE).orderBy(*groups, *order))
-    in_piece = _so_far(Window.partitionBy(_SLICE, *groups).orderBy(*order))
+    # Named sort keys let Spark see that the windows and the result all share one sort.
+    sort_keys = {f"_order{index}": as_column(key) for index, key in enumerate(order)}
+    df = df.withColumns(sort_keys)
+    cuts = cut_table(df, keys, list(sort_keys))
+    rows = cuts.place(df, every_row=True)
+    groups = [*keys, PIECE] if group_totals else list(keys)
+    in_slice = _so_far(Window.partitionBy(SLICE).orderBy(*groups, *sort_keys))
+    in_piece = _so_far(Window.partitionBy(SLICE, *groups).orderBy(*sort_keys))
     offsets = _slice_offsets(rows, cuts, totals)
-    result = rows.repartitionById(cuts.count + 1, _SLICE).withColumns(
+    result = rows.repartitionById(cuts.count + 1, SLICE).withColumns(
         {name: F.sum(value).over(in_slice) + offsets[name] for name, value in totals.items()}
     )
     for name, value in (group_totals or {}).items():
         result = result.withColumn(name, F.sum(value).over(in_piece))
-        result = _add_earlier_pieces(result, rows, cuts, keys, name, value)
-    return result.sortWithinPartitions(_SLICE, *groups, *order).drop(_SLICE, _PIECE)
+        result = _add_earlier_pieces(result, df, cuts, name, value)
+    return result.sortWithinPartitions(SLICE, *groups, *sort_keys).drop(SLICE, PIECE, *sort_keys)
 
 
 def count_open_spans(
@@ -127,38 +122,32 @@ def _so_far(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
-def _carried(
-    rows: DataFrame,
-    keys: Sequence[str],
-    summary: Column,
-    from_earlier: Callable[[Column, WindowSpec], Column],
-) -> DataFrame:
-    """What each piece inherits. There are at most three pieces for each of the bounded cuts."""
-    pieces = (
-        rows.where(F.col(_PIECE).isNotNull()).groupBy(*keys, _PIECE).agg(summary.alias(_CARRIED))
-    )
-    inherited = from_earlier(F.col(_CARRIED), Window.partitionBy(*keys).orderBy(_PIECE))
-    return F.broadcast(pieces.select(_PIECE, inherited.alias(_CARRIED)))
-
-
 def _add_earlier_pieces(
-    result: DataFrame, rows: DataFrame, cuts: Cuts, keys: Sequence[str], name: str, value: Column
+    result: DataFrame, df: DataFrame, cuts: Cuts, name: str, value: Column
 ) -> DataFrame:
+    """Raise a total within each piece by what the group's earlier pieces of ``df`` add up to."""
     if not cuts.count:
         return result
-    carried = _carried(rows, keys, F.sum(value), lambda own, pieces: F.sum(own).over(pieces) - own)
-    total = F.col(name) + F.coalesce(_CARRIED, F.lit(0))
-    return result.join(carried, _PIECE, "left").withColumn(name, total).drop(_CARRIED)
+    piece, own = as_struct([*cuts.keys, PIECE]), F.col("_own")
+    sums = cuts.place(df.where(cuts.is_cut())).groupBy(*cuts.keys, PIECE).agg(F.sum(value).alias("_own"))
+    earlier = F.sum(own).over(Window.partitionBy(*cuts.keys).orderBy(PIECE)) - own
+    # There are at most three pieces for each cut point, and the cut points are bounded.
+    offsets = F.broadcast(sums.select(piece.alias("_of"), earlier.alias("_earlier")))
+    return (
+        result.join(offsets, F.when(cuts.is_cut(), piece) == F.col("_of"), "left")
+        .withColumn(name, F.col(name) + F.coalesce("_earlier", F.lit(0)))
+        .drop("_of", "_earlier")
+    )
 
 
 def _slice_offsets(rows: DataFrame, cuts: Cuts, totals: Mapping[str, Column]) -> dict[str, Column]:
     """For each total, what the slices before the row's own add up to. Collects a row per slice."""
-    sums = rows.groupBy(_SLICE).agg(*[F.sum(value).alias(name) for name, value in totals.items()])
-    by_slice = {row[_SLICE]: row for row in sums.collect()}
+    sums = rows.groupBy(SLICE).agg(*[F.sum(value).alias(name) for name, value in totals.items()])
+    by_slice = {row[SLICE]: row for row in sums.collect()}
     offsets = {}
     for name in totals:
         own = (by_slice[index][name] if index in by_slice else 0 for index in range(cuts.count))
         earlier = F.split(F.lit(",".join(map(str, accumulate(own, initial=0)))), ",")
         kind = sums.schema[name].dataType.simpleString()
-        offsets[name] = F.get(earlier.cast(f"array<{kind}>"), F.col(_SLICE))
+        offsets[name] = F.get(earlier.cast(f"array<{kind}>"), F.col(SLICE))
     return offsets

@@ -17,12 +17,11 @@ from pyspark.sql import functions as F
 from tellsign.functions.logic import ColumnOrName, as_column
 from tellsign.functions.robust import abs_deviation
 from tellsign.operators.joins import lookup, sized
-from tellsign.operators.slices import cut_groups
+from tellsign.operators.slices import PIECE, SLICE, as_struct, cut_groups
 from tellsign.operators.tables import having
 from tellsign.sources.scratch import materialize
 
 _VALUE = "_value"
-_PIECE = "_piece"
 
 
 def quantiles(
@@ -42,24 +41,15 @@ def quantiles(
             Otherwise take the lowest value that at least this fraction of the group does not
             exceed.
     """
-    values, is_cut = _in_pieces(df.select(*keys, as_column(value).alias(_VALUE)), keys)
+    whole, cut = _divide(df.select(*keys, as_column(value).alias(_VALUE)), keys)
     asked = F.explode(F.array(*[F.lit(Decimal(str(share))) for share in set(fractions)]))
     fraction, count = F.col("fraction"), F.col("count")
     rank = (count - 1) * fraction + 1 if interpolate else F.ceil(count * fraction)
     groups = [*keys, "fraction"]
-
-    def of_whole_groups() -> DataFrame:
-        ranked = _ranked(values.where(F.col(_PIECE).isNull()), keys)
-        return _at_rank(ranked.withColumn("fraction", asked), groups, rank, "quantile")
-
-    def of_cut_groups() -> DataFrame:
-        ranges = _ranges(having(values, _PIECE), keys).withColumn("fraction", asked)
-        return _select(values.drop(*keys), ranges, groups, rank, "quantile")
-
-    if not is_cut:
-        result = of_whole_groups()
-    else:
-        result = of_cut_groups().unionByName(of_whole_groups()) if keys else of_cut_groups()
+    result = _at_rank(_ranked(whole.withColumn("fraction", asked), groups), groups, rank, "quantile")
+    if cut is not None:
+        ranges = _ranges(cut, keys).withColumn("fraction", asked)
+        result = result.unionByName(_select(cut.drop(*keys), ranges, groups, rank, "quantile"))
     return result.select(*keys, fraction.cast("double"), "quantile", "count")
 
 
@@ -68,12 +58,11 @@ def robust_baselines(df: DataFrame, keys: Sequence[str], value: ColumnOrName) ->
 
     An even number of values averages its middle pair.
     """
-    values, is_cut = _in_pieces(df.select(*keys, as_column(value).alias(_VALUE)), keys)
-    baselines = _whole_baselines(values.where(F.col(_PIECE).isNull()), keys)
-    if not is_cut:
+    whole, cut = _divide(df.select(*keys, as_column(value).alias(_VALUE)), keys)
+    baselines = _whole_baselines(whole, keys)
+    if cut is None:
         return baselines
-    ranges = materialize(_ranges(having(values, _PIECE), keys))
-    return baselines.unionByName(_cut_baselines(values.drop(*keys), ranges, keys))
+    return baselines.unionByName(_cut_baselines(cut.drop(*keys), materialize(_ranges(cut, keys)), keys))
 
 
 def trailing_baselines(
@@ -96,24 +85,30 @@ def trailing_baselines(
         return with_dates.withColumn("as_of", F.explode("_dates")).where(looks_back).drop("_dates")
 
     history = dated.select(*keys, "_day", as_column(value).alias(_VALUE))
-    values, is_cut = _in_pieces(history, keys, fan_out=days)
+    whole, cut = _divide(history, keys, fan_out=days)
     groups = [*keys, "as_of"]
-    baselines = _whole_baselines(per_wanted_date(values.where(F.col(_PIECE).isNull())), groups)
-    if not is_cut:
+    baselines = _whole_baselines(per_wanted_date(whole), groups)
+    if cut is None:
         return baselines
-    daily = materialize(_ranges(having(values, _PIECE), [*keys, "_day"]))
+    daily = materialize(_ranges(cut, [*keys, "_day"]))
     ranges = materialize(
         per_wanted_date(daily)
-        .groupBy(*groups, _PIECE)
+        .groupBy(*groups, PIECE)
         .agg(F.sum("_rows").alias("_rows"), F.min("_low").alias("_low"), F.max("_high").alias("_high"))
     )
-    return baselines.unionByName(_cut_baselines(values.drop(*keys), ranges, groups, looks_back))
+    return baselines.unionByName(_cut_baselines(cut.drop(*keys), ranges, groups, looks_back))
 
 
-def _in_pieces(values: DataFrame, keys: Sequence[str], fan_out: int = 1) -> tuple[DataFrame, bool]:
+def _divide(
+    values: DataFrame, keys: Sequence[str], fan_out: int = 1
+) -> tuple[DataFrame, DataFrame | None]:
+    """The known values of whole groups, and those of cut groups with an id for their piece."""
     known = having(values, _VALUE).withColumn(_VALUE, F.col(_VALUE).cast("double"))
     cuts = cut_groups(known, keys, [_VALUE], fan_out=fan_out)
-    return known.withColumn(_PIECE, cuts.piece_number()), cuts.count > 0
+    if not cuts.count:
+        return known, None
+    placed = cuts.place(known.where(cuts.is_cut())).drop(SLICE)
+    return known.where(~cuts.is_cut()), placed.withColumn(PIECE, as_struct([*keys, PIECE]))
 
 
 def _middle() -> Column:
@@ -156,7 +151,7 @@ def _whole_baselines(values: DataFrame, groups: Sequence[str]) -> DataFrame:
 
 
 def _ranges(values: DataFrame, groups: Sequence[str]) -> DataFrame:
-    return values.groupBy(*groups, _PIECE).agg(
+    return values.groupBy(*groups, PIECE).agg(
         F.count("*").alias("_rows"), F.min(_VALUE).alias("_low"), F.max(_VALUE).alias("_high")
     )
 
@@ -195,7 +190,7 @@ def _select(
         ranges: Per group and piece, its rows and the bounds of their measure.
         member: Which rows of a piece belong to the group, if not all do.
     """
-    rows = lookup(values, sized(_ranges_at_rank(ranges, groups, rank)), [_PIECE], "inner")
+    rows = lookup(values, sized(_ranges_at_rank(ranges, groups, rank)), [PIECE], "inner")
     distinct = (
         (rows if member is None else rows.where(member))
         .groupBy(*groups, "count", "_skipped", as_column(measure).alias(_VALUE))
@@ -227,5 +222,5 @@ def _ranges_at_rank(ranges: DataFrame, groups: Sequence[str], rank: Column) -> D
         .withColumns({"_before": high < at_least, "_after": low > at_most})
         .withColumn("_skipped", F.sum(F.when(before, F.col("_rows")).otherwise(0)).over(group))
         .where(~before & ~F.col("_after"))
-        .select(*groups, _PIECE, "count", "_skipped")
+        .select(*groups, PIECE, "count", "_skipped")
     )

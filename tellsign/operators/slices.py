@@ -15,11 +15,14 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, DataType
 
 from tellsign.functions.logic import ColumnOrName, as_column
 from tellsign.functions.text import EXACT_JSON
 
+SLICE = "_slice"
+PIECE = "_piece"
+
 # Session setting: groups of fewer rows than this are never worth cutting.
 MIN_ROWS_SETTING = "spark.tellsign.minSliceRows"
 MIN_ROWS = 20_000
@@ -33,70 +36,75 @@ _SAMPLES_PER_SLICE = 32
 
 @dataclass(frozen=True)
 class Cuts:
-    """Sorted cut points, and the expressions that place a row between them.
+    """Sorted cut points, and the means to place rows between them.
 
     Attributes:
-        count: The number of cut points. 0 means that every group fits in a task.
-        points: A literal array of ``struct(group, place)``.
-        point: The current row as such a struct.
-        group_hashes: Hashes of the groups that are cut.
+        keys: The columns that form a group.
+        order: The sort keys within a group.
+        points: A literal array with the keys and sort keys of each cut point, which is a real row.
+        point_type: The type of one such point.
+        group_hashes: The hash of each cut point's keys.
     """
 
-    count: int
-    points: Column
-    point: Column
-    group_hashes: tuple[int, ...] = ()
+    keys: Sequence[str]
+    order: Sequence[ColumnOrName]
+    points: Column | None = None
+    point_type: DataType | None = None
+    group_hashes: Sequence[int] = ()
 
-    def slice_number(self) -> Column:
-        """How many cut points lie at or before the row, from 0 to ``count``."""
-        return self._search(lambda passed: passed) if self.count else F.lit(0)
+    @property
+    def count(self) -> int:
+        """The number of cut points. 0 means that every group fits in a task."""
+        return len(self.group_hashes)
 
-    def piece_number(self) -> Column:
-        """Null in a whole group; else a number, unique in the table, that rises with the order.
+    def is_cut(self) -> Column:
+        """Whether the row's group is divided into pieces."""
+        if not self.count or not self.keys:
+            return F.lit(self.count > 0)
+        return F.xxhash64(*self.keys).isin(*set(self.group_hashes))
 
-        Rows tied with a cut point form a piece of their own, so a value that is repeated without
-        end never hides other values in its piece.
-        """
-        if not self.count:
-            return F.lit(None).cast("int")
-        group = self.point["group"]
+    def place(self, df: DataFrame, *, every_row: bool = False) -> DataFrame:
+        """Add ``SLICE`` and ``PIECE``, which both rise with the order. Whole groups get zeros.
 
-        def piece(passed: Column) -> Column:
-            behind, ahead = F.get(self.points, passed - 1), F.get(self.points, passed)
-            return 3 * passed + (
-                F.when(behind == self.point, 0)
-                .when(behind["group"] == group, 1)
-                .when(ahead["group"] == group, 2)
-            )
+        The slice is the number of cut points before the row. A piece is a slice, except that the
+        rows tied with its closing cut point form their own. So a value that is repeated without
+        end never shares a piece with other values.
 
-        return F.when(F.xxhash64(group).isin(*self.group_hashes), self._search(piece))
+        The binary search takes one projection per step, which Spark compiles. Filter on
+        :meth:`is_cut` and not on these columns: a filter would have all steps inlined into it.
 
-    def _search(self, finish) -> Column:
-        def advance(passed: Column, step: Column) -> Column:
-            reached = F.get(self.points, passed + step - 1) <= self.point
-            return F.when(reached, passed + step).otherwise(passed)
-
-        steps = [1 << power for power in reversed(range(self.count.bit_length()))]
-        return F.aggregate(F.lit(steps), F.lit(0), advance, finish)
+        Args:
+            every_row: Place the rows of whole groups too.
+        """
+        rows = df.withColumns({SLICE: F.lit(0), PIECE: F.lit(0)})
+        if not self.count:
+            return rows
+        point, passed = F.col("_point"), F.col(SLICE)
+        own = as_struct([*self.keys, *self.order])
+        searched = F.lit(True) if every_row else self.is_cut()
+        rows = rows.withColumn("_point", F.when(searched, own.cast(self.point_type)))
+        for power in reversed(range(self.count.bit_length())):
+            beyond = point > F.get(self.points, passed + (2**power - 1))
+            rows = rows.withColumn(SLICE, F.when(beyond, passed + 2**power).otherwise(passed))
+        tied = F.when(point == F.get(self.points, passed), 1).otherwise(0)
+        return rows.withColumn(PIECE, 2 * passed + tied).drop("_point")
 
 
 def cut_groups(
     df: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], *, fan_out: int = 1
 ) -> Cuts:
-    """Cut points inside the oversized groups. Without keys, the table is one such group.
+    """Cut points inside the oversized groups. Without keys, the table is one group.
 
     ``df`` is evaluated up to twice, reading only the keys and the order.
 
     Args:
         fan_out: How many times the caller repeats each row; pieces shrink by as much.
     """
-    if not keys:
-        return cut_table(df, keys, order)
     total = df.count()
     slice_rows = _slice_rows(df.sparkSession, total, fan_out)
     if total <= slice_rows:
-        return Cuts(0, F.array(), _point(keys, order))
-    return _choose_cuts(df, _point(keys, order), slice_rows, between_groups=False)
+        return Cuts(keys, order)
+    return _choose_cuts(df, keys, order, slice_rows, between_groups=False)
 
 
 def cut_table(df: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> Cuts:
@@ -104,19 +112,15 @@ def cut_table(df: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName])
     spark, total = df.sparkSession, df.count()
     rows_per_core = math.ceil(total / spark.sparkContext.defaultParallelism)
     slice_rows = max(min(_slice_rows(spark, total, 1), rows_per_core), total // MAX_SLICES + 1)
-    return _choose_cuts(df, _point(keys, order), slice_rows, between_groups=True)
+    return _choose_cuts(df, keys, order, slice_rows, between_groups=True)
 
 
-def group_struct(keys: Sequence[ColumnOrName]) -> Column:
-    """The keys as one value. Unlike the keys themselves, such values match when they hold nulls."""
-    fields = [as_column(key) for key in keys] or [F.lit(0)]
+def as_struct(columns: Sequence[ColumnOrName]) -> Column:
+    """Columns as one value, which sorts like them but also equals another where both hold nulls."""
+    fields = [as_column(column) for column in columns] or [F.lit(0)]
     return F.struct(*[field.alias(f"_{index}") for index, field in enumerate(fields)])
 
 
-def _point(keys: Sequence[str], order: Sequence[ColumnOrName]) -> Column:
-    return F.struct(group_struct(keys).alias("group"), group_struct(order).alias("place"))
-
-
 def _slice_rows(spark: SparkSession, total: int, fan_out: int) -> int:
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     smallest = int(spark.conf.get(MIN_ROWS_SETTING, str(MIN_ROWS)))
@@ -124,27 +128,34 @@ def _slice_rows(spark: SparkSession, total: int, fan_out: int) -> int:
     return math.ceil(max(max(balanced, smallest) / fan_out, total / MAX_SLICES, 1))
 
 
-def _choose_cuts(df: DataFrame, point: Column, slice_rows: int, *, between_groups: bool) -> Cuts:
+def _choose_cuts(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[ColumnOrName],
+    slice_rows: int,
+    *,
+    between_groups: bool,
+) -> Cuts:
+    """Sort a sample of a few rows per slice, and cut after each slice's worth of it."""
     stride = min(_SAMPLES_PER_SLICE, slice_rows)
-    sample = df.select(point.alias("point")).sample(stride / slice_rows, seed=0)
+    sample = df.sample(stride / slice_rows, seed=0).select(as_struct([*keys, *order]).alias("point"))
     ordered = F.col("ordered")
 
+    def group_hash(point: Column) -> Column:
+        return F.xxhash64(*[point[f"_{index}"] for index in range(len(keys))]) if keys else F.lit(0)
+
     def is_cut(place: Column) -> Column:
-        if between_groups:
-            return place > 0
-        return F.get(ordered, place)["group"] == F.get(ordered, place - stride)["group"]
+        same_group = group_hash(F.get(ordered, place)) == group_hash(F.get(ordered, place - stride))
+        return (place > 0) & (same_group | between_groups)
 
     places = F.sequence(F.lit(0), F.greatest(F.size(ordered) - 1, F.lit(0)), F.lit(stride))
     cuts = F.transform(F.filter(places, is_cut), lambda place: F.get(ordered, place))
-    count, text, hashes = (
+    text, hashes = (
         sample.agg(F.sort_array(F.collect_list("point")).alias("ordered"))
         .select(cuts.alias("cuts"))
-        .select(
-            F.size("cuts"),
-            F.to_json("cuts", EXACT_JSON),
-            F.array_distinct(F.transform("cuts", lambda cut: F.xxhash64(cut["group"]))),
-        )
+        .select(F.to_json("cuts", EXACT_JSON), F.transform("cuts", group_hash))
         .first()
     )
-    points = F.from_json(F.lit(text), ArrayType(sample.schema["point"].dataType), EXACT_JSON)
-    return Cuts(count, points, point, tuple(hashes))
+    point_type = sample.schema["point"].dataType.toNullable()
+    points = F.from_json(F.lit(text), ArrayType(point_type), EXACT_JSON)
+    return Cuts(keys, order, points, point_type, hashes)

@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tellsign.functions.logic import ColumnOrName, first_label, holds
+from tellsign.functions.logic import ColumnOrName, all_present, first_label, holds
 from tellsign.functions.numbers import ratio, sum_where
 
 Transform = Callable[[DataFrame], DataFrame]
@@ -19,7 +19,7 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 def having(df: DataFrame, *columns: str) -> DataFrame:
     """The rows in which none of the columns is null. Unlike ``dropna``, this reaches the scan."""
-    return df.where(reduce(Column.__and__, [F.col(name).isNotNull() for name in columns]))
+    return df.where(all_present(*columns))
 
 
 def record(**fields: object) -> Column:

@@ -3,8 +3,10 @@
 import logging
 import uuid
 from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -23,6 +25,8 @@ logger = logging.getLogger(__name__)
 
 Rules = LoginRules | InsiderRules | SegmentRules
 
+# Staged files are small enough to keep every core busy reading them, but not under this.
+_MIN_STAGED_ROWS = 10_000
 _SUMMARY = "label_summary"
 _SUMMARY_FIELDS = "analysis string, label string, row_count bigint"
 
@@ -44,7 +48,7 @@ class Analysis:
     output: str
     label: str
 
-    def publish(self, tables: Mapping[str, DataFrame], output_dir: str, rules: Rules | None) -> DataFrame:
+    def write(self, tables: Mapping[str, DataFrame], output_dir: str, rules: Rules | None) -> DataFrame:
         """Write the labelled rows and their counts as CSV, and return the rows as written."""
         labelled = self.analyse(*[tables[name] for name in self.inputs], rules or self.default_rules)
         written = csv_sink(labelled, f"{output_dir}/{self.output}")
@@ -92,7 +96,7 @@ def run_analysis(
     Returns the labelled rows; :func:`read_summary` gives their counts.
     """
     with scratch_scope():
-        return analysis.publish(_load(spark, input_dir, [analysis]), output_dir, rules)
+        return analysis.write(_load(spark, input_dir, [analysis]), output_dir, rules)
 
 
 def run_analyses(
@@ -104,9 +108,9 @@ def run_analyses(
 ) -> DataFrame:
     """Run analyses as one restartable unit, and return their label summaries.
 
-    Each is built in a hidden folder and moved to ``output_dir/<name>`` when complete. One that is
-    there already is not run again, so give each scheduled run an output folder of its own. All
-    inputs are read and checked before anything is written.
+    All inputs are read and checked before anything is written. The analyses then run side by side,
+    each in a hidden folder that is moved to ``output_dir/<name>`` when complete. One that is there
+    already is not run again, so give each scheduled run an output folder of its own.
 
     Args:
         rules: Limits by analysis name, where they differ from the defaults.
@@ -115,11 +119,18 @@ def run_analyses(
     due = _unpublished(spark, output_dir, analyses)
     with scratch_scope():
         tables = _load(spark, input_dir, due)
-        for analysis in due:
+
+        def publish(analysis: Analysis) -> None:
             draft = f"{output_dir}/_drafts/{analysis.name}-{uuid.uuid4().hex}"
-            analysis.publish(tables, draft, (rules or {}).get(analysis.name))
+            with scratch_scope():
+                analysis.write(tables, draft, (rules or {}).get(analysis.name))
             files.rename(spark, draft, f"{output_dir}/{analysis.name}")
             logger.info("published %s/%s", output_dir, analysis.name)
+
+        with ThreadPoolExecutor(len(analyses)) as pool:
+            runs = [pool.submit(inheritable_thread_target(spark)(publish), each) for each in due]
+        for run in runs:
+            run.result()
     return read_summary(spark, *[f"{output_dir}/{analysis.name}" for analysis in analyses])
 
 
@@ -128,7 +139,8 @@ def read_summary(spark: SparkSession, *output_dirs: str) -> DataFrame:
     schema = StructType.fromDDL(_SUMMARY_FIELDS)
     counts = union_all(csv_scan(spark, f"{folder}/{_SUMMARY}", schema) for folder in output_dirs)
     most_first = Window.partitionBy("analysis").orderBy(F.desc("row_count"), "label")
-    return counts.withColumn("label_rank", F.row_number().over(most_first))
+    ranked = counts.withColumn("label_rank", F.row_number().over(most_first))
+    return ranked.orderBy("analysis", "label_rank")
 
 
 def stage_as_csv(spark: SparkSession, data_dir: str, analyses: Iterable[Analysis]) -> str:
@@ -136,7 +148,8 @@ def stage_as_csv(spark: SparkSession, data_dir: str, analyses: Iterable[Analysis
     tables = {name: read_table(spark, data_dir, name) for each in analyses for name in each.inputs}
     staging_dir = scratch_folder(spark)
     for name, rows in tables.items():
-        csv_sink(rows, f"{staging_dir}/{name}")
+        rows_per_core = rows.count() // spark.sparkContext.defaultParallelism
+        csv_sink(rows, f"{staging_dir}/{name}", max(rows_per_core + 1, _MIN_STAGED_ROWS))
     return staging_dir
 
 

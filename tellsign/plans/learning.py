@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tellsign.customers.segments import measure_accounts
-from tellsign.learning import accounts, metrics, revenue, sources, threats, workdays
+from tellsign.learning import accounts, bots, metrics, revenue, threats, workdays
 from tellsign.operators.tables import precision_and_recall
 from tellsign.rules import LOGIN_VERDICTS
 from tellsign.sources.parquet import read_table, read_tables, write_table
@@ -122,11 +122,11 @@ def bot_source_families(
 ) -> DataFrame:
     """Group addresses into families of automated tools, apart from human traffic."""
     folder = output_path(spark, output_dir, "source_families")
-    addresses = sources.profile_addresses(read_table(spark, data_dir, "auth_logs"))
-    model = _load_or_train(model_dir, folder, sources.train, addresses)
-    assigned = write_table(sources.assign_families(model, addresses), f"{folder}/addresses")
-    families = write_table(sources.describe_families(assigned), f"{folder}/families")
-    return sources.name_families(assigned, families)
+    addresses = bots.profile_addresses(read_table(spark, data_dir, "auth_logs"))
+    model = _load_or_train(model_dir, folder, bots.train, addresses)
+    assigned = write_table(bots.assign_families(model, addresses), f"{folder}/addresses")
+    write_table(bots.describe_families(assigned), f"{folder}/families")
+    return assigned
 
 
 def _load_or_train(

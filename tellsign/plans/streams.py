@@ -1,7 +1,8 @@
-"""Jobs that replay a stored table through a streaming job and return its final tables.
+"""Jobs that feed an input table to a streaming job and return its final tables.
 
-Running one again on the same output folder resumes from its checkpoint. For a live feed, call
-``start`` on the job's class with any streaming DataFrame.
+By default the table is replayed in a few batches. Given ``every``, such as ``"1 minute"``, a job
+instead keeps following the table's folder. Either way, running it again on the same output folder
+resumes from its checkpoint. For any other source, call ``start`` on the job's class.
 """
 
 from datetime import date
@@ -12,8 +13,8 @@ from pyspark.sql import functions as F
 from tellsign.functions.times import wall_clock
 from tellsign.insiders.detection import transfer_baselines
 from tellsign.sources import files
-from tellsign.sources.parquet import read_tables, write_table
-from tellsign.sources.replay import replay_table
+from tellsign.sources.parquet import read_tables, table_path, write_table
+from tellsign.sources.replay import replay_table, stream_folder
 from tellsign.sources.scratch import output_path
 from tellsign.streaming.customers import LiveAccounts
 from tellsign.streaming.insiders import AccessIngest, DataLossAlerts, WorkingSessions
@@ -29,50 +30,50 @@ from tellsign.streaming.logins import (
 BASELINE_END = date(2025, 10, 1)
 
 
-def stream_login_dedup(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_login_dedup(spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None) -> DataFrame:
     """Remove re-delivered logins from the feed, so that they do not inflate failure counts."""
     job = LoginDeduplication(spark, output_path(spark, output_dir, "live_clean_logins"))
-    _replay(job, data_dir, "auth_logs")
+    _feed(job, data_dir, "auth_logs", every)
     return job.logins()
 
 
-def stream_ip_failure_counts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_ip_failure_counts(spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None) -> DataFrame:
     """Keep a watchlist of the addresses whose failed logins have passed the limit."""
     job = FailureWatchlist(spark, output_path(spark, output_dir, "live_watchlist"))
-    _replay(job, data_dir, "auth_logs")
+    _feed(job, data_dir, "auth_logs", every)
     return job.addresses()
 
 
-def stream_brute_force_windows(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_brute_force_windows(spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None) -> DataFrame:
     """Alert on addresses that pass the failure limit within a sliding five-minute window."""
     job = BruteForceWindows(spark, output_path(spark, output_dir, "live_brute_force"))
-    _replay(job, data_dir, "auth_logs")
+    _feed(job, data_dir, "auth_logs", every)
     return job.alerts()
 
 
-def stream_impossible_travel(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_impossible_travel(spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None) -> DataFrame:
     """Alert on impossible travel, correcting the alerts when late logins arrive."""
     job = TravelAlerts(spark, output_path(spark, output_dir, "live_travel"))
-    _replay(job, data_dir, "auth_logs")
+    _feed(job, data_dir, "auth_logs", every)
     return job.alerts()
 
 
-def stream_breach_alerts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_breach_alerts(spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None) -> DataFrame:
     """List accounts to reset: those entered from an address that had passed the failure limit."""
     job = BreachAlerts(spark, output_path(spark, output_dir, "live_breaches"))
-    _replay(job, data_dir, "auth_logs")
+    _feed(job, data_dir, "auth_logs", every)
     return job.alerts()
 
 
-def stream_access_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_access_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None) -> DataFrame:
     """Parse arriving access-log lines into a typed table, quarantining bad lines."""
     job = AccessIngest(spark, output_path(spark, output_dir, "live_accesses"))
-    _replay(job, data_dir, "csv_lines")
+    _feed(job, data_dir, "csv_lines", every)
     return job.lines()
 
 
 def stream_insider_alerts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, since: date = BASELINE_END
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None, since: date = BASELINE_END
 ) -> DataFrame:
     """Check each arriving transfer against the shifts and the baselines from before ``since``."""
     accesses, roster = read_tables(spark, data_dir, "access_logs", "hr_roster")
@@ -82,23 +83,29 @@ def stream_insider_alerts(
         history = accesses.where(F.col("timestamp") < wall_clock(since))
         write_table(transfer_baselines(history), baseline_path)
     job = DataLossAlerts(spark, folder, roster, spark.read.parquet(baseline_path))
-    _replay(job, data_dir, "access_logs")
+    _feed(job, data_dir, "access_logs", every)
     return job.alerts()
 
 
-def stream_access_sessions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_access_sessions(spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None) -> DataFrame:
     """Follow employees' working sessions and the data moved in each."""
     job = WorkingSessions(spark, output_path(spark, output_dir, "live_sessions"))
-    _replay(job, data_dir, "access_logs")
+    _feed(job, data_dir, "access_logs", every)
     return job.sessions()
 
 
-def stream_rfm_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_rfm_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None) -> DataFrame:
     """Keep every account's recency, frequency and value current from the ledger."""
     job = LiveAccounts(spark, output_path(spark, output_dir, "live_accounts"))
-    _replay(job, data_dir, "transaction_history")
+    _feed(job, data_dir, "transaction_history", every)
     return job.accounts(*read_tables(spark, data_dir, "customer_profiles"))
 
 
-def _replay(job: StreamJob, data_dir: str, table: str) -> None:
-    job.catch_up(replay_table(job.store.spark, data_dir, table, f"{job.store.path}/landing"))
+def _feed(job: StreamJob, data_dir: str, table: str, every: str | None) -> None:
+    spark, landing_dir = job.store.spark, f"{job.store.path}/landing"
+    if every is None:
+        job.catch_up(replay_table(spark, data_dir, table, landing_dir))
+    elif files.exists(spark, landing_dir):
+        raise ValueError(f"{job.store.path} was fed from a copy of {table}; going live would count it twice")
+    else:
+        job.start(stream_folder(spark, table_path(data_dir, table), table), every).awaitTermination()

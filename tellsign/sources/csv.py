@@ -18,12 +18,9 @@ FILE_ORDER = "file_order"
 # RFC 4180 quoting: a quote is escaped by doubling it, and a backslash is plain text.
 _DIALECT = {"header": True, "escape": '"'}
 _READING = _DIALECT | {"enforceSchema": False, "mode": "FAILFAST"}
-_WRITING = _DIALECT | {
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-    # A file with quoted line breaks cannot be split, so none may outgrow a task.
-    "maxRecordsPerFile": 2_000_000,
-}
+_WRITING = _DIALECT | {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+# A file with quoted line breaks cannot be split, so none may outgrow a task.
+_MAX_ROWS_PER_FILE = 2_000_000
 
 
 def _typed(text: DataFrame, schema: StructType) -> DataFrame:
@@ -80,13 +77,14 @@ def load_csv_table(spark: SparkSession, input_dir: str, table: str) -> DataFrame
     return materialize(rows)
 
 
-def csv_sink(df: DataFrame, path: str) -> DataFrame:
+def csv_sink(df: DataFrame, path: str, rows_per_file: int = _MAX_ROWS_PER_FILE) -> DataFrame:
     """Overwrite a folder of CSV files and return its rows as they read back.
 
     The files of a sorted frame follow its order when read by name.
     """
     text = df.select([df[f"`{name}`"].cast("string") for name in df.columns])
-    text.write.mode("overwrite").options(**_WRITING).csv(path)
+    writer = text.write.options(**_WRITING, maxRecordsPerFile=min(rows_per_file, _MAX_ROWS_PER_FILE))
+    writer.mode("overwrite").csv(path)
     reader = df.sparkSession.read.options(**_READING, multiLine=True)
     return _typed(reader.schema(text.schema).csv(path), df.schema)
 

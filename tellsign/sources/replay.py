@@ -1,4 +1,4 @@
-"""Read a stored table as a stream, to backfill a streaming job or to try one out."""
+"""Input tables as streams: followed live, or replayed to backfill a streaming job."""
 
 import math
 
@@ -6,26 +6,39 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tellsign.sources import files
 from tellsign.sources.parquet import read_table, table_path
+from tellsign.sources.schemas import schema_of
 
-# However large the table, one batch stays at a size that a trigger can finish.
+# However large the backlog, one batch stays at a size that a trigger can finish.
 MAX_FILES_PER_BATCH = 2000
 
+_LANDED_FILES_PER_BATCH = 4
+
+
+def stream_folder(
+    spark: SparkSession, folder: str, table: str, files_per_batch: int = MAX_FILES_PER_BATCH
+) -> DataFrame:
+    """The Parquet files that are in a folder or arrive there, with a table's declared schema."""
+    reader = spark.readStream.schema(schema_of(table))
+    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+
 
 def replay_table(
     spark: SparkSession, data_dir: str, table: str, landing_dir: str, batches: int = 3
 ) -> DataFrame:
-    """An input table as a file stream with its declared schema, in about ``batches`` batches.
+    """A stored input table as a stream of about ``batches`` batches, or more if it is very large.
 
     A table of enough files is streamed where it lies. Any other is first split into files under
-    ``landing_dir``, only once, so that a resumed stream finds the same files again.
+    ``landing_dir``. That happens only once, so a resumed stream finds the same files again.
     """
     source = table_path(data_dir, table)
     rows = read_table(spark, data_dir, table)
-    if len(rows.inputFiles()) < max(batches, 2):
+    landed = files.exists(spark, f"{landing_dir}/_SUCCESS")
+    if not landed and len(rows.inputFiles()) < 2 * batches:
+        per_file = math.ceil(max(rows.count(), 1) / (batches * _LANDED_FILES_PER_BATCH))
+        rows.write.mode("overwrite").option("maxRecordsPerFile", per_file).parquet(landing_dir)
+        landed = True
+    if landed:
         source = landing_dir
-        if not files.exists(spark, f"{source}/_SUCCESS"):
-            per_file = max(math.ceil(rows.count() / batches), 1)
-            rows.write.mode("overwrite").option("maxRecordsPerFile", per_file).parquet(source)
-        rows = spark.read.schema(rows.schema).parquet(source)
-    per_batch = min(max(math.ceil(len(rows.inputFiles()) / batches), 1), MAX_FILES_PER_BATCH)
-    return spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", per_batch).parquet(source)
+        rows = spark.read.schema(rows.schema).parquet(landing_dir)
+    per_batch = math.ceil(max(len(rows.inputFiles()), 1) / batches)
+    return stream_folder(spark, source, table, min(per_batch, MAX_FILES_PER_BATCH))

@@ -1,8 +1,12 @@
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
 from tellsign.session import build_session
 from tests.hostile import hostile_tables
-from tests.support import AS_IF_LARGE, settings, write_tables
+from tests.support import AS_IF_LARGE, write_tables
+
+_SIDE_BY_SIDE = 6
 
 
 @pytest.fixture(scope="session")
@@ -11,34 +15,69 @@ def spark():
         "tellsign-tests",
         {
             "spark.master": "local[*]",
-            "spark.driver.memory": "4g",
+            "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "8",
             # A zone with daylight saving exposes any arithmetic that leaves the log's own clock.
             "spark.sql.session.timeZone": "America/New_York",
             "spark.sql.maxMetadataStringLength": "1000",
+            "spark.sql.codegen.cache.maxEntries": "2000",
         },
     )
     session.sparkContext.setLogLevel("ERROR")
     return session
 
 
-@pytest.fixture
-def as_if_large(spark):
-    with settings(spark, AS_IF_LARGE):
-        yield
+@pytest.fixture(scope="session")
+def large_spark(spark):
+    """A session in which small inputs take the paths meant for large ones."""
+    session = spark.newSession()
+    for key, value in AS_IF_LARGE.items():
+        session.conf.set(key, value)
+    return session
 
 
-@pytest.fixture(params=["small", "as_if_large"])
-def any_size(spark, request):
-    with settings(spark, AS_IF_LARGE if request.param == "as_if_large" else {}):
-        yield
+@pytest.fixture(scope="session", params=["small", "large"])
+def any_spark(request, spark, large_spark):
+    return large_spark if request.param == "large" else spark
 
 
 @pytest.fixture(scope="session")
-def hostile_dir(spark, tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("hostile"), **hostile_tables(seed=1))
+def hostile():
+    return hostile_tables(seed=1)
+
+
+@pytest.fixture(scope="session")
+def hostile_dir(spark, hostile, tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("hostile"), **hostile)
 
 
 @pytest.fixture(scope="session")
 def empty_dir(spark, tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(scope="session")
+def _case_runner(spark):
+    pool = ThreadPoolExecutor(_SIDE_BY_SIDE)
+    yield pool, {}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def side_by_side(request, _case_runner):
+    """Run a check on this case's parameter, while the test's other cases run in the background.
+
+    On small inputs Spark mostly waits for itself, so this makes a parametrized test several times
+    faster. Each case still passes or fails on its own.
+    """
+    pool, started = _case_runner
+
+    def run(check, case):
+        if request.function not in started:
+            items = [item for item in request.session.items if item.function is request.function]
+            cases = [value for item in items for value in item.callspec.params.values()]
+            started[request.function] = {each: pool.submit(check, each) for each in cases}
+        outcome: Future = started[request.function][case]
+        return outcome.result()
+
+    return run

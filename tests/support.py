@@ -2,8 +2,7 @@
 
 import math
 import os
-from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Mapping, Sequence
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -34,31 +33,19 @@ def at(**offset: float) -> datetime:
     return START + timedelta(**offset)
 
 
-@contextmanager
-def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    """Change session settings for the length of a block."""
-    former = {key: spark.conf.get(key, None) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in former.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+def _schema(columns: str) -> StructType:
+    return StructType.fromDDL(SCHEMAS.get(columns, columns))
 
 
 def _arrow(columns: str, rows: Sequence[Mapping | tuple]) -> pa.Table:
-    schema = to_arrow_schema(StructType.fromDDL(SCHEMAS.get(columns, columns)))
+    schema = to_arrow_schema(_schema(columns))
     named = [row if isinstance(row, Mapping) else dict(zip(schema.names, row)) for row in rows]
     return pa.Table.from_pylist(named, schema)
 
 
 def frame(spark: SparkSession, columns: str, rows: Sequence[Mapping | tuple]) -> DataFrame:
     """A frame with the given DDL or an input table's schema. Values left out are null."""
-    return spark.createDataFrame(_arrow(columns, rows))
+    return spark.createDataFrame(_arrow(columns, rows), _schema(columns))
 
 
 def write_rows(path: Path, columns: str, rows: Sequence[Mapping | tuple]) -> None:

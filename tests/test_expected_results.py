@@ -20,8 +20,10 @@ STATED = [name for name, job in JOBS.items() if _sql_of(job)]
 WHOLE_JOBS = [name for name, job in JOBS.items() if not job.__module__.endswith(".steps")]
 
 
-def _check(spark, name: str, data_dir: str) -> int:
+def _rows_after_checking(spark, name: str, data_dir: str) -> int:
     result = JOBS[name](spark, data_dir)
+    if name not in STATED:
+        return result.count()
     expected = run_sql(data_dir, _sql_of(JOBS[name]))
     assert_same_table(result, expected)
     for slow_node in ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython"):
@@ -30,18 +32,16 @@ def _check(spark, name: str, data_dir: str) -> int:
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_on_the_sample_tables(spark, name):
-    assert _check(spark, name, sample_data("sf0.01")) > 0
+def test_on_the_sample_tables(spark, side_by_side, name):
+    assert side_by_side(lambda job: _rows_after_checking(spark, job, sample_data("sf0.01")), name)
 
 
 @pytest.mark.parametrize("name", [name for name in WHOLE_JOBS if name in STATED])
-def test_on_hostile_rows_with_hot_keys_cut_and_salted(spark, as_if_large, hostile_dir, name):
-    assert _check(spark, name, hostile_dir) > 0
+def test_on_hostile_rows_with_hot_keys_cut_and_salted(large_spark, hostile_dir, side_by_side, name):
+    assert side_by_side(lambda job: _rows_after_checking(large_spark, job, hostile_dir), name)
 
 
 @pytest.mark.parametrize("name", WHOLE_JOBS)
-def test_on_empty_tables(spark, empty_dir, name):
-    if name in STATED:
-        _check(spark, name, empty_dir)
-    else:
-        assert JOBS[name](spark, empty_dir).isEmpty()
+def test_on_empty_tables(spark, empty_dir, side_by_side, name):
+    rows = side_by_side(lambda job: _rows_after_checking(spark, job, empty_dir), name)
+    assert name in STATED or rows == 0
