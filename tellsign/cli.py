@@ -1,17 +1,18 @@
 """The command line: ``python -m tellsign --help``."""
 
-import argparse
-import dataclasses
 import inspect
 import logging
+from argparse import ArgumentParser, Namespace
 from collections.abc import Sequence
+from dataclasses import asdict
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tellsign.plans.analyses import ANALYSES, Analysis, Rules, read_summary, run_analyses, run_analysis
+from tellsign.analyses import ANALYSES, Analysis, read_summary, run_analyses, run_analysis
 from tellsign.plans.catalog import JOBS
 from tellsign.session import build_session
+from tellsign.sources.inputs import Inputs
 from tellsign.sources.parquet import write_table
 
 _BY_NAME = {analysis.name: analysis for analysis in ANALYSES}
@@ -29,64 +30,80 @@ def main(argv: Sequence[str] | None = None) -> None:
         return
     if args.command == "run":
         accepted = inspect.signature(JOBS[args.job]).parameters
-        for name in _job_options(args).keys() - accepted.keys():
-            parser.error(f"{args.job} does not take --{name.replace('_', '-')}")
+        for name in _given(args, _JOB_OPTIONS).keys() - accepted.keys():
+            parser.error(f"{args.job} does not take {_flag(name)}")
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("tellsign").setLevel(logging.INFO)
-    args.action(build_session(f"tellsign {args.command}"), args).show(truncate=60)
+    action = {"run": _run_job, "all": _run_analyses}.get(args.command, _run_analysis)
+    action(build_session(f"tellsign {args.command}"), args).show(truncate=60)
 
 
-def _one_analysis(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    analysis = _BY_NAME[args.command]
-    run_analysis(spark, analysis, args.input, args.output, _rules(analysis, args))
+def _run_analysis(spark: SparkSession, args: Namespace) -> DataFrame:
+    run_analysis(spark, _configured(args.command, args), _inputs(args), args.output)
     return read_summary(spark, args.output)
 
 
-def _several_analyses(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    chosen = [_BY_NAME[name] for name in dict.fromkeys(args.only)]
-    rules = {analysis.name: _rules(analysis, args) for analysis in chosen}
-    return run_analyses(spark, args.input, args.output, chosen, rules)
+def _run_analyses(spark: SparkSession, args: Namespace) -> DataFrame:
+    chosen = [_configured(name, args) for name in _BY_NAME if name in args.only]
+    return run_analyses(spark, _inputs(args), args.output, chosen)
 
 
-def _one_job(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    job, options = JOBS[args.job], _job_options(args)
+def _run_job(spark: SparkSession, args: Namespace) -> DataFrame:
+    job, options = JOBS[args.job], _given(args, _JOB_OPTIONS)
     if "output_dir" in inspect.signature(job).parameters:
         return job(spark, args.input, args.output, **options)
     return write_table(job(spark, args.input, **options), f"{args.output}/{args.job}")
 
 
-def _job_options(args: argparse.Namespace) -> dict[str, object]:
-    return {name: getattr(args, name) for name in _JOB_OPTIONS if getattr(args, name) is not None}
+def _configured(name: str, args: Namespace) -> Analysis:
+    analysis = _BY_NAME[name]
+    return analysis.with_limits(**_given(args, list(asdict(analysis.rules))))
 
 
-def _rules(analysis: Analysis, args: argparse.Namespace) -> Rules:
-    names = dataclasses.asdict(analysis.default_rules)
-    return dataclasses.replace(analysis.default_rules, **{n: getattr(args, n) for n in names})
+def _inputs(args: Namespace) -> Inputs:
+    tables = [table for analysis in ANALYSES for table in analysis.tables]
+    return Inputs(args.input, _given(args, tables), multiline=not args.split_files)
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="tellsign", description="Behavioural analytics on Spark.")
+def _given(args: Namespace, names: Sequence[str]) -> dict:
+    return {
+        name: value for name, value in vars(args).items() if name in names and value is not None
+    }
+
+
+def _flag(name: str) -> str:
+    return "--" + name.replace("_", "-")
+
+
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="tellsign", description="Behavioural analytics on Spark.")
     commands = parser.add_subparsers(dest="command", required=True)
 
-    def add_command(name: str, purpose: str, action, kind: str, analyses: Sequence[Analysis] = ()):
+    def add_command(name: str, purpose: str) -> ArgumentParser:
         command = commands.add_parser(name, help=purpose, description=purpose)
-        command.set_defaults(action=action)
-        command.add_argument("--input", required=True, help=f"folder of the {kind} input tables")
+        command.add_argument("--input", required=True, help="folder of the input tables")
         command.add_argument("--output", required=True, help="folder to write to")
-        for analysis in analyses:
-            for limit, default in dataclasses.asdict(analysis.default_rules).items():
-                flag = f"--{limit.replace('_', '-')}"
-                command.add_argument(flag, type=type(default), default=default, help="default: %(default)s")
         return command
 
-    for each in ANALYSES:
-        add_command(each.name, f"run the {each.name} analysis", _one_analysis, "CSV", [each])
-    several = add_command("all", "publish the analyses, resuming a stopped run", _several_analyses, "CSV", ANALYSES)
+    for name, analysis in _BY_NAME.items():
+        _add_analysis_options(add_command(name, f"run the {name} analysis"), [analysis])
+    several = add_command("all", "publish the three analyses, resuming a stopped run")
     several.add_argument("--only", nargs="+", choices=_BY_NAME, default=list(_BY_NAME))
-    run = add_command("run", "run any job that 'list' shows", _one_job, "Parquet")
+    _add_analysis_options(several, ANALYSES)
+    run = add_command("run", "run any job that 'list' shows, on Parquet tables")
     run.add_argument("job", choices=JOBS, metavar="JOB")
     run.add_argument("--model-dir", help="score with this saved model instead of training")
     run.add_argument("--since", type=date.fromisoformat, help="start of the new or held-out period")
     run.add_argument("--every", help="keep a stream running with this interval, such as '1 minute'")
     commands.add_parser("list", help="show all jobs")
     return parser
+
+
+def _add_analysis_options(command: ArgumentParser, analyses: Sequence[Analysis]) -> None:
+    promise = "no CSV value holds a line break, so several tasks may share a large file"
+    command.add_argument("--split-files", action="store_true", help=promise)
+    for analysis in analyses:
+        for table in analysis.tables:
+            command.add_argument(_flag(table), metavar="PATH", help=f"default: INPUT/{table}")
+        for limit, default in asdict(analysis.rules).items():
+            command.add_argument(_flag(limit), type=type(default), help=f"default: {default}")

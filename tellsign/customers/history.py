@@ -52,8 +52,12 @@ class MonthlyHistory:
     def snapshots(self, dates: Sequence[date] | None = None) -> DataFrame:
         """RFM and segment of every account in the given snapshots, by default in all."""
         accounts = materialize(self._totals_as_of(self.dates if dates is None else dates))
-        cutoffs = quantiles(accounts, ["snapshot_date"], "lifetime_value_myr", [self._rules.top_quantile])
-        cutoffs = materialize(cutoffs.select("snapshot_date", F.col("quantile").alias("cutoff_myr")))
+        cutoffs = quantiles(
+            accounts, ["snapshot_date"], "lifetime_value_myr", [self._rules.top_quantile]
+        )
+        cutoffs = materialize(
+            cutoffs.select("snapshot_date", F.col("quantile").alias("cutoff_myr"))
+        )
         segmented = label_segments(lookup(accounts, cutoffs, ["snapshot_date"]), self._rules)
         return segmented.select("snapshot_date", "account_id", *RFM, "customer_segment")
 

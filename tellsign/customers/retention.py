@@ -37,7 +37,9 @@ def cohort_retention(transactions: DataFrame, profiles: DataFrame) -> DataFrame:
     activity = (
         account_totals(dated, month_start("timestamp").alias("month"))
         .join(members, "account_id")
-        .select(*cohort, months_since_onboarding(F.col("month")).alias("month_index"), "exact_value")
+        .select(
+            *cohort, months_since_onboarding(F.col("month")).alias("month_index"), "exact_value"
+        )
         .where(F.col("month_index") >= 0)
     )
     months = (

@@ -120,7 +120,9 @@ def segment_customers(
         approximate: Take the top-spender cutoff from a sketch, in one pass over the accounts.
         evidence: Keep the totals, the analysis date and the cutoff behind the segments.
     """
-    master = segment_accounts(measure_accounts(transactions), profiles, rules, approximate=approximate)
+    master = segment_accounts(
+        measure_accounts(transactions), profiles, rules, approximate=approximate
+    )
     return master if evidence else master.select(*_master_columns(profiles), "customer_segment")
 
 

@@ -18,7 +18,9 @@ from tellsign.rules import AT_RISK_VIP, CHURNED
 _LEDGER_ORDER = ("timestamp", "transaction_id", "account_id", "transaction_type", "amount_myr")
 
 
-def value_percentiles(accounts: DataFrame, percents: Sequence[int] = (25, 50, 75, 90, 99)) -> DataFrame:
+def value_percentiles(
+    accounts: DataFrame, percents: Sequence[int] = (25, 50, 75, 90, 99)
+) -> DataFrame:
     """Exact percentiles of lifetime value over measured accounts, with the analysis date."""
     cutoffs = quantiles(accounts, [], "lifetime_value_myr", [percent / 100 for percent in percents])
     report = cutoffs.select(

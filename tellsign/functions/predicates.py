@@ -26,14 +26,16 @@ def is_success() -> Column:
     return F.col("login_status") == SUCCESS
 
 
-def is_transfer(action: ColumnOrName = "action", actions: Sequence[str] = TRANSFER_ACTIONS) -> Column:
+def is_transfer(
+    action: ColumnOrName = "action", actions: Sequence[str] = TRANSFER_ACTIONS
+) -> Column:
     """Row filter for actions that move data out, in a form that Spark pushes into the scan."""
     return as_column(action).isin(*actions)
 
 
 def is_impossible_speed(speed: ColumnOrName, rules: LoginRules = LoginRules()) -> Column:
     """Whether a known speed is more than anyone can travel."""
-    return holds(~F.isnan(speed) & (as_column(speed) > rules.max_kmh))
+    return holds(F.nanvl(speed, F.lit(None)) > rules.max_kmh)
 
 
 def is_out_of_hours(hour: ColumnOrName, start: ColumnOrName, end: ColumnOrName) -> Column:

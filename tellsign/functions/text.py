@@ -30,15 +30,15 @@ def is_well_quoted(record: ColumnOrName) -> Column:
     return _matches(record, rf"{_FIELD}(?:,{_FIELD})*+")
 
 
-def raw_fields(record: ColumnOrName) -> Column:
-    """The fields of a well-quoted line, with their quotes still on."""
-    return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(rf"\G({_FIELD}),"), 1)
+def split_fields(record: ColumnOrName) -> Column:
+    """The fields of a well-quoted line as an array. An empty field, quoted or not, is null."""
 
+    def unquote(field: Column) -> Column:
+        inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+        return F.when(~field.isin("", '""'), F.when(field.startswith('"'), inner).otherwise(field))
 
-def unquote(field: Column) -> Column:
-    """The text that a raw field stands for; null if it is empty, quoted or not."""
-    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(~field.isin("", '""'), F.when(field.startswith('"'), inner).otherwise(field))
+    quoted = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(rf"\G({_FIELD}),"), 1)
+    return F.transform(quoted, unquote)
 
 
 def try_timestamp(text: ColumnOrName) -> Column:
@@ -78,7 +78,9 @@ def fingerprint(schema: StructType) -> Column:
     """A SHA-256 digest of the schema's columns that is the same exactly for rows that are equal."""
     # Adding zero turns -0.0 into 0.0, which is equal to it but prints differently.
     values = [
-        (F.col(field.name) + 0.0).alias(field.name) if field.dataType == DoubleType() else field.name
+        (F.col(field.name) + 0.0).alias(field.name)
+        if field.dataType == DoubleType()
+        else field.name
         for field in schema
     ]
     return F.unhex(F.sha2(F.to_json(F.struct(*values), EXACT_JSON), 256))

@@ -27,10 +27,16 @@ from tellsign.sources.store import Commit, Store, Table
 
 LOGINS = Table("logins", f"line_id bigint, {LOGIN_FIELDS}")
 FILE_REPORT = Table(
-    "file_report", "file_name string, accepted_lines bigint, rejected_lines bigint, last_line_no int"
+    "file_report",
+    "file_name string, accepted_lines bigint, rejected_lines bigint, last_line_no int",
 )
 HISTORY = Table("history", SCHEMAS["transaction_history"])
-CORRECTIONS = Table("corrections", f"line_id bigint, {SCHEMAS['transaction_history']}", ("transaction_id",))
+CORRECTIONS = Table(
+    "corrections",
+    f"line_id bigint, {SCHEMAS['transaction_history']}",
+    ("transaction_id",),
+    growing=True,
+)
 EMPLOYEES = Table("employees", f"line_id bigint, {SCHEMAS['hr_roster']}", ("employee_id",))
 
 _OPENING_LOAD = "opening"
@@ -55,7 +61,11 @@ class LoginTable:
         return line_outcomes(self.store.read(LOGINS), self.store.read(QUARANTINE), LOGIN_FEED)
 
     def _append(self, commit: Commit, lines: DataFrame) -> None:
-        progress = commit.before(FILE_REPORT).groupBy("file_name").agg(F.max("last_line_no").alias("_loaded"))
+        progress = (
+            commit.before(FILE_REPORT)
+            .groupBy("file_name")
+            .agg(F.max("last_line_no").alias("_loaded"))
+        )
         placed = lookup(record_lines(lines, LOGIN_FEED), sized(progress), ["file_name"])
         unseen = placed.where(~holds(F.col("line_no") <= F.col("_loaded")))
         parsed = materialize(parse_lines(unseen, LOGIN_FEED))
@@ -84,25 +94,34 @@ class Ledger:
         """Store the history, unless that has been done."""
         self.store.apply(_OPENING_LOAD, lambda commit: commit.write(HISTORY, transactions))
 
-    def rows(self, as_of: str | None = None) -> DataFrame:
-        """The ledger now, or just after the named load."""
-        corrections = self.store.read(CORRECTIONS, as_of=as_of).drop("line_id")
-        standing = _without_transactions(self.store.read(HISTORY, as_of=as_of), corrections)
-        return standing.unionByName(corrections)
+    def rows(self) -> DataFrame:
+        """The ledger now."""
+        corrections = self.store.read(CORRECTIONS).drop("line_id")
+        return self._history(corrections, "left_anti").unionByName(corrections)
 
     def merge(self, lines: DataFrame) -> DataFrame:
         """Merge a delivery. Returns the ledger, each row ``replaced``, ``inserted`` or ``kept``."""
-        before = self.rows()
+        earlier = self.store.read(CORRECTIONS)
         load = _deliver(self.store, lambda commit: _upsert(commit, CORRECTIONS, lines, LEDGER_FEED))
-        delivered = self.store.written_by(load, CORRECTIONS).drop("line_id")
+        delivered = self.store.written_by(load, CORRECTIONS)
+        untouched = [
+            self._history(self.store.read(CORRECTIONS), "left_anti"),
+            earlier.join(delivered, "transaction_id", "left_anti"),
+        ]
+        known = union_all([self._history(delivered, "left_semi"), earlier])
+        replaced = known.select(
+            "transaction_id", F.lit("replaced").alias("merge_action")
+        ).distinct()
+        outcomes = [
+            union_all(untouched).withColumn("merge_action", F.lit("kept")),
+            delivered.join(replaced, "transaction_id", "left").fillna({"merge_action": "inserted"}),
+        ]
+        return union_all(outcomes).drop("line_id")
+
+    def _history(self, records: DataFrame, how: str) -> DataFrame:
+        """The history's rows with, or without, the transaction id of one of the records."""
         ids = ["transaction_id"]
-        known = lookup(before.select(ids), delivered.select(ids), ids, "left_semi").distinct()
-        return union_all(
-            [
-                _without_transactions(before, delivered).withColumn("merge_action", F.lit("kept")),
-                delivered.join(known.withColumn("merge_action", F.lit("replaced")), ids, "left"),
-            ]
-        ).fillna({"merge_action": "inserted"})
+        return lookup(self.store.read(HISTORY), records.select(ids), ids, how)
 
 
 class Roster:
@@ -134,13 +153,15 @@ class Roster:
         employee, former = F.struct(*ROSTER_FEED.fields), F.col("_former")
         before = self.rows().select("employee_id", employee.alias("_former"))
         _deliver(self.store, step)
-        action = first_label([("inserted", former.isNull()), ("updated", former != employee)], "kept")
+        action = first_label(
+            [("inserted", former.isNull()), ("updated", former != employee)], "kept"
+        )
         compared = self.rows().join(before, "employee_id", "left")
         return compared.select(*ROSTER_FEED.fields, action.alias("merge_action"))
 
 
 def _deliver(store: Store, step: Callable[[Commit], object]) -> str:
-    """Deliveries are recognised by their lines, so each attempt is a load with a name of its own."""
+    """Deliveries are recognised by their lines, so each attempt gets a load name of its own."""
     load = f"delivery-{uuid.uuid4().hex}"
     store.apply(load, step)
     return load
@@ -153,10 +174,6 @@ def _upsert(commit: Commit, table: Table, lines: DataFrame, feed: Feed) -> None:
     commit.write(table, newer_records(latest_records(parsed, feed), commit.before(table), feed))
 
 
-def _without_transactions(ledger: DataFrame, others: DataFrame) -> DataFrame:
-    return lookup(ledger, others.select("transaction_id"), ["transaction_id"], "left_anti")
-
-
 def _require_unique(df: DataFrame, key: str) -> None:
     offender = df.groupBy(key).count().where((F.col("count") > 1) | F.col(key).isNull()).first()
     if offender is not None:

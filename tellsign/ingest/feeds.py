@@ -70,17 +70,22 @@ def parse_lines(lines: DataFrame, feed: Feed) -> DataFrame:
     typed = F.col("_typed")
     faults = [
         ("broken quoting", ~text.is_well_quoted("line_text")),
-        ("wrong number of fields", F.size("_raw") != len(feed.fields)),
+        ("wrong number of fields", F.size("_fields") != len(feed.fields)),
         *([(f"missing {feed.key}", F.col(feed.key).isNull())] if feed.key else []),
-        *[(f"invalid {name}", F.col(name).isNotNull() & typed[name].isNull()) for name in feed.parsers],
+        *[
+            (f"invalid {name}", F.col(name).isNotNull() & typed[name].isNull())
+            for name in feed.parsers
+        ],
     ]
     accepted = F.col("reason").isNull()
     values = [typed[name] if name in feed.parsers else F.col(name) for name in feed.fields]
     return (
         record_lines(lines, feed)
-        .withColumn("_raw", text.raw_fields("line_text"))
-        .withColumns({name: text.unquote(F.get("_raw", at)) for at, name in enumerate(feed.fields)})
-        .withColumn("_typed", F.struct(*[parse(name).alias(name) for name, parse in feed.parsers.items()]))
+        .withColumn("_fields", text.split_fields("line_text"))
+        .withColumns({name: F.get("_fields", at) for at, name in enumerate(feed.fields)})
+        .withColumn(
+            "_typed", F.struct(*[parse(name).alias(name) for name, parse in feed.parsers.items()])
+        )
         .withColumn("reason", first_label(faults, None))
         .select(
             *QUARANTINE.schema.names,
@@ -97,7 +102,7 @@ def latest_records(parsed: DataFrame, feed: Feed) -> DataFrame:
 
 
 def newer_records(records: DataFrame, stored: DataFrame, feed: Feed) -> DataFrame:
-    """The records that were not delivered before the stored record of their key, if there is one."""
+    """The records that no later line has replaced in the stored table."""
     known = stored.select(feed.key, F.col("line_id").alias("_stored_line"))
     is_news = F.col("_stored_line").isNull() | (F.col("line_id") >= F.col("_stored_line"))
     return records.join(known, feed.key, "left").where(is_news).select(*records.columns)

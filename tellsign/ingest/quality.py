@@ -9,7 +9,13 @@ from tellsign.functions.numbers import is_finite, sum_where
 from tellsign.operators.tables import record, union_all
 from tellsign.rules import FAILED, READ_ACTIONS, SUCCESS, TRANSFER_ACTIONS
 
-CHECKED_TABLES = ("auth_logs", "access_logs", "hr_roster", "transaction_history", "customer_profiles")
+CHECKED_TABLES = (
+    "auth_logs",
+    "access_logs",
+    "hr_roster",
+    "transaction_history",
+    "customer_profiles",
+)
 
 # The event tables, in which a row may come twice.
 _REPEATABLE = ("auth_logs", "access_logs", "transaction_history")
@@ -34,14 +40,23 @@ def quality_report(tables: Mapping[str, DataFrame]) -> DataFrame:
     findings = [
         *[_value_checks(name, tables[name]) for name in CHECKED_TABLES],
         *[_repeat_check(name, tables[name]) for name in _REPEATABLE],
-        *[_key_check(name, tables[name], key, tables[parent]) for name, key, parent in _FOREIGN_KEYS],
+        *[
+            _key_check(name, tables[name], key, tables[parent])
+            for name, key, parent in _FOREIGN_KEYS
+        ],
     ]
     return union_all(findings).select(F.inline("findings"))
 
 
 def _findings(table: str, total_rows: Column, bad_rows: Mapping[tuple[str, str], Column]) -> Column:
     rows = [
-        record(table_name=table, column_name=column, check_name=check, bad_rows=bad, total_rows=total_rows)
+        record(
+            table_name=table,
+            column_name=column,
+            check_name=check,
+            bad_rows=bad,
+            total_rows=total_rows,
+        )
         for (column, check), bad in bad_rows.items()
     ]
     return F.array(*rows).alias("findings")

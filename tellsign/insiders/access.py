@@ -17,7 +17,10 @@ from tellsign.sources.scratch import materialize
 
 def with_scope_verdict(rows: DataFrame, scope: DataFrame) -> DataFrame:
     """Add ``out_of_scope``: the department has grants, but none for the row's known system."""
-    for name, keys in (("_governed", ["department"]), ("_granted", ["department", "system_accessed"])):
+    for name, keys in (
+        ("_governed", ["department"]),
+        ("_granted", ["department", "system_accessed"]),
+    ):
         rows = mark_members(rows, sized(scope.select(*keys).distinct()), keys, name)
     verdict = F.col("_governed") & F.col("system_accessed").isNotNull() & ~F.col("_granted")
     return rows.withColumn("out_of_scope", verdict).drop("_governed", "_granted")

@@ -96,7 +96,9 @@ def classic_versus_robust(accesses: DataFrame, rules: InsiderRules = InsiderRule
             _score().alias("robust_z"),
         )
         .where(classic | robust)
-        .withColumn("caught_by", first_label([("both", classic & robust), ("robust", robust)], "classic"))
+        .withColumn(
+            "caught_by", first_label([("both", classic & robust), ("robust", robust)], "classic")
+        )
     )
 
 
@@ -148,11 +150,15 @@ def trailing_outliers(
 
 def cumulative_leaks(accesses: DataFrame, rules: InsiderRules = InsiderRules()) -> DataFrame:
     """The dates that end a week in which transfers under the size floor add up to a massive one."""
-    small = having(measured_transfers(accesses), "timestamp").where(F.col(SIZE).between(1, rules.min_bytes))
+    small = having(measured_transfers(accesses), "timestamp").where(
+        F.col(SIZE).between(1, rules.min_bytes)
+    )
     daily = small.groupBy("employee_id", date_of("timestamp").alias("transfer_date")).agg(
         F.sum(SIZE).alias("day_bytes"), F.count("*").alias("day_transfers")
     )
-    week = Window.partitionBy("employee_id").orderBy(F.unix_date("transfer_date")).rangeBetween(-6, 0)
+    week = (
+        Window.partitionBy("employee_id").orderBy(F.unix_date("transfer_date")).rangeBetween(-6, 0)
+    )
     return daily.select(
         "employee_id",
         "transfer_date",

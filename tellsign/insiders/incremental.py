@@ -27,7 +27,7 @@ _TRANSFER_FIELDS = f"load_number int, serial bigint, {SCHEMAS['access_logs']}"
 
 TRANSFERS = Table("transfers", _TRANSFER_FIELDS)
 BASELINES = Table("baselines", BASELINE_FIELDS, ("employee_id",))
-ALERTS = Table("alerts", f"{_TRANSFER_FIELDS}, flagged_threat string", _ID)
+ALERTS = Table("alerts", f"{_TRANSFER_FIELDS}, flagged_threat string", _ID, growing=True)
 
 
 class AlertBook:
@@ -55,7 +55,9 @@ class AlertBook:
         then = self.alerts(load).withColumnRenamed("flagged_threat", "previous_threat")
         previous, current = F.max("previous_threat"), F.max("flagged_threat")
         was_stored = F.col("load_number") <= self.store.loads().index(load)
-        action = first_label([("withdrawn", current.isNull()), ("raised", previous.isNull())], "kept")
+        action = first_label(
+            [("withdrawn", current.isNull()), ("raised", previous.isNull())], "kept"
+        )
         return (
             then.unionByName(self.alerts(), allowMissingColumns=True)
             .groupBy(*_ID, *access)
@@ -78,7 +80,9 @@ class AlertBook:
         history = added.unionByName(sized(commit.before(TRANSFERS, of_these_employees)))
         baselines = commit.write(BASELINES, transfer_baselines(history))
         alerts = materialize(
-            raise_alerts(history, staff_profiles(roster, baselines), self.rules).select(*ALERTS.schema.names)
+            raise_alerts(history, staff_profiles(roster, baselines), self.rules).select(
+                *ALERTS.schema.names
+            )
         )
         standing = commit.before(ALERTS, of_these_employees)
         commit.write(

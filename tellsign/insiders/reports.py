@@ -103,7 +103,9 @@ def size_percentiles(
 
     Ranks are off by at most ``1 / accuracy`` of a group's rows.
     """
-    estimates = F.percentile_approx(F.col(SIZE).cast("double"), [p / 100 for p in percents], accuracy)
+    estimates = F.percentile_approx(
+        F.col(SIZE).cast("double"), [p / 100 for p in percents], accuracy
+    )
     return (
         having(accesses, SIZE)
         .groupBy("system_accessed", "action")

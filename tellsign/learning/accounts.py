@@ -52,47 +52,19 @@ _PRIOR_DAYS = 30
 _PRIOR_TRANSACTIONS = 4
 
 
-def account_outlook(transactions: DataFrame, profiles: DataFrame, vantages: Sequence[int]) -> DataFrame:
+def account_outlook(
+    transactions: DataFrame, profiles: DataFrame, vantages: Sequence[int]
+) -> DataFrame:
     """The ``FEATURES`` of every account that each ``vantage`` knows, and what it then did.
 
     The ledger is reduced to one row per account and period first, whatever the number of vantage
     points. A row without a timestamp counts as known, but belongs to no period.
     """
-    days_back, period, vantage = F.col("days_back"), F.col("period"), F.col("vantage")
-    periods = (
-        having(transactions, "account_id")
-        .withColumn("days_back", elapsed_days("timestamp", ledger_end(transactions)))
-        .groupBy("account_id", F.floor(days_back / PERIOD_DAYS).alias("period"))
-        .agg(
-            F.count("*").alias("rows"),
-            F.sum(money("amount_myr")).alias("value"),
-            F.min(days_back).alias("newest"),
-            F.max(days_back).alias("oldest"),
-            F.min("timestamp").alias("first_transaction"),
-        )
-    )
-    past = period >= vantage
-    known, ahead = past | period.isNull(), ~past & (period >= vantage - HORIZON)
-    history = (
-        periods.withColumn("vantage", F.explode(F.lit(list(vantages))))
-        .groupBy("account_id", "vantage")
-        .agg(
-            sum_where(known, "rows").alias("transactions"),
-            sum_where(period == vantage, "rows").alias("last_month_transactions"),
-            sum_where(past & (period < vantage + 3), "rows").alias("last_quarter_transactions"),
-            F.count_if(past).alias("active_periods"),
-            (F.min(F.when(past, F.col("newest"))) - vantage * PERIOD_DAYS).alias("silent_days"),
-            (F.max(F.when(past, F.col("oldest"))) - vantage * PERIOD_DAYS).alias("tenure_days"),
-            F.min(F.when(past, F.col("first_transaction"))).alias("first_transaction"),
-            sum_where(known, "value").alias("past_value"),
-            sum_where(ahead, "rows").alias("transactions_ahead"),
-            sum_where(ahead, "value").alias("value_ahead"),
-        )
-        .where(F.col("transactions") > 0)
-    )
+    history = _seen_from(_account_periods(transactions), vantages)
     span = F.col("tenure_days") - F.col("silent_days")
     usual_gap = (span + PERIOD_DAYS) / F.col("transactions")
-    described = history.join(profiles.select("account_id", "onboarding_date"), "account_id", "left").withColumns(
+    onboarding = profiles.select("account_id", "onboarding_date")
+    described = history.join(onboarding, "account_id", "left").withColumns(
         {
             "active_span_days": span,
             "usual_gap_days": usual_gap,
@@ -101,12 +73,16 @@ def account_outlook(transactions: DataFrame, profiles: DataFrame, vantages: Sequ
             "onboarding_lag_days": elapsed_days("onboarding_date", "first_transaction"),
         }
     )
-    return materialize(described.fillna(_UNKNOWN, FEATURES).drop("onboarding_date", "first_transaction"))
+    return materialize(
+        described.fillna(_UNKNOWN, FEATURES).drop("onboarding_date", "first_transaction")
+    )
 
 
 def forecast_examples(transactions: DataFrame, profiles: DataFrame) -> DataFrame:
     """The outlook from the training, back-test and present vantage points, on dated rows."""
-    return account_outlook(having(transactions, "timestamp"), profiles, [PRESENT, BACKTEST, *TRAINING])
+    return account_outlook(
+        having(transactions, "timestamp"), profiles, [PRESENT, BACKTEST, *TRAINING]
+    )
 
 
 def behavior_examples(
@@ -117,7 +93,8 @@ def behavior_examples(
     Labels given before ``test_from`` are for training.
     """
     split = first_label(
-        [("unlabelled", F.col("behavior").isNull()), ("train", F.col("reviewed_on") < test_from)], "test"
+        [("unlabelled", F.col("behavior").isNull()), ("train", F.col("reviewed_on") < test_from)],
+        "test",
     )
     outlook = account_outlook(transactions, profiles, [PRESENT])
     return outlook.join(labels, "account_id", "left").withColumn("split_name", split)
@@ -164,7 +141,8 @@ def train_churn(examples: DataFrame) -> PipelineModel | None:
 
 def score_churn(model: PipelineModel | None, examples: DataFrame) -> DataFrame:
     """``churn_probability`` at the back-test's vantage point and at the present."""
-    return models.classify(model, _from_vantages(examples, PRESENT, BACKTEST), (False, True)).select(
+    accounts = _from_vantages(examples, PRESENT, BACKTEST)
+    return models.classify(model, accounts, (False, True)).select(
         "vantage",
         "account_id",
         "silent_days",
@@ -191,11 +169,17 @@ def score_value(model: PipelineModel | None, examples: DataFrame) -> DataFrame:
     """``predicted_value_myr``: expected transactions times the account's steadied mean amount."""
     accounts = _from_vantages(examples, PRESENT, BACKTEST)
     typical = materialize(
-        accounts.groupBy("vantage").agg(ratio(F.sum("past_value"), F.sum("transactions")).alias("typical"))
+        accounts.groupBy("vantage").agg(
+            ratio(F.sum("past_value"), F.sum("transactions")).alias("typical")
+        )
     )
     past_value = F.col("past_value").cast("double")
-    amount = (past_value + _PRIOR_TRANSACTIONS * F.col("typical")) / (F.col("transactions") + _PRIOR_TRANSACTIONS)
-    return models.predict(model, lookup(accounts, typical, ["vantage"]), "kept_up", F.lit(1.0)).select(
+    amount = (
+        (past_value + _PRIOR_TRANSACTIONS * F.col("typical"))
+        / (F.col("transactions") + _PRIOR_TRANSACTIONS)
+    )
+    steadied = lookup(accounts, typical, ["vantage"])
+    return models.predict(model, steadied, "kept_up", F.lit(1.0)).select(
         "vantage",
         "account_id",
         past_value.alias("past_value_myr"),
@@ -223,7 +207,9 @@ def train_clusters(points: DataFrame, clusters: int = 5) -> PipelineModel | None
 
 def assign_clusters(model: PipelineModel | None, points: DataFrame) -> DataFrame:
     """Each account's ``RFM`` and ``cluster_id``."""
-    return models.predict(model, points, "cluster_id", F.lit(0)).select("account_id", *RFM, "cluster_id")
+    return models.predict(model, points, "cluster_id", F.lit(0)).select(
+        "account_id", *RFM, "cluster_id"
+    )
 
 
 def describe_clusters(assigned: DataFrame) -> DataFrame:
@@ -232,6 +218,45 @@ def describe_clusters(assigned: DataFrame) -> DataFrame:
     return assigned.groupBy("cluster_id").agg(F.count("*").alias("accounts"), *means)
 
 
+def _account_periods(transactions: DataFrame) -> DataFrame:
+    days_back = F.col("days_back")
+    return (
+        having(transactions, "account_id")
+        .withColumn("days_back", elapsed_days("timestamp", ledger_end(transactions)))
+        .groupBy("account_id", F.floor(days_back / PERIOD_DAYS).alias("period"))
+        .agg(
+            F.count("*").alias("rows"),
+            F.sum(money("amount_myr")).alias("value"),
+            F.min(days_back).alias("newest"),
+            F.max(days_back).alias("oldest"),
+            F.min("timestamp").alias("first_transaction"),
+        )
+    )
+
+
+def _seen_from(periods: DataFrame, vantages: Sequence[int]) -> DataFrame:
+    period, vantage = F.col("period"), F.col("vantage")
+    past = period >= vantage
+    known, ahead = past | period.isNull(), ~past & (period >= vantage - HORIZON)
+    return (
+        periods.withColumn("vantage", F.explode(F.lit(list(vantages))))
+        .groupBy("account_id", "vantage")
+        .agg(
+            sum_where(known, "rows").alias("transactions"),
+            sum_where(period == vantage, "rows").alias("last_month_transactions"),
+            sum_where(past & (period < vantage + 3), "rows").alias("last_quarter_transactions"),
+            F.count_if(past).alias("active_periods"),
+            (F.min(F.when(past, F.col("newest"))) - vantage * PERIOD_DAYS).alias("silent_days"),
+            (F.max(F.when(past, F.col("oldest"))) - vantage * PERIOD_DAYS).alias("tenure_days"),
+            F.min(F.when(past, F.col("first_transaction"))).alias("first_transaction"),
+            sum_where(known, "value").alias("past_value"),
+            sum_where(ahead, "rows").alias("transactions_ahead"),
+            sum_where(ahead, "value").alias("value_ahead"),
+        )
+        .where(F.col("transactions") > 0)
+    )
+
+
 def _from_vantages(examples: DataFrame, *vantages: int) -> DataFrame:
     return examples.where(F.col("vantage").isin(*vantages))
 

@@ -95,7 +95,9 @@ def _targets_and_agents(attempts: DataFrame) -> DataFrame:
         .agg(
             F.sum("attempts").alias("attempts"),
             F.count_distinct("user_id").alias("users"),
-            F.coalesce(F.max(F.when(shut_out, F.col("attackers") - 1)), F.lit(0)).alias("fellow_attackers"),
+            F.coalesce(F.max(F.when(shut_out, F.col("attackers") - 1)), F.lit(0)).alias(
+                "fellow_attackers"
+            ),
             F.count_distinct("agent").alias("agents"),
             ratio(F.sum("failures"), F.sum("attempts")).alias("failure_share"),
             ratio(sum_where(F.col("by_tool"), "attempts"), F.sum("attempts")).alias("tool_share"),

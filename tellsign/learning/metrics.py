@@ -10,7 +10,7 @@ from tellsign.sources.scratch import materialize
 
 
 def with_mean_rank(df: DataFrame, value: str, name: str) -> DataFrame:
-    """Add the rank of a non-null value from 1 upwards. Tied values share the mean of their ranks."""
+    """Add the rank of a non-null value from 1 upwards. Ties share the mean of their ranks."""
     ties = F.col("_ties")
     distinct = materialize(df.groupBy(value).agg(F.count("*").alias("_ties")))
     reached = sort_with_totals(distinct, [value], {"_reached": ties})
@@ -54,4 +54,6 @@ def accuracy(confusion: DataFrame) -> DataFrame:
     """One row with the share of a confusion table's cases that lie on its diagonal."""
     actual, predicted, _ = confusion.columns
     right = sum_where(F.col(actual) == F.col(predicted), "cases")
-    return confusion.agg(F.sum("cases").alias("cases"), ratio(right, F.sum("cases")).alias("accuracy"))
+    return confusion.agg(
+        F.sum("cases").alias("cases"), ratio(right, F.sum("cases")).alias("accuracy")
+    )

@@ -54,7 +54,9 @@ def fit_classifier(
     index = (F.array_position(F.lit(list(classes)), label) - 1).cast("double")
     # Declaring the classes keeps a place for those that happen to have no example.
     nominal = {"ml_attr": {"type": "nominal", "num_vals": len(classes)}}
-    known = examples.where(index >= 0).select(*ids, *features, index.alias("label", metadata=nominal))
+    known = examples.where(index >= 0).select(
+        *ids, *features, index.alias("label", metadata=nominal)
+    )
     return fit(known, ids, features, RandomForestClassifier(seed=SEED, **forest))
 
 
@@ -63,7 +65,9 @@ def classify(model: PipelineModel | None, rows: DataFrame, classes: Sequence[obj
     if model is None:
         scored = rows.withColumn("chances", F.lit([1 / len(classes)] * len(classes)))
     else:
-        scored = model.transform(rows).select(*rows.columns, vector_to_array("probability").alias("chances"))
+        scored = model.transform(rows).select(
+            *rows.columns, vector_to_array("probability").alias("chances")
+        )
     best = F.array_position("chances", F.array_max("chances")).cast("int")
     return scored.withColumn("choice", F.element_at(F.lit(list(classes)), best))
 

@@ -37,7 +37,9 @@ class RevenueForecaster:
 
     def backtest(self) -> DataFrame:
         """Forecast and actual value of the last complete dates, and a naive forecast to beat."""
-        actuals = self._daily.select("transaction_type", F.col("day").alias("forecast_date"), "value")
+        actuals = self._daily.select(
+            "transaction_type", F.col("day").alias("forecast_date"), "value"
+        )
         forecast = self._forecast(F.date_sub(self._last_day, self._days), lead_days=0)
         return forecast.join(actuals, ["forecast_date", "transaction_type"], "left").select(
             "forecast_date",
@@ -61,15 +63,24 @@ class RevenueForecaster:
             .agg(
                 sum_where(used, rows).alias("rows"),
                 sum_where(used, "value").alias("value"),
-                ratio(sum_where(used, rows * weeks_from_middle), weeks * (weeks**2 - 1) / 12).alias("slope"),
-                F.array(*[sum_where(used & (F.weekday("day") == d), rows) for d in range(7)]).alias("by_weekday"),
-                ratio(sum_where(age <= self._days, "value"), F.lit(self._days)).alias("naive_value_myr"),
+                ratio(
+                    sum_where(used, rows * weeks_from_middle), weeks * (weeks**2 - 1) / 12
+                ).alias("slope"),
+                F.array(
+                    *[sum_where(used & (F.weekday("day") == d), rows) for d in range(7)]
+                ).alias("by_weekday"),
+                ratio(sum_where(age <= self._days, "value"), F.lit(self._days)).alias(
+                    "naive_value_myr"
+                ),
             )
         )
         offset = F.col("offset")
         day = F.date_add(origin, offset)
         trend = rows / weeks + F.coalesce("slope", F.lit(0.0)) * (weeks / 2 + (offset + 0.5) / 7)
-        share = (F.get("by_weekday", F.weekday(day)) + _PRIOR_PER_WEEKDAY) / (rows + 7 * _PRIOR_PER_WEEKDAY)
+        share = (
+            (F.get("by_weekday", F.weekday(day)) + _PRIOR_PER_WEEKDAY)
+            / (rows + 7 * _PRIOR_PER_WEEKDAY)
+        )
         mean_amount = F.coalesce(ratio("value", rows), F.lit(0.0))
         offsets = F.sequence(F.lit(lead_days), F.lit(lead_days + self._days - 1))
         return fitted.withColumn("offset", F.explode(offsets)).select(

@@ -15,11 +15,10 @@ from tellsign.functions.logic import all_present, first_label, holds
 from tellsign.functions.predicates import is_failure, is_success
 from tellsign.functions.times import date_of, wall_clock
 from tellsign.learning import models
-from tellsign.logins.detection import login_hops
-from tellsign.operators.joins import lookup
-from tellsign.operators.tables import having, union_all
+from tellsign.logins.detection import is_entry, measure_hops, previous_login
+from tellsign.operators.joins import Lookups, sized
+from tellsign.operators.tables import flag_subset
 from tellsign.rules import LOGIN_VERDICTS, NO_THREAT
-from tellsign.sources.scratch import materialize
 
 # A login is described by the size and failure share of each of these groups that it belongs to.
 _CONTEXTS = {
@@ -42,49 +41,35 @@ _UNKNOWN = -1.0
 
 
 def login_features(logins: DataFrame) -> DataFrame:
-    """``row_id``, ``timestamp`` and the ``FEATURES`` of every login. No verdict is involved.
-
-    All contexts are counted and joined back together, as pairs of a row id and a hash, so the log
-    is not shuffled once for each.
-    """
-    hashes = [
-        F.when(all_present(*keys), F.xxhash64(F.lit(name), *keys))
-        for name, keys in _CONTEXTS.items()
-    ]
-    memberships = having(
-        logins.withColumn("day", date_of("timestamp")).select(
-            "row_id", holds(is_failure()).alias("failed"), F.posexplode(F.array(*hashes)).alias("context", "group")
-        ),
-        "group",
-    )
-    groups = memberships.groupBy("group").agg(
-        F.count("*").alias("logins"), (F.count_if("failed") / F.count("*")).alias("failure_share")
-    )
-    own = logins.select(
-        "row_id", "timestamp", holds(is_failure()).alias("failed"), holds(is_success()).alias("succeeded")
-    )
-    facts = union_all(
-        [
-            own,
-            login_hops(logins).select("row_id", *_HOP),
-            lookup(memberships.drop("failed"), materialize(groups), ["group"], "inner"),
-        ]
-    )
-    values = {name: F.col(name) for name in (*_OWN, *_HOP)} | {
-        f"{name}_{figure}": F.when(F.col("context") == index, F.col(figure))
-        for index, name in enumerate(_CONTEXTS)
-        for figure in _GROUP_FIGURES
-    }
-    return facts.groupBy("row_id").agg(
-        F.max("timestamp").alias("timestamp"),
-        *[F.coalesce(F.max(v.cast("double")), F.lit(_UNKNOWN)).alias(n) for n, v in values.items()],
+    """``row_id``, ``timestamp`` and the ``FEATURES`` of every login. No verdict is involved."""
+    # Hashes stand in for the contexts, so that no long text travels through the joins.
+    described = logins.withColumn("day", date_of("timestamp")).withColumns(
+        {
+            f"_{name}": F.when(all_present(*keys), F.xxhash64(*keys))
+            for name, keys in _CONTEXTS.items()
+        }
+        | {"failed": holds(is_failure()), "succeeded": holds(is_success())}
     )
+    rows = flag_subset(described, is_entry(), lambda entries: measure_hops(previous_login(entries)))
+    for name in _CONTEXTS:
+        groups = described.groupBy(f"_{name}").agg(
+            F.count("*").alias(f"{name}_logins"),
+            (F.count_if("failed") / F.count("*")).alias(f"{name}_failure_share"),
+        )
+        rows = Lookups(rows, [f"_{name}"], keys_from=described).join(sized(groups))
+    features = [
+        F.coalesce(F.col(name).cast("double"), F.lit(_UNKNOWN)).alias(name) for name in FEATURES
+    ]
+    return rows.select("row_id", "timestamp", *features)
 
 
 def with_split(features: DataFrame, verdicts: DataFrame, test_from: date) -> DataFrame:
-    """Add the verdict and ``split_name``. Verdicts on logins before ``test_from`` are for training."""
+    """Add the verdict and ``split_name``. Logins before ``test_from`` are for training."""
     split = first_label(
-        [("unlabelled", F.col("threat_type").isNull()), ("train", F.col("timestamp") < wall_clock(test_from))],
+        [
+            ("unlabelled", F.col("threat_type").isNull()),
+            ("train", F.col("timestamp") < wall_clock(test_from)),
+        ],
         "test",
     )
     return features.join(verdicts, "row_id", "left").withColumn("split_name", split)

@@ -21,7 +21,12 @@ from tellsign.operators.tables import having, record, scalar
 from tellsign.sources.scratch import materialize
 
 _HABITS = ("hours", "weekday", "systems", "actions")
-SIGNALS = ("activity", "transfer_volume", "off_shift_work", *(f"unusual_{habit}" for habit in _HABITS))
+SIGNALS = (
+    "activity",
+    "transfer_volume",
+    "off_shift_work",
+    *(f"unusual_{habit}" for habit in _HABITS),
+)
 
 # The peers' figures weigh as much as this many of the employee's own days.
 _PEER_DAYS = 10
@@ -77,7 +82,9 @@ def score(model: PipelineModel | None, days: DataFrame, share: float = 0.01) ->
     scored = materialize(
         placed.select(
             *[name for name in days.columns if name not in SIGNALS],
-            F.aggregate("position", F.lit(0.0), lambda length, x: F.hypot(length, x)).alias("anomaly_score"),
+            F.aggregate("position", F.lit(0.0), lambda length, x: F.hypot(length, x)).alias(
+                "anomaly_score"
+            ),
             strongest["signal"].alias("top_signal"),
         )
     )
@@ -86,12 +93,24 @@ def score(model: PipelineModel | None, days: DataFrame, share: float = 0.01) ->
 
 
 def _raw_signals(accesses: DataFrame, roster: DataFrame) -> DataFrame:
-    choices = [F.hour("timestamp"), F.weekday("timestamp"), F.col("system_accessed"), F.col("action")]
-    habits = [record(habit=habit, choice=choice.cast("string")) for habit, choice in zip(_HABITS, choices)]
+    choices = [
+        F.hour("timestamp"),
+        F.weekday("timestamp"),
+        F.col("system_accessed"),
+        F.col("action"),
+    ]
+    habits = [
+        record(habit=habit, choice=choice.cast("string")) for habit, choice in zip(_HABITS, choices)
+    ]
     moved = F.when(is_transfer() & (F.col(SIZE) > 0), F.col(SIZE)).otherwise(0).alias("moved")
     usage = (
         having(accesses, "employee_id", "timestamp")
-        .select("employee_id", date_of("timestamp").alias("work_date"), moved, F.inline(F.array(*habits)))
+        .select(
+            "employee_id",
+            date_of("timestamp").alias("work_date"),
+            moved,
+            F.inline(F.array(*habits)),
+        )
         .groupBy("employee_id", "work_date", "habit", "choice")
         .agg(F.count("*").alias("rows"), F.sum("moved").alias("moved"))
         # What is left of an employee is bounded by days times hours, systems and actions.
@@ -105,12 +124,17 @@ def _raw_signals(accesses: DataFrame, roster: DataFrame) -> DataFrame:
     return (
         usage.withColumn("surprise", surprise)
         .join(roster, "employee_id", "left")
-        .groupBy("employee_id", "work_date", "department", F.struct("department", "role").alias("job"))
+        .groupBy(
+            "employee_id", "work_date", "department", F.struct("department", "role").alias("job")
+        )
         .agg(
             sum_where(hourly, "rows").alias("accesses"),
             sum_where(hourly, "moved").alias("transferred_bytes"),
             log_size(sum_where(hourly & off_shift, "rows")).alias("off_shift_work"),
-            *[F.max(F.when(F.col("habit") == h, F.col("surprise"))).alias(f"unusual_{h}") for h in _HABITS],
+            *[
+                F.max(F.when(F.col("habit") == h, F.col("surprise"))).alias(f"unusual_{h}")
+                for h in _HABITS
+            ],
         )
         .withColumn("activity", log_size("accesses"))
         .withColumn("transfer_volume", log_size(F.col("transferred_bytes") / _NOTABLE_BYTES))

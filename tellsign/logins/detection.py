@@ -75,7 +75,7 @@ def previous_login(
 
 
 def measure_hops(linked: DataFrame, rules: LoginRules = LoginRules()) -> DataFrame:
-    """Add the time, distance and speed from the previous login, and whether it is ``impossible``."""
+    """Add the time, distance and speed from the previous login, and if that is ``impossible``."""
     return (
         linked.withColumn("time_diff_hours", elapsed_hours("prev_timestamp", "timestamp"))
         .withColumn("distance_km", haversine_km("prev_lat", "prev_lon", "latitude", "longitude"))

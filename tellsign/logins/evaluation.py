@@ -28,10 +28,14 @@ def append_drills(logins: DataFrame, drills: DataFrame) -> DataFrame:
     return combined.select("origin", "source_id", "scenario", *fields, "threat_type")
 
 
-def drill_results(logins: DataFrame, drills: DataFrame, rules: LoginRules = LoginRules()) -> DataFrame:
+def drill_results(
+    logins: DataFrame, drills: DataFrame, rules: LoginRules = LoginRules()
+) -> DataFrame:
     """For each drill, how many of its attack rows the rules catch amid the real traffic."""
     is_drill = F.col("origin") == "drill"
-    flagged = flag_auth_threats(append_drills(logins, drills), rules, tiebreak=(is_drill, "source_id"))
+    flagged = flag_auth_threats(
+        append_drills(logins, drills), rules, tiebreak=(is_drill, "source_id")
+    )
     flag, truth = F.col("flagged_threat"), F.col("threat_type")
     is_attack = truth.isin(BRUTE_FORCE, IMPOSSIBLE_TRAVEL)
     return (

@@ -43,25 +43,16 @@ def impossible_travel_by_address(
     logins: DataFrame, blocks: DataFrame, rules: LoginRules = LoginRules()
 ) -> DataFrame:
     """The travel rule on looked-up locations. Logins that cannot be located are skipped over."""
+    login = ["row_id", "user_id", "timestamp"]
     entries = having(logins.where(is_entry()), "timestamp", "ip_address")
-    located = materialize(
-        locate_logins(entries.select("row_id", "user_id", "timestamp", "ip_address"), blocks).select(
-            "row_id",
-            "user_id",
-            "timestamp",
-            F.col("geo_latitude").alias("latitude"),
-            F.col("geo_longitude").alias("longitude"),
-            F.col("geo_country").alias("to_country"),
-        )
-    ).where(is_finite("latitude") & is_finite("longitude"))
+    looked_up = locate_logins(entries, blocks).select(
+        *login,
+        F.col("geo_latitude").alias("latitude"),
+        F.col("geo_longitude").alias("longitude"),
+        F.col("geo_country").alias("to_country"),
+    )
+    located = materialize(looked_up).where(is_finite("latitude") & is_finite("longitude"))
     hops = measure_hops(previous_login(located, from_country="to_country"), rules)
     return hops.where("impossible").select(
-        "row_id",
-        "user_id",
-        "timestamp",
-        "prev_row_id",
-        "from_country",
-        "to_country",
-        "distance_km",
-        "travel_speed_kmh",
+        *login, "prev_row_id", "from_country", "to_country", "distance_km", "travel_speed_kmh"
     )

@@ -32,7 +32,10 @@ LAST_ENTRIES = Table(
 )
 FAILURE_TOTALS = Table("failure_totals", "ip_address string, failure_count bigint", ("ip_address",))
 FLAGGED_LOGINS = Table(
-    "flagged_logins", f"{SCHEMAS['auth_logs']}, {LINK_FIELDS}, flagged_threat string", ("row_id",)
+    "flagged_logins",
+    f"{SCHEMAS['auth_logs']}, {LINK_FIELDS}, flagged_threat string",
+    ("row_id",),
+    growing=True,
 )
 
 
@@ -101,7 +104,8 @@ class FlaggedLog:
         then = self.rows(load).select("row_id", F.col("flagged_threat").alias("previous_threat"))
         previous = F.col("previous_threat")
         action = first_label(
-            [("inserted", previous.isNull()), ("updated", previous != F.col("flagged_threat"))], "kept"
+            [("inserted", previous.isNull()), ("updated", previous != F.col("flagged_threat"))],
+            "kept",
         )
         both = self.rows().join(then, "row_id", "left")
         return both.select("row_id", previous, "flagged_threat", action.alias("merge_action"))
@@ -113,7 +117,9 @@ class FlaggedLog:
         suspicious = totals.where(count > self.rules.max_failures)
 
         def judge_travel(arrivals: DataFrame) -> DataFrame:
-            return label_hops(measure_hops(link_arrivals(commit, FLAGGED_LOGINS, arrivals), self.rules))
+            return label_hops(
+                measure_hops(link_arrivals(commit, FLAGGED_LOGINS, arrivals), self.rules)
+            )
 
         changes = flag_subset(
             logins,
@@ -129,7 +135,9 @@ class FlaggedLog:
             )
             exposed = commit.before(
                 FLAGGED_LOGINS,
-                lambda old: lookup(old.where(is_failure()), newly_suspicious, ["ip_address"], "left_semi"),
+                lambda old: lookup(
+                    old.where(is_failure()), newly_suspicious, ["ip_address"], "left_semi"
+                ),
             )
             changes = union_all([changes, exposed.withColumn("flagged_threat", F.lit(BRUTE_FORCE))])
         commit.write(FLAGGED_LOGINS, changes)

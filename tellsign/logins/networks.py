@@ -68,7 +68,7 @@ def risk_scores(
 
 
 def _links(logins: DataFrame) -> DataFrame:
-    """An edge from each address to each of its users. A prefix keeps the two kinds of node apart."""
+    """An edge from each address to each of its users. A prefix keeps the two kinds apart."""
     return (
         having(logins, "ip_address", "user_id")
         .groupBy(

@@ -47,7 +47,7 @@ def threat_dashboard(flagged: DataFrame) -> DataFrame:
 
 
 def sort_user_timeline(logins: DataFrame) -> DataFrame:
-    """The log sorted by user and time, nulls last, with each row's place in the log and the user."""
+    """The log sorted by user and time, nulls last, with each row's place overall and per user."""
     numbered = sort_with_totals(
         logins.withColumn("_anonymous", F.col("user_id").isNull()),
         [*nulls_last("timestamp"), "row_id"],
@@ -80,8 +80,14 @@ def approximate_reach(logins: DataFrame, days: int = 30) -> DataFrame:
         .groupBy("login_date")
         .agg(
             sum_where(same_day, "logins").alias("logins"),
-            *[sum_where(same_day, F.hll_sketch_estimate(name)).alias(f"day_{name}") for name in subjects],
-            *[F.hll_sketch_estimate(F.hll_union_agg(name)).alias(f"{name}_{days}d") for name in subjects],
+            *[
+                sum_where(same_day, F.hll_sketch_estimate(name)).alias(f"day_{name}")
+                for name in subjects
+            ],
+            *[
+                F.hll_sketch_estimate(F.hll_union_agg(name)).alias(f"{name}_{days}d")
+                for name in subjects
+            ],
         )
         .where(F.col("logins") > 0)
     )
@@ -100,7 +106,9 @@ def heavy_failure_sources(logins: DataFrame, share: float = 0.001) -> DataFrame:
         .groupBy("merger")
         .agg(
             F.count("*").alias("failures"),
-            F.call_function("approx_top_k_accumulate", F.col("ip_address"), tracked).alias("sketch"),
+            F.call_function(
+                "approx_top_k_accumulate", F.col("ip_address"), tracked
+            ).alias("sketch"),
         )
     )
     # Grouping by a constant yields no row, and so no sketch to merge, if nothing has failed.

@@ -57,7 +57,9 @@ def nearest_seeds(memberships: DataFrame, seeds: DataFrame) -> DataFrame:
     """
     by_node, by_group = Lookups(memberships, ["node"]), Lookups(memberships, ["group"])
     lowest_seed = F.min("seed").alias("seed")
-    levels = [materialize(seeds.select("node", F.lit(0).alias("hops"), F.col("node").alias("seed")))]
+    levels = [
+        materialize(seeds.select("node", F.lit(0).alias("hops"), F.col("node").alias("seed")))
+    ]
     while not levels[-1].isEmpty():
         hops = len(levels)
         groups = by_node.join(levels[-1], "inner").groupBy("group").agg(lowest_seed)
@@ -129,11 +131,12 @@ def _merge_targets(edges: DataFrame, salt: int) -> DataFrame:
 
 
 def _contract(edges: DataFrame, merges: DataFrame) -> DataFrame:
+    merged = edges
     for end in ("source", "target"):
-        merged = lookup(edges, merges.toDF(end, "_merged"), [end], "inner")
-        edges = merged.drop(end).withColumnRenamed("_merged", end)
+        matched = Lookups(merged, [end], keys_from=edges).join(merges.toDF(end, "_new"), "inner")
+        merged = matched.drop(end).withColumnRenamed("_new", end)
     return (
-        edges.where(F.col("source") != F.col("target"))
+        merged.where(F.col("source") != F.col("target"))
         .select(
             F.least("source", "target").alias("source"),
             F.greatest("source", "target").alias("target"),

@@ -6,9 +6,10 @@ from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from tellsign.functions.logic import holds
-from tellsign.operators.slices import cut_groups
+from tellsign.operators.slices import cut_groups, literal_array
 from tellsign.sources.scratch import materialize
 
 _SALT = "_salt"
@@ -39,11 +40,15 @@ class Lookups:
     A table that passes the size check is broadcast and the rows stay where they are. Any other
     is joined by a shuffle in which each hot key is salted over as many tasks as it needs. The hot
     keys are looked for once, when the first such table comes.
+
+    Args:
+        keys_from: Where to look for hot keys, if some frame has them more cheaply than the rows.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str]):
+    def __init__(self, rows: DataFrame, keys: Sequence[str], keys_from: DataFrame | None = None):
         self._rows = rows
         self._keys = list(keys)
+        self._keys_from = rows if keys_from is None else keys_from
 
     def join(self, table: DataFrame, how: str = "left") -> DataFrame:
         """An ``inner``, ``left``, ``left_semi`` or ``left_anti`` join. Null keys match nothing."""
@@ -59,11 +64,11 @@ class Lookups:
     @cached_property
     def _hot_keys(self) -> DataFrame | None:
         """The hash of each hot key and the tasks that it needs; bounded like the cut points."""
-        cuts = cut_groups(self._rows, self._keys, order=[])
+        cuts = cut_groups(self._keys_from, self._keys, order=[])
         if not cuts.count:
             return None
-        points = self._rows.sparkSession.range(1).select(F.inline(cuts.points))
-        by_key = points.groupBy(F.xxhash64(*points.columns).alias("_hot"))
+        hashes = F.explode(literal_array(map(str, cuts.group_hashes), LongType()))
+        by_key = self._rows.sparkSession.range(1).select(hashes.alias("_hot")).groupBy("_hot")
         return F.broadcast(by_key.agg((F.count("*") + 1).alias(_WAYS)))
 
     def _shuffle_join(self, table: DataFrame, how: str) -> DataFrame:
@@ -81,19 +86,12 @@ class Lookups:
         return marked.withColumn(_SALT, salt).drop("_hot", _WAYS)
 
 
-def lookup(
-    rows: DataFrame,
-    table: DataFrame,
-    keys: Sequence[str],
-    how: str = "left",
-) -> DataFrame:
+def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join rows to a stored or :func:`sized` table; see :class:`Lookups`."""
     return Lookups(rows, keys).join(table, how)
 
 
-def mark_members(
-    rows: DataFrame, members: DataFrame, keys: Sequence[str], name: str
-) -> DataFrame:
+def mark_members(rows: DataFrame, members: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
     """Add a boolean that says whether the row's keys are among the distinct ``members``."""
     marked = lookup(rows, members.select(*keys, F.lit(True).alias(name)), keys)
     return marked.withColumn(name, holds(F.col(name)))

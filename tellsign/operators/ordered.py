@@ -1,7 +1,7 @@
 """Previous rows, running totals and positions, for groups of any size.
 
-Each operator shuffles the rows once, by group and piece (see :mod:`tellsign.operators.slices`).
-What a piece needs from the pieces before it is one row per piece, and the number of pieces is
+Each operator shuffles the rows once, by group and slice (see :mod:`tellsign.operators.slices`).
+What a slice needs from the slices before it is one row per slice, and the number of slices is
 bounded. Orders are ascending with nulls first. The input is read several times, so materialize one
 that is expensive to compute.
 """
@@ -13,7 +13,15 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tellsign.functions.logic import ColumnOrName, as_column
-from tellsign.operators.slices import PIECE, SLICE, Cuts, as_struct, cut_groups, cut_table
+from tellsign.operators.slices import (
+    PIECE,
+    SLICE,
+    Cuts,
+    as_struct,
+    cut_groups,
+    cut_table,
+    literal_array,
+)
 from tellsign.operators.tables import having, record, union_all
 
 
@@ -29,15 +37,13 @@ def with_previous(
     # A slice ends on its cut point. With the wanted columns as trailing sort keys, that point
     # tells the next slice all it needs, and no pass over the slices' last rows is needed.
     cuts = cut_groups(df, keys, [*order, *columns.values()])
+    inherited = cuts.opening_point()[len(order) :] if cuts.count else [F.lit(None)] * len(columns)
     in_slice = Window.partitionBy(*keys, SLICE).orderBy(*order)
-    previous = {name: F.lag(source).over(in_slice) for name, source in columns.items()}
-    if cuts.count:
-        closing = F.get(cuts.points, F.col(SLICE) - 1)
-        fields = [closing[name] for name in cuts.point_type.names]
-        same_group = as_struct(fields[: len(keys)]) == as_struct(keys)
-        continues = (F.row_number().over(in_slice) == 1) & (F.col(SLICE) > 0) & same_group
-        for name, inherited in zip(columns, fields[-len(columns) :]):
-            previous[name] = F.when(continues, inherited).otherwise(previous[name])
+    # Only the SQL form of lag accepts a column as its default.
+    previous = {
+        name: F.call_function("lag", source, F.lit(1), default).over(in_slice)
+        for (name, source), default in zip(columns.items(), inherited)
+    }
     return cuts.place(df).withColumns(previous).drop(SLICE, PIECE)
 
 
@@ -103,7 +109,9 @@ def count_open_spans(
     changes = having(spans.select(*keys, spread, F.inline(edges)), "timestamp")
     timeline = union_all([probes.withColumn("_change", F.lit(0)), changes])
     is_probe = F.col("_change") == 0
-    counted = with_running_total(timeline, keys, ["timestamp", is_probe, spread], name, F.col("_change"))
+    counted = with_running_total(
+        timeline, keys, ["timestamp", is_probe, spread], name, F.col("_change")
+    )
     return counted.where(is_probe).select(*probes.columns, name)
 
 
@@ -129,12 +137,14 @@ def _add_earlier_pieces(
     if not cuts.count:
         return result
     piece, own = as_struct([*cuts.keys, PIECE]), F.col("_own")
-    sums = cuts.place(df.where(cuts.is_cut())).groupBy(*cuts.keys, PIECE).agg(F.sum(value).alias("_own"))
+    sums = (
+        cuts.place(df.where(cuts.is_cut)).groupBy(*cuts.keys, PIECE).agg(F.sum(value).alias("_own"))
+    )
     earlier = F.sum(own).over(Window.partitionBy(*cuts.keys).orderBy(PIECE)) - own
     # There are at most three pieces for each cut point, and the cut points are bounded.
     offsets = F.broadcast(sums.select(piece.alias("_of"), earlier.alias("_earlier")))
     return (
-        result.join(offsets, F.when(cuts.is_cut(), piece) == F.col("_of"), "left")
+        result.join(offsets, F.when(cuts.is_cut, piece) == F.col("_of"), "left")
         .withColumn(name, F.col(name) + F.coalesce("_earlier", F.lit(0)))
         .drop("_of", "_earlier")
     )
@@ -147,7 +157,6 @@ def _slice_offsets(rows: DataFrame, cuts: Cuts, totals: Mapping[str, Column]) ->
     offsets = {}
     for name in totals:
         own = (by_slice[index][name] if index in by_slice else 0 for index in range(cuts.count))
-        earlier = F.split(F.lit(",".join(map(str, accumulate(own, initial=0)))), ",")
-        kind = sums.schema[name].dataType.simpleString()
-        offsets[name] = F.get(earlier.cast(f"array<{kind}>"), F.col(SLICE))
+        earlier = literal_array(map(str, accumulate(own, initial=0)), sums.schema[name].dataType)
+        offsets[name] = F.get(earlier, F.col(SLICE))
     return offsets

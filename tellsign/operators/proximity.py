@@ -42,7 +42,9 @@ def cluster_sizes(df: DataFrame, key: str, row_id: str, reach_km: float) -> Data
         .agg(F.min(row_id).alias("first_id"), F.count("*").alias("count"))
         .withColumns(cartesian_km("latitude", "longitude"))
     )
-    cubes = materialize(points.groupBy(grid.cube(0).alias("cube")).agg(*totals, _box().alias("box")))
+    cubes = materialize(
+        points.groupBy(grid.cube(0).alias("cube")).agg(*totals, _box().alias("box"))
+    )
     clusters = connected_components(_links(points, cubes, grid)).toDF("first_id", "cluster")
     return (
         cubes.join(clusters, "first_id", "left")
@@ -110,7 +112,9 @@ def _links(points: DataFrame, cubes: DataFrame, grid: _Grid) -> DataFrame:
     for depth in count():
         compared = materialize(grid.compare(pairs))
         links.append(compared.where("linked").select("source", "target").distinct())
-        open_pairs = lookup(compared.where("not linked"), links[-1], ["source", "target"], "left_anti")
+        open_pairs = lookup(
+            compared.where("not linked"), links[-1], ["source", "target"], "left_anti"
+        )
         if open_pairs.isEmpty():
             return union_all(links)
         pairs = _subdivide(open_pairs, points, grid, depth)
@@ -137,9 +141,13 @@ def _neighbours(cubes: DataFrame, grid: _Grid) -> DataFrame:
 def _subdivide(pairs: DataFrame, points: DataFrame, grid: _Grid, depth: int) -> DataFrame:
     """Replace each pair of cubes by the pairs of their occupied parts."""
     wanted = pairs.select(F.explode(F.array("cube", "other_cube")).alias("whole")).distinct()
-    inside = lookup(points.withColumn("whole", grid.cube(depth)), sized(wanted), ["whole"], "left_semi")
-    parts = materialize(inside.groupBy("whole", grid.cube(depth + 1).alias("cube")).agg(_box().alias("box")))
+    inside = lookup(
+        points.withColumn("whole", grid.cube(depth)), sized(wanted), ["whole"], "left_semi"
+    )
+    parts = materialize(
+        inside.groupBy("whole", grid.cube(depth + 1).alias("cube")).agg(_box().alias("box"))
+    )
     for cube, box in (("cube", "box"), ("other_cube", "other_box")):
-        pairs = pairs.withColumnRenamed(cube, "whole").join(parts.toDF("whole", cube, box), "whole")
-        pairs = pairs.drop("whole")
+        wholes = pairs.withColumnRenamed(cube, "whole")
+        pairs = lookup(wholes, parts.toDF("whole", cube, box), ["whole"], "inner").drop("whole")
     return pairs

@@ -46,7 +46,9 @@ def quantiles(
     fraction, count = F.col("fraction"), F.col("count")
     rank = (count - 1) * fraction + 1 if interpolate else F.ceil(count * fraction)
     groups = [*keys, "fraction"]
-    result = _at_rank(_ranked(whole.withColumn("fraction", asked), groups), groups, rank, "quantile")
+    result = _at_rank(
+        _ranked(whole.withColumn("fraction", asked), groups), groups, rank, "quantile"
+    )
     if cut is not None:
         ranges = _ranges(cut, keys).withColumn("fraction", asked)
         result = result.unionByName(_select(cut.drop(*keys), ranges, groups, rank, "quantile"))
@@ -62,7 +64,7 @@ def robust_baselines(df: DataFrame, keys: Sequence[str], value: ColumnOrName) ->
     baselines = _whole_baselines(whole, keys)
     if cut is None:
         return baselines
-    return baselines.unionByName(_cut_baselines(cut.drop(*keys), materialize(_ranges(cut, keys)), keys))
+    return baselines.unionByName(_cut_baselines(cut.drop(*keys), _ranges(cut, keys), keys))
 
 
 def trailing_baselines(
@@ -90,11 +92,15 @@ def trailing_baselines(
     baselines = _whole_baselines(per_wanted_date(whole), groups)
     if cut is None:
         return baselines
-    daily = materialize(_ranges(cut, [*keys, "_day"]))
+    daily = sized(_ranges(cut, [*keys, "_day"]))
     ranges = materialize(
         per_wanted_date(daily)
         .groupBy(*groups, PIECE)
-        .agg(F.sum("_rows").alias("_rows"), F.min("_low").alias("_low"), F.max("_high").alias("_high"))
+        .agg(
+            F.sum("_rows").alias("_rows"),
+            F.min("_low").alias("_low"),
+            F.max("_high").alias("_high"),
+        )
     )
     return baselines.unionByName(_cut_baselines(cut.drop(*keys), ranges, groups, looks_back))
 
@@ -102,13 +108,13 @@ def trailing_baselines(
 def _divide(
     values: DataFrame, keys: Sequence[str], fan_out: int = 1
 ) -> tuple[DataFrame, DataFrame | None]:
-    """The known values of whole groups, and those of cut groups with an id for their piece."""
+    """The known values of whole groups, and a stored table of the others with their piece."""
     known = having(values, _VALUE).withColumn(_VALUE, F.col(_VALUE).cast("double"))
     cuts = cut_groups(known, keys, [_VALUE], fan_out=fan_out)
     if not cuts.count:
         return known, None
-    placed = cuts.place(known.where(cuts.is_cut())).drop(SLICE)
-    return known.where(~cuts.is_cut()), placed.withColumn(PIECE, as_struct([*keys, PIECE]))
+    placed = materialize(cuts.place(known.where(cuts.is_cut)).drop(SLICE))
+    return known.where(~cuts.is_cut), placed.withColumn(PIECE, as_struct([*keys, PIECE]))
 
 
 def _middle() -> Column:

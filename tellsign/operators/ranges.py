@@ -32,16 +32,32 @@ def with_narrowest_range(
         tiebreak: Of equally narrow ranges, the one that is lowest in this column wins.
         highest: Numbers run from 0 to this.
     """
-    low, high = (F.col(bound) for bound in bounds)
     shift = max(highest.bit_length() - _BUCKET_BITS, 0)
+    index = materialize(_index(ranges, bounds, tiebreak, highest, shift))
+    holding = F.filter("_ranges", lambda part: F.col(number).between(part["first"], part["last"]))
+    return (
+        lookup(rows.withColumn("_bucket", F.shiftright(number, shift)), index, ["_bucket"])
+        .withColumn(name, F.get(holding, 0)["best"]["row"])
+        .drop("_bucket", "_ranges")
+    )
+
+
+def _index(
+    ranges: DataFrame, bounds: tuple[str, str], tiebreak: str, highest: int, shift: int
+) -> DataFrame:
+    """For each bucket, the distinct parts of it that ranges cover, those of better ranges first."""
+    low, high = map(F.col, bounds)
     first, last = F.greatest(low, F.lit(0)), F.least(high, F.lit(highest))
+    buckets = F.sequence(F.shiftright(first, shift), F.shiftright(last, shift))
     bucket_start = F.shiftleft("_bucket", shift)
     preference = record(
-        width=high.cast("decimal(20,0)") - low, tiebreak=F.col(tiebreak), row=F.struct(*ranges.columns)
+        width=high.cast("decimal(20,0)") - low,
+        tiebreak=F.col(tiebreak),
+        row=F.struct(*ranges.columns),
     )
-    index = materialize(
+    return (
         ranges.where(first <= last)
-        .withColumn("_bucket", F.explode(F.sequence(F.shiftright(first, shift), F.shiftright(last, shift))))
+        .withColumn("_bucket", F.explode(buckets))
         .groupBy(
             "_bucket",
             F.greatest(first, bucket_start).alias("first"),
@@ -51,9 +67,3 @@ def with_narrowest_range(
         .groupBy("_bucket")
         .agg(F.sort_array(F.collect_list(F.struct("best", "first", "last"))).alias("_ranges"))
     )
-    holding = F.filter("_ranges", lambda part: F.col(number).between(part["first"], part["last"]))
-    return (
-        lookup(rows.withColumn("_bucket", F.shiftright(number, shift)), index, ["_bucket"])
-        .withColumn(name, F.get(holding, 0)["best"]["row"])
-        .drop("_bucket", "_ranges")
-    )

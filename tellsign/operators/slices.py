@@ -1,8 +1,8 @@
-"""Cut groups that are too large for one task into consecutive pieces.
+"""Cut groups that are too large for one task into consecutive slices.
 
 A window over a key sends all rows of that key to one task, and one probe account or attacking
 address can hold a third of a log. The functions here choose *cut points* in the sort order, as a
-range partitioner does. A window over the key and the piece number is then balanced whatever the
+range partitioner does. A window over the key and the slice number is then balanced whatever the
 data looks like, and groups of ordinary size stay whole.
 
 Cut points come from a small sample. They only decide which task sees a row: every row is
@@ -10,12 +10,13 @@ processed, and results are the same for any choice of cuts.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType
+from pyspark.sql.types import ArrayType, DataType, StructType
 
 from tellsign.functions.logic import ColumnOrName, as_column
 from tellsign.functions.text import EXACT_JSON
@@ -26,8 +27,8 @@ PIECE = "_piece"
 # Session setting: groups of fewer rows than this are never worth cutting.
 MIN_ROWS_SETTING = "spark.tellsign.minSliceRows"
 MIN_ROWS = 20_000
-# Bounds the cut points, and with them everything that is collected or broadcast per piece.
-MAX_SLICES = 65_536
+# Bounds the sample and the cut points, and so everything that is collected or broadcast per slice.
+MAX_SLICES = 32_768
 
 _TARGET_ROWS = 2_000_000
 _SLICES_PER_PARTITION = 4
@@ -41,24 +42,25 @@ class Cuts:
     Attributes:
         keys: The columns that form a group.
         order: The sort keys within a group.
-        points: A literal array with the keys and sort keys of each cut point, which is a real row.
-        point_type: The type of one such point.
+        points: The keys and sort keys of each cut point, which is a real row, as JSON.
+        point_type: The type that the JSON stands for.
         group_hashes: The hash of each cut point's keys.
     """
 
     keys: Sequence[str]
     order: Sequence[ColumnOrName]
-    points: Column | None = None
-    point_type: DataType | None = None
+    points: Sequence[str] = ()
+    point_type: StructType | None = None
     group_hashes: Sequence[int] = ()
 
     @property
     def count(self) -> int:
         """The number of cut points. 0 means that every group fits in a task."""
-        return len(self.group_hashes)
+        return len(self.points)
 
+    @cached_property
     def is_cut(self) -> Column:
-        """Whether the row's group is divided into pieces."""
+        """Whether the row's group is divided."""
         if not self.count or not self.keys:
             return F.lit(self.count > 0)
         return F.xxhash64(*self.keys).isin(*set(self.group_hashes))
@@ -71,7 +73,7 @@ class Cuts:
         end never shares a piece with other values.
 
         The binary search takes one projection per step, which Spark compiles. Filter on
-        :meth:`is_cut` and not on these columns: a filter would have all steps inlined into it.
+        :attr:`is_cut` and not on these columns: a filter would have all steps inlined into it.
 
         Args:
             every_row: Place the rows of whole groups too.
@@ -79,15 +81,25 @@ class Cuts:
         rows = df.withColumns({SLICE: F.lit(0), PIECE: F.lit(0)})
         if not self.count:
             return rows
-        point, passed = F.col("_point"), F.col(SLICE)
-        own = as_struct([*self.keys, *self.order])
-        searched = F.lit(True) if every_row else self.is_cut()
-        rows = rows.withColumn("_point", F.when(searched, own.cast(self.point_type)))
+        own = as_struct([*self.keys, *self.order]).cast(self.point_type)
+        rows = rows.withColumn("_point", own if every_row else F.when(self.is_cut, own))
+        point, found = F.col("_point"), F.col(SLICE)
         for power in reversed(range(self.count.bit_length())):
-            beyond = point > F.get(self.points, passed + (2**power - 1))
-            rows = rows.withColumn(SLICE, F.when(beyond, passed + 2**power).otherwise(passed))
-        tied = F.when(point == F.get(self.points, passed), 1).otherwise(0)
-        return rows.withColumn(PIECE, 2 * passed + tied).drop("_point")
+            # Each step holds only the points that it can probe, so the plan holds each point once.
+            probes = literal_array(self.points[2**power - 1 :: 2 ** (power + 1)], self.point_type)
+            beyond = F.when(point > F.get(probes, found), 1).otherwise(0)
+            rows = rows.withColumn(SLICE, 2 * found + beyond)
+        closing = F.get(literal_array(self.points, self.point_type), found)
+        tied = F.when(point == closing, 1).otherwise(0)
+        return rows.withColumn(PIECE, 2 * found + tied).drop("_point")
+
+    def opening_point(self) -> list[Column]:
+        """The sort keys of the cut point just before a placed row, if that is in its own group."""
+        points = literal_array(self.points, self.point_type)
+        fields = [F.get(points[name], F.col(SLICE) - 1) for name in self.point_type.names]
+        keys, order = fields[: len(self.keys)], fields[len(self.keys) :]
+        in_own_group = (F.col(SLICE) > 0) & (as_struct(keys) == as_struct(self.keys))
+        return [F.when(in_own_group, field) for field in order]
 
 
 def cut_groups(
@@ -98,13 +110,13 @@ def cut_groups(
     ``df`` is evaluated up to twice, reading only the keys and the order.
 
     Args:
-        fan_out: How many times the caller repeats each row; pieces shrink by as much.
+        fan_out: How many times the caller repeats each row; slices shrink by as much.
     """
     total = df.count()
     slice_rows = _slice_rows(df.sparkSession, total, fan_out)
     if total <= slice_rows:
         return Cuts(keys, order)
-    return _choose_cuts(df, keys, order, slice_rows, between_groups=False)
+    return _choose_cuts(df, keys, order, slice_rows, across_groups=not keys)
 
 
 def cut_table(df: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> Cuts:
@@ -112,7 +124,7 @@ def cut_table(df: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName])
     spark, total = df.sparkSession, df.count()
     rows_per_core = math.ceil(total / spark.sparkContext.defaultParallelism)
     slice_rows = max(min(_slice_rows(spark, total, 1), rows_per_core), total // MAX_SLICES + 1)
-    return _choose_cuts(df, keys, order, slice_rows, between_groups=True)
+    return _choose_cuts(df, keys, order, slice_rows, across_groups=True)
 
 
 def as_struct(columns: Sequence[ColumnOrName]) -> Column:
@@ -121,6 +133,11 @@ def as_struct(columns: Sequence[ColumnOrName]) -> Column:
     return F.struct(*[field.alias(f"_{index}") for index, field in enumerate(fields)])
 
 
+def literal_array(elements: Iterable[str], element_type: DataType) -> Column:
+    """A constant array from JSON elements. Unlike ``lit``, this is quick for thousands of them."""
+    return F.from_json(F.lit(f"[{','.join(elements)}]"), ArrayType(element_type), EXACT_JSON)
+
+
 def _slice_rows(spark: SparkSession, total: int, fan_out: int) -> int:
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     smallest = int(spark.conf.get(MIN_ROWS_SETTING, str(MIN_ROWS)))
@@ -134,28 +151,24 @@ def _choose_cuts(
     order: Sequence[ColumnOrName],
     slice_rows: int,
     *,
-    between_groups: bool,
+    across_groups: bool,
 ) -> Cuts:
     """Sort a sample of a few rows per slice, and cut after each slice's worth of it."""
     stride = min(_SAMPLES_PER_SLICE, slice_rows)
-    sample = df.sample(stride / slice_rows, seed=0).select(as_struct([*keys, *order]).alias("point"))
-    ordered = F.col("ordered")
-
-    def group_hash(point: Column) -> Column:
-        return F.xxhash64(*[point[f"_{index}"] for index in range(len(keys))]) if keys else F.lit(0)
-
-    def is_cut(place: Column) -> Column:
-        same_group = group_hash(F.get(ordered, place)) == group_hash(F.get(ordered, place - stride))
-        return (place > 0) & (same_group | between_groups)
-
-    places = F.sequence(F.lit(0), F.greatest(F.size(ordered) - 1, F.lit(0)), F.lit(stride))
-    cuts = F.transform(F.filter(places, is_cut), lambda place: F.get(ordered, place))
-    text, hashes = (
-        sample.agg(F.sort_array(F.collect_list("point")).alias("ordered"))
-        .select(cuts.alias("cuts"))
-        .select(F.to_json("cuts", EXACT_JSON), F.transform("cuts", group_hash))
-        .first()
+    sample = df.sample(stride / slice_rows, seed=0).select(
+        as_struct([*keys, *order]).alias("point"), F.xxhash64(as_struct(keys)).alias("group")
+    )
+    if across_groups:
+        ordered = sample.repartition(1).sortWithinPartitions("point")
+        ranked = ordered.withColumn("rank", F.monotonically_increasing_id() + 1)
+    else:
+        group = Window.partitionBy("group").orderBy("point")
+        worth_cutting = F.lead(F.col("group"), max(stride // 2, 1)).over(group).isNotNull()
+        ranked = sample.withColumns({"rank": F.row_number().over(group), "worth": worth_cutting})
+        ranked = ranked.where("worth")
+    cut = F.struct("point", F.to_json("point", EXACT_JSON).alias("text"), "group")
+    cuts = F.sort_array(F.collect_list(cut))
+    points, hashes = (
+        ranked.where(F.pmod("rank", stride) == 0).agg(cuts["text"], cuts["group"]).first()
     )
-    point_type = sample.schema["point"].dataType.toNullable()
-    points = F.from_json(F.lit(text), ArrayType(point_type), EXACT_JSON)
-    return Cuts(keys, order, points, point_type, hashes)
+    return Cuts(keys, order, points, sample.schema["point"].dataType.toNullable(), hashes)

@@ -1,192 +1,54 @@
-"""The three analyses from end to end: CSV in, labelled CSV and label counts out."""
-
-import logging
-import uuid
-from collections.abc import Callable, Iterable, Mapping
-from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
-
-from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
-
-from tellsign.customers.segments import segment_customers
-from tellsign.insiders.detection import flag_insider_threats
-from tellsign.logins.detection import flag_auth_threats
-from tellsign.operators.tables import label_summary, union_all
-from tellsign.rules import InsiderRules, LoginRules, SegmentRules
-from tellsign.sources import files
-from tellsign.sources.csv import FILE_ORDER, csv_scan, csv_sink, load_csv_table
-from tellsign.sources.parquet import read_table
-from tellsign.sources.scratch import fresh_path, scratch_folder, scratch_scope
-
-logger = logging.getLogger(__name__)
-
-Rules = LoginRules | InsiderRules | SegmentRules
-
-# Staged files are small enough to keep every core busy reading them, but not under this.
-_MIN_STAGED_ROWS = 10_000
-_SUMMARY = "label_summary"
-_SUMMARY_FIELDS = "analysis string, label string, row_count bigint"
-
-
-@dataclass(frozen=True)
-class Analysis:
-    """One analysis: what it reads, how it labels, and what it writes.
-
-    Attributes:
-        inputs: The input tables, in the order in which ``analyse`` takes them before the rules.
-        output: The name of the folder of labelled rows.
-        label: The column whose values are counted for the summary.
-    """
-
-    name: str
-    inputs: tuple[str, ...]
-    analyse: Callable[..., DataFrame]
-    default_rules: Rules
-    output: str
-    label: str
-
-    def write(self, tables: Mapping[str, DataFrame], output_dir: str, rules: Rules | None) -> DataFrame:
-        """Write the labelled rows and their counts as CSV, and return the rows as written."""
-        labelled = self.analyse(*[tables[name] for name in self.inputs], rules or self.default_rules)
-        written = csv_sink(labelled, f"{output_dir}/{self.output}")
-        counts = label_summary(written, self.label).select(F.lit(self.name).alias("analysis"), "*")
-        csv_sink(counts.coalesce(1), f"{output_dir}/{_SUMMARY}")
-        return written
-
-
-def _flag_logins(logins: DataFrame, rules: LoginRules) -> DataFrame:
-    tiebreak = [name for name in ("row_id", FILE_ORDER) if name in logins.columns]
-    return flag_auth_threats(logins, rules, tiebreak=tiebreak).drop(FILE_ORDER)
-
-
-def _master_table(transactions: DataFrame, profiles: DataFrame, rules: SegmentRules) -> DataFrame:
-    return segment_customers(transactions, profiles, rules).orderBy("account_id")
-
-
-TAKEOVER = Analysis(
-    "takeover", ("auth_logs",), _flag_logins, LoginRules(), "flagged_logins", "flagged_threat"
-)
-INSIDER = Analysis(
-    "insider",
-    ("access_logs", "hr_roster"),
-    flag_insider_threats,
-    InsiderRules(),
-    "flagged_accesses",
-    "flagged_threat",
-)
-CUSTOMERS = Analysis(
-    "customers",
-    ("transaction_history", "customer_profiles"),
-    _master_table,
-    SegmentRules(),
-    "customer_master",
-    "customer_segment",
+"""Jobs that stage the Parquet input tables as CSV and run the three analyses on those files."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tellsign.analyses import (
+    CUSTOMERS,
+    INSIDER,
+    TAKEOVER,
+    Analysis,
+    run_analyses,
+    run_analysis,
+    unpublished,
 )
-ANALYSES = (TAKEOVER, INSIDER, CUSTOMERS)
-
-
-def run_analysis(
-    spark: SparkSession, analysis: Analysis, input_dir: str, output_dir: str, rules: Rules | None = None
-) -> DataFrame:
-    """Run one analysis on the CSV tables in ``input_dir``, overwriting its former output.
-
-    Returns the labelled rows; :func:`read_summary` gives their counts.
-    """
-    with scratch_scope():
-        return analysis.write(_load(spark, input_dir, [analysis]), output_dir, rules)
+from tellsign.sources.inputs import stage_as_csv
+from tellsign.sources.scratch import output_path, scratch_scope
 
 
-def run_analyses(
-    spark: SparkSession,
-    input_dir: str,
-    output_dir: str,
-    analyses: Iterable[Analysis] = ANALYSES,
-    rules: Mapping[str, Rules] | None = None,
+def account_takeover_job(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Run analyses as one restartable unit, and return their label summaries.
-
-    All inputs are read and checked before anything is written. The analyses then run side by side,
-    each in a hidden folder that is moved to ``output_dir/<name>`` when complete. One that is there
-    already is not run again, so give each scheduled run an output folder of its own.
-
-    Args:
-        rules: Limits by analysis name, where they differ from the defaults.
-    """
-    analyses = list(analyses)
-    due = _unpublished(spark, output_dir, analyses)
-    with scratch_scope():
-        tables = _load(spark, input_dir, due)
-
-        def publish(analysis: Analysis) -> None:
-            draft = f"{output_dir}/_drafts/{analysis.name}-{uuid.uuid4().hex}"
-            with scratch_scope():
-                analysis.write(tables, draft, (rules or {}).get(analysis.name))
-            files.rename(spark, draft, f"{output_dir}/{analysis.name}")
-            logger.info("published %s/%s", output_dir, analysis.name)
-
-        with ThreadPoolExecutor(len(analyses)) as pool:
-            runs = [pool.submit(inheritable_thread_target(spark)(publish), each) for each in due]
-        for run in runs:
-            run.result()
-    return read_summary(spark, *[f"{output_dir}/{analysis.name}" for analysis in analyses])
-
-
-def read_summary(spark: SparkSession, *output_dirs: str) -> DataFrame:
-    """The label counts that analyses have written, ranked within each analysis."""
-    schema = StructType.fromDDL(_SUMMARY_FIELDS)
-    counts = union_all(csv_scan(spark, f"{folder}/{_SUMMARY}", schema) for folder in output_dirs)
-    most_first = Window.partitionBy("analysis").orderBy(F.desc("row_count"), "label")
-    ranked = counts.withColumn("label_rank", F.row_number().over(most_first))
-    return ranked.orderBy("analysis", "label_rank")
-
-
-def stage_as_csv(spark: SparkSession, data_dir: str, analyses: Iterable[Analysis]) -> str:
-    """Check the Parquet inputs of analyses, write them as CSV, and return the scratch folder."""
-    tables = {name: read_table(spark, data_dir, name) for each in analyses for name in each.inputs}
-    staging_dir = scratch_folder(spark)
-    for name, rows in tables.items():
-        rows_per_core = rows.count() // spark.sparkContext.defaultParallelism
-        csv_sink(rows, f"{staging_dir}/{name}", max(rows_per_core + 1, _MIN_STAGED_ROWS))
-    return staging_dir
-
-
-def account_takeover_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Label every login as brute force, impossible travel or harmless, from CSV to CSV."""
     return _run_staged(spark, TAKEOVER, data_dir, output_dir)
 
 
-def insider_threat_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def insider_threat_job(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Label every access as off-shift exfiltration, slow leak or harmless, from CSV to CSV."""
     return _run_staged(spark, INSIDER, data_dir, output_dir)
 
 
-def customer_segment_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def customer_segment_job(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Build the customer master with recency, frequency, value and segment, from CSV to CSV."""
     return _run_staged(spark, CUSTOMERS, data_dir, output_dir)
 
 
-def all_analyses_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def all_analyses_run(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Publish whichever of the three analyses the output folder lacks, and summarise all."""
-    output_dir = output_dir or fresh_path(spark, "analyses")
+    folder = output_path(spark, output_dir, "analyses")
+    needed = [table for analysis in unpublished(spark, folder) for table in analysis.tables]
     with scratch_scope():
-        staging_dir = stage_as_csv(spark, data_dir, _unpublished(spark, output_dir, ANALYSES))
-        return run_analyses(spark, staging_dir, output_dir)
+        return run_analyses(spark, stage_as_csv(spark, data_dir, needed), folder)
 
 
 def _run_staged(
     spark: SparkSession, analysis: Analysis, data_dir: str, output_dir: str | None
 ) -> DataFrame:
+    folder = output_path(spark, output_dir, analysis.name)
     with scratch_scope():
-        staging_dir = stage_as_csv(spark, data_dir, [analysis])
-        return run_analysis(spark, analysis, staging_dir, output_dir or fresh_path(spark, analysis.name))
-
-
-def _unpublished(spark: SparkSession, output_dir: str, analyses: Iterable[Analysis]) -> list[Analysis]:
-    return [each for each in analyses if not files.exists(spark, f"{output_dir}/{each.name}")]
-
-
-def _load(spark: SparkSession, input_dir: str, analyses: Iterable[Analysis]) -> dict[str, DataFrame]:
-    return {name: load_csv_table(spark, input_dir, name) for each in analyses for name in each.inputs}
+        return run_analysis(spark, analysis, stage_as_csv(spark, data_dir, analysis.tables), folder)

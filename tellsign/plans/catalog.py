@@ -20,7 +20,18 @@ from tellsign.plans import (
 
 Job = Callable[..., DataFrame]
 
-MODULES = (analyses, ingest, exports, logins, insiders, customers, incremental, streams, learning, steps)
+MODULES = (
+    analyses,
+    ingest,
+    exports,
+    logins,
+    insiders,
+    customers,
+    incremental,
+    streams,
+    learning,
+    steps,
+)
 
 
 def _is_job(function: Job) -> bool:

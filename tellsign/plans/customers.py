@@ -44,14 +44,18 @@ def approx_customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def segment_revenue_dashboard(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def segment_revenue_dashboard(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Write accounts and value by segment, city and acquisition channel, with all subtotals."""
     master = segment_customers(*read_tables(spark, data_dir, *_CUSTOMERS), evidence=True)
     path = output_path(spark, output_dir, "segment_revenue_dashboard")
     return write_table(value.revenue_dashboard(master), path)
 
 
-def monthly_segment_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def monthly_segment_history(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Write the customer master as of each month's end, for the months that are still missing."""
     months = history.MonthlyHistory(*read_tables(spark, data_dir, *_CUSTOMERS))
     return months.backfill(output_path(spark, output_dir, "segment_history"))

@@ -11,7 +11,8 @@ FROM {sql.accounts()} GROUP BY analysis_date
 
 RFM_QUINTILE_SCORES = f"""
 SELECT {sql.RFM_FIELDS},
-    (1 + 5 * (rank() OVER (ORDER BY recency_days DESC) - 1) // count(*) OVER ())::INTEGER AS r_score,
+    (1 + 5 * (rank() OVER (ORDER BY recency_days DESC) - 1) // count(*) OVER ())::INTEGER
+        AS r_score,
     (1 + 5 * (rank() OVER (ORDER BY frequency_count) - 1) // count(*) OVER ())::INTEGER AS f_score,
     (1 + 5 * (rank() OVER (ORDER BY exact_value) - 1) // count(*) OVER ())::INTEGER AS m_score
 FROM {sql.accounts()} WHERE last_transaction IS NOT NULL
@@ -26,7 +27,8 @@ FROM {sql.accounts()} WHERE exact_value > 0 WINDOW w AS (ORDER BY exact_value DE
 
 TRANSACTION_AMOUNT_OUTLIERS = f"""
 WITH priced AS (
-    SELECT *, (100 * {sql.CENTS})::DOUBLE AS cents FROM transaction_history WHERE isfinite(amount_myr))
+    SELECT *, (100 * {sql.CENTS})::DOUBLE AS cents
+    FROM transaction_history WHERE isfinite(amount_myr))
 SELECT transaction_id, account_id, timestamp, transaction_type, amount_myr,
     centre / 100 AS median_amount, raw_mad / 100 AS mad_amount,
     0.6745e0 * (cents - centre) / raw_mad AS robust_z_score
@@ -43,7 +45,8 @@ SELECT grouping(customer_segment, city, acquisition_channel)::INTEGER AS level,
     coalesce(sum(exact_value) FILTER (customer_segment = 'At-Risk VIP'), 0)::DOUBLE
         AS at_risk_value_myr,
     count(*) FILTER (customer_segment = 'Churned') / count(*) AS churn_rate
-FROM {sql.accounts()} GROUP BY CUBE (customer_segment, city, acquisition_channel) HAVING count(*) > 0
+FROM {sql.accounts()}
+GROUP BY CUBE (customer_segment, city, acquisition_channel) HAVING count(*) > 0
 """
 
 MONTHLY_SEGMENT_HISTORY = f"""
@@ -78,10 +81,13 @@ WITH member_months AS (
     SELECT *, unnest(range(1 + date_diff(
         'month', cohort_month, (SELECT max(timestamp)::DATE FROM transaction_history)
     )))::INTEGER AS month_index
-    FROM (SELECT *, date_trunc('month', onboarding_date)::DATE AS cohort_month FROM customer_profiles)),
+    FROM (
+        SELECT *, date_trunc('month', onboarding_date)::DATE AS cohort_month
+        FROM customer_profiles)),
 months AS (
     SELECT cohort_month, acquisition_channel, month_index,
-        count(DISTINCT m.account_id) AS cohort_size, count(DISTINCT t.account_id) AS active_accounts,
+        count(DISTINCT m.account_id) AS cohort_size,
+        count(DISTINCT t.account_id) AS active_accounts,
         sum({sql.CENTS}) AS earned
     FROM member_months m LEFT JOIN transaction_history t ON t.account_id = m.account_id
         AND date_trunc('month', timestamp) = cohort_month + to_months(month_index)
@@ -97,8 +103,10 @@ WITH lives AS (
     SELECT *, CASE WHEN recency_days > 90 THEN last_transaction ELSE analysis_date END AS seen_until
     FROM {sql.accounts()} WHERE last_transaction IS NOT NULL),
 endings AS (
-    SELECT acquisition_channel, {sql.days_between("first_transaction", "seen_until")} AS duration_days,
-        count(*) FILTER (recency_days > 90) AS churned, count(*) FILTER (recency_days <= 90) AS censored
+    SELECT acquisition_channel,
+        {sql.days_between("first_transaction", "seen_until")} AS duration_days,
+        count(*) FILTER (recency_days > 90) AS churned,
+        count(*) FILTER (recency_days <= 90) AS censored
     FROM lives GROUP BY 1, 2)
 SELECT *, product(1 - churned / at_risk) OVER (
     PARTITION BY acquisition_channel ORDER BY duration_days) AS survival
@@ -119,5 +127,6 @@ FROM (
     FROM (
         SELECT DISTINCT account_id, timestamp::DATE AS active_on FROM transaction_history
         WHERE account_id IS NOT NULL AND timestamp IS NOT NULL))
-GROUP BY account_id HAVING active_days >= 5 AND silent_days > 3 * median_gap_days AND silent_days < 90
+GROUP BY account_id
+HAVING active_days >= 5 AND silent_days > 3 * median_gap_days AND silent_days < 90
 """

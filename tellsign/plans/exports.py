@@ -11,24 +11,35 @@ from tellsign.sources.parquet import read_table, read_tables, with_row_origin
 from tellsign.sources.scratch import output_path
 
 
-def label_holdout_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def label_holdout_export(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Write the login log with and without its truth labels, and return both copies as written."""
     logins, verdicts = read_tables(spark, data_dir, "auth_logs", "login_labels")
     folder = output_path(spark, output_dir, "label_holdout")
     copies = csv.label_holdout_export(
-        logins.join(verdicts, "row_id", "left"), ["threat_type"], f"{folder}/raw", f"{folder}/labelled"
+        logins.join(verdicts, "row_id", "left"),
+        ["threat_type"],
+        f"{folder}/raw",
+        f"{folder}/labelled",
+    )
+    return union_all(
+        rows.select(F.lit(name).alias("copy_name"), "*") for name, rows in copies.items()
     )
-    return union_all(rows.select(F.lit(name).alias("copy_name"), "*") for name, rows in copies.items())
 
 
-def user_timeline_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def user_timeline_export(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Write the login log sorted by user and time, so that each account reads as a story."""
     timeline = sort_user_timeline(read_table(spark, data_dir, "auth_logs"))
     csv.csv_sink(timeline, output_path(spark, output_dir, "user_timeline"))
     return timeline
 
 
-def chronological_ledger_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def chronological_ledger_export(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Write the whole ledger in time order, late rows included."""
     ledger = with_row_origin(read_table(spark, data_dir, "transaction_history"), "origin")
     ordered = sort_chronological(ledger, tiebreak=["origin"])

@@ -46,7 +46,10 @@ def incremental_segment_merge(
 
 
 def _load_in_two(
-    target: FlaggedLog | AlertBook | CustomerMaster, events: DataFrame, since: date, *context: DataFrame
+    target: FlaggedLog | AlertBook | CustomerMaster,
+    events: DataFrame,
+    since: date,
+    *context: DataFrame,
 ) -> DataFrame:
     """Events without a time belong to the new period."""
     moment, boundary = F.col("timestamp"), wall_clock(since)

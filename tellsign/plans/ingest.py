@@ -8,27 +8,35 @@ from tellsign.sources.parquet import read_table, write_table
 from tellsign.sources.scratch import output_path
 
 
-def input_quality_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def input_quality_report(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Write counts of nulls, repeats, unknown keys and invalid values. Fails on a wrong schema."""
     tables = {name: read_table(spark, data_dir, name, allow_extra=False) for name in CHECKED_TABLES}
     return write_table(quality_report(tables), output_path(spark, output_dir, "input_quality"))
 
 
-def login_csv_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def login_csv_ingest(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Append delivered login lines to a typed table, quarantining those that cannot be read."""
     table = LoginTable(spark, output_path(spark, output_dir, "delivered_logins"))
     table.load(read_table(spark, data_dir, "csv_lines"))
     return table.lines()
 
 
-def ledger_csv_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def ledger_csv_merge(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Merge delivered ledger lines by transaction id, so that corrections count once."""
     ledger = Ledger(spark, output_path(spark, output_dir, "ledger"))
     ledger.open(read_table(spark, data_dir, "transaction_history"))
     return ledger.merge(read_table(spark, data_dir, "csv_lines"))
 
 
-def roster_csv_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def roster_csv_upsert(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Upsert delivered roster lines, so that the shift rule sees new hires and changed shifts."""
     roster = Roster(spark, output_path(spark, output_dir, "roster"))
     roster.open(read_table(spark, data_dir, "hr_roster"))

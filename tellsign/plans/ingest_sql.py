@@ -6,8 +6,18 @@ from tellsign.sources.schemas import columns_of
 _TABLES = ("auth_logs", "access_logs", "hr_roster", "transaction_history", "customer_profiles")
 _FAULTS = [
     *[(table, name, "null", f"{name} IS NULL") for table in _TABLES for name in columns_of(table)],
-    ("access_logs", "employee_id", "unknown", "employee_id NOT IN (SELECT employee_id FROM hr_roster)"),
-    ("transaction_history", "account_id", "unknown", "account_id NOT IN (SELECT account_id FROM customer_profiles)"),
+    (
+        "access_logs",
+        "employee_id",
+        "unknown",
+        "employee_id NOT IN (SELECT employee_id FROM hr_roster)",
+    ),
+    (
+        "transaction_history",
+        "account_id",
+        "unknown",
+        "account_id NOT IN (SELECT account_id FROM customer_profiles)",
+    ),
     ("auth_logs", "latitude", "invalid", "isnan(latitude) OR abs(latitude) > 90"),
     ("auth_logs", "longitude", "invalid", "isnan(longitude) OR abs(longitude) > 180"),
     ("auth_logs", "login_status", "invalid", "login_status NOT IN ('Success', 'Failed')"),
@@ -21,7 +31,12 @@ _COUNTS = [
     (table, name, check, f"count({'*' if check == 'null' else name}) FILTER ({fault})")
     for table, name, check, fault in _FAULTS
 ] + [
-    (table, "*", "repeat", f"count(*) - (SELECT count(*) FROM (SELECT DISTINCT {content} FROM {table}))")
+    (
+        table,
+        "*",
+        "repeat",
+        f"count(*) - (SELECT count(*) FROM (SELECT DISTINCT {content} FROM {table}))",
+    )
     for table, content in _CONTENT.items()
 ]
 

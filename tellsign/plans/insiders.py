@@ -9,7 +9,9 @@ from tellsign.sources.scratch import output_path
 _STAFF = ("access_logs", "hr_roster")
 
 
-def transfer_baselines(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def transfer_baselines(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Write each employee's exact median and MAD of transfer sizes."""
     exact = detection.transfer_baselines(read_table(spark, data_dir, "access_logs"))
     return write_table(exact, output_path(spark, output_dir, "transfer_baselines"))
@@ -58,7 +60,9 @@ def out_of_scope_access(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def contextual_exfiltration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Massive transfers outside working hours or departmental scope."""
-    return access.contextual_exfiltration(*read_tables(spark, data_dir, *_STAFF, "department_scope"))
+    return access.contextual_exfiltration(
+        *read_tables(spark, data_dir, *_STAFF, "department_scope")
+    )
 
 
 def roster_log_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +72,9 @@ def roster_log_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def insider_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each employee's flagged transfers, bundled into investigation cases."""
-    return reports.investigation_cases(detection.insider_alerts(*read_tables(spark, data_dir, *_STAFF)))
+    return reports.investigation_cases(
+        detection.insider_alerts(*read_tables(spark, data_dir, *_STAFF))
+    )
 
 
 def employee_risk_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,7 +82,9 @@ def employee_risk_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.risk_ranking(detection.insider_alerts(*read_tables(spark, data_dir, *_STAFF)))
 
 
-def insider_threat_dashboard(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def insider_threat_dashboard(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Write activity, threats and data at risk by department, system and month, with subtotals."""
     flagged = detection.flag_insider_threats(*read_tables(spark, data_dir, *_STAFF))
     path = output_path(spark, output_dir, "insider_threat_dashboard")

@@ -6,7 +6,8 @@ _ALERTS = f"(SELECT * FROM {sql.flagged_accesses()} WHERE flagged_threat <> 'Non
 _ALERT_TOTALS = """
     count(*) FILTER (flagged_threat = 'Midnight Exfiltration') AS midnight_count,
     count(*) FILTER (flagged_threat = 'Volume Anomaly (Slow Leak)') AS leak_count,
-    coalesce(sum(bytes_transferred) FILTER (flagged_threat <> 'None'), 0)::BIGINT AS flagged_bytes"""
+    coalesce(sum(bytes_transferred) FILTER (flagged_threat <> 'None'), 0)::BIGINT
+        AS flagged_bytes"""
 _SCOPED = """(
     SELECT *,
         a.system_accessed IS NOT NULL
@@ -24,7 +25,8 @@ FROM {sql.baselines(sql.transfers())}
 """
 
 TRANSFER_SCORES = f"""
-SELECT {sql.ACCESS_FIELDS}, centre AS median_bytes, abs(bytes_transferred - centre) AS abs_deviation,
+SELECT {sql.ACCESS_FIELDS}, centre AS median_bytes,
+    abs(bytes_transferred - centre) AS abs_deviation,
     safe_mad AS mad_bytes, z AS robust_z_score, z > 3.5 AND bytes_transferred > 1e8 AS is_outlier
 FROM {sql.SCORED_TRANSFERS}
 """
@@ -69,7 +71,8 @@ WITH daily AS (
     SELECT employee_id, timestamp::DATE AS transfer_date,
         sum(bytes_transferred)::BIGINT AS day_bytes, count(*) AS n
     FROM {sql.transfers()} WHERE bytes_transferred BETWEEN 1 AND 1e8 GROUP BY ALL)
-SELECT employee_id, today.transfer_date, today.day_bytes, sum(other.day_bytes)::BIGINT AS week_bytes,
+SELECT employee_id, today.transfer_date, today.day_bytes,
+    sum(other.day_bytes)::BIGINT AS week_bytes,
     sum(other.n)::BIGINT AS week_transfers, count(*)::INTEGER AS active_days
 FROM daily today JOIN daily other USING (employee_id)
 WHERE today.transfer_date - other.transfer_date BETWEEN 0 AND 6
@@ -101,7 +104,8 @@ SELECT employee_id, department, coalesce(n, 0) AS access_count, last_access,
     CASE WHEN r.employee_id IS NULL THEN 'unknown'
         WHEN n IS NULL THEN 'never_seen'
         WHEN last_access IS NULL
-            OR last_access < (SELECT max(timestamp) FROM access_logs) - INTERVAL 90 DAY THEN 'dormant'
+            OR last_access < (SELECT max(timestamp) FROM access_logs) - INTERVAL 90 DAY
+            THEN 'dormant'
         ELSE 'active' END AS status
 FROM hr_roster r FULL JOIN (
     SELECT employee_id, count(*) AS n, max(timestamp) AS last_access

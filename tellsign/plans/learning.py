@@ -38,7 +38,9 @@ def login_threat_classifier(
     examples = materialize(threats.with_split(threats.login_features(logins), verdicts, since))
     model = _load_or_train(model_dir, folder, threats.train, examples)
     scores = write_table(threats.score(model, examples), f"{folder}/scores")
-    quality = precision_and_recall(_held_out(scores), "predicted_threat", "threat_type", LOGIN_VERDICTS)
+    quality = precision_and_recall(
+        _held_out(scores), "predicted_threat", "threat_type", LOGIN_VERDICTS
+    )
     write_table(quality, f"{folder}/quality")
     return scores.select("row_id", "split_name", "predicted_threat", "attack_probability")
 
@@ -52,11 +54,15 @@ def customer_behavior_classifier(
 ) -> DataFrame:
     """Class every account as loyal, occasional or churning, tested on labels from ``since`` on."""
     folder = output_path(spark, output_dir, "customer_behavior")
-    examples = accounts.behavior_examples(*read_tables(spark, data_dir, *_CUSTOMERS, "account_labels"), since)
+    examples = accounts.behavior_examples(
+        *read_tables(spark, data_dir, *_CUSTOMERS, "account_labels"), since
+    )
     model = _load_or_train(model_dir, folder, accounts.train_behavior, examples)
     scores = write_table(accounts.score_behavior(model, examples), f"{folder}/scores")
     confusion = metrics.confusion_table(_held_out(scores), "predicted_behavior", "behavior")
-    write_table(metrics.accuracy(write_table(confusion, f"{folder}/confusion")), f"{folder}/quality")
+    write_table(
+        metrics.accuracy(write_table(confusion, f"{folder}/confusion")), f"{folder}/quality"
+    )
     return scores.drop("behavior")
 
 
@@ -68,7 +74,9 @@ def churn_forecast(
     examples = accounts.forecast_examples(*read_tables(spark, data_dir, *_CUSTOMERS))
     model = _load_or_train(model_dir, folder, accounts.train_churn, examples)
     backtest = _write_forecast(accounts.score_churn(model, examples), "churned", folder)
-    write_table(metrics.probability_quality(backtest, "churn_probability", "churned"), f"{folder}/quality")
+    write_table(
+        metrics.probability_quality(backtest, "churn_probability", "churned"), f"{folder}/quality"
+    )
     return backtest
 
 
@@ -90,14 +98,18 @@ def customer_clusters(
 ) -> DataFrame:
     """Learn five groups of customers from recency, frequency and value."""
     folder = output_path(spark, output_dir, "customer_clusters")
-    points = accounts.rfm_points(measure_accounts(read_table(spark, data_dir, "transaction_history")))
+    points = accounts.rfm_points(
+        measure_accounts(read_table(spark, data_dir, "transaction_history"))
+    )
     model = _load_or_train(model_dir, folder, accounts.train_clusters, points)
     assigned = write_table(accounts.assign_clusters(model, points), f"{folder}/accounts")
     write_table(accounts.describe_clusters(assigned), f"{folder}/clusters")
     return assigned
 
 
-def daily_revenue_forecast(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def daily_revenue_forecast(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Write each type's daily value for the next four weeks, and return the back-test."""
     folder = output_path(spark, output_dir, "daily_revenue")
     forecaster = revenue.RevenueForecaster(read_table(spark, data_dir, "transaction_history"))

@@ -7,7 +7,9 @@ from tellsign.sources.parquet import read_table, read_tables, write_table
 from tellsign.sources.scratch import output_path
 
 
-def ip_failure_watchlist(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def ip_failure_watchlist(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Failures, successes and targets per address. Writes the suspicious ones as a watchlist."""
     evidence = failures.failure_evidence(read_table(spark, data_dir, "auth_logs"))
     folder = output_path(spark, output_dir, "ip_failures")
@@ -52,7 +54,9 @@ def success_after_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     return failures.success_after_failures(read_table(spark, data_dir, "auth_logs"))
 
 
-def geoip_enrichment(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def geoip_enrichment(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The location of each login's address. Writes the enriched log and a report of misses."""
     located = geoip.locate_logins(*read_tables(spark, data_dir, "auth_logs", "geoip_blocks"))
     folder = output_path(spark, output_dir, "geoip")
@@ -63,7 +67,9 @@ def geoip_enrichment(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def geoip_impossible_travel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Impossible travel between locations looked up from addresses."""
-    return geoip.impossible_travel_by_address(*read_tables(spark, data_dir, "auth_logs", "geoip_blocks"))
+    return geoip.impossible_travel_by_address(
+        *read_tables(spark, data_dir, "auth_logs", "geoip_blocks")
+    )
 
 
 def unfamiliar_logins(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,7 +87,9 @@ def user_location_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return habits.usual_places(read_table(spark, data_dir, "auth_logs"))
 
 
-def login_threat_dashboard(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def login_threat_dashboard(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Write traffic, threats and affected users by day and country, with subtotals."""
     flagged = detection.flag_auth_threats(read_table(spark, data_dir, "auth_logs"))
     path = output_path(spark, output_dir, "login_threat_dashboard")
@@ -108,7 +116,9 @@ def login_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.threshold_sweep(*read_tables(spark, data_dir, "auth_logs", "login_labels"))
 
 
-def drill_log_append(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def drill_log_append(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Write the login log with the labelled drill incidents added, for back-testing."""
     combined = evaluation.append_drills(*read_tables(spark, data_dir, "auth_logs", "drill_logins"))
     return write_table(combined, output_path(spark, output_dir, "logins_with_drills"))

@@ -26,7 +26,9 @@ def days_between(start: str, end: str) -> str:
 def as_read_from_csv(table: str) -> str:
     """An input table with empty text turned into null."""
     fields = [field.split() for field in SCHEMAS[table].split(",")]
-    blanked = ", ".join(f"nullif({name}, '') AS {name}" for name, kind in fields if kind == "string")
+    blanked = ", ".join(
+        f"nullif({name}, '') AS {name}" for name, kind in fields if kind == "string"
+    )
     return f"(SELECT * REPLACE ({blanked}) FROM {table})"
 
 
@@ -47,7 +49,8 @@ def hops(logins: str = "auth_logs", tiebreak: str = "row_id") -> str:
                 lag(longitude) OVER w AS prev_lon,
                 lag(country) OVER w AS prev_country
             FROM {logins}
-            WINDOW w AS (PARTITION BY user_id, login_status ORDER BY timestamp NULLS LAST, {tiebreak})
+            WINDOW w AS (
+                PARTITION BY user_id, login_status ORDER BY timestamp NULLS LAST, {tiebreak})
     )))"""
 
 
@@ -66,7 +69,8 @@ def transfers(accesses: str = "access_logs") -> str:
     """Downloads and exports with an employee and a size."""
     return f"""(
     SELECT * FROM {accesses}
-    WHERE action IN ('Download', 'Export') AND employee_id IS NOT NULL AND bytes_transferred IS NOT NULL)"""
+    WHERE action IN ('Download', 'Export')
+        AND employee_id IS NOT NULL AND bytes_transferred IS NOT NULL)"""
 
 
 def baselines(rows: str, keys: str = "employee_id", value: str = "bytes_transferred") -> str:
@@ -87,9 +91,11 @@ def flagged_accesses(
     SELECT *,
         hour(timestamp)::INTEGER AS hour_of_day,
         coalesce(action IN ('Download', 'Export'), false) AS moves_data,
-        coalesce(hour_of_day < shift_start_hour OR hour_of_day >= shift_end_hour, false) AS out_of_hours,
+        coalesce(hour_of_day < shift_start_hour OR hour_of_day >= shift_end_hour, false)
+            AS out_of_hours,
         CASE WHEN moves_data THEN 0.6745e0 * (bytes_transferred - centre) / safe_mad END AS z,
-        CASE WHEN moves_data AND bytes_transferred > 1e9 AND out_of_hours THEN 'Midnight Exfiltration'
+        CASE WHEN moves_data AND bytes_transferred > 1e9 AND out_of_hours
+                THEN 'Midnight Exfiltration'
             WHEN z > 3.5 AND bytes_transferred > 1e8 THEN 'Volume Anomaly (Slow Leak)'
             ELSE 'None' END AS flagged_threat
     FROM {accesses}
@@ -119,7 +125,8 @@ def accounts(ledger: str = "transaction_history", profiles: str = "customer_prof
             exact_value::DOUBLE AS lifetime_value_myr,
             lifetime_value_myr / nullif(frequency_count, 0) AS avg_transaction_value
         FROM (
-            SELECT account_id, min(timestamp) AS first_transaction, max(timestamp) AS last_transaction,
+            SELECT account_id, min(timestamp) AS first_transaction,
+                max(timestamp) AS last_transaction,
                 count(transaction_id) AS frequency_count, sum({CENTS}) AS exact_value,
                 (SELECT max(timestamp) + INTERVAL 24 HOUR FROM {ledger}) AS analysis_date
             FROM {ledger} WHERE account_id IS NOT NULL GROUP BY account_id)
@@ -169,12 +176,15 @@ def parsed_lines(feed: str, table: str) -> str:
             SELECT *, {", ".join(texts)} FROM csv_lines WHERE feed = '{feed}' AND line_no > 1)))"""
 
 
-LOGIN_FIELDS = "timestamp, user_id, ip_address, latitude, longitude, country, city, user_agent, login_status"
+LOGIN_FIELDS = (
+    "timestamp, user_id, ip_address, latitude, longitude, country, city, user_agent, login_status"
+)
 ACCESS_FIELDS = "timestamp, employee_id, system_accessed, action, bytes_transferred"
 ROSTER_FIELDS = "name, department, role, shift_start_hour, shift_end_hour, risk_tier"
 RFM_FIELDS = "account_id, recency_days, frequency_count, lifetime_value_myr"
 METRIC_FIELDS = (
-    f"{RFM_FIELDS}, city, acquisition_channel, onboarding_date, account_age_days, avg_transaction_value"
+    f"{RFM_FIELDS}, city, acquisition_channel, onboarding_date, account_age_days, "
+    "avg_transaction_value"
 )
 
 FAILURES = "(SELECT * FROM auth_logs WHERE login_status = 'Failed' AND ip_address IS NOT NULL)"

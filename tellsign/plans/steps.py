@@ -11,7 +11,7 @@ from tellsign.customers import segments
 from tellsign.customers.value import sort_chronological
 from tellsign.functions import predicates
 from tellsign.functions.robust import guard_mad
-from tellsign.functions.text import raw_fields, try_timestamp, unquote
+from tellsign.functions.text import split_fields, try_timestamp
 from tellsign.functions.times import add_days
 from tellsign.ingest.feeds import LOGIN_FEED, record_lines
 from tellsign.insiders import detection as insiders
@@ -38,7 +38,9 @@ def exported_ledger(spark: SparkSession, data_dir: str, output_dir: str | None =
     return csv_sink(_ledger(spark, data_dir), output_path(spark, output_dir, "transaction_history"))
 
 
-def rescanned_accesses(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def rescanned_accesses(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The access log as the insider analysis sees it after a hand-over as CSV."""
     accesses, path = _accesses(spark, data_dir), output_path(spark, output_dir, "access_logs")
     csv_sink(accesses, path)
@@ -48,7 +50,7 @@ def rescanned_accesses(spark: SparkSession, data_dir: str, output_dir: str | Non
 def delivered_login_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first field of each delivered login line, and the timestamp that it is read as."""
     lines = record_lines(read_table(spark, data_dir, "csv_lines"), LOGIN_FEED)
-    texts = lines.select("line_id", unquote(F.get(raw_fields("line_text"), 0)).alias("text"))
+    texts = lines.select("line_id", F.get(split_fields("line_text"), 0).alias("text"))
     return texts.withColumn("timestamp", try_timestamp("text"))
 
 
@@ -171,7 +173,9 @@ def median_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def size_mads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each employee's median absolute deviation of transfer sizes."""
-    return insiders.transfer_baselines(_accesses(spark, data_dir)).select("employee_id", "mad_bytes")
+    return insiders.transfer_baselines(_accesses(spark, data_dir)).select(
+        "employee_id", "mad_bytes"
+    )
 
 
 def guarded_mads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -236,7 +240,9 @@ def chronological_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def analysis_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """The moment from which recency and age are measured."""
-    return segments.analysis_date(_ledger(spark, data_dir).withColumnRenamed("timestamp", "last_transaction"))
+    return segments.analysis_date(
+        _ledger(spark, data_dir).withColumnRenamed("timestamp", "last_transaction")
+    )
 
 
 def account_recency(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,8 @@ def _of_hops(columns: str) -> str:
 
 
 def _of_logins(verdict: str) -> str:
-    return f"SELECT row_id, {sql.LOGIN_FIELDS}, {verdict} AS flagged_threat FROM {sql.flagged_logins()}"
+    columns = f"row_id, {sql.LOGIN_FIELDS}, {verdict} AS flagged_threat"
+    return f"SELECT {columns} FROM {sql.flagged_logins()}"
 
 
 def _of_accesses(columns: str) -> str:
@@ -21,7 +22,8 @@ def _of_baselines(columns: str) -> str:
 
 
 def _of_scores(columns: str) -> str:
-    return f"SELECT timestamp, employee_id, bytes_transferred, {columns} FROM ({insiders_sql.TRANSFER_SCORES})"
+    transfer = "timestamp, employee_id, bytes_transferred"
+    return f"SELECT {transfer}, {columns} FROM ({insiders_sql.TRANSFER_SCORES})"
 
 
 def _of_accounts(columns: str) -> str:
@@ -41,7 +43,8 @@ FAILED_LOGINS = "SELECT * FROM auth_logs WHERE login_status = 'Failed'"
 FAILURES_PER_IP = f"SELECT ip_address, count(*) AS failure_count FROM {sql.FAILURES} GROUP BY ALL"
 SUSPICIOUS_IPS = f"SELECT * FROM {sql.SUSPICIOUS}"
 LOGINS_MARKED_SUSPICIOUS = f"""
-SELECT row_id, ip_address, login_status, coalesce(ip_address IN {sql.SUSPICIOUS}, false) AS suspicious
+SELECT row_id, ip_address, login_status,
+    coalesce(ip_address IN {sql.SUSPICIOUS}, false) AS suspicious
 FROM auth_logs
 """
 PREVIOUS_LOGINS = _of_hops("user_id, prev_row_id, prev_timestamp, prev_lat, prev_lon")
@@ -52,7 +55,9 @@ SPEED_VERDICTS = _of_hops("travel_speed_kmh, impossible")
 BRUTE_FORCE_FLAGS = _of_logins("CASE WHEN address_failures > 15 THEN 'Brute Force' ELSE 'None' END")
 TRAVEL_FLAGS = _of_logins("CASE WHEN impossible THEN 'Impossible Travel' ELSE 'None' END")
 FLAGGED_LOGINS = _of_logins("flagged_threat")
-LOGIN_LABEL_COUNTS = f"SELECT flagged_threat AS label, count(*) AS row_count FROM ({FLAGGED_LOGINS}) GROUP BY ALL"
+LOGIN_LABEL_COUNTS = (
+    f"SELECT flagged_threat AS label, count(*) AS row_count FROM ({FLAGGED_LOGINS}) GROUP BY ALL"
+)
 USER_TIMELINE = exports_sql.USER_TIMELINE_EXPORT
 LOGINS_WITH_DRILLS = logins_sql.DRILL_LOG_APPEND
 
@@ -67,7 +72,9 @@ SIZE_VERDICTS = _of_accesses("coalesce(moves_data AND bytes_transferred > 1e9, f
 MEDIAN_SIZES = _of_baselines("median_bytes")
 SIZE_MADS = _of_baselines("mad_bytes")
 GUARDED_MADS = _of_baselines("mad_bytes, guarded_mad_bytes")
-TRANSFERS_WITH_BASELINE = f"SELECT * FROM {sql.transfers()} JOIN ({insiders_sql.TRANSFER_BASELINES}) USING (employee_id)"
+TRANSFERS_WITH_BASELINE = (
+    f"SELECT * FROM {sql.transfers()} JOIN ({insiders_sql.TRANSFER_BASELINES}) USING (employee_id)"
+)
 SIZE_DEVIATIONS = _of_scores("median_bytes, abs_deviation")
 SIZE_SCORES = _of_scores("median_bytes, mad_bytes, robust_z_score")
 OUTLIER_VERDICTS = _of_scores("robust_z_score, is_outlier")
@@ -89,11 +96,15 @@ ACCOUNT_AVERAGES = _of_accounts("avg_transaction_value")
 ACCOUNT_RFM = f"SELECT {sql.RFM_FIELDS} FROM {sql.accounts()}"
 CHURN_DEADLINES = _of_accounts("last_transaction, last_transaction + INTERVAL 91 DAY AS churns_at")
 RFM_METRICS = f"SELECT {sql.METRIC_FIELDS} FROM {sql.accounts()}"
-PROFILED_ACCOUNTS = f"SELECT {sql.RFM_FIELDS}, city, acquisition_channel, onboarding_date FROM {sql.accounts()}"
+PROFILED_ACCOUNTS = (
+    f"SELECT {sql.RFM_FIELDS}, city, acquisition_channel, onboarding_date FROM {sql.accounts()}"
+)
 ACCOUNT_AGES = _of_accounts("onboarding_date, account_age_days")
 TOP_SPENDER_CUTOFF = f"SELECT DISTINCT cutoff_myr FROM {sql.accounts()}"
 ACCOUNTS_WITH_YARDSTICKS = _of_accounts("lifetime_value_myr, analysis_date, cutoff_myr")
-CHAMPION_VERDICTS = _of_accounts("coalesce(lifetime_value_myr > cutoff_myr AND recency_days <= 14, false) AS champion")
+CHAMPION_VERDICTS = _of_accounts(
+    "coalesce(lifetime_value_myr > cutoff_myr AND recency_days <= 14, false) AS champion"
+)
 AT_RISK_VERDICTS = _of_accounts("customer_segment = 'At-Risk VIP' AS at_risk_vip")
 CHURN_VERDICTS = _of_accounts("customer_segment = 'Churned' AS churned")
 NEWCOMER_VERDICTS = _of_accounts("customer_segment = 'New Active' AS new_active")

@@ -30,42 +30,54 @@ from tellsign.streaming.logins import (
 BASELINE_END = date(2025, 10, 1)
 
 
-def stream_login_dedup(spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None) -> DataFrame:
+def stream_login_dedup(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
+) -> DataFrame:
     """Remove re-delivered logins from the feed, so that they do not inflate failure counts."""
     job = LoginDeduplication(spark, output_path(spark, output_dir, "live_clean_logins"))
     _feed(job, data_dir, "auth_logs", every)
     return job.logins()
 
 
-def stream_ip_failure_counts(spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None) -> DataFrame:
+def stream_ip_failure_counts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
+) -> DataFrame:
     """Keep a watchlist of the addresses whose failed logins have passed the limit."""
     job = FailureWatchlist(spark, output_path(spark, output_dir, "live_watchlist"))
     _feed(job, data_dir, "auth_logs", every)
     return job.addresses()
 
 
-def stream_brute_force_windows(spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None) -> DataFrame:
+def stream_brute_force_windows(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
+) -> DataFrame:
     """Alert on addresses that pass the failure limit within a sliding five-minute window."""
     job = BruteForceWindows(spark, output_path(spark, output_dir, "live_brute_force"))
     _feed(job, data_dir, "auth_logs", every)
     return job.alerts()
 
 
-def stream_impossible_travel(spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None) -> DataFrame:
+def stream_impossible_travel(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
+) -> DataFrame:
     """Alert on impossible travel, correcting the alerts when late logins arrive."""
     job = TravelAlerts(spark, output_path(spark, output_dir, "live_travel"))
     _feed(job, data_dir, "auth_logs", every)
     return job.alerts()
 
 
-def stream_breach_alerts(spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None) -> DataFrame:
+def stream_breach_alerts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
+) -> DataFrame:
     """List accounts to reset: those entered from an address that had passed the failure limit."""
     job = BreachAlerts(spark, output_path(spark, output_dir, "live_breaches"))
     _feed(job, data_dir, "auth_logs", every)
     return job.alerts()
 
 
-def stream_access_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None) -> DataFrame:
+def stream_access_ingest(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
+) -> DataFrame:
     """Parse arriving access-log lines into a typed table, quarantining bad lines."""
     job = AccessIngest(spark, output_path(spark, output_dir, "live_accesses"))
     _feed(job, data_dir, "csv_lines", every)
@@ -73,7 +85,11 @@ def stream_access_ingest(spark: SparkSession, data_dir: str, output_dir: str | N
 
 
 def stream_insider_alerts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None, since: date = BASELINE_END
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    every: str | None = None,
+    since: date = BASELINE_END,
 ) -> DataFrame:
     """Check each arriving transfer against the shifts and the baselines from before ``since``."""
     accesses, roster = read_tables(spark, data_dir, "access_logs", "hr_roster")
@@ -87,14 +103,18 @@ def stream_insider_alerts(
     return job.alerts()
 
 
-def stream_access_sessions(spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None) -> DataFrame:
+def stream_access_sessions(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
+) -> DataFrame:
     """Follow employees' working sessions and the data moved in each."""
     job = WorkingSessions(spark, output_path(spark, output_dir, "live_sessions"))
     _feed(job, data_dir, "access_logs", every)
     return job.sessions()
 
 
-def stream_rfm_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None) -> DataFrame:
+def stream_rfm_upsert(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
+) -> DataFrame:
     """Keep every account's recency, frequency and value current from the ledger."""
     job = LiveAccounts(spark, output_path(spark, output_dir, "live_accounts"))
     _feed(job, data_dir, "transaction_history", every)
@@ -106,6 +126,10 @@ def _feed(job: StreamJob, data_dir: str, table: str, every: str | None) -> None:
     if every is None:
         job.catch_up(replay_table(spark, data_dir, table, landing_dir))
     elif files.exists(spark, landing_dir):
-        raise ValueError(f"{job.store.path} was fed from a copy of {table}; going live would count it twice")
+        raise ValueError(
+            f"{job.store.path} was fed from a copy of {table}; going live would count it twice"
+        )
     else:
-        job.start(stream_folder(spark, table_path(data_dir, table), table), every).awaitTermination()
+        job.start(
+            stream_folder(spark, table_path(data_dir, table), table), every
+        ).awaitTermination()

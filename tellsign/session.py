@@ -19,4 +19,6 @@ SETTINGS = {
 
 def build_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Cluster size and memory are left to ``spark-submit``."""
-    return SparkSession.builder.appName(name).config(map=SETTINGS | dict(settings or {})).getOrCreate()
+    return (
+        SparkSession.builder.appName(name).config(map=SETTINGS | dict(settings or {})).getOrCreate()
+    )

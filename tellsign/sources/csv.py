@@ -3,17 +3,10 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from tellsign.functions.text import parse_or_fail
-from tellsign.sources import files
-from tellsign.sources.schemas import SchemaError, columns_of, schema_of
-from tellsign.sources.scratch import materialize
-
-# Session setting: "false" promises that no input value holds a line break, so files can be split.
-MULTILINE_SETTING = "spark.tellsign.csv.multiline"
-FILE_ORDER = "file_order"
+from tellsign.sources.schemas import SchemaError
 
 # RFC 4180 quoting: a quote is escaped by doubling it, and a backslash is plain text.
 _DIALECT = {"header": True, "escape": '"'}
@@ -61,30 +54,14 @@ def csv_scan(
     return _typed(text, schema)
 
 
-def load_csv_table(spark: SparkSession, input_dir: str, table: str) -> DataFrame:
-    """Parse and check the input ``<table>.csv`` or ``<table>/`` once, into a scratch table.
-
-    A login log without ``row_id`` gets the column ``FILE_ORDER`` in its place.
-    """
-    path = f"{input_dir}/{table}"
-    if not files.exists(spark, path):
-        path += ".csv"
-    multiline = spark.conf.get(MULTILINE_SETTING, "true").lower() == "true"
-    rows = csv_scan(spark, path, schema_of(table), optional=["row_id"], multiline=multiline)
-    if "row_id" in columns_of(table) and "row_id" not in rows.columns:
-        place = ("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id())
-        rows = rows.withColumn(FILE_ORDER, F.struct(*place))
-    return materialize(rows)
-
-
 def csv_sink(df: DataFrame, path: str, rows_per_file: int = _MAX_ROWS_PER_FILE) -> DataFrame:
     """Overwrite a folder of CSV files and return its rows as they read back.
 
     The files of a sorted frame follow its order when read by name.
     """
     text = df.select([df[f"`{name}`"].cast("string") for name in df.columns])
-    writer = text.write.options(**_WRITING, maxRecordsPerFile=min(rows_per_file, _MAX_ROWS_PER_FILE))
-    writer.mode("overwrite").csv(path)
+    writer = text.write.option("maxRecordsPerFile", min(rows_per_file, _MAX_ROWS_PER_FILE))
+    writer.options(**_WRITING).mode("overwrite").csv(path)
     reader = df.sparkSession.read.options(**_READING, multiLine=True)
     return _typed(reader.schema(text.schema).csv(path), df.schema)
 

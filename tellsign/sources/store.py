@@ -5,6 +5,7 @@ ignore folders without a marker. So a stopped load leaves the former tables read
 run again, and a load whose name has a marker is skipped. A store has one writer at a time.
 """
 
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from urllib.parse import quote, unquote
@@ -16,6 +17,8 @@ from pyspark.sql.types import StructType
 from tellsign.sources import files
 from tellsign.sources.scratch import scratch_scope
 
+logger = logging.getLogger(__name__)
+
 # Every so many commits a keyed table is written whole, which bounds the versions to read.
 COMPACT_EVERY = 16
 
@@ -28,16 +31,29 @@ Narrowing = Callable[[DataFrame], DataFrame]
 
 @dataclass(frozen=True)
 class Table:
-    """A stored table: the latest row per key or, without keys, every row ever added."""
+    """A stored table: the latest row per key or, without keys, every row ever added.
+
+    Attributes:
+        growing: Whether most loads bring new keys, as with events. Such a table is written whole
+            only when the number of commits has doubled, so the cost per row stays constant.
+    """
 
     name: str
     columns: str
     keys: tuple[str, ...] = ()
+    growing: bool = False
 
     @property
     def schema(self) -> StructType:
         return StructType.fromDDL(self.columns)
 
+    def base_of(self, number: int) -> int:
+        """The latest commit, up to this one, from which reading the table can start."""
+        if not self.keys or number < COMPACT_EVERY:
+            return 0
+        cycles = number // COMPACT_EVERY
+        return COMPACT_EVERY * (2 ** (cycles.bit_length() - 1) if self.growing else cycles)
+
 
 class Store:
     """A folder of tables that change together."""
@@ -61,10 +77,20 @@ class Store:
         """The rows that the named load added or replaced."""
         return Commit(self, self.loads().index(load)).own_rows(table)
 
+    def folder(self, table: Table, number: int) -> str:
+        """Where the commit of that number keeps its rows of a table."""
+        return f"{self.path}/{table.name}/{_COMMIT}={number}"
+
+    def superseded_folders(self) -> list[str]:
+        """The folders that only reads ``as_of`` old loads need. A retention job may remove them."""
+        last = len(self.loads()) - 1
+        return [self.folder(table, n) for table in self.tables for n in range(table.base_of(last))]
+
     def apply(self, load: str, step: Callable[["Commit"], object]) -> bool:
         """Commit what ``step`` writes, unless this load is in already. Returns whether it ran."""
         loads = self.loads()
         if load in loads:
+            logger.info("%s has %s already", self.path, load)
             return False
         commit = Commit(self, len(loads))
         with scratch_scope():
@@ -73,6 +99,7 @@ class Store:
                 if table not in commit.written:
                     commit.write(table, _no_rows(self.spark, table))
         files.touch(self.spark, f"{self.path}/_commits/{commit.number:010d}-{quote(load, safe='')}")
+        logger.info("committed %s to %s", load, self.path)
         return True
 
 
@@ -89,10 +116,10 @@ class Commit:
 
         Args:
             narrow: Picks the rows of interest before versions are compared, which keeps the rest
-                out of the shuffle. It may only look at columns that never change for a key.
+                out of the shuffle. If it keeps a version of a key, it must keep the later ones.
         """
         last = self.number - 1
-        first = last - last % COMPACT_EVERY if table.keys else 0
+        first = table.base_of(last)
         if last < 0:
             rows = _no_rows(self._store.spark, table)
             return narrow(rows) if narrow else rows
@@ -119,11 +146,13 @@ class Commit:
         if table.keys:
             changes = changes.withColumn(_CHANGE, F.lit("upserted"))
             if removed is not None:
-                changes = changes.unionByName(removed.select(*names, F.lit("removed").alias(_CHANGE)))
-            if self.number and self.number % COMPACT_EVERY == 0:
+                changes = changes.unionByName(
+                    removed.select(*names, F.lit("removed").alias(_CHANGE))
+                )
+            if self.number and table.base_of(self.number) == self.number:
                 kept = _without_keys(self.before(table), changes, table.keys)
                 changes = changes.unionByName(kept.withColumn(_CHANGE, F.lit("carried")))
-        changes.write.mode("overwrite").parquet(self._folder(table, self.number))
+        changes.write.mode("overwrite").parquet(self._store.folder(table, self.number))
         self.written.add(table)
         return self.own_rows(table)
 
@@ -132,13 +161,12 @@ class Commit:
         rows = self._scan(table, [self.number])
         return _live(rows.where(F.col(_CHANGE) == "upserted") if table.keys else rows, table)
 
-    def _folder(self, table: Table, number: int) -> str:
-        return f"{self._store.path}/{table.name}/{_COMMIT}={number}"
-
     def _scan(self, table: Table, numbers: Sequence[int]) -> DataFrame:
         schema = table.schema.add(_CHANGE, "string").add(_COMMIT, "integer")
         reader = self._store.spark.read.option("basePath", f"{self._store.path}/{table.name}")
-        return reader.schema(schema).parquet(*[self._folder(table, number) for number in numbers])
+        return reader.schema(schema).parquet(
+            *[self._store.folder(table, number) for number in numbers]
+        )
 
 
 def _no_rows(spark: SparkSession, table: Table) -> DataFrame:

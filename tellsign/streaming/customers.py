@@ -26,7 +26,8 @@ class LiveAccounts(StreamJob):
 
     def accounts(self, profiles: DataFrame) -> DataFrame:
         """Every account's latest transaction, frequency, value, recency, city and channel."""
-        return enrich_with_profiles(measure_totals(self.store.read(ACCOUNT_TOTALS)), profiles).select(
+        measured = measure_totals(self.store.read(ACCOUNT_TOTALS))
+        return enrich_with_profiles(measured, profiles).select(
             "account_id",
             "last_transaction",
             "frequency_count",

@@ -11,7 +11,7 @@ from tellsign.ingest.feeds import ACCESS_FEED, QUARANTINE, line_outcomes, parse_
 from tellsign.insiders.detection import SIZE, measured_transfers, raise_alerts, staff_profiles
 from tellsign.operators.joins import sized
 from tellsign.operators.sessions import CELL, cell_spans, merge_spans
-from tellsign.operators.tables import having, union_all
+from tellsign.operators.tables import having, scalar, union_all
 from tellsign.rules import InsiderRules
 from tellsign.sources.schemas import SCHEMAS
 from tellsign.sources.scratch import materialize
@@ -28,6 +28,7 @@ SESSIONS = Table(
     "employee_id string, started timestamp_ntz, ended timestamp_ntz, access_count bigint, "
     "transferred_bytes bigint, massive boolean",
     ("employee_id", "started"),
+    growing=True,
 )
 
 
@@ -99,7 +100,7 @@ class WorkingSessions(StreamJob):
     def update(self, commit: Commit, batch: DataFrame) -> None:
         totals = {"access_count": F.count("*"), "transferred_bytes": sum_where(is_transfer(), SIZE)}
         named = [total.alias(name) for name, total in totals.items()]
-        arrivals = sized(cell_spans(batch, ["employee_id"], self.gap, *named).drop(CELL))
+        arrivals = materialize(cell_spans(batch, ["employee_id"], self.gap, *named).drop(CELL))
         nearby = self._within_reach(commit, arrivals)
         summed = [F.sum(name).alias(name) for name in totals]
         sessions = materialize(
@@ -119,6 +120,12 @@ class WorkingSessions(StreamJob):
         """The stored sessions that end late enough for an employee's arrivals to touch them."""
         if not commit.number:
             return commit.before(SESSIONS)
-        reach = sized(arrivals.groupBy("employee_id").agg((F.min("started") - F.lit(self.gap)).alias("reach")))
-        stored = commit.before(SESSIONS, lambda sessions: sessions.join(reach, "employee_id"))
-        return materialize(stored.where(F.col("ended") >= F.col("reach")).drop("reach"))
+        ended, reach = F.col("ended"), F.min("started") - F.lit(self.gap)
+        horizon = scalar(arrivals.agg(reach))
+        employees = sized(arrivals.groupBy("employee_id").agg(reach.alias("reach")))
+
+        def reachable(sessions: DataFrame) -> DataFrame:
+            recent = sessions.where(ended >= horizon).join(employees, "employee_id")
+            return recent.where(ended >= F.col("reach")).drop("reach")
+
+        return materialize(commit.before(SESSIONS, reachable))

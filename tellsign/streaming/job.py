@@ -31,7 +31,7 @@ class StreamJob(ABC):
         """Apply one batch of the prepared stream to the tables."""
 
     def start(self, feed: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Run a batch at every interval, such as ``"1 minute"``, or else until the feed is drained."""
+        """Run a batch at every interval, such as ``"1 minute"``, or until the feed is drained."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
             self.prepare(feed)

@@ -38,6 +38,7 @@ WINDOW_ALERTS = Table(
     "window_alerts",
     "ip_address string, window_start timestamp_ntz, window_end timestamp_ntz, failure_count bigint",
     ("ip_address", "window_start"),
+    growing=True,
 )
 ENTRIES = Table("entries", "user_id string, ip_address string, timestamp timestamp_ntz")
 BREACHES = Table(
@@ -51,12 +52,14 @@ HOPS = Table(
     "row_id bigint, user_id string, timestamp timestamp_ntz, latitude double, longitude double, "
     f"login_status string, {LINK_FIELDS}, stored boolean",
     ("row_id",),
+    growing=True,
 )
 TRAVEL_ALERTS = Table(
     "travel_alerts",
     "row_id bigint, user_id string, timestamp timestamp_ntz, prev_row_id bigint, "
     "distance_km double, travel_speed_kmh double",
     ("row_id",),
+    growing=True,
 )
 
 
@@ -181,7 +184,9 @@ class TravelAlerts(_LoginRuleJob):
 
     def prepare(self, feed: DataFrame) -> DataFrame:
         entries = having(feed.where(is_entry()), "timestamp")
-        return entries.select("row_id", "user_id", "timestamp", "latitude", "longitude", "login_status")
+        return entries.select(
+            "row_id", "user_id", "timestamp", "latitude", "longitude", "login_status"
+        )
 
     def update(self, commit: Commit, batch: DataFrame) -> None:
         hops = measure_hops(commit.write(HOPS, link_arrivals(commit, HOPS, batch)), self.rules)
@@ -199,7 +204,9 @@ def _count_failures(commit: Commit, failures: DataFrame, rules: LoginRules) -> D
     counts = failures.groupBy("ip_address").agg(
         F.count("*").alias("failure_count"), F.max("timestamp").alias("last_failure")
     )
-    firsts = first_rows(having(failures, "timestamp"), ["ip_address"], ["timestamp"], needed, "place")
+    firsts = first_rows(
+        having(failures, "timestamp"), ["ip_address"], ["timestamp"], needed, "place"
+    )
     earliest = F.slice(F.sort_array(F.flatten(F.collect_list("earliest"))), 1, needed)
     return accumulate(
         commit,
@@ -214,6 +221,8 @@ def _count_failures(commit: Commit, failures: DataFrame, rules: LoginRules) -> D
 
 
 def _after_crossing(entries: DataFrame, addresses: DataFrame) -> DataFrame:
-    crossings = having(addresses, "crossed_at").select("ip_address", "crossed_at", "formerly_crossed_at")
+    crossings = having(addresses, "crossed_at").select(
+        "ip_address", "crossed_at", "formerly_crossed_at"
+    )
     matched = lookup(entries, sized(crossings), ["ip_address"], "inner")
     return matched.where(F.col("timestamp") > F.col("crossed_at"))

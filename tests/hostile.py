@@ -12,7 +12,19 @@ from datetime import date, datetime, timedelta
 NAN, INF = float("nan"), float("inf")
 
 _ODD_IDS = ["", " ", "None", "ip:1", "é", "￿", "🦉"]
-_TEXTS = ["plain", "Plain", "a,b", 'say "hi"', "back\\", "two\nlines", "cr\r\nlf", " pad ", "None", "", "閲覧"]
+_TEXTS = [
+    "plain",
+    "Plain",
+    "a,b",
+    'say "hi"',
+    "back\\",
+    "two\nlines",
+    "cr\r\nlf",
+    " pad ",
+    "None",
+    "",
+    "閲覧",
+]
 _ADDRESSES = [f"240.0.{third}.{last}" for third in (0, 1, 64, 200) for last in (0, 7, 9, 255)]
 _ODD_ADDRESSES = ["240.0.0.07", "240.0.0.256", " 240.0.0.7", "240.0.0.7\n", "2001:db8::1", "U1", ""]
 _PLACES = [(3.139, 101.6869), (3.14, 101.687), (3.5, 101.7), (52.3676, 4.9041), (0.0, 0.0)]
@@ -43,7 +55,12 @@ def hostile_tables(seed: int) -> dict[str, list[tuple]]:
         "geoip_blocks": [maker.block(block_id) for block_id in range(40)],
         "access_logs": maker.many(maker.access, 2500),
         "hr_roster": [maker.employee(f"E{number}") for number in (*range(16), 90, 91)],
-        "department_scope": [("Finance", "books"), ("Finance", "books"), ("Depot", "crm"), ("", "")],
+        "department_scope": [
+            ("Finance", "books"),
+            ("Finance", "books"),
+            ("Depot", "crm"),
+            ("", ""),
+        ],
         "transaction_history": ledger,
         "customer_profiles": [maker.profile(f"A{number}") for number in (*range(50), 90, 91)],
         "account_labels": [
@@ -75,10 +92,16 @@ class _Maker(random.Random):
 
     def login(self) -> tuple:
         # The first day has no 02:30 in zones with daylight saving; the third ends a period.
-        day = self.choice([datetime(2025, 3, 9, 2), datetime(2025, 3, 10, 2), datetime(2025, 11, 30, 23, 50)])
+        day = self.choice(
+            [datetime(2025, 3, 9, 2), datetime(2025, 3, 10, 2), datetime(2025, 11, 30, 23, 50)]
+        )
         minutes = self.randrange(20) if self.random() < 0.7 else 5 * self.randrange(900)
         address = self.choice(
-            [_ADDRESSES[1], self.choice(_ADDRESSES + _ODD_ADDRESSES), f"240.0.2.{self.randrange(120)}"]
+            [
+                _ADDRESSES[1],
+                self.choice(_ADDRESSES + _ODD_ADDRESSES),
+                f"240.0.2.{self.randrange(120)}",
+            ]
         )
         status = self.choice(["Success"] * 9 + ["Failed"] * 9 + ["failed", "Locked"])
         user = self.key("U", 25)
@@ -104,16 +127,24 @@ class _Maker(random.Random):
     def block(self, block_id: int) -> tuple:
         first = 240 * 2**24 + 128 * self.choice([0, 1, 2, 3, 4, 127, 128, 399])
         last = first + self.choice([-5, 7, 9, 127, 127, 255, 20_000])
-        return block_id, first, last, *self.holed(*self.choice(2 * _PLACES + _BAD_PLACES), "Ava", self.choice(_TEXTS))
+        return block_id, first, last, *self.holed(
+            *self.choice(2 * _PLACES + _BAD_PLACES), "Ava", self.choice(_TEXTS)
+        )
 
     def access(self) -> tuple:
         employee = self.key("E", 20)
-        days = self.randrange(40) if employee == "E3" else self.choice([self.randrange(300), self.randrange(5)])
+        days = (
+            self.randrange(40)
+            if employee == "E3"
+            else self.choice([self.randrange(300), self.randrange(5)])
+        )
         moment = datetime(2025, 3, 7) + timedelta(days=days, minutes=30 * self.randrange(48))
         size = self.choice([int(self.lognormvariate(17.5, 1.4))] * 4 + [self.choice(_SIZES)])
         if employee in ("E1", "E2") and self.random() < 0.7:
             size = 15_000_000
-        action = self.choice(["Download", "Download", "Export", "Export", "View", "download", "Print"])
+        action = self.choice(
+            ["Download", "Download", "Export", "Export", "View", "download", "Print"]
+        )
         return self.holed(self.nudged(moment), employee, self.choice(_SYSTEMS), action, size)
 
     def employee(self, employee_id: str | None) -> tuple:
@@ -124,7 +155,9 @@ class _Maker(random.Random):
     def transaction(self) -> tuple:
         account = self.key("A", 60)
         last_day = 330 if account == "A0" else 330 - sum(map(ord, account)) * 37 % 150
-        days = self.choice([day for day in range(max(last_day - 200, 0), last_day) if not 85 <= day < 125])
+        days = self.choice(
+            [day for day in range(max(last_day - 200, 0), last_day) if not 85 <= day < 125]
+        )
         moment = datetime(2025, 2, 1) + timedelta(days=days, hours=self.choice([0, 8, 14, 20]))
         amount = self.choice([round(self.lognormvariate(4, 1), 2)] * 8 + [10.0, -25.5])
         if self.random() < 0.04:
@@ -134,7 +167,9 @@ class _Maker(random.Random):
 
     def profile(self, account_id: str) -> tuple:
         onboarded = date(2025, 1, 1) + timedelta(self.randrange(400))
-        return account_id, *self.holed(self.choice(_TEXTS), self.choice(["Ads", "ads", ""]), onboarded)
+        return account_id, *self.holed(
+            self.choice(_TEXTS), self.choice(["Ads", "ads", ""]), onboarded
+        )
 
     def line(self, line_id: int) -> tuple:
         feed, fields = self.choice(
@@ -142,14 +177,26 @@ class _Maker(random.Random):
                 ("logins", self.login()),
                 ("access", self.access()),
                 ("ledger", self.transaction()),
-                ("roster", self.employee(self.choice([None, self.key("E", 400), self.key("E", 9)]))),
+                (
+                    "roster",
+                    self.employee(self.choice([None, self.key("E", 400), self.key("E", 9)])),
+                ),
             ]
         )
         fields = [self.choice(_BAD_FIELDS) if self.random() < 0.12 else field for field in fields]
         written = io.StringIO()
-        csv.writer(written, quoting=self.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])).writerow(fields)
+        csv.writer(
+            written, quoting=self.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
+        ).writerow(fields)
         text = written.getvalue().removesuffix("\r\n")
-        damaged = ["", text + ",", text + text, text[: self.randrange(len(text))], f'x"{text}', text + " "]
+        damaged = [
+            "",
+            text + ",",
+            text + text,
+            text[: self.randrange(len(text))],
+            f'x"{text}',
+            text + " ",
+        ]
         if self.random() < 0.2:
             text = self.choice(damaged)
         return line_id, feed, f"{feed}/{line_id // 100}.csv", line_id % 100 + 1, text

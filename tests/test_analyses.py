@@ -6,10 +6,10 @@ from pathlib import Path
 
 import pytest
 
+from tellsign.analyses import CUSTOMERS, INSIDER, TAKEOVER, run_analyses, run_analysis
 from tellsign.cli import main
-from tellsign.plans.analyses import ANALYSES, CUSTOMERS, INSIDER, TAKEOVER, run_analyses, run_analysis
 from tellsign.plans.catalog import JOBS
-from tellsign.sources.csv import MULTILINE_SETTING
+from tellsign.sources.inputs import Inputs
 from tellsign.sources.schemas import SchemaError
 from tests.support import rows_of, sample_data, write_rows, write_tables
 
@@ -88,26 +88,38 @@ def test_the_command_line_takes_limits_and_breaks_ties_by_file_order(spark, inpu
 
 
 def test_a_second_run_overwrites_the_master_table_in_account_order(spark, inputs, out):
-    splitting = spark.newSession()
-    splitting.conf.set(MULTILINE_SETTING, "false")
-    for session in (spark, splitting):
-        run_analysis(session, CUSTOMERS, str(inputs), str(out))
+    for multiline in (True, False):
+        run_analysis(spark, CUSTOMERS, Inputs(str(inputs), multiline=multiline), str(out))
     assert [row["account_id"] for row in read_csv(out / "customer_master")] == ["A", "B"]
 
 
 @pytest.mark.parametrize(
     ("name", "damage", "complaint"),
     [
-        ("customer_profiles.csv", ("onboarding_date", "joined"), "lacks the columns onboarding_date"),
-        ("access_logs.csv", ("2025-03-09 10", "09/03/2025 10"), "unreadable timestamp_ntz in column timestamp"),
-        ("access_logs.csv", ("2500000000.0", "2.5 GB"), "unreadable bigint in column bytes_transferred"),
+        (
+            "customer_profiles.csv",
+            ("onboarding_date", "joined"),
+            "lacks the columns onboarding_date",
+        ),
+        (
+            "access_logs.csv",
+            ("2025-03-09 10", "09/03/2025 10"),
+            "unreadable timestamp_ntz in column timestamp",
+        ),
+        (
+            "access_logs.csv",
+            ("2500000000.0", "2.5 GB"),
+            "unreadable bigint in column bytes_transferred",
+        ),
         ("access_logs.csv", ("View,", "View,1,2"), "MALFORMED"),
     ],
 )
-def test_a_bad_input_stops_the_run_before_anything_is_written(spark, inputs, out, name, damage, complaint):
+def test_a_bad_input_stops_the_run_before_anything_is_written(
+    spark, inputs, out, name, damage, complaint
+):
     (inputs / name).write_text(FILES[name].replace(*damage))
     with pytest.raises(Exception, match=complaint):
-        run_analyses(spark, str(inputs), str(out))
+        run_analyses(spark, Inputs(str(inputs)), str(out))
     assert not out.exists()
 
 
@@ -115,7 +127,9 @@ def test_a_bad_input_stops_the_run_before_anything_is_written(spark, inputs, out
 def test_a_mistyped_table_stops_a_job_before_anything_is_written(spark, tmp_path, out, job):
     data_dir = write_tables(tmp_path / "tables")
     write_rows(tmp_path / "tables/customer_profiles.parquet", "account_id int, city string", [])
-    with pytest.raises(SchemaError, match="account_id is int, expected string; acquisition_channel is missing"):
+    with pytest.raises(
+        SchemaError, match="account_id is int, expected string; acquisition_channel is missing"
+    ):
         JOBS[job](spark, data_dir, str(out))
     assert not out.exists()
 
@@ -124,19 +138,21 @@ def test_a_stopped_run_publishes_nothing_partial_and_redoes_only_the_rest(spark,
     # An unknown label column makes the analysis fail after its rows have been written.
     broken = [TAKEOVER, dataclasses.replace(INSIDER, label="no_such_column"), CUSTOMERS]
     with pytest.raises(Exception, match="no_such_column"):
-        run_analyses(spark, str(inputs), str(out), broken)
+        run_analyses(spark, Inputs(str(inputs)), str(out), broken)
     assert {path.name for path in out.iterdir()} == {"_drafts", "takeover", "customers"}
     finished = set((out / "takeover").rglob("*"))
 
     (inputs / "auth_logs.csv").write_text("would fail if it were read again")
-    assert rows_of(run_analyses(spark, str(inputs), str(out), ANALYSES)) == SUMMARY
+    assert rows_of(run_analyses(spark, Inputs(str(inputs)), str(out))) == SUMMARY
     assert set((out / "takeover").rglob("*")) == finished
     assert len(read_csv(out / "insider/flagged_accesses")) == 2
 
 
-def test_the_command_line_runs_chosen_analyses(spark, inputs, out):
-    main(["all", "--only", "insider", "--input", str(inputs), "--output", str(out), "--massive-bytes", "3000000000"])
-    assert [row["label"] for row in read_csv(out / "insider/label_summary")] == ["None"]
+def test_the_command_line_runs_chosen_analyses_on_files_of_any_name(spark, inputs, tmp_path, out):
+    write_rows(tmp_path / "staff.parquet", "hr_roster", [("E1", None, None, None, 0, 24)])
+    folders = ["--input", str(inputs), "--output", str(out)]
+    main(["all", "--only", "insider", *folders, "--hr-roster", str(tmp_path / "staff.parquet")])
+    assert [row["label"] for row in read_csv(out / "label_summary")] == ["None"]
     assert not (out / "takeover").exists()
 
 
@@ -157,13 +173,17 @@ def test_the_command_line_lists_and_runs_jobs(spark, out, capsys):
         ("chronological_ledger_export", "chronological_ledger", "ledger_position"),
     ],
 )
-def test_exported_files_follow_the_order_when_read_by_name(large_spark, hostile_dir, out, job, folder, position):
+def test_exported_files_follow_the_order_when_read_by_name(
+    large_spark, hostile_dir, out, job, folder, position
+):
     total = JOBS[job](large_spark, hostile_dir, str(out)).count()
     assert len(list((out / folder).glob("*.csv"))) > 10
     assert [int(row[position]) for row in read_csv(out / folder)] == list(range(1, total + 1))
 
 
-def test_another_csv_reader_gets_the_same_text_and_no_label_from_the_raw_copy(spark, hostile, hostile_dir, out):
+def test_another_csv_reader_gets_the_same_text_and_no_label_from_the_raw_copy(
+    spark, hostile, hostile_dir, out
+):
     JOBS["label_holdout_export"](spark, hostile_dir, str(out))
     raw = read_csv(out / "label_holdout/raw")
     assert "threat_type" not in raw[0]

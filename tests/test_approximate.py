@@ -9,8 +9,10 @@ from tellsign.plans.catalog import JOBS
 from tests.support import rows_of, run_sql, sample_data
 
 _OFF_PERCENTILE = " OR ".join(
-    f"""count(*) FILTER (bytes_transferred < p{percent}_bytes) > {percent / 100 + 0.002} * count(*) + 1
-    OR count(*) FILTER (bytes_transferred > p{percent}_bytes) > {1.002 - percent / 100} * count(*) + 1"""
+    f"""count(*) FILTER (bytes_transferred < p{percent}_bytes)
+        > {percent / 100 + 0.002} * count(*) + 1
+    OR count(*) FILTER (bytes_transferred > p{percent}_bytes)
+        > {1.002 - percent / 100} * count(*) + 1"""
     for percent in (50, 95, 99)
 )
 _OFF_REACH = " OR ".join(
@@ -21,6 +23,7 @@ _OFF_REACH = " OR ".join(
         (f"{name}_30d", f"count(DISTINCT {key})"),
     )
 )
+_EXACT = "account_id, recency_days, account_age_days, lifetime_value_myr"
 
 VIOLATIONS = {
     "approx_transfer_baselines": f"""
@@ -40,7 +43,8 @@ VIOLATIONS = {
         WHERE bytes_transferred IS NOT NULL GROUP BY 1, 2
         HAVING any_value(access_count) IS DISTINCT FROM count(*) OR {_OFF_PERCENTILE}""",
     "approx_login_reach": f"""
-        SELECT login_date FROM result JOIN auth_logs ON login_date - timestamp::DATE BETWEEN 0 AND 29
+        SELECT login_date FROM result
+        JOIN auth_logs ON login_date - timestamp::DATE BETWEEN 0 AND 29
         GROUP BY login_date HAVING {_OFF_REACH}
         UNION ALL SELECT login_date FROM result FULL JOIN (
             SELECT timestamp::DATE AS login_date, count(*) AS n
@@ -56,8 +60,7 @@ VIOLATIONS = {
     "approx_customer_segments": f"""
         SELECT account_id FROM result WHERE customer_segment <> {sql.SEGMENT}
         UNION ALL SELECT account_id FROM (
-            SELECT account_id, recency_days, account_age_days, lifetime_value_myr FROM {sql.accounts()}
-            EXCEPT SELECT account_id, recency_days, account_age_days, lifetime_value_myr FROM result)
+            SELECT {_EXACT} FROM {sql.accounts()} EXCEPT SELECT {_EXACT} FROM result)
         UNION ALL SELECT 'cutoff' FROM result
         HAVING count(*) FILTER (lifetime_value_myr < cutoff_myr) > 0.755 * count(*) + 1
             OR count(*) FILTER (lifetime_value_myr > cutoff_myr) > 0.255 * count(*) + 1
@@ -78,8 +81,14 @@ def test_bounds_hold_on_the_sample_and_on_hostile_rows(spark, hostile_dir, side_
 
 def test_a_thinly_spread_source_is_found_among_more_addresses_than_the_sketch_holds(spark):
     total, row = 1_000_000, F.col("id")
-    address = F.when(row % 1000 == 0, "heavy").when(row % 2500 == 1, "light").otherwise(row.cast("string"))
-    logins = spark.range(total).select(address.alias("ip_address"), F.lit("Failed").alias("login_status"))
+    address = (
+        F.when(row % 1000 == 0, "heavy")
+        .when(row % 2500 == 1, "light")
+        .otherwise(row.cast("string"))
+    )
+    logins = spark.range(total).select(
+        address.alias("ip_address"), F.lit("Failed").alias("login_status")
+    )
     ((found, estimate, failures),) = rows_of(heavy_failure_sources(logins))
     assert (found, failures) == ("heavy", total)
     assert 1000 <= estimate <= 1500

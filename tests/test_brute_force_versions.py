@@ -41,7 +41,9 @@ def expected_places(logins: list[dict]) -> list[tuple]:
     rows = []
     for user, ids_at in visits.items():
         close = [pair for pair in combinations(ids_at, 2) if km_between(*pair) <= 50]
-        places = [[i for point in group for i in ids_at[point]] for group in components(ids_at, close)]
+        places = [
+            [i for point in group for i in ids_at[point]] for group in components(ids_at, close)
+        ]
         home, total = min(places, key=lambda ids: (-len(ids), min(ids))), sum(map(len, places))
         rows += [(user, min(ids), len(ids), len(ids) / total, ids is home) for ids in places]
     return rows
@@ -59,9 +61,13 @@ def expected_spread(logins: list[dict]) -> list[tuple]:
     for seed in [user for user in uses if any(failures[address] > 15 for address in uses[user])]:
         reached, frontier, hops = set(), {seed}, 0
         while frontier:
-            nearest.update({user: min(nearest.get(user, (hops, seed)), (hops, seed)) for user in frontier})
+            nearest.update(
+                {user: min(nearest.get(user, (hops, seed)), (hops, seed)) for user in frontier}
+            )
             reached |= frontier
-            frontier, hops = set().union(*(neighbours[user] for user in frontier)) - reached, hops + 1
+            frontier, hops = set().union(
+                *(neighbours[user] for user in frontier)
+            ) - reached, hops + 1
     return [(user, hops, seed) for user, (hops, seed) in nearest.items()]
 
 
@@ -77,7 +83,9 @@ def expected_depoisoning(accesses: list[dict]) -> list[tuple]:
         for passes in count():
             middle = float(median(kept))
             spread = median(abs(size - middle) for size in kept) or 1e9
-            usual = [size for size in kept if size <= 1e8 or 0.6745 * (size - middle) / spread <= 3.5]
+            usual = [
+                size for size in kept if size <= 1e8 or 0.6745 * (size - middle) / spread <= 3.5
+            ]
             if usual == kept:
                 break
             kept = usual
@@ -100,15 +108,27 @@ def tricky_places() -> list[dict]:
             points.append((f"crowds{margin}", rng.choice([20 - depth, far_edge + depth]), east))
     rng.shuffle(points)
     return [
-        {"row_id": i, "user_id": user, "latitude": north, "longitude": east, "login_status": "Success"}
+        {
+            "row_id": i,
+            "user_id": user,
+            "latitude": north,
+            "longitude": east,
+            "login_status": "Success",
+        }
         for i, (user, north, east) in enumerate(points)
     ]
 
 
 def chain_between_two_seeds() -> list[dict]:
     """Eleven users in a row, so that the middle one is equally far from both ends."""
-    uses = [(f"U{20 - place}", f"ip{place + side}", "Success") for place in range(11) for side in (0, 1)]
-    rows = [*uses, *[(None, "ip0", "Failed"), (None, "ip11", "Failed")] * 16, ("apart", "ip99", "Success")]
+    uses = [
+        (f"U{20 - place}", f"ip{place + side}", "Success") for place in range(11) for side in (0, 1)
+    ]
+    rows = [
+        *uses,
+        *[(None, "ip0", "Failed"), (None, "ip11", "Failed")] * 16,
+        ("apart", "ip99", "Success"),
+    ]
     return [
         {"row_id": i, "user_id": user, "ip_address": address, "login_status": status}
         for i, (user, address, status) in enumerate(rows)
@@ -130,7 +150,9 @@ VERSIONS = {
 
 
 @pytest.mark.parametrize(
-    "case", [(job, rows) for job in VERSIONS for rows in ("sample", "hostile", "tricky")], ids="-".join
+    "case",
+    [(job, rows) for job in VERSIONS for rows in ("sample", "hostile", "tricky")],
+    ids="-".join,
 )
 def test_job_equals_its_brute_force_version(
     spark, large_spark, hostile_dir, tmp_path, side_by_side, case
@@ -152,7 +174,9 @@ def test_components_of_a_long_chain_a_star_a_ring_and_a_loop(spark):
     star = [(5000, leaf) for leaf in range(5001, 6000)]
     edges = [*chain, *star, (7000, 7001), (7001, 7002), (7002, 7000), (7001, 7000), (8000, 8000)]
     found = defaultdict(set)
-    for node, component in rows_of(connected_components(frame(spark, "source int, target int", edges))):
+    for node, component in rows_of(
+        connected_components(frame(spark, "source int, target int", edges))
+    ):
         found[component].add(node)
     expected = components({node for edge in edges for node in edge}, edges)
     assert sorted(found.values(), key=min) == sorted(expected, key=min)

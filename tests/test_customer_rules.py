@@ -48,8 +48,13 @@ def test_figures_of_a_ledger_with_gaps(spark):
         (None, "bare", None, None, 5.0),
         ("t2", None, datetime(2025, 1, 15, 8), "Card", 1.0),
     ]
-    profiles = [("steady", "Town", "Ads", date(2025, 1, 17)), ("idle", "Town", "Ads", date(2025, 1, 1))]
-    metrics = rfm_metrics(frame(spark, "transaction_history", ledger), frame(spark, "customer_profiles", profiles))
+    profiles = [
+        ("steady", "Town", "Ads", date(2025, 1, 17)),
+        ("idle", "Town", "Ads", date(2025, 1, 1)),
+    ]
+    metrics = rfm_metrics(
+        frame(spark, "transaction_history", ledger), frame(spark, "customer_profiles", profiles)
+    )
     assert sorted(rows_of(metrics)) == [
         ("bare", None, 0, 5.0, None, None, None, None, None),
         ("steady", 14, 2, 0.3, "Town", "Ads", date(2025, 1, 17), -1, 0.15),
@@ -58,20 +63,34 @@ def test_figures_of_a_ledger_with_gaps(spark):
 
 @pytest.mark.parametrize(
     ("amounts", "rules", "champions"),
-    [([9.99] * 8, SegmentRules(), 0), ([1, 2, 3, 4], SegmentRules(), 1), ([1, 2, 3, 4], SegmentRules(0.25), 3)],
+    [
+        ([9.99] * 8, SegmentRules(), 0),
+        ([1, 2, 3, 4], SegmentRules(), 1),
+        ([1, 2, 3, 4], SegmentRules(0.25), 3),
+    ],
 )
 def test_top_spenders_lie_strictly_above_the_quantile(spark, amounts, rules, champions):
     ledger = [("t", f"A{n}", at(), "Card", float(amount)) for n, amount in enumerate(amounts)]
-    master = segment_customers(frame(spark, "transaction_history", ledger), frame(spark, "customer_profiles", []), rules)
+    master = segment_customers(
+        frame(spark, "transaction_history", ledger), frame(spark, "customer_profiles", []), rules
+    )
     assert master.where(F.col("customer_segment") == CHAMPION).count() == champions
 
 
 def test_a_backfill_resumes_and_rebuilds_single_snapshots(spark, tmp_path, monkeypatch):
     def written() -> dict[str, set]:
-        return {folder.name[-5:]: set(folder.glob("*.parquet")) for folder in tmp_path.glob("snapshot_date=*")}
+        return {
+            folder.name[-5:]: set(folder.glob("*.parquet"))
+            for folder in tmp_path.glob("snapshot_date=*")
+        }
 
-    ledger = [("t", account, datetime(2025, month, 9), "Card", 1.0) for account, month in [(None, 1), ("A", 2), ("B", 5)]]
-    history = MonthlyHistory(frame(spark, "transaction_history", ledger), frame(spark, "customer_profiles", []))
+    ledger = [
+        ("t", account, datetime(2025, month, 9), "Card", 1.0)
+        for account, month in [(None, 1), ("A", 2), ("B", 5)]
+    ]
+    history = MonthlyHistory(
+        frame(spark, "transaction_history", ledger), frame(spark, "customer_profiles", [])
+    )
     snapshots = history.snapshots
 
     def fail_in_june(dates):

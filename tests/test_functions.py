@@ -111,7 +111,7 @@ def test_the_two_readings_of_a_shift(spark):
 
 
 def test_fields_of_a_record(spark):
-    fields = F.when(text.is_well_quoted("line"), F.transform(text.raw_fields("line"), text.unquote))
+    fields = F.when(text.is_well_quoted("line"), text.split_fields("line"))
     cases = [
         ('a,"b,""c""", d ,\\', ["a", 'b,"c"', " d ", "\\"]),
         (',"",None', [None, None, "None"]),
@@ -135,11 +135,23 @@ def test_strict_timestamps(spark):
 
 
 def test_strict_numbers(spark):
-    decimals = [("5.", 5.0), ("-.5e1", -5.0), ("nan", None), ("1f", None), (".", None), (" 1", None)]
+    decimals = [
+        ("5.", 5.0),
+        ("-.5e1", -5.0),
+        ("nan", None),
+        ("1f", None),
+        (".", None),
+        (" 1", None),
+    ]
     check(spark, "t string", text.try_decimal("t"), decimals)
     integers = [("+07", 7), (str(-(2**63)), -(2**63)), (str(2**63), None), ("1.0", None)]
     check(spark, "t string", text.try_integer("t"), integers)
-    check(spark, "t string", text.try_shift_hour("t"), [("09", 9), ("24", 24), ("25", None), ("+1", None)])
+    check(
+        spark,
+        "t string",
+        text.try_shift_hour("t"),
+        [("09", 9), ("24", 24), ("25", None), ("+1", None)],
+    )
 
 
 def test_fingerprints_agree_exactly_for_equal_rows(spark):

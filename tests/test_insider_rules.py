@@ -1,4 +1,4 @@
-"""Which accesses the rules flag, on planted thefts and right at the limits. All staff are made up."""
+"""Which accesses the rules flag, on planted thefts and at the limits. All staff are made up."""
 
 from datetime import datetime
 

@@ -46,7 +46,9 @@ def check_login_classifier(result: pd.DataFrame, folder: Path) -> None:
         precision = (test[test.predicted_threat == label].threat_type == label).mean()
         recall = (test[test.threat_type == label].predicted_threat == label).mean()
         assert min(precision, recall) >= 0.8
-        assert list(reported.loc[label, ["precision_score", "recall_score"]]) == pytest.approx([precision, recall])
+        assert list(reported.loc[label, ["precision_score", "recall_score"]]) == pytest.approx(
+            [precision, recall]
+        )
 
 
 def check_behavior_classifier(result: pd.DataFrame, folder: Path) -> None:
@@ -63,9 +65,14 @@ def check_churn(result: pd.DataFrame, folder: Path) -> None:
     assert (both.churned == both.stays_silent).all() and (both.silent_days == both.silence).all()
     auc = roc_auc(result.churn_probability, result.churned)
     assert auc >= 0.88
-    assert ((result.churn_probability - result.churned) ** 2).mean() <= 0.6 * result.churned.var(ddof=0)
+    assert (
+        ((result.churn_probability - result.churned) ** 2).mean() <= 0.6
+        * result.churned.var(ddof=0)
+    )
     assert pd.read_parquet(folder / "quality").roc_auc[0] == pytest.approx(auc)
-    dated = sample("SELECT DISTINCT account_id FROM transaction_history WHERE timestamp IS NOT NULL").dropna()
+    dated = sample(
+        "SELECT DISTINCT account_id FROM transaction_history WHERE timestamp IS NOT NULL"
+    ).dropna()
     assert sorted(pd.read_parquet(folder / "forecast").account_id) == sorted(dated.account_id)
 
 
@@ -141,11 +148,16 @@ def test_quality_on_the_sample_tables(spark, tmp_path, side_by_side, name):
 
 
 @pytest.mark.parametrize("name", [name for name in QUALITY if name != "daily_revenue_forecast"])
-def test_a_saved_model_scores_hostile_rows_the_same_without_training(spark, hostile_dir, tmp_path, side_by_side, name):
+def test_a_saved_model_scores_hostile_rows_the_same_without_training(
+    spark, hostile_dir, tmp_path, side_by_side, name
+):
     def check(job: str) -> None:
         trained = JOBS[job](spark, hostile_dir, str(tmp_path / job / "first")).toArrow()
         (model,) = (tmp_path / job).glob("first/*/model")
-        assert_rows(JOBS[job](spark, hostile_dir, str(tmp_path / job / "again"), str(model)), rows_of(trained))
+        assert_rows(
+            JOBS[job](spark, hostile_dir, str(tmp_path / job / "again"), str(model)),
+            rows_of(trained),
+        )
         assert not list((tmp_path / job).glob("again/*/model"))
         optional = ["department", "typical_gap_seconds", "gap_irregularity"]
         required = trained.to_pandas().drop(columns=optional, errors="ignore")
@@ -167,21 +179,33 @@ def _other_future(since: str) -> str:
 LEAKS = {
     "login_threat_classifier": (
         "login_labels",
-        """SELECT row_id, CASE WHEN timestamp < '2025-12-01' THEN threat_type ELSE 'None' END AS threat_type
+        """SELECT row_id,
+            CASE WHEN timestamp < '2025-12-01' THEN threat_type ELSE 'None' END AS threat_type
         FROM login_labels JOIN auth_logs USING (row_id) ORDER BY row_id DESC""",
         ["row_id", "predicted_threat", "attack_probability"],
     ),
     "customer_behavior_classifier": (
         "account_labels",
-        """SELECT * REPLACE (CASE WHEN reviewed_on < '2026-02-01' THEN behavior ELSE 'Loyal' END AS behavior)
+        """SELECT * REPLACE (
+            CASE WHEN reviewed_on < '2026-02-01' THEN behavior ELSE 'Loyal' END AS behavior)
         FROM account_labels ORDER BY account_id DESC""",
         ["account_id", "predicted_behavior", "confidence"],
     ),
-    "churn_forecast": ("transaction_history", _other_future(CUT), ["account_id", "churn_probability"]),
-    "customer_value_forecast": ("transaction_history", _other_future(CUT), ["account_id", "predicted_value_myr"]),
+    "churn_forecast": (
+        "transaction_history",
+        _other_future(CUT),
+        ["account_id", "churn_probability"],
+    ),
+    "customer_value_forecast": (
+        "transaction_history",
+        _other_future(CUT),
+        ["account_id", "predicted_value_myr"],
+    ),
     "daily_revenue_forecast": (
         "transaction_history",
-        _other_future("(SELECT max(timestamp)::DATE - 28 - INTERVAL 1 MICROSECOND FROM transaction_history)"),
+        _other_future(
+            "(SELECT max(timestamp)::DATE - 28 - INTERVAL 1 MICROSECOND FROM transaction_history)"
+        ),
         ["forecast_date", "transaction_type", "predicted_value_myr"],
     ),
 }
@@ -205,17 +229,29 @@ def test_held_out_data_changes_no_prediction(spark, tmp_path, side_by_side, name
 def test_a_night_on_a_strange_system_is_the_most_unusual_day(spark, tmp_path):
     rng = random.Random(2)
     routine = [
-        (datetime(2025, 1, 6, rng.randrange(9, 17)) + timedelta(weeks=week, days=day), f"E{n}", "crm", "View", 5000)
+        (
+            datetime(2025, 1, 6, rng.randrange(9, 17)) + timedelta(weeks=week, days=day),
+            f"E{n}",
+            "crm",
+            "View",
+            5000,
+        )
         for n in range(4)
         for week in range(8)
         for day in range(5)
         for _ in range(rng.randint(3, 6))
     ]
     # Too small for either fixed rule.
-    night = [(datetime(2025, 2, 2, 3, minute), "E2", "books", "Export", 9 * 10**7) for minute in range(9)]
+    night = [
+        (datetime(2025, 2, 2, 3, minute), "E2", "books", "Export", 9 * 10**7) for minute in range(9)
+    ]
     roster = [(f"E{n}", None, "Sales", "Agent", 9, 17, "Low") for n in range(4)]
-    days = learning.employee_day_anomalies(spark, write_tables(tmp_path, access_logs=routine + night, hr_roster=roster))
-    assert_rows(days.where("is_anomaly").select("employee_id", "work_date"), [("E2", date(2025, 2, 2))])
+    days = learning.employee_day_anomalies(
+        spark, write_tables(tmp_path, access_logs=routine + night, hr_roster=roster)
+    )
+    assert_rows(
+        days.where("is_anomaly").select("employee_id", "work_date"), [("E2", date(2025, 2, 2))]
+    )
 
 
 def test_each_planted_tool_is_recognised_by_its_tactic(spark, tmp_path):

@@ -1,4 +1,4 @@
-"""Which logins the rules flag, on planted attacks and right at the limits. All logins are made up."""
+"""Which logins the rules flag, on planted attacks and at the limits. All logins are made up."""
 
 import pytest
 
@@ -32,7 +32,8 @@ SCENARIOS = {
     ),
     "fifteen failures are tolerated": ([failure("fifteen")] * 15, [NO_THREAT] * 15),
     "sixteen count however far apart and whoever the target": (
-        [failure("slow", at(days=9 * n), f"target{n}") for n in range(15)] + [failure("slow", None, None)],
+        [failure("slow", at(days=9 * n), f"target{n}") for n in range(15)]
+        + [failure("slow", None, None)],
         [BRUTE_FORCE] * 16,
     ),
     "a success from a suspicious address is no brute force": (
@@ -45,7 +46,11 @@ SCENARIOS = {
         [NO_THREAT] * 48,
     ),
     "the hijack and the owner's return are both flagged": (
-        [success("owner", at()), success("owner", at(minutes=10), ABROAD), success("owner", at(minutes=20))],
+        [
+            success("owner", at()),
+            success("owner", at(minutes=10), ABROAD),
+            success("owner", at(minutes=20)),
+        ],
         [NO_THREAT, IMPOSSIBLE_TRAVEL, IMPOSSIBLE_TRAVEL],
     ),
     "time decides the order, not the log": (
@@ -57,7 +62,11 @@ SCENARIOS = {
         [NO_THREAT] * 2,
     ),
     "a distant failure is no trip": (
-        [success("stay", at()), success("stay", at(minutes=1), ABROAD, status="Failed"), success("stay", at(minutes=2))],
+        [
+            success("stay", at()),
+            success("stay", at(minutes=1), ABROAD, status="Failed"),
+            success("stay", at(minutes=2)),
+        ],
         [NO_THREAT] * 3,
     ),
     "fifty metres at the same instant are tolerated": (
@@ -69,11 +78,19 @@ SCENARIOS = {
         [NO_THREAT, IMPOSSIBLE_TRAVEL],
     ),
     "a login without a place breaks the trail": (
-        [success("lost", at(minutes=n), place) for n, place in enumerate([HOME, (NAN, NAN), ABROAD, (None, 4.9), HOME])],
+        [
+            success("lost", at(minutes=n), place)
+            for n, place in enumerate([HOME, (NAN, NAN), ABROAD, (None, 4.9), HOME])
+        ],
         [NO_THREAT] * 5,
     ),
     "logins without a user or time never travel": (
-        [success(None, at()), success(None, at(), ABROAD), success("undated", at()), success("undated", None, ABROAD)],
+        [
+            success(None, at()),
+            success(None, at(), ABROAD),
+            success("undated", at()),
+            success("undated", None, ABROAD),
+        ],
         [NO_THREAT] * 4,
     ),
 }
@@ -82,7 +99,9 @@ SCENARIOS = {
 @pytest.fixture(scope="module")
 def verdicts(any_spark) -> dict[str, list[str]]:
     logins = [login | {"city": name} for name, (rows, _) in SCENARIOS.items() for login in rows]
-    flagged = flag_auth_threats(log_of(any_spark, logins)).select("row_id", "city", "flagged_threat")
+    flagged = flag_auth_threats(log_of(any_spark, logins)).select(
+        "row_id", "city", "flagged_threat"
+    )
     found = sorted(rows_of(flagged))
     return {name: [verdict for _, owner, verdict in found if owner == name] for name in SCENARIOS}
 
@@ -93,7 +112,10 @@ def test_verdicts(verdicts, scenario):
 
 
 def test_limits_can_be_changed_and_the_evidence_kept(spark):
-    log = log_of(spark, [success("u", at()), success("u", at(minutes=10), ABROAD), failure("a"), failure("a")])
+    log = log_of(
+        spark,
+        [success("u", at()), success("u", at(minutes=10), ABROAD), failure("a"), failure("a")],
+    )
     flagged = flag_auth_threats(log, LoginRules(max_failures=1, max_kmh=70_000), evidence=True)
     rows = sorted(rows_of(flagged.select("row_id", "flagged_threat", "travel_speed_kmh")))
     assert [verdict for _, verdict, _ in rows] == [NO_THREAT, NO_THREAT, BRUTE_FORCE, BRUTE_FORCE]
@@ -108,8 +130,12 @@ def test_the_rolling_window_holds_ties_but_not_its_own_start(spark):
 
 def test_a_success_sees_failures_from_five_minutes_before_but_not_its_own_instant(spark):
     moments = [at(), at(minutes=5), at(minutes=5, microseconds=1)]
-    log = log_of(spark, [success("other", moment, address="a") for moment in moments] + [failure("a")] * 16)
-    assert_rows(success_after_failures(log).select("row_id", "ip_failures", "user_failures"), [(1, 16, 0)])
+    log = log_of(
+        spark, [success("other", moment, address="a") for moment in moments] + [failure("a")] * 16
+    )
+    assert_rows(
+        success_after_failures(log).select("row_id", "ip_failures", "user_failures"), [(1, 16, 0)]
+    )
 
 
 def test_a_pause_of_exactly_five_minutes_continues_a_burst(spark):

@@ -1,4 +1,4 @@
-"""Streams, incremental loads and deliveries end up right however they are cut, stopped or repeated."""
+"""Streams, loads and deliveries end up right however they are cut, stopped or repeated."""
 
 import random
 from functools import partial
@@ -74,14 +74,20 @@ STREAMS = {
 
 
 @pytest.mark.parametrize("kind", STREAMS)
-def test_a_stream_of_shuffled_rows_survives_two_stops(spark, hostile, hostile_dir, tmp_path, side_by_side, kind):
+def test_a_stream_of_shuffled_rows_survives_two_stops(
+    spark, hostile, hostile_dir, tmp_path, side_by_side, kind
+):
     def check(job_class) -> None:
         table, method, expected = STREAMS[job_class]
         folder = tmp_path / job_class.__name__
         for number, rows in enumerate(out_of_order(hostile[table], 4)):
             write_rows(folder / f"feed/{number}.parquet", table, rows)
         feed = stream_folder(spark, str(folder / "feed"), table, files_per_batch=1)
-        build = partial(data_loss_alerts, data_dir=hostile_dir) if job_class is DataLossAlerts else job_class
+        build = (
+            partial(data_loss_alerts, data_dir=hostile_dir)
+            if job_class is DataLossAlerts
+            else job_class
+        )
         for number, committed in ((1, False), (2, True)):
             job = build(spark, str(folder / "out"))
             stop_once(job.store, number, committed=committed)
@@ -90,13 +96,19 @@ def test_a_stream_of_shuffled_rows_survives_two_stops(spark, hostile, hostile_di
         job = build(spark, str(folder / "out"))
         job.catch_up(feed)
         assert job.store.loads() == [f"batch-{number}" for number in range(4)]
-        context = read_tables(spark, hostile_dir, "customer_profiles") if job_class is LiveAccounts else []
+        context = (
+            read_tables(spark, hostile_dir, "customer_profiles")
+            if job_class is LiveAccounts
+            else []
+        )
         assert_same_table(getattr(job, method)(*context), run_sql(hostile_dir, expected))
 
     side_by_side(check, kind)
 
 
-def test_a_replay_takes_several_batches_and_adds_nothing_the_second_time(spark, hostile_dir, tmp_path):
+def test_a_replay_takes_several_batches_and_adds_nothing_the_second_time(
+    spark, hostile_dir, tmp_path
+):
     first = rows_of(stream_ip_failure_counts(spark, hostile_dir, str(tmp_path)))
     assert_rows(stream_ip_failure_counts(spark, hostile_dir, str(tmp_path)), first)
     assert len(FailureWatchlist(spark, str(tmp_path / "live_watchlist")).store.loads()) == 3
@@ -106,7 +118,18 @@ def test_a_replay_takes_several_batches_and_adds_nothing_the_second_time(spark,
 
 def test_a_late_login_withdraws_an_alert_of_a_running_stream(spark, tmp_path):
     def arrive(row_id: int, minutes: int, longitude: float | None) -> list[tuple]:
-        login = (row_id, at(minutes=minutes), "U", None, 0.0, longitude, None, None, None, "Success")
+        login = (
+            row_id,
+            at(minutes=minutes),
+            "U",
+            None,
+            0.0,
+            longitude,
+            None,
+            None,
+            None,
+            "Success",
+        )
         write_rows(tmp_path / "feed/_arriving", "auth_logs", [login])
         (tmp_path / "feed/_arriving").rename(tmp_path / f"feed/{row_id}.parquet")
         while len(job.store.loads()) < row_id:
@@ -115,7 +138,9 @@ def test_a_late_login_withdraws_an_alert_of_a_running_stream(spark, tmp_path):
 
     (tmp_path / "feed").mkdir()
     job = TravelAlerts(spark, str(tmp_path / "out"))
-    query = job.start(stream_folder(spark, str(tmp_path / "feed"), "auth_logs"), every="100 milliseconds")
+    query = job.start(
+        stream_folder(spark, str(tmp_path / "feed"), "auth_logs"), every="100 milliseconds"
+    )
     try:
         assert arrive(1, minutes=0, longitude=0.0) == []
         assert arrive(2, minutes=20, longitude=90.0) == [(2, 1)]
@@ -144,11 +169,15 @@ INCREMENTAL = {
 
 
 @pytest.mark.parametrize("kind", INCREMENTAL)
-def test_shuffled_loads_with_a_stop_and_a_repeat_equal_a_full_run(spark, hostile, hostile_dir, tmp_path, side_by_side, kind):
+def test_shuffled_loads_with_a_stop_and_a_repeat_equal_a_full_run(
+    spark, hostile, hostile_dir, tmp_path, side_by_side, kind
+):
     def check(target_class) -> None:
         table, others, result, expected = INCREMENTAL[target_class]
         context = read_tables(spark, hostile_dir, *others)
-        first, second, third = (frame(spark, table, rows) for rows in out_of_order(hostile[table], 3))
+        first, second, third = (
+            frame(spark, table, rows) for rows in out_of_order(hostile[table], 3)
+        )
         target = target_class(spark, str(tmp_path / target_class.__name__))
         target.add("first", first, *context)
         former = rows_of(result(target))
@@ -167,7 +196,9 @@ def test_shuffled_loads_with_a_stop_and_a_repeat_equal_a_full_run(spark, hostile
 def delivery(spark, feed: str, first_id: int, *texts: str):
     """One delivered file. Its lines are made up for the tests, and some are damaged on purpose."""
     lines = enumerate(["header", *texts], start=1)
-    return frame(spark, "csv_lines", [(first_id + n, feed, f"{first_id}.csv", n, text) for n, text in lines])
+    return frame(
+        spark, "csv_lines", [(first_id + n, feed, f"{first_id}.csv", n, text) for n, text in lines]
+    )
 
 
 def test_loading_files_again_adds_only_their_new_lines(spark, tmp_path):
@@ -175,17 +206,24 @@ def test_loading_files_again_adds_only_their_new_lines(spark, tmp_path):
     table = LoginTable(spark, str(tmp_path))
     for count in (2, 2, 3):
         table.load(delivery(spark, "logins", 100, *lines[:count]))
-    assert_rows(table.lines().select("line_id", "accepted"), [(102, True), (103, False), (104, False)])
+    assert_rows(
+        table.lines().select("line_id", "accepted"), [(102, True), (103, False), (104, False)]
+    )
     assert_rows(table.store.read(FILE_REPORT), [("100.csv", 1, 1, 3), ("100.csv", 0, 1, 4)])
     assert_rows(
         table.store.read(QUARANTINE),
-        [(103, "100.csv", 3, lines[1], "invalid latitude"), (104, "100.csv", 4, lines[2], "broken quoting")],
+        [
+            (103, "100.csv", 3, lines[1], "invalid latitude"),
+            (104, "100.csv", 4, lines[2], "broken quoting"),
+        ],
     )
 
 
 def test_a_repeated_or_outdated_delivery_changes_no_transaction(spark, tmp_path):
     ledger = Ledger(spark, str(tmp_path))
-    ledger.open(frame(spark, "transaction_history", [("T1", "A"), ("T1", "A"), (None, "A"), (None, "A")]))
+    ledger.open(
+        frame(spark, "transaction_history", [("T1", "A"), ("T1", "A"), (None, "A"), (None, "A")])
+    )
     older = delivery(spark, "ledger", 100, "T1,A,,,1", "T2,A,,,2", ",A,,,3")
     for lines in (older, delivery(spark, "ledger", 200, "T1,A,,,4", "T1,,,,5"), older):
         ledger.merge(lines)

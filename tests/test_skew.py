@@ -1,4 +1,4 @@
-"""The operators that divide hot keys: they stay exact, and no task gets much more than its share."""
+"""The operators that divide hot keys stay exact, and no task gets much more than its share."""
 
 import math
 import random
@@ -56,7 +56,9 @@ def baseline(values: list[float]) -> tuple:
 
 def a_third_on_one_key(spark, rows: int = 600_000):
     hot = F.col("id") % 3 == 0
-    return spark.range(0, rows, 1, 16).select("id", F.when(hot, -1).otherwise(F.col("id")).alias("key"))
+    return spark.range(0, rows, 1, 16).select(
+        "id", F.when(hot, -1).otherwise(F.col("id")).alias("key")
+    )
 
 
 def largest_task_share(df) -> float:
@@ -67,7 +69,7 @@ def largest_task_share(df) -> float:
 def test_only_the_hot_key_is_cut_and_into_even_pieces(spark):
     df = a_third_on_one_key(spark)
     cuts = cut_groups(df, ["key"], ["id"])
-    pieces = rows_of(cuts.place(df.where(cuts.is_cut())).groupBy("key", PIECE).count())
+    pieces = rows_of(cuts.place(df.where(cuts.is_cut)).groupBy("key", PIECE).count())
     assert {key for key, _, _ in pieces} == {-1}
     assert max(size for _, _, size in pieces) < 45_000
 
@@ -146,7 +148,9 @@ def test_interpolated_quantiles(any_spark, skewed):
 def test_discrete_quantiles_of_a_whole_table(any_spark, skewed):
     values = sorted(row[2] for row in skewed if row[2] is not None)
     expected = [(n / 5, values[math.ceil(len(values) * n / 5) - 1], len(values)) for n in (1, 3, 5)]
-    found = quantiles(frame(any_spark, COLUMNS, skewed), [], "value", [0.2, 0.6, 1.0], interpolate=False)
+    found = quantiles(
+        frame(any_spark, COLUMNS, skewed), [], "value", [0.2, 0.6, 1.0], interpolate=False
+    )
     assert_rows(found, expected)
 
 
@@ -162,13 +166,17 @@ def test_trailing_baselines(any_spark, skewed):
         if past:
             expected.append((key, as_of, *baseline(past)))
     df = frame(any_spark, "key string, day date, value double, wanted boolean", dated)
-    assert_rows(trailing_baselines(df, ["key"], "value", F.col("day"), F.col("wanted"), 10), expected)
+    assert_rows(
+        trailing_baselines(df, ["key"], "value", F.col("day"), F.col("wanted"), 10), expected
+    )
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_lookup_equals_a_plain_join(large_spark, skewed, how):
     rows = frame(large_spark, COLUMNS, skewed).select("key", "id")
-    facts = frame(large_spark, "key string, fact int", [("hot", 1), ("hot", 2), ("k3", 3), (None, 4)])
+    facts = frame(
+        large_spark, "key string, fact int", [("hot", 1), ("hot", 2), ("k3", 3), (None, 4)]
+    )
     salted = lookup(rows, facts, ["key"], how)
     assert "_salt" in plan_of(salted)
     assert_rows(salted, rows_of(rows.join(facts, "key", how)))

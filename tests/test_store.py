@@ -38,12 +38,23 @@ def test_upserts_and_removals_survive_compaction(spark, tmp_path, monkeypatch):
     state = {}
     for number, (rows, removed) in enumerate(loads):
         store.apply(f"2025/day-{number}", writing(spark, rows, removed))
-        state = {key: value for key, value in state.items() if key not in dict(removed)} | dict(rows)
+        state = (
+            {key: value for key, value in state.items() if key not in dict(removed)} | dict(rows)
+        )
         assert_rows(store.read(KEYED), list(state.items()))
     assert_rows(store.read(APPENDED), [row for rows, _ in loads for row in rows])
     assert_rows(store.read(KEYED, as_of="2025/day-1"), [("a", 2), (None, 2)])
     assert_rows(store.written_by("2025/day-3", KEYED), [("b", 4)])
-    assert {Path(file).parent.name for file in store.read(KEYED).inputFiles()} == {"commit=3", "commit=4"}
+    assert {Path(file).parent.name for file in store.read(KEYED).inputFiles()} == {
+        "commit=3",
+        "commit=4",
+    }
+    assert store.superseded_folders() == [f"{tmp_path}/keyed/commit={n}" for n in range(3)]
+
+
+def test_a_growing_table_is_rewritten_ever_more_rarely():
+    table = Table("events", COLUMNS, ("key",), growing=True)
+    assert sorted({table.base_of(number) for number in range(300)}) == [0, 16, 32, 64, 128, 256]
 
 
 def test_a_stopped_load_is_invisible_and_a_repeated_one_is_skipped(spark, tmp_path):
