@@ -64,6 +64,8 @@ class MonthlyHistory:
     def backfill(self, path: str, rebuild: Sequence[date] = (), batch: int = 24) -> DataFrame:
         """Write the snapshots that ``path`` lacks, one folder each, and return all stored there.
 
+        The latest month may still be open, so its snapshot is written again on every call.
+
         Args:
             rebuild: Snapshots to write again. No other folder is touched.
             batch: Snapshots per write, and so the most that a stop can cost.
@@ -78,7 +80,7 @@ class MonthlyHistory:
             days = due[start : start + batch]
             writer = self.snapshots(days).write.partitionBy("snapshot_date")
             writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
-            for day in days:
+            for day in set(days) - {self.dates[-1]}:
                 files.touch(spark, marker(day))
         files.touch(spark, f"{path}/_SUCCESS")
         stored = spark.read.schema(_SNAPSHOT_FIELDS).parquet(path)

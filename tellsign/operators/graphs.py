@@ -1,8 +1,8 @@
 """Iterative algorithms on edge tables.
 
 Hubs are safe throughout: messages are combined before each shuffle, and edges meet node tables
-through :class:`~tellsign.operators.joins.Lookups`. Each iteration is stored in the shared folder,
-so plans stay short and a lost executor costs one iteration at most.
+through :class:`~tellsign.operators.joins.Lookups`. Progress is stored in the shared folder, so
+plans stay short and a lost executor costs a few steps at most.
 """
 
 from itertools import count
@@ -10,7 +10,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tellsign.operators.joins import Lookups, lookup, sized
+from tellsign.operators.joins import Lookups, fits_broadcast, lookup, sized
 from tellsign.operators.tables import record, union_all
 from tellsign.sources.scratch import materialize
 
@@ -63,7 +63,9 @@ def nearest_seeds(memberships: DataFrame, seeds: DataFrame) -> DataFrame:
     while not levels[-1].isEmpty():
         hops = len(levels)
         groups = by_node.join(levels[-1], "inner").groupBy("group").agg(lowest_seed)
-        reached = by_group.join(sized(groups), "inner").withColumn("hops", F.lit(hops))
+        if not fits_broadcast(memberships):
+            groups = materialize(groups)
+        reached = by_group.join(groups, "inner").withColumn("hops", F.lit(hops))
         # A neighbour of the last level is new unless it is in one of the last two.
         nearest = (
             union_all([*levels[-2:], reached.drop("group")])
@@ -84,21 +86,19 @@ def propagate(edges: DataFrame, seeds: DataFrame, steps: int, damping: float) ->
         edges: A stored table of undirected edges ``source``, ``target`` and positive ``weight``.
         seeds: Distinct values of ``node``, each at the end of some edge.
     """
-    arcs = edges.select("weight", _both_ways())
-    nodes = materialize(
-        union_all([arcs.select("node", "weight"), seeds.select("node", F.lit(1.0).alias("base"))])
-        .groupBy("node")
-        .agg(F.sum("weight").alias("degree"), F.coalesce(F.max("base"), F.lit(0.0)).alias("base"))
+    nodes = _numbered_nodes(edges, seeds)
+    # Every step shuffles a message per edge, so numbers take the place of the nodes' names.
+    arcs = materialize(
+        _rename_ends(edges, nodes.select("name", "node")).select("weight", _both_ways())
     )
-    top_ups = nodes.select("node", "degree", ((1 - damping) * F.col("base")).alias("score"))
-    scores = nodes.withColumnRenamed("base", "score")
     outgoing = Lookups(arcs, ["node"])
+    top_ups = nodes.select("node", "degree", ((1 - damping) * F.col("base")).alias("score"))
+    per_weight = (damping * F.col("score") / F.col("degree")).alias("per_weight")
+    message = (F.col("per_weight") * F.col("weight")).alias("score")
+    scores = nodes.select("node", "degree", F.col("base").alias("score"))
     for step in range(1, steps + 1):
-        per_weight = (damping * F.col("score") / F.col("degree")).alias("per_weight")
         senders = scores.where(F.col("score") > 0).select("node", per_weight)
-        received = outgoing.join(senders, "inner").select(
-            F.col("neighbour").alias("node"), (F.col("per_weight") * F.col("weight")).alias("score")
-        )
+        received = outgoing.join(senders, "inner").select(F.col("neighbour").alias("node"), message)
         scores = (
             union_all([top_ups, received])
             .groupBy("node")
@@ -106,7 +106,17 @@ def propagate(edges: DataFrame, seeds: DataFrame, steps: int, damping: float) ->
         )
         if step % _STEPS_PER_PLAN == 0:
             scores = materialize(scores)
-    return scores.select("node", "score")
+    return nodes.join(scores, "node").select(F.col("name").alias("node"), "score")
+
+
+def _numbered_nodes(edges: DataFrame, seeds: DataFrame) -> DataFrame:
+    ends = edges.select("weight", F.explode(F.array("source", "target")).alias("node"))
+    return materialize(
+        union_all([ends, seeds.select("node", F.lit(1.0).alias("base"))])
+        .groupBy(F.col("node").alias("name"))
+        .agg(F.sum("weight").alias("degree"), F.coalesce(F.max("base"), F.lit(0.0)).alias("base"))
+        .withColumn("node", F.monotonically_increasing_id())
+    )
 
 
 def _both_ways() -> Column:
@@ -130,16 +140,20 @@ def _merge_targets(edges: DataFrame, salt: int) -> DataFrame:
     return targets
 
 
-def _contract(edges: DataFrame, merges: DataFrame) -> DataFrame:
-    merged = edges
+def _rename_ends(edges: DataFrame, names: DataFrame) -> DataFrame:
+    """Edges with both ends replaced according to a stored table of old and new names."""
+    renamed = edges
     for end in ("source", "target"):
-        matched = Lookups(merged, [end], keys_from=edges).join(merges.toDF(end, "_new"), "inner")
-        merged = matched.drop(end).withColumnRenamed("_new", end)
+        matched = Lookups(renamed, [end], keys_from=edges).join(names.toDF(end, "_new"), "inner")
+        renamed = matched.drop(end).withColumnRenamed("_new", end)
+    return renamed
+
+
+def _contract(edges: DataFrame, merges: DataFrame) -> DataFrame:
+    ends = ("source", "target")
     return (
-        merged.where(F.col("source") != F.col("target"))
-        .select(
-            F.least("source", "target").alias("source"),
-            F.greatest("source", "target").alias("target"),
-        )
+        _rename_ends(edges, merges)
+        .where(F.col("source") != F.col("target"))
+        .select(F.least(*ends).alias("source"), F.greatest(*ends).alias("target"))
         .distinct()
     )

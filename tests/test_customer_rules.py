@@ -84,10 +84,8 @@ def test_a_backfill_resumes_and_rebuilds_single_snapshots(spark, tmp_path, monke
             for folder in tmp_path.glob("snapshot_date=*")
         }
 
-    ledger = [
-        ("t", account, datetime(2025, month, 9), "Card", 1.0)
-        for account, month in [(None, 1), ("A", 2), ("B", 5)]
-    ]
+    months = [(None, 1), ("A", 2), ("B", 5), ("B", 6)]
+    ledger = [("t", account, datetime(2025, month, 9), "Card", 1.0) for account, month in months]
     history = MonthlyHistory(
         frame(spark, "transaction_history", ledger), frame(spark, "customer_profiles", [])
     )
@@ -108,11 +106,13 @@ def test_a_backfill_resumes_and_rebuilds_single_snapshots(spark, tmp_path, monke
         (date(2025, 3, 1), "A", 20, 1, 1.0, STANDARD),
         (date(2025, 6, 1), "A", 112, 1, 1.0, CHURNED),
         (date(2025, 6, 1), "B", 23, 1, 1.0, STANDARD),
+        (date(2025, 7, 1), "A", 142, 1, 1.0, CHURNED),
+        (date(2025, 7, 1), "B", 22, 2, 2.0, STANDARD),
     ]
     assert_rows(history.backfill(str(tmp_path)), expected)
     resumed = written()
     assert resumed["03-01"] == stopped["03-01"]
 
     assert_rows(history.backfill(str(tmp_path), rebuild=[date(2025, 3, 1)]), expected)
-    assert written()["06-01"] == resumed["06-01"]
-    assert written()["03-01"] != resumed["03-01"]
+    rewritten = {month for month, paths in written().items() if paths != resumed[month]}
+    assert rewritten == {"03-01", "07-01"}
