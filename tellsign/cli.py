@@ -17,7 +17,7 @@ from tellsign.sources.parquet import write_table
 
 _BY_NAME = {analysis.name: analysis for analysis in ANALYSES}
 # Options of ``run`` that only some jobs take, under the name of the job's parameter.
-_JOB_OPTIONS = ("model_dir", "since", "every")
+_JOB_OPTIONS = ("model_dir", "since", "load", "every")
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -94,6 +94,7 @@ def _parser() -> ArgumentParser:
     run.add_argument("job", choices=JOBS, metavar="JOB")
     run.add_argument("--model-dir", help="score with this saved model instead of training")
     run.add_argument("--since", type=date.fromisoformat, help="start of the new or held-out period")
+    run.add_argument("--load", help="add the input to a stored result under this name")
     run.add_argument("--every", help="keep a stream running with this interval, such as '1 minute'")
     commands.add_parser("list", help="show all jobs")
     return parser

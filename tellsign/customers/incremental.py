@@ -35,9 +35,9 @@ class CustomerMaster:
         measured = measure_totals(self.store.read(ACCOUNT_TOTALS)).select("account_id", *RFM)
         return measured.join(self.store.read(SEGMENTS), "account_id")
 
-    def changes_since(self, load: str) -> DataFrame:
-        """Every account with its segment after the named load, and whether that has changed."""
-        then = self.store.read(SEGMENTS, as_of=load).toDF("account_id", "previous_segment")
+    def changes_from(self, load: str) -> DataFrame:
+        """Every account with its segment before the named load, and whether it has changed."""
+        then = self.store.read(SEGMENTS, before=load).toDF("account_id", "previous_segment")
         previous, current = F.col("previous_segment"), F.col("customer_segment")
         changed = (~previous.eqNullSafe(current)).alias("segment_changed")
         both = self.accounts().join(then, "account_id", "left")

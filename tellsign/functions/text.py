@@ -11,14 +11,17 @@ from pyspark.sql.types import DataType, DoubleType, StructType
 from tellsign.functions.logic import ColumnOrName, as_column
 
 # One RFC 4180 field. The quantifiers are possessive, so long fields match in linear time.
-_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
+_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",\r\n]*+)'
 _TIMESTAMP = r"(?!0000)\d{4}-\d\d-\d\d(?:[ T]\d\d:\d\d:\d\d(?:\.\d{1,6})?)?"
 _DECIMAL = r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?"
 _INTEGER = r"[+-]?\d++"
 _SHIFT_HOUR = r"0*(?:1?\d|2[0-4])"
 
 # JSON options that keep the microseconds of timestamps.
-EXACT_JSON = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+EXACT_JSON = {
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX",
+}
 
 
 def _matches(text: ColumnOrName, pattern: str) -> Column:

@@ -45,16 +45,16 @@ class AlertBook:
         """Merge in accesses, unless a load of this name is in already."""
         return self.store.apply(load, lambda commit: self._merge(commit, accesses, roster))
 
-    def alerts(self, as_of: str | None = None) -> DataFrame:
-        """The alerts now, or just after the named load."""
-        return self.store.read(ALERTS, as_of=as_of)
+    def alerts(self, before: str | None = None) -> DataFrame:
+        """The alerts now, or just before the named load."""
+        return self.store.read(ALERTS, before=before)
 
-    def changes_since(self, load: str) -> DataFrame:
-        """The alerts of the named load and of now, each ``raised``, ``withdrawn`` or ``kept``."""
+    def changes_from(self, load: str) -> DataFrame:
+        """The alerts before the named load and now, each ``raised``, ``withdrawn`` or ``kept``."""
         access = columns_of("access_logs")
         then = self.alerts(load).withColumnRenamed("flagged_threat", "previous_threat")
         previous, current = F.max("previous_threat"), F.max("flagged_threat")
-        was_stored = F.col("load_number") <= self.store.loads().index(load)
+        was_stored = F.col("load_number") < self.store.loads().index(load)
         action = first_label(
             [("withdrawn", current.isNull()), ("raised", previous.isNull())], "kept"
         )

@@ -1,9 +1,9 @@
 """Tell automated login sources from people, and group the automated ones into families.
 
 An address is automated if it mostly uses an agent that fails wherever it is seen, if it almost
-only fails, or if it is busy around the clock. Its *tactic* says what it is after. Within the
-tactics, k-means finds the *styles* of timing, agents and targets that give away one kind of tool.
-A family is a tactic pursued in one style.
+only fails, or if it is busy around the clock. Its *tactic* says what it is after. Among the
+automated addresses, k-means finds the *styles* of timing, agents and targets that give away one
+kind of tool. A family is a tactic pursued in one style.
 """
 
 from pyspark.ml import PipelineModel

@@ -20,7 +20,7 @@ from tellsign.operators.joins import lookup, sized
 from tellsign.operators.tables import having, record, scalar
 from tellsign.sources.scratch import materialize
 
-_HABITS = ("hours", "weekday", "systems", "actions")
+_HABITS = ("hour", "weekday", "system", "action")
 SIGNALS = (
     "activity",
     "transfer_volume",
@@ -79,12 +79,11 @@ def score(model: PipelineModel | None, days: DataFrame, share: float = 0.01) ->
     else:
         placed = model.transform(days).withColumn("position", vector_to_array("whitened"))
     strongest = F.greatest(*[record(size=F.abs(name), signal=name) for name in SIGNALS])
+    distance = F.aggregate("position", F.lit(0.0), lambda length, side: F.hypot(length, side))
     scored = materialize(
         placed.select(
-            *[name for name in days.columns if name not in SIGNALS],
-            F.aggregate("position", F.lit(0.0), lambda length, x: F.hypot(length, x)).alias(
-                "anomaly_score"
-            ),
+            *days.drop(*SIGNALS).columns,
+            distance.alias("anomaly_score"),
             strongest["signal"].alias("top_signal"),
         )
     )
@@ -92,49 +91,41 @@ def score(model: PipelineModel | None, days: DataFrame, share: float = 0.01) ->
     return scored.withColumn("is_anomaly", F.col("anomaly_score") > limit)
 
 
-def _raw_signals(accesses: DataFrame, roster: DataFrame) -> DataFrame:
-    choices = [
-        F.hour("timestamp"),
-        F.weekday("timestamp"),
-        F.col("system_accessed"),
-        F.col("action"),
-    ]
-    habits = [
-        record(habit=habit, choice=choice.cast("string")) for habit, choice in zip(_HABITS, choices)
-    ]
-    moved = F.when(is_transfer() & (F.col(SIZE) > 0), F.col(SIZE)).otherwise(0).alias("moved")
-    usage = (
+def _daily_choices(accesses: DataFrame) -> DataFrame:
+    """Each day's use of each hour, weekday, system and action, and how rare that choice is."""
+    habits = [record(habit=name, choice=F.col(name).cast("string")) for name in _HABITS]
+    moved = F.when(is_transfer() & (F.col(SIZE) > 0), F.col(SIZE)).otherwise(0)
+    choices = (
         having(accesses, "employee_id", "timestamp")
-        .select(
-            "employee_id",
-            date_of("timestamp").alias("work_date"),
-            moved,
-            F.inline(F.array(*habits)),
-        )
-        .groupBy("employee_id", "work_date", "habit", "choice")
-        .agg(F.count("*").alias("rows"), F.sum("moved").alias("moved"))
-        # What is left of an employee is bounded by days times hours, systems and actions.
-        .repartition("employee_id")
+        .withColumnRenamed("system_accessed", "system")
+        .withColumns({"hour": F.hour("timestamp"), "weekday": F.weekday("timestamp")})
+        .select("*", F.inline(F.array(*habits)))
+        .groupBy("employee_id", date_of("timestamp").alias("work_date"), "habit", "choice")
+        .agg(F.count("*").alias("rows"), F.sum(moved).alias("moved"))
     )
     same_habit = Window.partitionBy("employee_id", "habit")
     same_choice = Window.partitionBy("employee_id", "habit", "choice")
     surprise = F.log(F.count("*").over(same_habit) / F.count("*").over(same_choice))
-    hourly = F.col("habit") == "hours"
-    off_shift = is_off_shift(F.col("choice").try_cast("int"), "shift_start_hour", "shift_end_hour")
+    # What is left of an employee is bounded by days times hours, systems and actions.
+    return choices.repartition("employee_id").withColumn("surprise", surprise)
+
+
+def _raw_signals(accesses: DataFrame, roster: DataFrame) -> DataFrame:
+    habit = F.col("habit")
+    hourly = habit == "hour"
+    hour = F.when(hourly, F.col("choice").cast("int"))
+    off_shift = is_off_shift(hour, "shift_start_hour", "shift_end_hour")
+    job = F.struct("department", "role").alias("job")
+    rarest = {name: F.max(F.when(habit == name, F.col("surprise"))) for name in _HABITS}
     return (
-        usage.withColumn("surprise", surprise)
+        _daily_choices(accesses)
         .join(roster, "employee_id", "left")
-        .groupBy(
-            "employee_id", "work_date", "department", F.struct("department", "role").alias("job")
-        )
+        .groupBy("employee_id", "work_date", "department", job)
         .agg(
             sum_where(hourly, "rows").alias("accesses"),
             sum_where(hourly, "moved").alias("transferred_bytes"),
-            log_size(sum_where(hourly & off_shift, "rows")).alias("off_shift_work"),
-            *[
-                F.max(F.when(F.col("habit") == h, F.col("surprise"))).alias(f"unusual_{h}")
-                for h in _HABITS
-            ],
+            log_size(sum_where(off_shift, "rows")).alias("off_shift_work"),
+            *[surprise.alias(f"unusual_{name}") for name, surprise in rarest.items()],
         )
         .withColumn("activity", log_size("accesses"))
         .withColumn("transfer_volume", log_size(F.col("transferred_bytes") / _NOTABLE_BYTES))

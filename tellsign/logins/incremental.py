@@ -95,12 +95,12 @@ class FlaggedLog:
         """Merge in logins with new row ids, unless a load of this name is in already."""
         return self.store.apply(load, lambda commit: self._merge(commit, logins))
 
-    def rows(self, as_of: str | None = None) -> DataFrame:
-        """The flagged log now, or just after the named load."""
-        return self.store.read(FLAGGED_LOGINS, as_of=as_of).drop(*PREVIOUS)
+    def rows(self, before: str | None = None) -> DataFrame:
+        """The flagged log now, or just before the named load."""
+        return self.store.read(FLAGGED_LOGINS, before=before).drop(*PREVIOUS)
 
-    def changes_since(self, load: str) -> DataFrame:
-        """Each login's verdict after the named load and now, and what happened to it between."""
+    def changes_from(self, load: str) -> DataFrame:
+        """Each login's verdict before the named load and now, and what happened to it between."""
         then = self.rows(load).select("row_id", F.col("flagged_threat").alias("previous_threat"))
         previous = F.col("previous_threat")
         action = first_label(
@@ -117,9 +117,8 @@ class FlaggedLog:
         suspicious = totals.where(count > self.rules.max_failures)
 
         def judge_travel(arrivals: DataFrame) -> DataFrame:
-            return label_hops(
-                measure_hops(link_arrivals(commit, FLAGGED_LOGINS, arrivals), self.rules)
-            )
+            linked = link_arrivals(commit, FLAGGED_LOGINS, arrivals)
+            return label_hops(measure_hops(linked, self.rules))
 
         changes = flag_subset(
             logins,
@@ -128,16 +127,19 @@ class FlaggedLog:
             lambda others: label_brute_force(others, suspicious),
         )
         if commit.number:
-            newly_suspicious = sized(
-                suspicious.join(added.toDF("ip_address", "added"), "ip_address")
-                .where(count - F.col("added") <= self.rules.max_failures)
-                .select("ip_address")
-            )
-            exposed = commit.before(
-                FLAGGED_LOGINS,
-                lambda old: lookup(
-                    old.where(is_failure()), newly_suspicious, ["ip_address"], "left_semi"
-                ),
-            )
-            changes = union_all([changes, exposed.withColumn("flagged_threat", F.lit(BRUTE_FORCE))])
+            changes = union_all([changes, self._exposed_failures(commit, suspicious, added)])
         commit.write(FLAGGED_LOGINS, changes)
+
+    def _exposed_failures(
+        self, commit: Commit, suspicious: DataFrame, added: DataFrame
+    ) -> DataFrame:
+        """The stored failures of the addresses that the added failures take over the limit."""
+        was_tolerated = F.col("failure_count") - F.col("added") <= self.rules.max_failures
+        compared = suspicious.join(added.toDF("ip_address", "added"), "ip_address")
+        addresses = sized(compared.where(was_tolerated).select("ip_address"))
+
+        def their_failures(logins: DataFrame) -> DataFrame:
+            return lookup(logins.where(is_failure()), addresses, ["ip_address"], "left_semi")
+
+        exposed = commit.before(FLAGGED_LOGINS, their_failures)
+        return exposed.withColumn("flagged_threat", F.lit(BRUTE_FORCE))

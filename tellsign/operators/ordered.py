@@ -32,7 +32,7 @@ def with_previous(
 
     Args:
         order: Sort keys that tell all rows of a group apart.
-        columns: For each new column, the column to take from the previous row.
+        columns: For each new column, the sortable column to take from the previous row.
     """
     # A slice ends on its cut point. With the wanted columns as trailing sort keys, that point
     # tells the next slice all it needs, and no pass over the slices' last rows is needed.
@@ -65,7 +65,7 @@ def sort_with_totals(
     keys: Sequence[str] = (),
     group_totals: Mapping[str, Column] | None = None,
 ) -> DataFrame:
-    """Sort the whole table by keys and order, and add running totals; of 1 for a position.
+    """Sort the whole table by keys and order, and add running totals, such as positions.
 
     The partitions of the result are in order too, so writing it needs no second sort.
 
@@ -109,9 +109,8 @@ def count_open_spans(
     changes = having(spans.select(*keys, spread, F.inline(edges)), "timestamp")
     timeline = union_all([probes.withColumn("_change", F.lit(0)), changes])
     is_probe = F.col("_change") == 0
-    counted = with_running_total(
-        timeline, keys, ["timestamp", is_probe, spread], name, F.col("_change")
-    )
+    changes_first = ["timestamp", is_probe, spread]
+    counted = with_running_total(timeline, keys, changes_first, name, F.col("_change"))
     return counted.where(is_probe).select(*probes.columns, name)
 
 
@@ -137,9 +136,8 @@ def _add_earlier_pieces(
     if not cuts.count:
         return result
     piece, own = as_struct([*cuts.keys, PIECE]), F.col("_own")
-    sums = (
-        cuts.place(df.where(cuts.is_cut)).groupBy(*cuts.keys, PIECE).agg(F.sum(value).alias("_own"))
-    )
+    placed = cuts.place(df.where(cuts.is_cut))
+    sums = placed.groupBy(*cuts.keys, PIECE).agg(F.sum(value).alias("_own"))
     earlier = F.sum(own).over(Window.partitionBy(*cuts.keys).orderBy(PIECE)) - own
     # There are at most three pieces for each cut point, and the cut points are bounded.
     offsets = F.broadcast(sums.select(piece.alias("_of"), earlier.alias("_earlier")))

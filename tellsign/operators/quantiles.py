@@ -41,14 +41,15 @@ def quantiles(
             Otherwise take the lowest value that at least this fraction of the group does not
             exceed.
     """
+    if not all(0 <= share <= 1 for share in fractions):
+        raise ValueError(f"quantiles lie between 0 and 1, unlike {fractions}")
     whole, cut = _divide(df.select(*keys, as_column(value).alias(_VALUE)), keys)
     asked = F.explode(F.array(*[F.lit(Decimal(str(share))) for share in set(fractions)]))
     fraction, count = F.col("fraction"), F.col("count")
     rank = (count - 1) * fraction + 1 if interpolate else F.ceil(count * fraction)
     groups = [*keys, "fraction"]
-    result = _at_rank(
-        _ranked(whole.withColumn("fraction", asked), groups), groups, rank, "quantile"
-    )
+    ranked = _ranked(whole.withColumn("fraction", asked), groups)
+    result = _at_rank(ranked, groups, rank, "quantile")
     if cut is not None:
         ranges = _ranges(cut, keys).withColumn("fraction", asked)
         result = result.unionByName(_select(cut.drop(*keys), ranges, groups, rank, "quantile"))

@@ -1,7 +1,8 @@
-"""Jobs that store the result for a closed period, add the rest, and report what changed.
+"""Jobs that add new events to a stored result, and report what that changed.
 
-Loads are named after their period, so running a job again on the same output folder repeats
-nothing, and a stopped run goes on where it was.
+Given ``load``, the input table holds only new events and is added under that name. Otherwise it
+is the whole history: the part before ``since`` is stored first, and the rest is then added.
+Either way, a job run again repeats nothing, and a stopped one goes on where it was.
 """
 
 from datetime import date
@@ -13,46 +14,68 @@ from tellsign.customers.incremental import CustomerMaster
 from tellsign.functions.times import wall_clock
 from tellsign.insiders.incremental import AlertBook
 from tellsign.logins.incremental import FlaggedLog
-from tellsign.sources.parquet import read_table, read_tables
+from tellsign.sources.parquet import read_tables
 from tellsign.sources.scratch import output_path
 
 NEW_PERIOD = date(2025, 12, 1)
 
 
 def incremental_login_flags(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, since: date = NEW_PERIOD
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    since: date = NEW_PERIOD,
+    load: str | None = None,
 ) -> DataFrame:
     """Add a period of logins to the flagged log, relabelling older rows whose verdict changes."""
     log = FlaggedLog(spark, output_path(spark, output_dir, "flagged_log"))
-    return _load_in_two(log, read_table(spark, data_dir, "auth_logs"), since)
+    return _add(log, read_tables(spark, data_dir, "auth_logs"), since, load)
 
 
 def incremental_insider_flags(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, since: date = NEW_PERIOD
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    since: date = NEW_PERIOD,
+    load: str | None = None,
 ) -> DataFrame:
     """Add a period of accesses, raising and withdrawing older alerts as the baselines move."""
-    accesses, roster = read_tables(spark, data_dir, "access_logs", "hr_roster")
     book = AlertBook(spark, output_path(spark, output_dir, "insider_alerts"))
-    return _load_in_two(book, accesses, since, roster)
+    return _add(book, read_tables(spark, data_dir, "access_logs", "hr_roster"), since, load)
 
 
 def incremental_segment_merge(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, since: date = NEW_PERIOD
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    since: date = NEW_PERIOD,
+    load: str | None = None,
 ) -> DataFrame:
     """Fold a period of transactions into the customer master, and report whose segment changed."""
-    ledger, profiles = read_tables(spark, data_dir, "transaction_history", "customer_profiles")
     master = CustomerMaster(spark, output_path(spark, output_dir, "customer_totals"))
-    return _load_in_two(master, ledger, since, profiles)
+    tables = read_tables(spark, data_dir, "transaction_history", "customer_profiles")
+    return _add(master, tables, since, load)
 
 
-def _load_in_two(
+def _add(
     target: FlaggedLog | AlertBook | CustomerMaster,
-    events: DataFrame,
+    tables: list[DataFrame],
     since: date,
-    *context: DataFrame,
+    load: str | None,
 ) -> DataFrame:
+    events, *context = tables
+    loads = {load: events} if load else _periods(events, since)
+    if not load and set(target.store.loads()) - loads.keys():
+        raise ValueError(f"{target.store.path} holds other loads, which the history would repeat")
+    for name, rows in loads.items():
+        target.add(name, rows, *context)
+    return target.changes_from(list(loads)[-1])
+
+
+def _periods(events: DataFrame, since: date) -> dict[str, DataFrame]:
     """Events without a time belong to the new period."""
     moment, boundary = F.col("timestamp"), wall_clock(since)
-    target.add(f"before-{since}", events.where(moment < boundary), *context)
-    target.add(f"since-{since}", events.where((moment >= boundary) | moment.isNull()), *context)
-    return target.changes_since(f"before-{since}")
+    return {
+        f"before-{since}": events.where(moment < boundary),
+        f"since-{since}": events.where((moment >= boundary) | moment.isNull()),
+    }

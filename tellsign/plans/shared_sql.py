@@ -133,7 +133,7 @@ def accounts(ledger: str = "transaction_history", profiles: str = "customer_prof
         LEFT JOIN {profiles} USING (account_id)))"""
 
 
-FIELD = """(?:"(?:[^"]|"")*"|[^",]*)"""
+FIELD = r"""(?:"(?:[^"]|"")*"|[^",\r\n]*)"""
 _FORMATS = {
     "timestamp_ntz": (
         r"(?:[1-9]\d{3}|0[1-9]\d\d|00[1-9]\d|000[1-9])-\d\d-\d\d"

@@ -68,10 +68,10 @@ class Store:
         markers = files.list_names(self.spark, f"{self.path}/_commits")
         return [unquote(marker.partition("-")[2]) for marker in markers]
 
-    def read(self, table: Table, *, as_of: str | None = None) -> DataFrame:
-        """The rows of a table now, or just after the named load."""
+    def read(self, table: Table, *, before: str | None = None) -> DataFrame:
+        """The rows of a table now, or just before the named load."""
         loads = self.loads()
-        return Commit(self, len(loads) if as_of is None else loads.index(as_of) + 1).before(table)
+        return Commit(self, len(loads) if before is None else loads.index(before)).before(table)
 
     def written_by(self, load: str, table: Table) -> DataFrame:
         """The rows that the named load added or replaced."""
@@ -82,7 +82,7 @@ class Store:
         return f"{self.path}/{table.name}/{_COMMIT}={number}"
 
     def superseded_folders(self) -> list[str]:
-        """The folders that only reads ``as_of`` old loads need. A retention job may remove them."""
+        """The folders that only reads of former states need. A retention job may remove them."""
         last = len(self.loads()) - 1
         return [self.folder(table, n) for table in self.tables for n in range(table.base_of(last))]
 
@@ -146,9 +146,8 @@ class Commit:
         if table.keys:
             changes = changes.withColumn(_CHANGE, F.lit("upserted"))
             if removed is not None:
-                changes = changes.unionByName(
-                    removed.select(*names, F.lit("removed").alias(_CHANGE))
-                )
+                tombstones = removed.select(*names, F.lit("removed").alias(_CHANGE))
+                changes = changes.unionByName(tombstones)
             if self.number and table.base_of(self.number) == self.number:
                 kept = _without_keys(self.before(table), changes, table.keys)
                 changes = changes.unionByName(kept.withColumn(_CHANGE, F.lit("carried")))
@@ -164,9 +163,8 @@ class Commit:
     def _scan(self, table: Table, numbers: Sequence[int]) -> DataFrame:
         schema = table.schema.add(_CHANGE, "string").add(_COMMIT, "integer")
         reader = self._store.spark.read.option("basePath", f"{self._store.path}/{table.name}")
-        return reader.schema(schema).parquet(
-            *[self._store.folder(table, number) for number in numbers]
-        )
+        folders = [self._store.folder(table, number) for number in numbers]
+        return reader.schema(schema).parquet(*folders)
 
 
 def _no_rows(spark: SparkSession, table: Table) -> DataFrame:

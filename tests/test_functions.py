@@ -119,6 +119,7 @@ def test_fields_of_a_record(spark):
         ('"' + '""x' * 50_000 + '"', ['"x' * 50_000]),
         ("", [None]),
         ('"open', None),
+        ("two\nrecords", None),
         ('a"b', None),
         ('"a"b', None),
     ]

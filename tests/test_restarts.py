@@ -14,6 +14,7 @@ from tellsign.insiders.detection import transfer_baselines
 from tellsign.insiders.incremental import AlertBook
 from tellsign.logins.incremental import FlaggedLog
 from tellsign.plans import shared_sql, steps_sql, streams_sql
+from tellsign.plans.incremental import incremental_login_flags
 from tellsign.plans.streams import stream_ip_failure_counts
 from tellsign.sources.parquet import read_table, read_tables
 from tellsign.sources.replay import stream_folder
@@ -26,7 +27,16 @@ from tellsign.streaming.logins import (
     LoginDeduplication,
     TravelAlerts,
 )
-from tests.support import assert_rows, assert_same_table, at, frame, rows_of, run_sql, write_rows
+from tests.support import (
+    assert_rows,
+    assert_same_table,
+    at,
+    frame,
+    rows_of,
+    run_sql,
+    write_rows,
+    write_tables,
+)
 
 
 def out_of_order(rows: list[tuple], parts: int) -> list[list[tuple]]:
@@ -193,6 +203,19 @@ def test_shuffled_loads_with_a_stop_and_a_repeat_equal_a_full_run(
     side_by_side(check, kind)
 
 
+def test_named_loads_report_their_own_changes_and_bar_a_later_backfill(spark, tmp_path):
+    def add(load: str, row_ids: range) -> list[tuple]:
+        failures = [{"row_id": n, "ip_address": "a", "login_status": "Failed"} for n in row_ids]
+        data_dir = write_tables(tmp_path / load, auth_logs=failures)
+        return sorted(rows_of(incremental_login_flags(spark, data_dir, str(tmp_path), load=load)))
+
+    assert add("monday", range(15)) == [(n, None, "None", "inserted") for n in range(15)]
+    relabelled = [(n, "None", "Brute Force", "updated") for n in range(15)]
+    assert add("tuesday", range(15, 16)) == [*relabelled, (15, None, "Brute Force", "inserted")]
+    with pytest.raises(ValueError, match="holds other loads"):
+        incremental_login_flags(spark, str(tmp_path / "monday"), str(tmp_path))
+
+
 def delivery(spark, feed: str, first_id: int, *texts: str):
     """One delivered file. Its lines are made up for the tests, and some are damaged on purpose."""
     lines = enumerate(["header", *texts], start=1)

@@ -106,6 +106,16 @@ def test_odd_values_cross_a_cut_unchanged(large_spark):
     assert found == [repr(value) for value in [None, *values[:-1]]]
 
 
+@pytest.mark.parametrize("kind", ["timestamp", "timestamp_ntz"])
+def test_times_of_any_age_cross_a_cut_unchanged(large_spark, kind):
+    # Steps of about 900 years and an odd number of microseconds, from before the year 1 on.
+    micros = (F.col("id") - 4) * 28_401_234_567_890_123
+    df = large_spark.range(20).select("id", F.timestamp_micros(micros).cast(kind).alias("moment"))
+    linked = with_previous(df, [], ["moment"], {"prior": "moment"})
+    texts = sorted(rows_of(linked.selectExpr("id", "string(moment)", "string(prior)")))
+    assert [prior for _, _, prior in texts] == [None] + [moment for _, moment, _ in texts[:-1]]
+
+
 def test_running_totals(any_spark, skewed):
     df = frame(any_spark, COLUMNS, skewed)
     expected = [

@@ -43,7 +43,7 @@ def test_upserts_and_removals_survive_compaction(spark, tmp_path, monkeypatch):
         )
         assert_rows(store.read(KEYED), list(state.items()))
     assert_rows(store.read(APPENDED), [row for rows, _ in loads for row in rows])
-    assert_rows(store.read(KEYED, as_of="2025/day-1"), [("a", 2), (None, 2)])
+    assert_rows(store.read(KEYED, before="2025/day-2"), [("a", 2), (None, 2)])
     assert_rows(store.written_by("2025/day-3", KEYED), [("b", 4)])
     assert {Path(file).parent.name for file in store.read(KEYED).inputFiles()} == {
         "commit=3",
