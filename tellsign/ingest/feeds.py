@@ -29,7 +29,7 @@ class Feed:
 
     name: str
     fields: tuple[str, ...]
-    parsers: Mapping[str, Callable[[Column], Column]]
+    parsers: Mapping[str, Callable[[str], Column]]
     key: str | None = None
 
 
@@ -71,21 +71,19 @@ def parse_lines(lines: DataFrame, feed: Feed) -> DataFrame:
     faults = [
         ("broken quoting", ~text.is_well_quoted("line_text")),
         ("wrong number of fields", F.size("_fields") != len(feed.fields)),
-        *([(f"missing {feed.key}", F.col(feed.key).isNull())] if feed.key else []),
-        *[
-            (f"invalid {name}", F.col(name).isNotNull() & typed[name].isNull())
-            for name in feed.parsers
-        ],
     ]
+    if feed.key:
+        faults.append((f"missing {feed.key}", F.col(feed.key).isNull()))
+    for name in feed.parsers:
+        faults.append((f"invalid {name}", F.col(name).isNotNull() & typed[name].isNull()))
+    conversions = [parse(name).alias(name) for name, parse in feed.parsers.items()]
     accepted = F.col("reason").isNull()
     values = [typed[name] if name in feed.parsers else F.col(name) for name in feed.fields]
     return (
         record_lines(lines, feed)
         .withColumn("_fields", text.split_fields("line_text"))
         .withColumns({name: F.get("_fields", at) for at, name in enumerate(feed.fields)})
-        .withColumn(
-            "_typed", F.struct(*[parse(name).alias(name) for name, parse in feed.parsers.items()])
-        )
+        .withColumn("_typed", F.struct(*conversions))
         .withColumn("reason", first_label(faults, None))
         .select(
             *QUARANTINE.schema.names,

@@ -38,10 +38,10 @@ _INVALID = {
 def quality_report(tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row per check of the ``CHECKED_TABLES``, also if it finds nothing."""
     findings = [
-        *[_value_checks(name, tables[name]) for name in CHECKED_TABLES],
-        *[_repeat_check(name, tables[name]) for name in _REPEATABLE],
+        *[_check_values(name, tables[name]) for name in CHECKED_TABLES],
+        *[_check_repeats(name, tables[name]) for name in _REPEATABLE],
         *[
-            _key_check(name, tables[name], key, tables[parent])
+            _check_keys(name, tables[name], key, tables[parent])
             for name, key, parent in _FOREIGN_KEYS
         ],
     ]
@@ -62,7 +62,7 @@ def _findings(table: str, total_rows: Column, bad_rows: Mapping[tuple[str, str],
     return F.array(*rows).alias("findings")
 
 
-def _value_checks(name: str, table: DataFrame) -> DataFrame:
+def _check_values(name: str, table: DataFrame) -> DataFrame:
     faults = {(column, "null"): F.col(column).isNull() for column in table.columns}
     for column, is_invalid in _INVALID.items():
         if column in table.columns:
@@ -71,12 +71,12 @@ def _value_checks(name: str, table: DataFrame) -> DataFrame:
     return table.agg(_findings(name, F.count("*"), counts))
 
 
-def _repeat_check(name: str, table: DataFrame) -> DataFrame:
+def _check_repeats(name: str, table: DataFrame) -> DataFrame:
     distinct = table.groupBy(*table.drop("row_id").columns).count()
     return distinct.agg(_findings(name, _all_rows(), {("*", "repeat"): _all_rows() - F.count("*")}))
 
 
-def _key_check(name: str, table: DataFrame, key: str, parent: DataFrame) -> DataFrame:
+def _check_keys(name: str, table: DataFrame, key: str, parent: DataFrame) -> DataFrame:
     known = parent.select(key, F.lit(True).alias("known")).distinct()
     unknown_rows = sum_where(F.col(key).isNotNull() & F.col("known").isNull(), "count")
     keys = table.groupBy(key).count().join(known, key, "left")

@@ -49,32 +49,33 @@ class RevenueForecaster:
             "naive_value_myr",
         )
 
-    def _forecast(self, origin: Column, lead_days: int) -> DataFrame:
-        """Forecasts from the dates before ``origin``, beginning ``lead_days`` after it."""
+    def _fit(self, origin: Column) -> DataFrame:
+        """Each type's totals, weekly slope and weekday counts in the whole weeks before a date."""
         age, weeks, rows = F.datediff(origin, "day"), F.col("weeks"), F.col("rows")
         # A type has at most one row for each day that the ledger spans.
         weeks_seen = F.floor(F.max(age).over(Window.partitionBy("transaction_type")) / 7)
         used = age <= 7 * weeks
+        # Least squares in closed form, which counts the weeks without any row as zeros.
         weeks_from_middle = (weeks - 1) / 2 - F.floor((age - 1) / 7)
-        fitted = (
+        slope = ratio(sum_where(used, rows * weeks_from_middle), weeks * (weeks**2 - 1) / 12)
+        by_weekday = [sum_where(used & (F.weekday("day") == day), rows) for day in range(7)]
+        recent_mean = ratio(sum_where(age <= self._days, "value"), F.lit(self._days))
+        return (
             self._daily.where(age > 0)
             .withColumn("weeks", F.least(F.greatest(weeks_seen, F.lit(1)), F.lit(self._weeks)))
             .groupBy("transaction_type", "weeks")
             .agg(
                 sum_where(used, rows).alias("rows"),
                 sum_where(used, "value").alias("value"),
-                ratio(
-                    sum_where(used, rows * weeks_from_middle), weeks * (weeks**2 - 1) / 12
-                ).alias("slope"),
-                F.array(
-                    *[sum_where(used & (F.weekday("day") == d), rows) for d in range(7)]
-                ).alias("by_weekday"),
-                ratio(sum_where(age <= self._days, "value"), F.lit(self._days)).alias(
-                    "naive_value_myr"
-                ),
+                slope.alias("slope"),
+                F.array(*by_weekday).alias("by_weekday"),
+                recent_mean.alias("naive_value_myr"),
             )
         )
-        offset = F.col("offset")
+
+    def _forecast(self, origin: Column, lead_days: int) -> DataFrame:
+        """Forecasts from the dates before ``origin``, beginning ``lead_days`` after it."""
+        offset, weeks, rows = F.col("offset"), F.col("weeks"), F.col("rows")
         day = F.date_add(origin, offset)
         trend = rows / weeks + F.coalesce("slope", F.lit(0.0)) * (weeks / 2 + (offset + 0.5) / 7)
         share = (
@@ -83,7 +84,7 @@ class RevenueForecaster:
         )
         mean_amount = F.coalesce(ratio("value", rows), F.lit(0.0))
         offsets = F.sequence(F.lit(lead_days), F.lit(lead_days + self._days - 1))
-        return fitted.withColumn("offset", F.explode(offsets)).select(
+        return self._fit(origin).withColumn("offset", F.explode(offsets)).select(
             day.alias("forecast_date"),
             "transaction_type",
             (F.greatest(trend, F.lit(0.0)) * share * mean_amount).alias("predicted_value_myr"),

@@ -43,13 +43,12 @@ _UNKNOWN = -1.0
 def login_features(logins: DataFrame) -> DataFrame:
     """``row_id``, ``timestamp`` and the ``FEATURES`` of every login. No verdict is involved."""
     # Hashes stand in for the contexts, so that no long text travels through the joins.
-    described = logins.withColumn("day", date_of("timestamp")).withColumns(
-        {
-            f"_{name}": F.when(all_present(*keys), F.xxhash64(*keys))
-            for name, keys in _CONTEXTS.items()
-        }
-        | {"failed": holds(is_failure()), "succeeded": holds(is_success())}
-    )
+    hashes = {
+        f"_{name}": F.when(all_present(*keys), F.xxhash64(*keys))
+        for name, keys in _CONTEXTS.items()
+    }
+    statuses = {"failed": holds(is_failure()), "succeeded": holds(is_success())}
+    described = logins.withColumn("day", date_of("timestamp")).withColumns(hashes | statuses)
     rows = flag_subset(described, is_entry(), lambda entries: measure_hops(previous_login(entries)))
     for name in _CONTEXTS:
         groups = described.groupBy(f"_{name}").agg(

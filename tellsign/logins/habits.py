@@ -24,10 +24,9 @@ def unfamiliar_logins(logins: DataFrame) -> DataFrame:
     traits = {"new_country": "country", "new_agent": "user_agent"}
     login = F.struct("timestamp", "row_id", *traits.values())
     each_trait = [record(trait=name, seen=F.col(source)) for name, source in traits.items()]
+    sightings = entries.select("user_id", login.alias("login"), F.inline(F.array(*each_trait)))
     debuts = (
-        having(
-            entries.select("user_id", login.alias("login"), F.inline(F.array(*each_trait))), "seen"
-        )
+        having(sightings, "seen")
         .groupBy("user_id", "trait", "seen")
         .agg(F.min("login").alias("login"))
         .groupBy("user_id", "login")

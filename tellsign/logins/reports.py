@@ -75,20 +75,16 @@ def approximate_reach(logins: DataFrame, days: int = 30) -> DataFrame:
     )
     counted_on = F.explode(F.sequence("seen_on", F.date_add("seen_on", days - 1)))
     same_day = F.col("seen_on") == F.col("login_date")
+    logins_that_day = sum_where(same_day, "logins").alias("logins")
+    estimates = {
+        f"day_{name}": sum_where(same_day, F.hll_sketch_estimate(name)) for name in subjects
+    }
+    for name in subjects:
+        estimates[f"{name}_{days}d"] = F.hll_sketch_estimate(F.hll_union_agg(name))
     return (
         daily.withColumn("login_date", counted_on)
         .groupBy("login_date")
-        .agg(
-            sum_where(same_day, "logins").alias("logins"),
-            *[
-                sum_where(same_day, F.hll_sketch_estimate(name)).alias(f"day_{name}")
-                for name in subjects
-            ],
-            *[
-                F.hll_sketch_estimate(F.hll_union_agg(name)).alias(f"{name}_{days}d")
-                for name in subjects
-            ],
-        )
+        .agg(logins_that_day, *[estimate.alias(name) for name, estimate in estimates.items()])
         .where(F.col("logins") > 0)
     )
 
@@ -96,26 +92,22 @@ def approximate_reach(logins: DataFrame, days: int = 30) -> DataFrame:
 def heavy_failure_sources(logins: DataFrame, share: float = 0.001) -> DataFrame:
     """The addresses behind at least a share of all failures, from one pass in fixed memory.
 
-    No such address is missed. Estimates are never too low, and too high by less than half of the
-    share, so an address a little under it may be listed too.
+    Estimates are off by less than a quarter of the share. So that no such address is missed, some
+    with between half the share and the share are listed too.
     """
-    tracked, listed = F.lit(math.ceil(10 / share)), F.lit(math.ceil(2 / share))
+    tracked, listed = F.lit(math.ceil(12 / share)), F.lit(math.ceil(2 / share))
+    sketch = F.call_function("approx_top_k_accumulate", "ip_address", tracked)
     partial = (
         having(logins.where(is_failure()), "ip_address")
         .select("ip_address", F.floor(F.spark_partition_id() / _SKETCHES_PER_MERGE).alias("merger"))
         .groupBy("merger")
-        .agg(
-            F.count("*").alias("failures"),
-            F.call_function(
-                "approx_top_k_accumulate", F.col("ip_address"), tracked
-            ).alias("sketch"),
-        )
+        .agg(F.count("*").alias("failures"), sketch.alias("sketch"))
     )
     # Grouping by a constant yields no row, and so no sketch to merge, if nothing has failed.
     merged = partial.groupBy(F.lit("all")).agg(
         F.sum("failures").alias("total_failures"),
-        F.call_function("approx_top_k_combine", F.col("sketch"), tracked).alias("sketch"),
+        F.call_function("approx_top_k_combine", "sketch", tracked).alias("sketch"),
     )
-    top = F.inline(F.call_function("approx_top_k_estimate", F.col("sketch"), listed))
+    top = F.inline(F.call_function("approx_top_k_estimate", "sketch", listed))
     estimates = merged.select(top.alias("ip_address", "estimated_failures"), "total_failures")
-    return estimates.where(F.col("estimated_failures") / F.col("total_failures") >= share)
+    return estimates.where(F.col("estimated_failures") >= 0.75 * share * F.col("total_failures"))

@@ -11,7 +11,7 @@ from tellsign.cli import main
 from tellsign.plans.catalog import JOBS
 from tellsign.sources.inputs import Inputs
 from tellsign.sources.schemas import SchemaError
-from tests.support import rows_of, sample_data, write_rows, write_tables
+from tests.support import assert_rows, rows_of, sample_data, write_rows, write_tables
 
 # The login log has no row id, its columns are in another order, and it has one more.
 FILES = {
@@ -190,3 +190,17 @@ def test_another_csv_reader_gets_the_same_text_and_no_label_from_the_raw_copy(
     assert "threat_type" in read_csv(out / "label_holdout/labelled")[0]
     agents = {login[0]: login[8] or "" for login in hostile["auth_logs"]}
     assert {int(row["row_id"]): row["user_agent"] for row in raw} == agents
+
+
+def test_the_watchlist_holds_just_the_suspicious_addresses(spark, hostile_dir, out):
+    evidence = rows_of(JOBS["ip_failure_watchlist"](spark, hostile_dir, str(out)))
+    suspicious = [row for row in evidence if row[-1]]
+    assert 0 < len(suspicious) < len(evidence)
+    assert_rows(spark.read.parquet(str(out / "ip_failures/watchlist")), suspicious)
+
+
+def test_enrichment_keeps_the_whole_log_and_reports_its_misses(spark, hostile_dir, out):
+    located = JOBS["geoip_enrichment"](spark, hostile_dir, str(out)).toArrow()
+    misses = (located["block_id"].null_count, located["ip_number"].null_count)
+    assert_rows(spark.read.parquet(str(out / "geoip/match_report")), [(len(located), *misses)])
+    assert "user_agent" in spark.read.parquet(str(out / "geoip/logins")).columns

@@ -39,6 +39,14 @@ from tests.support import (
 )
 
 
+@pytest.fixture(scope="module", autouse=True)
+def frequent_compaction():
+    """Lets a handful of loads pass through a compaction, as the many of a real job would."""
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr("tellsign.sources.store.COMPACT_EVERY", 2)
+        yield
+
+
 def out_of_order(rows: list[tuple], parts: int) -> list[list[tuple]]:
     shuffled = random.Random(11).sample(rows, len(rows))
     return [shuffled[start::parts] for start in range(parts)]
@@ -242,12 +250,18 @@ def test_loading_files_again_adds_only_their_new_lines(spark, tmp_path):
     )
 
 
-def test_a_repeated_or_outdated_delivery_changes_no_transaction(spark, tmp_path):
+def test_a_stopped_repeated_or_outdated_delivery_changes_no_transaction(spark, tmp_path):
     ledger = Ledger(spark, str(tmp_path))
     ledger.open(
         frame(spark, "transaction_history", [("T1", "A"), ("T1", "A"), (None, "A"), (None, "A")])
     )
     older = delivery(spark, "ledger", 100, "T1,A,,,1", "T2,A,,,2", ",A,,,3")
+    history = rows_of(ledger.rows())
+    stop_once(ledger.store, 1, committed=False)
+    with pytest.raises(InterruptedError):
+        ledger.merge(older)
+    assert_rows(ledger.rows(), history)
+
     for lines in (older, delivery(spark, "ledger", 200, "T1,A,,,4", "T1,,,,5"), older):
         ledger.merge(lines)
     stored = ledger.rows().select("transaction_id", "account_id", "amount_myr")
