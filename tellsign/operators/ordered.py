@@ -6,7 +6,7 @@ bounded. Orders are ascending with nulls first. The input is read several times,
 that is expensive to compute.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -57,6 +57,16 @@ def with_running_total(
     return _add_earlier_pieces(result, df, cuts, name, value).drop(SLICE, PIECE)
 
 
+def with_running_max(
+    df: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], name: str, value: Column
+) -> DataFrame:
+    """Add the greatest non-null value among the group's rows up to and including this one."""
+    cuts = cut_groups(df, keys, order)
+    piece = Window.partitionBy(*keys, PIECE).orderBy(*order)
+    result = cuts.place(df).withColumn(name, F.max(value).over(_so_far(piece)))
+    return _add_earlier_pieces(result, df, cuts, name, value, F.max, F.greatest).drop(SLICE, PIECE)
+
+
 def sort_with_totals(
     df: DataFrame,
     order: Sequence[ColumnOrName],
@@ -129,21 +139,32 @@ def _so_far(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
+def _plus(total: Column, earlier: Column) -> Column:
+    return total + F.coalesce(earlier, F.lit(0))
+
+
 def _add_earlier_pieces(
-    result: DataFrame, df: DataFrame, cuts: Cuts, name: str, value: Column
+    result: DataFrame,
+    df: DataFrame,
+    cuts: Cuts,
+    name: str,
+    value: Column,
+    aggregate: Callable[[Column], Column] = F.sum,
+    combine: Callable[[Column, Column], Column] = _plus,
 ) -> DataFrame:
-    """Raise a total within each piece by what the group's earlier pieces of ``df`` add up to."""
+    """Combine a running aggregate within each piece with that of the group's earlier pieces."""
     if not cuts.count:
         return result
-    piece, own = as_struct([*cuts.keys, PIECE]), F.col("_own")
+    piece = as_struct([*cuts.keys, PIECE])
     placed = cuts.place(df.where(cuts.is_cut))
-    sums = placed.groupBy(*cuts.keys, PIECE).agg(F.sum(value).alias("_own"))
-    earlier = F.sum(own).over(Window.partitionBy(*cuts.keys).orderBy(PIECE)) - own
+    pieces = placed.groupBy(*cuts.keys, PIECE).agg(aggregate(value).alias("_own"))
+    before = Window.partitionBy(*cuts.keys).orderBy(PIECE).rowsBetween(Window.unboundedPreceding, -1)
+    earlier = aggregate(F.col("_own")).over(before)
     # There are at most three pieces for each cut point, and the cut points are bounded.
-    offsets = F.broadcast(sums.select(piece.alias("_of"), earlier.alias("_earlier")))
+    offsets = F.broadcast(pieces.select(piece.alias("_of"), earlier.alias("_earlier")))
     return (
         result.join(offsets, F.when(cuts.is_cut, piece) == F.col("_of"), "left")
-        .withColumn(name, F.col(name) + F.coalesce("_earlier", F.lit(0)))
+        .withColumn(name, combine(F.col(name), F.col("_earlier")))
         .drop("_of", "_earlier")
     )
 

@@ -119,11 +119,17 @@ def cut_groups(
     return _choose_cuts(df, keys, order, slice_rows, across_groups=not keys)
 
 
-def cut_table(df: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> Cuts:
-    """Cut points that divide the whole table, sorted by keys and then order, into even slices."""
+def cut_table(
+    df: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], *, slices: int | None = None
+) -> Cuts:
+    """Cut points that divide the whole table, sorted by keys and then order, into even slices.
+
+    Args:
+        slices: About how many slices there should be at least; by default one for each core.
+    """
     spark, total = df.sparkSession, df.count()
-    rows_per_core = math.ceil(total / spark.sparkContext.defaultParallelism)
-    slice_rows = max(min(_slice_rows(spark, total, 1), rows_per_core), total // MAX_SLICES + 1)
+    even_share = math.ceil(total / (slices or spark.sparkContext.defaultParallelism))
+    slice_rows = max(min(_slice_rows(spark, total, 1), even_share), total // MAX_SLICES + 1)
     return _choose_cuts(df, keys, order, slice_rows, across_groups=True)
 
 
