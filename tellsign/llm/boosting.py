@@ -69,11 +69,13 @@ def fit_forest(rows: np.ndarray, labels: np.ndarray, settings: Boosting = Boosti
         gradient, hessian = labels - predicted, predicted * (1 - predicted)
         place = np.zeros(len(rows), np.intp)
         for width in (2**level for level in range(settings.depth)):
-            sums = [_histograms(binned, place, width, w, settings.bins) for w in (gradient, hessian)]
-            feature, last_left_bin = _best_splits(*sums, settings)
+            gradients = _histograms(binned, place, width, gradient, settings.bins)
+            hessians = _histograms(binned, place, width, hessian, settings.bins)
+            feature, last_left_bin = _best_splits(gradients, hessians, settings)
             forest.features[tree, width - 1 : 2 * width - 1] = feature
             forest.thresholds[tree, width - 1 : 2 * width - 1] = edges[feature, last_left_bin]
-            place = 2 * place + (binned[feature[place], np.arange(len(rows))] > last_left_bin[place])
+            own_bin = binned[feature[place], np.arange(len(rows))]
+            place = 2 * place + (own_bin > last_left_bin[place])
         pull, evidence = (np.bincount(place, w, inner_nodes + 1) for w in (gradient, hessian))
         forest.leaves[tree] = settings.learning_rate * pull / (evidence + settings.l2)
         log_odds += forest.leaves[tree, place]

@@ -67,7 +67,7 @@ KINDS = {
 
 
 def find_identifiers(text: Column) -> Column:
-    """Spans with ``kind`` and ``entity`` in a non-null text, by kind as listed and then by start."""
+    """Spans with ``kind`` and ``entity`` in a non-null text, by kind as listed, then by start."""
     return F.concat(*[_find_kind(text, name, kind) for name, kind in KINDS.items()])
 
 

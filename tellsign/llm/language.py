@@ -1,7 +1,7 @@
 """Language identification by compression: a text is in the language whose model codes it shortest.
 
 Training counts byte contexts in every labelled text, whole. Only counts are shuffled, summed first
-within each batch, so one language may hold any share of the corpus. Identification shuffles nothing.
+within each batch, so one language may hold any share of the corpus. Scoring shuffles nothing.
 """
 
 from collections.abc import Iterator
@@ -84,7 +84,9 @@ def train_language_model(
     return LanguageModel(order, trees)
 
 
-def identify_language(docs: DataFrame, model: LanguageModel, *, text_col: str = "text") -> DataFrame:
+def identify_language(
+    docs: DataFrame, model: LanguageModel, *, text_col: str = "text"
+) -> DataFrame:
     """Every row, repeats included, with ``lang_pred`` and ``score`` in place of any so named.
 
     The score is the chance of that language given the whole text, all being equally likely
@@ -93,7 +95,7 @@ def identify_language(docs: DataFrame, model: LanguageModel, *, text_col: str =
     """
     verdict = record(lang_pred=UNDETERMINED, score=0.0)
     if model.trees:
-        best = map_texts(partial(_best, model), text_col, "struct<lang_pred: string, score: double>")
+        best = map_texts(partial(_best, model), text_col, "lang_pred string, score double")
         verdict = F.when(text_of(text_col).rlike(r"\p{L}"), best).otherwise(verdict)
     return unwrap(wrap(docs, verdict=verdict).select("*", "verdict.*"), "lang_pred", "score")
 

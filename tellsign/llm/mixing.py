@@ -46,7 +46,7 @@ class Mix:
     schedule: DataFrame
 
     def usage(self) -> DataFrame:
-        """Each row's ``doc_id``, ``size``, ``source_size``, ``target``, ``taken`` and ``source``."""
+        """Each row's id and size, its source's size and target, and the words ``taken``."""
         uses = self.schedule.groupBy("member").agg(F.sum("size").alias("taken"))
         return (
             lookup(self.members, self.sources, ["queue"])

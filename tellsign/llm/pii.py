@@ -120,8 +120,12 @@ def _holders(docs: DataFrame, text_col: str) -> DataFrame:
 
 def _terms(text: Column, policy: Disclosure, pattern: str = _TERM) -> Column:
     """The distinct terms of a text and their generalisations, which are measured alike."""
-    found = F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(pattern), 0))
-    return let(found, lambda own: F.concat(own, F.array_distinct(F.transform(own, policy.generalise))))
+
+    def with_vaguer(terms: Column) -> Column:
+        return F.concat(terms, F.array_distinct(F.transform(terms, policy.generalise)))
+
+    found = F.regexp_extract_all(F.lower(text), F.lit(pattern), 0)
+    return let(F.array_distinct(found), with_vaguer)
 
 
 def _contexts(holders: DataFrame, policy: Disclosure) -> DataFrame:

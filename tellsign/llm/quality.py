@@ -76,7 +76,7 @@ def score_quality(
 def drop_low_quality(
     docs: DataFrame, model: Forest, *, text_col: str = "text", min_score: float = MIN_SCORE
 ) -> DataFrame:
-    """The rows that score at least ``min_score``, repeats included, with their columns unchanged."""
+    """The rows that score at least ``min_score``, unchanged and with their repeats."""
     return docs.where(quality_score(text_col, model) >= min_score)
 
 

@@ -193,7 +193,8 @@ def _routes(
     for file in sorted(files, key=lambda one: (-one.size, one.uri)):
         own = outgoing[file.shard]
         ends = [end - passed[file.shard] for end in accumulate(one.size for one in own)]
-        inside = [(end, one.target) for end, one in zip(ends, own) if 0 < end < file.size + one.size]
+        blocks = zip(ends, own)
+        inside = [(end, one.target) for end, one in blocks if 0 < end < file.size + one.size]
         if any(target != file.shard for _, target in inside):
             routes[file.uri] = tuple(zip(*inside))
         passed[file.shard] += file.size
@@ -210,7 +211,9 @@ def _with_middles(rows: DataFrame, undivided: float) -> DataFrame:
     return sized.withColumn("middle", F.when(whole <= undivided, of_group).otherwise(of_row))
 
 
-def _scan(corpus: ShardedCorpus, lines: Sequence[tuple], layout: str, **working: Column) -> DataFrame:
+def _scan(
+    corpus: ShardedCorpus, lines: Sequence[tuple], layout: str, **working: Column
+) -> DataFrame:
     """The wrapped rows of the files that ``lines`` start with, each beside its file's line."""
     stored = corpus.spark.read.schema(corpus.schema).parquet(*[unquote(line[0]) for line in lines])
     origin = {"uri": "file_path", "row_index": "row_index"}

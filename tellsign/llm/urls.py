@@ -9,6 +9,7 @@ from tellsign.llm.spans import let
 TRACKING_PARAMETER = r"(?i)^(utm_[a-z_]*|gclid|fbclid|msclkid)(=|$)"
 
 _URL = r"^([A-Za-z][A-Za-z0-9+.-]*://)(?:[^/?#]*@)?([^/?#]*)([^?#]*)\??([^#]*)"
+_UNRESERVED = r"\A[A-Za-z0-9._~-]\z"
 _DEFAULT_PORT = r"^(http://.*?)\.?(?::(?:80)?)?$|^(https://.*?)\.?(?::(?:443)?)?$"
 
 
@@ -31,7 +32,7 @@ def _tidy_escapes(url: Column) -> Column:
     def tidy(part: Column) -> Column:
         escape, rest = F.substring(part, 1, 3), F.substring(part, 4, F.length(part))
         character = F.unhex(F.substring(part, 2, 2)).cast("string")
-        plain = F.when(character.rlike(r"\A[A-Za-z0-9._~-]\z"), character).otherwise(F.upper(escape))
+        plain = F.when(character.rlike(_UNRESERVED), character).otherwise(F.upper(escape))
         return F.when(part.rlike(r"^%\p{XDigit}{2}"), F.concat(plain, rest)).otherwise(part)
 
     tidied = F.array_join(F.transform(F.split(url, "(?=%)"), tidy), "")
