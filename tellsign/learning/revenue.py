@@ -2,10 +2,12 @@
 
 A day's value is forecast as the week's number of transactions, from a linear trend, times the
 weekday's share, times the mean amount. Trend and weekdays are learnt from counts, which a few
-outsized amounts cannot bend.
+outsized amounts cannot bend. Every week of the ledger counts, the older ones less.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tellsign.functions.numbers import money, ratio, sum_where
@@ -18,9 +20,13 @@ _PRIOR_PER_WEEKDAY = 5
 
 
 class RevenueForecaster:
-    """Forecasts ``days`` ahead from the last ``weeks`` of daily totals. Reads the ledger once."""
+    """Forecasts ``days`` ahead from all daily totals. Reads the ledger once.
+
+    Args:
+        half_life_weeks: The age at which a week counts half as much as the latest.
+    """
 
-    def __init__(self, transactions: DataFrame, days: int = 28, weeks: int = 26):
+    def __init__(self, transactions: DataFrame, days: int = 28, half_life_weeks: float = 8):
         daily = materialize(
             having(transactions, "timestamp")
             .groupBy("transaction_type", date_of("timestamp").alias("day"))
@@ -29,7 +35,7 @@ class RevenueForecaster:
         self._last_day = scalar(daily.agg(F.max("day")))
         self._daily = having(daily, "transaction_type")
         self._days = days
-        self._weeks = weeks
+        self._half_life_weeks = half_life_weeks
 
     def outlook(self) -> DataFrame:
         """The forecast for the dates after the ledger ends. Its last, partial day is not used."""
@@ -50,34 +56,50 @@ class RevenueForecaster:
         )
 
     def _fit(self, origin: Column) -> DataFrame:
-        """Each type's totals, weekly slope and weekday counts in the whole weeks before a date."""
-        age, weeks, rows = F.datediff(origin, "day"), F.col("weeks"), F.col("rows")
-        # A type has at most one row for each day that the ledger spans.
-        weeks_seen = F.floor(F.max(age).over(Window.partitionBy("transaction_type")) / 7)
-        used = age <= 7 * weeks
-        # Least squares in closed form, which counts the weeks without any row as zeros.
-        weeks_from_middle = (weeks - 1) / 2 - F.floor((age - 1) / 7)
-        slope = ratio(sum_where(used, rows * weeks_from_middle), weeks * (weeks**2 - 1) / 12)
-        by_weekday = [sum_where(used & (F.weekday("day") == day), rows) for day in range(7)]
+        """Each type's weighted totals, trend and weekday counts from the dates before ``origin``.
+
+        The trend is by weighted least squares over every date since the type's first. Dates without
+        a row count as zeros, so the sums that involve no count are taken over the calendar.
+        """
+
+        def week(age: Column) -> Column:
+            return -F.floor((age - 1) / 7)
+
+        def weight(age: Column) -> Column:
+            return F.pow(2, week(age) / self._half_life_weeks)
+
+        def over_calendar(term: Callable[[Column], Column]) -> Column:
+            ages = F.sequence(F.lit(1), "days_seen")
+            return F.aggregate(ages, F.lit(0.0), lambda sum_, age: sum_ + weight(age) * term(age))
+
+        age, middle = F.datediff(origin, "day"), F.col("middle_week")
+        rows = F.col("rows") * weight(age)
+        by_weekday = [sum_where(F.weekday("day") == day, rows) for day in range(7)]
         recent_mean = ratio(sum_where(age <= self._days, "value"), F.lit(self._days))
+        spread = over_calendar(lambda age: (week(age) - middle) ** 2)
         return (
             self._daily.where(age > 0)
-            .withColumn("weeks", F.least(F.greatest(weeks_seen, F.lit(1)), F.lit(self._weeks)))
-            .groupBy("transaction_type", "weeks")
+            .groupBy("transaction_type")
             .agg(
-                sum_where(used, rows).alias("rows"),
-                sum_where(used, "value").alias("value"),
-                slope.alias("slope"),
+                F.max(age).alias("days_seen"),
+                F.sum(rows).alias("rows"),
+                F.sum(rows * week(age)).alias("row_weeks"),
+                F.sum(F.col("value") * weight(age)).alias("value"),
                 F.array(*by_weekday).alias("by_weekday"),
                 recent_mean.alias("naive_value_myr"),
             )
+            .withColumn("days", over_calendar(lambda age: F.lit(1)))
+            .withColumn("middle_week", over_calendar(week) / F.col("days"))
+            .withColumn("slope", ratio(F.col("row_weeks") - middle * F.col("rows"), spread))
         )
 
     def _forecast(self, origin: Column, lead_days: int) -> DataFrame:
         """Forecasts from the dates before ``origin``, beginning ``lead_days`` after it."""
-        offset, weeks, rows = F.col("offset"), F.col("weeks"), F.col("rows")
+        offset, rows = F.col("offset"), F.col("rows")
         day = F.date_add(origin, offset)
-        trend = rows / weeks + F.coalesce("slope", F.lit(0.0)) * (weeks / 2 + (offset + 0.5) / 7)
+        # The latest week is week 0, and its middle lies four days before the origin.
+        weeks_on = (offset + 4) / 7 - F.col("middle_week")
+        trend = 7 * (rows / F.col("days") + F.coalesce("slope", F.lit(0.0)) * weeks_on)
         share = (
             (F.get("by_weekday", F.weekday(day)) + _PRIOR_PER_WEEKDAY)
             / (rows + 7 * _PRIOR_PER_WEEKDAY)
