@@ -19,7 +19,7 @@ from tellsign.operators.joins import lookup, sized
 from tellsign.operators.quantiles import robust_baselines, trailing_baselines
 from tellsign.operators.tables import having, union_all
 from tellsign.rules import InsiderRules
-from tellsign.sources.scratch import materialize
+from tellsign.sources.scratch import materialize, release
 
 
 def approximate_baselines(accesses: DataFrame, accuracy: int = 1000) -> DataFrame:
@@ -56,20 +56,27 @@ def depoisoned_baselines(accesses: DataFrame, rules: InsiderRules = InsiderRules
     passes = []
     for number in count():
         scored = materialize(score_transfers(remaining, transfer_baselines(remaining), rules))
-        passes.append(scored.withColumn("pass", F.lit(number)))
-        if scored.where(outlier).isEmpty():
-            break
-        unsettled = sized(scored.where(outlier).select("employee_id").distinct())
+        release(remaining)
+        outcomes = scored.groupBy("employee_id", "median_bytes", "mad_bytes").agg(
+            F.count_if(~outlier).alias("kept_count"),
+            F.count_if(outlier).alias("removed_count"),
+            sum_where(outlier, SIZE).alias("removed_bytes"),
+        )
+        passes.append(materialize(outcomes.withColumn("pass", F.lit(number))))
+        unsettled = passes[-1].where(F.col("removed_count") > 0).select("employee_id")
         kept = scored.where(~outlier).select(*columns)
-        remaining = sized(lookup(kept, unsettled, ["employee_id"], "left_semi"))
+        remaining = materialize(lookup(kept, unsettled, ["employee_id"], "left_semi"))
+        release(scored)
+        if remaining.isEmpty():
+            break
     return (
         union_all(passes)
         .groupBy("employee_id")
         .agg(
             F.max("pass").alias("rounds"),
-            (F.count_if(F.col("pass") == 0) - F.count_if(outlier)).alias("kept_count"),
-            F.count_if(outlier).alias("removed_count"),
-            sum_where(outlier, SIZE).alias("removed_bytes"),
+            F.min("kept_count").alias("kept_count"),
+            F.sum("removed_count").alias("removed_count"),
+            F.sum("removed_bytes").alias("removed_bytes"),
             F.max_by("median_bytes", "pass").alias("median_bytes"),
             F.max_by("mad_bytes", "pass").alias("mad_bytes"),
         )

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tellsign.operators.joins import Lookups, fits_broadcast, lookup, sized
 from tellsign.operators.tables import record, union_all
-from tellsign.sources.scratch import materialize
+from tellsign.sources.scratch import materialize, release
 
 # Steps of a propagation that share one plan, and with it one shuffle of the edges.
 _STEPS_PER_PLAN = 10
@@ -33,7 +33,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     merges = []
     for salt in count():
         merges.append(materialize(_merge_targets(edges, salt)))
-        edges = materialize(_contract(edges, merges[-1]))
+        former, edges = edges, materialize(_contract(edges, merges[-1]))
+        release(former)
         if edges.isEmpty():
             break
     components = merges.pop()

@@ -158,8 +158,8 @@ def _add_earlier_pieces(
     piece = as_struct([*cuts.keys, PIECE])
     placed = cuts.place(df.where(cuts.is_cut))
     pieces = placed.groupBy(*cuts.keys, PIECE).agg(aggregate(value).alias("_own"))
-    before = Window.partitionBy(*cuts.keys).orderBy(PIECE).rowsBetween(Window.unboundedPreceding, -1)
-    earlier = aggregate(F.col("_own")).over(before)
+    in_order = Window.partitionBy(*cuts.keys).orderBy(PIECE)
+    earlier = aggregate(F.col("_own")).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     # There are at most three pieces for each cut point, and the cut points are bounded.
     offsets = F.broadcast(pieces.select(piece.alias("_of"), earlier.alias("_earlier")))
     return (

@@ -18,7 +18,7 @@ from tellsign.functions.geo import EARTH_RADIUS_KM, cartesian_km, haversine_km
 from tellsign.operators.graphs import connected_components
 from tellsign.operators.joins import lookup, sized
 from tellsign.operators.tables import union_all
-from tellsign.sources.scratch import materialize
+from tellsign.sources.scratch import materialize, release
 
 _AXES = ("x", "y", "z")
 # Neighbouring cubes find each other in blocks of this many cubes along each axis.
@@ -107,17 +107,19 @@ def _box() -> Column:
 
 def _links(points: DataFrame, cubes: DataFrame, grid: _Grid) -> DataFrame:
     """Edges between the ``first_id`` of all cubes that have points within reach of each other."""
-    pairs = _neighbours(cubes, grid)
+    compared = materialize(grid.compare(_neighbours(cubes, grid)))
     links = []
     for depth in count():
-        compared = materialize(grid.compare(pairs))
-        links.append(compared.where("linked").select("source", "target").distinct())
+        links.append(materialize(compared.where("linked").select("source", "target").distinct()))
         open_pairs = lookup(
             compared.where("not linked"), links[-1], ["source", "target"], "left_anti"
         )
         if open_pairs.isEmpty():
+            release(compared)
             return union_all(links)
-        pairs = _subdivide(open_pairs, points, grid, depth)
+        finer = materialize(grid.compare(_subdivide(open_pairs, points, grid, depth)))
+        release(compared)
+        compared = finer
 
 
 def _neighbours(cubes: DataFrame, grid: _Grid) -> DataFrame:

@@ -84,8 +84,9 @@ def trailing_baselines(
     looks_back = F.datediff("as_of", "_day").between(1, days)
 
     def per_wanted_date(rows: DataFrame) -> DataFrame:
+        in_reach = F.filter("_dates", lambda later: F.datediff(later, "_day").between(1, days))
         with_dates = lookup(rows, calendars, keys, "inner")
-        return with_dates.withColumn("as_of", F.explode("_dates")).where(looks_back).drop("_dates")
+        return with_dates.withColumn("as_of", F.explode(in_reach)).drop("_dates")
 
     history = dated.select(*keys, "_day", as_column(value).alias(_VALUE))
     whole, cut = _divide(history, keys, fan_out=days)

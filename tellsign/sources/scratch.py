@@ -5,12 +5,14 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tellsign.sources.files import OwnedFolder
 
 _scope: ContextVar[list[OwnedFolder] | None] = ContextVar("scratch_scope", default=None)
+_folder_of: WeakKeyDictionary[DataFrame, OwnedFolder] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -37,10 +39,7 @@ def output_path(spark: SparkSession, output_dir: str | None, name: str) -> str:
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new shared folder that lasts until the application or the enclosing scope ends."""
-    folder = OwnedFolder(spark, fresh_path(spark, "scratch"))
-    if (made := _scope.get()) is not None:
-        made.append(folder)
-    return folder.path
+    return _new_folder(spark).path
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -49,9 +48,25 @@ def materialize(df: DataFrame) -> DataFrame:
     Like a checkpoint, this cuts the lineage. Unlike one, it lets later steps prune columns and
     gives the planner the true size. The table lasts as long as a :func:`scratch_folder`.
     """
-    path = scratch_folder(df.sparkSession)
-    df.write.mode("append").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    folder = _new_folder(df.sparkSession)
+    df.write.mode("append").parquet(folder.path)
+    stored = df.sparkSession.read.schema(df.schema).parquet(folder.path)
+    _folder_of[stored] = folder
+    return stored
+
+
+def release(stored: DataFrame) -> None:
+    """Remove a :func:`materialize` result that nothing will read again. Other frames are left."""
+    if folder := _folder_of.pop(stored, None):
+        folder.remove()
+
+
+def keep_order(df: DataFrame) -> DataFrame:
+    """Compute a sorted frame once. A checkpoint, unlike a table, keeps its partitions in order."""
+    context = df.sparkSession.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(shared_folder(df.sparkSession))
+    return df.checkpoint()
 
 
 @contextmanager
@@ -65,3 +80,10 @@ def scratch_scope() -> Iterator[None]:
         _scope.reset(token)
         for folder in made:
             folder.remove()
+
+
+def _new_folder(spark: SparkSession) -> OwnedFolder:
+    folder = OwnedFolder(spark, fresh_path(spark, "scratch"))
+    if (made := _scope.get()) is not None:
+        made.append(folder)
+    return folder
