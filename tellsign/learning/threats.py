@@ -12,13 +12,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tellsign.functions.logic import all_present, first_label, holds
+from tellsign.functions.numbers import ratio
 from tellsign.functions.predicates import is_failure, is_success
 from tellsign.functions.times import date_of, wall_clock
 from tellsign.learning import models
 from tellsign.logins.detection import is_entry, measure_hops, previous_login
-from tellsign.operators.joins import Lookups, sized
+from tellsign.operators.groups import with_group_totals
 from tellsign.operators.tables import flag_subset
 from tellsign.rules import LOGIN_VERDICTS, NO_THREAT
+from tellsign.sources.scratch import materialize
 
 # A login is described by the size and failure share of each of these groups that it belongs to.
 _CONTEXTS = {
@@ -31,6 +33,12 @@ _CONTEXTS = {
     "user_agent": ("user_id", "user_agent"),
     "user_country": ("user_id", "country"),
 }
+# Contexts that one shuffle can measure, because each divides the first.
+_FAMILIES = (
+    ("user", "user_day", "user_address", "user_agent", "user_country"),
+    ("address", "address_day"),
+    ("agent",),
+)
 _HOP = ("time_diff_hours", "distance_km", "travel_speed_kmh")
 _OWN = ("failed", "succeeded")
 _GROUP_FIGURES = ("logins", "failure_share")
@@ -42,22 +50,24 @@ _UNKNOWN = -1.0
 
 def login_features(logins: DataFrame) -> DataFrame:
     """``row_id``, ``timestamp`` and the ``FEATURES`` of every login. No verdict is involved."""
-    # Hashes stand in for the contexts, so that no long text travels through the joins.
+    # Hashes stand in for the contexts, so that no long text travels through the shuffles.
     hashes = {
-        f"_{name}": F.when(all_present(*keys), F.xxhash64(*keys))
-        for name, keys in _CONTEXTS.items()
+        name: F.when(all_present(*keys), F.xxhash64(*keys)) for name, keys in _CONTEXTS.items()
     }
     statuses = {"failed": holds(is_failure()), "succeeded": holds(is_success())}
     described = logins.withColumn("day", date_of("timestamp")).withColumns(hashes | statuses)
-    rows = flag_subset(described, is_entry(), lambda entries: measure_hops(previous_login(entries)))
+    hops = flag_subset(described, is_entry(), lambda entries: measure_hops(previous_login(entries)))
+    rows = hops.select("row_id", "timestamp", *_OWN, *_HOP, *_CONTEXTS)
+    counts = {"logins": F.lit(1), "failures": F.col("failed").cast("int")}
+    for family in _FAMILIES:
+        rows = with_group_totals(materialize(rows), family, counts)
+    figures = {name: F.col(name) for name in (*_OWN, *_HOP)}
     for name in _CONTEXTS:
-        groups = described.groupBy(f"_{name}").agg(
-            F.count("*").alias(f"{name}_logins"),
-            (F.count_if("failed") / F.count("*")).alias(f"{name}_failure_share"),
-        )
-        rows = Lookups(rows, [f"_{name}"], keys_from=described).join(sized(groups))
+        size = F.when(F.col(name).isNotNull(), F.col(f"{name}_logins"))
+        figures[f"{name}_logins"] = size
+        figures[f"{name}_failure_share"] = ratio(f"{name}_failures", size)
     features = [
-        F.coalesce(F.col(name).cast("double"), F.lit(_UNKNOWN)).alias(name) for name in FEATURES
+        F.coalesce(figures[name].cast("double"), F.lit(_UNKNOWN)).alias(name) for name in FEATURES
     ]
     return rows.select("row_id", "timestamp", *features)
 
