@@ -4,21 +4,32 @@ import logging
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass, replace
+from dataclasses import asdict, dataclass, replace
+from functools import partial
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tellsign.customers.segments import segment_customers
 from tellsign.insiders.detection import flag_insider_threats
 from tellsign.logins.detection import flag_auth_threats
-from tellsign.operators.tables import label_summary, union_all
-from tellsign.rules import InsiderRules, LoginRules, SegmentRules
+from tellsign.operators.tables import record, union_all
+from tellsign.rules import (
+    ACCESS_VERDICTS,
+    CUSTOMER_SEGMENTS,
+    LOGIN_VERDICTS,
+    InsiderRules,
+    Limits,
+    LoginRules,
+    Rules,
+    SegmentRules,
+)
 from tellsign.sources import files
 from tellsign.sources.csv import csv_scan, csv_sink
-from tellsign.sources.inputs import FILE_ORDER, Inputs
+from tellsign.sources.inputs import FILE_ORDER, Inputs, login_order
+from tellsign.sources.limits import claim_folder
 from tellsign.sources.scratch import scratch_scope
 
 logger = logging.getLogger(__name__)
@@ -34,32 +45,46 @@ class Analysis:
     Attributes:
         tables: The input tables, in the order in which ``analyse`` takes them before the rules.
         output: The name of the folder of labelled rows.
-        label: The column whose values are counted for the summary.
+        subject: The column that says whom a row is about.
+        label: The column whose values, the ``labels``, are counted for the summary.
     """
 
     name: str
     tables: tuple[str, ...]
     analyse: Callable[..., DataFrame]
-    rules: LoginRules | InsiderRules | SegmentRules
+    rules: Rules
     output: str
+    subject: str
     label: str
+    labels: tuple[str, ...]
 
-    def with_limits(self, **limits: float) -> "Analysis":
-        """The same analysis with some limits of its rules changed."""
-        return replace(self, rules=replace(self.rules, **limits))
+    def under(self, limits: Limits) -> "Analysis":
+        """The same analysis with its share of a set of limits."""
+        own = {name: limits.by_name()[name] for name in asdict(self.rules)}
+        return replace(self, rules=replace(self.rules, **own))
 
     def write(self, tables: Mapping[str, DataFrame], output_dir: str) -> DataFrame:
         """Write the labelled rows and their counts as CSV, and return the rows as written."""
         labelled = self.analyse(*[tables[name] for name in self.tables], self.rules)
-        written = csv_sink(labelled, f"{output_dir}/{self.output}")
-        counts = label_summary(written, self.label).select(F.lit(self.name).alias("analysis"), "*")
+        spark, tally = labelled.sparkSession, Observation()
+        counters = [F.count_if(F.col(self.label) == label).alias(label) for label in self.labels]
+        written = csv_sink(labelled.observe(tally, *counters), f"{output_dir}/{self.output}")
+        rows = [
+            record(analysis=self.name, label=label, row_count=count)
+            for label, count in sorted(tally.get.items(), key=lambda one: (-one[1], one[0]))
+        ]
+        counts = spark.range(1).select(F.inline(F.array(*rows))).where(F.col("row_count") > 0)
         _write_summary(counts, output_dir)
+        claim_folder(spark, output_dir, asdict(self.rules), in_use=False)
         return written
 
+    def check_limits(self, spark: SparkSession, output_dir: str) -> None:
+        """Fail if what was written to the folder rests on other limits."""
+        claim_folder(spark, output_dir, asdict(self.rules), in_use=True)
+
 
 def _flag_logins(logins: DataFrame, rules: LoginRules) -> DataFrame:
-    tiebreak = "row_id" if "row_id" in logins.columns else FILE_ORDER
-    return flag_auth_threats(logins, rules, tiebreak=[tiebreak]).drop(FILE_ORDER)
+    return flag_auth_threats(logins, rules, tiebreak=login_order(logins)).drop(FILE_ORDER)
 
 
 def _master_table(transactions: DataFrame, profiles: DataFrame, rules: SegmentRules) -> DataFrame:
@@ -72,7 +97,9 @@ TAKEOVER = Analysis(
     analyse=_flag_logins,
     rules=LoginRules(),
     output="flagged_logins",
+    subject="user_id",
     label="flagged_threat",
+    labels=LOGIN_VERDICTS,
 )
 INSIDER = Analysis(
     name="insider",
@@ -80,7 +107,9 @@ INSIDER = Analysis(
     analyse=flag_insider_threats,
     rules=InsiderRules(),
     output="flagged_accesses",
+    subject="employee_id",
     label="flagged_threat",
+    labels=ACCESS_VERDICTS,
 )
 CUSTOMERS = Analysis(
     name="customers",
@@ -88,7 +117,9 @@ CUSTOMERS = Analysis(
     analyse=_master_table,
     rules=SegmentRules(),
     output="customer_master",
+    subject="account_id",
     label="customer_segment",
+    labels=CUSTOMER_SEGMENTS,
 )
 ANALYSES = (TAKEOVER, INSIDER, CUSTOMERS)
 
@@ -115,21 +146,23 @@ def run_analyses(
     already is not run again, so give each scheduled run an output folder of its own.
     """
     due = unpublished(spark, output_dir, analyses)
+    for analysis in set(analyses) - set(due):
+        analysis.check_limits(spark, f"{output_dir}/{analysis.name}")
     with scratch_scope():
         tables = {name: inputs.load(spark, name) for analysis in due for name in analysis.tables}
-        with ThreadPoolExecutor(len(analyses)) as pool:
-            runs = [
-                pool.submit(
-                    inheritable_thread_target(spark)(_publish), spark, analysis, tables, output_dir
-                )
-                for analysis in due
-            ]
-        for run in runs:
-            run.result()
+        run_side_by_side(spark, [partial(_publish, spark, one, tables, output_dir) for one in due])
     folders = [f"{output_dir}/{analysis.name}" for analysis in analyses]
     return _write_summary(read_summary(spark, *folders), output_dir)
 
 
+def run_side_by_side(spark: SparkSession, steps: Sequence[Callable[[], object]]) -> None:
+    """Run independent steps at once. If one fails, the others still finish first."""
+    with ThreadPoolExecutor(len(steps) or 1) as pool:
+        runs = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    for run in runs:
+        run.result()
+
+
 def unpublished(
     spark: SparkSession, output_dir: str, analyses: Sequence[Analysis] = ANALYSES
 ) -> list[Analysis]:

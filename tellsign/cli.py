@@ -3,21 +3,37 @@
 import inspect
 import logging
 from argparse import ArgumentParser, Namespace
-from collections.abc import Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tellsign.analyses import ANALYSES, Analysis, read_summary, run_analyses, run_analysis
+from tellsign.customers.incremental import CustomerMaster
+from tellsign.ingest.deliveries import Ledger, LoginTable, Roster
+from tellsign.insiders.incremental import AlertBook
+from tellsign.logins.incremental import FlaggedLog
 from tellsign.plans.catalog import JOBS
+from tellsign.rules import Limits
 from tellsign.session import build_session
+from tellsign.sources import files
+from tellsign.sources.csv import csv_sink
 from tellsign.sources.inputs import Inputs
 from tellsign.sources.parquet import write_table
 
 _BY_NAME = {analysis.name: analysis for analysis in ANALYSES}
 # Options of ``run`` that only some jobs take, under the name of the job's parameter.
-_JOB_OPTIONS = ("model_dir", "since", "load", "every")
+_JOB_OPTIONS = ("model_dir", "since", "load", "every", "rebuild")
+# The stores that jobs keep, by the name of their folder, and how to read each as a plain table.
+_STORES = {
+    "roster": lambda spark, path: Roster(spark, path).rows(),
+    "ledger": lambda spark, path: Ledger(spark, path).rows(),
+    "delivered_logins": lambda spark, path: LoginTable(spark, path).rows(),
+    "flagged_log": lambda spark, path: FlaggedLog(spark, path).rows(),
+    "insider_alerts": lambda spark, path: AlertBook(spark, path).alerts(),
+    "customer_totals": lambda spark, path: CustomerMaster(spark, path).accounts(),
+}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -34,38 +50,50 @@ def main(argv: Sequence[str] | None = None) -> None:
             parser.error(f"{args.job} does not take {_flag(name)}")
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("tellsign").setLevel(logging.INFO)
-    action = {"run": _run_job, "all": _run_analyses}.get(args.command, _run_analysis)
+    actions = {"run": _run_job, "all": _run_analyses, "export": _export}
+    action = actions.get(args.command, _run_analysis)
     action(build_session(f"tellsign {args.command}"), args).show(truncate=60)
 
 
 def _run_analysis(spark: SparkSession, args: Namespace) -> DataFrame:
-    run_analysis(spark, _configured(args.command, args), _inputs(args), args.output)
+    run_analysis(spark, _BY_NAME[args.command].under(_limits(args)), _inputs(args), args.output)
     return read_summary(spark, args.output)
 
 
 def _run_analyses(spark: SparkSession, args: Namespace) -> DataFrame:
-    chosen = [_configured(name, args) for name in _BY_NAME if name in args.only]
+    chosen = [one.under(_limits(args)) for one in ANALYSES if one.name in args.only]
     return run_analyses(spark, _inputs(args), args.output, chosen)
 
 
 def _run_job(spark: SparkSession, args: Namespace) -> DataFrame:
     job, options = JOBS[args.job], _given(args, _JOB_OPTIONS)
-    if "output_dir" in inspect.signature(job).parameters:
-        return job(spark, args.input, args.output, **options)
-    return write_table(job(spark, args.input, **options), f"{args.output}/{args.job}")
+    accepted = inspect.signature(job).parameters
+    if "limits" in accepted and _given(args, Limits().by_name()):
+        options["limits"] = _limits(args)
+    if "output_dir" in accepted:
+        result = job(spark, args.input, args.output, **options)
+    else:
+        result = write_table(job(spark, args.input, **options), f"{args.output}/{args.job}")
+    return csv_sink(result, args.csv) if args.csv else result
 
 
-def _configured(name: str, args: Namespace) -> Analysis:
-    analysis = _BY_NAME[name]
-    return analysis.with_limits(**_given(args, list(asdict(analysis.rules))))
+def _export(spark: SparkSession, args: Namespace) -> DataFrame:
+    path = f"{args.input}/{args.store}"
+    if not files.exists(spark, path):
+        raise FileNotFoundError(f"{args.input} has no store {args.store}")
+    return csv_sink(_STORES[args.store](spark, path), args.output)
+
+
+def _limits(args: Namespace) -> Limits:
+    return Limits().changed(**_given(args, Limits().by_name()))
 
 
 def _inputs(args: Namespace) -> Inputs:
     tables = [table for analysis in ANALYSES for table in analysis.tables]
-    return Inputs(args.input, _given(args, tables), multiline=not args.split_files)
+    return Inputs(args.input, _given(args, tables))
 
 
-def _given(args: Namespace, names: Sequence[str]) -> dict:
+def _given(args: Namespace, names: Collection[str]) -> dict:
     return {
         name: value for name, value in vars(args).items() if name in names and value is not None
     }
@@ -96,15 +124,22 @@ def _parser() -> ArgumentParser:
     run.add_argument("--since", type=date.fromisoformat, help="start of the new or held-out period")
     run.add_argument("--load", help="add the input to a stored result under this name")
     run.add_argument("--every", help="keep a stream running with this interval, such as '1 minute'")
+    run.add_argument("--rebuild", nargs="+", type=date.fromisoformat, help="snapshots to redo")
+    run.add_argument("--csv", metavar="PATH", help="also overwrite this folder with the result")
+    _add_limit_options(run, Limits().by_name())
+    export = add_command("export", "write a store's table as CSV; INPUT is its job's output folder")
+    export.add_argument("store", choices=_STORES)
     commands.add_parser("list", help="show all jobs")
     return parser
 
 
 def _add_analysis_options(command: ArgumentParser, analyses: Sequence[Analysis]) -> None:
-    promise = "no CSV value holds a line break, so several tasks may share a large file"
-    command.add_argument("--split-files", action="store_true", help=promise)
     for analysis in analyses:
         for table in analysis.tables:
             command.add_argument(_flag(table), metavar="PATH", help=f"default: INPUT/{table}")
-        for limit, default in asdict(analysis.rules).items():
-            command.add_argument(_flag(limit), type=type(default), help=f"default: {default}")
+        _add_limit_options(command, asdict(analysis.rules))
+
+
+def _add_limit_options(command: ArgumentParser, limits: Mapping[str, float]) -> None:
+    for limit, default in limits.items():
+        command.add_argument(_flag(limit), type=type(default), help=f"default: {default}")

@@ -1,6 +1,7 @@
 """The customer master as it stood at the end of each month."""
 
 from collections.abc import Sequence
+from dataclasses import asdict
 from datetime import date
 
 from pyspark.sql import DataFrame, Window
@@ -21,6 +22,7 @@ from tellsign.operators.quantiles import quantiles
 from tellsign.operators.tables import having
 from tellsign.rules import SegmentRules
 from tellsign.sources import files
+from tellsign.sources.limits import claim_folder
 from tellsign.sources.scratch import materialize
 
 # The segment that an account comes from in its first snapshot.
@@ -71,6 +73,8 @@ class MonthlyHistory:
             batch: Snapshots per write, and so the most that a stop can cost.
         """
         spark = self._months.sparkSession
+        in_use = any(name.startswith("snapshot_date=") for name in files.list_names(spark, path))
+        claim_folder(spark, path, asdict(self._rules), in_use=in_use)
 
         def marker(day: date) -> str:
             return f"{path}/snapshot_date={day}/_SUCCESS"

@@ -15,7 +15,7 @@ from tellsign.rules import SegmentRules
 from tellsign.sources.scratch import materialize
 from tellsign.sources.store import Commit, Store, Table
 
-ACCOUNT_TOTALS = Table("account_totals", TOTAL_FIELDS, ("account_id",))
+ACCOUNT_TOTALS = Table("account_totals", TOTAL_FIELDS, ("account_id",), found_by="account_id")
 SEGMENTS = Table("segments", "account_id string, customer_segment string", ("account_id",))
 
 
@@ -23,7 +23,7 @@ class CustomerMaster:
     """Account totals and segments, stored at ``path``. Past transactions are never read again."""
 
     def __init__(self, spark: SparkSession, path: str, rules: SegmentRules = SegmentRules()):
-        self.store = Store(spark, path, [ACCOUNT_TOTALS, SEGMENTS])
+        self.store = Store(spark, path, [ACCOUNT_TOTALS, SEGMENTS], rules)
         self.rules = rules
 
     def add(self, load: str, transactions: DataFrame, profiles: DataFrame) -> bool:

@@ -103,7 +103,7 @@ def segment_accounts(
 def rfm_metrics(transactions: DataFrame, profiles: DataFrame) -> DataFrame:
     """One row per account of the ledger with its RFM, profile, age and average transaction."""
     accounts = enrich_with_profiles(measure_accounts(transactions), profiles)
-    return accounts.select(*_master_columns(profiles))
+    return accounts.select(*master_columns(profiles))
 
 
 def segment_customers(
@@ -123,9 +123,10 @@ def segment_customers(
     master = segment_accounts(
         measure_accounts(transactions), profiles, rules, approximate=approximate
     )
-    return master if evidence else master.select(*_master_columns(profiles), "customer_segment")
+    return master if evidence else master.select(*master_columns(profiles), "customer_segment")
 
 
-def _master_columns(profiles: DataFrame) -> list[str]:
+def master_columns(profiles: DataFrame) -> list[str]:
+    """The columns of the customer master other than the segment, in order."""
     profile = [name for name in profiles.columns if name != "account_id"]
     return ["account_id", *RFM, *profile, "account_age_days", "avg_transaction_value"]

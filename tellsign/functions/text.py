@@ -68,10 +68,14 @@ def parse_or_fail(text: ColumnOrName, data_type: DataType, name: str) -> Column:
     """Text converted to a type. Unreadable text fails the job, naming the column and the value.
 
     Whole numbers may be written as ``12.0``, as tools without nullable integers export them.
+    Times and dates must be as :func:`try_timestamp` reads them: Spark's cast would take a cut-off
+    date or a bare number for a real one, and drop a zone offset.
     """
     text = as_column(text)
     value = text.try_cast(data_type)
-    if data_type.typeName() in ("integer", "long"):
+    if data_type.typeName() in ("timestamp_ntz", "date"):
+        value = try_timestamp(text).cast(data_type)
+    elif data_type.typeName() in ("integer", "long"):
         value = F.coalesce(value, F.regexp_replace(text, r"\.0*\z", "").try_cast(data_type))
     complaint = F.concat(F.lit(f"unreadable {data_type.simpleString()} in column {name}: "), text)
     return F.when(text.isNotNull(), F.coalesce(value, F.raise_error(complaint).cast(data_type)))

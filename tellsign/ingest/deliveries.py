@@ -2,12 +2,15 @@
 
 import uuid
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tellsign.functions.logic import first_label, holds
+from tellsign.functions.logic import first_label
 from tellsign.ingest.feeds import (
+    ACCESS_FEED,
+    BY_LINE,
     LEDGER_FEED,
     LOGIN_FEED,
     QUARANTINE,
@@ -19,13 +22,14 @@ from tellsign.ingest.feeds import (
     parse_lines,
     record_lines,
 )
-from tellsign.operators.joins import lookup, sized
-from tellsign.operators.tables import union_all
+from tellsign.operators.joins import lookup
+from tellsign.operators.tables import scalar, union_all
 from tellsign.sources.schemas import LOGIN_FIELDS, SCHEMAS
 from tellsign.sources.scratch import materialize
 from tellsign.sources.store import Commit, Store, Table
 
-LOGINS = Table("logins", f"line_id bigint, {LOGIN_FIELDS}")
+LOGINS = Table("logins", f"line_id bigint, {LOGIN_FIELDS}", **BY_LINE)
+ACCESSES = Table("accesses", f"line_id bigint, {SCHEMAS['access_logs']}", **BY_LINE)
 FILE_REPORT = Table(
     "file_report",
     "file_name string, accepted_lines bigint, rejected_lines bigint, last_line_no int",
@@ -35,9 +39,11 @@ CORRECTIONS = Table(
     "corrections",
     f"line_id bigint, {SCHEMAS['transaction_history']}",
     ("transaction_id",),
-    growing=True,
+    found_by="transaction_id",
+)
+EMPLOYEES = Table(
+    "employees", f"line_id bigint, {SCHEMAS['hr_roster']}", ("employee_id",), found_by="employee_id"
 )
-EMPLOYEES = Table("employees", f"line_id bigint, {SCHEMAS['hr_roster']}", ("employee_id",))
 
 _OPENING_LOAD = "opening"
 
@@ -46,40 +52,53 @@ class DuplicateKeyError(ValueError):
     """A table would hold the same key twice, or a row without one."""
 
 
-class LoginTable:
-    """Typed logins, appended from delivered files."""
+class _EventTable:
+    """Typed events, appended from delivered files. A line is known by its ``line_id`` alone."""
+
+    feed: Feed
+    table: Table
 
     def __init__(self, spark: SparkSession, path: str):
-        self.store = Store(spark, path, [LOGINS, QUARANTINE, FILE_REPORT])
+        self.store = Store(spark, path, [self.table, QUARANTINE, FILE_REPORT])
 
-    def load(self, lines: DataFrame) -> None:
-        """Append the lines that lie beyond what has been loaded of each file."""
-        _deliver(self.store, lambda commit: self._append(commit, lines))
+    def load(self, lines: DataFrame, name: str | None = None) -> str:
+        """Store or quarantine each line that has been neither, in whatever order lines come."""
+        return _deliver(self.store, name, lambda commit: self._append(commit, lines))
+
+    def rows(self) -> DataFrame:
+        """The events so far, each with its ``line_id``."""
+        return self.store.read(self.table)
 
     def lines(self) -> DataFrame:
         """What became of every line loaded so far."""
-        return line_outcomes(self.store.read(LOGINS), self.store.read(QUARANTINE), LOGIN_FEED)
+        return line_outcomes(self.rows(), self.store.read(QUARANTINE), self.feed)
 
     def _append(self, commit: Commit, lines: DataFrame) -> None:
-        progress = (
-            commit.before(FILE_REPORT)
-            .groupBy("file_name")
-            .agg(F.max("last_line_no").alias("_loaded"))
-        )
-        placed = lookup(record_lines(lines, LOGIN_FEED), sized(progress), ["file_name"])
-        unseen = placed.where(~holds(F.col("line_no") <= F.col("_loaded")))
-        parsed = materialize(parse_lines(unseen, LOGIN_FEED))
+        unseen = _unseen(commit, record_lines(lines, self.feed), self.table, QUARANTINE)
+        parsed = materialize(parse_lines(unseen, self.feed))
         accepted = F.col("accepted")
         per_file = parsed.groupBy("file_name").agg(
             F.count_if(accepted).alias("accepted_lines"),
             F.count_if(~accepted).alias("rejected_lines"),
             F.max("line_no").alias("last_line_no"),
         )
-        commit.write(LOGINS, parsed.where(accepted))
+        commit.write(self.table, parsed.where(accepted))
         commit.write(QUARANTINE, parsed.where(~accepted))
         commit.write(FILE_REPORT, per_file)
 
 
+class LoginTable(_EventTable):
+    """The delivered logins."""
+
+    feed, table = LOGIN_FEED, LOGINS
+
+
+class AccessTable(_EventTable):
+    """The delivered accesses."""
+
+    feed, table = ACCESS_FEED, ACCESSES
+
+
 class Ledger:
     """The transaction history, and the delivered records that replace or extend it.
 
@@ -99,11 +118,14 @@ class Ledger:
         corrections = self.store.read(CORRECTIONS).drop("line_id")
         return self._history(corrections, "left_anti").unionByName(corrections)
 
+    def load(self, lines: DataFrame, name: str | None = None) -> str:
+        """Merge a delivery by transaction id, and return the name of its load."""
+        return _deliver(self.store, name, partial(_upsert, CORRECTIONS, lines, LEDGER_FEED))
+
     def merge(self, lines: DataFrame) -> DataFrame:
         """Merge a delivery. Returns the ledger, each row ``replaced``, ``inserted`` or ``kept``."""
         earlier = self.store.read(CORRECTIONS)
-        load = _deliver(self.store, lambda commit: _upsert(commit, CORRECTIONS, lines, LEDGER_FEED))
-        delivered = self.store.written_by(load, CORRECTIONS)
+        delivered = self.store.written_by(self.load(lines), CORRECTIONS)
         untouched = [
             self._history(self.store.read(CORRECTIONS), "left_anti"),
             earlier.join(delivered, "transaction_id", "left_anti"),
@@ -143,16 +165,20 @@ class Roster:
         """The roster now."""
         return self.store.read(EMPLOYEES).drop("line_id")
 
-    def upsert(self, lines: DataFrame) -> DataFrame:
-        """Apply a delivery. Returns the roster, each row ``inserted``, ``updated`` or ``kept``."""
+    def load(self, lines: DataFrame, name: str | None = None) -> str:
+        """Apply a delivery by employee id, and return the name of its load."""
 
         def step(commit: Commit) -> None:
-            _upsert(commit, EMPLOYEES, lines, ROSTER_FEED)
+            _upsert(EMPLOYEES, lines, ROSTER_FEED, commit)
             _require_unique(commit.after(EMPLOYEES), "employee_id")
 
+        return _deliver(self.store, name, step)
+
+    def upsert(self, lines: DataFrame) -> DataFrame:
+        """Apply a delivery. Returns the roster, each row ``inserted``, ``updated`` or ``kept``."""
         employee, former = F.struct(*ROSTER_FEED.fields), F.col("_former")
         before = self.rows().select("employee_id", employee.alias("_former"))
-        _deliver(self.store, step)
+        self.load(lines)
         action = first_label(
             [("inserted", former.isNull()), ("updated", former != employee)], "kept"
         )
@@ -160,18 +186,26 @@ class Roster:
         return compared.select(*ROSTER_FEED.fields, action.alias("merge_action"))
 
 
-def _deliver(store: Store, step: Callable[[Commit], object]) -> str:
-    """Deliveries are recognised by their lines, so each attempt gets a load name of its own."""
-    load = f"delivery-{uuid.uuid4().hex}"
+def _deliver(store: Store, name: str | None, step: Callable[[Commit], object]) -> str:
+    """A named delivery is skipped if it is in already. Any other is recognised by its lines."""
+    load = name or f"delivery-{uuid.uuid4().hex}"
     store.apply(load, step)
     return load
 
 
-def _upsert(commit: Commit, table: Table, lines: DataFrame, feed: Feed) -> None:
+def _unseen(commit: Commit, lines: DataFrame, *tables: Table) -> DataFrame:
+    """The lines whose ids are in none of the tables."""
+    near = lines.selectExpr(BY_LINE["found_by"])
+    seen = union_all(commit.before(table, near=near).select("line_id") for table in tables)
+    since = F.col("line_id") >= scalar(lines.agg(F.min("line_id")))
+    return lines.join(seen.where(since), "line_id", "left_anti")
+
+
+def _upsert(table: Table, lines: DataFrame, feed: Feed, commit: Commit) -> None:
     parsed = materialize(parse_lines(lines, feed))
-    rejected = parsed.where(~F.col("accepted"))
-    commit.write(QUARANTINE, rejected.join(commit.before(QUARANTINE), "line_id", "left_anti"))
-    commit.write(table, newer_records(latest_records(parsed, feed), commit.before(table), feed))
+    commit.write(QUARANTINE, _unseen(commit, parsed.where(~F.col("accepted")), QUARANTINE))
+    stored = commit.before(table, near=parsed.select(feed.key))
+    commit.write(table, newer_records(latest_records(parsed, feed), stored, feed))
 
 
 def _require_unique(df: DataFrame, key: str) -> None:

@@ -17,6 +17,7 @@ from tellsign.operators.tables import flag_subset, having
 from tellsign.rules import MIDNIGHT_EXFILTRATION, NO_THREAT, SLOW_LEAK, InsiderRules
 
 SIZE = "bytes_transferred"
+EVIDENCE = ("median_bytes", "mad_bytes", "robust_z_score")
 
 
 def measured_transfers(accesses: DataFrame) -> DataFrame:
@@ -79,24 +80,25 @@ def staff_profiles(roster: DataFrame, baselines: DataFrame) -> DataFrame:
     return sized(roster.join(_for_scoring(baselines), "employee_id", "full"))
 
 
-def judge_accesses(
-    accesses: DataFrame, profiles: DataFrame, rules: InsiderRules = InsiderRules()
-) -> DataFrame:
-    """Add the staff profile, ``hour_of_day``, ``robust_z_score`` and ``flagged_threat``.
-
-    Where both rules match, exfiltration wins.
-    """
-    verdict = first_label(
+def access_verdict(rules: InsiderRules = InsiderRules()) -> Column:
+    """The label of an access that has its shift, hour and score. Exfiltration outranks a leak."""
+    return first_label(
         [
             (MIDNIGHT_EXFILTRATION, _is_exfiltration(rules)),
             (SLOW_LEAK, is_volume_outlier("robust_z_score", SIZE, rules)),
         ],
         NO_THREAT,
     )
+
+
+def judge_accesses(
+    accesses: DataFrame, profiles: DataFrame, rules: InsiderRules = InsiderRules()
+) -> DataFrame:
+    """Add the staff profile, ``hour_of_day``, ``robust_z_score`` and ``flagged_threat``."""
     return (
         enrich_with_roster(accesses, profiles)
         .withColumn("robust_z_score", F.when(is_transfer(), _score()))
-        .withColumn("flagged_threat", verdict)
+        .withColumn("flagged_threat", access_verdict(rules))
     )
 
 
@@ -122,7 +124,7 @@ def flag_insider_threats(
         evidence: Keep the baselines and scores behind the slow-leak verdicts.
     """
     flagged = judge_accesses(accesses, staff_profiles(roster, transfer_baselines(accesses)), rules)
-    return flagged if evidence else flagged.drop("median_bytes", "mad_bytes", "robust_z_score")
+    return flagged if evidence else flagged.drop(*EVIDENCE)
 
 
 def insider_alerts(

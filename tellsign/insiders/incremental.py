@@ -24,21 +24,26 @@ BASELINE_FIELDS = (
 # Accesses have no id and may be exact repeats, so each transfer is given one as it is stored.
 _ID = ("load_number", "serial")
 _TRANSFER_FIELDS = f"load_number int, serial bigint, {SCHEMAS['access_logs']}"
+_EMPLOYEE = "employee_id"
 
-TRANSFERS = Table("transfers", _TRANSFER_FIELDS)
-BASELINES = Table("baselines", BASELINE_FIELDS, ("employee_id",))
-ALERTS = Table("alerts", f"{_TRANSFER_FIELDS}, flagged_threat string", _ID, growing=True)
+TRANSFERS = Table("transfers", _TRANSFER_FIELDS, found_by=_EMPLOYEE)
+BASELINES = Table("baselines", BASELINE_FIELDS, (_EMPLOYEE,))
+ALERTS = Table("alerts", f"{_TRANSFER_FIELDS}, flagged_threat string", _ID, found_by=_EMPLOYEE)
+# The shifts that the stored alerts were judged by.
+SHIFTS = Table(
+    "shifts", "employee_id string, shift_start_hour int, shift_end_hour int", (_EMPLOYEE,)
+)
 
 
 class AlertBook:
     """Transfers, baselines and alerts, stored at ``path``.
 
     An exact median cannot be updated from a summary, so the transfers are kept. A load re-scores
-    only the employees that it names.
+    only the employees for whom it brings a transfer, or whose shift its roster changes.
     """
 
     def __init__(self, spark: SparkSession, path: str, rules: InsiderRules = InsiderRules()):
-        self.store = Store(spark, path, [TRANSFERS, BASELINES, ALERTS])
+        self.store = Store(spark, path, [TRANSFERS, BASELINES, ALERTS, SHIFTS], rules)
         self.rules = rules
 
     def add(self, load: str, accesses: DataFrame, roster: DataFrame) -> bool:
@@ -54,7 +59,7 @@ class AlertBook:
         access = columns_of("access_logs")
         then = self.alerts(load).withColumnRenamed("flagged_threat", "previous_threat")
         previous, current = F.max("previous_threat"), F.max("flagged_threat")
-        was_stored = F.col("load_number") < self.store.loads().index(load)
+        was_stored = F.col("load_number") < self.store.number_of(load)
         action = first_label(
             [("withdrawn", current.isNull()), ("raised", previous.isNull())], "kept"
         )
@@ -72,21 +77,31 @@ class AlertBook:
     def _merge(self, commit: Commit, accesses: DataFrame, roster: DataFrame) -> None:
         ids = {"load_number": F.lit(commit.number), "serial": F.monotonically_increasing_id()}
         added = commit.write(TRANSFERS, measured_transfers(accesses).withColumns(ids))
-        employees = sized(added.select("employee_id").distinct())
+        rescheduled = _store_shifts(commit, roster)
+        employees = materialize(added.select(_EMPLOYEE).union(rescheduled).distinct())
 
         def of_these_employees(rows: DataFrame) -> DataFrame:
-            return lookup(rows, employees, ["employee_id"], "left_semi")
+            return lookup(rows, employees, [_EMPLOYEE], "left_semi")
 
-        history = added.unionByName(sized(commit.before(TRANSFERS, of_these_employees)))
+        earlier = commit.before(TRANSFERS, of_these_employees, near=employees)
+        history = added.unionByName(sized(earlier))
         baselines = commit.write(BASELINES, transfer_baselines(history))
         alerts = materialize(
             raise_alerts(history, staff_profiles(roster, baselines), self.rules).select(
                 *ALERTS.schema.names
             )
         )
-        standing = commit.before(ALERTS, of_these_employees)
+        standing = commit.before(ALERTS, of_these_employees, near=employees)
         commit.write(
             ALERTS,
             alerts.join(standing, [*_ID, "flagged_threat"], "left_anti"),
             removed=standing.join(alerts, list(_ID), "left_anti"),
         )
+
+
+def _store_shifts(commit: Commit, roster: DataFrame) -> DataFrame:
+    """Bring ``SHIFTS`` up to date, and return who joined, left or has other hours now."""
+    former, current = commit.before(SHIFTS), roster.select(*SHIFTS.schema.names)
+    left = former.join(current, _EMPLOYEE, "left_anti")
+    changed = commit.write(SHIFTS, current.subtract(former), removed=left)
+    return changed.union(left).select(_EMPLOYEE)

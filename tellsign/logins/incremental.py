@@ -17,7 +17,7 @@ from tellsign.logins.detection import (
 from tellsign.operators.joins import lookup, sized
 from tellsign.operators.merges import accumulate
 from tellsign.operators.tables import flag_subset, scalar, union_all
-from tellsign.rules import BRUTE_FORCE, LoginRules
+from tellsign.rules import BRUTE_FORCE, FAILED, LoginRules
 from tellsign.sources.schemas import SCHEMAS
 from tellsign.sources.scratch import materialize
 from tellsign.sources.store import Commit, Store, Table
@@ -29,13 +29,21 @@ LAST_ENTRIES = Table(
     "user_id string, entry struct<timestamp: timestamp_ntz, row_id: bigint, "
     "latitude: double, longitude: double>",
     ("user_id",),
+    found_by="user_id",
 )
-FAILURE_TOTALS = Table("failure_totals", "ip_address string, failure_count bigint", ("ip_address",))
+FAILURE_TOTALS = Table(
+    "failure_totals",
+    "ip_address string, failure_count bigint",
+    ("ip_address",),
+    found_by="ip_address",
+)
+# A later load can change the verdict of a failure by its address, and of a success by its user.
 FLAGGED_LOGINS = Table(
     "flagged_logins",
     f"{SCHEMAS['auth_logs']}, {LINK_FIELDS}, flagged_threat string",
     ("row_id",),
-    growing=True,
+    found_by=f"IF(login_status = '{FAILED}', ip_address, user_id)",
+    sorted_by="timestamp",
 )
 
 
@@ -71,12 +79,13 @@ def _stored_neighbours(commit: Commit, linked: Table, arrivals: DataFrame) -> Da
         recent = logins.where(is_success() & (moment >= horizon))
         return lookup(recent, users, ["user_id"], "inner").where(moment >= since)
 
-    later = materialize(commit.before(linked, since_first_arrival))
+    ids = users.select("user_id")
+    later = materialize(commit.before(linked, since_first_arrival, near=ids))
     before_later = later.where(F.col("prev_timestamp") < since).select(
         "user_id", *[F.col(link).alias(name) for link, name in PREVIOUS.items()]
     )
     last_if_earlier = (
-        commit.before(LAST_ENTRIES, lambda entries: entries.join(users, "user_id"))
+        commit.before(LAST_ENTRIES, lambda entries: entries.join(users, "user_id"), near=ids)
         .where(F.col("entry.timestamp") < since)
         .select("user_id", "entry.*")
     )
@@ -88,7 +97,7 @@ class FlaggedLog:
     """The login log with its verdicts, stored at ``path``."""
 
     def __init__(self, spark: SparkSession, path: str, rules: LoginRules = LoginRules()):
-        self.store = Store(spark, path, [FLAGGED_LOGINS, FAILURE_TOTALS, LAST_ENTRIES])
+        self.store = Store(spark, path, [FLAGGED_LOGINS, FAILURE_TOTALS, LAST_ENTRIES], rules)
         self.rules = rules
 
     def add(self, load: str, logins: DataFrame) -> bool:
@@ -141,5 +150,5 @@ class FlaggedLog:
         def their_failures(logins: DataFrame) -> DataFrame:
             return lookup(logins.where(is_failure()), addresses, ["ip_address"], "left_semi")
 
-        exposed = commit.before(FLAGGED_LOGINS, their_failures)
+        exposed = commit.before(FLAGGED_LOGINS, their_failures, near=addresses)
         return exposed.withColumn("flagged_threat", F.lit(BRUTE_FORCE))

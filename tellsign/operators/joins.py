@@ -1,6 +1,5 @@
 """Join events to a table of facts about their key, however large the table or hot the key."""
 
-import re
 from collections.abc import Sequence
 from functools import cached_property
 
@@ -10,18 +9,16 @@ from pyspark.sql.types import LongType
 
 from tellsign.functions.logic import holds
 from tellsign.operators.slices import cut_groups, literal_array
+from tellsign.session import byte_setting
 from tellsign.sources.scratch import materialize
 
 _SALT = "_salt"
 _WAYS = "_ways"
-_BYTE_SIZE = re.compile(r"\s*(-?\d+)\s*([kmgtp]?)b?\s*", re.IGNORECASE)
 
 
 def fits_broadcast(df: DataFrame) -> bool:
     """Whether Spark sizes a frame within the session's ``autoBroadcastJoinThreshold``."""
-    setting = df.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    number, unit = _BYTE_SIZE.fullmatch(setting).groups()
-    limit = int(number) * 1024 ** ("bkmgtp".index(unit.lower() or "b"))
+    limit = byte_setting(df.sparkSession, "spark.sql.autoBroadcastJoinThreshold")
     return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
 
 

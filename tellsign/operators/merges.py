@@ -19,5 +19,9 @@ def accumulate(commit: Commit, table: Table, news: DataFrame, *combined: Column)
         news = sized(news)
     key = F.struct(*table.keys)
     touched = news.select(key.alias("_touched"))
-    stored = commit.before(table, lambda rows: rows.join(touched, key == F.col("_touched"), "semi"))
+    stored = commit.before(
+        table,
+        lambda rows: rows.join(touched, key == F.col("_touched"), "semi"),
+        near=news.selectExpr(table.found_by),
+    )
     return commit.write(table, union_all([stored, news]).groupBy(*table.keys).agg(*combined))

@@ -1,8 +1,9 @@
-"""Jobs that stage the Parquet input tables as CSV and run the three analyses on those files."""
+"""Jobs that run whole analyses. Most first stage the Parquet input tables as CSV."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tellsign.analyses import (
+    ANALYSES,
     CUSTOMERS,
     INSIDER,
     TAKEOVER,
@@ -11,39 +12,78 @@ from tellsign.analyses import (
     run_analysis,
     unpublished,
 )
-from tellsign.sources.inputs import stage_as_csv
+from tellsign.refresh import DeliveryCycle
+from tellsign.rollout import roll_out
+from tellsign.rules import Limits
+from tellsign.sources.inputs import Inputs, stage_as_csv
+from tellsign.sources.parquet import read_table
 from tellsign.sources.scratch import output_path, scratch_scope
 
+# The change that is rolled out if no other is named.
+PROPOSED_LIMITS = Limits().changed(
+    max_failures=20,
+    max_kmh=900.0,
+    massive_bytes=2_000_000_000,
+    max_z=3.0,
+    min_bytes=50_000_000,
+    top_quantile=0.9,
+    recent_days=21,
+    risk_days=45,
+    churn_days=120,
+    new_days=30,
+)
+
 
 def account_takeover_job(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, limits: Limits = Limits()
 ) -> DataFrame:
     """Label every login as brute force, impossible travel or harmless, from CSV to CSV."""
-    return _run_staged(spark, TAKEOVER, data_dir, output_dir)
+    return _run_staged(spark, TAKEOVER.under(limits), data_dir, output_dir)
 
 
 def insider_threat_job(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, limits: Limits = Limits()
 ) -> DataFrame:
     """Label every access as off-shift exfiltration, slow leak or harmless, from CSV to CSV."""
-    return _run_staged(spark, INSIDER, data_dir, output_dir)
+    return _run_staged(spark, INSIDER.under(limits), data_dir, output_dir)
 
 
 def customer_segment_job(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, limits: Limits = Limits()
 ) -> DataFrame:
     """Build the customer master with recency, frequency, value and segment, from CSV to CSV."""
-    return _run_staged(spark, CUSTOMERS, data_dir, output_dir)
+    return _run_staged(spark, CUSTOMERS.under(limits), data_dir, output_dir)
 
 
 def all_analyses_run(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, limits: Limits = Limits()
 ) -> DataFrame:
     """Publish whichever of the three analyses the output folder lacks, and summarise all."""
     folder = output_path(spark, output_dir, "analyses")
     needed = [table for analysis in unpublished(spark, folder) for table in analysis.tables]
+    analyses = [analysis.under(limits) for analysis in ANALYSES]
     with scratch_scope():
-        return run_analyses(spark, stage_as_csv(spark, data_dir, needed), folder)
+        return run_analyses(spark, stage_as_csv(spark, data_dir, needed), folder, analyses)
+
+
+def delivery_refresh_run(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, limits: Limits = Limits()
+) -> DataFrame:
+    """Load the delivered feeds, export the tables, rerun the analyses and show what changed."""
+    tables = [table for analysis in ANALYSES for table in analysis.tables]
+    opening = {table: read_table(spark, data_dir, table) for table in tables}
+    cycle = DeliveryCycle(spark, output_path(spark, output_dir, "deliveries"), opening)
+    return cycle.refresh(read_table(spark, data_dir, "csv_lines"), limits)
+
+
+def rule_change_rollout(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    limits: Limits = PROPOSED_LIMITS,
+) -> DataFrame:
+    """Write analyses, dashboards and watchlist under new limits, and count the changed labels."""
+    return roll_out(spark, Inputs(data_dir), output_path(spark, output_dir, "rollout"), limits)
 
 
 def _run_staged(

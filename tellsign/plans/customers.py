@@ -1,9 +1,13 @@
 """Jobs on the ledger and the customer profiles."""
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tellsign.customers import history, retention, value
+from tellsign.customers import audits, history, retention, value
 from tellsign.customers.segments import measure_accounts, segment_customers
+from tellsign.rules import Limits
 from tellsign.sources.parquet import read_table, read_tables, write_table
 from tellsign.sources.scratch import output_path
 
@@ -31,10 +35,13 @@ def transaction_amount_outliers(spark: SparkSession, data_dir: str) -> DataFrame
     return value.amount_outliers(read_table(spark, data_dir, _LEDGER))
 
 
-def approx_customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_customer_segments(
+    spark: SparkSession, data_dir: str, limits: Limits = Limits()
+) -> DataFrame:
     """Every account's segment under an approximate top-spender cutoff."""
     ledger, profiles = read_tables(spark, data_dir, *_CUSTOMERS)
-    return segment_customers(ledger, profiles, approximate=True, evidence=True).select(
+    master = segment_customers(ledger, profiles, limits.segments, approximate=True, evidence=True)
+    return master.select(
         "account_id",
         "recency_days",
         "account_age_days",
@@ -45,25 +52,30 @@ def approx_customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def segment_revenue_dashboard(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, limits: Limits = Limits()
 ) -> DataFrame:
     """Write accounts and value by segment, city and acquisition channel, with all subtotals."""
-    master = segment_customers(*read_tables(spark, data_dir, *_CUSTOMERS), evidence=True)
+    ledger, profiles = read_tables(spark, data_dir, *_CUSTOMERS)
+    master = segment_customers(ledger, profiles, limits.segments, evidence=True)
     path = output_path(spark, output_dir, "segment_revenue_dashboard")
     return write_table(value.revenue_dashboard(master), path)
 
 
 def monthly_segment_history(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    rebuild: Sequence[date] = (),
+    limits: Limits = Limits(),
 ) -> DataFrame:
-    """Write the customer master as of each month's end, for the months that are still missing."""
-    months = history.MonthlyHistory(*read_tables(spark, data_dir, *_CUSTOMERS))
-    return months.backfill(output_path(spark, output_dir, "segment_history"))
+    """Write the customer master as of each month's end, for missing months and any to rebuild."""
+    months = history.MonthlyHistory(*read_tables(spark, data_dir, *_CUSTOMERS), limits.segments)
+    return months.backfill(output_path(spark, output_dir, "segment_history"), rebuild)
 
 
-def segment_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+def segment_transitions(spark: SparkSession, data_dir: str, limits: Limits = Limits()) -> DataFrame:
     """How customers move between segments from month to month."""
-    months = history.MonthlyHistory(*read_tables(spark, data_dir, *_CUSTOMERS))
+    months = history.MonthlyHistory(*read_tables(spark, data_dir, *_CUSTOMERS), limits.segments)
     return history.segment_transitions(months.snapshots())
 
 
@@ -72,12 +84,26 @@ def cohort_retention_value(spark: SparkSession, data_dir: str) -> DataFrame:
     return retention.cohort_retention(*read_tables(spark, data_dir, *_CUSTOMERS))
 
 
-def churn_survival_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+def churn_survival_curve(
+    spark: SparkSession, data_dir: str, limits: Limits = Limits()
+) -> DataFrame:
     """How long each channel's customers stay, allowing for those who are still active."""
     ledger, profiles = read_tables(spark, data_dir, *_CUSTOMERS)
-    return retention.survival_curve(measure_accounts(ledger), profiles)
+    return retention.survival_curve(measure_accounts(ledger), profiles, limits.segments)
 
 
-def overdue_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+def overdue_accounts(spark: SparkSession, data_dir: str, limits: Limits = Limits()) -> DataFrame:
     """Accounts not yet churned that have been silent far longer than their usual rhythm."""
-    return retention.overdue_accounts(read_table(spark, data_dir, _LEDGER))
+    return retention.overdue_accounts(read_table(spark, data_dir, _LEDGER), limits.segments)
+
+
+def duplicate_transaction_impact(
+    spark: SparkSession, data_dir: str, limits: Limits = Limits()
+) -> DataFrame:
+    """How much repeated transaction ids inflate each account, and if its segment hangs on it."""
+    return audits.duplicate_impact(*read_tables(spark, data_dir, *_CUSTOMERS), limits.segments)
+
+
+def monthly_revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's change in value by new, returning, growing, shrinking and lapsed accounts."""
+    return audits.revenue_bridge(read_table(spark, data_dir, _LEDGER))

@@ -130,3 +130,40 @@ FROM (
 GROUP BY account_id
 HAVING active_days >= 5 AND silent_days > 3 * median_gap_days AND silent_days < 90
 """
+
+_CLEAN_LEDGER = f"""(
+    SELECT transaction_id, account_id, max(timestamp) AS timestamp,
+        max({sql.CENTS})::DOUBLE AS amount_myr
+    FROM transaction_history WHERE transaction_id IS NOT NULL GROUP BY ALL
+    UNION ALL SELECT transaction_id, account_id, timestamp, amount_myr
+    FROM transaction_history WHERE transaction_id IS NULL)"""
+
+DUPLICATE_TRANSACTION_IMPACT = f"""
+SELECT account_id, a.frequency_count, c.frequency_count AS clean_frequency_count,
+    a.frequency_count - c.frequency_count AS extra_rows,
+    a.lifetime_value_myr, c.lifetime_value_myr AS clean_value_myr,
+    (a.exact_value - c.exact_value)::DOUBLE AS extra_value_myr,
+    a.customer_segment, c.customer_segment AS clean_segment,
+    a.customer_segment <> c.customer_segment AS segment_changed
+FROM {sql.accounts()} a JOIN {sql.accounts(_CLEAN_LEDGER)} c USING (account_id)
+"""
+
+MONTHLY_REVENUE_BRIDGE = f"""
+WITH active AS (
+    SELECT account_id, date_trunc('month', timestamp)::DATE AS month_start,
+        sum({sql.CENTS}) AS value
+    FROM transaction_history WHERE account_id IS NOT NULL AND timestamp IS NOT NULL GROUP BY ALL),
+earlier AS (
+    SELECT account_id, (month_start + INTERVAL 1 MONTH)::DATE AS month_start, value AS former
+    FROM active),
+moves AS (
+    SELECT month_start, coalesce(former, 0) AS before, coalesce(value, 0) AS after,
+        CASE WHEN value IS NULL THEN 'lapsed'
+            WHEN month_start = min(month_start) OVER (PARTITION BY account_id) THEN 'new'
+            WHEN former IS NULL THEN 'returned' WHEN value > former THEN 'grown'
+            WHEN value < former THEN 'shrunk' ELSE 'level' END AS movement
+    FROM active FULL JOIN earlier USING (account_id, month_start))
+SELECT month_start, movement, count(*) AS accounts, sum(before)::DOUBLE AS previous_value_myr,
+    sum(after)::DOUBLE AS value_myr, sum(after - before)::DOUBLE AS change_myr
+FROM moves WHERE month_start <= (SELECT max(month_start) FROM active) GROUP BY ALL
+"""

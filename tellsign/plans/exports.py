@@ -8,7 +8,7 @@ from tellsign.logins.reports import sort_user_timeline
 from tellsign.operators.tables import union_all
 from tellsign.sources import csv
 from tellsign.sources.parquet import read_table, read_tables, with_row_origin
-from tellsign.sources.scratch import output_path
+from tellsign.sources.scratch import keep_order, output_path
 
 
 def label_holdout_export(
@@ -18,10 +18,11 @@ def label_holdout_export(
     logins, verdicts = read_tables(spark, data_dir, "auth_logs", "login_labels")
     folder = output_path(spark, output_dir, "label_holdout")
     copies = csv.label_holdout_export(
-        logins.join(verdicts, "row_id", "left"),
+        logins,
         ["threat_type"],
         f"{folder}/raw",
         f"{folder}/labelled",
+        attach_labels=lambda rows: rows.join(verdicts, "row_id", "left"),
     )
     return union_all(
         rows.select(F.lit(name).alias("copy_name"), "*") for name, rows in copies.items()
@@ -32,7 +33,7 @@ def user_timeline_export(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Write the login log sorted by user and time, so that each account reads as a story."""
-    timeline = sort_user_timeline(read_table(spark, data_dir, "auth_logs"))
+    timeline = keep_order(sort_user_timeline(read_table(spark, data_dir, "auth_logs")))
     csv.csv_sink(timeline, output_path(spark, output_dir, "user_timeline"))
     return timeline
 
@@ -42,6 +43,6 @@ def chronological_ledger_export(
 ) -> DataFrame:
     """Write the whole ledger in time order, late rows included."""
     ledger = with_row_origin(read_table(spark, data_dir, "transaction_history"), "origin")
-    ordered = sort_chronological(ledger, tiebreak=["origin"])
+    ordered = keep_order(sort_chronological(ledger, tiebreak=["origin"]))
     csv.csv_sink(ordered, output_path(spark, output_dir, "chronological_ledger"))
     return ordered

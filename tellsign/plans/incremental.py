@@ -14,6 +14,7 @@ from tellsign.customers.incremental import CustomerMaster
 from tellsign.functions.times import wall_clock
 from tellsign.insiders.incremental import AlertBook
 from tellsign.logins.incremental import FlaggedLog
+from tellsign.rules import Limits
 from tellsign.sources.parquet import read_tables
 from tellsign.sources.scratch import output_path
 
@@ -26,9 +27,10 @@ def incremental_login_flags(
     output_dir: str | None = None,
     since: date = NEW_PERIOD,
     load: str | None = None,
+    limits: Limits = Limits(),
 ) -> DataFrame:
     """Add a period of logins to the flagged log, relabelling older rows whose verdict changes."""
-    log = FlaggedLog(spark, output_path(spark, output_dir, "flagged_log"))
+    log = FlaggedLog(spark, output_path(spark, output_dir, "flagged_log"), limits.logins)
     return _add(log, read_tables(spark, data_dir, "auth_logs"), since, load)
 
 
@@ -38,9 +40,10 @@ def incremental_insider_flags(
     output_dir: str | None = None,
     since: date = NEW_PERIOD,
     load: str | None = None,
+    limits: Limits = Limits(),
 ) -> DataFrame:
     """Add a period of accesses, raising and withdrawing older alerts as the baselines move."""
-    book = AlertBook(spark, output_path(spark, output_dir, "insider_alerts"))
+    book = AlertBook(spark, output_path(spark, output_dir, "insider_alerts"), limits.insiders)
     return _add(book, read_tables(spark, data_dir, "access_logs", "hr_roster"), since, load)
 
 
@@ -50,9 +53,11 @@ def incremental_segment_merge(
     output_dir: str | None = None,
     since: date = NEW_PERIOD,
     load: str | None = None,
+    limits: Limits = Limits(),
 ) -> DataFrame:
     """Fold a period of transactions into the customer master, and report whose segment changed."""
-    master = CustomerMaster(spark, output_path(spark, output_dir, "customer_totals"))
+    folder = output_path(spark, output_dir, "customer_totals")
+    master = CustomerMaster(spark, folder, limits.segments)
     tables = read_tables(spark, data_dir, "transaction_history", "customer_profiles")
     return _add(master, tables, since, load)
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tellsign.ingest.deliveries import Ledger, LoginTable, Roster
+from tellsign.ingest.lateness import lateness_profile
 from tellsign.ingest.quality import CHECKED_TABLES, quality_report
 from tellsign.sources.parquet import read_table, write_table
 from tellsign.sources.scratch import output_path
@@ -16,6 +17,11 @@ def input_quality_report(
     return write_table(quality_report(tables), output_path(spark, output_dir, "input_quality"))
 
 
+def feed_lateness_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late and how far out of order each feed arrives, for choosing when state may expire."""
+    return lateness_profile(read_table(spark, data_dir, "feed_receipts"))
+
+
 def login_csv_ingest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -71,3 +71,25 @@ SELECT *, 'updated' FROM changed SEMI JOIN hr_roster USING (employee_id)
 UNION ALL
 SELECT *, 'inserted' FROM changed ANTI JOIN hr_roster USING (employee_id)
 """
+
+FEED_LATENESS_PROFILE = """
+WITH measured AS (
+    SELECT feed, epoch_us(received_at) - epoch_us(event_time) AS delay,
+        greatest(0, epoch_us(max(event_time) OVER earlier) - epoch_us(event_time)) AS lag
+    FROM feed_receipts WHERE event_time <= received_at
+    WINDOW earlier AS (PARTITION BY feed ORDER BY epoch_us(received_at)
+        RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)),
+feeds AS (
+    SELECT feed, coalesce(n, 0) AS measured_rows, receipts - measured_rows AS skipped_rows,
+        delays, lags, unnest([500, 900, 990, 999, 1000]) AS permille
+    FROM (SELECT feed, count(*) AS receipts FROM feed_receipts GROUP BY ALL)
+    LEFT JOIN (
+        SELECT feed, count(*) AS n, list_sort(list(delay)) AS delays, list_sort(list(lag)) AS lags
+        FROM measured GROUP BY ALL) USING (feed))
+SELECT feed, permille, measured_rows, skipped_rows, delays[place] / 1e6 AS delay_seconds,
+    horizon / 1e6 AS horizon_seconds,
+    (SELECT count(*) FROM measured WHERE measured.feed = f.feed AND lag > horizon) AS rows_beyond
+FROM (
+    SELECT *, (measured_rows * permille + 999) // 1000 AS place, lags[place] AS horizon
+    FROM feeds) f
+"""

@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tellsign.insiders import access, baselines, detection, reports
+from tellsign.insiders import access, baselines, detection, drills, reports
+from tellsign.rules import Limits
 from tellsign.sources.parquet import read_table, read_tables, write_table
 from tellsign.sources.scratch import output_path
 
@@ -22,35 +23,50 @@ def approx_transfer_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
     return baselines.approximate_baselines(read_table(spark, data_dir, "access_logs"))
 
 
-def depoisoned_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
+def depoisoned_baselines(
+    spark: SparkSession, data_dir: str, limits: Limits = Limits()
+) -> DataFrame:
     """Each employee's baseline after outliers have been removed until none is left."""
-    return baselines.depoisoned_baselines(read_table(spark, data_dir, "access_logs"))
+    accesses = read_table(spark, data_dir, "access_logs")
+    return baselines.depoisoned_baselines(accesses, limits.insiders)
 
 
-def transfer_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def transfer_scores(spark: SparkSession, data_dir: str, limits: Limits = Limits()) -> DataFrame:
     """Every transfer with its employee's baseline and its robust z-score."""
     transfers = detection.measured_transfers(read_table(spark, data_dir, "access_logs"))
-    return detection.score_transfers(transfers, detection.transfer_baselines(transfers))
+    usual = detection.transfer_baselines(transfers)
+    return detection.score_transfers(transfers, usual, limits.insiders)
 
 
-def classic_versus_robust_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+def classic_versus_robust_outliers(
+    spark: SparkSession, data_dir: str, limits: Limits = Limits()
+) -> DataFrame:
     """Large transfers that the mean-based or the median-based score flags, side by side."""
-    return baselines.classic_versus_robust(read_table(spark, data_dir, "access_logs"))
+    accesses = read_table(spark, data_dir, "access_logs")
+    return baselines.classic_versus_robust(accesses, limits.insiders)
 
 
-def peer_baseline_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+def peer_baseline_outliers(
+    spark: SparkSession, data_dir: str, limits: Limits = Limits()
+) -> DataFrame:
     """Transfers that stand out among colleagues in the same role."""
-    return baselines.peer_outliers(*read_tables(spark, data_dir, *_STAFF))
+    return baselines.peer_outliers(*read_tables(spark, data_dir, *_STAFF), limits.insiders)
 
 
-def trailing_baseline_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+def trailing_baseline_outliers(
+    spark: SparkSession, data_dir: str, limits: Limits = Limits()
+) -> DataFrame:
     """Transfers that stand out from the employee's previous 90 days."""
-    return baselines.trailing_outliers(read_table(spark, data_dir, "access_logs"))
+    accesses = read_table(spark, data_dir, "access_logs")
+    return baselines.trailing_outliers(accesses, limits.insiders)
 
 
-def cumulative_leak_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+def cumulative_leak_windows(
+    spark: SparkSession, data_dir: str, limits: Limits = Limits()
+) -> DataFrame:
     """Weeks in which an employee's small transfers add up to a massive volume."""
-    return baselines.cumulative_leaks(read_table(spark, data_dir, "access_logs"))
+    accesses = read_table(spark, data_dir, "access_logs")
+    return baselines.cumulative_leaks(accesses, limits.insiders)
 
 
 def out_of_scope_access(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,10 +74,12 @@ def out_of_scope_access(spark: SparkSession, data_dir: str) -> DataFrame:
     return access.out_of_scope_access(*read_tables(spark, data_dir, *_STAFF, "department_scope"))
 
 
-def contextual_exfiltration(spark: SparkSession, data_dir: str) -> DataFrame:
+def contextual_exfiltration(
+    spark: SparkSession, data_dir: str, limits: Limits = Limits()
+) -> DataFrame:
     """Massive transfers outside working hours or departmental scope."""
     return access.contextual_exfiltration(
-        *read_tables(spark, data_dir, *_STAFF, "department_scope")
+        *read_tables(spark, data_dir, *_STAFF, "department_scope"), limits.insiders
     )
 
 
@@ -70,23 +88,26 @@ def roster_log_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return access.reconcile_roster(*read_tables(spark, data_dir, *_STAFF))
 
 
-def insider_cases(spark: SparkSession, data_dir: str) -> DataFrame:
+def insider_cases(spark: SparkSession, data_dir: str, limits: Limits = Limits()) -> DataFrame:
     """Each employee's flagged transfers, bundled into investigation cases."""
-    return reports.investigation_cases(
-        detection.insider_alerts(*read_tables(spark, data_dir, *_STAFF))
-    )
+    alerts = detection.insider_alerts(*read_tables(spark, data_dir, *_STAFF), limits.insiders)
+    return reports.investigation_cases(alerts)
 
 
-def employee_risk_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+def employee_risk_ranking(
+    spark: SparkSession, data_dir: str, limits: Limits = Limits()
+) -> DataFrame:
     """The ten employees of each department who moved the most flagged data."""
-    return reports.risk_ranking(detection.insider_alerts(*read_tables(spark, data_dir, *_STAFF)))
+    alerts = detection.insider_alerts(*read_tables(spark, data_dir, *_STAFF), limits.insiders)
+    return reports.risk_ranking(alerts)
 
 
 def insider_threat_dashboard(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, limits: Limits = Limits()
 ) -> DataFrame:
     """Write activity, threats and data at risk by department, system and month, with subtotals."""
-    flagged = detection.flag_insider_threats(*read_tables(spark, data_dir, *_STAFF))
+    accesses, roster = read_tables(spark, data_dir, *_STAFF)
+    flagged = detection.flag_insider_threats(accesses, roster, limits.insiders)
     path = output_path(spark, output_dir, "insider_threat_dashboard")
     return write_table(reports.threat_dashboard(flagged), path)
 
@@ -96,6 +117,13 @@ def insider_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.threshold_sweep(read_table(spark, data_dir, "access_logs"))
 
 
+def insider_drill_coverage(
+    spark: SparkSession, data_dir: str, limits: Limits = Limits()
+) -> DataFrame:
+    """Whether the rules would catch a night export or a slow leak by each employee."""
+    return drills.drill_coverage(*read_tables(spark, data_dir, *_STAFF), limits.insiders)
+
+
 def approx_traffic_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate size percentiles per system and action."""
     return reports.size_percentiles(read_table(spark, data_dir, "access_logs"))

@@ -151,3 +151,21 @@ FROM (
 LEFT JOIN {sql.SCORED_TRANSFERS} ON z > max_z AND bytes_transferred > min_bytes
 GROUP BY max_z, min_bytes
 """
+
+INSIDER_DRILL_COVERAGE = f"""
+WITH thefts (scenario, added, size) AS (
+    VALUES ('midnight', 5, 2500000000), ('slow_leak', 20, 850000000)),
+played AS (
+    SELECT employee_id, scenario, bytes_transferred FROM {sql.transfers()}, thefts
+    UNION ALL SELECT employee_id, scenario, size FROM hr_roster, thefts, range(20) r (place)
+    WHERE place < added)
+SELECT employee_id, scenario, department, risk_tier, n - added AS real_transfers,
+    centre AS median_bytes, safe_mad AS guarded_mad_bytes,
+    0.6745e0 * (size - centre) / safe_mad AS robust_z_score,
+    CASE WHEN size > 1e9 AND (2 < shift_start_hour OR 2 >= shift_end_hour)
+            THEN 'Midnight Exfiltration'
+        WHEN robust_z_score > 3.5 THEN 'Volume Anomaly (Slow Leak)' ELSE 'None' END
+        AS flagged_threat
+FROM {sql.baselines("played", "employee_id, scenario")}
+JOIN hr_roster USING (employee_id) JOIN thefts USING (scenario)
+"""

@@ -3,24 +3,27 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tellsign.logins import detection, evaluation, failures, geoip, habits, networks, reports
+from tellsign.logins.sprays import spray_waves
+from tellsign.operators.tables import union_all
+from tellsign.rules import Limits
 from tellsign.sources.parquet import read_table, read_tables, write_table
 from tellsign.sources.scratch import output_path
 
 
 def ip_failure_watchlist(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, limits: Limits = Limits()
 ) -> DataFrame:
     """Failures, successes and targets per address. Writes the suspicious ones as a watchlist."""
-    evidence = failures.failure_evidence(read_table(spark, data_dir, "auth_logs"))
+    evidence = failures.failure_evidence(read_table(spark, data_dir, "auth_logs"), limits.logins)
     folder = output_path(spark, output_dir, "ip_failures")
     stored = write_table(evidence, f"{folder}/evidence")
     write_table(stored.where("suspicious"), f"{folder}/watchlist")
     return stored
 
 
-def login_hops(spark: SparkSession, data_dir: str) -> DataFrame:
+def login_hops(spark: SparkSession, data_dir: str, limits: Limits = Limits()) -> DataFrame:
     """Distance, time and speed between each user's consecutive successful logins."""
-    return detection.login_hops(read_table(spark, data_dir, "auth_logs")).select(
+    return detection.login_hops(read_table(spark, data_dir, "auth_logs"), limits.logins).select(
         "row_id",
         "user_id",
         "timestamp",
@@ -33,25 +36,38 @@ def login_hops(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def rolling_brute_force(spark: SparkSession, data_dir: str) -> DataFrame:
+def rolling_brute_force(spark: SparkSession, data_dir: str, limits: Limits = Limits()) -> DataFrame:
     """Every failure with its address's failures of the last five minutes."""
-    counted = failures.rolling_failures(read_table(spark, data_dir, "auth_logs"))
+    counted = failures.rolling_failures(read_table(spark, data_dir, "auth_logs"), limits.logins)
     return counted.withColumnRenamed("recent_failures", "failures_5m")
 
 
-def failure_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+def failure_bursts(spark: SparkSession, data_dir: str, limits: Limits = Limits()) -> DataFrame:
     """One case per brute-force or credential-stuffing run."""
-    return failures.failure_bursts(read_table(spark, data_dir, "auth_logs"))
+    return failures.failure_bursts(read_table(spark, data_dir, "auth_logs"), limits.logins)
 
 
-def distributed_attack_targets(spark: SparkSession, data_dir: str) -> DataFrame:
+def distributed_attack_targets(
+    spark: SparkSession, data_dir: str, limits: Limits = Limits()
+) -> DataFrame:
     """Accounts attacked from many addresses on one day, which a per-address limit misses."""
-    return failures.distributed_attack_targets(read_table(spark, data_dir, "auth_logs"))
+    logins = read_table(spark, data_dir, "auth_logs")
+    return failures.distributed_attack_targets(logins, limits.logins)
 
 
-def success_after_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+def success_after_failures(
+    spark: SparkSession, data_dir: str, limits: Limits = Limits()
+) -> DataFrame:
     """Likely takeovers: successes that directly follow a run of failures."""
-    return failures.success_after_failures(read_table(spark, data_dir, "auth_logs"))
+    return failures.success_after_failures(read_table(spark, data_dir, "auth_logs"), limits.logins)
+
+
+def password_spray_waves(
+    spark: SparkSession, data_dir: str, limits: Limits = Limits()
+) -> DataFrame:
+    """Waves in which many addresses each try a few accounts once, at either entrance."""
+    entrances = read_tables(spark, data_dir, "auth_logs", "portal_logins")
+    return spray_waves(union_all(entrances), limits.logins)
 
 
 def geoip_enrichment(
@@ -65,10 +81,12 @@ def geoip_enrichment(
     return stored.select("row_id", "ip_address", *geoip.GEO_COLUMNS)
 
 
-def geoip_impossible_travel(spark: SparkSession, data_dir: str) -> DataFrame:
+def geoip_impossible_travel(
+    spark: SparkSession, data_dir: str, limits: Limits = Limits()
+) -> DataFrame:
     """Impossible travel between locations looked up from addresses."""
     return geoip.impossible_travel_by_address(
-        *read_tables(spark, data_dir, "auth_logs", "geoip_blocks")
+        *read_tables(spark, data_dir, "auth_logs", "geoip_blocks"), limits.logins
     )
 
 
@@ -77,9 +95,11 @@ def unfamiliar_logins(spark: SparkSession, data_dir: str) -> DataFrame:
     return habits.unfamiliar_logins(read_table(spark, data_dir, "auth_logs"))
 
 
-def travel_alert_context(spark: SparkSession, data_dir: str) -> DataFrame:
+def travel_alert_context(
+    spark: SparkSession, data_dir: str, limits: Limits = Limits()
+) -> DataFrame:
     """Each impossible-travel alert with the account's activity before and after it."""
-    return habits.travel_alert_context(read_table(spark, data_dir, "auth_logs"))
+    return habits.travel_alert_context(read_table(spark, data_dir, "auth_logs"), limits.logins)
 
 
 def user_location_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,10 +108,10 @@ def user_location_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def login_threat_dashboard(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, limits: Limits = Limits()
 ) -> DataFrame:
     """Write traffic, threats and affected users by day and country, with subtotals."""
-    flagged = detection.flag_auth_threats(read_table(spark, data_dir, "auth_logs"))
+    flagged = detection.flag_auth_threats(read_table(spark, data_dir, "auth_logs"), limits.logins)
     path = output_path(spark, output_dir, "login_threat_dashboard")
     return write_table(reports.threat_dashboard(flagged), path)
 
@@ -106,9 +126,10 @@ def approx_heavy_failure_sources(spark: SparkSession, data_dir: str) -> DataFram
     return reports.heavy_failure_sources(read_table(spark, data_dir, "auth_logs"))
 
 
-def login_rule_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+def login_rule_backtest(spark: SparkSession, data_dir: str, limits: Limits = Limits()) -> DataFrame:
     """Precision and recall of the login rules against analysts' verdicts."""
-    return evaluation.backtest(*read_tables(spark, data_dir, "auth_logs", "login_labels"))
+    logins, verdicts = read_tables(spark, data_dir, "auth_logs", "login_labels")
+    return evaluation.backtest(logins, verdicts, limits.logins)
 
 
 def login_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,9 +145,10 @@ def drill_log_append(
     return write_table(combined, output_path(spark, output_dir, "logins_with_drills"))
 
 
-def drill_detection(spark: SparkSession, data_dir: str) -> DataFrame:
+def drill_detection(spark: SparkSession, data_dir: str, limits: Limits = Limits()) -> DataFrame:
     """Which drills the rules catch when they are mixed into the real log."""
-    return evaluation.drill_results(*read_tables(spark, data_dir, "auth_logs", "drill_logins"))
+    logins, drills = read_tables(spark, data_dir, "auth_logs", "drill_logins")
+    return evaluation.drill_results(logins, drills, limits.logins)
 
 
 def botnet_components(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,11 +156,13 @@ def botnet_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return networks.botnet_campaigns(read_table(spark, data_dir, "auth_logs"))
 
 
-def compromise_spread(spark: SparkSession, data_dir: str) -> DataFrame:
+def compromise_spread(spark: SparkSession, data_dir: str, limits: Limits = Limits()) -> DataFrame:
     """How far each account is from one that was entered from a brute-force address."""
-    return networks.compromise_spread(read_table(spark, data_dir, "auth_logs"))
+    return networks.compromise_spread(read_table(spark, data_dir, "auth_logs"), limits.logins)
 
 
-def login_risk_propagation(spark: SparkSession, data_dir: str) -> DataFrame:
+def login_risk_propagation(
+    spark: SparkSession, data_dir: str, limits: Limits = Limits()
+) -> DataFrame:
     """Users and addresses, scored by their association with brute-force addresses."""
-    return networks.risk_scores(read_table(spark, data_dir, "auth_logs"))
+    return networks.risk_scores(read_table(spark, data_dir, "auth_logs"), limits.logins)

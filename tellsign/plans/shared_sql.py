@@ -23,13 +23,13 @@ def days_between(start: str, end: str) -> str:
     return f"floor(({micros}) / 86400e6)::BIGINT"
 
 
-def as_read_from_csv(table: str) -> str:
-    """An input table with empty text turned into null."""
+def as_read_from_csv(table: str, rows: str | None = None) -> str:
+    """An input table, or other rows with its columns, with empty text turned into null."""
     fields = [field.split() for field in SCHEMAS[table].split(",")]
     blanked = ", ".join(
         f"nullif({name}, '') AS {name}" for name, kind in fields if kind == "string"
     )
-    return f"(SELECT * REPLACE ({blanked}) FROM {table})"
+    return f"(SELECT * REPLACE ({blanked}) FROM {rows or table})"
 
 
 def hops(logins: str = "auth_logs", tiebreak: str = "row_id") -> str:

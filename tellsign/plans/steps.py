@@ -6,14 +6,14 @@ what a join attached, which figure a rule saw, and whether it matched.
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampNTZType
 
 from tellsign.customers import segments
 from tellsign.customers.value import sort_chronological
 from tellsign.functions import predicates
 from tellsign.functions.robust import guard_mad
-from tellsign.functions.text import split_fields, try_timestamp
+from tellsign.functions.text import parse_or_fail
 from tellsign.functions.times import add_days
-from tellsign.ingest.feeds import LOGIN_FEED, record_lines
 from tellsign.insiders import detection as insiders
 from tellsign.logins import detection as logins
 from tellsign.logins.evaluation import append_drills
@@ -21,13 +21,14 @@ from tellsign.logins.reports import sort_user_timeline
 from tellsign.operators.joins import lookup, sized
 from tellsign.operators.quantiles import quantiles
 from tellsign.operators.tables import flag_subset, label_summary
-from tellsign.rules import SegmentRules
+from tellsign.rules import Limits
 from tellsign.sources.csv import csv_scan, csv_sink
-from tellsign.sources.parquet import read_table, read_tables, with_row_origin
+from tellsign.sources.parquet import read_table, read_tables, table_path, with_row_origin
 from tellsign.sources.scratch import output_path
 
 _STAFF = ("access_logs", "hr_roster")
 _CUSTOMERS = ("transaction_history", "customer_profiles")
+_STANDING = ("lifetime_value_myr", "cutoff_myr", "recency_days")
 
 
 # Files
@@ -47,11 +48,11 @@ def rescanned_accesses(
     return csv_scan(spark, path, accesses.schema)
 
 
-def delivered_login_times(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The first field of each delivered login line, and the timestamp that it is read as."""
-    lines = record_lines(read_table(spark, data_dir, "csv_lines"), LOGIN_FEED)
-    texts = lines.select("line_id", F.get(split_fields("line_text"), 0).alias("text"))
-    return texts.withColumn("timestamp", try_timestamp("text"))
+def login_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each login's time as text and as the analyses read that text. Unreadable text fails."""
+    log = spark.read.parquet(table_path(data_dir, "auth_logs"))
+    texts = log.select("row_id", F.col("timestamp").cast("string").alias("text"))
+    return texts.withColumn("timestamp", parse_or_fail("text", TimestampNTZType(), "timestamp"))
 
 
 # Account takeover
@@ -67,15 +68,17 @@ def failures_per_ip(spark: SparkSession, data_dir: str) -> DataFrame:
     return logins.failures_per_ip(_logins(spark, data_dir))
 
 
-def suspicious_ips(spark: SparkSession, data_dir: str) -> DataFrame:
+def suspicious_ips(spark: SparkSession, data_dir: str, limits: Limits = Limits()) -> DataFrame:
     """The addresses over the failure limit."""
-    return logins.suspicious_ips(_logins(spark, data_dir))
+    return logins.suspicious_ips(_logins(spark, data_dir), limits.logins)
 
 
-def logins_marked_suspicious(spark: SparkSession, data_dir: str) -> DataFrame:
+def logins_marked_suspicious(
+    spark: SparkSession, data_dir: str, limits: Limits = Limits()
+) -> DataFrame:
     """Whether each login, of any status, comes from a suspicious address."""
     log = _logins(spark, data_dir).select("row_id", "ip_address", "login_status")
-    return logins.mark_suspicious_ips(log, logins.suspicious_ips(log))
+    return logins.mark_suspicious_ips(log, logins.suspicious_ips(log, limits.logins))
 
 
 def previous_logins(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,29 +101,29 @@ def hop_speeds(spark: SparkSession, data_dir: str) -> DataFrame:
     return _hops(spark, data_dir, "distance_km", "time_diff_hours", "travel_speed_kmh")
 
 
-def speed_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+def speed_verdicts(spark: SparkSession, data_dir: str, limits: Limits = Limits()) -> DataFrame:
     """Whether each hop's speed is impossible."""
-    return _hops(spark, data_dir, "travel_speed_kmh", "impossible")
+    return _hops(spark, data_dir, "travel_speed_kmh", "impossible", limits=limits)
 
 
-def brute_force_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+def brute_force_flags(spark: SparkSession, data_dir: str, limits: Limits = Limits()) -> DataFrame:
     """The log under the brute-force rule alone."""
-    return logins.detect_brute_force(_logins(spark, data_dir))
+    return logins.detect_brute_force(_logins(spark, data_dir), limits.logins)
 
 
-def travel_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+def travel_flags(spark: SparkSession, data_dir: str, limits: Limits = Limits()) -> DataFrame:
     """The log under the travel rule alone."""
-    return logins.detect_impossible_travel(_logins(spark, data_dir))
+    return logins.detect_impossible_travel(_logins(spark, data_dir), limits.logins)
 
 
-def flagged_logins(spark: SparkSession, data_dir: str) -> DataFrame:
+def flagged_logins(spark: SparkSession, data_dir: str, limits: Limits = Limits()) -> DataFrame:
     """The log under both login rules."""
-    return logins.flag_auth_threats(_logins(spark, data_dir))
+    return logins.flag_auth_threats(_logins(spark, data_dir), limits.logins)
 
 
-def login_label_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def login_label_counts(spark: SparkSession, data_dir: str, limits: Limits = Limits()) -> DataFrame:
     """Logins per verdict, the most common first."""
-    return label_summary(flagged_logins(spark, data_dir), "flagged_threat")
+    return label_summary(flagged_logins(spark, data_dir, limits), "flagged_threat")
 
 
 def user_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -158,9 +161,9 @@ def shift_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return enriched_accesses(spark, data_dir).select("timestamp", "employee_id", *hours, verdict)
 
 
-def size_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+def size_verdicts(spark: SparkSession, data_dir: str, limits: Limits = Limits()) -> DataFrame:
     """Whether each access is a massive transfer."""
-    verdict = predicates.is_massive_transfer("action", insiders.SIZE)
+    verdict = predicates.is_massive_transfer("action", insiders.SIZE, limits.insiders)
     return _accesses(spark, data_dir).withColumn("massive", verdict)
 
 
@@ -199,9 +202,9 @@ def size_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return _scores(spark, data_dir, "median_bytes", "mad_bytes", "robust_z_score")
 
 
-def outlier_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+def outlier_verdicts(spark: SparkSession, data_dir: str, limits: Limits = Limits()) -> DataFrame:
     """Whether each transfer is a volume outlier."""
-    return _scores(spark, data_dir, "robust_z_score", "is_outlier")
+    return _scores(spark, data_dir, "robust_z_score", "is_outlier", limits=limits)
 
 
 def accesses_with_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -215,19 +218,20 @@ def accesses_with_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select(*accesses.columns, "robust_z_score")
 
 
-def exfiltration_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+def exfiltration_flags(spark: SparkSession, data_dir: str, limits: Limits = Limits()) -> DataFrame:
     """The access log under the off-hours rule alone."""
-    return insiders.detect_offhours_exfiltration(*read_tables(spark, data_dir, *_STAFF))
+    accesses, roster = read_tables(spark, data_dir, *_STAFF)
+    return insiders.detect_offhours_exfiltration(accesses, roster, limits.insiders)
 
 
-def slow_leak_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+def slow_leak_flags(spark: SparkSession, data_dir: str, limits: Limits = Limits()) -> DataFrame:
     """The access log under the slow-leak rule alone."""
-    return insiders.detect_slow_leak(_accesses(spark, data_dir))
+    return insiders.detect_slow_leak(_accesses(spark, data_dir), limits.insiders)
 
 
-def flagged_accesses(spark: SparkSession, data_dir: str) -> DataFrame:
+def flagged_accesses(spark: SparkSession, data_dir: str, limits: Limits = Limits()) -> DataFrame:
     """The access log under both insider rules."""
-    return insiders.flag_insider_threats(*read_tables(spark, data_dir, *_STAFF))
+    return insiders.flag_insider_threats(*read_tables(spark, data_dir, *_STAFF), limits.insiders)
 
 
 # Customer segments
@@ -270,9 +274,9 @@ def account_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
     return _accounts(spark, data_dir, *segments.RFM)
 
 
-def churn_deadlines(spark: SparkSession, data_dir: str) -> DataFrame:
+def churn_deadlines(spark: SparkSession, data_dir: str, limits: Limits = Limits()) -> DataFrame:
     """The moment from which each account counts as churned if it stays silent."""
-    deadline = add_days("last_transaction", SegmentRules().churn_days + 1).alias("churns_at")
+    deadline = add_days("last_transaction", limits.segments.churn_days + 1).alias("churns_at")
     return _accounts(spark, data_dir, "last_transaction", deadline)
 
 
@@ -291,48 +295,51 @@ def account_ages(spark: SparkSession, data_dir: str) -> DataFrame:
     return rfm_metrics(spark, data_dir).select("account_id", "onboarding_date", "account_age_days")
 
 
-def top_spender_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_spender_cutoff(spark: SparkSession, data_dir: str, limits: Limits = Limits()) -> DataFrame:
     """The lifetime value above which an account is a top spender."""
     accounts = segments.measure_accounts(_ledger(spark, data_dir))
-    return segments.value_cutoff(accounts, SegmentRules().top_quantile)
+    return segments.value_cutoff(accounts, limits.segments.top_quantile)
 
 
-def accounts_with_yardsticks(spark: SparkSession, data_dir: str) -> DataFrame:
+def accounts_with_yardsticks(
+    spark: SparkSession, data_dir: str, limits: Limits = Limits()
+) -> DataFrame:
     """Each account with the two table-wide figures that it is judged by."""
-    return _standing(spark, data_dir, "lifetime_value_myr", "analysis_date", "cutoff_myr")
+    return _standing(spark, data_dir, limits, "lifetime_value_myr", "analysis_date", "cutoff_myr")
 
 
-def champion_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+def champion_verdicts(spark: SparkSession, data_dir: str, limits: Limits = Limits()) -> DataFrame:
     """Whether each account meets the champion rule, even if another rule outranks it."""
-    verdict = predicates.is_champion("lifetime_value_myr", "cutoff_myr", "recency_days")
-    return _standing(spark, data_dir, verdict.alias("champion"))
+    verdict = predicates.is_champion(*_STANDING, limits.segments)
+    return _standing(spark, data_dir, limits, verdict.alias("champion"))
 
 
-def at_risk_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+def at_risk_verdicts(spark: SparkSession, data_dir: str, limits: Limits = Limits()) -> DataFrame:
     """Whether each account is a top spender at risk."""
-    verdict = predicates.is_at_risk_vip("lifetime_value_myr", "cutoff_myr", "recency_days")
-    return _standing(spark, data_dir, verdict.alias("at_risk_vip"))
+    verdict = predicates.is_at_risk_vip(*_STANDING, limits.segments)
+    return _standing(spark, data_dir, limits, verdict.alias("at_risk_vip"))
 
 
-def churn_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+def churn_verdicts(spark: SparkSession, data_dir: str, limits: Limits = Limits()) -> DataFrame:
     """Whether each account has churned."""
-    return _accounts(spark, data_dir, predicates.is_churned("recency_days").alias("churned"))
+    verdict = predicates.is_churned("recency_days", limits.segments)
+    return _accounts(spark, data_dir, verdict.alias("churned"))
 
 
-def newcomer_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+def newcomer_verdicts(spark: SparkSession, data_dir: str, limits: Limits = Limits()) -> DataFrame:
     """Whether each account is new and active."""
-    verdict = predicates.is_new_active("account_age_days", "recency_days")
+    verdict = predicates.is_new_active("account_age_days", "recency_days", limits.segments)
     return rfm_metrics(spark, data_dir).select("account_id", verdict.alias("new_active"))
 
 
-def segment_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+def segment_labels(spark: SparkSession, data_dir: str, limits: Limits = Limits()) -> DataFrame:
     """The segment that wins among the rules that each account meets."""
-    return _standing(spark, data_dir, "customer_segment")
+    return _standing(spark, data_dir, limits, "customer_segment")
 
 
-def customer_master(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_master(spark: SparkSession, data_dir: str, limits: Limits = Limits()) -> DataFrame:
     """Each account's figures, profile and segment."""
-    return segments.segment_customers(*read_tables(spark, data_dir, *_CUSTOMERS))
+    return segments.segment_customers(*read_tables(spark, data_dir, *_CUSTOMERS), limits.segments)
 
 
 def _logins(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -347,13 +354,17 @@ def _ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "transaction_history")
 
 
-def _hops(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    return logins.login_hops(_logins(spark, data_dir)).select("row_id", *columns)
+def _hops(
+    spark: SparkSession, data_dir: str, *columns: str, limits: Limits = Limits()
+) -> DataFrame:
+    return logins.login_hops(_logins(spark, data_dir), limits.logins).select("row_id", *columns)
 
 
-def _scores(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+def _scores(
+    spark: SparkSession, data_dir: str, *columns: str, limits: Limits = Limits()
+) -> DataFrame:
     sizes = insiders.measured_transfers(_accesses(spark, data_dir))
-    scored = insiders.score_transfers(sizes, insiders.transfer_baselines(sizes))
+    scored = insiders.score_transfers(sizes, insiders.transfer_baselines(sizes), limits.insiders)
     return scored.select("timestamp", "employee_id", insiders.SIZE, *columns)
 
 
@@ -361,6 +372,9 @@ def _accounts(spark: SparkSession, data_dir: str, *columns: Column | str) -> Dat
     return segments.measure_accounts(_ledger(spark, data_dir)).select("account_id", *columns)
 
 
-def _standing(spark: SparkSession, data_dir: str, *columns: Column | str) -> DataFrame:
-    master = segments.segment_customers(*read_tables(spark, data_dir, *_CUSTOMERS), evidence=True)
+def _standing(
+    spark: SparkSession, data_dir: str, limits: Limits, *columns: Column | str
+) -> DataFrame:
+    ledger, profiles = read_tables(spark, data_dir, *_CUSTOMERS)
+    master = segments.segment_customers(ledger, profiles, limits.segments, evidence=True)
     return master.select("account_id", *columns)

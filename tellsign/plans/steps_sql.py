@@ -32,12 +32,7 @@ def _of_accounts(columns: str) -> str:
 
 EXPORTED_LEDGER = f"SELECT * FROM {sql.as_read_from_csv('transaction_history')}"
 RESCANNED_ACCESSES = f"SELECT * FROM {sql.as_read_from_csv('access_logs')}"
-DELIVERED_LOGIN_TIMES = f"""
-SELECT *, {sql.parsed_value("text", "timestamp_ntz")} AS timestamp FROM (
-    SELECT line_id, {sql.field_text("first_field")} AS text FROM (
-        SELECT line_id, regexp_extract(line_text || ',', '^({sql.FIELD}),', 1) AS first_field
-        FROM csv_lines WHERE feed = 'logins' AND line_no > 1))
-"""
+LOGIN_TIMES = "SELECT row_id, timestamp::VARCHAR AS text, timestamp FROM auth_logs"
 
 FAILED_LOGINS = "SELECT * FROM auth_logs WHERE login_status = 'Failed'"
 FAILURES_PER_IP = f"SELECT ip_address, count(*) AS failure_count FROM {sql.FAILURES} GROUP BY ALL"

@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from tellsign.functions.times import wall_clock
 from tellsign.insiders.detection import transfer_baselines
+from tellsign.rules import Limits
 from tellsign.sources import files
-from tellsign.sources.parquet import read_tables, table_path, write_table
-from tellsign.sources.replay import replay_table, stream_folder
+from tellsign.sources.parquet import read_tables, write_table
+from tellsign.sources.replay import arrival_folder, replay_table, stream_folder
 from tellsign.sources.scratch import output_path
 from tellsign.streaming.customers import LiveAccounts
 from tellsign.streaming.insiders import AccessIngest, DataLossAlerts, WorkingSessions
@@ -40,37 +41,57 @@ def stream_login_dedup(
 
 
 def stream_ip_failure_counts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    every: str | None = None,
+    limits: Limits = Limits(),
 ) -> DataFrame:
     """Keep a watchlist of the addresses whose failed logins have passed the limit."""
-    job = FailureWatchlist(spark, output_path(spark, output_dir, "live_watchlist"))
+    folder = output_path(spark, output_dir, "live_watchlist")
+    job = FailureWatchlist(spark, folder, limits.logins)
     _feed(job, data_dir, "auth_logs", every)
     return job.addresses()
 
 
 def stream_brute_force_windows(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    every: str | None = None,
+    limits: Limits = Limits(),
 ) -> DataFrame:
     """Alert on addresses that pass the failure limit within a sliding five-minute window."""
-    job = BruteForceWindows(spark, output_path(spark, output_dir, "live_brute_force"))
+    folder = output_path(spark, output_dir, "live_brute_force")
+    job = BruteForceWindows(spark, folder, limits.logins)
     _feed(job, data_dir, "auth_logs", every)
     return job.alerts()
 
 
 def stream_impossible_travel(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    every: str | None = None,
+    limits: Limits = Limits(),
 ) -> DataFrame:
     """Alert on impossible travel, correcting the alerts when late logins arrive."""
-    job = TravelAlerts(spark, output_path(spark, output_dir, "live_travel"))
+    folder = output_path(spark, output_dir, "live_travel")
+    job = TravelAlerts(spark, folder, limits.logins)
     _feed(job, data_dir, "auth_logs", every)
     return job.alerts()
 
 
 def stream_breach_alerts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    every: str | None = None,
+    limits: Limits = Limits(),
 ) -> DataFrame:
     """List accounts to reset: those entered from an address that had passed the failure limit."""
-    job = BreachAlerts(spark, output_path(spark, output_dir, "live_breaches"))
+    folder = output_path(spark, output_dir, "live_breaches")
+    job = BreachAlerts(spark, folder, limits.logins)
     _feed(job, data_dir, "auth_logs", every)
     return job.alerts()
 
@@ -90,6 +111,7 @@ def stream_insider_alerts(
     output_dir: str | None = None,
     every: str | None = None,
     since: date = BASELINE_END,
+    limits: Limits = Limits(),
 ) -> DataFrame:
     """Check each arriving transfer against the shifts and the baselines from before ``since``."""
     accesses, roster = read_tables(spark, data_dir, "access_logs", "hr_roster")
@@ -98,16 +120,21 @@ def stream_insider_alerts(
     if not files.exists(spark, f"{baseline_path}/_SUCCESS"):
         history = accesses.where(F.col("timestamp") < wall_clock(since))
         write_table(transfer_baselines(history), baseline_path)
-    job = DataLossAlerts(spark, folder, roster, spark.read.parquet(baseline_path))
+    job = DataLossAlerts(spark, folder, roster, spark.read.parquet(baseline_path), limits.insiders)
     _feed(job, data_dir, "access_logs", every)
     return job.alerts()
 
 
 def stream_access_sessions(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    every: str | None = None,
+    limits: Limits = Limits(),
 ) -> DataFrame:
     """Follow employees' working sessions and the data moved in each."""
-    job = WorkingSessions(spark, output_path(spark, output_dir, "live_sessions"))
+    folder = output_path(spark, output_dir, "live_sessions")
+    job = WorkingSessions(spark, folder, limits.insiders)
     _feed(job, data_dir, "access_logs", every)
     return job.sessions()
 
@@ -125,11 +152,6 @@ def _feed(job: StreamJob, data_dir: str, table: str, every: str | None) -> None:
     spark, landing_dir = job.store.spark, f"{job.store.path}/landing"
     if every is None:
         job.catch_up(replay_table(spark, data_dir, table, landing_dir))
-    elif files.exists(spark, landing_dir):
-        raise ValueError(
-            f"{job.store.path} was fed from a copy of {table}; going live would count it twice"
-        )
     else:
-        job.start(
-            stream_folder(spark, table_path(data_dir, table), table), every
-        ).awaitTermination()
+        folder = arrival_folder(spark, data_dir, table, landing_dir)
+        job.start(stream_folder(spark, folder, table), every).awaitTermination()

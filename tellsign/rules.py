@@ -1,6 +1,6 @@
 """The vocabulary of the inputs and verdicts, and the default limits of every rule."""
 
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass, fields, replace
 from datetime import timedelta
 
 # Input values that the rules react to. Matching is exact, case and spaces included.
@@ -16,6 +16,7 @@ IMPOSSIBLE_TRAVEL = "Impossible Travel"
 MIDNIGHT_EXFILTRATION = "Midnight Exfiltration"
 SLOW_LEAK = "Volume Anomaly (Slow Leak)"
 LOGIN_VERDICTS = (NO_THREAT, BRUTE_FORCE, IMPOSSIBLE_TRAVEL)
+ACCESS_VERDICTS = (NO_THREAT, MIDNIGHT_EXFILTRATION, SLOW_LEAK)
 
 # Segments written to the customer_segment column, highest priority first.
 CHURNED = "Churned"
@@ -23,6 +24,7 @@ AT_RISK_VIP = "At-Risk VIP"
 NEW_ACTIVE = "New Active"
 CHAMPION = "Champion"
 STANDARD = "Standard"
+CUSTOMER_SEGMENTS = (CHURNED, AT_RISK_VIP, NEW_ACTIVE, CHAMPION, STANDARD)
 
 # How close together failed logins must be to count as one attack.
 ATTACK_WINDOW = timedelta(minutes=5)
@@ -73,3 +75,29 @@ class SegmentRules:
     risk_days: int = 30
     churn_days: int = 90
     new_days: int = 60
+
+
+Rules = LoginRules | InsiderRules | SegmentRules
+
+
+@dataclass(frozen=True)
+class Limits:
+    """The limits of all rules as one set, which every job that applies a rule takes."""
+
+    logins: LoginRules = LoginRules()
+    insiders: InsiderRules = InsiderRules()
+    segments: SegmentRules = SegmentRules()
+
+    def by_name(self) -> dict[str, float]:
+        """Every limit under its own name, such as ``max_failures``."""
+        return {name: value for rules in asdict(self).values() for name, value in rules.items()}
+
+    def changed(self, **limits: float) -> "Limits":
+        """The same set with the named limits changed."""
+        if unknown := limits.keys() - self.by_name().keys():
+            raise TypeError(f"there is no limit named {', '.join(sorted(unknown))}")
+
+        def updated(rules: Rules) -> Rules:
+            return replace(rules, **{name: limits[name] for name in limits.keys() & asdict(rules)})
+
+        return Limits(*[updated(getattr(self, group.name)) for group in fields(self)])

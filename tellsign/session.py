@@ -1,5 +1,6 @@
 """A Spark session suited to the jobs. The library works in any session and never changes one."""
 
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -16,9 +17,17 @@ SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_BYTE_SIZE = re.compile(r"\s*(-?\d+)\s*([kmgtp]?)b?\s*", re.IGNORECASE)
+
 
 def build_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Cluster size and memory are left to ``spark-submit``."""
     return (
         SparkSession.builder.appName(name).config(map=SETTINGS | dict(settings or {})).getOrCreate()
     )
+
+
+def byte_setting(spark: SparkSession, name: str) -> int:
+    """A session setting such as ``128m`` as a number of bytes."""
+    number, unit = _BYTE_SIZE.fullmatch(spark.conf.get(name)).groups()
+    return int(number) * 1024 ** ("bkmgtp".index(unit.lower() or "b"))

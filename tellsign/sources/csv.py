@@ -1,18 +1,21 @@
 """CSV files with a header. Every value survives a round trip; only empty text becomes null."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tellsign.functions.text import parse_or_fail
+from tellsign.operators.tables import union_all
+from tellsign.sources.csv_splits import PLACE, classify_files, place_in_files, whole_records
 from tellsign.sources.schemas import SchemaError
 
 # RFC 4180 quoting: a quote is escaped by doubling it, and a backslash is plain text.
 _DIALECT = {"header": True, "escape": '"'}
 _READING = _DIALECT | {"enforceSchema": False, "mode": "FAILFAST"}
 _WRITING = _DIALECT | {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-# A file with quoted line breaks cannot be split, so none may outgrow a task.
+# Splitting a file with quoted line breaks costs a shuffle, so none should outgrow a task.
 _MAX_ROWS_PER_FILE = 2_000_000
 
 
@@ -32,26 +35,26 @@ def csv_scan(
     schema: StructType | None = None,
     *,
     optional: Sequence[str] = (),
-    multiline: bool = True,
+    order_column: str | None = None,
 ) -> DataFrame:
     """Read a CSV file or folder, matching columns to the schema by name.
 
     A missing column fails at once; an unreadable value or a file with another header fails the
-    job that reads it. Columns beyond the schema are kept as text. Without a schema, types are
-    inferred in an extra pass.
+    job that reads it. Columns beyond the schema are kept as text. Values may hold line breaks, and
+    large files are shared between tasks all the same. Without a schema, types are inferred in an
+    extra pass, and each file is read by one task.
 
     Args:
         optional: Columns of the schema that the files may lack.
-        multiline: Whether values may hold line breaks. Each file is then read by one task, so
-            turn this off to have very large files split.
+        order_column: The name for an added column that sorts the rows as they lie in the files.
     """
-    reader = spark.read.options(**_READING, multiLine=multiline)
     if schema is None:
-        return reader.csv(path, inferSchema=True)
-    text = reader.csv(path)
-    if missing := [name for name in schema.names if name not in (*text.columns, *optional)]:
+        return _reader(spark).csv(path, inferSchema=True)
+    names = _reader(spark).csv(path).columns
+    if missing := [name for name in schema.names if name not in (*names, *optional)]:
         raise SchemaError(f"{path} lacks the columns {', '.join(missing)}")
-    return _typed(text, schema)
+    rows = _typed(_scan_text(spark, path, names), schema)
+    return rows.withColumnRenamed(PLACE, order_column) if order_column else rows.drop(PLACE)
 
 
 def csv_sink(df: DataFrame, path: str, rows_per_file: int = _MAX_ROWS_PER_FILE) -> DataFrame:
@@ -62,19 +65,61 @@ def csv_sink(df: DataFrame, path: str, rows_per_file: int = _MAX_ROWS_PER_FILE)
     text = df.select([df[f"`{name}`"].cast("string") for name in df.columns])
     writer = text.write.option("maxRecordsPerFile", min(rows_per_file, _MAX_ROWS_PER_FILE))
     writer.options(**_WRITING).mode("overwrite").csv(path)
-    reader = df.sparkSession.read.options(**_READING, multiLine=True)
-    return _typed(reader.schema(text.schema).csv(path), df.schema)
+    return _typed(_reader(df.sparkSession).csv(path, text.schema), df.schema)
+
+
+def as_through_csv(df: DataFrame) -> DataFrame:
+    """What a round trip through CSV would make of a frame: its empty texts are null."""
+    texts = [name for name, kind in df.dtypes if kind == "string"]
+    return df.withColumns({name: F.nullif(df[f"`{name}`"], F.lit("")) for name in texts})
 
 
 def label_holdout_export(
-    df: DataFrame, label_columns: Sequence[str], raw_path: str, labelled_path: str | None = None
+    df: DataFrame,
+    label_columns: Sequence[str],
+    raw_path: str,
+    labelled_path: str | None = None,
+    *,
+    attach_labels: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> dict[str, DataFrame]:
     """Write a ``raw`` copy without the truth labels and, given a path, a ``labelled`` one.
 
     Detectors run blind on the raw copy and are then scored against the labelled one. Returns the
     written copies by name.
+
+    Args:
+        attach_labels: Adds labels that are kept elsewhere. The raw copy is spared that work.
     """
     copies = {"raw": csv_sink(df.drop(*label_columns), raw_path)}
     if labelled_path is not None:
-        copies["labelled"] = csv_sink(df, labelled_path)
+        copies["labelled"] = csv_sink(attach_labels(df), labelled_path)
     return copies
+
+
+def _reader(spark: SparkSession) -> DataFrameReader:
+    return spark.read.options(**_READING, multiLine=True)
+
+
+def _scan_text(spark: SparkSession, path: str, names: Sequence[str]) -> DataFrame:
+    """The named columns as text, and ``PLACE``, with each file read in the way that suits it."""
+    layout = StructType([StructField(name, StringType()) for name in names])
+    kinds = classify_files(spark, path)
+    scans = [
+        _reader(spark).csv(paths, layout, multiLine=whole).select("*", place_in_files())
+        for paths, whole in ((kinds.whole, True), (kinds.by_line, False))
+        if paths
+    ]
+    if kinds.by_quotes:
+        scans.append(_split_records(whole_records(spark, kinds.by_quotes), layout))
+    return union_all(scans)
+
+
+def _split_records(records: DataFrame, layout: StructType) -> DataFrame:
+    options = {"escape": _DIALECT["escape"], "mode": _READING["mode"]}
+    header = F.from_csv(F.ltrim(F.col("record"), F.lit("\ufeff")), layout.toDDL(), options)
+    as_expected = header == F.struct(*[F.lit(name).alias(name) for name in layout.names])
+    complaint = F.concat(F.col(PLACE)["file"], F.lit(" has another header: "), "record")
+    checked = F.assert_true(as_expected, complaint).isNotNull()
+    rows = records.where(F.when(F.col("is_header"), checked).otherwise(True))
+    fields = F.from_csv("record", layout.toDDL(), options).alias("fields")
+    return rows.select(fields, PLACE).select("fields.*", PLACE)

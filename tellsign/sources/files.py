@@ -1,5 +1,7 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -14,6 +16,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def file_version(spark: SparkSession, path: str) -> str | None:
+    """A text that changes when the file at the path does; None if it is a folder."""
+    system, location = _locate(spark, path)
+    status = system.getFileStatus(location)
+    return f"{status.getLen()} bytes of {status.getModificationTime()}" if status.isFile() else None
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if the folder is absent."""
     system, location = _locate(spark, folder)
@@ -22,10 +31,20 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
-def touch(spark: SparkSession, path: str) -> None:
-    """Create an empty marker file. It appears in one step, also on object stores."""
+def touch(spark: SparkSession, path: str, note: str = "") -> None:
+    """Create a marker file. An empty one appears in one step, also on object stores."""
     system, location = _locate(spark, path)
-    system.create(location).close()
+    with closing(system.create(location)) as stream:
+        stream.write(note.encode())
+
+
+def read_note(spark: SparkSession, path: str) -> str | None:
+    """The text of a marker file; None if there is none."""
+    system, location = _locate(spark, path)
+    if not system.exists(location):
+        return None
+    with closing(system.open(location)) as stream:
+        return stream.readAllBytes().decode()
 
 
 def rename(spark: SparkSession, source: str, target: str) -> None:

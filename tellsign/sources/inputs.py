@@ -4,7 +4,6 @@ from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tellsign.sources import files
 from tellsign.sources.csv import csv_scan, csv_sink
@@ -25,12 +24,10 @@ class Inputs:
 
     Attributes:
         paths: Where to find the tables that lie elsewhere or go by another name.
-        multiline: Whether CSV values may hold line breaks. If not, large files can be split.
     """
 
     folder: str
     paths: Mapping[str, str] = field(default_factory=dict)
-    multiline: bool = True
 
     def load(self, spark: SparkSession, table: str) -> DataFrame:
         """A checked table. CSV is parsed now and only once, so a bad value fails the call."""
@@ -39,12 +36,9 @@ class Inputs:
             rows = spark.read.parquet(path)
             check_schema(rows, table)
             return rows
-        schema = schema_of(table)
-        rows = csv_scan(spark, path, schema, optional=["row_id"], multiline=self.multiline)
-        if "row_id" in columns_of(table) and "row_id" not in rows.columns:
-            block = ("_metadata.file_path", "_metadata.file_block_start")
-            rows = rows.withColumn(FILE_ORDER, F.struct(*block, F.monotonically_increasing_id()))
-        return materialize(rows)
+        rows = csv_scan(spark, path, schema_of(table), optional=["row_id"], order_column=FILE_ORDER)
+        lacks_order = "row_id" in columns_of(table) and "row_id" not in rows.columns
+        return materialize(rows if lacks_order else rows.drop(FILE_ORDER))
 
     def _find(self, spark: SparkSession, table: str) -> str:
         if table in self.paths:
@@ -55,6 +49,11 @@ class Inputs:
         raise FileNotFoundError(f"{self.folder} has no table {table}")
 
 
+def login_order(logins: DataFrame) -> list[str]:
+    """The columns that order a loaded log's logins of one instant. Delivered lines come last."""
+    return [name for name in ("line_id", "row_id", FILE_ORDER) if name in logins.columns]
+
+
 def stage_as_csv(spark: SparkSession, data_dir: str, tables: Iterable[str]) -> Inputs:
     """Check Parquet input tables, and then write them to a scratch folder as CSV."""
     checked = {table: read_table(spark, data_dir, table) for table in tables}

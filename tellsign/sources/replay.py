@@ -25,20 +25,31 @@ def stream_folder(
 def replay_table(
     spark: SparkSession, data_dir: str, table: str, landing_dir: str, batches: int = 3
 ) -> DataFrame:
-    """A stored input table as a stream of about ``batches`` batches, or more if it is very large.
+    """An input table as a stream of about ``batches`` batches, or more if it is very large."""
+    folder = arrival_folder(spark, data_dir, table, landing_dir, batches * _LANDED_FILES_PER_BATCH)
+    present = spark.read.schema(schema_of(table)).parquet(folder).inputFiles()
+    per_batch = math.ceil(max(len(present), 1) / batches)
+    return stream_folder(spark, folder, table, min(per_batch, MAX_FILES_PER_BATCH))
 
-    A table of enough files is streamed where it lies. Any other is first split into files under
-    ``landing_dir``. That happens only once, so a resumed stream finds the same files again.
+
+def arrival_folder(
+    spark: SparkSession, data_dir: str, table: str, landing_dir: str, parts: int = 1
+) -> str:
+    """The folder that a stream has to watch to see every row of an input table exactly once.
+
+    A table that is a folder is watched where it lies, so files added later are seen. Spark cannot
+    watch a single file, so that is split once into ``landing_dir``. If it is later replaced, its
+    new rows cannot be told from the old, and this fails.
     """
-    source = table_path(data_dir, table)
-    rows = read_table(spark, data_dir, table)
-    landed = files.exists(spark, f"{landing_dir}/_SUCCESS")
-    if not landed and len(rows.inputFiles()) < 2 * batches:
-        per_file = math.ceil(max(rows.count(), 1) / (batches * _LANDED_FILES_PER_BATCH))
+    source, marker = table_path(data_dir, table), f"{landing_dir}/_source"
+    rows, version = read_table(spark, data_dir, table), files.file_version(spark, source)
+    landed = files.read_note(spark, marker)
+    if landed and landed != version:
+        raise ValueError(f"{source} was replaced after its copy to {landing_dir} was made")
+    if version is None:
+        return source
+    if not landed:
+        per_file = math.ceil(max(rows.count(), 1) / parts)
         rows.write.mode("overwrite").option("maxRecordsPerFile", per_file).parquet(landing_dir)
-        landed = True
-    if landed:
-        source = landing_dir
-        rows = spark.read.schema(rows.schema).parquet(landing_dir)
-    per_batch = math.ceil(max(len(rows.inputFiles()), 1) / batches)
-    return stream_folder(spark, source, table, min(per_batch, MAX_FILES_PER_BATCH))
+        files.touch(spark, marker, version)
+    return landing_dir

@@ -38,6 +38,14 @@ SCHEMAS = {
     ),
     "account_labels": "account_id string, behavior string, reviewed_on date",
     "csv_lines": "line_id bigint, feed string, file_name string, line_no int, line_text string",
+    "portal_logins": (
+        "attempt_id bigint, timestamp timestamp_ntz, user_id string, ip_address string, "
+        "user_agent string, login_status string"
+    ),
+    "feed_receipts": (
+        "receipt_id bigint, feed string, sender string, event_time timestamp_ntz, "
+        "received_at timestamp_ntz"
+    ),
 }
 
 

@@ -1,30 +1,43 @@
 """Parquet tables that take loads one after another, each completely or not at all.
 
-A load writes only its changes, to ``<table>/commit=<n>``, and then one marker file. Readers
-ignore folders without a marker. So a stopped load leaves the former tables readable and is simply
-run again, and a load whose name has a marker is skipped. A store has one writer at a time.
+A load writes only its changes, to ``<table>/commit=<n>/part=<p>``, and then one marker file.
+Readers ignore folders without a marker. So a stopped load leaves the former tables readable and is
+simply run again, and a load whose name has a marker is skipped. A store has one writer at a time.
+
+A load reads only the parts that can hold the rows it touches. Every few commits take in the ones
+before them, so the folders to read grow only with the logarithm of the number of commits.
 """
 
 import logging
+import math
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from urllib.parse import quote, unquote
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tellsign.rules import Rules
 from tellsign.sources import files
-from tellsign.sources.scratch import scratch_scope
+from tellsign.sources.limits import claim_folder
+from tellsign.sources.scratch import materialize, scratch_scope
 
 logger = logging.getLogger(__name__)
 
-# Every so many commits a keyed table is written whole, which bounds the versions to read.
-COMPACT_EVERY = 16
+# So many folders that each stand for equally many commits are merged into one.
+MERGE_FACTOR = 4
 
 _COMMIT = "commit"
-# In a keyed table, why a row is in a commit: upserted, removed, or carried over unchanged.
-_CHANGE = "change"
+# In a keyed table, whether a row was upserted or removed.
+_REMOVED = "removed"
+# The commit that first wrote a row, which later merges carry on.
+_ORIGIN = "origin"
+# The leading bits of a row's hash, after a 1. Larger commits use more bits.
+_PART = "part"
+_MAX_PART_BITS = 12
+# A commit of n times as many rows has about the square root of n parts.
+_ROWS_FOR_ONE_PART = 100
 
 Narrowing = Callable[[DataFrame], DataFrame]
 
@@ -34,48 +47,73 @@ class Table:
     """A stored table: the latest row per key or, without keys, every row ever added.
 
     Attributes:
-        growing: Whether most loads bring new keys, as with events. Such a table is written whole
-            only when the number of commits has doubled, so the cost per row stays constant.
+        found_by: An SQL expression by whose value loads look rows up, and by whose hash the rows
+            are therefore partitioned. It must be the same for all versions of a key.
+        sorted_by: The column that orders each file, so that filters on it skip most of the file.
     """
 
     name: str
     columns: str
     keys: tuple[str, ...] = ()
-    growing: bool = False
+    found_by: str | None = None
+    sorted_by: str | None = None
 
     @property
     def schema(self) -> StructType:
         return StructType.fromDDL(self.columns)
 
-    def base_of(self, number: int) -> int:
-        """The latest commit, up to this one, from which reading the table can start."""
-        if not self.keys or number < COMPACT_EVERY:
-            return 0
-        cycles = number // COMPACT_EVERY
-        return COMPACT_EVERY * (2 ** (cycles.bit_length() - 1) if self.growing else cycles)
+
+def live_commits(last: int) -> list[int]:
+    """The commits whose folders together hold all up to ``last``. The first is never merged."""
+    numbers = []
+    while last >= 0:
+        numbers.insert(0, last)
+        last -= _span(last)
+    return numbers
 
 
 class Store:
-    """A folder of tables that change together."""
+    """A folder of tables that change together.
+
+    Args:
+        rules: The limits that the tables' verdicts rest on. Loads under any others are refused.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, tables: Sequence[Table]):
+    def __init__(
+        self, spark: SparkSession, path: str, tables: Sequence[Table], rules: Rules | None = None
+    ):
         self.spark = spark
         self.path = path
         self.tables = tuple(tables)
+        self._limits = asdict(rules) if rules else {}
+
+    def commits(self) -> int:
+        """The number of committed loads, found by bisection and without listing them all."""
+        known, beyond = 0, 1
+        while self._load_of(beyond - 1):
+            known, beyond = beyond, 2 * beyond
+        while beyond - known > 1:
+            middle = (known + beyond) // 2
+            known, beyond = (middle, beyond) if self._load_of(middle - 1) else (known, middle)
+        return known
 
     def loads(self) -> list[str]:
-        """The names of the committed loads, oldest first."""
-        markers = files.list_names(self.spark, f"{self.path}/_commits")
-        return [unquote(marker.partition("-")[2]) for marker in markers]
+        """The names of all committed loads, oldest first."""
+        return [self._load_of(number) for number in range(self.commits())]
+
+    def number_of(self, load: str) -> int | None:
+        """The number of the named load's commit; None if it has none."""
+        tried = map(int, files.list_names(self.spark, f"{self.path}/_loads/{_file_name(load)}"))
+        return next((number for number in tried if self._load_of(number) == load), None)
 
     def read(self, table: Table, *, before: str | None = None) -> DataFrame:
         """The rows of a table now, or just before the named load."""
-        loads = self.loads()
-        return Commit(self, len(loads) if before is None else loads.index(before)).before(table)
+        commit = Commit(self, self.commits()) if before is None else self._commit_of(before)
+        return commit.before(table)
 
     def written_by(self, load: str, table: Table) -> DataFrame:
         """The rows that the named load added or replaced."""
-        return Commit(self, self.loads().index(load)).own_rows(table)
+        return self._commit_of(load).own_rows(table)
 
     def folder(self, table: Table, number: int) -> str:
         """Where the commit of that number keeps its rows of a table."""
@@ -83,25 +121,41 @@ class Store:
 
     def superseded_folders(self) -> list[str]:
         """The folders that only reads of former states need. A retention job may remove them."""
-        last = len(self.loads()) - 1
-        return [self.folder(table, n) for table in self.tables for n in range(table.base_of(last))]
+        count = self.commits()
+        merged = sorted(set(range(count)) - set(live_commits(count - 1)))
+        return [self.folder(table, number) for table in self.tables for number in merged]
+
+    def check_limits(self) -> None:
+        """Fail if the stored rows were judged under other limits than this object's."""
+        in_use = files.exists(self.spark, f"{self.path}/_commits")
+        claim_folder(self.spark, self.path, self._limits, in_use=in_use)
 
     def apply(self, load: str, step: Callable[["Commit"], object]) -> bool:
         """Commit what ``step`` writes, unless this load is in already. Returns whether it ran."""
-        loads = self.loads()
-        if load in loads:
+        self.check_limits()
+        if self.number_of(load) is not None:
             logger.info("%s has %s already", self.path, load)
             return False
-        commit = Commit(self, len(loads))
+        commit = Commit(self, self.commits())
         with scratch_scope():
             step(commit)
             for table in self.tables:
                 if table not in commit.written:
-                    commit.write(table, _no_rows(self.spark, table))
-        files.touch(self.spark, f"{self.path}/_commits/{commit.number:010d}-{quote(load, safe='')}")
+                    commit.write(table, _no_rows(self.spark, table.schema))
+        files.touch(self.spark, f"{self.path}/_loads/{_file_name(load)}/{commit.number}")
+        files.touch(self.spark, f"{self.path}/_commits/{commit.number}/{_file_name(load)}")
         logger.info("committed %s to %s", load, self.path)
         return True
 
+    def _load_of(self, number: int) -> str | None:
+        markers = files.list_names(self.spark, f"{self.path}/_commits/{number}")
+        return unquote(markers[0].removeprefix("load-")) if markers else None
+
+    def _commit_of(self, load: str) -> "Commit":
+        if (number := self.number_of(load)) is None:
+            raise ValueError(f"{self.path} has no load {load}")
+        return Commit(self, number)
+
 
 class Commit:
     """What one load sees of a store and writes to it."""
@@ -111,28 +165,29 @@ class Commit:
         self.written: set[Table] = set()
         self._store = store
 
-    def before(self, table: Table, narrow: Narrowing | None = None) -> DataFrame:
+    def before(
+        self, table: Table, narrow: Narrowing | None = None, *, near: DataFrame | None = None
+    ) -> DataFrame:
         """The rows of a table before this load.
 
         Args:
             narrow: Picks the rows of interest before versions are compared, which keeps the rest
                 out of the shuffle. If it keeps a version of a key, it must keep the later ones.
+            near: One column of the table's ``found_by`` values. Only their parts are read.
         """
-        last = self.number - 1
-        first = table.base_of(last)
-        if last < 0:
-            rows = _no_rows(self._store.spark, table)
-            return narrow(rows) if narrow else rows
-        rows = self._scan(table, range(first, last + 1))
+        numbers = live_commits(self.number - 1)
+        rows = self._scan(table, numbers, near)
         if narrow:
             rows = narrow(rows)
-        if table.keys and first < last:
-            rows = _latest(rows, table.keys) if narrow else _patched(rows, table.keys, first)
-        return _live(rows, table)
+        if table.keys and len(numbers) > 1:
+            rows = _latest(rows, table.keys) if narrow else _patched(rows, table.keys)
+        return _live(rows)
 
-    def after(self, table: Table, narrow: Narrowing | None = None) -> DataFrame:
+    def after(
+        self, table: Table, narrow: Narrowing | None = None, *, near: DataFrame | None = None
+    ) -> DataFrame:
         """The rows of a table that this load has written, as they will be once it is committed."""
-        return Commit(self._store, self.number + 1).before(table, narrow)
+        return Commit(self._store, self.number + 1).before(table, narrow, near=near)
 
     def write(self, table: Table, rows: DataFrame, removed: DataFrame | None = None) -> DataFrame:
         """Add rows, replacing stored ones with the same key. Returns what was written.
@@ -141,53 +196,100 @@ class Commit:
         """
         if table in self.written:
             raise ValueError(f"a load writes {table.name} only once")
-        names = table.schema.names
-        changes = rows.select(*names).to(table.schema)
-        if table.keys:
-            changes = changes.withColumn(_CHANGE, F.lit("upserted"))
-            if removed is not None:
-                tombstones = removed.select(*names, F.lit("removed").alias(_CHANGE))
-                changes = changes.unionByName(tombstones)
-            if self.number and table.base_of(self.number) == self.number:
-                kept = _without_keys(self.before(table), changes, table.keys)
-                changes = changes.unionByName(kept.withColumn(_CHANGE, F.lit("carried")))
-        changes.write.mode("overwrite").parquet(self._store.folder(table, self.number))
+
+        def marked(df: DataFrame, is_removal: bool) -> DataFrame:
+            marks = {_REMOVED: F.lit(is_removal), _ORIGIN: F.lit(self.number)}
+            return df.select(*table.schema.names).to(table.schema).withColumns(marks)
+
+        changes = marked(rows, False)
+        if removed is not None:
+            changes = changes.unionByName(marked(removed, True))
+        if merged := sorted(set(live_commits(self.number - 1)) - set(live_commits(self.number))):
+            changes = changes.unionByName(self._scan(table, merged).drop(_COMMIT))
+            changes = _latest(changes, table.keys) if table.keys else changes
+        writer = _in_parts(changes, table).write.partitionBy(_PART)
+        writer.option("partitionOverwriteMode", "static").mode("overwrite")
+        writer.parquet(self._store.folder(table, self.number))
         self.written.add(table)
         return self.own_rows(table)
 
     def own_rows(self, table: Table) -> DataFrame:
         """The rows that this load has added to a table or replaced in it."""
-        rows = self._scan(table, [self.number])
-        return _live(rows.where(F.col(_CHANGE) == "upserted") if table.keys else rows, table)
+        return _live(self._scan(table, [self.number]).where(F.col(_ORIGIN) == self.number))
 
-    def _scan(self, table: Table, numbers: Sequence[int]) -> DataFrame:
-        schema = table.schema.add(_CHANGE, "string").add(_COMMIT, "integer")
-        reader = self._store.spark.read.option("basePath", f"{self._store.path}/{table.name}")
+    def _scan(
+        self, table: Table, numbers: Sequence[int], near: DataFrame | None = None
+    ) -> DataFrame:
+        spark = self._store.spark
         folders = [self._store.folder(table, number) for number in numbers]
-        return reader.schema(schema).parquet(*folders)
-
-
-def _no_rows(spark: SparkSession, table: Table) -> DataFrame:
-    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in table.schema]
+        parts = [
+            (folder, int(name.removeprefix(f"{_PART}=")))
+            for folder in folders
+            for name in files.list_names(spark, folder)
+            if name.startswith(_PART)
+        ]
+        if near is not None and any(part > 1 for _, part in parts):
+            wanted = _parts_of(near)
+            parts = [(folder, part) for folder, part in parts if part in wanted]
+        schema = table.schema.add(_REMOVED, "boolean").add(_ORIGIN, "integer")
+        schema.add(_COMMIT, "integer")
+        if not parts:
+            return _no_rows(spark, schema)
+        reader = spark.read.schema(schema).option("basePath", f"{self._store.path}/{table.name}")
+        return reader.parquet(*[f"{folder}/{_PART}={part}" for folder, part in parts]).drop(_PART)
+
+
+def _span(number: int) -> int:
+    """For how many commits, its own included, a commit's folder stands."""
+    span = 1
+    while number and number % (span * MERGE_FACTOR) == 0:
+        span *= MERGE_FACTOR
+    return span
+
+
+def _file_name(load: str) -> str:
+    return f"load-{quote(load, safe='')}"
+
+
+def _part(value: Column, bits: int) -> Column:
+    longest = F.shiftrightunsigned(F.xxhash64(value), 64 - _MAX_PART_BITS) + 2**_MAX_PART_BITS
+    return F.shiftright(longest, _MAX_PART_BITS - bits).cast("int")
+
+
+def _parts_of(values: DataFrame) -> set[int]:
+    """The parts that can hold these values in a commit of any size. Collects at most 4,096."""
+    (longest,) = values.agg(F.collect_set(_part(values[0], _MAX_PART_BITS))).first()
+    return {part >> dropped for part in longest for dropped in range(_MAX_PART_BITS + 1)}
+
+
+def _in_parts(rows: DataFrame, table: Table) -> DataFrame:
+    if table.found_by is None:
+        return rows.withColumn(_PART, F.lit(1))
+    stored, value = materialize(rows), F.expr(table.found_by)
+    bits = min(math.isqrt(stored.count() // _ROWS_FOR_ONE_PART // 4).bit_length(), _MAX_PART_BITS)
+    placed = stored.withColumn(_PART, _part(value, bits))
+    # Unlike a plain repartition, rebalancing divides the part of a hot key between tasks.
+    return placed.hint("rebalance", _PART).sortWithinPartitions(_PART, table.sorted_by or value)
+
+
+def _no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
     return spark.range(1).select(*nulls).limit(0)
 
 
-def _live(rows: DataFrame, table: Table) -> DataFrame:
-    return (rows.where(F.col(_CHANGE) != "removed") if table.keys else rows).drop(_CHANGE, _COMMIT)
+def _live(rows: DataFrame) -> DataFrame:
+    return rows.where(~F.col(_REMOVED)).drop(_REMOVED, _ORIGIN, _COMMIT)
 
 
 def _latest(versions: DataFrame, keys: Sequence[str]) -> DataFrame:
-    age = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc(_COMMIT)))
+    age = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc(_ORIGIN)))
     return versions.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
 
 
-def _patched(versions: DataFrame, keys: Sequence[str], base: int) -> DataFrame:
-    """The latest versions, leaving the whole table of commit ``base`` out of the window."""
-    changes = versions.where(F.col(_COMMIT) > base)
-    unchanged = _without_keys(versions.where(F.col(_COMMIT) == base), changes, keys)
+def _patched(versions: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The latest versions, leaving the first commit, often the bulk, out of the window."""
+    changes = versions.where(F.col(_COMMIT) > 0)
+    taken = changes.select(F.struct(*keys).alias("_key"))
+    first = versions.where(F.col(_COMMIT) == 0)
+    unchanged = first.join(taken, F.struct(*keys) == F.col("_key"), "left_anti")
     return unchanged.unionByName(_latest(changes, keys))
-
-
-def _without_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
-    taken = others.select(F.struct(*keys).alias("_key"))
-    return rows.join(taken, F.struct(*keys) == F.col("_key"), "left_anti")

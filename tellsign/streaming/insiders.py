@@ -28,7 +28,8 @@ SESSIONS = Table(
     "employee_id string, started timestamp_ntz, ended timestamp_ntz, access_count bigint, "
     "transferred_bytes bigint, massive boolean",
     ("employee_id", "started"),
-    growing=True,
+    found_by="employee_id",
+    sorted_by="ended",
 )
 
 
@@ -66,9 +67,8 @@ class DataLossAlerts(StreamJob):
         baselines: DataFrame,
         rules: InsiderRules = InsiderRules(),
     ):
-        super().__init__(spark, path)
+        super().__init__(spark, path, rules)
         self.profiles = staff_profiles(roster, baselines)
-        self.rules = rules
 
     def prepare(self, feed: DataFrame) -> DataFrame:
         return measured_transfers(feed)
@@ -91,8 +91,7 @@ class WorkingSessions(StreamJob):
     gap = timedelta(minutes=30)
 
     def __init__(self, spark: SparkSession, path: str, rules: InsiderRules = InsiderRules()):
-        super().__init__(spark, path)
-        self.rules = rules
+        super().__init__(spark, path, rules)
 
     def prepare(self, feed: DataFrame) -> DataFrame:
         return having(feed, "employee_id", "timestamp").drop("system_accessed")
@@ -128,4 +127,4 @@ class WorkingSessions(StreamJob):
             recent = sessions.where(ended >= horizon).join(employees, "employee_id")
             return recent.where(ended >= F.col("reach")).drop("reach")
 
-        return materialize(commit.before(SESSIONS, reachable))
+        return materialize(commit.before(SESSIONS, reachable, near=employees.select("employee_id")))

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tellsign.rules import Rules
 from tellsign.sources.store import Commit, Store, Table
 
 
@@ -19,8 +20,9 @@ class StreamJob(ABC):
     tables: Sequence[Table]
     output_mode = "append"
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.store = Store(spark, path, self.tables)
+    def __init__(self, spark: SparkSession, path: str, rules: Rules | None = None):
+        self.store = Store(spark, path, self.tables, rules)
+        self.rules = rules
 
     def prepare(self, feed: DataFrame) -> DataFrame:
         """The streaming part of the job, including any state that Spark keeps for it."""
@@ -32,6 +34,7 @@ class StreamJob(ABC):
 
     def start(self, feed: DataFrame, every: str | None = None) -> StreamingQuery:
         """Run a batch at every interval, such as ``"1 minute"``, or until the feed is drained."""
+        self.store.check_limits()
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
             self.prepare(feed)

@@ -17,16 +17,24 @@ from tellsign.operators.ordered import first_rows
 from tellsign.operators.tables import having, scalar, union_all
 from tellsign.rules import ATTACK_WINDOW, LoginRules
 from tellsign.sources.schemas import LOGIN_FIELDS
+from tellsign.sources.scratch import materialize
 from tellsign.sources.store import Commit, Table
 from tellsign.streaming.job import StreamJob
 
-CLEAN_LOGINS = Table("clean_logins", LOGIN_FIELDS)
+# Copies share their timestamp, so a batch need only be compared with the logins of its own dates.
+CLEAN_LOGINS = Table(
+    "clean_logins",
+    f"{LOGIN_FIELDS}, digest binary",
+    found_by="DATE(timestamp)",
+    sorted_by="timestamp",
+)
 # An address passes the limit at one of its earliest failures, so only those need to be kept.
 ADDRESSES = Table(
     "addresses",
     "ip_address string, failure_count bigint, last_failure timestamp_ntz, "
     "earliest array<timestamp_ntz>, crossed_at timestamp_ntz, formerly_crossed_at timestamp_ntz",
     ("ip_address",),
+    found_by="ip_address",
 )
 WATCHLIST = Table(
     "watchlist",
@@ -38,28 +46,33 @@ WINDOW_ALERTS = Table(
     "window_alerts",
     "ip_address string, window_start timestamp_ntz, window_end timestamp_ntz, failure_count bigint",
     ("ip_address", "window_start"),
-    growing=True,
 )
-ENTRIES = Table("entries", "user_id string, ip_address string, timestamp timestamp_ntz")
+ENTRIES = Table(
+    "entries",
+    "user_id string, ip_address string, timestamp timestamp_ntz",
+    found_by="ip_address",
+    sorted_by="timestamp",
+)
 BREACHES = Table(
     "breaches",
     "user_id string, ip_address string, breach_count bigint, first_breach timestamp_ntz, "
     "last_breach timestamp_ntz",
     ("user_id", "ip_address"),
+    found_by="user_id",
 )
 HOPS = Table(
     "hops",
     "row_id bigint, user_id string, timestamp timestamp_ntz, latitude double, longitude double, "
     f"login_status string, {LINK_FIELDS}, stored boolean",
     ("row_id",),
-    growing=True,
+    found_by="user_id",
+    sorted_by="timestamp",
 )
 TRAVEL_ALERTS = Table(
     "travel_alerts",
     "row_id bigint, user_id string, timestamp timestamp_ntz, prev_row_id bigint, "
     "distance_km double, travel_speed_kmh double",
     ("row_id",),
-    growing=True,
 )
 
 
@@ -69,22 +82,24 @@ class LoginDeduplication(StreamJob):
     tables = (CLEAN_LOGINS,)
 
     def prepare(self, feed: DataFrame) -> DataFrame:
-        logins = feed.select(*CLEAN_LOGINS.schema.names)
-        # The state never expires, so it holds a 32-byte digest per login and not the login.
-        return logins.withColumn("digest", fingerprint(logins.schema)).dropDuplicates(["digest"])
+        return feed.select(*[name for name in CLEAN_LOGINS.schema.names if name != "digest"])
 
     def update(self, commit: Commit, batch: DataFrame) -> None:
-        commit.write(CLEAN_LOGINS, batch)
+        # Each task merges its own copies before the shuffle, so a retry storm makes no hot key.
+        arrivals = materialize(batch.distinct().withColumn("digest", fingerprint(batch.schema)))
+        moment, horizon = F.col("timestamp"), scalar(arrivals.agg(F.min("timestamp")))
+        stored = commit.before(CLEAN_LOGINS, near=arrivals.selectExpr(CLEAN_LOGINS.found_by))
+        recent = stored.where((moment >= horizon) | moment.isNull())
+        commit.write(CLEAN_LOGINS, arrivals.join(recent, "digest", "left_anti"))
 
     def logins(self) -> DataFrame:
         """The distinct logins so far, without their row ids."""
-        return self.store.read(CLEAN_LOGINS)
+        return self.store.read(CLEAN_LOGINS).drop("digest")
 
 
 class _LoginRuleJob(StreamJob):
     def __init__(self, spark: SparkSession, path: str, rules: LoginRules = LoginRules()):
-        super().__init__(spark, path)
-        self.rules = rules
+        super().__init__(spark, path, rules)
 
 
 class FailureWatchlist(_LoginRuleJob):
@@ -148,7 +163,9 @@ class BreachAlerts(_LoginRuleJob):
         changed = _count_failures(commit, batch.where(is_failure()), self.rules)
         arrivals = commit.write(ENTRIES, batch.where(is_entry()))
         sources = sized(arrivals.select("ip_address").distinct())
-        used = commit.after(ADDRESSES, lambda rows: rows.join(sources, "ip_address", "left_semi"))
+        used = commit.after(
+            ADDRESSES, lambda rows: rows.join(sources, "ip_address", "left_semi"), near=sources
+        )
         breaches = _after_crossing(arrivals, used)
         if commit.number:
             breaches = breaches.unionByName(self._uncovered(commit, changed))
@@ -173,7 +190,8 @@ class BreachAlerts(_LoginRuleJob):
     def _uncovered(self, commit: Commit, changed: DataFrame) -> DataFrame:
         moment, formerly = F.col("timestamp"), F.col("formerly_crossed_at")
         moved = changed.where(~F.col("crossed_at").eqNullSafe(formerly))
-        recent = commit.before(ENTRIES).where(moment > scalar(moved.agg(F.min("crossed_at"))))
+        stored = commit.before(ENTRIES, near=moved.select("ip_address"))
+        recent = stored.where(moment > scalar(moved.agg(F.min("crossed_at"))))
         return _after_crossing(recent, moved).where(~holds(moment > formerly))
 
 

@@ -68,6 +68,8 @@ def hostile_tables(seed: int) -> dict[str, list[tuple]]:
             for number in range(0, 70, 2)
         ],
         "csv_lines": [maker.line(line_id) for line_id in range(1200)],
+        "portal_logins": [maker.portal_login(attempt_id) for attempt_id in range(1500)],
+        "feed_receipts": [maker.receipt(receipt_id) for receipt_id in range(1500)],
     }
 
 
@@ -119,6 +121,23 @@ class _Maker(random.Random):
             status,
         )
 
+    def portal_login(self, attempt_id: int) -> tuple:
+        minutes = self.choice([0, 30, 60, 91, 121, 200])
+        return attempt_id, *self.holed(
+            self.nudged(datetime(2025, 3, 8, 23) + timedelta(minutes=minutes)),
+            self.key("U", 900),
+            self.key("240.1.0.", 250),
+            self.choice(["spray", "spray", "Spray", ""]),
+            self.choice(["Failed"] * 6 + ["Success", "Locked"]),
+        )
+
+    def receipt(self, receipt_id: int) -> tuple:
+        arrived = datetime(2025, 3, 9, 1, 40) + timedelta(minutes=self.randrange(60))
+        made = self.nudged(arrived - timedelta(minutes=self.choice([0, 0, 1, 5, 900, -3])))
+        made = self.nudged(datetime(1, 1, 2)) if self.random() < 0.02 else made
+        feed = self.choice(["logins", "logins", "Logins", "", "untimed"])
+        return receipt_id, feed, *self.holed("host", None if feed == "untimed" else made, arrived)
+
     def drill(self, drill_id: int) -> tuple:
         login = self.login()
         threat = self.choice([None, "Brute Force", "Impossible Travel", "None"])

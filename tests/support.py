@@ -25,6 +25,8 @@ AS_IF_LARGE = {MIN_ROWS_SETTING: "1", "spark.sql.autoBroadcastJoinThreshold": "-
 
 def sample_data(scale: str) -> str:
     """The folder of the sample tables at a scale such as ``sf0.01``."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return f"{os.environ['TEST_DATA_DIR']}/{scale}"
 
 

@@ -1,15 +1,16 @@
 """The analyses from files to files, through their entry points. All file contents are made up."""
 
 import csv
-import dataclasses
+import re
 from pathlib import Path
 
 import pytest
 
-from tellsign.analyses import CUSTOMERS, INSIDER, TAKEOVER, run_analyses, run_analysis
+from tellsign.analyses import CUSTOMERS, INSIDER, TAKEOVER, Analysis, run_analyses, run_analysis
 from tellsign.cli import main
 from tellsign.plans.catalog import JOBS
 from tellsign.sources.inputs import Inputs
+from tellsign.sources.limits import OtherLimitsError
 from tellsign.sources.schemas import SchemaError
 from tests.support import assert_rows, rows_of, sample_data, write_rows, write_tables
 
@@ -88,8 +89,8 @@ def test_the_command_line_takes_limits_and_breaks_ties_by_file_order(spark, inpu
 
 
 def test_a_second_run_overwrites_the_master_table_in_account_order(spark, inputs, out):
-    for multiline in (True, False):
-        run_analysis(spark, CUSTOMERS, Inputs(str(inputs), multiline=multiline), str(out))
+    for _ in range(2):
+        run_analysis(spark, CUSTOMERS, Inputs(str(inputs)), str(out))
     assert [row["account_id"] for row in read_csv(out / "customer_master")] == ["A", "B"]
 
 
@@ -134,10 +135,39 @@ def test_a_mistyped_table_stops_a_job_before_anything_is_written(spark, tmp_path
     assert not out.exists()
 
 
+@pytest.mark.parametrize("text", ["2025", "2025-03-1", "45726", "2025-03-09 10:00:00+08:00"])
+@pytest.mark.parametrize(
+    ("analysis", "name", "column", "good"),
+    [
+        (TAKEOVER, "auth_logs.csv", "timestamp", "2025-03-10T08:00:00.25,"),
+        (INSIDER, "access_logs.csv", "timestamp", "2025-03-09 10:00:00,"),
+        (CUSTOMERS, "transaction_history.csv", "timestamp", "2025-06-01 10:00:00,"),
+        (CUSTOMERS, "customer_profiles.csv", "onboarding_date", "2025-01-01\n"),
+    ],
+)
+def test_a_cut_off_numeric_or_zoned_time_is_named_and_nothing_is_written(
+    spark, inputs, out, analysis, name, column, good, text
+):
+    (inputs / name).write_text(FILES[name].replace(good, text + good[-1]))
+    with pytest.raises(Exception, match=re.escape(f"in column {column}: {text}")):
+        run_analysis(spark, analysis, Inputs(str(inputs)), str(out))
+    assert not out.exists()
+
+
+def test_the_timestamp_step_fails_on_bad_text_too(spark, tmp_path):
+    write_rows(tmp_path / "auth_logs.parquet", "row_id long, timestamp string", [(1, "45726")])
+    with pytest.raises(Exception, match="in column timestamp: 45726"):
+        JOBS["login_times"](spark, str(tmp_path)).collect()
+
+
 def test_a_stopped_run_publishes_nothing_partial_and_redoes_only_the_rest(spark, inputs, out):
-    # An unknown label column makes the analysis fail after its rows have been written.
-    broken = [TAKEOVER, dataclasses.replace(INSIDER, label="no_such_column"), CUSTOMERS]
-    with pytest.raises(Exception, match="no_such_column"):
+    class StopsAfterWriting(Analysis):
+        def write(self, tables, output_dir):
+            super().write(tables, output_dir)
+            raise InterruptedError
+
+    broken = [TAKEOVER, StopsAfterWriting(**vars(INSIDER)), CUSTOMERS]
+    with pytest.raises(InterruptedError):
         run_analyses(spark, Inputs(str(inputs)), str(out), broken)
     assert {path.name for path in out.iterdir()} == {"_drafts", "takeover", "customers"}
     finished = set((out / "takeover").rglob("*"))
@@ -146,6 +176,8 @@ def test_a_stopped_run_publishes_nothing_partial_and_redoes_only_the_rest(spark,
     assert rows_of(run_analyses(spark, Inputs(str(inputs)), str(out))) == SUMMARY
     assert set((out / "takeover").rglob("*")) == finished
     assert len(read_csv(out / "insider/flagged_accesses")) == 2
+    with pytest.raises(OtherLimitsError, match="max_kmh"):
+        main(["all", "--input", str(inputs), "--output", str(out), "--max-kmh", "900"])
 
 
 def test_the_command_line_runs_chosen_analyses_on_files_of_any_name(spark, inputs, tmp_path, out):

@@ -16,8 +16,9 @@ def _sql_of(job) -> str | None:
 
 
 STATED = [name for name, job in JOBS.items() if _sql_of(job)]
-# The single steps repeat the analyses' code, so they need not go through every kind of input.
-WHOLE_JOBS = [name for name, job in JOBS.items() if not job.__module__.endswith(".steps")]
+# Most single steps repeat the analyses' code, so they need not go through every kind of input.
+OWN_CODE = ["brute_force_flags", "travel_flags", "exfiltration_flags", "slow_leak_flags"]
+WHOLE_JOBS = OWN_CODE + [name for name, job in JOBS.items() if not job.__module__.endswith("steps")]
 
 
 def _rows_after_checking(spark, name: str, data_dir: str) -> int:

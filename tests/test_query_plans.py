@@ -2,7 +2,10 @@
 
 import re
 
+from pyspark.sql import DataFrameWriter
+
 from tellsign.insiders.detection import insider_alerts
+from tellsign.learning.threats import login_features
 from tellsign.plans import insiders, logins, steps
 from tellsign.sources.parquet import read_tables
 from tests.support import plan_of, sample_data
@@ -49,3 +52,18 @@ def test_alerts_skip_small_transfers_at_the_scan(spark):
 def test_a_ranking_is_trimmed_before_its_shuffle(spark):
     plan = plan_of(insiders.employee_risk_ranking(spark, sample_data("sf0.01")))
     assert re.search(r"WindowGroupLimit .*Partial", plan)
+
+
+def test_the_classifiers_features_shuffle_the_logins_four_times_without_broadcasts(
+    spark, monkeypatch
+):
+    session, plans, write = spark.newSession(), [], DataFrameWriter.parquet
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+
+    def recording(writer, path):
+        plans.append(plan_of(writer._df))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    plans.append(plan_of(login_features(*read_tables(session, sample_data("sf0.01"), "auth_logs"))))
+    assert shuffles("".join(plans)) == ["address", "agent", "user", "user_id"]

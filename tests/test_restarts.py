@@ -2,9 +2,11 @@
 
 import random
 from functools import partial
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameReader
 from pyspark.sql import functions as F
 
 from tellsign.customers.incremental import CustomerMaster
@@ -15,7 +17,9 @@ from tellsign.insiders.incremental import AlertBook
 from tellsign.logins.incremental import FlaggedLog
 from tellsign.plans import shared_sql, steps_sql, streams_sql
 from tellsign.plans.incremental import incremental_login_flags
-from tellsign.plans.streams import stream_ip_failure_counts
+from tellsign.plans.streams import stream_ip_failure_counts, stream_login_dedup
+from tellsign.rules import Limits
+from tellsign.sources.limits import OtherLimitsError
 from tellsign.sources.parquet import read_table, read_tables
 from tellsign.sources.replay import stream_folder
 from tellsign.streaming.customers import LiveAccounts
@@ -34,6 +38,7 @@ from tests.support import (
     frame,
     rows_of,
     run_sql,
+    sample_data,
     write_rows,
     write_tables,
 )
@@ -43,7 +48,7 @@ from tests.support import (
 def frequent_compaction():
     """Lets a handful of loads pass through a compaction, as the many of a real job would."""
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr("tellsign.sources.store.COMPACT_EVERY", 2)
+        patch.setattr("tellsign.sources.store.MERGE_FACTOR", 2)
         yield
 
 
@@ -130,8 +135,28 @@ def test_a_replay_takes_several_batches_and_adds_nothing_the_second_time(
     first = rows_of(stream_ip_failure_counts(spark, hostile_dir, str(tmp_path)))
     assert_rows(stream_ip_failure_counts(spark, hostile_dir, str(tmp_path)), first)
     assert len(FailureWatchlist(spark, str(tmp_path / "live_watchlist")).store.loads()) == 3
-    with pytest.raises(ValueError, match="count it twice"):
-        stream_ip_failure_counts(spark, hostile_dir, str(tmp_path), every="1 second")
+
+
+@pytest.mark.parametrize("files", [1, 5, 6])
+def test_a_resumed_stream_takes_in_a_new_file_whatever_the_tables_size(spark, tmp_path, files):
+    def arrive(number: int, logins: int) -> None:
+        rows = [(n, at(minutes=n), f"U{number}") for n in range(logins)]
+        write_rows(tmp_path / f"auth_logs.parquet/{number}.parquet", "auth_logs", rows)
+
+    for number in range(files):
+        arrive(number, logins=1)
+    assert stream_login_dedup(spark, str(tmp_path), str(tmp_path / "out")).count() == files
+    arrive(files, logins=10)
+    assert stream_login_dedup(spark, str(tmp_path), str(tmp_path / "out")).count() == files + 10
+
+
+def test_a_stream_refuses_a_single_file_that_was_replaced(spark, tmp_path):
+    write_rows(tmp_path / "auth_logs.parquet", "auth_logs", [(1,)])
+    assert stream_login_dedup(spark, str(tmp_path), str(tmp_path / "out")).count() == 1
+    write_rows(tmp_path / "auth_logs.parquet", "auth_logs", [(1,), (2, at(), "U")])
+    for every in (None, "1 second"):
+        with pytest.raises(ValueError, match="was replaced"):
+            stream_login_dedup(spark, str(tmp_path), str(tmp_path / "out"), every)
 
 
 def test_a_late_login_withdraws_an_alert_of_a_running_stream(spark, tmp_path):
@@ -224,6 +249,50 @@ def test_named_loads_report_their_own_changes_and_bar_a_later_backfill(spark, tm
         incremental_login_flags(spark, str(tmp_path / "monday"), str(tmp_path))
 
 
+@pytest.mark.parametrize("kind", [FlaggedLog, AlertBook])
+def test_a_one_row_load_needs_a_small_share_of_a_large_store(spark, tmp_path, monkeypatch, kind):
+    table, others, *_ = INCREMENTAL[kind]
+    events, *context = read_tables(spark, sample_data("sf0.1"), table, *others)
+    target = kind(spark, str(tmp_path))
+    target.add("history", events, *context)
+    stored = sum(file.stat().st_size for file in tmp_path.rglob("*.parquet"))
+    opened, read_parquet = set(), DataFrameReader.parquet
+
+    def recording(reader, *paths):
+        history = [Path(path) for path in paths if "commit=0" in path]
+        opened.update(file for folder in history for file in folder.rglob("*.parquet"))
+        return read_parquet(reader, *paths)
+
+    monkeypatch.setattr(DataFrameReader, "parquet", recording)
+    late = {"row_id": -1, "timestamp": at(), "user_id": "U00000017", "login_status": "Success"}
+    late |= {"employee_id": "E00000017", "action": "Export", "bytes_transferred": 5}
+    target.add("one", frame(spark, table, [late]), *context)
+    assert 0 < sum(file.stat().st_size for file in opened) < stored / 5
+
+
+def test_a_changed_shift_rejudges_an_employee_who_has_no_new_transfer(spark, tmp_path):
+    def alerted_after(load: str, accesses: list[tuple], shifts: dict[str, tuple]) -> set[str]:
+        roster = [(employee, None, None, None, *hours) for employee, hours in shifts.items()]
+        book.add(load, frame(spark, "access_logs", accesses), frame(spark, "hr_roster", roster))
+        return {employee for (employee,) in rows_of(book.alerts().select("employee_id"))}
+
+    book, staff = AlertBook(spark, str(tmp_path)), ("moved", "left", "joined", "stayed")
+    at_noon = [(at(), employee, "crm", "Export", 2 * 10**9) for employee in staff]
+    before = dict.fromkeys(["moved", "left", "stayed"], (0, 8))
+    assert alerted_after("first", at_noon, before) == before.keys()
+    after = {"moved": (9, 17), "joined": (0, 8), "stayed": (0, 8)}
+    assert alerted_after("second", [(at(), "moved", "crm", "View")], after) == {"joined", "stayed"}
+
+
+def test_stores_and_streams_refuse_other_limits_than_their_own(spark, tmp_path):
+    data_dir, other = write_tables(tmp_path / "in", auth_logs=[(1,)]), Limits().changed(max_kmh=9)
+    for job in (incremental_login_flags, stream_ip_failure_counts):
+        job(spark, data_dir, str(tmp_path), limits=other)
+        job(spark, data_dir, str(tmp_path), limits=other.changed(churn_days=1))
+        with pytest.raises(OtherLimitsError, match="'max_kmh': 9"):
+            job(spark, data_dir, str(tmp_path))
+
+
 def delivery(spark, feed: str, first_id: int, *texts: str):
     """One delivered file. Its lines are made up for the tests, and some are damaged on purpose."""
     lines = enumerate(["header", *texts], start=1)
@@ -250,6 +319,16 @@ def test_loading_files_again_adds_only_their_new_lines(spark, tmp_path):
     )
 
 
+def test_lines_out_of_order_or_under_a_reused_file_name_are_each_loaded_once(spark, tmp_path):
+    texts = ["2026-01-02,U1,,,,,,,Success", "bad", "2026-01-03,U1,,,,,,,Failed", "worse"]
+    whole, table = delivery(spark, "logins", 100, *texts), LoginTable(spark, str(tmp_path))
+    same_name = whole.withColumn("line_id", F.col("line_id") + 100)
+    for lines in (whole.where("line_no IN (2, 5)"), whole, same_name, whole):
+        table.load(lines)
+    expected = [(first + n, n % 2 == 0) for first in (100, 200) for n in range(2, 6)]
+    assert_rows(table.lines().select("line_id", "accepted"), expected)
+
+
 def test_a_stopped_repeated_or_outdated_delivery_changes_no_transaction(spark, tmp_path):
     ledger = Ledger(spark, str(tmp_path))
     ledger.open(

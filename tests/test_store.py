@@ -2,17 +2,19 @@
 
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import Mock
 from urllib.parse import urlparse
 
 import pytest
 
+from tellsign.sources import files
 from tellsign.sources import store as store_module
-from tellsign.sources.scratch import materialize, scratch_scope, shared_folder
-from tellsign.sources.store import Store, Table
-from tests.support import assert_rows, frame
+from tellsign.sources.scratch import materialize, release, scratch_scope, shared_folder
+from tellsign.sources.store import Commit, Store, Table, live_commits
+from tests.support import assert_rows, frame, rows_of
 
 COLUMNS = "key string, value int"
-KEYED = Table("keyed", COLUMNS, ("key",))
+KEYED = Table("keyed", COLUMNS, ("key",), found_by="key")
 APPENDED = Table("appended", COLUMNS)
 
 
@@ -25,7 +27,7 @@ def writing(spark, rows: list[tuple], removed: list[tuple] = ()):
 
 
 def test_upserts_and_removals_survive_compaction(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(store_module, "COMPACT_EVERY", 3)
+    monkeypatch.setattr(store_module, "MERGE_FACTOR", 3)
     store = Store(spark, str(tmp_path), [KEYED, APPENDED])
     assert_rows(store.read(KEYED), [])
     loads = [
@@ -45,16 +47,36 @@ def test_upserts_and_removals_survive_compaction(spark, tmp_path, monkeypatch):
     assert_rows(store.read(APPENDED), [row for rows, _ in loads for row in rows])
     assert_rows(store.read(KEYED, before="2025/day-2"), [("a", 2), (None, 2)])
     assert_rows(store.written_by("2025/day-3", KEYED), [("b", 4)])
-    assert {Path(file).parent.name for file in store.read(KEYED).inputFiles()} == {
-        "commit=3",
-        "commit=4",
-    }
-    assert store.superseded_folders() == [f"{tmp_path}/keyed/commit={n}" for n in range(3)]
+    for table in (KEYED, APPENDED):
+        read = {Path(file).parents[1].name for file in store.read(table).inputFiles()}
+        assert read == {"commit=0", "commit=3", "commit=4"}
+    merged = [f"{tmp_path}/{name}/commit={n}" for name in ("keyed", "appended") for n in (1, 2)]
+    assert store.superseded_folders() == merged
 
 
-def test_a_growing_table_is_rewritten_ever_more_rarely():
-    table = Table("events", COLUMNS, ("key",), growing=True)
-    assert sorted({table.base_of(number) for number in range(300)}) == [0, 16, 32, 64, 128, 256]
+def test_a_year_of_one_minute_batches_leaves_few_folders_to_read():
+    assert live_commits(-1) == [] and live_commits(22) == [0, 16, 20, 21, 22]
+    assert max(len(live_commits(last)) for last in range(365 * 24 * 60)) <= 30
+
+
+def test_the_last_commit_is_found_without_listing_them_all(spark, tmp_path, monkeypatch):
+    for number in range(3000):
+        (tmp_path / f"_commits/{number}/load-{number}").mkdir(parents=True)
+    listing = Mock(wraps=files.list_names)
+    monkeypatch.setattr(files, "list_names", listing)
+    assert Store(spark, str(tmp_path), [KEYED]).commits() == 3000
+    assert listing.call_count < 30
+
+
+def test_a_key_is_found_in_few_files_across_commits_of_any_size(spark, tmp_path):
+    store = Store(spark, str(tmp_path), [KEYED, APPENDED])
+    for value, keys in enumerate([60_000, 1000, 10]):
+        rows = [(key, value) for key in (None, *map(str, range(keys)))]
+        store.apply(str(value), writing(spark, rows))
+    for key, value in ((None, 2), ("500", 1), ("50000", 0)):
+        near = Commit(store, 3).before(KEYED, near=frame(spark, "key string", [(key,)]))
+        assert (key, value) in rows_of(near) and near.count() < 6000
+        assert len(near.inputFiles()) == 3
 
 
 def test_a_stopped_load_is_invisible_and_a_repeated_one_is_skipped(spark, tmp_path):
@@ -84,6 +106,15 @@ def test_a_scope_removes_only_its_own_scratch_tables(spark):
     assert outside.exists() and not inside.exists()
 
 
+def test_only_a_scratch_table_can_be_released(spark):
+    stored = materialize(spark.range(3))
+    folder = Path(urlparse(stored.inputFiles()[0]).path).parent
+    release(spark.read.parquet(str(folder)))
+    assert folder.exists()
+    release(stored)
+    assert not folder.exists()
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
