@@ -31,6 +31,15 @@ class LanguageModel:
     order: int
     trees: dict[str, ContextTree]
 
+    @classmethod
+    def from_counts(cls, counts: DataFrame) -> "LanguageModel":
+        """Freeze the bounded table that :func:`count_contexts` gives."""
+        nodes = counts.toArrow()
+        order = pc.max(nodes["depth"]).as_py() or 0
+        names = sorted(nodes["lang"].unique().to_pylist())
+        trees = {name: _tree(nodes.filter(pc.field("lang") == name), order) for name in names}
+        return cls(order, trees)
+
     def code_lengths(self, texts: pa.Array) -> np.ndarray:
         """The bits of each text (rows) in each language (columns)."""
         bits = np.zeros((len(texts), len(self.trees)))
@@ -44,15 +53,22 @@ class LanguageModel:
         return bits
 
 
-def train_language_model(
+def train_language_model(docs: DataFrame, **options) -> LanguageModel:
+    """A model straight from :func:`count_contexts`, which takes the options."""
+    return LanguageModel.from_counts(count_contexts(docs, **options))
+
+
+def count_contexts(
     docs: DataFrame,
     *,
     text_col: str = "text",
     lang_col: str = "lang",
     order: int = 3,
     max_nodes: int = 2_000_000,
-) -> LanguageModel:
-    """Learn from all rows that have a language and some text. Repeated rows count each time.
+) -> DataFrame:
+    """A model as a table that can be stored: ``lang``, ``depth``, ``gram`` and ``times``.
+
+    It is learnt from all rows that have a language and some text. Repeated rows count each time.
 
     Args:
         order: The longest context, in bytes.
@@ -78,10 +94,7 @@ def train_language_model(
         .groupBy("lang", "depth", "gram")
         .agg(F.sum("times").alias("times"))
     )
-    kept = _most_frequent(nodes, max_nodes).toArrow()
-    languages = sorted(kept["lang"].unique().to_pylist())
-    trees = {name: _tree(kept.filter(pc.field("lang") == name), order) for name in languages}
-    return LanguageModel(order, trees)
+    return _most_frequent(nodes, max_nodes)
 
 
 def identify_language(

@@ -6,7 +6,7 @@ scored as the empty one, and equal texts get equal scores.
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tellsign.llm.boosting import Boosting, Forest, fit_forest
@@ -37,15 +37,12 @@ def train_quality_model(
         max_rows: At most so many labelled documents are learnt from, chosen by a hash of the id.
             This bounds the broadcast labels and the statistics that are gathered for the fit.
     """
-    by_hash = [F.xxhash64("id"), "id"]
-    chosen = (
-        labels.select(named(id_col).alias("id"), named(label_col).cast("double").alias("label"))
-        .dropna()
-        .groupBy("id")
-        .agg(F.avg("label").alias("label"))
-        .orderBy(*by_hash)
-        .limit(max_rows)
-    )
+    known = labels.select(named(id_col).alias("id"), named(label_col).cast("double").alias("label"))
+    known, by_hash = known.dropna(), [F.xxhash64("id"), "id"]
+    # The lowest hashes lie well within this bound, which spares the sort all the other labels.
+    low_hash = F.xxhash64("id") / 2.0**64 + 0.5 <= (2 * max_rows + 100) / max(known.count(), 1)
+    by_id = known.where(low_hash).groupBy("id").agg(F.avg("label").alias("label"))
+    chosen = by_id.orderBy(*by_hash).limit(max_rows)
     examples = (
         docs.select(named(id_col).alias("id"), named(text_col).alias("text"))
         .join(F.broadcast(chosen), "id")
@@ -60,6 +57,18 @@ def train_quality_model(
     return fit_forest(rows, examples["label"].to_numpy(), settings)
 
 
+def forest_table(spark: SparkSession, model: Forest) -> DataFrame:
+    """A model as a table of one row, which can be stored wherever Spark can write."""
+    row = {name: np.asarray(value).tolist() for name, value in vars(model).items()}
+    return spark.createDataFrame(pa.Table.from_pylist([row]))
+
+
+def forest_from_table(table: DataFrame) -> Forest:
+    """The model that :func:`forest_table` stood for."""
+    row = table.first()
+    return Forest(*map(np.array, (row.features, row.thresholds, row.leaves)), row.bias)
+
+
 def quality_score(text: Column | str, model: Forest) -> Column:
     """The chance, from 0 to 1, that a text is good."""
     return map_texts(lambda texts: pa.array(model.probability(_figures(texts))), text, "double")
