@@ -45,13 +45,14 @@ class Disclosure:
         max_share: The share of an entity's information that a term may disclose.
         context_chars: How far from a mention a term counts as near. This keeps the pairs of
             entities and terms in proportion to the text.
-        min_texts: In how many different texts a pair must occur to be more than chance.
+        min_texts: In how many different texts a pair must occur to count. At 1 a rare name goes
+            even if it is mentioned once; more spares the rare words that stand near by chance.
         generalise: From a lower-case term to something vaguer that is not itself a term.
     """
 
     max_share: float = 0.7
     context_chars: int = 80
-    min_texts: int = 2
+    min_texts: int = 1
     generalise: Callable[[Column], Column] = initial
 
 

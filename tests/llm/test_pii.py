@@ -35,6 +35,7 @@ PLAIN_KINDS = {
     "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda number: 9 <= len(digits(number)) <= 15),
 }
 BYSTANDERS = [(100 + n, f"Write to the baker at home or ask, said guest {n}") for n in range(60)]
+RECURRING = Disclosure(min_texts=2)
 TELLING = [
     (1, "Write to Quillon Bramble at q7@example.org or ask." + " the" * 40 + " Bramble, brief"),
     (2, "QUILLON bramble said: Q7@example.org"),
@@ -72,7 +73,7 @@ def test_endless_runs_neither_overflow_the_stack_nor_take_for_ever(spark):
 
 def test_disclosure_is_mutual_information_over_the_entitys_information(spark):
     rows = [*BYSTANDERS, *TELLING, TELLING[1], (4, "a bramble bush")]
-    risks = disclosure_risks(documents(spark, rows)).select("term", "disclosed_share")
+    risks = disclosure_risks(documents(spark, rows), policy=RECURRING).drop("entity")
 
     def share(with_term: int) -> float:
         return math.log2(3 * len(rows) / (3 * with_term)) / math.log2(len(rows) / 3)
@@ -82,7 +83,7 @@ def test_disclosure_is_mutual_information_over_the_entitys_information(spark):
 
 def test_telling_terms_are_generalised_or_else_removed(any_spark):
     clean = [*BYSTANDERS, (4, "a bramble bush")]
-    result = sanitise(documents(any_spark, [*clean, *TELLING]))
+    result = sanitise(documents(any_spark, [*clean, *TELLING]), policy=RECURRING)
     expected = [
         (1, "Write to  b… at [EMAIL] or ask." + " the" * 40 + " b…, brief"),
         (2, " b… said: [EMAIL]"),
@@ -94,10 +95,16 @@ def test_telling_terms_are_generalised_or_else_removed(any_spark):
     assert not re.search("Python|Pandas|Arrow", plan_of(result))
 
 
+def test_by_default_a_rare_name_goes_even_if_it_is_mentioned_once(spark):
+    docs = documents(spark, [*BYSTANDERS, (1, "Write to Hesper at h@example.org")])
+    cleaned = sanitise(docs).where("text != sanitised").select("sanitised")
+    assert_rows(cleaned, [("Write to h… at [EMAIL]",)])
+
+
 @pytest.mark.parametrize(("reach", "terms"), [(5, {"near", "also"}), (4, set())])
 def test_a_term_is_near_only_if_it_lies_wholly_within_reach(spark, reach, terms):
     docs = documents(spark, [(1, "far near a@b.c also far")])
-    risks = disclosure_risks(docs, policy=Disclosure(context_chars=reach, min_texts=1))
+    risks = disclosure_risks(docs, policy=Disclosure(context_chars=reach))
     assert {term for (term,) in rows_of(risks.select("term")) if "…" not in term} == terms
 
 
@@ -105,7 +112,8 @@ def test_odd_rows_overlapping_spans_and_a_long_list(spark):
     listed = "".join(f"é user{n}@example.org;" for n in range(3000))
     cases = {
         "\ufeff🙂 +4222222222222\ufeff, a@10.0.0.1.": "\ufeff🙂 [PHONE]\ufeff, [EMAIL].",
-        listed: "é [EMAIL];" * 3000,
+        # Hardly any other text has the term that stands between these addresses.
+        listed: " [EMAIL];" * 3000,
     }
     docs = documents(spark, [*ODD_ROWS, *[(None, text) for text in [*cases, *cases]]])
     docs = with_clashing_columns(docs).withColumn("spans", F.lit("old"))
