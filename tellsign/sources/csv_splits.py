@@ -4,6 +4,7 @@ A line break lies inside a value exactly if an odd number of quotes comes before
 each task needs to know only the parity of the quotes in the splits before its own.
 """
 
+import logging
 from collections.abc import Sequence
 from typing import NamedTuple
 from urllib.parse import unquote
@@ -15,6 +16,8 @@ from tellsign.operators.joins import lookup
 from tellsign.session import byte_setting
 from tellsign.sources.scratch import materialize
 
+logger = logging.getLogger(__name__)
+
 # A row's file, split and line, which sort in the order of the files.
 PLACE = "_place"
 
@@ -47,18 +50,26 @@ def place_in_files() -> Column:
 
 
 def classify_files(spark: SparkSession, path: str) -> FileKinds:
-    """Sort a folder's files into kinds. Only those that would hold up the job are read for this."""
-    sizes = dict(spark.read.format("binaryFile").load(path).select("path", "length").collect())
+    """Sort a folder's files into kinds. Only those that would hold up the job are read for this.
+
+    A folder whose subfolders add partition columns is left to Spark's reader as a whole.
+    """
+    listing = spark.read.format("binaryFile").load(path)
+    sizes = dict(listing.select("path", "length").collect())
     fair_share = sum(sizes.values()) / spark.sparkContext.defaultParallelism
     split_bytes = byte_setting(spark, "spark.sql.files.maxPartitionBytes")
     limit = min(max(2 * fair_share, _WHOLE_BYTES), _WHOLE_SPLITS * split_bytes)
+    large = [file for file, size in sizes.items() if size > limit]
+    if not large or listing.columns[-1] != "content":
+        return FileKinds([path], [], [])
     kinds = FileKinds([file for file, size in sizes.items() if size <= limit], [], [])
-    if large := [file for file, size in sizes.items() if size > limit]:
-        by_file = _lines(spark, large).groupBy(f"{PLACE}.file")
-        for uri, last_split, odd in by_file.agg(F.max(f"{PLACE}.split"), F.sum("odd")).collect():
-            # A stray quote makes parities meaningless, so such a file is left to Spark's reader.
-            divisible = kinds.by_quotes if odd else kinds.by_line
-            (divisible if last_split and odd % 2 == 0 else kinds.whole).append(unquote(uri))
+    by_file = _lines(spark, large).groupBy(f"{PLACE}.file")
+    for uri, last_split, odd in by_file.agg(F.max(f"{PLACE}.split"), F.sum("odd")).collect():
+        if last_split and odd % 2 == 0:
+            (kinds.by_quotes if odd else kinds.by_line).append(unquote(uri))
+        else:
+            logger.warning("one task reads all of %s: it is compressed or has a stray quote", uri)
+            kinds.whole.append(unquote(uri))
     return kinds
 
 

@@ -58,6 +58,12 @@ def test_files_of_all_kinds_in_one_folder(splitting, tmp_path):
     assert rows_of(scan(splitting, tmp_path).orderBy("at").select("note")) == list(zip(expected))
 
 
+def test_a_partitioned_folder_keeps_its_partition_column(splitting, tmp_path):
+    (tmp_path / "site=north").mkdir()
+    write_csv(tmp_path / "site=north/log.csv", enumerate(BROKEN * 3))
+    assert rows_of(scan(splitting, tmp_path).select("site")) == [("north",)] * len(BROKEN * 3)
+
+
 @pytest.mark.parametrize(
     ("header", "last", "complaint"),
     [(("note", "id"), (1, "2"), "another header"), (("id", "note"), (1, "2", "3"), "MALFORMED")],
