@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tellsign.functions.geo import is_on_globe
+from tellsign.functions.logic import holds
 from tellsign.functions.numbers import ratio, sum_where
 from tellsign.functions.predicates import is_failure, is_success
-from tellsign.functions.times import TICK
-from tellsign.logins.detection import is_entry, login_hops
+from tellsign.functions.times import TICK, elapsed_days
+from tellsign.logins.detection import is_entry, login_hops, previous_login
 from tellsign.operators.joins import lookup, sized
 from tellsign.operators.ordered import count_open_spans, with_running_total
 from tellsign.operators.proximity import cluster_sizes
@@ -40,6 +41,24 @@ def unfamiliar_logins(logins: DataFrame) -> DataFrame:
     )
 
 
+def dormant_logins(logins: DataFrame, max_silence: timedelta = timedelta(days=30)) -> DataFrame:
+    """Successes that wake an account after a long silence, when its owner may not be watching.
+
+    ``other_address`` and ``other_country`` compare with the last success, if both values are known.
+    """
+    entries = having(logins.where(is_entry()), "timestamp")
+    linked = previous_login(entries, prev_address="ip_address", prev_country="country")
+    return linked.where(F.col("timestamp") > F.col("prev_timestamp") + F.lit(max_silence)).select(
+        "row_id",
+        "user_id",
+        "timestamp",
+        "ip_address",
+        elapsed_days("prev_timestamp", "timestamp").alias("silent_days"),
+        holds(F.col("ip_address") != F.col("prev_address")).alias("other_address"),
+        holds(F.col("country") != F.col("prev_country")).alias("other_country"),
+    )
+
+
 def travel_alert_context(
     logins: DataFrame, rules: LoginRules = LoginRules(), window: timedelta = timedelta(hours=24)
 ) -> DataFrame:

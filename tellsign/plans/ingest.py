@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tellsign.ingest.deliveries import Ledger, LoginTable, Roster
 from tellsign.ingest.lateness import lateness_profile
 from tellsign.ingest.quality import CHECKED_TABLES, quality_report
+from tellsign.ingest.senders import clock_faults, outages
 from tellsign.sources.parquet import read_table, write_table
 from tellsign.sources.scratch import output_path
 
@@ -22,6 +23,16 @@ def feed_lateness_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return lateness_profile(read_table(spark, data_dir, "feed_receipts"))
 
 
+def sender_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each sender fell silent for over a day, and whether its records came afterwards."""
+    return outages(read_table(spark, data_dir, "feed_receipts"))
+
+
+def sender_clock_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days on which a sender's clock ran ahead or was reset, and so misled the time rules."""
+    return clock_faults(read_table(spark, data_dir, "feed_receipts"))
+
+
 def login_csv_ingest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -93,3 +93,28 @@ FROM (
     SELECT *, (measured_rows * permille + 999) // 1000 AS place, lags[place] AS horizon
     FROM feeds) f
 """
+
+SENDER_OUTAGES = """
+WITH gaps AS (
+    SELECT feed, sender, received_at AS silent_from,
+        coalesce(lead(received_at) OVER w, (SELECT max(received_at) FROM feed_receipts))
+            AS silent_until,
+        lead(received_at) OVER w IS NULL AS ongoing
+    FROM feed_receipts WHERE sender IS NOT NULL AND received_at IS NOT NULL
+    WINDOW w AS (PARTITION BY feed, sender ORDER BY received_at))
+SELECT *, (epoch_us(silent_until) - epoch_us(silent_from)) / 3600e6 AS silent_hours, (
+    SELECT count(*) FROM feed_receipts r
+    WHERE r.feed = gaps.feed AND r.sender = gaps.sender AND received_at >= silent_until
+        AND event_time > silent_from AND event_time < silent_until) AS backlog_rows
+FROM gaps WHERE silent_until > silent_from + INTERVAL 24 HOUR
+"""
+
+SENDER_CLOCK_FAULTS = """
+SELECT feed, sender, received_at::DATE AS arrival_date, count(*) AS receipts,
+    count(*) FILTER (event_time > received_at) AS ahead_rows,
+    max(epoch_us(event_time) - epoch_us(received_at)) FILTER (event_time > received_at) / 1e6
+        AS max_ahead_seconds,
+    count(*) FILTER (event_time < received_at - INTERVAL 365 DAY) AS reset_rows
+FROM feed_receipts WHERE sender IS NOT NULL AND event_time IS NOT NULL AND received_at IS NOT NULL
+GROUP BY ALL HAVING ahead_rows + reset_rows > 0
+"""

@@ -70,6 +70,14 @@ def password_spray_waves(
     return spray_waves(union_all(entrances), limits.logins)
 
 
+def cross_entrance_failures(
+    spark: SparkSession, data_dir: str, limits: Limits = Limits()
+) -> DataFrame:
+    """Guessing addresses that the main log alone misses, because they also use the portal."""
+    main, portal = read_tables(spark, data_dir, "auth_logs", "portal_logins")
+    return failures.failures_across_entrances(main, portal, limits.logins)
+
+
 def geoip_enrichment(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -95,6 +103,11 @@ def unfamiliar_logins(spark: SparkSession, data_dir: str) -> DataFrame:
     return habits.unfamiliar_logins(read_table(spark, data_dir, "auth_logs"))
 
 
+def dormant_account_logins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Successful logins after more than 30 silent days, and whether they come from elsewhere."""
+    return habits.dormant_logins(read_table(spark, data_dir, "auth_logs"))
+
+
 def travel_alert_context(
     spark: SparkSession, data_dir: str, limits: Limits = Limits()
 ) -> DataFrame:

@@ -237,3 +237,21 @@ SELECT *, (
         AND log.timestamp BETWEEN waves.started AND ended + INTERVAL 30 MINUTE) AS users_entered
 FROM waves
 """
+
+CROSS_ENTRANCE_FAILURES = """
+SELECT ip_address, count(row_id) AS main_failures, count(attempt_id) AS portal_failures,
+    count(DISTINCT user_id) AS users_tried, portal_failures <= 15 AS split_attack
+FROM (FROM auth_logs UNION ALL BY NAME FROM portal_logins)
+WHERE login_status = 'Failed' AND ip_address IS NOT NULL
+GROUP BY ip_address HAVING main_failures <= 15 AND count(*) > 15
+"""
+
+DORMANT_ACCOUNT_LOGINS = f"""
+SELECT row_id, user_id, timestamp, ip_address,
+    {sql.days_between("(lag(timestamp) OVER w)", "timestamp")} AS silent_days,
+    coalesce(ip_address <> lag(ip_address) OVER w, false) AS other_address,
+    coalesce(country <> lag(country) OVER w, false) AS other_country
+FROM auth_logs WHERE login_status = 'Success' AND user_id IS NOT NULL AND timestamp IS NOT NULL
+WINDOW w AS (PARTITION BY user_id ORDER BY timestamp, row_id)
+QUALIFY timestamp > lag(timestamp) OVER w + INTERVAL 30 DAY
+"""

@@ -1,4 +1,4 @@
-"""A Spark session suited to the jobs. The library works in any session and never changes one."""
+"""A Spark session suited to the jobs. The library works in any other session too."""
 
 import re
 from collections.abc import Mapping
@@ -8,6 +8,7 @@ from pyspark.sql import SparkSession
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every expression slows down the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # The streams never expire their state, so it has to live on disk and not on the heap.

@@ -133,6 +133,7 @@ class _Maker(random.Random):
 
     def receipt(self, receipt_id: int) -> tuple:
         arrived = datetime(2025, 3, 9, 1, 40) + timedelta(minutes=self.randrange(60))
+        arrived += timedelta(days=self.choice([0, 0, 1, 3]))
         made = self.nudged(arrived - timedelta(minutes=self.choice([0, 0, 1, 5, 900, -3])))
         made = self.nudged(datetime(1, 1, 2)) if self.random() < 0.02 else made
         feed = self.choice(["logins", "logins", "Logins", "", "untimed"])

@@ -148,6 +148,23 @@ def test_password_spray_waves(run):
     assert_rows(waves, [("wave", at(), at(minutes=30), 10, 20, 20, 1)])
 
 
+def test_cross_entrance_failures(run):
+    failures = {"split": (15, 1), "portal": (0, 16), "known": (16, 5), "quiet": (8, 7)}
+    main, portal = (
+        [login(ip=ip, status="Failed") for ip, counts in failures.items() for _ in range(counts[n])]
+        for n in range(2)
+    )
+    found = run("cross_entrance_failures", auth_logs=main, portal_logins=portal)
+    assert_rows(found, [("split", 15, 1, 1, True), ("portal", 0, 16, 1, False)])
+
+
+def test_dormant_account_logins(run):
+    woken = login(ip="b", country=None, days=60, microseconds=1)
+    logins = [login(), login(days=30), login(status="Failed", days=50), woken]
+    found = run("dormant_account_logins", auth_logs=logins)
+    assert_rows(found, [(3, "U", woken["timestamp"], "b", 30, True, False)])
+
+
 def test_login_features_are_the_same_for_hot_and_ordinary_users(any_spark):
     logins = [login("hot", f"ip{n % 2}", "Failed" if n % 4 else "Success") for n in range(200)]
     logins += [login("rare", "ip0"), login(None, None)]
@@ -222,6 +239,28 @@ def test_feed_lateness_profile(run):
     assert_rows(found.where("permille <= 900"), expected)
 
 
+def test_sender_outages(run):
+    hours = {"back": [(0, 0), (24, 24), (30, 50), (50, 50)], "gone": [(0, 0), (9, 2)]}
+    receipts = [
+        (0, "logins", sender, at(hours=made), at(hours=arrived))
+        for sender, records in hours.items()
+        for made, arrived in records
+    ]
+    expected = [
+        ("logins", "back", at(hours=24), at(hours=50), False, 26.0, 1),
+        ("logins", "gone", at(hours=2), at(hours=50), True, 48.0, 0),
+    ]
+    assert_rows(run("sender_outages", feed_receipts=receipts), expected)
+
+
+def test_sender_clock_faults(run):
+    made = {"fast": [at(), at(seconds=90)], "reset": [at(days=-366)], "slow": [at(days=-365)]}
+    receipts = [(0, "a", sender, time, at()) for sender, times in made.items() for time in times]
+    today = at().date()
+    expected = [("a", "fast", today, 2, 1, 90.0, 0), ("a", "reset", today, 1, 0, None, 1)]
+    assert_rows(run("sender_clock_faults", feed_receipts=receipts), expected)
+
+
 def test_cohort_retention_value(run):
     profiles = [(name, None, "Ads", date(2025, 2, 28)) for name in "AB"]
     profiles += [("late", None, "Ads", date(2025, 5, 1)), ("undated", None, "Ads", None)]
