@@ -71,7 +71,8 @@ def resolve_revisits(
     is_revisit = F.col("warc_type").isin("revisit", "response") & (
         (status == _NOT_MODIFIED) | F.col("profile").endswith("/server-not-modified")
     )
-    digest = F.xxhash64("target_uri", "payload")
+    # Nullable like its stored copy. A cast between the two would shuffle the payloads again.
+    digest = F.nullif(F.xxhash64("target_uri", "payload"), F.lit(0))
     capture = record(date=F.col("warc_date"), id=F.col("record_id"), digest=digest).alias("capture")
     url = F.coalesce(F.when(~is_full, F.col("refers_to_uri")), "target_uri")
     captures = records.where(is_full | is_revisit).select(
