@@ -11,9 +11,9 @@ from collections.abc import Iterable, Iterator
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tellsign.llm.workers import CHUNK_BYTES, expose_package
-from tellsign.operators.tables import record
 
 # The WARC header field behind each column.
 _FIELDS = {
@@ -27,12 +27,18 @@ _FIELDS = {
 _DATE_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'"
 _LINE_END = "\r\n"
 _BLANK_LINE = b"\r\n\r\n"
-_VERSION = b"WARC/1."
-_BORDER = _BLANK_LINE + _VERSION
-_CONTENT_LENGTH = re.compile(rb"\nContent-Length:[ \t]*(\d{1,18})", re.IGNORECASE)
-_HTTP_HEAD_END = re.compile(rb"\n\r?\n")
-_PARTS = pa.schema(
-    {"fields": pa.binary(), "head": pa.binary(), "payload": pa.binary(), "short": pa.bool_()}
+_BORDER = _BLANK_LINE + b"WARC/1."
+_RECORDS_AT_ONCE = 1000
+_HTTP_HEAD = re.compile(rb"HTTP/\S+ +(\d{3}).*?(?:\n\r?\n|\Z)", re.DOTALL)
+_FOLD = re.compile(r"\r?\n[ \t]+")
+_PARSED = pa.schema(
+    dict.fromkeys(_FIELDS, pa.string())
+    | {
+        "status": pa.int32(),
+        "headers": pa.list_(pa.struct({"name": pa.string(), "value": pa.string()})),
+        "payload": pa.binary(),
+        "truncated": pa.bool_(),
+    }
 )
 
 
@@ -48,20 +54,10 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
         F.xxhash64("_metadata.file_path", "_metadata.file_block_start").alias("split"),
         F.col("value").cast("binary"),
     )
-    parts = fragments.mapInArrow(_split, "fields binary, head binary, payload binary, short boolean")
-    fields, head = (F.make_valid_utf8(F.col(name).cast("string")) for name in ("fields", "head"))
-    parsed = parts.withColumns({"fields": _header_lines(fields), "head": head})
-    values = {name: header(F.col("fields"), field) for name, field in _FIELDS.items()}
-    values["warc_date"] = values["warc_date"].try_cast("timestamp")
+    records = fragments.mapInArrow(_parse, from_arrow_schema(_PARSED))
     # Version 1.0 put angle brackets around URIs.
-    values |= {uri: F.btrim(values[uri], F.lit("<>")) for uri in ("target_uri", "refers_to_uri")}
-    return parsed.select(
-        *[value.alias(name) for name, value in values.items()],
-        F.regexp_extract("head", r"^HTTP/\S+ +(\d{3})", 1).try_cast("int").alias("status"),
-        _header_lines(F.col("head")).alias("headers"),
-        "payload",
-        (F.col("short") | header(F.col("fields"), "WARC-Truncated").isNotNull()).alias("truncated"),
-    )
+    uris = {name: F.btrim(name, F.lit("<>")) for name in ("target_uri", "refers_to_uri")}
+    return records.withColumns(uris | {"warc_date": F.col("warc_date").try_cast("timestamp")})
 
 
 def write_warc(records: DataFrame, folder: str, *, compression: str = "gzip") -> None:
@@ -93,44 +89,43 @@ def header(headers: Column, name: str) -> Column:
     return F.get(F.filter(headers, lambda one: F.lower(one["name"]) == name.lower()), 0)["value"]
 
 
-def _header_lines(block: Column) -> Column:
-    """The ``name`` and ``value`` of each line after a block's first, with folded lines joined."""
-
-    def parsed(line: Column) -> Column:
-        value = F.substring(line, F.instr(line, ":") + 1, F.length(line))
-        return record(name=F.substring_index(line, ":", 1), value=F.btrim(value, F.lit(" \t\r")))
-
-    lines = F.split(F.regexp_replace(block, r"\r?\n[ \t]+", " "), "\n")
-    return F.transform(F.filter(lines, lambda one, at: (at > 0) & one.contains(":")), parsed)
+def _header_lines(block: bytes) -> list[tuple[str, str]]:
+    """The name and value of each line after a block's first, with folded lines joined."""
+    lines = _FOLD.sub(" ", block.decode(errors="replace")).split("\n")[1:]
+    parts = (line.partition(":") for line in lines)
+    return [(name, value.strip(" \t\r")) for name, colon, value in parts if colon]
 
 
-def _split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each record's own header, HTTP head and payload."""
+def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     fragments = (pair for batch in batches for pair in zip(*batch.to_pydict().values()))
     rows, size = [], 0
     for fields, block, short in _records(fragments):
-        head_end = _HTTP_HEAD_END.search(block) if block.startswith(b"HTTP/") else None
-        cut = head_end.end() if head_end else len(block) if block.startswith(b"HTTP/") else 0
-        rows.append((fields, block[:cut], block[cut:], short))
-        if (size := size + len(fields) + len(block)) >= CHUNK_BYTES:
-            yield pa.record_batch(list(zip(*rows)), _PARTS)
+        http = None, [], block
+        if head := _HTTP_HEAD.match(block):
+            http = int(head[1]), _header_lines(head[0]), block[head.end() :]
+        own = [fields.get(field.lower()) for field in _FIELDS.values()]
+        rows.append((*own, *http, short or "warc-truncated" in fields))
+        size += len(block)
+        if size >= CHUNK_BYTES or len(rows) >= _RECORDS_AT_ONCE:
+            yield pa.record_batch(list(zip(*rows)), _PARSED)
             rows, size = [], 0
     if rows:
-        yield pa.record_batch(list(zip(*rows)), _PARTS)
+        yield pa.record_batch(list(zip(*rows)), _PARSED)
 
 
-def _records(fragments: Iterable[tuple[int, bytes]]) -> Iterator[tuple[bytes, bytes, bool]]:
-    """Each record's header and block, and whether the block falls short of its declared length."""
-    fields, block, length, open_in = b"", bytearray(), 0, None
+def _records(fragments: Iterable[tuple[int, bytes]]) -> Iterator[tuple[dict, bytes, bool]]:
+    """Each record's fields and block, and whether the block falls short of its declared length."""
+    fields, block, length, open_in = {}, bytearray(), 0, None
     for split, fragment in fragments:
         if open_in == split:
             block += _BORDER + fragment
         else:
             if open_in is not None:
                 yield fields, bytes(block), True
-            fields, _, start = fragment.partition(_BLANK_LINE)
-            declared = _CONTENT_LENGTH.search(fields)
-            block, length = bytearray(start), int(declared[1]) if declared else None
+            opening, _, start = fragment.partition(_BLANK_LINE)
+            fields = {name.lower(): value for name, value in _header_lines(opening)}
+            declared = fields.get("content-length", "")
+            block, length = bytearray(start), int(declared) if declared.isdecimal() else None
         open_in = split if length is not None and len(block) < length else None
         if open_in is None:
             yield fields, bytes(block[:length]), length is None
