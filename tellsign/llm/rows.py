@@ -55,7 +55,9 @@ def unwrap(rows: DataFrame, *added: str) -> DataFrame:
 
 def identity_of(id_col: str, *contents: str) -> Column:
     """A join key that is never null, and tells rows apart even if their ids repeat or are null."""
-    digest = F.xxhash64(*[part for name in contents for part in (named(name), named(name).isNull())])
+    parts = [part for name in contents for part in (named(name), named(name).isNull())]
+    # Nullable like its stored copy. A cast between the two would shuffle the texts again.
+    digest = F.nullif(F.xxhash64(*parts), F.lit(0))
     return F.struct(named(id_col).alias("id"), digest.alias("digest"))
 
 
