@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tellsign.llm.ppm import MAX_ORDER, ContextTree, byte_mask, grams_of
 from tellsign.llm.rows import named, text_of, unwrap, wrap
-from tellsign.llm.workers import chunks, expose_package, map_texts
+from tellsign.llm.workers import chunks, map_texts, prepare_workers
 from tellsign.operators.joins import lookup
 from tellsign.operators.tables import having, record
 from tellsign.sources.scratch import materialize
@@ -77,7 +77,7 @@ def count_contexts(
     """
     if not 0 <= order <= MAX_ORDER:
         raise ValueError(f"the order must be from 0 to {MAX_ORDER}")
-    expose_package()
+    prepare_workers()
     examples = docs.select(
         named(lang_col).cast("string").alias("lang"), text_of(text_col).cast("binary").alias("text")
     )

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tellsign.llm.workers import expose_package
+from tellsign.llm.workers import prepare_workers
 from tellsign.operators.joins import Lookups
 from tellsign.operators.tables import record, union_all
 from tellsign.sources.scratch import materialize
@@ -104,7 +104,7 @@ def spanning_links(fingerprints: DataFrame, ring: Ring = Ring()) -> DataFrame:
         bounded.append(by_bucket.join(crowded, "left_anti"))
         divided = by_bucket.join(crowded, "inner").withColumn("mask", F.explode("finer"))
         members = _keyed(materialize(divided.select("bits", "start", "mask").distinct()))
-    expose_package()
+    prepare_workers()
     return (
         union_all([*bounded, members])
         .repartition(*_BUCKET)

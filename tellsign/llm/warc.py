@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tellsign.llm.workers import CHUNK_BYTES, expose_package
+from tellsign.llm.workers import CHUNK_BYTES, prepare_workers
 
 # The WARC header field behind each column.
 _FIELDS = {
@@ -49,7 +49,7 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
     declared length are mended. A record that still falls short of it is kept as ``truncated``.
     Fields that are missing or unreadable are null.
     """
-    expose_package()
+    prepare_workers()
     fragments = spark.read.text(path, lineSep=_BORDER.decode()).select(
         F.xxhash64("_metadata.file_path", "_metadata.file_block_start").alias("split"),
         F.col("value").cast("binary"),

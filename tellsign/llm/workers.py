@@ -14,10 +14,20 @@ from tellsign.llm.rows import text_of
 # Small enough that arrays with an element per byte stay in the processor's cache.
 CHUNK_BYTES = 1 << 20
 
+_BATCH_BYTES = 4 << 20
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
-def expose_package() -> None:
-    """Let Python workers import the library from where it lies, if nobody has shipped it."""
-    environment = SparkSession.active().sparkContext.environment
+
+def prepare_workers() -> None:
+    """Let Python workers import the library from where it lies, and keep their batches small.
+
+    Spark's default batch of 64 MB is held several times over, outside the heap, on both sides. A
+    limit that the session has set for itself is left alone.
+    """
+    spark = SparkSession.active()
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, str(_BATCH_BYTES))
+    environment = spark.sparkContext.environment
     home = str(Path(__file__).resolve().parents[2])
     known = [path for path in environment.get("PYTHONPATH", "").split(os.pathsep) if path]
     if home not in known:
@@ -26,7 +36,7 @@ def expose_package() -> None:
 
 def map_bytes(function: Callable[[pa.Array], pa.Array], values: Column, result_type: str) -> Column:
     """Apply a function to chunks of a binary column. It returns one value for each that it gets."""
-    expose_package()
+    prepare_workers()
 
     def by_chunk(batch: pa.Array) -> pa.Array:
         return pa.concat_arrays([function(chunk) for chunk in chunks(batch)])
