@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tellsign.functions.logic import holds
+from tellsign.functions.logic import all_present, first_label, holds
 from tellsign.llm.rows import one_per
 from tellsign.llm.spans import let
 from tellsign.llm.urls import canonical_url
@@ -45,7 +45,7 @@ _FULL_STATUSES = (200, 203)
 def resolve_revisits(
     records: DataFrame, *, permitted_headers: Sequence[str] = PERMITTED_HEADERS
 ) -> DataFrame:
-    """One row for each not-modified record of a table as :func:`~tellsign.llm.warc.read_warc` gives.
+    """One row for each not-modified record in a table from :func:`~tellsign.llm.warc.read_warc`.
 
     Beside ``record_id``, ``target_uri``, ``canonical_url`` and ``warc_date`` it has the
     ``original_id`` and ``original_date`` of the latest earlier full response, and an ``outcome``:
@@ -92,11 +92,12 @@ def _with_originals(captures: DataFrame) -> DataFrame:
     """The revisits, each with the ``original`` response before it."""
     response = F.col("response")
     revisits_first = ["warc_date", response.isNotNull(), "record_id"]
-    return flag_subset(
-        captures,
-        F.col("canonical_url").isNotNull() & F.col("warc_date").isNotNull(),
-        lambda rows: with_running_max(rows, ["canonical_url"], revisits_first, "original", response),
-    ).where(response.isNull())
+
+    def looking_back(rows: DataFrame) -> DataFrame:
+        return with_running_max(rows, ["canonical_url"], revisits_first, "original", response)
+
+    placeable = all_present("canonical_url", "warc_date")
+    return flag_subset(captures, placeable, looking_back).where(response.isNull())
 
 
 def _judge(revisits: DataFrame, permitted: Sequence[str]) -> DataFrame:
@@ -107,8 +108,9 @@ def _judge(revisits: DataFrame, permitted: Sequence[str]) -> DataFrame:
     modified = header(own, "Last-Modified")
     same_time = holds(modified == header(stored, "Last-Modified"))
     agrees = F.when(tag.isNotNull(), same_tag).when(modified.isNotNull(), same_time)
-    verdict = let(agrees, lambda it: F.when(it, VALIDATED).when(~it, MISMATCH).otherwise(UNVERIFIED))
-    outcome = F.when(F.col("original").isNull(), ORPHAN).otherwise(verdict)
+    outcome = first_label(
+        [(ORPHAN, F.col("original").isNull()), (VALIDATED, agrees), (MISMATCH, ~agrees)], UNVERIFIED
+    )
     usable = F.col("outcome").isin(VALIDATED, UNVERIFIED)
     return revisits.withColumn("outcome", outcome).select(
         *["record_id", "target_uri", "canonical_url", "warc_date", "outcome", "original.capture"],
