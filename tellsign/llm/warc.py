@@ -29,7 +29,9 @@ _LINE_END = "\r\n"
 _BLANK_LINE = b"\r\n\r\n"
 _BORDER = _BLANK_LINE + b"WARC/1."
 _RECORDS_AT_ONCE = 1000
-_HTTP_HEAD = re.compile(rb"HTTP/\S+ +(\d{3}).*?(?:\n\r?\n|\Z)", re.DOTALL)
+_STATUS = re.compile(rb"HTTP/\S+ +(\d{3})")
+_HEAD_END = re.compile(rb"\n\r?\n")
+_HEADER = re.compile(r"\n([^:\n]*):[ \t]*([^\n]*[^ \t\r\n])?")
 _FOLD = re.compile(r"\r?\n[ \t]+")
 _PARSED = pa.schema(
     dict.fromkeys(_FIELDS, pa.string())
@@ -64,7 +66,8 @@ def write_warc(records: DataFrame, folder: str, *, compression: str = "gzip") ->
     """Write records to a new folder, one archive per partition, each compressed as a whole."""
 
     def line(name: Column, value: Column) -> Column:
-        return F.concat(F.regexp_replace(F.concat(name, F.lit(": "), value), "[\r\n]", " "), end)
+        text = F.concat(name, F.lit(": "), value)
+        return F.concat(F.replace(F.replace(text, F.lit("\r")), F.lit("\n"), F.lit(" ")), end)
 
     end, status = F.lit(_LINE_END), F.col("status").cast("string")
     lines = F.concat_ws("", F.transform("headers", lambda one: line(one["name"], one["value"])))
@@ -91,20 +94,26 @@ def header(headers: Column, name: str) -> Column:
 
 def _header_lines(block: bytes) -> list[tuple[str, str]]:
     """The name and value of each line after a block's first, with folded lines joined."""
-    lines = _FOLD.sub(" ", block.decode(errors="replace")).split("\n")[1:]
-    parts = (line.partition(":") for line in lines)
-    return [(name, value.strip(" \t\r")) for name, colon, value in parts if colon]
+    text = block.decode(errors="replace")
+    return _HEADER.findall(_FOLD.sub(" ", text) if "\n " in text or "\n\t" in text else text)
+
+
+def _http_parts(block: bytes) -> tuple[int | None, list[tuple[str, str]], bytes]:
+    """Status, headers and payload. A block that is no HTTP response is all payload."""
+    if not (status := _STATUS.match(block)):
+        return None, [], block
+    cut = end.end() if (end := _HEAD_END.search(block)) else len(block)
+    return int(status[1]), _header_lines(block[:cut]), block[cut:]
 
 
 def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    fragments = (pair for batch in batches for pair in zip(*batch.to_pydict().values()))
+    columns = ([one.to_numpy(zero_copy_only=False) for one in batch.columns] for batch in batches)
+    fragments = (pair for splits, values in columns for pair in zip(splits.tolist(), values))
+    wanted = [field.lower() for field in _FIELDS.values()]
     rows, size = [], 0
     for fields, block, short in _records(fragments):
-        http = None, [], block
-        if head := _HTTP_HEAD.match(block):
-            http = int(head[1]), _header_lines(head[0]), block[head.end() :]
-        own = [fields.get(field.lower()) for field in _FIELDS.values()]
-        rows.append((*own, *http, short or "warc-truncated" in fields))
+        truncated = short or "warc-truncated" in fields
+        rows.append((*map(fields.get, wanted), *_http_parts(block), truncated))
         size += len(block)
         if size >= CHUNK_BYTES or len(rows) >= _RECORDS_AT_ONCE:
             yield pa.record_batch(list(zip(*rows)), _PARSED)

@@ -71,6 +71,11 @@ def test_records_survive_an_archive_whatever_their_payload(spark, tmp_path, comp
     assert_rows(read_warc(spark, str(tmp_path / "archive")), rows_of(table))
 
 
+def test_no_records_give_an_archive_without_any(spark, tmp_path):
+    write_warc(frame(spark, RECORDS, []), str(tmp_path / "archive"))
+    assert_rows(read_warc(spark, str(tmp_path / "archive")), [])
+
+
 def test_an_archive_of_gzip_members_that_is_cut_off(spark, tmp_path):
     block = b"HTTP/1.0 200 OK\nVary: Accept,\n\tCookie\n\nhello"
     opening = b"WARC/1.0\r\nwarc-type: response\r\nWARC-Target-URI: <%s>\r\n" % URL.encode()
