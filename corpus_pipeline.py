@@ -5,6 +5,8 @@ but the last return the columns that they were given, whatever those are. A null
 empty, texts of any length are read whole, and no rows give no rows.
 """
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tellsign.llm.exact_dedup import drop_exact_duplicates
@@ -12,7 +14,7 @@ from tellsign.llm.jobs import quality_model, read_documents, rotating_weights, v
 from tellsign.llm.mixing import plan_mix
 from tellsign.llm.quality import drop_low_quality
 from tellsign.llm.simhash import drop_near_duplicates
-from tellsign.sources.files import exists
+from tellsign.sources import files
 from tellsign.sources.scratch import scratch_folder, scratch_scope
 
 
@@ -64,8 +66,10 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     docs = read_documents(spark, sf_dir)
     for name, stage in STAGES:
         path = f"{folder}/{name}"
-        if not exists(spark, f"{path}/_SUCCESS"):
+        if not files.exists(spark, path):
+            draft = f"{folder}/_drafts/{name}-{uuid.uuid4().hex}"
             with scratch_scope():
-                stage(spark, docs, sf_dir).write.mode("overwrite").parquet(path)
+                stage(spark, docs, sf_dir).write.parquet(draft)
+            files.rename(spark, draft, path)
         docs = spark.read.parquet(path)
     return docs
