@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tellsign.llm.rows import shuffle_partitions
 from tellsign.llm.workers import prepare_workers
 from tellsign.operators.joins import Lookups
 from tellsign.operators.tables import record, union_all
@@ -97,7 +98,9 @@ def spanning_links(fingerprints: DataFrame, ring: Ring = Ring()) -> DataFrame:
         for start in range(ring.segments)
         for mask in ring.key_masks(start)
     ]
-    members = _keyed(fingerprints.select("bits", F.inline(F.array(*heads))))
+    # A fingerprint is eight bytes but becomes many rows, so file splits would make too few tasks.
+    spread = fingerprints.repartition(shuffle_partitions(fingerprints.sparkSession), "bits")
+    members = _keyed(spread.select("bits", F.inline(F.array(*heads))))
     bounded = []
     while not (crowded := materialize(_crowded_buckets(members, ring))).isEmpty():
         by_bucket = Lookups(members, _BUCKET)
