@@ -23,6 +23,8 @@ from tellsign.sources.scratch import materialize
 
 UNDETERMINED = "und"
 
+_BANDS_PER_DOUBLING = 4
+
 
 @dataclass(frozen=True)
 class LanguageModel:
@@ -131,12 +133,14 @@ def _most_frequent(nodes: DataFrame, max_nodes: int) -> DataFrame:
     """Each language's nodes down to the lowest count that fits its share.
 
     A suffix is never rarer than its gram, so what is left is still a tree. The cut is read from a
-    histogram of the counts, and the nodes are not sorted.
+    logarithmic histogram of the counts, which has at most a few hundred rows per language.
     """
     share = max_nodes // max(nodes.select("lang").distinct().count(), 1)
-    as_frequent = F.sum("count").over(Window.partitionBy("lang").orderBy(F.desc("times")))
-    fitting = nodes.groupBy("lang", "times").count().withColumn("fits", as_frequent <= share)
-    floors = materialize(fitting.where("fits").groupBy("lang").agg(F.min("times").alias("floor")))
+    band = F.floor(F.log2("times") * _BANDS_PER_DOUBLING).alias("band")
+    bands = nodes.groupBy("lang", band).agg(F.count("*").alias("size"), F.min("times").alias("low"))
+    as_frequent = F.sum("size").over(Window.partitionBy("lang").orderBy(F.desc("band")))
+    fitting = bands.withColumn("fits", as_frequent <= share).where("fits")
+    floors = materialize(fitting.groupBy("lang").agg(F.min("low").alias("floor")))
     return lookup(nodes, floors, ["lang"], "inner").where("times >= floor").drop("floor")
 
 
