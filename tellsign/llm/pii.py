@@ -18,6 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tellsign.functions.logic import holds
 from tellsign.llm.identifiers import find_identifiers
 from tellsign.llm.rows import text_of, unwrap, wrap
 from tellsign.llm.spans import Excerpt, find_matches, let, rewrite, with_excerpts
@@ -29,6 +30,8 @@ GENERALISED = "generalised"
 REMOVED = "removed"
 
 _TERM = r"[\p{L}\p{M}\p{N}]+"
+# Arrays are searched from end to end, so a text's exposed terms are dealt into so many.
+_TERM_BUCKETS = 256
 _SPANS = "array<struct<start: int, end: int, kind: string, replacement: string>>"
 
 
@@ -72,9 +75,7 @@ def sanitise(
         F.col("disclosed_share") > policy.max_share
     )
     exposed = lookup(contexts, materialize(too_telling), ["entity", "term"], "left_semi")
-    findings = materialize(
-        _findings(holders, materialize(exposed.select("key", "term").distinct()), policy)
-    )
+    findings = materialize(_findings(holders, exposed, policy))
     text = F.col("text")
 
     def with_findings(rows: DataFrame) -> DataFrame:
@@ -174,26 +175,36 @@ def _risks(
 
 def _findings(holders: DataFrame, exposed: DataFrame, policy: Disclosure) -> DataFrame:
     """``key`` and all ``spans`` of each holder, given the terms that are ``exposed`` in it."""
-    occurrences = (
-        lookup(holders, exposed, ["key"], "left_semi")
-        .select("key", F.inline(find_matches(F.col("blanked"), _TERM)))
-        .withColumn("term", F.lower("value"))
-        .join(exposed, ["key", "term"], "left_semi")
-        .withColumn("term", policy.generalise(F.col("term")))
-        .join(exposed.withColumn("still_telling", F.lit(True)), ["key", "term"], "left")
-    )
-    removed = F.col("still_telling").isNotNull()
-    term = record(
-        kind=F.when(removed, REMOVED).otherwise(GENERALISED),
-        start=F.col("start"),
-        end=F.col("end"),
-        replacement=F.when(removed, "").otherwise(F.col("term")),
-    )
-    by_text = occurrences.groupBy("key").agg(F.sort_array(F.collect_list(term)).alias("terms"))
 
-    def span(found: Column, new: Column) -> Column:
-        return record(start=found["start"], end=found["end"], kind=found["kind"], replacement=new)
+    def bucket(term: Column) -> Column:
+        return F.hash(term).bitwiseAND(_TERM_BUCKETS - 1)
 
-    masks = F.transform("mentions", lambda m: span(m, F.format_string("[%s]", F.upper(m["kind"]))))
-    edits = F.coalesce(F.transform("terms", lambda t: span(t, t["replacement"])), F.array())
-    return holders.join(by_text, "key", "left").select("key", F.concat(masks, edits).alias("spans"))
+    def is_exposed(term: Column) -> Column:
+        return holds(F.array_contains(F.try_element_at("exposed", bucket(term)), term))
+
+    def edit(match: Column) -> Column:
+        vaguer = policy.generalise(F.lower(match["value"]))
+        removal = record(kind=REMOVED, at=match, new="")
+        return F.when(is_exposed(vaguer), removal).otherwise(
+            record(kind=GENERALISED, at=match, new=vaguer)
+        )
+
+    def mask(mention: Column) -> Column:
+        return span(mention, mention["kind"], F.format_string("[%s]", F.upper(mention["kind"])))
+
+    def span(at: Column, kind: Column, new: Column) -> Column:
+        return record(start=at["start"], end=at["end"], kind=kind, replacement=new)
+
+    by_text = (
+        exposed.groupBy("key", bucket(F.col("term")).alias("bucket"))
+        .agg(F.collect_set("term").alias("terms"))
+        .groupBy("key")
+        .agg(F.map_from_entries(F.collect_list(F.struct("bucket", "terms"))).alias("exposed"))
+    )
+    terms = find_matches(F.col("blanked"), _TERM)
+    telling = F.filter(terms, lambda match: is_exposed(F.lower(match["value"])))
+    by_kind = F.sort_array(F.transform(telling, edit))
+    edits = F.transform(by_kind, lambda one: span(one["at"], one["kind"], one["new"]))
+    added = F.when(F.col("exposed").isNotNull(), edits).otherwise(F.array())
+    spans = F.concat(F.transform("mentions", mask), added)
+    return holders.join(by_text, "key", "left").select("key", spans.alias("spans"))
