@@ -8,21 +8,13 @@ Texts are equal if they are identical once every run of ASCII white space is one
 trimmed, null equals the empty text, and a text of any length is hashed whole.
 """
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tellsign.functions.logic import holds
+from tellsign.llm.bloom import MAX_FILTER_WORDS, split_possible_repeats
 from tellsign.llm.rows import named, one_per, shuffle_partitions, text_of, unwrap, wrap
 from tellsign.sources.scratch import materialize
 
-# Bounds the broadcast, at 32 MB of bits. A larger filter is folded onto this many 64-bit words,
-# which sends more unique rows through the shuffle but never hides a repeat.
-MAX_FILTER_WORDS = 1 << 22
-
-_WORDS_PER_ROW = 4
-_BITS_PER_HASH = 3
 # Runs of white space other than a lone space, which needs no replacing.
 _UNTIDY_SPACE = r"[\x20\x09-\x0D](?:[\x20\x09-\x0D]+|(?<!\x20))"
 
@@ -75,38 +67,6 @@ def drop_exact_duplicates(
     return unwrap(unique.unionByName(one_per(suspects, "digest", F.asc_nulls_last("id"))))
 
 
-def split_possible_repeats(
-    rows: DataFrame, key: str, max_filter_words: int = MAX_FILTER_WORDS
-) -> tuple[DataFrame, DataFrame]:
-    """The rows whose key may occur again, and those whose key certainly does not.
-
-    The filter is blocked: a key's bits all lie in one 64-bit word, so a test is one probe of a
-    broadcast table. That table holds only the words in which some bit was hit twice.
-    """
-    words = max(rows.count(), 1) * _WORDS_PER_ROW
-    hashed, value = rows.withColumn("_hash", F.xxhash64(key)), F.col("_hash")
-    word = value.bitwiseAND(_low_bits(2 * words))
-    bits = [
-        F.call_function("shiftleft", F.lit(1).cast("long"), position.bitwiseAND(63).cast("int"))
-        for position in (F.shiftright(value, 58 - 6 * index) for index in range(_BITS_PER_HASH))
-    ]
-    cells = hashed.select(word.alias("word"), F.explode(F.array_distinct(F.array(*bits))))
-    hit_twice = cells.groupBy("word", "col").count().where(F.col("count") > 1)
-    fold = _low_bits(max_filter_words)
-    folded = hit_twice.groupBy(F.col("word").bitwiseAND(fold).alias("_word"))
-    repeats = materialize(folded.agg(F.bit_or("col").alias("_twice")))
-
-    probed = hashed.join(F.broadcast(repeats), word.bitwiseAND(fold) == F.col("_word"), "left")
-    own = reduce(lambda left, right: left.bitwiseOR(right), bits)
-    suspect = holds(F.col("_twice").bitwiseAND(own) == own)
-    return probed.where(suspect).select(rows.columns), probed.where(~suspect).select(rows.columns)
-
-
-def _low_bits(limit: int) -> int:
-    """The mask that reduces a number modulo the largest power of two within the limit."""
-    return (1 << (limit.bit_length() - 1)) - 1
-
-
 def _with_groups(suspects: DataFrame) -> DataFrame:
     """Add each digest's smallest id and row count, with its rows salted over all tasks."""
     salt = F.pmod(F.xxhash64("doc_id"), F.lit(shuffle_partitions(suspects.sparkSession)))

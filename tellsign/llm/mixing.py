@@ -16,12 +16,13 @@ from pyspark.sql import functions as F
 
 from tellsign.llm.rows import (
     IDENTITY,
-    fetch_rows,
     identity_of,
     named,
+    one_per,
     shuffle_partitions,
     unwrap,
     word_count,
+    wrap,
 )
 from tellsign.operators.joins import lookup
 from tellsign.operators.ordered import sort_with_totals
@@ -73,7 +74,8 @@ class Mix:
         parts = shuffle_partitions(uses.sparkSession)
         # Positions are gapless, so the ranges are known without sampling the joined texts.
         part = F.floor(F.col("position") * parts / max(uses.count(), 1)).cast("int")
-        rows = fetch_rows(uses, self.docs, self.identity).repartitionById(parts, part)
+        distinct = one_per(wrap(self.docs, **{IDENTITY: self.identity}), IDENTITY)
+        rows = lookup(uses, distinct, [IDENTITY], "inner").repartitionById(parts, part)
         added = ("epoch", "position") if numbered else ()
         return unwrap(rows.sortWithinPartitions("position"), *added)
 

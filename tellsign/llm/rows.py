@@ -7,7 +7,6 @@ clash with its working columns, whatever it is called.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tellsign.operators.joins import lookup
 from tellsign.operators.ordered import first_rows
 
 ROW = "row"
@@ -64,9 +63,3 @@ def identity_of(id_col: str, *contents: str) -> Column:
 def one_per(rows: DataFrame, key: str, *order: Column) -> DataFrame:
     """The first row of each key. Every task reduces its own rows first, so keys may be hot."""
     return first_rows(rows, [key], order or [key], 1, "_first").drop("_first")
-
-
-def fetch_rows(wanted: DataFrame, docs: DataFrame, identity: Column) -> DataFrame:
-    """Add the wrapped document to each row of a stored table that names it by ``IDENTITY``."""
-    distinct = one_per(wrap(docs, **{IDENTITY: identity}), IDENTITY)
-    return lookup(wanted, distinct, [IDENTITY], "inner")

@@ -18,11 +18,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+from tellsign.llm.bloom import split_possible_members
 from tellsign.llm.pigeonring import Ring, spanning_links
-from tellsign.llm.rows import IDENTITY, fetch_rows, identity_of, named, one_per, unwrap
+from tellsign.llm.rows import IDENTITY, identity_of, named, one_per, unwrap, wrap
 from tellsign.llm.workers import map_texts
 from tellsign.operators.graphs import connected_components
 from tellsign.operators.joins import lookup
+from tellsign.operators.tables import record
 from tellsign.sources.scratch import materialize
 
 _SEED = 42
@@ -50,18 +52,12 @@ def group_near_duplicates(
     Repeated rows each come back, other columns are ignored, and no rows give no rows.
     """
     prints = materialize(
-        docs.select(named(id_col).alias("doc_id"), simhash(text_col, shingle_words).alias("bits"))
+        docs.select(named(id_col).alias("rank"), simhash(text_col, shingle_words).alias("bits"))
     )
-    smallest_id = F.min("doc_id").alias("doc_id")
-    distinct = materialize(prints.groupBy("bits").agg(smallest_id, F.count("*").alias("copies")))
-    shared = _with_component(distinct, ring).where((F.col("copies") > 1) | F.col("linked"))
-    shared = materialize(shared.select("bits", "doc_id", "component"))
-    leaders = materialize(shared.groupBy("component").agg(F.min("doc_id").alias("leader")))
-    led = materialize(lookup(shared, leaders, ["component"]).select("bits", "leader"))
-    return lookup(prints, led, ["bits"]).select(
-        "doc_id",
+    return lookup(prints, _leaders(prints, ring), ["bits"]).select(
+        F.col("rank").alias("doc_id"),
         F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"),
-        F.coalesce("leader", "doc_id").alias("component_id"),
+        F.coalesce("leader", "rank").alias("component_id"),
     )
 
 
@@ -76,23 +72,32 @@ def drop_near_duplicates(
     """Exactly one row of each group, with all its columns unchanged.
 
     The smallest id stays, and a null id only if there is no other. Rows that tie on the id go by
-    a hash of their text, and of repeated rows one stays. No rows give no rows.
+    a hash of their text, and of repeated rows one stays. No rows give no rows. A Bloom filter of
+    the rows that have company keeps the texts of the others out of the shuffle.
     """
     identity = identity_of(id_col, text_col)
-    order = (F.col(IDENTITY)["id"].asc_nulls_last(), F.col(IDENTITY))
-    prints = docs.select(identity.alias(IDENTITY), simhash(text_col, shingle_words).alias("bits"))
-    distinct = materialize(one_per(prints, "bits", *order))
-    staying = one_per(_with_component(distinct, ring), "component", *order)
-    return unwrap(fetch_rows(materialize(staying.select(IDENTITY)), docs, identity))
-
-
-def _with_component(distinct: DataFrame, ring: Ring) -> DataFrame:
-    """Add ``linked`` and ``component``, one fingerprint of the group, to distinct fingerprints."""
+    rank = record(unnamed=named(id_col).isNull(), own=identity).alias("rank")
+    prints = materialize(docs.select(rank, simhash(text_col, shingle_words).alias("bits")))
+    grouped = lookup(prints, _leaders(prints, ring), ["bits"], "inner")
+    outranked = (F.col("rank") != F.col("leader")).alias("outranked")
+    members = materialize(grouped.select(F.col("rank.own").alias(IDENTITY), outranked).distinct())
+    suspects, alone = split_possible_members(wrap(docs, **{IDENTITY: identity}), IDENTITY, members)
+    staying = one_per(suspects, IDENTITY).join(members.where("outranked"), IDENTITY, "left_anti")
+    return unwrap(alone.unionByName(staying))
+
+
+def _leaders(prints: DataFrame, ring: Ring) -> DataFrame:
+    """For the ``bits`` in each group of several rows, the group's lowest ``rank`` as ``leader``."""
+    lowest, copies = F.min("rank"), F.count("*").alias("copies")
+    distinct = materialize(prints.groupBy("bits").agg(lowest.alias("rank"), copies))
     components = materialize(connected_components(spanning_links(distinct.select("bits"), ring)))
-    placed = lookup(distinct, components.withColumnRenamed("node", "bits"), ["bits"])
-    return placed.withColumns(
-        {"linked": F.col("component").isNotNull(), "component": F.coalesce("component", "bits")}
+    shared = materialize(
+        lookup(distinct, components.withColumnRenamed("node", "bits"), ["bits"])
+        .where((F.col("copies") > 1) | F.col("component").isNotNull())
+        .withColumn("component", F.coalesce("component", "bits"))
     )
+    leaders = materialize(shared.groupBy("component").agg(lowest.alias("leader")))
+    return materialize(lookup(shared, leaders, ["component"]).select("bits", "leader"))
 
 
 def _fingerprints(shingle_words: int, texts: pa.Array) -> pa.Array:

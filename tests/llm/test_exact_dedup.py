@@ -8,11 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tellsign.llm import jobs, jobs_sql
-from tellsign.llm.exact_dedup import (
-    drop_exact_duplicates,
-    mark_exact_duplicates,
-    split_possible_repeats,
-)
+from tellsign.llm.bloom import split_possible_members, split_possible_repeats
+from tellsign.llm.exact_dedup import drop_exact_duplicates, mark_exact_duplicates
 from tests.llm.corpora import ODD_ROWS, documents, with_clashing_columns
 from tests.support import assert_rows, assert_same_table, plan_of, rows_of, run_sql, sample_data
 
@@ -58,6 +55,11 @@ def test_the_filter_suspects_every_repeat_and_hardly_anything_else(spark):
     assert suspects.count() < 1020 and suspects.count() + unique.count() == 20_000
 
 
+def test_a_filter_of_members_suspects_them_all_and_few_others(spark):
+    suspects, others = split_possible_members(spark.range(20_000), "id", spark.range(500))
+    assert others.where("id < 500").isEmpty() and 500 <= suspects.count() < 600
+
+
 def test_unique_rows_pass_without_a_shuffle_and_nothing_runs_in_python(spark):
     plan = plan_of(drop_exact_duplicates(jobs.read_documents(spark, sample_data("sf0.001"))))
     unique, suspects = plan.split("Window", 1)
