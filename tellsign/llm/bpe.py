@@ -3,7 +3,8 @@
 Token ids are stored packed, as little-endian unsigned 32-bit integers, which is the form that
 training loaders map into memory. A null text counts as empty and has no tokens. There are no
 special tokens: their spellings are ordinary text. Time is linear in a text's length, also for a
-single word of millions of bytes. Nothing is shuffled.
+single word of millions of bytes. Of equal merges the leftmost goes first. Nothing is shuffled, and
+no rows give no rows.
 """
 
 import base64

@@ -8,8 +8,8 @@ hash of Bellare and Micciancio, 1997). Hence:
 - Inserting or deleting paragraphs changes it by just their vectors; the rest need not be read.
 - The vectors are centred on zero, so the angle between two sums tells how much the texts share.
 
-A null or empty text has the fingerprint zero, and texts of any length are read whole. The width
-rules out chance collisions, but is not meant to withstand someone who crafts them.
+A null or empty text has the fingerprint zero, texts of any length are read whole, and no rows give
+no rows. The width rules out chance collisions, but is not meant to withstand crafted ones.
 """
 
 from collections import Counter

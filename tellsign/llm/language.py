@@ -107,6 +107,7 @@ def identify_language(
     The score is the chance of that language given the whole text, all being equally likely
     beforehand. Of languages that tie, the first by name wins. A text that is null or has no letter
     is ``und`` with a score of 0, and so is every text if the model has learnt no language.
+    Other columns pass through, and no rows give no rows.
     """
     verdict = record(lang_pred=UNDETERMINED, score=0.0)
     if model.trees:

@@ -95,8 +95,9 @@ def plan_mix(
 
     The mix never exceeds the budget, and depends only on the rows and the seed. Null is a source
     of its own. A null or blank text has no words and is not taken. Rows with a null or repeated
-    id, and repeated rows, are each a document. Equal finish times go by source. Other columns
-    play no part, and no rows give an empty mix.
+    id, and repeated rows, are each a document. Equal finish times go by source. A text is never
+    cut, so a very long one can leave its source short by up to its size. Other columns play no
+    part, and no rows give an empty mix.
 
     Args:
         weights: ``source`` and ``weight``. Weights of one source add up, and a source without a

@@ -1,7 +1,8 @@
 """A quality classifier: boosted trees over statistics of the whole text, and of nothing else.
 
 Statistics and scores are computed where the texts lie, so no text is ever shuffled. A null text is
-scored as the empty one, and equal texts get equal scores.
+scored as the empty one, a text of any length is read whole, and equal texts get equal scores. Other
+columns pass through, and no rows give no rows.
 """
 
 import numpy as np

@@ -60,6 +60,7 @@ def resolve_revisits(
     truncated one, or one with a null payload, is not full. Of responses that tie in time, the
     greatest record id wins. Repeated revisits each come back, and repeated responses multiply
     nothing. Payloads of any size pass unchanged, other columns are ignored, and no rows give none.
+    ``records`` is read twice, so store one that is expensive to compute.
     """
     status = F.col("status")
     is_full = holds(
