@@ -20,15 +20,14 @@ from itertools import accumulate
 from typing import NamedTuple
 from urllib.parse import unquote
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tellsign.llm.flow import min_cost_flow
 from tellsign.llm.rows import named, text_of, unwrap, wrap
+from tellsign.llm.transfers import MoveCost, Transfer, plan_transfers
 from tellsign.sources.scratch import materialize
 
 # Bounds the manifest, which is all that is collected or broadcast. Beyond it, files grow instead.
@@ -51,14 +50,6 @@ class ShardFile(NamedTuple):
     size: int
 
 
-class Transfer(NamedTuple):
-    """Bytes of an old shard that end up in a new one. They stay if the two are the same."""
-
-    source: int
-    target: int
-    size: int
-
-
 @dataclass(frozen=True)
 class ShardedCorpus:
     """The files of a corpus, in the order of their rows."""
@@ -130,41 +121,22 @@ def write_shards(
     return _publish(unwrap(dealt, "size", "shard"), [], folder)
 
 
-def plan_transfers(
-    sizes: Mapping[int, int],
-    capacities: Mapping[int, int],
-    move_cost: Callable[[int, int], int] = lambda source, target: 1,
-) -> list[Transfer]:
-    """The cheapest transfers that fit old shards into new capacities; fails if none do.
-
-    Args:
-        move_cost: The positive cost per byte between two different shards, such as more between
-            racks than within one. By default the cheapest plan is the one that moves least.
-    """
-    old, new = sorted(sizes), sorted(capacities)
-    cost = [[0 if one == other else move_cost(one, other) for other in new] for one in old]
-    flow = min_cost_flow(
-        np.array([sizes[shard] for shard in old]),
-        np.array([capacities[shard] for shard in new]),
-        np.reshape(cost, (len(old), len(new))),
-    )
-    return [Transfer(old[i], new[j], int(flow[i, j])) for i, j in zip(*np.nonzero(flow))]
-
-
 def reshard(
     corpus: ShardedCorpus,
     folder: str,
     capacities: Mapping[int, int],
     *,
-    move_cost: Callable[[int, int], int] = lambda source, target: 1,
+    move_cost: MoveCost | None = None,
+    site_of: Callable[[int], int] = lambda shard: shard,
     text_col: str = "text",
 ) -> ShardedCorpus:
     """Fit a corpus into shards of the given bytes, writing what changes to a new folder.
 
     A shard that is not named is emptied. A row or small group goes where its middle byte goes, so
-    each edge of a block can miss its place by half of one.
+    each edge of a block can miss its place by half of one. Costs and sites are those of
+    :func:`~tellsign.llm.transfers.plan_transfers`.
     """
-    routes = _routes(corpus.files, plan_transfers(corpus.sizes(), capacities, move_cost))
+    routes = _routes(corpus.files, plan_transfers(corpus.sizes(), capacities, move_cost, site_of))
     lines = [(uri, index, *route) for index, (uri, route) in enumerate(routes.items())]
     layout = "uri string, file int, ends array<long>, targets array<int>"
     rows = _scan(corpus, lines, layout, group=_group(text_col), size=F.col("size"))

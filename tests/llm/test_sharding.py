@@ -10,7 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tellsign.llm.flow import min_cost_flow
-from tellsign.llm.sharding import Transfer, open_shards, plan_transfers, reshard, write_shards
+from tellsign.llm.sharding import open_shards, reshard, write_shards
+from tellsign.llm.transfers import Transfer, plan_transfers
 from tests.llm.corpora import CLASHING, ODD_ROWS, documents, prose, with_clashing_columns
 from tests.support import assert_rows, rows_of
 
@@ -21,6 +22,15 @@ def assert_gapless(corpus) -> None:
     assert places == [(shard, slot) for shard in sorted(counts) for slot in range(counts[shard])]
 
 
+def assert_fits(plan: list[Transfer], sizes: dict, capacities: dict) -> None:
+    sent, received = Counter(), Counter()
+    for source, target, size in plan:
+        assert size > 0
+        sent[source] += size
+        received[target] += size
+    assert sent == Counter(sizes) and received <= Counter(capacities)
+
+
 @pytest.mark.parametrize("seed", range(30))
 def test_the_flow_costs_no_more_than_the_best_of_all_assignments(seed):
     draw = random.Random(seed)
@@ -42,6 +52,31 @@ def test_a_plan_moves_only_the_excess_and_prefers_cheap_routes():
         plan_transfers({0: 100}, {0: 99})
 
 
+def test_a_plan_between_sites_is_as_cheap_as_a_flow_between_all_shards():
+    draw = random.Random(0)
+    for _ in range(300):
+        sizes, room = draw.choices(range(20), k=7), draw.choices(range(20), k=9)
+        room[draw.randrange(9)] += max(sum(sizes) - sum(room), 0)
+        between = np.array([draw.choices(range(1, 12), k=3) for _ in range(3)])
+        cost = np.tile(between, (3, 3))[:7] * (1 - np.eye(7, 9, dtype=int))
+        old, new = dict(enumerate(sizes)), dict(enumerate(room))
+        plan = plan_transfers(old, new, between.item, site_of=lambda shard: shard % 3)
+        assert_fits(plan, old, new)
+        least = (min_cost_flow(np.array(sizes), np.array(room), cost) * cost).sum()
+        assert sum(size * cost[source, target] for source, target, size in plan) == least
+
+
+def test_a_plan_for_fifty_thousand_shards_moves_only_their_excess():
+    draw = random.Random(0)
+    sizes = {shard: draw.randrange(10**9, 3 * 10**9) for shard in range(50_000)}
+    capacities = dict.fromkeys(range(60_000), sum(sizes.values()) // 60_000 + 1)
+    plan = plan_transfers(sizes, capacities)
+    assert_fits(plan, sizes, capacities)
+    moved = [size for source, target, size in plan if source != target]
+    assert sum(moved) == (Counter(sizes) - Counter(capacities)).total()
+    assert len(moved) < len(capacities)
+
+
 def test_growing_moves_a_fair_share_and_leaves_other_files_alone(spark, tmp_path):
     rows = [(n, prose(n % 900, 20 + n % 900 % 40)) for n in range(1200)]
     old = write_shards(documents(spark, rows), str(tmp_path / "old one"), 3)
