@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tellsign.llm.bloom import split_possible_members
 from tellsign.llm.rows import (
     IDENTITY,
     identity_of,
@@ -65,7 +66,8 @@ class Mix:
     def documents(self, *, numbered: bool = False) -> DataFrame:
         """The rows, unchanged, in the order of the mix and once for each use.
 
-        Rows that agree in id, source and text stand in for each other.
+        Rows that agree in id, source and text stand in for each other. A Bloom filter of the
+        chosen rows keeps the texts of the others out of the shuffle.
 
         Args:
             numbered: Add ``epoch`` and ``position``, in place of any columns so named.
@@ -74,7 +76,9 @@ class Mix:
         parts = shuffle_partitions(uses.sparkSession)
         # Positions are gapless, so the ranges are known without sampling the joined texts.
         part = F.floor(F.col("position") * parts / max(uses.count(), 1)).cast("int")
-        distinct = one_per(wrap(self.docs, **{IDENTITY: self.identity}), IDENTITY)
+        wrapped = wrap(self.docs, **{IDENTITY: self.identity})
+        maybe_chosen, _ = split_possible_members(wrapped, IDENTITY, uses.where(F.col("epoch") == 0))
+        distinct = one_per(maybe_chosen, IDENTITY)
         rows = lookup(uses, distinct, [IDENTITY], "inner").repartitionById(parts, part)
         added = ("epoch", "position") if numbered else ()
         return unwrap(rows.sortWithinPartitions("position"), *added)

@@ -1,11 +1,12 @@
 """Fair queueing against a plain sort, and targets against resharing by hand."""
 
 from collections import Counter, defaultdict
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
 
-from tellsign.llm import jobs
+from tellsign.llm import jobs, mixing
 from tellsign.llm.mixing import plan_mix
 from tellsign.llm.rows import IDENTITY
 from tests.llm.corpora import ODD_ROWS, documents, prose, sample_rows, with_clashing_columns
@@ -60,6 +61,15 @@ def test_documents_come_in_order_whatever_the_partitioning_but_not_the_seed(spar
     assert order(documents(spark, ROWS), seed=1) != first
 
 
+def test_a_small_mix_sends_few_other_texts_into_the_shuffle(spark, monkeypatch):
+    shuffling = Mock(wraps=mixing.one_per)
+    monkeypatch.setattr(mixing, "one_per", shuffling)
+    mix = plan_mix(documents(spark, ROWS), frame(spark, WEIGHTS, list(WANTED.items())), budget=400)
+    used = rows_of(mix.documents().select("doc_id"))
+    assert len(used) == mix.schedule.count() > len(set(used))
+    assert shuffling.call_args.args[0].count() < len(set(used)) + 5 < len(ROWS) / 4
+
+
 def test_the_job_brings_every_source_near_its_target(spark):
     words = {row["doc_id"]: len(row["text"].encode().split()) for row in sample_rows("sf0.01")}
     by_source = defaultdict(list)
