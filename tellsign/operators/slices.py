@@ -107,16 +107,23 @@ def cut_groups(
 ) -> Cuts:
     """Cut points inside the oversized groups. Without keys, the table is one group.
 
-    ``df`` is evaluated up to twice, reading only the keys and the order.
+    ``df`` is evaluated once, reading only the keys and the order. That gives a sample fine enough
+    for the smallest slices, which tells the table's size and is then thinned to suit it.
 
     Args:
         fan_out: How many times the caller repeats each row; slices shrink by as much.
     """
-    total = df.count()
-    slice_rows = _slice_rows(df.sparkSession, total, fan_out)
-    if total <= slice_rows:
-        return Cuts(keys, order)
-    return _choose_cuts(df, keys, order, slice_rows, across_groups=not keys)
+    finest_rate = _sampling_rate(_slice_rows(df.sparkSession, 0, fan_out))
+    finest = _sample_points(df, keys, order, finest_rate).persist()
+    try:
+        total = round(finest.count() / finest_rate)
+        slice_rows = _slice_rows(df.sparkSession, total, fan_out)
+        if total <= slice_rows:
+            return Cuts(keys, order)
+        sample = finest.sample(_sampling_rate(slice_rows) / finest_rate, seed=1)
+        return _choose_cuts(sample, keys, order, slice_rows, across_groups=not keys)
+    finally:
+        finest.unpersist()
 
 
 def cut_table(
@@ -130,7 +137,8 @@ def cut_table(
     spark, total = df.sparkSession, df.count()
     even_share = math.ceil(total / (slices or spark.sparkContext.defaultParallelism))
     slice_rows = max(min(_slice_rows(spark, total, 1), even_share), total // MAX_SLICES + 1)
-    return _choose_cuts(df, keys, order, slice_rows, across_groups=True)
+    sample = _sample_points(df, keys, order, _sampling_rate(slice_rows))
+    return _choose_cuts(sample, keys, order, slice_rows, across_groups=True)
 
 
 def as_struct(columns: Sequence[ColumnOrName]) -> Column:
@@ -151,8 +159,20 @@ def _slice_rows(spark: SparkSession, total: int, fan_out: int) -> int:
     return math.ceil(max(max(balanced, smallest) / fan_out, total / MAX_SLICES, 1))
 
 
+def _sampling_rate(slice_rows: int) -> float:
+    return min(_SAMPLES_PER_SLICE / slice_rows, 1.0)
+
+
+def _sample_points(
+    df: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], rate: float
+) -> DataFrame:
+    return df.sample(rate, seed=0).select(
+        as_struct([*keys, *order]).alias("point"), F.xxhash64(as_struct(keys)).alias("group")
+    )
+
+
 def _choose_cuts(
-    df: DataFrame,
+    sample: DataFrame,
     keys: Sequence[str],
     order: Sequence[ColumnOrName],
     slice_rows: int,
@@ -161,9 +181,6 @@ def _choose_cuts(
 ) -> Cuts:
     """Sort a sample of a few rows per slice, and cut after each slice's worth of it."""
     stride = min(_SAMPLES_PER_SLICE, slice_rows)
-    sample = df.sample(stride / slice_rows, seed=0).select(
-        as_struct([*keys, *order]).alias("point"), F.xxhash64(as_struct(keys)).alias("group")
-    )
     if across_groups:
         ordered = sample.repartition(1).sortWithinPartitions("point")
         ranked = ordered.withColumn("rank", F.monotonically_increasing_id() + 1)

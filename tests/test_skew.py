@@ -66,6 +66,26 @@ def largest_task_share(df) -> float:
     return max(sizes) / sum(sizes)
 
 
+def test_finding_hot_keys_reads_each_row_once_and_leaves_nothing_cached(spark):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            reads.add(batch.num_rows)
+            yield batch
+
+    df, cached = a_third_on_one_key(spark), spark.sparkContext._jsc.getPersistentRDDs
+    cached_before = set(cached())
+    assert cut_groups(df.mapInArrow(counting, df.schema), ["key"], ["id"]).count
+    assert reads.value == df.count() and set(cached()) <= cached_before
+
+
+def test_a_large_table_gets_larger_slices_and_not_more_of_them(spark):
+    df = a_third_on_one_key(spark, rows=12_000_000)
+    slices_in_all = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert cut_groups(df, ["key"], ["id"]).count == pytest.approx(slices_in_all / 3, abs=3)
+
+
 def test_only_the_hot_key_is_cut_and_into_even_pieces(spark):
     df = a_third_on_one_key(spark)
     cuts = cut_groups(df, ["key"], ["id"])
