@@ -37,7 +37,11 @@ def mark_exact_duplicates(
     each count and each come back, all with the same verdict. Other columns are ignored, and an
     empty table gives an empty result.
     """
-    digests = docs.select(named(id_col).alias("doc_id"), text_digest(text_col).alias("digest"))
+    # Unlike a hash of the id, the input partition also spreads repeated rows and null ids.
+    salt = F.pmod(F.spark_partition_id(), F.lit(shuffle_partitions(docs.sparkSession)))
+    digests = docs.select(
+        named(id_col).alias("doc_id"), text_digest(text_col).alias("digest"), salt.alias("salt")
+    )
     suspects, unique = split_possible_repeats(materialize(digests), "digest", max_filter_words)
     alone = unique.withColumns({"keep_id": F.col("doc_id"), "group_size": F.lit(1).cast("long")})
     return alone.unionByName(_with_groups(suspects)).select(
@@ -68,12 +72,10 @@ def drop_exact_duplicates(
 
 
 def _with_groups(suspects: DataFrame) -> DataFrame:
-    """Add each digest's smallest id and row count, with its rows salted over all tasks."""
-    salt = F.pmod(F.xxhash64("doc_id"), F.lit(shuffle_partitions(suspects.sparkSession)))
-    salted = suspects.withColumn("salt", salt)
+    """Add each digest's smallest id and row count. Its rows meet only those of the same salt."""
     whole_group = Window.partitionBy("digest")
-    groups = salted.groupBy("digest", "salt").agg(
+    groups = suspects.groupBy("digest", "salt").agg(
         F.min(F.min("doc_id")).over(whole_group).alias("keep_id"),
         F.sum(F.count("*")).over(whole_group).alias("group_size"),
     )
-    return salted.join(groups, ["digest", "salt"]).drop("salt")
+    return suspects.join(groups, ["digest", "salt"])

@@ -26,9 +26,9 @@ from tellsign.llm.rows import (
     wrap,
 )
 from tellsign.operators.joins import lookup
-from tellsign.operators.ordered import sort_with_totals
+from tellsign.operators.ordered import sort_with_totals, with_running_total
 from tellsign.operators.tables import scalar
-from tellsign.sources.scratch import materialize
+from tellsign.sources.scratch import materialize, release
 
 
 @dataclass(frozen=True)
@@ -99,9 +99,9 @@ def plan_mix(
 
     The mix never exceeds the budget, and depends only on the rows and the seed. Null is a source
     of its own. A null or blank text has no words and is not taken. Rows with a null or repeated
-    id, and repeated rows, are each a document. Equal finish times go by source. A text is never
-    cut, so a very long one can leave its source short by up to its size. Other columns play no
-    part, and no rows give an empty mix.
+    id, and repeated rows, are each a document with its own place in the shuffled queue. Equal
+    finish times go by source. A text is never cut, so a very long one can leave its source short
+    by up to its size. Other columns play no part, and no rows give an empty mix.
 
     Args:
         weights: ``source`` and ``weight``. Weights of one source add up, and a source without a
@@ -112,7 +112,7 @@ def plan_mix(
     if max_epochs < 1:
         raise ValueError("max_epochs must be at least 1")
     identity = identity_of(id_col, source_col, text_col)
-    members = materialize(
+    members = _with_repeats(
         docs.select(
             F.monotonically_increasing_id().alias("member"),
             identity.alias(IDENTITY),
@@ -138,6 +138,19 @@ def _queue(source: Column) -> Column:
     return F.struct(source.alias("source")).alias("queue")
 
 
+def _with_repeats(members: DataFrame) -> DataFrame:
+    """The members, stored with ``repeat``: how many equal rows precede each, or null if none.
+
+    Without it, all repeats of a row would draw one place, and so fill one task and one run of
+    the mix.
+    """
+    stored = materialize(members)
+    counted = with_running_total(stored, [IDENTITY], ["member"], "repeat", F.lit(1))
+    numbered = materialize(counted.withColumn("repeat", F.nullif(F.col("repeat") - 1, F.lit(0))))
+    release(stored)
+    return numbered
+
+
 def _weighed_sources(members: DataFrame, weights: DataFrame) -> DataFrame:
     sizes = members.groupBy("queue").agg(F.sum("size").alias("source_size"))
     weight = F.nanvl(F.col("weight").cast("double"), F.lit(0.0))
@@ -173,7 +186,7 @@ def _with_finish_times(
     uses = (
         members.where(F.col("size") > 0)
         .withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(max_epochs - 1))))
-        .withColumn("draw", F.xxhash64(F.lit(seed), "epoch", IDENTITY))
+        .withColumn("draw", F.xxhash64(F.lit(seed), "epoch", IDENTITY, "repeat"))
         .withColumn("stretch", F.shiftright(F.shiftright("draw", 32) * stretches, 32))
     )
     stretch = ["queue", "epoch", "stretch"]

@@ -97,26 +97,36 @@ def write_shards(
 ) -> ShardedCorpus:
     """Deal documents into shards in a new folder, by a hash of their text.
 
-    A group larger than a file or half a shard is dealt by id instead. Hashing evens shards out only
-    roughly; :func:`reshard` to :meth:`ShardedCorpus.even_capacities` does the rest.
+    A group larger than a file or half a shard is dealt by id instead, and as many rows that also
+    share their id by input partition. With distinct ids, every run fills the same slots. Hashing
+    evens shards out only roughly; :func:`reshard` to :meth:`ShardedCorpus.even_capacities` does
+    the rest.
     """
     if not 1 <= shards <= MAX_FILES // _MIN_FILES_PER_SHARD:
         raise ValueError(f"cannot write {shards} shards")
     size = F.octet_length(text_of(text_col)).cast("long") + _ROW_OVERHEAD
     rows = wrap(docs, id=named(id_col), group=_group(text_col), size=size)
-    groups = materialize(rows.groupBy("group").agg(F.sum("size").alias("group_size")))
-    shard_bytes = (groups.agg(F.sum("group_size")).first()[0] or 0) / shards
+    rows = rows.withColumn("member", F.xxhash64("group", "id"))
+    sizes = materialize(rows.select("group", "member", "size"))
+    shard_bytes = (sizes.agg(F.sum("size")).first()[0] or 0) / shards
     per_shard = max(math.ceil(shard_bytes / file_bytes), _MIN_FILES_PER_SHARD)
     files = shards * min(per_shard, MAX_FILES // shards)
-    # No more groups than there are files can exceed a file's share.
+    # No more groups or members than there are files can exceed a file's share.
     limit = max(min(file_bytes, shard_bytes / 2), shard_bytes * shards / files)
-    oversized = F.broadcast(groups.where(F.col("group_size") > limit))
-    key = F.xxhash64("group", F.when(F.col("group_size").isNotNull(), F.col("id")))
+    large_groups = F.broadcast(_larger_than(limit, sizes, "group"))
+    large_members = F.broadcast(_larger_than(limit, sizes.join(large_groups, "group"), "member"))
+    key = F.xxhash64(
+        "group",
+        F.when(F.col("large_group"), F.col("id")),
+        F.when(F.col("large_member"), F.spark_partition_id()),
+    )
     dealt = (
-        rows.join(oversized, "group", "left")
+        rows.join(large_groups, "group", "left")
+        .join(large_members, "member", "left")
         .withColumn("file", F.pmod(key, F.lit(files)).cast("int"))
         .repartitionById(files, "file")
         .withColumn("shard", F.col("file") % shards)
+        .sortWithinPartitions("shard", "group", "member")
     )
     return _publish(unwrap(dealt, "size", "shard"), [], folder)
 
@@ -151,6 +161,12 @@ def _group(text_col: str) -> Column:
     return F.xxhash64(text_of(text_col))
 
 
+def _larger_than(limit: float, sizes: DataFrame, key: str) -> DataFrame:
+    """The keys whose rows have more bytes than the limit, each marked ``large_<key>``."""
+    totals = sizes.groupBy(key).agg((F.sum("size") > limit).alias(f"large_{key}"))
+    return totals.where(f"large_{key}")
+
+
 def _routes(
     files: Sequence[ShardFile], transfers: Sequence[Transfer]
 ) -> dict[str, tuple[Sequence[int], Sequence[int]]]:

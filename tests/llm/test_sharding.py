@@ -110,6 +110,17 @@ def test_a_hot_group_is_divided_and_a_shard_can_be_retired(spark, tmp_path):
     assert new.sizes().keys() == {0, 2} and abs(new.sizes()[0] / total - 0.25) < 0.01
 
 
+def test_a_rerun_on_rows_in_another_order_fills_the_same_slots(spark, tmp_path):
+    def places(docs, name: str) -> list[tuple]:
+        old = write_shards(docs, str(tmp_path / name / "old"), 2)
+        new = reshard(old, str(tmp_path / name / "new"), old.even_capacities(3))
+        return sorted(rows_of(new.rows().select("doc_id", "shard", "slot")))
+
+    rows = [(n, prose(n % 250, 10)) for n in range(300)]
+    again = documents(spark, rows[::-1]).repartition(5)
+    assert places(documents(spark, rows), "first") == places(again, "second")
+
+
 def test_odd_rows_all_survive_with_their_columns(spark, tmp_path):
     docs = with_clashing_columns(documents(spark, ODD_ROWS))
     docs = docs.withColumns(dict.fromkeys(["Shard", "slot", "size", "_metadata"], F.lit("own")))
