@@ -4,12 +4,12 @@ Masking an address is of little use if its owner's rare name stays beside it. Fo
 Batet (2016), the corpus itself says how much a term ``t`` tells about a protected entity ``c``.
 The entity holds ``-log p(c)`` bits of information, of which the term discloses
 ``log(p(c, t) / (p(c) p(t)))``. All probabilities are shares of all documents, and ``p(c, t)`` is
-that of documents with the term near the entity.
+that of documents with both, however far apart. What stands inside an identifier is not a term.
 
 The entities are the identifiers of :mod:`tellsign.llm.identifiers`, which are always masked. Where
-a term stands near one and discloses too much of it, the term is generalised throughout that
-document, or removed if its generalisation also discloses too much. Documents without an identifier
-stay as they are and are never shuffled. Only built-in functions are used.
+a term shares a document with one and discloses too much of it, the term is generalised throughout
+that document, or removed if its generalisation also discloses too much. Documents without an
+identifier stay as they are and are never shuffled. Only built-in functions are used.
 """
 
 from collections.abc import Callable
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tellsign.functions.logic import holds
 from tellsign.llm.identifiers import find_identifiers
 from tellsign.llm.rows import text_of, unwrap, wrap
-from tellsign.llm.spans import Excerpt, find_matches, let, rewrite, with_excerpts
+from tellsign.llm.spans import find_matches, let, rewrite
 from tellsign.operators.joins import lookup
 from tellsign.operators.tables import flag_subset, record
 from tellsign.sources.scratch import materialize
@@ -46,15 +46,12 @@ class Disclosure:
 
     Attributes:
         max_share: The share of an entity's information that a term may disclose.
-        context_chars: How far from a mention a term counts as near. This keeps the pairs of
-            entities and terms in proportion to the text.
         min_texts: In how many different texts a pair must occur to count. At 1 a rare name goes
-            even if it is mentioned once; more spares the rare words that stand near by chance.
+            even if it is mentioned once; more spares the rare words that are there by chance.
         generalise: From a lower-case term to something vaguer that is not itself a term.
     """
 
     max_share: float = 0.7
-    context_chars: int = 80
     min_texts: int = 1
     generalise: Callable[[Column], Column] = initial
 
@@ -70,11 +67,13 @@ def sanitise(
     back, equal texts get equal results, and no rows give no rows.
     """
     holders = _holders(docs, text_col)
-    contexts = materialize(_contexts(holders, policy))
-    too_telling = _risks(docs, text_col, holders, contexts, policy).where(
-        F.col("disclosed_share") > policy.max_share
+    entities = _representatives(_entities(holders))
+    total = docs.count()
+    pairs = materialize(
+        _pairs(docs, text_col, holders, entities, policy).where(_may_disclose(total, policy))
     )
-    exposed = lookup(contexts, materialize(too_telling), ["entity", "term"], "left_semi")
+    too_telling = _risks(pairs, total, policy).where(F.col("disclosed_share") > policy.max_share)
+    exposed = lookup(pairs, materialize(too_telling), ["entity", "term"], "left_semi")
     findings = materialize(_findings(holders, exposed, policy))
     text = F.col("text")
 
@@ -97,22 +96,28 @@ def disclosure_risks(
 ) -> DataFrame:
     """``entity``, ``term`` and ``disclosed_share`` of each pair, for choosing a threshold.
 
+    Every entity is paired with every term of its texts, so a long directory gives many rows.
     The share is null for an entity that is in every document, and so holds no information.
     """
     holders = _holders(docs, text_col)
-    return _risks(docs, text_col, holders, _contexts(holders, policy), policy)
+    pairs = _pairs(docs, text_col, holders, _entities(holders), policy)
+    return _risks(pairs, docs.count(), policy)
 
 
 def _key(text: Column) -> Column:
     return F.unhex(F.sha2(text, 256))
 
 
+def _blanked(text: Column, mentions: Column) -> Column:
+    return rewrite(text, mentions, lambda _, length: F.repeat(F.lit(" "), length))
+
+
 def _holders(docs: DataFrame, text_col: str) -> DataFrame:
     """Each distinct text with identifiers, stored with its ``copies`` and with them blanked out."""
     text = F.col("text")
     holding = docs.select(text_of(text_col).alias("text")).where(F.size(find_identifiers(text)) > 0)
     distinct = holding.groupBy("text").agg(F.count("*").alias("copies"))
-    blanked = rewrite(text, F.col("mentions"), lambda _, length: F.repeat(F.lit(" "), length))
+    blanked = _blanked(text, F.col("mentions"))
     return materialize(
         distinct.withColumn("mentions", find_identifiers(text)).select(
             _key(text).alias("key"), "copies", "mentions", blanked.alias("blanked")
@@ -120,55 +125,71 @@ def _holders(docs: DataFrame, text_col: str) -> DataFrame:
     )
 
 
-def _terms(text: Column, policy: Disclosure, pattern: str = _TERM) -> Column:
+def _terms(text: Column, policy: Disclosure) -> Column:
     """The distinct terms of a text and their generalisations, which are measured alike."""
 
     def with_vaguer(terms: Column) -> Column:
         return F.concat(terms, F.array_distinct(F.transform(terms, policy.generalise)))
 
-    found = F.regexp_extract_all(F.lower(text), F.lit(pattern), 0)
+    found = F.regexp_extract_all(F.lower(text), F.lit(_TERM), 0)
     return let(F.array_distinct(found), with_vaguer)
 
 
-def _contexts(holders: DataFrame, policy: Disclosure) -> DataFrame:
-    """``key``, ``copies``, ``entity`` and ``term`` for each term near an entity in a text."""
-    # Excerpts reach one character further, and a term that touches their edge is left out.
-    reach, inner_term = policy.context_chars + 1, rf"(?<=[^{_TERM[1:-2]}]){_TERM}+(?!\z)"
-    margin = F.lit(" " * reach)
+def _mentioned(holders: DataFrame) -> DataFrame:
+    entity = F.explode(F.array_distinct("mentions.entity")).alias("entity")
+    return holders.select("key", "copies", entity)
+
+
+def _entities(holders: DataFrame) -> DataFrame:
+    """Each ``entity``, the documents ``with_entity``, and a ``digest`` of the set of its texts."""
+    quarters = [F.conv(F.hex(F.substring("key", at, 8)), 16, 10) for at in range(1, 32, 8)]
+    digest = F.array(*[F.sum(quarter.cast("decimal(28, 0)")) for quarter in quarters])
+    by_entity = _mentioned(holders).groupBy("entity")
+    return by_entity.agg(F.sum("copies").alias("with_entity"), digest.alias("digest"))
 
-    def surroundings(excerpt: Excerpt) -> Column:
-        def around(mention: Column) -> Column:
-            near = excerpt(mention["start"], mention["end"] + 2 * reach)
-            return record(entity=mention["entity"], terms=_terms(near, policy, inner_term))
 
-        return F.transform("mentions", around)
+def _representatives(entities: DataFrame) -> DataFrame:
+    """One of all entities that are in just the same texts, as the same terms disclose them.
 
-    mentions = F.inline(with_excerpts(F.concat(margin, "blanked", margin), surroundings))
-    pairs = holders.select("key", "copies", mentions).withColumn("term", F.explode("terms"))
-    return pairs.drop("terms").distinct()
+    This spares a directory the pairing of each of its addresses with each of its names.
+    """
+    return entities.groupBy("digest", "with_entity").agg(F.min("entity").alias("entity"))
 
 
-def _risks(
-    docs: DataFrame, text_col: str, holders: DataFrame, contexts: DataFrame, policy: Disclosure
+def _pairs(
+    docs: DataFrame, text_col: str, holders: DataFrame, entities: DataFrame, policy: Disclosure
 ) -> DataFrame:
-    pairs = materialize(
-        contexts.groupBy("entity", "term")
-        .agg(F.sum("copies").alias("together"), F.count("*").alias("texts"))
-        .where(F.col("texts") >= policy.min_texts)
-    )
-    entities = materialize(
-        holders.select("copies", F.explode(F.array_distinct("mentions.entity")).alias("entity"))
-        .groupBy("entity")
-        .agg(F.sum("copies").alias("with_entity"))
-    )
+    """Each holder's entities beside each of its terms, with ``with_entity`` and ``with_term``."""
+    text = text_of(text_col)
+    blanked = let(find_identifiers(text), lambda mentions: _blanked(text, mentions))
     terms = materialize(
-        docs.select(F.explode(_terms(text_of(text_col), policy)).alias("term"))
+        docs.select(F.explode(_terms(blanked, policy)).alias("term"))
         .groupBy("term")
         .agg(F.count("*").alias("with_term"))
     )
-    counted = lookup(materialize(lookup(pairs, entities, ["entity"])), terms, ["term"])
-    information = F.log2(F.lit(docs.count()) / F.col("with_entity"))
-    left_open = F.log2(F.greatest("with_term", "together") / F.col("together"))
+    held = holders.select("key", F.explode(_terms(F.col("blanked"), policy)).alias("term"))
+    counts = materialize(entities.drop("digest"))
+    mentioned = lookup(_mentioned(holders), counts, ["entity"], "inner")
+    return lookup(materialize(held), terms, ["term"], "inner").join(mentioned, "key")
+
+
+def _may_disclose(total: int, policy: Disclosure) -> Column:
+    """Whether a term would tell too much if it were in every document of the entity.
+
+    No term that does tell too much fails this. One document of slack absorbs any rounding.
+    """
+    with_entity = F.col("with_entity")
+    return F.col("with_term") < with_entity * (total / with_entity) ** (1 - policy.max_share) + 1
+
+
+def _risks(pairs: DataFrame, total: int, policy: Disclosure) -> DataFrame:
+    counted = (
+        pairs.groupBy("entity", "term", "with_entity", "with_term")
+        .agg(F.sum("copies").alias("together"), F.count("*").alias("texts"))
+        .where(F.col("texts") >= policy.min_texts)
+    )
+    information = F.log2(total / F.col("with_entity"))
+    left_open = F.log2(F.col("with_term") / F.col("together"))
     share = 1 - F.try_divide(left_open, information)
     return counted.select("entity", "term", share.alias("disclosed_share"))
 

@@ -7,6 +7,8 @@ import hashlib
 import math
 import random
 import re
+from collections import Counter
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -101,11 +103,48 @@ def test_by_default_a_rare_name_goes_even_if_it_is_mentioned_once(spark):
     assert_rows(cleaned, [("Write to h… at [EMAIL]",)])
 
 
-@pytest.mark.parametrize(("reach", "terms"), [(5, {"near", "also"}), (4, set())])
-def test_a_term_is_near_only_if_it_lies_wholly_within_reach(spark, reach, terms):
-    docs = documents(spark, [(1, "far near a@b.c also far")])
-    risks = disclosure_risks(docs, policy=Disclosure(context_chars=reach))
-    assert {term for (term,) in rows_of(risks.select("term")) if "…" not in term} == terms
+def test_every_term_of_a_text_is_measured_however_far_it_stands(spark):
+    docs = documents(spark, [(1, (" " * 500).join(["first", "far near a@b.c also far", "z"]))])
+    terms = {term for (term,) in rows_of(disclosure_risks(docs).select("term")) if "…" not in term}
+    assert terms == {"first", "far", "near", "also", "z"}
+
+
+def test_a_name_goes_if_it_is_mostly_far_from_the_address_or_inside_it(spark):
+    letters = [f"Hesper{' the' * n} hesper@example.org" for n in (0, 50, 60, 70)]
+    signed = [f"ask {'the ' * n}hesper@example.org" for n in range(8)]
+    docs = documents(spark, [*BYSTANDERS, *enumerate(letters + signed)])
+    expected = [(f"h…{' the' * n} [EMAIL]",) for n in (0, 50, 60, 70)]
+    assert_rows(sanitise(docs).where("doc_id < 4").select("sanitised"), expected)
+
+
+def test_the_terms_that_go_are_those_of_counting_all_pairs(spark):
+    draw, made = random.Random(3), []
+    for n in range(200):
+        owners = draw.sample(range(25), draw.choice([0, 0, 1, 2]))
+        terms = {f"w{int(draw.paretovariate(0.6))}" for _ in range(40)} | {f"n{o}" for o in owners}
+        addresses = [f"{box}{owner}@example.org" for owner in owners for box in "ab"]
+        made += [(sorted(terms), addresses)] * (1 + (n % 9 == 0))
+    alone = Counter(one for terms, addresses in made for one in terms + addresses)
+    both = Counter(pair for text in made for pair in product(*text))
+
+    def tells(term: str, address: str) -> bool:
+        mutual = math.log2(both[term, address] * len(made) / (alone[term] * alone[address]))
+        return mutual > Disclosure.max_share * math.log2(len(made) / alone[address])
+
+    texts = [(" " * 20).join(terms + addresses) for terms, addresses in made]
+    found = rows_of(sanitise(documents(spark, list(enumerate(texts)))).select("doc_id", "spans"))
+    assert len(found) == len(made)
+    for n, spans in found:
+        gone = {texts[n][one["start"] : one["end"]] for one in spans if one["kind"] != "email"}
+        assert gone == {term for term, address in product(*made[n]) if tells(term, address)}
+
+
+def test_all_names_of_a_long_directory_go(spark):
+    listed = " ".join(f"w{n}" for n in range(5000)) + "".join(f" u{n}@b.c" for n in range(5000))
+    docs = documents(spark, [*BYSTANDERS, (1, listed), (2, f"{listed} ask")])
+    cleaned = " ".join(["w…"] * 5000 + ["[EMAIL]"] * 5000)
+    result = sanitise(docs).where("doc_id < 3").select("sanitised")
+    assert_rows(result, [(cleaned,), (f"{cleaned} ask",)])
 
 
 def test_odd_rows_overlapping_spans_and_a_long_list(spark):
