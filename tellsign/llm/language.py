@@ -35,7 +35,7 @@ class LanguageModel:
 
     @classmethod
     def from_counts(cls, counts: DataFrame) -> "LanguageModel":
-        """Freeze the bounded table that :func:`count_contexts` gives."""
+        """Freeze the table that :func:`count_contexts` gives."""
         nodes = counts.toArrow()
         order = pc.max(nodes["depth"]).as_py() or 0
         names = sorted(nodes["lang"].unique().to_pylist())
@@ -66,7 +66,7 @@ def count_contexts(
     text_col: str = "text",
     lang_col: str = "lang",
     order: int = 3,
-    max_nodes: int = 2_000_000,
+    max_nodes: int | None = None,
 ) -> DataFrame:
     """A model as a table that can be stored: ``lang``, ``depth``, ``gram`` and ``times``.
 
@@ -74,8 +74,9 @@ def count_contexts(
 
     Args:
         order: The longest context, in bytes.
-        max_nodes: Bounds the model, which every task receives. Each language gets an equal share.
-            Beyond it the rarest grams are pruned, and their bytes are coded in shorter contexts.
+        max_nodes: Bounds the model, which every task receives. Without it, or if all nodes fit,
+            none is pruned. Otherwise small languages stay whole and the others share the rest
+            equally: their rarest grams go, and those bytes are coded in shorter contexts.
     """
     if not 0 <= order <= MAX_ORDER:
         raise ValueError(f"the order must be from 0 to {MAX_ORDER}")
@@ -96,7 +97,8 @@ def count_contexts(
         .groupBy("lang", "depth", "gram")
         .agg(F.sum("times").alias("times"))
     )
-    return _most_frequent(nodes, max_nodes)
+    share = None if max_nodes is None else _fair_share(nodes, max_nodes)
+    return nodes if share is None else _most_frequent(nodes, share)
 
 
 def identify_language(
@@ -130,13 +132,22 @@ def _count_grams(order: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
                 yield from sums.append_column("lang", pa.repeat(language, len(sums))).to_batches()
 
 
-def _most_frequent(nodes: DataFrame, max_nodes: int) -> DataFrame:
+def _fair_share(nodes: DataFrame, room: int) -> int | None:
+    """The nodes left for each large language once the small ones have theirs; None if all fit."""
+    sizes = sorted(size for _, size in nodes.groupBy("lang").count().collect())
+    for served, size in enumerate(sizes):
+        if size > (share := room // (len(sizes) - served)):
+            return share
+        room -= size
+    return None
+
+
+def _most_frequent(nodes: DataFrame, share: int) -> DataFrame:
     """Each language's nodes down to the lowest count that fits its share.
 
     A suffix is never rarer than its gram, so what is left is still a tree. The cut is read from a
     logarithmic histogram of the counts, which has at most a few hundred rows per language.
     """
-    share = max_nodes // max(nodes.select("lang").distinct().count(), 1)
     band = F.floor(F.log2("times") * _BANDS_PER_DOUBLING).alias("band")
     bands = nodes.groupBy("lang", band).agg(F.count("*").alias("size"), F.min("times").alias("low"))
     as_frequent = F.sum("size").over(Window.partitionBy("lang").orderBy(F.desc("band")))

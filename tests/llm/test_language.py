@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tellsign.llm import jobs
-from tellsign.llm.language import identify_language, train_language_model
+from tellsign.llm.language import count_contexts, identify_language, train_language_model
 from tests.llm.corpora import ODD_ROWS, documents, prose, sample_rows, with_clashing_columns
 from tests.support import assert_rows, rows_of, sample_data
 
@@ -67,6 +67,15 @@ def test_a_pruned_model_is_still_a_distribution_and_still_tells_languages_apart(
     assert identify_language(documents(spark, TRAINING), model).where("lang != lang_pred").isEmpty()
 
 
+def test_stray_languages_take_no_more_of_the_bound_than_they_need(spark):
+    docs = documents(spark, [*TRAINING, *[(n, "x", f"stray{n}") for n in range(30)]])
+    whole = rows_of(count_contexts(docs))
+    assert_rows(count_contexts(docs, max_nodes=len(whole)), whole)
+    pruned = rows_of(count_contexts(docs, max_nodes=len(whole) - 1))
+    ((largest, _),) = Counter(lang for lang, *_ in whole).most_common(1)
+    assert {lang for lang, *_ in set(whole) - set(pruned)} == {largest}
+
+
 def test_the_job_is_accurate_on_held_out_documents(spark):
     truth = {row["doc_id"]: row["lang"] for row in sample_rows("sf0.01")}
     found = rows_of(jobs.languages(spark, sample_data("sf0.01")))
