@@ -7,13 +7,17 @@ The columns are ``warc_type``, ``record_id``, ``target_uri``, ``warc_date``, ``p
 
 import re
 from collections.abc import Iterable, Iterator
+from itertools import groupby, islice
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tellsign.llm.workers import CHUNK_BYTES, prepare_workers
+from tellsign.llm.workers import CHUNK_BYTES, map_bytes, prepare_workers
+from tellsign.operators.joins import Lookups
+from tellsign.sources.scratch import materialize
 
 # The WARC header field behind each column.
 _FIELDS = {
@@ -27,12 +31,16 @@ _FIELDS = {
 _DATE_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'"
 _LINE_END = "\r\n"
 _BLANK_LINE = b"\r\n\r\n"
-_BORDER = _BLANK_LINE + b"WARC/1."
+# Hadoop can miss a separator whose start repeats if it lies across two buffers, so files are cut
+# only at the last byte of the blank line before a record.
+_TRAILER, _BORDER = b"\r\n\r", b"\nWARC/1."
 _RECORDS_AT_ONCE = 1000
+_LARGEST_LONG = 2**63 - 1
 _STATUS = re.compile(rb"HTTP/\S+ +(\d{3})")
 _HEAD_END = re.compile(rb"\n\r?\n")
 _HEADER = re.compile(r"\n([^:\n]*):[ \t]*([^\n]*[^ \t\r\n])?")
 _FOLD = re.compile(r"\r?\n[ \t]+")
+_OWNERS = pa.schema({"place": pa.int64(), "owner": pa.int64()})
 _PARSED = pa.schema(
     dict.fromkeys(_FIELDS, pa.string())
     | {
@@ -49,14 +57,19 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
 
     Spark cuts the files wherever a record seems to start, and cuts that fall inside a record's
     declared length are mended. A record that still falls short of it is kept as ``truncated``.
-    Fields that are missing or unreadable are null.
+    Fields that are missing or unreadable are null. Unlike gzipped files, others may be divided
+    between tasks, so their fragments are stored once in the scratch folder to be matched up.
     """
     prepare_workers()
-    fragments = spark.read.text(path, lineSep=_BORDER.decode()).select(
-        F.xxhash64("_metadata.file_path", "_metadata.file_block_start").alias("split"),
-        F.col("value").cast("binary"),
-    )
-    records = fragments.mapInArrow(_parse, from_arrow_schema(_PARSED))
+    text = spark.read.text(path, lineSep=_BORDER.decode())
+    file, value = F.xxhash64("_metadata.file_path").alias("file"), F.col("value").cast("binary")
+    gzipped = F.col("_metadata.file_name").endswith(".gz")
+    records = _parsed(text.where(gzipped).select(file, value))
+    if not all(name.endswith(".gz") for name in text.inputFiles()):
+        split = F.col("_metadata.file_block_start").alias("split")
+        place = F.monotonically_increasing_id().alias("place")
+        fragments = materialize(text.where(~gzipped).select(file, split, place, value))
+        records = records.union(_parsed_across_splits(fragments))
     # Version 1.0 put angle brackets around URIs.
     uris = {name: F.btrim(name, F.lit("<>")) for name in ("target_uri", "refers_to_uri")}
     return records.withColumns(uris | {"warc_date": F.col("warc_date").try_cast("timestamp")})
@@ -106,9 +119,56 @@ def _http_parts(block: bytes) -> tuple[int | None, list[tuple[str, str]], bytes]
     return int(status[1]), _header_lines(block[:cut]), block[cut:]
 
 
+def _parsed_across_splits(fragments: DataFrame) -> DataFrame:
+    """Follow each file's lengths to its true borders. Only cut records are brought together."""
+    outline = fragments.select(
+        "file",
+        "split",
+        "place",
+        F.octet_length("value").alias("size"),
+        map_bytes(_declared_ends, F.col("value"), "long").alias("end"),
+        F.endswith("value", F.lit(_TRAILER)).alias("has_trailer"),
+    )
+    in_order = outline.repartition("file").sortWithinPartitions("file", "split", "place")
+    owners = materialize(in_order.mapInArrow(_find_owners, from_arrow_schema(_OWNERS)))
+    by_place = Lookups(fragments, ["place"])
+    whole = by_place.join(owners, "left_anti").select("place", "value")
+    cut = by_place.join(owners, "inner").repartition("owner")
+    mended = cut.sortWithinPartitions("owner", "split", "place").select("owner", "value")
+    return _parsed(whole).union(_parsed(mended))
+
+
+def _declared_ends(fragments: pa.Array) -> pa.Array:
+    return pa.array([_layout(fragment)[2] for fragment in fragments.to_pylist()], pa.int64())
+
+
+def _find_owners(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    outline = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+    owners = _owners(outline)
+    while rows := list(islice(owners, _RECORDS_AT_ONCE)):
+        yield pa.record_batch(list(zip(*rows)), _OWNERS)
+
+
+def _owners(outline: Iterable[tuple]) -> Iterator[tuple[int, int]]:
+    """The place of each fragment of a cut record, with that of the record's first fragment."""
+    for _, rows in groupby(outline, itemgetter(0)):
+        for *_, first, size, end, has_trailer in rows:
+            if _is_open(size, end, has_trailer):
+                yield first, first
+            while _is_open(size, end, has_trailer) and (row := next(rows, None)):
+                *_, place, more, _, has_trailer = row
+                size += len(_BORDER) + more
+                yield place, first
+
+
+def _parsed(fragments: DataFrame) -> DataFrame:
+    """The records in rows of a key and a fragment. Only neighbours of one key are joined."""
+    return fragments.mapInArrow(_parse, from_arrow_schema(_PARSED))
+
+
 def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     columns = ([one.to_numpy(zero_copy_only=False) for one in batch.columns] for batch in batches)
-    fragments = (pair for splits, values in columns for pair in zip(splits.tolist(), values))
+    fragments = (pair for keys, values in columns for pair in zip(keys.tolist(), values))
     wanted = [field.lower() for field in _FIELDS.values()]
     rows, size = [], 0
     for fields, block, short in _records(fragments):
@@ -124,19 +184,30 @@ def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _records(fragments: Iterable[tuple[int, bytes]]) -> Iterator[tuple[dict, bytes, bool]]:
     """Each record's fields and block, and whether the block falls short of its declared length."""
-    fields, block, length, open_in = {}, bytearray(), 0, None
-    for split, fragment in fragments:
-        if open_in == split:
-            block += _BORDER + fragment
-        else:
-            if open_in is not None:
-                yield fields, bytes(block), True
-            opening, _, start = fragment.partition(_BLANK_LINE)
-            fields = {name.lower(): value for name, value in _header_lines(opening)}
-            declared = fields.get("content-length", "")
-            block, length = bytearray(start), int(declared) if declared.isdecimal() else None
-        open_in = split if length is not None and len(block) < length else None
-        if open_in is None:
-            yield fields, bytes(block[:length]), length is None
-    if open_in is not None:
-        yield fields, bytes(block), True
+    for _, run in groupby(fragments, itemgetter(0)):
+        for _, data in run:
+            fields, start, end = _layout(data)
+            pieces, size = [data], len(data)
+            while _is_open(size, end, pieces[-1].endswith(_TRAILER)) and (row := next(run, None)):
+                pieces.append(row[1])
+                size += len(_BORDER) + len(row[1])
+            if len(pieces) > 1:
+                fields, start, end = _layout(data := _BORDER.join(pieces))
+            block = data.removesuffix(_TRAILER)[start:] if end is None else data[start:end]
+            yield fields, block, end is None or size < end
+
+
+def _layout(data: bytes) -> tuple[dict, int, int | None]:
+    """A record's fields, where its block starts, and where it ends if a length is declared."""
+    cut = data.find(_BLANK_LINE)
+    opening = data[:cut] if cut >= 0 else data.removesuffix(_TRAILER)
+    fields = {name.lower(): value for name, value in _header_lines(opening)}
+    start, declared = len(opening) + len(_BLANK_LINE), fields.get("content-length", "")
+    if not declared.isdecimal():
+        return fields, start, None
+    return fields, start, min(start + length, _LARGEST_LONG) if (length := int(declared)) else 0
+
+
+def _is_open(size: int, end: int | None, has_trailer: bool) -> bool:
+    """Whether a record goes on: up to its declared end, or without one up to a blank line."""
+    return not has_trailer if end is None else size < end

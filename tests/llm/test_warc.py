@@ -71,6 +71,25 @@ def test_records_survive_an_archive_whatever_their_payload(spark, tmp_path, comp
     assert_rows(read_warc(spark, str(tmp_path / "archive")), rows_of(table))
 
 
+@pytest.mark.parametrize("split_bytes", [97, 700])
+def test_archived_archives_are_read_whole_across_splits(spark, tmp_path, split_bytes):
+    inner = b"WARC/1.0\r\nWARC-Type: response\r\nContent-Length: %d\r\n\r\nx\r\n\r\n"
+    payloads = [inner % 1 * 40, b"plain\r\n", inner % 1 * 15 + inner % 9999, b"", b"a\nWARC/1."]
+    records = [
+        response(str(day), day, payload=payload, truncated=False)
+        for day, payload in enumerate(payloads)
+    ]
+    records.append(response("no http", 9, status=None, payload=payloads[0], truncated=False))
+    records += [revisit("r" * n, 9, payload=b"", truncated=False) for n in range(1, 30)]
+    table = frame(spark, RECORDS, records).repartition(2)
+    write_warc(table, str(tmp_path / "plain"), compression="none")
+    write_warc(table, str(tmp_path / "gzipped"))
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)
+    session.conf.set("spark.sql.files.maxPartitionNum", 8)
+    assert_rows(read_warc(session, f"{tmp_path}/*"), rows_of(table) * 2)
+
+
 def test_no_records_give_an_archive_without_any(spark, tmp_path):
     write_warc(frame(spark, RECORDS, []), str(tmp_path / "archive"))
     assert_rows(read_warc(spark, str(tmp_path / "archive")), [])
