@@ -11,6 +11,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tellsign.sources.scratch import scratch_folder
+
 logger = logging.getLogger(__name__)
 
 SEED = 7
@@ -57,7 +59,14 @@ def fit_classifier(
     known = examples.where(index >= 0).select(
         *ids, *features, index.alias("label", metadata=nominal)
     )
-    return fit(known, ids, features, RandomForestClassifier(seed=SEED, **forest))
+    model = fit(known, ids, features, RandomForestClassifier(seed=SEED, **forest))
+    if model is None or len(classes) > 2:
+        return model
+    # The training summary of a two-class forest holds the session, which cannot always be sent to
+    # the tasks that score. A saved model has no summary.
+    path = f"{scratch_folder(examples.sparkSession)}/model"
+    model.save(path)
+    return PipelineModel.load(path)
 
 
 def classify(model: PipelineModel | None, rows: DataFrame, classes: Sequence[object]) -> DataFrame:

@@ -9,10 +9,12 @@ import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
+from tellsign.learning import accounts
 from tellsign.learning.bots import HUMAN
 from tellsign.plans import learning, steps_sql
 from tellsign.plans.catalog import JOBS
 from tellsign.rules import BRUTE_FORCE, LOGIN_VERDICTS, NO_THREAT
+from tellsign.sources.parquet import read_tables
 from tellsign.sources.schemas import SCHEMAS
 from tests.support import assert_rows, at, rows_of, run_sql, sample_data, write_tables
 
@@ -167,6 +169,14 @@ def test_a_saved_model_scores_hostile_rows_the_same_without_training(
     side_by_side(check, name)
 
 
+def test_a_fresh_churn_model_scores_in_a_session_that_has_run_an_analysis(spark):
+    data_dir = sample_data("sf0.001")
+    JOBS["customer_segment_job"](spark, data_dir)
+    tables = read_tables(spark, data_dir, "transaction_history", "customer_profiles")
+    examples = accounts.forecast_examples(*tables)
+    assert rows_of(accounts.score_churn(accounts.train_churn(examples), examples))
+
+
 def _other_future(since: str) -> str:
     return f"""
         SELECT * REPLACE (
