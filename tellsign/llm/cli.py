@@ -14,6 +14,7 @@ from tellsign.llm.exact_dedup import drop_exact_duplicates
 from tellsign.llm.fingerprints import with_fingerprints
 from tellsign.llm.language import LanguageModel, count_contexts, identify_language
 from tellsign.llm.mixing import plan_mix
+from tellsign.llm.periodic_runs import MIN_WORDS, collapse_runs
 from tellsign.llm.pigeonring import Ring
 from tellsign.llm.pii import Disclosure, sanitise
 from tellsign.llm.quality import (
@@ -24,8 +25,10 @@ from tellsign.llm.quality import (
     train_quality_model,
 )
 from tellsign.llm.revisits import resolve_revisits
+from tellsign.llm.search import rank_documents
 from tellsign.llm.sharding import open_shards, reshard, write_shards
 from tellsign.llm.simhash import drop_near_duplicates
+from tellsign.llm.toxicity import MIN_TOXIC_SCORE, ToxicityModel, drop_toxic, train_toxicity_model
 from tellsign.llm.warc import read_warc
 from tellsign.session import build_session
 
@@ -114,6 +117,41 @@ def _quality(spark: SparkSession, args: Namespace) -> DataFrame:
     return drop_low_quality(spark.read.parquet(args.input), model, min_score=args.min_score)
 
 
+@_command("train-toxicity", labels=_needed("table of doc_id and toxic"))
+def _train_toxicity(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Learn a toxicity model from labelled documents."""
+    docs, labels = spark.read.parquet(args.input), spark.read.parquet(args.labels)
+    return train_toxicity_model(docs, labels).to_table(spark)
+
+
+@_command(
+    "toxicity",
+    model={"help": "output of train-toxicity; default: common English insults and threats"},
+    min_score=_usually(MIN_TOXIC_SCORE, "lowest score to drop"),
+)
+def _toxicity(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Drop the documents that insult or threaten."""
+    model = ToxicityModel()
+    if args.model:
+        model = ToxicityModel.from_table(spark.read.parquet(args.model))
+    return drop_toxic(spark.read.parquet(args.input), model, min_score=args.min_score)
+
+
+@_command("collapse-runs", min_words=_usually(MIN_WORDS, "words in the shortest run"))
+def _collapse_runs(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Cut every stretch of text that loops down to its first period."""
+    return collapse_runs(spark.read.parquet(args.input), min_words=args.min_words)
+
+
+@_command(
+    "search", items=_needed("table of item_id and text"), top=_usually(20, "documents per item")
+)
+def _search(spark: SparkSession, args: Namespace) -> DataFrame:
+    """List the documents that are lexically closest to each item."""
+    docs, items = spark.read.parquet(args.input), spark.read.parquet(args.items)
+    return rank_documents(docs, items, top=args.top)
+
+
 @_command("train-language")
 def _train_language(spark: SparkSession, args: Namespace) -> DataFrame:
     """Learn a language model from the documents that have a lang."""

@@ -1,6 +1,6 @@
-"""The corpus operators as jobs over a folder with ``documents.parquet`` and ``labels.parquet``.
+"""The corpus operators as jobs over a folder's ``documents``, ``labels`` and ``benchmark`` tables.
 
-Each returns one row per document, with digests in place of bulky texts and token ids.
+All but the search return one row per document, with digests in place of bulky texts and token ids.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,10 +12,13 @@ from tellsign.llm.exact_dedup import mark_exact_duplicates
 from tellsign.llm.identifiers import KINDS
 from tellsign.llm.language import identify_language, train_language_model
 from tellsign.llm.mixing import plan_mix
+from tellsign.llm.periodic_runs import find_runs, longest_run
 from tellsign.llm.pii import sanitise
 from tellsign.llm.quality import score_quality, train_quality_model
 from tellsign.llm.rows import fold_of
+from tellsign.llm.search import rank_documents
 from tellsign.llm.simhash import group_near_duplicates
+from tellsign.llm.toxicity import score_toxicity, train_toxicity_model
 from tellsign.operators.ordered import sort_with_totals
 from tellsign.sources.parquet import table_path
 from tellsign.sources.scratch import materialize
@@ -40,7 +43,22 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality, from a model that has not seen the labels of a fifth of them."""
     docs = read_documents(spark, data_dir)
     scored = score_quality(docs, quality_model(docs, data_dir))
-    return scored.select("doc_id", _tests_quality().alias("held_out"), "score", "predicted")
+    return scored.select("doc_id", _label_is_held_out().alias("held_out"), "score", "predicted")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, from a model that has not seen the labels of a fifth of them."""
+    docs, held_out = read_documents(spark, data_dir), _label_is_held_out()
+    labels = spark.read.parquet(table_path(data_dir, "labels")).where(~held_out)
+    return score_toxicity(docs, train_toxicity_model(docs, labels)).select(
+        "doc_id", held_out.alias("held_out"), "score", "predicted"
+    )
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty documents that are lexically closest to each item of the benchmark."""
+    items = spark.read.parquet(table_path(data_dir, "benchmark"))
+    return rank_documents(read_documents(spark, data_dir), items)
 
 
 def languages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,7 +103,7 @@ def token_digests(spark: SparkSession, data_dir: str, ranks_file: str | None = N
 def quality_model(docs: DataFrame, data_dir: str) -> Forest:
     """A model learnt from the folder's labels, other than those held out for testing it."""
     labels = docs.sparkSession.read.parquet(table_path(data_dir, "labels"))
-    return train_quality_model(docs, labels.where(~_tests_quality()))
+    return train_quality_model(docs, labels.where(~_label_is_held_out()))
 
 
 def rotating_weights(docs: DataFrame, heaviest: int = 3) -> DataFrame:
@@ -107,5 +125,24 @@ def verified_tokens(docs: DataFrame, ranks_file: str | None = None) -> DataFrame
     )
 
 
-def _tests_quality() -> Column:
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Each row's id, its number of periodic runs, the longest, and digests of the rest.
+
+    The four figures of the longest run are null where there is none; the digests never are.
+    """
+    longest = longest_run("runs")
+    lines = F.transform(
+        "runs", lambda run: F.format_string("%d,%d,%d\n", run.start, run["length"], run.period)
+    )
+    return find_runs(docs.select("doc_id", "text")).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        *[longest[name].alias(name) for name in ("start", "length", "period")],
+        F.call_function("div", 1000 * longest["length"], longest.period).alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def _label_is_held_out() -> Column:
     return fold_of("doc_id", 5) == 0
