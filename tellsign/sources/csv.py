@@ -17,6 +17,8 @@ _READING = _DIALECT | {"enforceSchema": False, "mode": "FAILFAST"}
 _WRITING = _DIALECT | {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 # Splitting a file with quoted line breaks costs a shuffle, so none should outgrow a task.
 _MAX_ROWS_PER_FILE = 2_000_000
+# A quote that is left open would otherwise turn the rest of its file into one value.
+MAX_VALUE_CHARS = 1_000_000
 
 
 def _typed(text: DataFrame, schema: StructType) -> DataFrame:
@@ -36,24 +38,27 @@ def csv_scan(
     *,
     optional: Sequence[str] = (),
     order_column: str | None = None,
+    max_value_chars: int = MAX_VALUE_CHARS,
 ) -> DataFrame:
     """Read a CSV file or folder, matching columns to the schema by name.
 
     A missing column fails at once; an unreadable value or a file with another header fails the
-    job that reads it. Columns beyond the schema are kept as text. Values may hold line breaks, and
-    large files are shared between tasks all the same. Without a schema, types are inferred in an
-    extra pass, and each file is read by one task.
+    job that reads it. Columns beyond the schema are kept as text. Quoted values may hold line
+    breaks and unquoted ones quotes; large files are shared between tasks all the same, and give
+    the same rows. Without a schema, types are inferred in an extra pass, and each file is read by
+    one task.
 
     Args:
         optional: Columns of the schema that the files may lack.
         order_column: The name for an added column that sorts the rows as they lie in the files.
+        max_value_chars: A longer value fails the job, in a file of any size.
     """
     if schema is None:
-        return _reader(spark).csv(path, inferSchema=True)
+        return _reader(spark).csv(path, inferSchema=True, maxCharsPerColumn=max_value_chars)
     names = _reader(spark).csv(path).columns
     if missing := [name for name in schema.names if name not in (*names, *optional)]:
         raise SchemaError(f"{path} lacks the columns {', '.join(missing)}")
-    rows = _typed(_scan_text(spark, path, names), schema)
+    rows = _typed(_scan_text(spark, path, names, max_value_chars), schema)
     return rows.withColumnRenamed(PLACE, order_column) if order_column else rows.drop(PLACE)
 
 
@@ -100,22 +105,27 @@ def _reader(spark: SparkSession) -> DataFrameReader:
     return spark.read.options(**_READING, multiLine=True)
 
 
-def _scan_text(spark: SparkSession, path: str, names: Sequence[str]) -> DataFrame:
+def _scan_text(spark: SparkSession, path: str, names: Sequence[str], max_chars: int) -> DataFrame:
     """The named columns as text, and ``PLACE``, with each file read in the way that suits it."""
     layout = StructType([StructField(name, StringType()) for name in names])
     kinds = classify_files(spark, path)
     scans = [
-        _reader(spark).csv(paths, layout, multiLine=whole).select("*", place_in_files())
+        _reader(spark)
+        .csv(paths, layout, multiLine=whole, maxCharsPerColumn=max_chars)
+        .select("*", place_in_files())
         for paths, whole in ((kinds.whole, True), (kinds.by_line, False))
         if paths
     ]
     if kinds.by_quotes:
-        scans.append(_split_records(whole_records(spark, kinds.by_quotes), layout))
+        # Written out, a value has each quote doubled, two quotes around it and a comma after it.
+        records = whole_records(spark, kinds.by_quotes, len(names) * (2 * max_chars + 3))
+        scans.append(_split_records(records, layout, max_chars))
     return union_all(scans)
 
 
-def _split_records(records: DataFrame, layout: StructType) -> DataFrame:
-    options = {"escape": _DIALECT["escape"], "mode": _READING["mode"]}
+def _split_records(records: DataFrame, layout: StructType, max_chars: int) -> DataFrame:
+    options = {name: _READING[name] for name in ("escape", "mode")}
+    options["maxCharsPerColumn"] = max_chars
     header = F.from_csv(F.ltrim(F.col("record"), F.lit("\ufeff")), layout.toDDL(), options)
     as_expected = header == F.struct(*[F.lit(name).alias(name) for name in layout.names])
     complaint = F.concat(F.col(PLACE)["file"], F.lit(" has another header: "), "record")

@@ -1,7 +1,9 @@
-"""Let many tasks share one large CSV file, even if its quoted values hold line breaks.
+"""Let many tasks share one large CSV file, and find the same records as one task would.
 
-A line break lies inside a value exactly if an odd number of quotes comes before it in the file. So
-each task needs to know only the parity of the quotes in the splits before its own.
+A quote opens a value only at the start of a field; anywhere else it is text, as in ``7" tablet``.
+A task does not know whether its split begins inside a quoted value. So each line's end state is
+worked out for both states that it can begin in. These steps are chained within a split, and the
+splits' own steps within a file, which tells every split the state that it really begins in.
 """
 
 import logging
@@ -9,11 +11,13 @@ from collections.abc import Sequence
 from typing import NamedTuple
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tellsign.functions.logic import ColumnOrName, as_column
 from tellsign.operators.joins import lookup
 from tellsign.session import byte_setting
+from tellsign.sources import files
 from tellsign.sources.scratch import materialize
 
 logger = logging.getLogger(__name__)
@@ -24,15 +28,28 @@ PLACE = "_place"
 # Reading a file of up to so many splits, or of so few bytes, in one task beats checking it first.
 _WHOLE_SPLITS = 4
 _WHOLE_BYTES = 8 << 20
+_HEADER_BYTES = 1 << 16
+
+# Whole fields, and then a quoted value that has not closed when the line ends. Whatever follows a
+# closing quote is text up to the next comma. No part backtracks, so any line takes linear time.
+_OPEN_VALUE = r'"(?:[^"]++|"")*+'
+_ENDS_IN_A_VALUE = rf'\A(?:(?:{_OPEN_VALUE}"|(?!"))[^,]*+,)*+{_OPEN_VALUE}\z'
+
+# Whether a line or split ends inside a value, for each state that it can begin in.
+_STEP = {"if_outside": False, "if_inside": True}
+
+
+class RunawayRecordError(ValueError):
+    """A quote opens a value that does not close within any believable length."""
 
 
 class FileKinds(NamedTuple):
-    """CSV files by how they are best read.
+    """CSV files by how they are best read. The choice changes no row.
 
     Attributes:
         whole: Small or compressed, and read by one task each.
-        by_line: Large, with one record in each line.
-        by_quotes: Large, with line breaks in values.
+        by_line: With one record in each line.
+        by_quotes: With line breaks in values or other lines that a line reader misreads.
     """
 
     whole: list[str]
@@ -49,68 +66,167 @@ def place_in_files() -> Column:
     ).alias(PLACE)
 
 
+def ends_in_a_value(line: Column, *, starts_in_one: bool) -> Column:
+    """Whether the line break after a line is part of a quoted value."""
+    text = F.concat(F.lit('"'), line) if starts_in_one else line
+    return F.when(line.contains('"'), text.rlike(_ENDS_IN_A_VALUE)).otherwise(starts_in_one)
+
+
 def classify_files(spark: SparkSession, path: str) -> FileKinds:
     """Sort a folder's files into kinds. Only those that would hold up the job are read for this.
 
-    A folder whose subfolders add partition columns is left to Spark's reader as a whole.
+    Spark's reader of whole files misses a bare LF after a header that ends in CRLF. So if the first
+    file has such a header, small files are inspected too. A folder whose subfolders add partition
+    columns is left to that reader as a whole.
     """
     listing = spark.read.format("binaryFile").load(path)
     sizes = dict(listing.select("path", "length").collect())
     fair_share = sum(sizes.values()) / spark.sparkContext.defaultParallelism
     split_bytes = byte_setting(spark, "spark.sql.files.maxPartitionBytes")
     limit = min(max(2 * fair_share, _WHOLE_BYTES), _WHOLE_SPLITS * split_bytes)
+    if sizes and files.read_head(spark, min(sizes), _HEADER_BYTES).split(b"\n")[0].endswith(b"\r"):
+        limit = 0
     large = [file for file, size in sizes.items() if size > limit]
     if not large or listing.columns[-1] != "content":
         return FileKinds([path], [], [])
     kinds = FileKinds([file for file, size in sizes.items() if size <= limit], [], [])
-    by_file = _lines(spark, large).groupBy(f"{PLACE}.file")
-    for uri, last_split, odd in by_file.agg(F.max(f"{PLACE}.split"), F.sum("odd")).collect():
-        if last_split and odd % 2 == 0:
-            (kinds.by_quotes if odd else kinds.by_line).append(unquote(uri))
+    for uri, as_lines, irregular in _inspect(_lines(spark, large)).collect():
+        if as_lines:
+            (kinds.by_quotes if irregular else kinds.by_line).append(unquote(uri))
         else:
-            logger.warning("one task reads all of %s: it is compressed or has a stray quote", uri)
+            logger.warning("one task reads all of %s: it is compressed or ends lines in CR", uri)
             kinds.whole.append(unquote(uri))
     return kinds
 
 
-def whole_records(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """``PLACE``, the ``record`` as text and ``is_header`` for each record that is not blank.
+def whole_records(spark: SparkSession, paths: Sequence[str], max_chars: int) -> DataFrame:
+    """``PLACE``, the ``record`` as text and ``is_header`` for each record that is not empty.
 
     As in Spark's reader, a file whose first line ends in CRLF has every CRLF read as LF.
+
+    Args:
+        max_chars: A record of several lines that is longer fails before any task gathers it.
     """
-    lines = materialize(_lines(spark, paths).select("*", f"{PLACE}.*"))
-    quotes, earlier = F.sum("odd"), Window.partitionBy("file").orderBy("split")
-    line = F.col("value")
-    splits = lines.groupBy("file", "split").agg(
-        (F.sum(quotes).over(earlier) - quotes).alias("before"),
-        F.min("line").alias("first_line"),
-        F.first(F.min_by(line.endswith("\r"), "line")).over(earlier).alias("crlf"),
-    )
-    own_split = Window.partitionBy("file", "split").orderBy("line")
-    counted = lookup(lines, materialize(splits), ["file", "split"]).select(
-        PLACE,
+    lines = materialize(_under_both_states(_lines(spark, paths).select("value", f"{PLACE}.*")))
+    line, inside = F.col("value"), F.col("begins_inside")
+    placed = lookup(lines, materialize(_split_openings(lines)), ["file", "split"]).select(
+        "file",
+        _position("line").alias("position"),
+        F.coalesce(_position(_as_it_is("record_", inside)), "continued").alias("start"),
+        "header",
         F.when(F.col("crlf"), F.regexp_replace(line, r"\r\z", "")).otherwise(line).alias("value"),
-        "odd",
-        (F.col("before") + F.sum("odd").over(own_split)).alias("odd_so_far"),
-        ((F.col("split") == 0) & (F.col("line") == F.col("first_line"))).alias("is_header"),
+        _as_it_is("", inside).alias("goes_on"),
     )
-    stands_alone = (F.col("odd") == 0) & (F.col("odd_so_far") % 2 == 0)
-    # A broken record runs from one line with an odd number of quotes to the next.
-    in_order = F.sort_array(F.collect_list(F.struct(PLACE, "value")))
-    mended = (
-        counted.where(~stands_alone)
-        .groupBy(f"{PLACE}.file", F.ceil(F.col("odd_so_far") / 2))
-        .agg(
-            F.min(PLACE).alias(PLACE),
-            F.array_join(in_order["value"], "\n").alias("value"),
-            F.max("is_header").alias("is_header"),
+    stands_alone = (F.col("position") == F.col("start")) & ~F.col("goes_on")
+    broken = placed.where(~stands_alone).groupBy("file", "start", "header")
+    sizes = broken.agg(F.sum(F.length(line) + 1).alias("chars"))
+    if runaway := sizes.where(F.col("chars") > max_chars).first():
+        raise RunawayRecordError(
+            f"{runaway.file} has a record of {runaway.chars} characters after byte "
+            f"{runaway.start['split']}; a quote is probably left open"
         )
+    in_order = F.sort_array(F.collect_list(F.struct("position", "value")))
+    mended = broken.agg(F.array_join(in_order["value"], "\n").alias("value"))
+    records = placed.where(stands_alone).unionByName(mended, allowMissingColumns=True)
+    return records.where(line != "").select(
+        F.struct("file", "start.split", "start.line").alias(PLACE),
+        line.alias("record"),
+        (F.col("start") == F.col("header")).alias("is_header"),
     )
-    records = counted.where(stands_alone).unionByName(mended, allowMissingColumns=True)
-    return records.where(F.trim(line) != "").select(PLACE, line.alias("record"), "is_header")
 
 
 def _lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
-    lines = spark.read.text(list(paths), lineSep="\n")
-    return lines.select(place_in_files(), "value", (quotes % 2).alias("odd"))
+    return spark.read.text(list(paths), lineSep="\n").select(place_in_files(), "value")
+
+
+def _inspect(lines: DataFrame) -> DataFrame:
+    """For each file, whether to read it as lines, and whether those are not simply its records.
+
+    Spark's line reader also ends a line at any CR and skips lines of white space, unlike its
+    reader of whole files.
+    """
+    line, place = F.col("value"), F.col(PLACE)
+    first_return = F.instr(line, "\r")
+    inner_return = (first_return > 0) & (first_return < F.length(line))
+    only_space = (line != "\r") & line.rlike(r"\A[\x00-\x20]++\z")
+    misread = ends_in_a_value(line, starts_in_one=False) | inner_return | only_space
+    by_split = lines.groupBy(f"{PLACE}.file", f"{PLACE}.split").agg(
+        F.min_by(inner_return, place["line"]).alias("cr"),
+        F.min_by(line.endswith("\r"), place["line"]).alias("crlf"),
+        F.bool_or(line.endswith("\r")).alias("any_crlf"),
+        F.bool_or(misread).alias("misread"),
+    )
+    crlf = F.min_by("crlf", "split")
+    return by_split.groupBy("file").agg(
+        ((F.max("split") > 0) | crlf) & ~F.min_by("cr", "split"),
+        F.bool_or("misread") | (F.bool_or("any_crlf") & ~crlf),
+    )
+
+
+def _chain(steps: DataFrame, in_order: WindowSpec) -> DataFrame:
+    """Turn each row's own step into the step over all rows up to and including it.
+
+    A step keeps the state, flips it, or ends in the same state whichever it began in. So the state
+    is that of the last step of the third kind, flipped once for every flip since.
+    """
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    if_outside, if_inside = map(F.col, _STEP)
+    flipped = F.col("_flipped")
+    settled = F.last(F.when(if_outside == if_inside, if_outside != flipped), True).over(so_far)
+    ends = {name: F.coalesce(settled, F.lit(state)) != flipped for name, state in _STEP.items()}
+    flips = F.count_if(if_outside & ~if_inside).over(so_far)
+    return steps.withColumn("_flipped", flips % 2 == 1).withColumns(ends).drop("_flipped")
+
+
+def _under_both_states(lines: DataFrame) -> DataFrame:
+    """Add each line's end state and its record's first line, for both states of its split's start.
+
+    The first line is null if the record began in an earlier split.
+    """
+    in_split = Window.partitionBy("file", "split").orderBy("line")
+    so_far = in_split.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    steps, records = {}, {}
+    for name, state in _STEP.items():
+        steps[name] = ends_in_a_value(F.col("value"), starts_in_one=state)
+        opens_record = ~F.lag(name, default=state).over(in_split)
+        records[f"record_{name}"] = F.when(opens_record, F.col("line"))
+    opened = _chain(lines.withColumns(steps), in_split).withColumns(records)
+    return opened.withColumns({name: F.max(name).over(so_far) for name in records})
+
+
+def _split_openings(lines: DataFrame) -> DataFrame:
+    """Each split's first state, the record that it may continue, and its file's header and CRLF."""
+    line = F.col("value")
+    splits = lines.groupBy("file", "split").agg(
+        *[F.max_by(name, "line").alias(name) for name in _STEP],
+        *[F.max(f"record_{name}").alias(f"record_{name}") for name in _STEP],
+        F.min(F.when(~line.isin("", "\r"), F.col("line"))).alias("first_text"),
+        F.min_by(line.endswith("\r"), "line").alias("crlf"),
+    )
+    in_file = Window.partitionBy("file").orderBy("split")
+    earlier = in_file.rowsBetween(Window.unboundedPreceding, -1)
+    last_opened = _position(_as_it_is("record_", F.col("begins_inside")))
+    return (
+        _chain(splits, in_file)
+        .withColumn("begins_inside", F.lag("if_outside", default=False).over(in_file))
+        .select(
+            "file",
+            "split",
+            "begins_inside",
+            F.max(last_opened).over(earlier).alias("continued"),
+            F.min(_position("first_text")).over(in_file).alias("header"),
+            F.first("crlf").over(in_file).alias("crlf"),
+        )
+    )
+
+
+def _as_it_is(prefix: str, begins_inside: Column) -> Column:
+    """Of a pair of columns, the one for the state that the split really begins in."""
+    if_outside, if_inside = (F.col(prefix + name) for name in _STEP)
+    return F.when(begins_inside, if_inside).otherwise(if_outside)
+
+
+def _position(line: ColumnOrName) -> Column:
+    """A line of the row's own split, as a place in its file; null for no line."""
+    number = as_column(line)
+    return F.when(number.isNotNull(), F.struct("split", number.alias("line")))

@@ -47,6 +47,13 @@ def read_note(spark: SparkSession, path: str) -> str | None:
         return stream.readAllBytes().decode()
 
 
+def read_head(spark: SparkSession, path: str, size: int) -> bytes:
+    """The first bytes of a file, as it is stored."""
+    system, location = _locate(spark, path)
+    with closing(system.open(location)) as stream:
+        return bytes(stream.readNBytes(size))
+
+
 def rename(spark: SparkSession, source: str, target: str) -> None:
     """Move a folder to a name that is not taken."""
     system, location = _locate(spark, source)

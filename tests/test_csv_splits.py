@@ -2,18 +2,23 @@
 
 import csv
 import gzip
+import io
+import random
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tellsign.sources.csv import csv_scan
-from tellsign.sources.csv_splits import classify_files
-from tests.support import rows_of
+from tellsign.sources.csv_splits import RunawayRecordError, classify_files, ends_in_a_value
+from tests.support import frame, rows_of
 
 # Values made up to look like records, headers and the ends of quoted fields.
 PLAIN = ["plain", "a,b", 'say "hi"', '"', " pad ", "閲覧", "back\\", None]
 BROKEN = ["two\nlines", "cr\r\nlf", "\n", '"\n"', "a\n\n7,b\nid,note\n", "long\n" * 900]
+# Made-up fields as a careless writer leaves them: quotes in text that is not quoted.
+STRAY = ['7" tablet', 'ends"', ' "spaced"', 'two""in a row', 'a"b"c"d']
 
 
 @pytest.fixture(scope="module")
@@ -29,8 +34,92 @@ def write_csv(path, rows, header=("id", "note"), ending="\n") -> None:
         csv.writer(file, lineterminator=ending).writerows([header, *rows])
 
 
-def scan(spark, path):
-    return csv_scan(spark, str(path), StructType.fromDDL("id int, note string"), order_column="at")
+def scan(spark, path, **options):
+    schema = StructType.fromDDL("id int, note string")
+    return csv_scan(spark, str(path), schema, order_column="at", **options)
+
+
+def in_order(spark, path) -> list[tuple]:
+    rows = sorted(rows_of(scan(spark, path)), key=lambda row: tuple(row[-1].values()))
+    return [row[:-1] for row in rows]
+
+
+def quoted(text: str | None) -> str:
+    return '"' + text.replace('"', '""') + '"' if text else ""
+
+
+def test_a_lines_end_state_is_that_of_a_plain_csv_reader(spark):
+    def goes_on(line: str) -> bool:
+        return len(list(csv.reader([line + "\n", "next\n"]))) == 1
+
+    lines = ["".join(chars) for size in range(8) for chars in product('a",', repeat=size)]
+    lines += ['x,"' + '""a,' * 40_000, '"a",' * 40_000]
+    states = [ends_in_a_value(F.col("line"), starts_in_one=inside) for inside in (False, True)]
+    found = frame(spark, "line string", list(zip(lines))).select(*states)
+    assert rows_of(found) == [(goes_on(line), goes_on('"' + line)) for line in lines]
+
+
+@pytest.mark.parametrize("line_breaks", [False, True])
+@pytest.mark.parametrize("strays", [0, 1, 2, 3])
+def test_stray_quotes_read_alike_split_and_whole(spark, splitting, tmp_path, strays, line_breaks):
+    draw = random.Random(strays)
+    notes = draw.choices(PLAIN * 10 + BROKEN[:-1] * line_breaks, k=1000)
+    fields = list(map(quoted, notes))
+    for place in draw.sample(range(len(notes)), strays):
+        notes[place] = fields[place] = STRAY[0]
+    lines = ["id,note", *[f"{n},{field}" for n, field in enumerate(fields)]]
+    (tmp_path / "log.csv").write_text("\n".join(lines), newline="")
+    kinds = classify_files(splitting, str(tmp_path))
+    assert kinds.by_quotes if line_breaks else kinds.by_line
+    assert in_order(splitting, tmp_path) == in_order(spark, tmp_path) == list(enumerate(notes))
+
+
+@pytest.mark.parametrize(("split_bytes", "ending"), [(200, "\n"), (1000, "\r\n")])
+def test_any_mix_of_quotes_and_breaks_reads_as_in_a_plain_reader(
+    spark, tmp_path, split_bytes, ending
+):
+    draw, session = random.Random(split_bytes), spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", str(split_bytes))
+
+    def field() -> str:
+        noise = "".join(draw.choices('a ,"\n', k=draw.choice([1, 2, 3, 6, 200])))
+        return draw.choice([quoted(noise), draw.choice(STRAY), "plain"])
+
+    lines = [f"{n},{field()},{field()}" + ending * draw.choice([1, 1, 1, 2]) for n in range(150)]
+    text = "".join([ending, "id,note,more", ending, *lines])
+    (tmp_path / "log.csv").write_text(text, newline="")
+    _, *records = filter(None, csv.reader(io.StringIO(text, newline="")))
+    expected = [(int(number), *rest) for number, *rest in records]
+    assert classify_files(session, str(tmp_path)).by_quotes and len(expected) == 150
+    assert in_order(session, tmp_path) == in_order(spark, tmp_path) == expected
+
+
+@pytest.mark.parametrize(
+    ("ending", "odd_field"),
+    [
+        ("\n", "bare\rreturn"),
+        ("\n", '"quoted\rreturn"'),
+        ("\n", "another ending\r"),
+        ("\n", '"closed" early "twice'),
+        ("\r\n", "bare\rreturn"),
+        ("\r\n", "another\n7,ending"),
+        ("\r", '"two\nlines"'),
+    ],
+)
+def test_odd_line_ends_and_text_after_a_quote_read_alike(
+    spark, splitting, tmp_path, ending, odd_field
+):
+    lines = [f"{n},{odd_field if n % 400 == 7 else 'x'}" for n in range(2000)]
+    (tmp_path / "log.csv").write_text(ending.join(["id,note", *lines]), newline="")
+    assert in_order(splitting, tmp_path) == in_order(spark, tmp_path)
+
+
+def test_a_quote_left_open_fails_at_any_size_without_being_gathered(spark, splitting, tmp_path):
+    (tmp_path / "log.csv").write_text('id,note\n0,"open\n' + "1,x\n" * 3000)
+    with pytest.raises(RunawayRecordError, match="left open"):
+        scan(splitting, tmp_path, max_value_chars=100)
+    with pytest.raises(Exception, match="exceeds the maximum number of characters"):
+        scan(spark, tmp_path, max_value_chars=100).collect()
 
 
 @pytest.mark.parametrize("ending", ["\n", "\r\n"])
