@@ -14,6 +14,8 @@ from tellsign.functions.logic import ColumnOrName, as_column
 # The resolution of timestamps. Adding it turns an open bound into a closed one.
 TICK = timedelta(microseconds=1)
 
+_EPOCH = date(1970, 1, 1)
+
 
 def wall_clock(moment: date) -> Column:
     """A date or naive datetime as a ``timestamp_ntz`` literal."""
@@ -46,6 +48,11 @@ def date_of(timestamp: ColumnOrName) -> Column:
     return as_column(timestamp).cast("date")
 
 
+def week_start(timestamp: ColumnOrName) -> Column:
+    """The Monday of the calendar week."""
+    return F.trunc(date_of(timestamp), "week")
+
+
 def month_start(timestamp: ColumnOrName) -> Column:
     """The first date of the calendar month."""
     return F.trunc(date_of(timestamp), "month")
@@ -57,3 +64,13 @@ def time_cell(timestamp: ColumnOrName, width: timedelta) -> Column:
         raise ValueError(f"a time cell lasts a positive number of whole seconds, not {width}")
     seconds = (as_column(timestamp) - wall_clock(date.min)).cast("bigint")
     return F.floor(seconds / width.total_seconds())
+
+
+def to_micros(timestamp: ColumnOrName) -> Column:
+    """The microseconds since 1970 on the log's own clock."""
+    return (elapsed_seconds(wall_clock(_EPOCH), timestamp) * 1_000_000).cast("bigint")
+
+
+def from_micros(micros: ColumnOrName) -> Column:
+    """The timestamp that :func:`to_micros` turns into this number."""
+    return wall_clock(_EPOCH) + F.lit(TICK) * as_column(micros)

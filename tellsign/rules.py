@@ -28,6 +28,8 @@ CUSTOMER_SEGMENTS = (CHURNED, AT_RISK_VIP, NEW_ACTIVE, CHAMPION, STANDARD)
 
 # How close together failed logins must be to count as one attack.
 ATTACK_WINDOW = timedelta(minutes=5)
+# The longest pause within one working session of an employee.
+WORK_SESSION_GAP = timedelta(minutes=30)
 
 
 @dataclass(frozen=True)

@@ -46,6 +46,7 @@ SCHEMAS = {
         "receipt_id bigint, feed string, sender string, event_time timestamp_ntz, "
         "received_at timestamp_ntz"
     ),
+    "login_arrivals": "row_id bigint, received_at timestamp_ntz",
 }
 
 

@@ -70,6 +70,7 @@ def hostile_tables(seed: int) -> dict[str, list[tuple]]:
         "csv_lines": [maker.line(line_id) for line_id in range(1200)],
         "portal_logins": [maker.portal_login(attempt_id) for attempt_id in range(1500)],
         "feed_receipts": [maker.receipt(receipt_id) for receipt_id in range(1500)],
+        "login_arrivals": [maker.arrival(*login[:2]) for login in logins[50:]],
     }
 
 
@@ -139,6 +140,10 @@ class _Maker(random.Random):
         feed = self.choice(["logins", "logins", "Logins", "", "untimed"])
         return receipt_id, feed, *self.holed("host", None if feed == "untimed" else made, arrived)
 
+    def arrival(self, row_id: int, made: datetime | None) -> tuple:
+        delay = timedelta(minutes=self.choice([0, 0, 0, 1, 5, 30, 900, 4000, -3]))
+        return row_id, *self.holed(self.nudged((made or datetime(2025, 3, 9)) + delay))
+
     def drill(self, drill_id: int) -> tuple:
         login = self.login()
         threat = self.choice([None, "Brute Force", "Impossible Travel", "None"])

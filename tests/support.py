@@ -50,10 +50,14 @@ def frame(spark: SparkSession, columns: str, rows: Sequence[Mapping | tuple]) ->
     return spark.createDataFrame(_arrow(columns, rows), _schema(columns))
 
 
-def write_rows(path: Path, columns: str, rows: Sequence[Mapping | tuple]) -> None:
-    """Write rows as one Parquet file."""
+def write_rows(
+    path: Path, columns: str, rows: Sequence[Mapping | tuple], modified: int | None = None
+) -> None:
+    """Write rows as one Parquet file. A stream takes files in the order of ``modified``."""
     path.parent.mkdir(parents=True, exist_ok=True)
     pq.write_table(_arrow(columns, rows), path)
+    if modified is not None:
+        os.utime(path, (START.timestamp() + modified,) * 2)
 
 
 def write_tables(folder: Path, **tables: Sequence[Mapping | tuple]) -> str:
