@@ -61,23 +61,29 @@ def cohort_retention(transactions: DataFrame, profiles: DataFrame) -> DataFrame:
     ).drop("value")
 
 
-def survival_curve(
+def account_spells(
     accounts: DataFrame, profiles: DataFrame, rules: SegmentRules = SegmentRules()
 ) -> DataFrame:
-    """The Kaplan-Meier estimate of how long each channel's measured accounts stay.
+    """Each measured account with its profile, its ``duration_days``, and if it has ``churned``.
 
     A churned account lasted from its first transaction to its last. Any other is censored: it has
     lasted until the analysis date at least.
     """
     churned = is_churned("recency_days", rules)
     observed_until = F.when(churned, F.col("last_transaction")).otherwise(F.col("analysis_date"))
+    spell = {"duration_days": elapsed_days("first_transaction", observed_until), "churned": churned}
+    dated = having(accounts, "last_transaction")
+    return dated.withColumns(spell).join(profiles, "account_id", "left")
+
+
+def survival_curve(
+    accounts: DataFrame, profiles: DataFrame, rules: SegmentRules = SegmentRules()
+) -> DataFrame:
+    """The Kaplan-Meier estimate of how long each channel's :func:`account_spells` last."""
+    churned = F.col("churned")
     endings = (
-        having(accounts, "last_transaction")
-        .join(profiles, "account_id", "left")
-        .groupBy(
-            "acquisition_channel",
-            elapsed_days("first_transaction", observed_until).alias("duration_days"),
-        )
+        account_spells(accounts, profiles, rules)
+        .groupBy("acquisition_channel", "duration_days")
         .agg(F.count_if(churned).alias("churned"), F.count_if(~churned).alias("censored"))
     )
     # A channel has at most one row for each day that the ledger spans.

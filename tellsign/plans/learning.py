@@ -11,10 +11,13 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tellsign.analyses import run_side_by_side
+from tellsign.customers.retention import account_spells, ledger_end
 from tellsign.customers.segments import measure_accounts
-from tellsign.learning import accounts, bots, metrics, revenue, threats, workdays
+from tellsign.functions.times import date_of
+from tellsign.learning import accounts, bots, hazards, lifetime, metrics, revenue, threats, workdays
 from tellsign.operators.tables import precision_and_recall
-from tellsign.rules import LOGIN_VERDICTS
+from tellsign.rules import LOGIN_VERDICTS, Limits
 from tellsign.sources.parquet import read_table, read_tables, write_table
 from tellsign.sources.scratch import materialize, output_path
 
@@ -93,6 +96,35 @@ def customer_value_forecast(
     return backtest
 
 
+def probabilistic_lifetime_value(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
+) -> DataFrame:
+    """Each account's chance of still being a customer, and its expected value in the next year."""
+    folder = output_path(spark, output_dir, "lifetime_value")
+    ledger = read_table(spark, data_dir, "transaction_history")
+    visits, today = materialize(lifetime.daily_visits(ledger)), date_of(ledger_end(ledger))
+    histories = materialize(lifetime.account_histories(visits, today))
+
+    def train() -> None:
+        write_table(lifetime.LifetimeModel.fit(histories).to_table(spark), f"{folder}/model")
+
+    def test_on_the_past() -> None:
+        outcomes = write_table(lifetime.backtest(visits, today), f"{folder}/backtest")
+        write_table(lifetime.backtest_quality(outcomes), f"{folder}/quality")
+
+    if model_dir is None:
+        run_side_by_side(spark, [train, test_on_the_past])
+    model = lifetime.LifetimeModel.from_table(spark.read.parquet(model_dir or f"{folder}/model"))
+    return write_table(model.forecast(histories).drop("spent"), f"{folder}/forecast")
+
+
+def churn_hazard_model(spark: SparkSession, data_dir: str, limits: Limits = Limits()) -> DataFrame:
+    """How much each channel and each city changes the risk of leaving, the other held equal."""
+    ledger, profiles = read_tables(spark, data_dir, *_CUSTOMERS)
+    spells = account_spells(measure_accounts(ledger), profiles, limits.segments)
+    return hazards.hazard_ratios(spells, ["acquisition_channel", "city"])
+
+
 def customer_clusters(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
 ) -> DataFrame:
