@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tellsign.functions.predicates import is_failure, is_success
 from tellsign.logins.detection import is_entry, suspicious_ips
+from tellsign.operators.cores import core_numbers
 from tellsign.operators.graphs import connected_components, nearest_seeds, propagate
 from tellsign.operators.joins import lookup, sized
 from tellsign.operators.tables import having, union_all
@@ -38,6 +39,22 @@ def botnet_campaigns(logins: DataFrame, min_failures: int = 3) -> DataFrame:
     return lookup(named, sized(campaigns), ["component"], "inner").drop("component")
 
 
+def attack_cores(logins: DataFrame) -> DataFrame:
+    """Every address and user of a failed contact, with how densely knit its attack is.
+
+    The two are linked if the address failed at the account and never got in. A ``core_number`` of k
+    means that the node is in a group where each address attacks k accounts and each account is
+    attacked by k addresses. A typing error and a lone stuffer both get 1; a botnet gets more.
+    """
+    links = _links(logins).where((F.col("failures") > 0) & (F.col("successes") == 0))
+    return core_numbers(materialize(links.select("source", "target"))).select(
+        _kind("node").alias("node_type"),
+        _name("node").alias("node_id"),
+        F.col("degree").alias("link_count"),
+        F.col("core").cast("int").alias("core_number"),
+    )
+
+
 def compromise_spread(logins: DataFrame, rules: LoginRules = LoginRules()) -> DataFrame:
     """How many shared addresses lie between each user and one entered from a suspicious address."""
     uses = materialize(

@@ -5,7 +5,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tellsign.customers import audits, history, retention, value
+from tellsign.customers import audits, history, retention, value, win_back
 from tellsign.customers.segments import measure_accounts, segment_customers
 from tellsign.rules import Limits
 from tellsign.sources.parquet import read_table, read_tables, write_table
@@ -107,3 +107,8 @@ def duplicate_transaction_impact(
 def monthly_revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's change in value by new, returning, growing, shrinking and lapsed accounts."""
     return audits.revenue_bridge(read_table(spark, data_dir, _LEDGER))
+
+
+def win_back_outcomes(spark: SparkSession, data_dir: str, limits: Limits = Limits()) -> DataFrame:
+    """How many of each month's at-risk top spenders came back in 90 days, and with what value."""
+    return win_back.win_back_outcomes(read_table(spark, data_dir, _LEDGER), limits.segments)

@@ -167,3 +167,21 @@ SELECT month_start, movement, count(*) AS accounts, sum(before)::DOUBLE AS previ
     sum(after)::DOUBLE AS value_myr, sum(after - before)::DOUBLE AS change_myr
 FROM moves WHERE month_start <= (SELECT max(month_start) FROM active) GROUP BY ALL
 """
+
+WIN_BACK_OUTCOMES = f"""
+WITH at_risk AS (
+    SELECT snapshot_date, lifetime_value_myr::DECIMAL(28, 2) AS value, (
+        SELECT sum({sql.CENTS}) FROM transaction_history t
+        WHERE t.account_id = h.account_id
+            AND timestamp >= snapshot_date AND timestamp < snapshot_date + 90) AS returned
+    FROM ({MONTHLY_SEGMENT_HISTORY}) h WHERE customer_segment = 'At-Risk VIP')
+SELECT snapshot_date, count(value) AS at_risk_accounts,
+    coalesce(sum(value), 0)::DOUBLE AS at_risk_value_myr, count(returned) AS returned_accounts,
+    coalesce(sum(returned), 0)::DOUBLE AS returned_value_myr,
+    returned_accounts / nullif(at_risk_accounts, 0) AS return_rate,
+    (SELECT max(timestamp) FROM transaction_history) >= snapshot_date + 90 AS window_complete
+FROM (
+    SELECT DISTINCT (date_trunc('month', timestamp) + INTERVAL 1 MONTH)::DATE AS snapshot_date
+    FROM transaction_history WHERE timestamp IS NOT NULL)
+LEFT JOIN at_risk USING (snapshot_date) GROUP BY snapshot_date
+"""

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tellsign.insiders import access, baselines, detection, drills, reports
+from tellsign.insiders.change_points import upward_shifts
+from tellsign.insiders.sequences import exfiltration_patterns
 from tellsign.rules import Limits
 from tellsign.sources.parquet import read_table, read_tables, write_table
 from tellsign.sources.scratch import output_path
@@ -127,3 +129,15 @@ def insider_drill_coverage(
 def approx_traffic_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate size percentiles per system and action."""
     return reports.size_percentiles(read_table(spark, data_dir, "access_logs"))
+
+
+def transfer_change_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When and for how long an employee's transfers grew, even if that became their median."""
+    return upward_shifts(read_table(spark, data_dir, "access_logs"))
+
+
+def exfiltration_sequences(
+    spark: SparkSession, data_dir: str, limits: Limits = Limits()
+) -> DataFrame:
+    """The ordered steps that recur in massive sessions, and how many other sessions show them."""
+    return exfiltration_patterns(read_table(spark, data_dir, "access_logs"), limits.insiders)

@@ -169,3 +169,53 @@ SELECT employee_id, scenario, department, risk_tier, n - added AS real_transfers
 FROM {sql.baselines("played", "employee_id, scenario")}
 JOIN hr_roster USING (employee_id) JOIN thefts USING (scenario)
 """
+
+TRANSFER_CHANGE_POINTS = f"""
+WITH RECURSIVE numbered AS (
+    SELECT employee_id, timestamp, bytes_transferred AS size,
+        exp(avg(ln(bytes_transferred)) OVER (PARTITION BY employee_id)) AS usual_bytes,
+        row_number() OVER (PARTITION BY employee_id ORDER BY timestamp, bytes_transferred) AS n
+    FROM {sql.transfers()} WHERE timestamp IS NOT NULL AND bytes_transferred > 0),
+scores(employee_id, n, score, run) AS (
+    SELECT DISTINCT employee_id, 0::BIGINT, 0e0, 0::BIGINT FROM numbered
+    UNION ALL
+    SELECT t.employee_id, t.n, greatest(0, score + ln(size / usual_bytes) - 0.5),
+        CASE WHEN score > 0 THEN run ELSE t.n END
+    FROM scores JOIN numbered t ON t.employee_id = scores.employee_id AND t.n = scores.n + 1)
+SELECT employee_id, min(timestamp) AS started, min(timestamp) FILTER (score > 5) AS alarm_at,
+    max(timestamp) AS peak_at, usual_bytes, max(score) AS peak_score,
+    count(*) AS shifted_transfers, sum(size)::BIGINT AS shifted_bytes
+FROM (
+    FROM scores JOIN numbered USING (employee_id, n) WHERE score > 0
+    QUALIFY n <= first(n) OVER (PARTITION BY employee_id, run ORDER BY score DESC, n))
+GROUP BY employee_id, usual_bytes, run HAVING peak_score > 5
+"""
+
+
+def _one_step_longer(patterns: str) -> str:
+    return f"""
+    SELECT session, massive, list_append(pattern, step) AS pattern, min(timestamp) AS reached
+    FROM {patterns} JOIN steps USING (session, massive) WHERE timestamp > reached GROUP BY ALL"""
+
+
+EXFILTRATION_SEQUENCES = f"""
+WITH timed AS (FROM access_logs WHERE employee_id IS NOT NULL AND timestamp IS NOT NULL),
+accesses AS (
+    SELECT dense_rank() OVER (ORDER BY employee_id, started) AS session, timestamp,
+        system_accessed || ':' || action AS step,
+        coalesce(sum(bytes_transferred) FILTER (action IN ('Download', 'Export'))
+            OVER (PARTITION BY employee_id, started), 0) > 1000000000 AS massive
+    FROM {sql.in_sessions("timed", "employee_id", "30 MINUTE")}),
+steps AS (FROM accesses WHERE step IS NOT NULL),
+ones AS (
+    SELECT session, massive, [step] AS pattern, min(timestamp) AS reached FROM steps GROUP BY ALL),
+twos AS ({_one_step_longer("ones")}),
+threes AS ({_one_step_longer("twos")}),
+fours AS ({_one_step_longer("threes")})
+SELECT pattern[1] AS step_1, pattern[2] AS step_2, pattern[3] AS step_3, pattern[4] AS step_4,
+    count(*) FILTER (massive) AS massive_sessions, count(*) FILTER (NOT massive) AS other_sessions,
+    massive_sessions / count(*) AS massive_share
+FROM (FROM twos UNION ALL FROM threes UNION ALL FROM fours) GROUP BY pattern
+HAVING massive_sessions >= 2
+    AND 50 * massive_sessions >= (SELECT count(DISTINCT session) FROM accesses WHERE massive)
+"""

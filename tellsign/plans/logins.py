@@ -3,7 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tellsign.logins import detection, evaluation, failures, geoip, habits, networks, reports
+from tellsign.logins.expiry import ExpiryTrial, login_horizons
+from tellsign.logins.lookalikes import lookalike_targets
+from tellsign.logins.rhythms import login_rhythms
 from tellsign.logins.sprays import spray_waves
+from tellsign.logins.triage import CaseQueue
 from tellsign.operators.tables import union_all
 from tellsign.rules import Limits
 from tellsign.sources.parquet import read_table, read_tables, write_table
@@ -179,3 +183,39 @@ def login_risk_propagation(
 ) -> DataFrame:
     """Users and addresses, scored by their association with brute-force addresses."""
     return networks.risk_scores(read_table(spark, data_dir, "auth_logs"), limits.logins)
+
+
+def dense_attack_cores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell the tightly knit cores of botnets from the stray failures at their edges."""
+    return networks.attack_cores(read_table(spark, data_dir, "auth_logs"))
+
+
+def periodic_login_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each busy address's beat, and whether it keeps to that as steadily as a script."""
+    return login_rhythms(read_table(spark, data_dir, "auth_logs"))
+
+
+def lookalike_user_targets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ids that only ever failed, at either entrance, and the real accounts one edit away."""
+    return lookalike_targets(union_all(read_tables(spark, data_dir, "auth_logs", "portal_logins")))
+
+
+def takeover_case_queue(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, limits: Limits = Limits()
+) -> DataFrame:
+    """Bundle all detectors' alerts into cases, and publish a ranked queue with its evidence."""
+    queue = CaseQueue(spark, output_path(spark, output_dir, "takeover_cases"))
+    return queue.cases(queue.publish(read_table(spark, data_dir, "auth_logs"), limits.logins))
+
+
+def state_expiry_impact(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, limits: Limits = Limits()
+) -> DataFrame:
+    """The live alerts that would be lost or gained if state expired. Also writes their counts."""
+    logins, arrivals = read_tables(spark, data_dir, "auth_logs", "login_arrivals")
+    horizons = login_horizons(read_table(spark, data_dir, "feed_receipts"))
+    trial = ExpiryTrial(logins, arrivals, horizons, limits.logins)
+    folder = output_path(spark, output_dir, "state_expiry")
+    changes = write_table(trial.changes(), f"{folder}/changes")
+    write_table(trial.report(changes), f"{folder}/report")
+    return changes

@@ -1,6 +1,13 @@
 """The expected results of :mod:`tellsign.plans.logins`, as DuckDB SQL."""
 
 from tellsign.plans import shared_sql as sql
+from tellsign.plans.ingest_sql import FEED_LATENESS_PROFILE
+from tellsign.plans.streams_sql import (
+    STREAM_BREACH_ALERTS,
+    STREAM_BRUTE_FORCE_WINDOWS,
+    STREAM_IMPOSSIBLE_TRAVEL,
+    STREAM_IP_FAILURE_COUNTS,
+)
 
 IP_FAILURE_WATCHLIST = """
 SELECT ip_address,
@@ -212,31 +219,7 @@ scores(step, node_type, node_id, risk_score) AS (
 SELECT node_type, node_id, risk_score FROM scores WHERE step = 10
 """
 
-PASSWORD_SPRAY_WAVES = """
-WITH log AS (FROM auth_logs UNION ALL BY NAME FROM portal_logins),
-tries AS (
-    SELECT timestamp, user_id, ip_address, user_agent, login_status = 'Failed' AS failed FROM log
-    QUALIFY failed AND timestamp IS NOT NULL AND user_id IS NOT NULL AND ip_address IS NOT NULL
-        AND user_agent IS NOT NULL AND count(*) OVER (PARTITION BY ip_address, user_id) = 1
-        AND count(*) FILTER (failed) OVER (PARTITION BY ip_address) <= 15
-        AND count(*) FILTER (failed) OVER (PARTITION BY user_id, timestamp::DATE) <= 15),
-kept AS (FROM tries QUALIFY count(*) OVER (PARTITION BY ip_address, user_agent) >= 2),
-placed AS (
-    SELECT *, max(opening) OVER (PARTITION BY user_agent ORDER BY timestamp) AS started FROM (
-        SELECT *, CASE WHEN timestamp <= lag(timestamp) OVER w + INTERVAL 30 MINUTE THEN NULL
-            ELSE timestamp END AS opening
-        FROM kept WINDOW w AS (PARTITION BY user_agent ORDER BY timestamp))),
-waves AS (
-    SELECT user_agent, started, max(timestamp) AS ended, count(DISTINCT ip_address) AS ip_count,
-        count(*) AS failure_count, count(DISTINCT user_id) AS users_tried
-    FROM placed GROUP BY ALL HAVING ip_count >= 10)
-SELECT *, (
-    SELECT count(DISTINCT log.user_id) FROM log JOIN placed USING (ip_address, user_agent)
-    WHERE login_status = 'Success' AND placed.user_agent = waves.user_agent
-        AND placed.started = waves.started
-        AND log.timestamp BETWEEN waves.started AND ended + INTERVAL 30 MINUTE) AS users_entered
-FROM waves
-"""
+PASSWORD_SPRAY_WAVES = sql.SPRAY_WAVES
 
 CROSS_ENTRANCE_FAILURES = """
 SELECT ip_address, count(row_id) AS main_failures, count(attempt_id) AS portal_failures,
@@ -255,3 +238,128 @@ FROM auth_logs WHERE login_status = 'Success' AND user_id IS NOT NULL AND timest
 WINDOW w AS (PARTITION BY user_id ORDER BY timestamp, row_id)
 QUALIFY timestamp > lag(timestamp) OVER w + INTERVAL 30 DAY
 """
+
+PERIODIC_LOGIN_SOURCES = """
+WITH gaps AS (
+    SELECT ip_address, timestamp, count(*) OVER (PARTITION BY ip_address) AS instant_count,
+        epoch_us(timestamp)
+            - epoch_us(lag(timestamp) OVER (PARTITION BY ip_address ORDER BY timestamp)) AS gap
+    FROM (SELECT DISTINCT ip_address, timestamp FROM auth_logs)
+    WHERE ip_address IS NOT NULL AND timestamp IS NOT NULL QUALIFY instant_count > 15)
+SELECT p.ip_address, p.instant_count, p.gap / 1e6 AS period_seconds, count(*) AS matching_gaps,
+    count(*) / (p.instant_count - 1) AS regularity, regularity > 0.5 AS periodic
+FROM gaps p
+JOIN gaps g ON p.ip_address = g.ip_address AND 10 * g.gap BETWEEN 9 * p.gap AND 11 * p.gap
+GROUP BY p.ip_address, p.instant_count, p.gap, p.timestamp
+QUALIFY row_number() OVER (PARTITION BY p.ip_address ORDER BY count(*) DESC, p.gap) = 1
+"""
+
+LOOKALIKE_USER_TARGETS = """
+WITH log AS (FROM auth_logs UNION ALL BY NAME FROM portal_logins),
+entries AS (SELECT DISTINCT user_id, ip_address FROM log WHERE login_status = 'Success'),
+tries AS (
+    SELECT user_id AS tried_id, ip_address FROM log ANTI JOIN entries USING (user_id)
+    WHERE login_status = 'Failed'),
+pairs AS (
+    SELECT DISTINCT tried_id, user_id
+    FROM (SELECT DISTINCT tried_id, unnest(range(length(tried_id) + 1)) AS n FROM tries),
+        (SELECT DISTINCT user_id FROM entries)
+    WHERE left(tried_id, n) = left(user_id, n) AND (
+        substr(tried_id, n + 2) IN (substr(user_id, n + 2), substr(user_id, n + 1))
+        OR substr(tried_id, n + 1) = substr(user_id, n + 2)))
+SELECT tried_id, pairs.user_id, 1 AS edits,
+    CASE WHEN lower(tried_id) = lower(pairs.user_id) THEN 'case'
+        WHEN trim(tried_id, ' ') = trim(pairs.user_id, ' ') THEN 'spacing'
+        ELSE 'spelling' END AS difference,
+    count(*) AS failure_count, count(DISTINCT tries.ip_address) AS ip_count,
+    count(*) FILTER (entries.user_id IS NULL) AS foreign_failures
+FROM pairs JOIN tries USING (tried_id)
+LEFT JOIN entries ON entries.user_id = pairs.user_id AND entries.ip_address = tries.ip_address
+GROUP BY tried_id, pairs.user_id
+"""
+
+TAKEOVER_CASE_QUEUE = f"""
+WITH signalled AS (
+    SELECT user_id, timestamp, impossible AS travel,
+        (SELECT count(*) > 15 FROM {sql.FAILURES} f
+            WHERE f.ip_address = s.ip_address AND f.timestamp < s.timestamp) AS breach,
+        EXISTS (FROM ({DISTRIBUTED_ATTACK_TARGETS}) t
+            WHERE t.user_id = s.user_id AND attack_date = s.timestamp::DATE) AS targeted,
+        row_id IN (SELECT row_id FROM ({UNFAMILIAR_LOGINS}) WHERE new_country) AS abroad
+    FROM {sql.hops()} s WHERE entry AND timestamp IS NOT NULL),
+alerts AS (FROM signalled WHERE travel OR breach OR targeted OR abroad)
+SELECT *, row_number() OVER (ORDER BY signal_kinds DESC, ended DESC, user_id) AS queue_rank FROM (
+    SELECT user_id, started, max(timestamp) AS ended, count(*) AS login_count,
+        count(*) FILTER (travel) AS travel_count, count(*) FILTER (breach) AS breach_count,
+        count(*) FILTER (targeted) AS targeted_count, count(*) FILTER (abroad) AS country_count,
+        (sign(travel_count) + sign(breach_count) + sign(targeted_count) + sign(country_count))
+            ::INTEGER AS signal_kinds
+    FROM {sql.in_sessions("alerts", "user_id", "24 HOUR")} GROUP BY user_id, started)
+"""
+
+_ALERT_KEYS = {
+    "stream_brute_force_windows": "ip_address, window_start",
+    "stream_impossible_travel": "row_id",
+    "stream_breach_alerts": "user_id, ip_address",
+    "stream_ip_failure_counts": "ip_address",
+}
+
+
+def _alerts(*queries: str) -> str:
+    """The keys of the four live alerts, from a query with a ``permille`` for each."""
+    keyed = " UNION BY NAME ".join(
+        f"SELECT permille, '{name}' AS alert_query, {key} FROM ({query})"
+        for (name, key), query in zip(_ALERT_KEYS.items(), queries)
+    )
+    return f"SELECT permille, alert_query, ip_address, user_id, window_start, row_id FROM ({keyed})"
+
+
+_UNEXPIRED = [
+    f"FROM horizons, ({query})"
+    for query in (
+        STREAM_BRUTE_FORCE_WINDOWS,
+        STREAM_IMPOSSIBLE_TRAVEL,
+        STREAM_BREACH_ALERTS,
+        STREAM_IP_FAILURE_COUNTS,
+    )
+]
+_EXPIRED = [
+    """SELECT permille, ip_address,
+        date_trunc('minute', timestamp) - to_minutes(back) AS window_start
+    FROM failures, range(5) AS steps(back) GROUP BY ALL HAVING count(*) > 15""",
+    f"""FROM {sql.hops("(SELECT * REPLACE (permille || ':' || user_id AS user_id) FROM kept)")}
+    WHERE impossible AND moment - epoch_us(prev_timestamp) <= horizon""",
+    """SELECT s.* FROM kept s ASOF JOIN (
+        SELECT permille, ip_address, moment, max(n) AS n FROM failures GROUP BY ALL) f
+    ON s.permille = f.permille AND s.ip_address = f.ip_address AND s.moment > f.moment
+    WHERE login_status = 'Success' AND user_id IS NOT NULL
+        AND n > 15 AND s.moment - f.moment <= horizon""",
+    "FROM failures WHERE n > 15",
+]
+
+STATE_EXPIRY_IMPACT = f"""
+WITH horizons AS (
+    SELECT permille, horizon_seconds, round(horizon_seconds * 1e6)::BIGINT AS horizon
+    FROM ({FEED_LATENESS_PROFILE}) WHERE feed = 'logins' AND horizon_seconds IS NOT NULL),
+lags AS (
+    SELECT row_id, epoch_us(max(timestamp) OVER earlier) - epoch_us(timestamp) AS lag
+    FROM auth_logs JOIN login_arrivals USING (row_id) WHERE timestamp <= received_at
+    WINDOW earlier AS (
+        ORDER BY epoch_us(received_at) RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)),
+kept AS (
+    SELECT *, epoch_us(timestamp) AS moment FROM auth_logs LEFT JOIN lags USING (row_id), horizons
+    WHERE timestamp IS NOT NULL AND coalesce(lag, 0) <= horizon),
+failures AS (
+    SELECT *, row_number() OVER (PARTITION BY permille, ip_address, episode ORDER BY moment) AS n
+    FROM (
+        SELECT *, count(*) FILTER (afresh) OVER w AS episode FROM (
+            SELECT *, moment - lag(moment) OVER (PARTITION BY permille, ip_address ORDER BY moment)
+                > horizon AS afresh
+            FROM kept WHERE login_status = 'Failed' AND ip_address IS NOT NULL)
+        WINDOW w AS (PARTITION BY permille, ip_address ORDER BY moment))),
+unexpired AS ({_alerts(*_UNEXPIRED)}),
+expired AS ({_alerts(*_EXPIRED)})
+SELECT * EXCLUDE (horizon) FROM horizons JOIN (
+    SELECT *, 'lost' AS change FROM (FROM unexpired EXCEPT FROM expired)
+    UNION ALL SELECT *, 'gained' FROM (FROM expired EXCEPT FROM unexpired)) USING (permille)
+"""

@@ -193,3 +193,39 @@ SUSPICIOUS = f"(SELECT ip_address FROM {FAILURES} GROUP BY ALL HAVING count(*) >
 SCORED_TRANSFERS = f"""(
     SELECT *, 0.6745e0 * (bytes_transferred - centre) / safe_mad AS z
     FROM {transfers()} JOIN {baselines(transfers())} USING (employee_id))"""
+
+
+def in_sessions(rows: str, keys: str, gap: str) -> str:
+    """Rows with ``started``, the start of their run of timestamps at most an interval apart."""
+    return f"""(
+    SELECT *, max(opening) OVER (PARTITION BY {keys} ORDER BY timestamp) AS started FROM (
+        SELECT *, CASE WHEN timestamp <= lag(timestamp) OVER w + INTERVAL {gap} THEN NULL
+            ELSE timestamp END AS opening
+        FROM {rows} WINDOW w AS (PARTITION BY {keys} ORDER BY timestamp)))"""
+
+
+SPRAY_WAVES = """
+WITH log AS (FROM auth_logs UNION ALL BY NAME FROM portal_logins),
+tries AS (
+    SELECT timestamp, user_id, ip_address, user_agent, login_status = 'Failed' AS failed FROM log
+    QUALIFY failed AND timestamp IS NOT NULL AND user_id IS NOT NULL AND ip_address IS NOT NULL
+        AND user_agent IS NOT NULL AND count(*) OVER (PARTITION BY ip_address, user_id) = 1
+        AND count(*) FILTER (failed) OVER (PARTITION BY ip_address) <= 15
+        AND count(*) FILTER (failed) OVER (PARTITION BY user_id, timestamp::DATE) <= 15),
+kept AS (FROM tries QUALIFY count(*) OVER (PARTITION BY ip_address, user_agent) >= 2),
+placed AS (
+    SELECT *, max(opening) OVER (PARTITION BY user_agent ORDER BY timestamp) AS started FROM (
+        SELECT *, CASE WHEN timestamp <= lag(timestamp) OVER w + INTERVAL 30 MINUTE THEN NULL
+            ELSE timestamp END AS opening
+        FROM kept WINDOW w AS (PARTITION BY user_agent ORDER BY timestamp))),
+waves AS (
+    SELECT user_agent, started, max(timestamp) AS ended, count(DISTINCT ip_address) AS ip_count,
+        count(*) AS failure_count, count(DISTINCT user_id) AS users_tried
+    FROM placed GROUP BY ALL HAVING ip_count >= 10)
+SELECT *, (
+    SELECT count(DISTINCT log.user_id) FROM log JOIN placed USING (ip_address, user_agent)
+    WHERE login_status = 'Success' AND placed.user_agent = waves.user_agent
+        AND placed.started = waves.started
+        AND log.timestamp BETWEEN waves.started AND ended + INTERVAL 30 MINUTE) AS users_entered
+FROM waves
+"""

@@ -142,7 +142,41 @@ def layered_leaks() -> list[dict]:
 
 
 # For each job: its table, its brute-force version, and rows built to be hard for it.
+def expected_cores(logins: list[dict]) -> list[tuple]:
+    """Take out a node of the lowest degree again and again."""
+    outcomes, neighbours = defaultdict(set), defaultdict(set)
+    for login in logins:
+        outcomes[login["ip_address"], login["user_id"]].add(login["login_status"])
+    for (address, user), seen in outcomes.items():
+        if None not in (address, user) and "Failed" in seen and "Success" not in seen:
+            neighbours["ip", address].add(("user", user))
+            neighbours["user", user].add(("ip", address))
+    degrees, core, rows = {node: len(own) for node, own in neighbours.items()}, 0, []
+    while neighbours:
+        node = min(neighbours, key=lambda one: len(neighbours[one]))
+        core = max(core, len(neighbours[node]))
+        rows.append((*node, degrees[node], core))
+        for other in neighbours.pop(node):
+            neighbours[other].remove(node)
+    return rows
+
+
+def cores_with_long_chains() -> list[dict]:
+    """A dense botnet with a long tail, a ring and a ladder, all made up."""
+
+    def chain(name: str, length: int) -> list[tuple]:
+        return [(f"{name}{n // 2}", f"{name}{(n + 1) // 2}") for n in range(length)]
+
+    botnet = [(f"bot{one}", f"bot{other}") for one in range(9) for other in range(7)]
+    rungs = [(f"left{n}", f"right{n}") for n in range(100)]
+    ladder = [*chain("left", 199), *[link[::-1] for link in chain("right", 199) + rungs], *rungs]
+    ring = [*chain("ring", 399), ("ring199", "ring0")]
+    links = [*botnet, ("bot0", "tail0"), *chain("tail", 800), *ring, *ladder]
+    return [{"ip_address": ip, "user_id": user, "login_status": "Failed"} for ip, user in links]
+
+
 VERSIONS = {
+    "dense_attack_cores": ("auth_logs", expected_cores, cores_with_long_chains),
     "user_location_clusters": ("auth_logs", expected_places, tricky_places),
     "compromise_spread": ("auth_logs", expected_spread, chain_between_two_seeds),
     "depoisoned_baselines": ("access_logs", expected_depoisoning, layered_leaks),
