@@ -6,9 +6,12 @@ The columns are ``warc_type``, ``record_id``, ``target_uri``, ``warc_date``, ``p
 """
 
 import re
+from collections import deque
 from collections.abc import Iterable, Iterator
+from functools import partial
 from itertools import groupby, islice
 from operator import itemgetter
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,6 +22,9 @@ from tellsign.llm.workers import CHUNK_BYTES, map_bytes, prepare_workers
 from tellsign.operators.joins import Lookups
 from tellsign.sources.scratch import materialize
 
+# The type of the row that stands for the unreadable rest of a file.
+CUT_ARCHIVE = "cut-archive"
+
 # The WARC header field behind each column.
 _FIELDS = {
     "warc_type": "WARC-Type",
@@ -35,12 +41,13 @@ _BLANK_LINE = b"\r\n\r\n"
 # only at the last byte of the blank line before a record.
 _TRAILER, _BORDER = b"\r\n\r", b"\nWARC/1."
 _RECORDS_AT_ONCE = 1000
-_LARGEST_LONG = 2**63 - 1
+_MAX_LENGTH_DIGITS = 18
 _STATUS = re.compile(rb"HTTP/\S+ +(\d{3})")
 _HEAD_END = re.compile(rb"\n\r?\n")
 _HEADER = re.compile(r"\n([^:\n]*):[ \t]*([^\n]*[^ \t\r\n])?")
 _FOLD = re.compile(r"\r?\n[ \t]+")
 _OWNERS = pa.schema({"place": pa.int64(), "owner": pa.int64()})
+_OUTLINE = pa.struct(dict.fromkeys(("size", "text", "end"), pa.int64()) | {"closed": pa.bool_()})
 _PARSED = pa.schema(
     dict.fromkeys(_FIELDS, pa.string())
     | {
@@ -52,24 +59,54 @@ _PARSED = pa.schema(
 )
 
 
-def read_warc(spark: SparkSession, path: str) -> DataFrame:
+class _Outline(NamedTuple):
+    """What it takes to match a fragment up with its neighbours.
+
+    Attributes:
+        text: Its size without the line ends at its end.
+        end: Where it says that its record ends, if it does.
+        closed: Whether it ends in a blank line.
+    """
+
+    size: int
+    text: int
+    end: int | None
+    closed: bool
+
+
+def read_warc(
+    spark: SparkSession, path: str, *, max_nested_bytes: int = 256 << 20, salvage: bool = True
+) -> DataFrame:
     """The records of plain or gzipped archives. Files are streamed, never held whole.
 
     Spark cuts the files wherever a record seems to start, and cuts that fall inside a record's
-    declared length are mended. A record that still falls short of it is kept as ``truncated``.
-    Fields that are missing or unreadable are null. Unlike gzipped files, others may be divided
-    between tasks, so their fragments are stored once in the scratch folder to be matched up.
+    declared length are mended. A length counts only if the record really ends there. Otherwise the
+    record is kept as ``truncated``, with all that it has, and the next one starts after the next
+    blank line. Fields that are missing or unreadable are null. Unlike gzipped files, others may be
+    divided between tasks, so their fragments are stored in the scratch folder to be matched up.
+
+    Args:
+        max_nested_bytes: Bounds how far a task reads ahead to test a length. Only a record that
+            holds other records needs that, and a longer one counts as having a wrong length.
+        salvage: If a gzipped file breaks off or cannot be read on, keep its whole records so far.
+            A ``CUT_ARCHIVE`` row with the file's URI follows them. Otherwise the job fails.
     """
     prepare_workers()
-    text = spark.read.text(path, lineSep=_BORDER.decode())
-    file, value = F.xxhash64("_metadata.file_path").alias("file"), F.col("value").cast("binary")
-    gzipped = F.col("_metadata.file_name").endswith(".gz")
-    records = _parsed(text.where(gzipped).select(file, value))
-    if not all(name.endswith(".gz") for name in text.inputFiles()):
+
+    def fragments_of(*, gzipped: bool) -> DataFrame:
+        reader = spark.read.option("ignoreCorruptFiles", gzipped and salvage)
+        text = reader.text(path, lineSep=_BORDER.decode())
+        return text.where(F.col("_metadata.file_name").endswith(".gz") == gzipped)
+
+    file, value = F.col("_metadata.file_path"), F.col("value").cast("binary")
+    streamed = fragments_of(gzipped=True).select(file, value)
+    records = _parsed(streamed, max_nested_bytes, whole_files=True)
+    if not all(name.endswith(".gz") for name in streamed.inputFiles()):
         split = F.col("_metadata.file_block_start").alias("split")
         place = F.monotonically_increasing_id().alias("place")
-        fragments = materialize(text.where(~gzipped).select(file, split, place, value))
-        records = records.union(_parsed_across_splits(fragments))
+        plain = fragments_of(gzipped=False)
+        plain = plain.select(F.xxhash64(file).alias("file"), split, place, value)
+        records = records.union(_parsed_across_splits(materialize(plain), max_nested_bytes))
     # Version 1.0 put angle brackets around URIs.
     uris = {name: F.btrim(name, F.lit("<>")) for name in ("target_uri", "refers_to_uri")}
     return records.withColumns(uris | {"warc_date": F.col("warc_date").try_cast("timestamp")})
@@ -119,60 +156,78 @@ def _http_parts(block: bytes) -> tuple[int | None, list[tuple[str, str]], bytes]
     return int(status[1]), _header_lines(block[:cut]), block[cut:]
 
 
-def _parsed_across_splits(fragments: DataFrame) -> DataFrame:
+def _parsed_across_splits(fragments: DataFrame, reach: int) -> DataFrame:
     """Follow each file's lengths to its true borders. Only cut records are brought together."""
-    outline = fragments.select(
-        "file",
-        "split",
-        "place",
-        F.octet_length("value").alias("size"),
-        map_bytes(_declared_ends, F.col("value"), "long").alias("end"),
-        F.endswith("value", F.lit(_TRAILER)).alias("has_trailer"),
+    outline = map_bytes(_outlines, F.col("value"), "size long, text long, end long, closed boolean")
+    outlines = fragments.select("file", "split", "place", outline.alias("outline"))
+    in_order = outlines.repartition("file").sortWithinPartitions("file", "split", "place")
+    owners = materialize(
+        in_order.select("file", "place", "outline.*").mapInArrow(
+            partial(_find_owners, reach), from_arrow_schema(_OWNERS)
+        )
     )
-    in_order = outline.repartition("file").sortWithinPartitions("file", "split", "place")
-    owners = materialize(in_order.mapInArrow(_find_owners, from_arrow_schema(_OWNERS)))
     by_place = Lookups(fragments, ["place"])
     whole = by_place.join(owners, "left_anti").select("place", "value")
     cut = by_place.join(owners, "inner").repartition("owner")
     mended = cut.sortWithinPartitions("owner", "split", "place").select("owner", "value")
-    return _parsed(whole).union(_parsed(mended))
-
-
-def _declared_ends(fragments: pa.Array) -> pa.Array:
-    return pa.array([_layout(fragment)[2] for fragment in fragments.to_pylist()], pa.int64())
+    return _parsed(whole, reach).union(_parsed(mended, reach))
 
 
-def _find_owners(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    outline = (row for batch in batches for row in zip(*batch.to_pydict().values()))
-    owners = _owners(outline)
-    while rows := list(islice(owners, _RECORDS_AT_ONCE)):
-        yield pa.record_batch(list(zip(*rows)), _OWNERS)
+def _outlines(fragments: pa.Array) -> pa.Array:
+    return pa.array([_outline(data, _layout(data)[2]) for data in fragments.to_pylist()], _OUTLINE)
 
 
-def _owners(outline: Iterable[tuple]) -> Iterator[tuple[int, int]]:
+def _find_owners(reach: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The place of each fragment of a cut record, with that of the record's first fragment."""
-    for _, rows in groupby(outline, itemgetter(0)):
-        for *_, first, size, end, has_trailer in rows:
-            if _is_open(size, end, has_trailer):
-                yield first, first
-            while _is_open(size, end, has_trailer) and (row := next(rows, None)):
-                *_, place, more, _, has_trailer = row
-                size += len(_BORDER) + more
-                yield place, first
-
-
-def _parsed(fragments: DataFrame) -> DataFrame:
+    rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+    owners = (
+        (place, places[0])
+        for _, of_file in groupby(rows, itemgetter(0))
+        for places, _ in _matched(((row[1], _Outline(*row[2:])) for row in of_file), reach)
+        if len(places) > 1
+        for place in places
+    )
+    while some := list(islice(owners, _RECORDS_AT_ONCE)):
+        yield pa.record_batch(list(zip(*some)), _OWNERS)
+
+
+def _matched(
+    fragments: Iterator[tuple[object, _Outline]], reach: int
+) -> Iterator[tuple[list, bool]]:
+    """The fragments of each record of one file, and whether its declared length has held."""
+    put_back = deque()
+
+    def take() -> tuple[object, _Outline] | None:
+        return put_back.popleft() if put_back else next(fragments, None)
+
+    while last := take():
+        parts, size, end = [last], last[1].size, last[1].end
+        while end is not None and size < end <= reach and (more := take()):
+            parts.append(last := more)
+            size += len(_BORDER) + last[1].size
+        if not (holds := end is not None and size - last[1].size + last[1].text <= end <= size):
+            put_back.extendleft(reversed(parts[1:]))
+            parts, size = parts[:1], parts[0][1].size
+            while not parts[-1][1].closed and size < reach and (more := take()):
+                parts.append(more)
+                size += len(_BORDER) + more[1].size
+        yield [part for part, _ in parts], holds
+
+
+def _parsed(fragments: DataFrame, reach: int, *, whole_files: bool = False) -> DataFrame:
     """The records in rows of a key and a fragment. Only neighbours of one key are joined."""
-    return fragments.mapInArrow(_parse, from_arrow_schema(_PARSED))
+    return fragments.mapInArrow(partial(_parse, reach, whole_files), from_arrow_schema(_PARSED))
 
 
-def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _parse(
+    reach: int, whole_files: bool, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     columns = ([one.to_numpy(zero_copy_only=False) for one in batch.columns] for batch in batches)
     fragments = (pair for keys, values in columns for pair in zip(keys.tolist(), values))
     wanted = [field.lower() for field in _FIELDS.values()]
     rows, size = [], 0
-    for fields, block, short in _records(fragments):
-        truncated = short or "warc-truncated" in fields
+    for fields, block, sound in _records(fragments, reach, whole_files):
+        truncated = not sound or "warc-truncated" in fields
         rows.append((*map(fields.get, wanted), *_http_parts(block), truncated))
         size += len(block)
         if size >= CHUNK_BYTES or len(rows) >= _RECORDS_AT_ONCE:
@@ -182,19 +237,22 @@ def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch(list(zip(*rows)), _PARSED)
 
 
-def _records(fragments: Iterable[tuple[int, bytes]]) -> Iterator[tuple[dict, bytes, bool]]:
-    """Each record's fields and block, and whether the block falls short of its declared length."""
-    for _, run in groupby(fragments, itemgetter(0)):
-        for _, data in run:
-            fields, start, end = _layout(data)
-            pieces, size = [data], len(data)
-            while _is_open(size, end, pieces[-1].endswith(_TRAILER)) and (row := next(run, None)):
-                pieces.append(row[1])
-                size += len(_BORDER) + len(row[1])
-            if len(pieces) > 1:
-                fields, start, end = _layout(data := _BORDER.join(pieces))
-            block = data.removesuffix(_TRAILER)[start:] if end is None else data[start:end]
-            yield fields, block, end is None or size < end
+def _records(
+    fragments: Iterable[tuple[object, bytes]], reach: int, whole_files: bool
+) -> Iterator[tuple[dict, bytes, bool]]:
+    """Each record's fields and block, and whether the block is as long as declared."""
+    for key, run in groupby(fragments, itemgetter(0)):
+        laid_out = ((data, *_layout(data)) for _, data in run)
+        for parts, holds in _matched(((one, _outline(one[0], one[-1])) for one in laid_out), reach):
+            data, fields, start, end = parts[0]
+            if len(parts) > 1:
+                fields, start, end = _layout(data := _BORDER.join(part[0] for part in parts))
+            if not holds:
+                end = len(data.removesuffix(_TRAILER if data.endswith(_TRAILER) else _BLANK_LINE))
+            yield fields, data[start:end], holds
+        # Another record was about to start, as its border has taken the blank line's last byte.
+        if whole_files and data.endswith(_TRAILER):
+            yield {"warc-type": CUT_ARCHIVE, "warc-target-uri": key}, b"", False
 
 
 def _layout(data: bytes) -> tuple[dict, int, int | None]:
@@ -203,11 +261,10 @@ def _layout(data: bytes) -> tuple[dict, int, int | None]:
     opening = data[:cut] if cut >= 0 else data.removesuffix(_TRAILER)
     fields = {name.lower(): value for name, value in _header_lines(opening)}
     start, declared = len(opening) + len(_BLANK_LINE), fields.get("content-length", "")
-    if not declared.isdecimal():
+    if not declared.isdecimal() or len(declared) > _MAX_LENGTH_DIGITS:
         return fields, start, None
-    return fields, start, min(start + length, _LARGEST_LONG) if (length := int(declared)) else 0
+    return fields, start, start + length if (length := int(declared)) else len(opening)
 
 
-def _is_open(size: int, end: int | None, has_trailer: bool) -> bool:
-    """Whether a record goes on: up to its declared end, or without one up to a blank line."""
-    return not has_trailer if end is None else size < end
+def _outline(data: bytes, end: int | None) -> _Outline:
+    return _Outline(len(data), len(data.rstrip(b"\r\n")), end, data.endswith(_TRAILER))

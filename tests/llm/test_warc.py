@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tellsign.llm.revisits import resolve_revisits
 from tellsign.llm.urls import canonical_url
-from tellsign.llm.warc import read_warc, write_warc
+from tellsign.llm.warc import CUT_ARCHIVE, read_warc, write_warc
 from tests.llm.corpora import VERY_LONG, with_clashing_columns
 from tests.support import assert_rows, frame, rows_of
 
@@ -105,6 +105,34 @@ def test_an_archive_of_gzip_members_that_is_cut_off(spark, tmp_path):
     assert_rows(found, [(URL, vary, b"hello", False), (URL, vary, b"he", True)])
 
 
+def numbered_records(count: int, lengths: dict[int, int]) -> list[bytes]:
+    """Records whose blocks have 20 bytes, some with a length that is wrong on purpose."""
+    layout = b"WARC/1.1\r\nWARC-Record-ID: %d\r\nContent-Length: %d\r\n\r\n%020d\r\n\r\n"
+    return [layout % (n, lengths.get(n, 20), n) for n in range(count)]
+
+
+def test_a_wrong_length_marks_one_record_and_costs_no_other(spark, tmp_path):
+    wrong = {3: 0, 5: 19, 10: 10**7, 11: 500, 12: 25, 300: 10**30, 400: 10**12, 999: 99}
+    archive = b"".join(numbered_records(1000, wrong))
+    (tmp_path / "plain.warc").write_bytes(archive)
+    (tmp_path / "packed.warc.gz").write_bytes(gzip.compress(archive))
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", 20_000)
+    found = read_warc(session, str(tmp_path)).select("record_id", "payload", "truncated")
+    assert_rows(found, [(str(n), b"%020d" % n, n in wrong) for n in range(1000)] * 2)
+
+
+def test_a_gzipped_file_that_breaks_off_gives_its_whole_records_and_a_notice(spark, tmp_path):
+    members = [gzip.compress(one, compresslevel=0) for one in numbered_records(1000, {})]
+    (tmp_path / "cut.warc.gz").write_bytes(b"".join(members)[:-60])
+    *records, notice = read_warc(spark, str(tmp_path)).collect()
+    assert [int(one.payload) for one in records if not one.truncated] == list(range(999))
+    assert (notice.warc_type, notice.truncated) == (CUT_ARCHIVE, True)
+    assert notice.target_uri.endswith("cut.warc.gz")
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        read_warc(spark, str(tmp_path), salvage=False).collect()
+
+
 def test_validators_decide_whether_the_latest_response_is_confirmed(spark):
     records = [
         response("old", 1, 'ETag: "1"'),
