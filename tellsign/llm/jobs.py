@@ -9,14 +9,16 @@ from pyspark.sql import functions as F
 from tellsign.llm.boosting import Forest
 from tellsign.llm.bpe import load_vocabulary, round_trip, token_count
 from tellsign.llm.exact_dedup import mark_exact_duplicates
+from tellsign.llm.fingerprints import fingerprint, likeness
 from tellsign.llm.identifiers import KINDS
 from tellsign.llm.language import identify_language, train_language_model
 from tellsign.llm.mixing import plan_mix
 from tellsign.llm.periodic_runs import find_runs, longest_run
 from tellsign.llm.pii import sanitise
 from tellsign.llm.quality import score_quality, train_quality_model
-from tellsign.llm.rows import fold_of
+from tellsign.llm.rows import fold_of, text_of
 from tellsign.llm.search import rank_documents
+from tellsign.llm.sharding import ShardedCorpus, reshard
 from tellsign.llm.simhash import group_near_duplicates
 from tellsign.llm.toxicity import score_toxicity, train_toxicity_model
 from tellsign.operators.ordered import sort_with_totals
@@ -125,6 +127,44 @@ def verified_tokens(docs: DataFrame, ranks_file: str | None = None) -> DataFrame
     )
 
 
+def edit_likeness(versions: DataFrame) -> DataFrame:
+    """The fingerprints of each row's ``text`` and ``edited`` text, and how alike those are.
+
+    ``near_next`` is the likeness to the row's ``next_text``, which shows what an unrelated text
+    gets. Null counts as empty, texts are read whole, and every row comes back, whatever its id.
+    """
+    prints = versions.select(
+        "doc_id",
+        F.length(text_of("text")).cast("long").alias("n_chars"),
+        F.sha2(text_of("edited"), 256).alias("edited_sha256"),
+        *[fingerprint(name).alias(f"of_{name}") for name in ("text", "edited", "next_text")],
+    )
+    return prints.select(
+        "doc_id",
+        "n_chars",
+        "edited_sha256",
+        F.array_join(F.col("of_text").cast("array<string>"), ",").alias("fingerprint"),
+        F.array_join(F.col("of_edited").cast("array<string>"), ",").alias("edited_fingerprint"),
+        likeness("of_text", "of_edited").alias("near_edited"),
+        likeness("of_text", "of_next_text").alias("near_next"),
+    )
+
+
+def evened_shards(corpus: ShardedCorpus, folder: str, shards: int) -> DataFrame:
+    """Reshard a corpus to nearly equal bytes, and give each row's place as it reads back."""
+    # A cost between shards gives each its own nodes, so that the flow chooses every transfer.
+    new = reshard(corpus, folder, corpus.even_capacities(shards), move_cost=lambda one, other: 1)
+    return new.rows().select(
+        "doc_id",
+        "size",
+        F.crc32(text_of("text").cast("binary")).alias("text_crc32"),
+        F.lit("bytes").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
 def run_digests(docs: DataFrame) -> DataFrame:
     """Each row's id, its number of periodic runs, the longest, and digests of the rest.
 

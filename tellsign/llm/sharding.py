@@ -13,6 +13,7 @@ columns so named. An empty table gives a corpus without files.
 """
 
 import math
+import re
 from collections import Counter, defaultdict
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
@@ -36,8 +37,8 @@ MAX_FILES = 1_000_000
 _ROW_OVERHEAD = 8
 # With fewer files, moving a small part of a shard would mean rewriting most of it.
 _MIN_FILES_PER_SHARD = 16
-# A group that lies on a block's edge is divided if it exceeds this share of the smallest capacity.
-_LARGEST_UNDIVIDED_SHARE = 0.05
+# The files of a large group lie in a folder named after their shard and then that group.
+_OWN_FOLDER = re.compile(r"/shard=\d+_(-?\d+)/[^/]+$")
 _MANIFEST = "uri string, shard int, rows long, size long"
 
 
@@ -49,6 +50,11 @@ class ShardFile(NamedTuple):
     rows: int
     size: int
 
+    @property
+    def group(self) -> str | None:
+        """The large group that the file holds a part of, if it is not an ordinary file."""
+        return found[1] if (found := _OWN_FOLDER.search(self.uri)) else None
+
 
 @dataclass(frozen=True)
 class ShardedCorpus:
@@ -97,10 +103,11 @@ def write_shards(
 ) -> ShardedCorpus:
     """Deal documents into shards in a new folder, by a hash of their text.
 
-    A group larger than a file or half a shard is dealt by id instead, and as many rows that also
-    share their id by input partition. With distinct ids, every run fills the same slots. Hashing
-    evens shards out only roughly; :func:`reshard` to :meth:`ShardedCorpus.even_capacities` does
-    the rest.
+    A group larger than a file or half a shard gets files of its own in its shard. It is dealt over
+    them by id, and as many rows that also share their id by input partition. Only a group that is
+    larger than a whole shard is dealt over all shards. With distinct ids, every run fills the same
+    slots. Hashing evens shards out only roughly; :func:`reshard` to
+    :meth:`ShardedCorpus.even_capacities` does the rest.
     """
     if not 1 <= shards <= MAX_FILES // _MIN_FILES_PER_SHARD:
         raise ValueError(f"cannot write {shards} shards")
@@ -111,21 +118,28 @@ def write_shards(
     shard_bytes = (sizes.agg(F.sum("size")).first()[0] or 0) / shards
     per_shard = max(math.ceil(shard_bytes / file_bytes), _MIN_FILES_PER_SHARD)
     files = shards * min(per_shard, MAX_FILES // shards)
+    usual_file = shard_bytes * shards / files
     # No more groups or members than there are files can exceed a file's share.
-    limit = max(min(file_bytes, shard_bytes / 2), shard_bytes * shards / files)
+    limit = max(min(file_bytes, shard_bytes / 2), usual_file)
     large_groups = F.broadcast(_larger_than(limit, sizes, "group"))
     large_members = F.broadcast(_larger_than(limit, sizes.join(large_groups, "group"), "member"))
+    group_bytes = F.col("group_bytes")
     key = F.xxhash64(
         "group",
-        F.when(F.col("large_group"), F.col("id")),
-        F.when(F.col("large_member"), F.spark_partition_id()),
+        F.when(group_bytes.isNotNull(), F.col("id")),
+        F.when(F.col("member_bytes").isNotNull(), F.spark_partition_id()),
     )
+    stays_together = group_bytes <= shard_bytes
+    own_file = F.pmod("group", files) + F.pmod(key, F.ceil(group_bytes / max(usual_file, 1)))
+    file = F.pmod(F.when(stays_together, own_file).otherwise(key), files).cast("int")
+    home = F.concat_ws("_", F.pmod("group", shards), "group")
+    ordinary_shard = (F.col("file") % shards).cast("string")
     dealt = (
         rows.join(large_groups, "group", "left")
         .join(large_members, "member", "left")
-        .withColumn("file", F.pmod(key, F.lit(files)).cast("int"))
+        .withColumn("file", file)
         .repartitionById(files, "file")
-        .withColumn("shard", F.col("file") % shards)
+        .withColumn("shard", F.when(stays_together, home).otherwise(ordinary_shard))
         .sortWithinPartitions("shard", "group", "member")
     )
     return _publish(unwrap(dealt, "size", "shard"), [], folder)
@@ -138,23 +152,30 @@ def reshard(
     *,
     move_cost: MoveCost | None = None,
     site_of: Callable[[int], int] = lambda shard: shard,
+    undivided_share: float = 0.05,
     text_col: str = "text",
 ) -> ShardedCorpus:
     """Fit a corpus into shards of the given bytes, writing what changes to a new folder.
 
     A shard that is not named is emptied. A row or small group goes where its middle byte goes, so
     each edge of a block can miss its place by half of one. Costs and sites are those of
-    :func:`~tellsign.llm.transfers.plan_transfers`.
+    :func:`~tellsign.llm.transfers.plan_transfers`. Groups with files of their own are the last to
+    leave a shard, and so stay whole in it if they fit.
+
+    Args:
+        undivided_share: A group on the edge of a block counts as small up to this share of the
+            smallest capacity. A larger one is divided there, which keeps the shards even.
     """
     routes = _routes(corpus.files, plan_transfers(corpus.sizes(), capacities, move_cost, site_of))
-    lines = [(uri, index, *route) for index, (uri, route) in enumerate(routes.items())]
-    layout = "uri string, file int, ends array<long>, targets array<int>"
+    lines = [(file.uri, file.group, n, *route) for n, (file, route) in enumerate(routes.items())]
+    layout = "uri string, own_group string, file int, ends array<long>, targets array<int>"
     rows = _scan(corpus, lines, layout, group=_group(text_col), size=F.col("size"))
-    undivided = min(filter(None, capacities.values()), default=0) * _LARGEST_UNDIVIDED_SHARE
+    undivided = min(filter(None, capacities.values()), default=0) * undivided_share
     placed = _with_middles(rows.repartitionById(max(len(routes), 1), "file"), undivided)
     block = F.size(F.filter("ends", lambda end: end <= F.col("middle")))
-    moved = unwrap(placed.withColumn("shard", F.get("targets", block)), "shard")
-    return _publish(moved, [file for file in corpus.files if file.uri not in routes], folder)
+    target = F.concat_ws("_", F.get("targets", block), "own_group")
+    moved = unwrap(placed.withColumn("shard", target), "shard")
+    return _publish(moved, [file for file in corpus.files if file not in routes], folder)
 
 
 def _group(text_col: str) -> Column:
@@ -162,29 +183,33 @@ def _group(text_col: str) -> Column:
 
 
 def _larger_than(limit: float, sizes: DataFrame, key: str) -> DataFrame:
-    """The keys whose rows have more bytes than the limit, each marked ``large_<key>``."""
-    totals = sizes.groupBy(key).agg((F.sum("size") > limit).alias(f"large_{key}"))
-    return totals.where(f"large_{key}")
+    """The keys whose rows have more bytes than the limit, with those as ``<key>_bytes``."""
+    totals = sizes.groupBy(key).agg(F.sum("size").alias(f"{key}_bytes"))
+    return totals.where(F.col(f"{key}_bytes") > limit)
 
 
 def _routes(
     files: Sequence[ShardFile], transfers: Sequence[Transfer]
-) -> dict[str, tuple[Sequence[int], Sequence[int]]]:
+) -> dict[ShardFile, tuple[Sequence[int], Sequence[int]]]:
     """For each file that must be rewritten, where its blocks end and which shards they go to.
 
-    What stays comes first in a shard, and its files go from large to small. So blocks are cut from
-    the files with the smallest groups, which place an edge most exactly.
+    What stays comes first in a shard. Its large groups lead, and then its other files go from large
+    to small. So blocks are cut from the files with the smallest groups, which place an edge best.
     """
+    group_bytes = Counter()
+    for file in files:
+        group_bytes[file.group] += file.size if file.group else 0
+    in_order = sorted(files, key=lambda f: (-group_bytes[f.group], f.group or "", -f.size, f.uri))
     outgoing, passed, routes = defaultdict(list), Counter(), {}
     for transfer in sorted(transfers, key=lambda one: one.source != one.target):
         outgoing[transfer.source].append(transfer)
-    for file in sorted(files, key=lambda one: (-one.size, one.uri)):
+    for file in in_order:
         own = outgoing[file.shard]
         ends = [end - passed[file.shard] for end in accumulate(one.size for one in own)]
         blocks = zip(ends, own)
         inside = [(end, one.target) for end, one in blocks if 0 < end < file.size + one.size]
         if any(target != file.shard for _, target in inside):
-            routes[file.uri] = tuple(zip(*inside))
+            routes[file] = tuple(zip(*inside))
         passed[file.shard] += file.size
     return routes
 
@@ -222,7 +247,8 @@ def _publish(rows: DataFrame, untouched: Sequence[ShardFile], folder: str) -> Sh
     rows.write.partitionBy("shard").parquet(f"{folder}/data", compression="zstd")
     stored = spark.read.schema(rows.schema).parquet(f"{folder}/data")
     uri = stored.metadataColumn("_metadata")["file_path"].alias("uri")
-    written = stored.select(uri, "shard", "size").groupBy("uri", "shard")
+    shard = F.substring_index("shard", "_", 1).cast("int").alias("shard")
+    written = stored.select(uri, shard, "size").groupBy("uri", "shard")
     counted = sorted(written.agg(F.count("*"), F.sum("size")).collect())
     lines = [(place, *file) for place, file in enumerate([*untouched, *counted])]
     stored.drop("shard").limit(0).write.parquet(f"{folder}/columns")

@@ -1,8 +1,9 @@
 """The multiset hash: its definition, and what follows from its being a sum."""
 
 import struct
-from hashlib import shake_128
+from hashlib import sha256, shake_128
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from tellsign.llm.fingerprints import (
@@ -13,6 +14,7 @@ from tellsign.llm.fingerprints import (
     sum_fingerprints,
     with_fingerprints,
 )
+from tellsign.llm.jobs import edit_likeness
 from tests.llm.corpora import ODD_ROWS, documents, prose, with_clashing_columns
 from tests.support import assert_rows, frame, rows_of
 
@@ -39,6 +41,23 @@ def test_odd_rows_get_the_sum_of_their_paragraphs(spark):
     assert_rows(prints.select("doc_id", "fingerprint"), expected)
 
 
+def test_the_job_compares_versions_as_plain_cosines_do(spark):
+    def cosine(one: list[int], other: list[int]) -> float:
+        lengths = np.linalg.norm(one) * np.linalg.norm(other)
+        return float(one == other or (lengths and max(np.dot(one, other) / lengths, 0)))
+
+    rows = [(n, text, text and text[: -len(text) // 4], "one") for n, text, *_ in ODD_ROWS]
+    expected = []
+    for doc_id, text, edited, following in rows:
+        own, changed, other = map(plain_fingerprint, (text, edited, following))
+        digest = sha256((edited or "").encode()).hexdigest()
+        listed = [",".join(map(str, lanes)) for lanes in (own, changed)]
+        nearness = cosine(own, changed), cosine(own, other)
+        expected.append((doc_id, len(text or ""), digest, *listed, *nearness))
+    versions = frame(spark, "doc_id long, text string, edited string, next_text string", rows)
+    assert_rows(edit_likeness(with_clashing_columns(versions)), expected)
+
+
 def test_order_and_blank_lines_do_not_count_but_repeats_do(spark):
     pairs = [("a\nb\nc", "c\r\n\na\nb\n"), (None, ""), ("", "a"), ("a\nb", "a\nb\nb")]
     same, both_empty, one_empty, repeated = likenesses(spark, pairs)

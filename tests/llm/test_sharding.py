@@ -1,6 +1,7 @@
 """The flow behind resharding, and what it does to the files."""
 
 import random
+import zlib
 from collections import Counter, defaultdict
 from itertools import permutations
 from pathlib import Path
@@ -10,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tellsign.llm.flow import min_cost_flow
+from tellsign.llm.jobs import evened_shards
 from tellsign.llm.sharding import open_shards, reshard, write_shards
 from tellsign.llm.transfers import Transfer, plan_transfers
 from tests.llm.corpora import CLASHING, ODD_ROWS, documents, prose, with_clashing_columns
@@ -110,6 +112,23 @@ def test_a_hot_group_is_divided_and_a_shard_can_be_retired(spark, tmp_path):
     assert new.sizes().keys() == {0, 2} and abs(new.sizes()[0] / total - 0.25) < 0.01
 
 
+def test_a_group_larger_than_a_file_stays_in_one_shard_through_the_job(spark, tmp_path):
+    rows = [(n, prose(n if n % 12 else 0, 30)) for n in range(1200)] + [(None, None)]
+    old = write_shards(documents(spark, rows), str(tmp_path / "old"), 3, file_bytes=5000)
+    assert sum(bool(file.group) for file in old.files) > 2
+    placed = rows_of(evened_shards(old, str(tmp_path / "new"), 4))
+    encoded = [(doc_id, (text or "").encode()) for doc_id, text in rows]
+    assert Counter(row[:3] for row in placed) == Counter(
+        (doc_id, len(data) + 8, zlib.crc32(data)) for doc_id, data in encoded
+    )
+    sizes, homes = Counter(), defaultdict(set)
+    for _, size, checksum, _, shard, *_ in placed:
+        sizes[shard] += size
+        homes[checksum].add(shard)
+    assert {len(shards) for shards in homes.values()} == {1}
+    assert len(sizes) == 4 and max(sizes.values()) < 1.02 * min(sizes.values())
+
+
 def test_a_rerun_on_rows_in_another_order_fills_the_same_slots(spark, tmp_path):
     def places(docs, name: str) -> list[tuple]:
         old = write_shards(docs, str(tmp_path / name / "old"), 2)
