@@ -23,7 +23,7 @@ from tellsign.llm.identifiers import find_identifiers
 from tellsign.llm.rows import text_of, unwrap, wrap
 from tellsign.llm.spans import find_matches, let, rewrite
 from tellsign.operators.joins import lookup
-from tellsign.operators.tables import flag_subset, record
+from tellsign.operators.tables import flag_subset, record, union_all
 from tellsign.sources.scratch import materialize
 
 GENERALISED = "generalised"
@@ -67,13 +67,8 @@ def sanitise(
     back, equal texts get equal results, and no rows give no rows.
     """
     holders = _holders(docs, text_col)
-    entities = _representatives(_entities(holders))
-    total = docs.count()
-    pairs = materialize(
-        _pairs(docs, text_col, holders, entities, policy).where(_may_disclose(total, policy))
-    )
-    too_telling = _risks(pairs, total, policy).where(F.col("disclosed_share") > policy.max_share)
-    exposed = lookup(pairs, materialize(too_telling), ["entity", "term"], "left_semi")
+    held = _held_terms(docs, text_col, holders, policy)
+    exposed = _exposed(holders, held, docs.count(), policy)
     findings = materialize(_findings(holders, exposed, policy))
     text = F.col("text")
 
@@ -100,7 +95,8 @@ def disclosure_risks(
     The share is null for an entity that is in every document, and so holds no information.
     """
     holders = _holders(docs, text_col)
-    pairs = _pairs(docs, text_col, holders, _entities(holders), policy)
+    mentioned = lookup(_mentioned(holders), materialize(_entities(holders)), ["entity"], "inner")
+    pairs = _held_terms(docs, text_col, holders, policy).join(mentioned, "key")
     return _risks(pairs, docs.count(), policy)
 
 
@@ -120,7 +116,11 @@ def _holders(docs: DataFrame, text_col: str) -> DataFrame:
     blanked = _blanked(text, F.col("mentions"))
     return materialize(
         distinct.withColumn("mentions", find_identifiers(text)).select(
-            _key(text).alias("key"), "copies", "mentions", blanked.alias("blanked")
+            _key(text).alias("key"),
+            F.octet_length(text).alias("size"),
+            "copies",
+            "mentions",
+            blanked.alias("blanked"),
         )
     )
 
@@ -137,15 +137,18 @@ def _terms(text: Column, policy: Disclosure) -> Column:
 
 def _mentioned(holders: DataFrame) -> DataFrame:
     entity = F.explode(F.array_distinct("mentions.entity")).alias("entity")
-    return holders.select("key", "copies", entity)
+    return holders.select("key", "size", "copies", entity)
 
 
 def _entities(holders: DataFrame) -> DataFrame:
-    """Each ``entity``, the documents ``with_entity``, and a ``digest`` of the set of its texts."""
+    """Each ``entity``, the documents ``with_entity``, the ``longest`` and their ``digest``."""
     quarters = [F.conv(F.hex(F.substring("key", at, 8)), 16, 10) for at in range(1, 32, 8)]
     digest = F.array(*[F.sum(quarter.cast("decimal(28, 0)")) for quarter in quarters])
-    by_entity = _mentioned(holders).groupBy("entity")
-    return by_entity.agg(F.sum("copies").alias("with_entity"), digest.alias("digest"))
+    return _mentioned(holders).groupBy("entity").agg(
+        F.sum("copies").alias("with_entity"),
+        F.max(F.struct("size", "key"))["key"].alias("longest"),
+        digest.alias("digest"),
+    )
 
 
 def _representatives(entities: DataFrame) -> DataFrame:
@@ -153,13 +156,14 @@ def _representatives(entities: DataFrame) -> DataFrame:
 
     This spares a directory the pairing of each of its addresses with each of its names.
     """
-    return entities.groupBy("digest", "with_entity").agg(F.min("entity").alias("entity"))
+    alike = entities.groupBy("digest", "with_entity", "longest")
+    return alike.agg(F.min("entity").alias("entity")).drop("digest")
 
 
-def _pairs(
-    docs: DataFrame, text_col: str, holders: DataFrame, entities: DataFrame, policy: Disclosure
+def _held_terms(
+    docs: DataFrame, text_col: str, holders: DataFrame, policy: Disclosure
 ) -> DataFrame:
-    """Each holder's entities beside each of its terms, with ``with_entity`` and ``with_term``."""
+    """The ``key`` of each holder beside each ``term`` of it, and the documents ``with_term``."""
     text = text_of(text_col)
     blanked = let(find_identifiers(text), lambda mentions: _blanked(text, mentions))
     terms = materialize(
@@ -168,9 +172,31 @@ def _pairs(
         .agg(F.count("*").alias("with_term"))
     )
     held = holders.select("key", F.explode(_terms(F.col("blanked"), policy)).alias("term"))
-    counts = materialize(entities.drop("digest"))
-    mentioned = lookup(_mentioned(holders), counts, ["entity"], "inner")
-    return lookup(materialize(held), terms, ["term"], "inner").join(mentioned, "key")
+    return lookup(materialize(held), terms, ["term"], "inner")
+
+
+def _exposed(holders: DataFrame, held: DataFrame, total: int, policy: Disclosure) -> DataFrame:
+    """``key`` and ``term`` wherever a term of a text tells too much of one of its entities.
+
+    No entity is paired with the terms of its longest text, so a directory does not cost its entries
+    squared. A pair that shares another text is found there, and then looked up in the longest. Of
+    the pairs that share just one text, that with its rarest entity tells the most.
+    """
+    entities = materialize(_representatives(_entities(holders)))
+    mentioned = materialize(lookup(_mentioned(holders).drop("size"), entities, ["entity"], "inner"))
+    rarest = mentioned.groupBy("key", "copies").agg(F.min("with_entity").alias("with_entity"))
+    with_rarest = held.join(materialize(rarest), "key")
+    suspects = materialize(with_rarest.where(_may_disclose(total, policy)))
+    terms = suspects.drop("with_entity")
+    elsewhere = mentioned.where(F.col("key") != F.col("longest")).drop("copies")
+    pairs = lookup(terms, elsewhere, ["key"], "inner")
+    pairs = materialize(pairs.where(_may_disclose(total, policy)))
+    wanted = pairs.select("entity", "with_entity", "term", F.col("longest").alias("key")).distinct()
+    pairs = union_all([pairs, materialize(wanted.join(terms, ["key", "term"]))])
+    too_telling = _risks(pairs, total, policy).where(F.col("disclosed_share") > policy.max_share)
+    shared = lookup(pairs, materialize(too_telling), ["entity", "term"], "left_semi")
+    alone = suspects.where(_share(F.col("copies"), total) > policy.max_share)
+    return union_all([shared, alone] if policy.min_texts <= 1 else [shared]).select("key", "term")
 
 
 def _may_disclose(total: int, policy: Disclosure) -> Column:
@@ -188,12 +214,15 @@ def _risks(pairs: DataFrame, total: int, policy: Disclosure) -> DataFrame:
         .agg(F.sum("copies").alias("together"), F.count("*").alias("texts"))
         .where(F.col("texts") >= policy.min_texts)
     )
-    information = F.log2(total / F.col("with_entity"))
-    left_open = F.log2(F.col("with_term") / F.col("together"))
-    share = 1 - F.try_divide(left_open, information)
+    share = _share(F.col("together"), total)
     return counted.select("entity", "term", share.alias("disclosed_share"))
 
 
+def _share(together: Column, total: int) -> Column:
+    left_open = F.log2(F.col("with_term") / together)
+    return 1 - F.try_divide(left_open, F.log2(total / F.col("with_entity")))
+
+
 def _findings(holders: DataFrame, exposed: DataFrame, policy: Disclosure) -> DataFrame:
     """``key`` and all ``spans`` of each holder, given the terms that are ``exposed`` in it."""
 

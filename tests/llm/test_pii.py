@@ -10,12 +10,12 @@ import re
 from collections import Counter
 from itertools import product
 
-import pytest
 from pyspark.sql import functions as F
 
 from tellsign.llm import jobs
 from tellsign.llm.identifiers import find_identifiers
 from tellsign.llm.pii import Disclosure, disclosure_risks, sanitise
+from tellsign.sources.scratch import materialize
 from tests.llm.corpora import ODD_ROWS, documents, sample_rows, with_clashing_columns
 from tests.support import assert_rows, plan_of, rows_of, sample_data
 
@@ -147,6 +147,20 @@ def test_all_names_of_a_long_directory_go(spark):
     assert_rows(result, [(cleaned,), (f"{cleaned} ask",)])
 
 
+def test_a_directory_whose_entries_each_recur_once_costs_few_rows_per_entry(spark, monkeypatch):
+    stored, entries = [], [f"w{n} u{n}@b.c" for n in range(20_000)]
+
+    def counting(df):
+        stored.append(materialize(df))
+        return stored[-1]
+
+    monkeypatch.setattr("tellsign.llm.pii.materialize", counting)
+    docs = documents(spark, [(-1, " ".join(entries)), *enumerate(entries)])
+    cleaned = [" ".join(["w… [EMAIL]"] * len(entries)), *["w… [EMAIL]"] * len(entries)]
+    assert_rows(sanitise(docs).select("sanitised"), list(zip(cleaned)))
+    assert max(table.count() for table in stored) < 4 * len(entries)
+
+
 def test_odd_rows_overlapping_spans_and_a_long_list(spark):
     listed = "".join(f"é user{n}@example.org;" for n in range(3000))
     cases = {
