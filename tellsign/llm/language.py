@@ -1,7 +1,7 @@
 """Language identification by compression: a text is in the language whose model codes it shortest.
 
-Training counts byte contexts in every labelled text, whole. Only counts are shuffled, summed first
-within each batch, so one language may hold any share of the corpus. Scoring shuffles nothing.
+Training counts byte contexts in whole labelled texts. Only counts are shuffled, summed first within
+each batch, so one language may hold any share of the corpus. Scoring shuffles nothing.
 """
 
 from collections.abc import Iterator
@@ -11,6 +11,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,6 +27,10 @@ UNDETERMINED = "und"
 _BANDS_PER_DOUBLING = 4
 
 
+class ModelTooLargeError(ValueError):
+    """A model has more nodes than every task should be sent."""
+
+
 @dataclass(frozen=True)
 class LanguageModel:
     """A context tree for each language, in the order of the languages' names."""
@@ -34,8 +39,10 @@ class LanguageModel:
     trees: dict[str, ContextTree]
 
     @classmethod
-    def from_counts(cls, counts: DataFrame) -> "LanguageModel":
-        """Freeze the table that :func:`count_contexts` gives."""
+    def from_counts(cls, counts: DataFrame, node_limit: int = 20_000_000) -> "LanguageModel":
+        """Freeze the table that :func:`count_contexts` gives, unless it has too many nodes."""
+        if (size := counts.count()) > node_limit:
+            raise ModelTooLargeError(f"{size} nodes are too many; lower max_rows or set max_nodes")
         nodes = counts.toArrow()
         order = pc.max(nodes["depth"]).as_py() or 0
         names = sorted(nodes["lang"].unique().to_pylist())
@@ -66,14 +73,17 @@ def count_contexts(
     text_col: str = "text",
     lang_col: str = "lang",
     order: int = 3,
+    max_rows: int = 200_000,
     max_nodes: int | None = None,
 ) -> DataFrame:
     """A model as a table that can be stored: ``lang``, ``depth``, ``gram`` and ``times``.
 
-    It is learnt from all rows that have a language and some text. Repeated rows count each time.
+    It is learnt from the rows that have a language and some text. Repeated rows count each time.
 
     Args:
         order: The longest context, in bytes.
+        max_rows: A language with more rows is learnt from about so many, chosen by a hash of their
+            text. This keeps the model from growing with the corpus.
         max_nodes: Bounds the model, which every task receives. Without it, or if all nodes fit,
             none is pruned. Otherwise small languages stay whole and the others share the rest
             equally: their rarest grams go, and those bytes are coded in shorter contexts.
@@ -84,12 +94,15 @@ def count_contexts(
     examples = docs.select(
         named(lang_col).cast("string").alias("lang"), text_of(text_col).cast("binary").alias("text")
     )
+    sizes = materialize(having(examples, "lang").groupBy("lang").count())
+    is_drawn = F.xxhash64("text") / 2.0**64 + 0.5 <= max_rows / F.col("count")
     suffixes = [
         record(depth=depth, gram=F.col("gram").bitwiseAND(byte_mask(depth + 1)))
         for depth in range(order + 1)
     ]
     nodes = materialize(
-        having(examples, "lang")
+        lookup(examples, sizes, ["lang"], "inner")
+        .where(is_drawn)
         .mapInArrow(partial(_count_grams, order), "gram long, times long, lang string")
         .groupBy("lang", "gram")
         .agg(F.sum("times").alias("times"))
@@ -113,7 +126,8 @@ def identify_language(
     """
     verdict = record(lang_pred=UNDETERMINED, score=0.0)
     if model.trees:
-        best = map_texts(partial(_best, model), text_col, "lang_pred string, score double")
+        shared = docs.sparkSession.sparkContext.broadcast(model)
+        best = map_texts(partial(_best, shared), text_col, "lang_pred string, score double")
         verdict = F.when(text_of(text_col).rlike(r"\p{L}"), best).otherwise(verdict)
     return unwrap(wrap(docs, verdict=verdict).select("*", "verdict.*"), "lang_pred", "score")
 
@@ -161,7 +175,8 @@ def _tree(nodes: pa.Table, order: int) -> ContextTree:
     return ContextTree([(grams[depths == at], times[depths == at]) for at in range(order + 1)])
 
 
-def _best(model: LanguageModel, texts: pa.Array) -> pa.Array:
+def _best(shared: Broadcast, texts: pa.Array) -> pa.Array:
+    model = shared.value
     bits = model.code_lengths(texts)
     names = pa.array(list(model.trees), pa.string()).take(bits.argmin(axis=1))
     chance = 1 / np.exp2(bits.min(axis=1, keepdims=True) - bits).sum(axis=1)

@@ -10,7 +10,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from tellsign.llm import jobs
-from tellsign.llm.language import count_contexts, identify_language, train_language_model
+from tellsign.llm.language import (
+    LanguageModel,
+    ModelTooLargeError,
+    count_contexts,
+    identify_language,
+    train_language_model,
+)
 from tests.llm.corpora import ODD_ROWS, documents, prose, sample_rows, with_clashing_columns
 from tests.support import assert_rows, rows_of, sample_data
 
@@ -76,6 +82,26 @@ def test_stray_languages_take_no_more_of_the_bound_than_they_need(spark):
     assert {lang for lang, *_ in set(whole) - set(pruned)} == {largest}
 
 
+def test_a_corpus_of_many_scripts_is_learnt_from_a_bounded_sample_and_scored_whole(spark):
+    # Made-up texts of random letters: first code point, size of the alphabet, number of texts.
+    scripts = {"han": (0x4E00, 5000, 3000), "hangul": (0xAC00, 2000, 900), "greek": (0x3B1, 24, 2)}
+    draw = np.random.default_rng(0)
+    rows = [
+        (n, "".join(map(chr, first + draw.integers(0, size, 100))), name)
+        for name, (first, size, count) in scripts.items()
+        for n in range(count)
+    ]
+    docs = documents(spark, rows)
+    counts = count_contexts(docs, max_rows=50)
+    learnt_bytes = dict(rows_of(counts.where("depth = 0").groupBy("lang").sum("times")))
+    assert learnt_bytes.pop("greek") == 400
+    assert all(25 * 300 < size < 75 * 300 for size in learnt_bytes.values())
+    identified = identify_language(docs, LanguageModel.from_counts(counts))
+    assert identified.where("lang = lang_pred").count() == len(rows)
+    with pytest.raises(ModelTooLargeError):
+        LanguageModel.from_counts(counts, node_limit=1000)
+
+
 def test_the_job_is_accurate_on_held_out_documents(spark):
     truth = {row["doc_id"]: row["lang"] for row in sample_rows("sf0.01")}
     found = rows_of(jobs.languages(spark, sample_data("sf0.01")))
