@@ -8,6 +8,7 @@ empty, texts of any length are read whole, and no rows give no rows.
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tellsign.llm.exact_dedup import drop_exact_duplicates
 from tellsign.llm.jobs import quality_model, read_documents, rotating_weights, verified_tokens
@@ -15,6 +16,7 @@ from tellsign.llm.mixing import plan_mix
 from tellsign.llm.quality import drop_low_quality
 from tellsign.llm.simhash import drop_near_duplicates
 from tellsign.sources import files
+from tellsign.sources.parquet import table_path
 from tellsign.sources.scratch import scratch_folder, scratch_scope
 
 
@@ -60,8 +62,11 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
 
     Args:
         output_dir: Where the results stay. A run on the same folder resumes after the last stage
-            that was finished there. By default they go to the shared scratch folder.
+            that was finished there, and fails if the input files have changed since. By default
+            the results go to the shared scratch folder.
     """
+    if output_dir:
+        _insist_on_the_same_input(spark, sf_dir, output_dir)
     folder = output_dir or scratch_folder(spark)
     docs = read_documents(spark, sf_dir)
     for name, stage in STAGES:
@@ -73,3 +78,14 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
             files.rename(spark, draft, path)
         docs = spark.read.parquet(path)
     return docs
+
+
+def _insist_on_the_same_input(spark: SparkSession, sf_dir: str, output_dir: str) -> None:
+    tables = [table_path(sf_dir, name) for name in ("documents", "labels")]
+    listing = spark.read.format("binaryFile").load(tables, recursiveFileLookup=True)
+    (version,) = listing.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
+    marker = f"{output_dir}/_input"
+    if not files.exists(spark, f"{output_dir}/{STAGES[0][0]}"):
+        files.touch(spark, marker, str(version))
+    elif files.read_note(spark, marker) != str(version):
+        raise ValueError(f"{output_dir} holds stages that were made from other input files")

@@ -2,6 +2,8 @@
 
 from collections import Counter
 
+import pytest
+
 import corpus_pipeline
 from tellsign.llm.bpe import codec_for, load_vocabulary
 from tests.llm.corpora import DOCUMENTS, ODD_ROWS, documents, prose, with_clashing_columns
@@ -31,6 +33,9 @@ def test_each_stage_removes_what_is_planted_for_it_and_a_rerun_repeats_none(spar
 
     again = corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "out"))
     assert again.inputFiles() == tokens.inputFiles()
+    write_rows(tmp_path / "labels.parquet", LABELS, labels[1:])
+    with pytest.raises(ValueError, match="other input files"):
+        corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "out"))
 
 
 def test_every_stage_takes_odd_rows_and_keeps_their_columns(spark, tmp_path):
