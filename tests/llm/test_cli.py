@@ -39,3 +39,21 @@ def test_from_raw_documents_to_shards_with_saved_models(spark, tmp_path):
     assert_rows(found, [(n, "south", True, True) for n in range(20)])
     with pytest.raises(AnalysisException, match="already exists"):
         run("fingerprint", str(tmp_path / "raw"))
+
+
+def test_toxic_documents_go_loops_collapse_and_the_rest_is_searched(spark, tmp_path):
+    def run(command: str, source: str, *options: str) -> str:
+        folders = ["--input", str(tmp_path / source), "--output", str(tmp_path / command)]
+        main([command, *folders, *options])
+        return str(tmp_path / command)
+
+    rows = [(1, "menu, you idiot"), (2, "menu " + "home | " * 9), (3, "something else")]
+    write_rows(tmp_path / "raw", DOCUMENTS, rows)
+    write_rows(tmp_path / "labels", "doc_id long, toxic int", [(1, 1), (3, 0)])
+    write_rows(tmp_path / "items", "item_id long, text string", [(7, "Menu")])
+    model = run("train-toxicity", "raw", "--labels", str(tmp_path / "labels"))
+    run("toxicity", "raw", "--model", model)
+    collapsed = spark.read.parquet(run("collapse-runs", "toxicity"))
+    assert_rows(collapsed.select("doc_id", "text"), [(2, "menu home |"), rows[2]])
+    found = spark.read.parquet(run("search", "collapse-runs", "--items", str(tmp_path / "items")))
+    assert_rows(found.drop("score"), [(7, 1, 2)])

@@ -54,6 +54,33 @@ def test_a_forest_learns_an_interaction_and_its_arrays_walk_like_trees():
     assert forest.probability(rows[:50]) == pytest.approx([one / (1 + one) for one in odds])
 
 
+def test_histogram_splits_and_leaves_equal_an_exhaustive_search():
+    draw, settings = np.random.default_rng(2), Boosting(trees=5, depth=2)
+    rows = draw.integers(0, 9, (900, 3)).astype(float)
+    labels = (rows[:, 0] * rows[:, 1] + 9 * draw.normal(size=900) > 15).astype(float)
+    forest = fit_forest(rows, labels, settings)
+    log_odds = np.full(len(rows), forest.bias)
+    for tree in range(settings.trees):
+        chance = 1 / (1 + np.exp(-log_odds))
+
+        def value(inside: np.ndarray, power: int = 1) -> float:
+            evidence = (chance * (1 - chance))[inside].sum()
+            return (labels - chance)[inside].sum() ** power / (evidence + settings.l2)
+
+        nodes = [np.ones(len(rows), bool)]
+        for node in range(3):
+            halves = [
+                [nodes[node] & ((rows[:, feature] > edge) == right) for right in (False, True)]
+                for feature in range(3)
+                for edge in range(9)
+            ]
+            nodes += max(halves, key=lambda pair: sum(value(half, 2) for half in pair))
+        leaves = [settings.learning_rate * value(inside) for inside in nodes[3:]]
+        assert forest.leaves[tree] == pytest.approx(leaves)
+        log_odds += np.dot(leaves, nodes[3:])
+    assert forest.probability(rows) == pytest.approx(1 / (1 + np.exp(-log_odds)))
+
+
 def test_the_job_is_accurate_on_held_out_labels(spark):
     truth = {row["doc_id"]: row["quality"] for row in sample_rows("sf0.1", "labels")}
     scored = rows_of(jobs.quality_scores(spark, sample_data("sf0.1")))
