@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from tellsign.functions.logic import first_label
 from tellsign.ingest.feeds import (
     ACCESS_FEED,
-    BY_LINE,
     LEDGER_FEED,
+    LINE_RUN,
     LOGIN_FEED,
     QUARANTINE,
     ROSTER_FEED,
@@ -28,8 +28,8 @@ from tellsign.sources.schemas import LOGIN_FIELDS, SCHEMAS
 from tellsign.sources.scratch import materialize
 from tellsign.sources.store import Commit, Store, Table
 
-LOGINS = Table("logins", f"line_id bigint, {LOGIN_FIELDS}", **BY_LINE)
-ACCESSES = Table("accesses", f"line_id bigint, {SCHEMAS['access_logs']}", **BY_LINE)
+LOGINS = Table("logins", f"line_id bigint, {LOGIN_FIELDS}", found_by=LINE_RUN)
+ACCESSES = Table("accesses", f"line_id bigint, {SCHEMAS['access_logs']}", found_by=LINE_RUN)
 FILE_REPORT = Table(
     "file_report",
     "file_name string, accepted_lines bigint, rejected_lines bigint, last_line_no int",
@@ -195,7 +195,7 @@ def _deliver(store: Store, name: str | None, step: Callable[[Commit], object]) -
 
 def _unseen(commit: Commit, lines: DataFrame, *tables: Table) -> DataFrame:
     """The lines whose ids are in none of the tables."""
-    near = lines.selectExpr(BY_LINE["found_by"])
+    near = lines.selectExpr(LINE_RUN)
     seen = union_all(commit.before(table, near=near).select("line_id") for table in tables)
     since = F.col("line_id") >= scalar(lines.agg(F.min("line_id")))
     return lines.join(seen.where(since), "line_id", "left_anti")

@@ -12,11 +12,11 @@ from tellsign.sources.schemas import columns_of
 from tellsign.sources.store import Table
 
 # Line ids rise as lines are delivered, so a delivery touches only a few runs of them.
-BY_LINE = {"found_by": "line_id DIV 100000", "sorted_by": "line_id"}
+LINE_RUN = "line_id DIV 100000"
 QUARANTINE = Table(
     "quarantine",
     "line_id bigint, file_name string, line_no int, line_text string, reason string",
-    **BY_LINE,
+    found_by=LINE_RUN,
 )
 
 

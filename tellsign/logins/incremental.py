@@ -43,7 +43,7 @@ FLAGGED_LOGINS = Table(
     f"{SCHEMAS['auth_logs']}, {LINK_FIELDS}, flagged_threat string",
     ("row_id",),
     found_by=f"IF(login_status = '{FAILED}', ip_address, user_id)",
-    sorted_by="timestamp",
+    timed_by="timestamp",
 )
 
 
@@ -76,11 +76,11 @@ def _stored_neighbours(commit: Commit, linked: Table, arrivals: DataFrame) -> Da
     horizon = scalar(users.agg(F.min(since)))
 
     def since_first_arrival(logins: DataFrame) -> DataFrame:
-        recent = logins.where(is_success() & (moment >= horizon))
-        return lookup(recent, users, ["user_id"], "inner").where(moment >= since)
+        theirs = lookup(logins.where(is_success()), users, ["user_id"], "inner")
+        return theirs.where(moment >= since)
 
     ids = users.select("user_id")
-    later = materialize(commit.before(linked, since_first_arrival, near=ids))
+    later = materialize(commit.before(linked, since_first_arrival, near=ids, since=horizon))
     before_later = later.where(F.col("prev_timestamp") < since).select(
         "user_id", *[F.col(link).alias(name) for link, name in PREVIOUS.items()]
     )

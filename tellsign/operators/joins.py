@@ -14,6 +14,8 @@ from tellsign.sources.scratch import materialize
 
 _SALT = "_salt"
 _WAYS = "_ways"
+# A stream's hot keys cannot be known beforehand, so all its keys are spread over so many tasks.
+_STREAM_WAYS = 8
 
 
 def fits_broadcast(df: DataFrame) -> bool:
@@ -69,9 +71,9 @@ class Lookups:
         return F.broadcast(by_key.agg((F.count("*") + 1).alias(_WAYS)))
 
     def _shuffle_join(self, table: DataFrame, how: str) -> DataFrame:
-        if self._hot_keys is None:
+        if not self._rows.isStreaming and self._hot_keys is None:
             return self._rows.join(table, self._keys, how)
-        ways = F.coalesce(_WAYS, F.lit(1))
+        ways = F.lit(_STREAM_WAYS) if self._rows.isStreaming else F.coalesce(_WAYS, F.lit(1))
         # Unlike a random number, the partition id is the same when a lost task runs again, and
         # unlike a hash it also spreads rows that are exact copies of each other.
         rows = self._salted(self._rows, F.pmod(F.spark_partition_id(), ways))
@@ -79,6 +81,8 @@ class Lookups:
         return rows.join(copies, [*self._keys, _SALT], how).drop(_SALT)
 
     def _salted(self, df: DataFrame, salt: Column) -> DataFrame:
+        if self._rows.isStreaming:
+            return df.withColumn(_SALT, salt)
         marked = df.join(self._hot_keys, F.xxhash64(*self._keys) == F.col("_hot"), "left")
         return marked.withColumn(_SALT, salt).drop("_hot", _WAYS)
 

@@ -1,15 +1,14 @@
 """Parquet tables that take loads one after another, each completely or not at all.
 
-A load writes only its changes, to ``<table>/commit=<n>/part=<p>``, and then one marker file.
-Readers ignore folders without a marker. So a stopped load leaves the former tables readable and is
-simply run again, and a load whose name has a marker is skipped. A store has one writer at a time.
+A load writes only its changed rows, as one partition of each table, and then one marker file.
+Readers ignore partitions without a marker. So a stopped load leaves the former tables readable and
+is simply run again, and a load whose name has a marker is skipped. There is one writer at a time.
 
-A load reads only the parts that can hold the rows it touches. Every few commits take in the ones
-before them, so the folders to read grow only with the logarithm of the number of commits.
+Below that, a table has one fixed partition column, a week or a hash bucket, which Spark prunes by
+an ordinary filter. No load rewrites another's rows. :meth:`Store.compact` is a job of its own.
 """
 
 import logging
-import math
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
 from urllib.parse import quote, unquote
@@ -18,26 +17,23 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tellsign.functions.times import week_start
 from tellsign.rules import Rules
 from tellsign.sources import files
 from tellsign.sources.limits import claim_folder
-from tellsign.sources.scratch import materialize, scratch_scope
+from tellsign.sources.scratch import scratch_scope
 
 logger = logging.getLogger(__name__)
 
-# So many folders that each stand for equally many commits are merged into one.
-MERGE_FACTOR = 4
+BUCKETS = 16
 
+# A partition holds either one commit's changes or, if compacted, all rows as of that commit.
+_COMPACTED = "compacted"
 _COMMIT = "commit"
-# In a keyed table, whether a row was upserted or removed.
+_BUCKET = "bucket"
+_WEEK = "week"
+# In a keyed table, whether a change puts its row in or takes it out.
 _REMOVED = "removed"
-# The commit that first wrote a row, which later merges carry on.
-_ORIGIN = "origin"
-# The leading bits of a row's hash, after a 1. Larger commits use more bits.
-_PART = "part"
-_MAX_PART_BITS = 12
-# A commit of n times as many rows has about the square root of n parts.
-_ROWS_FOR_ONE_PART = 100
 
 Narrowing = Callable[[DataFrame], DataFrame]
 
@@ -47,29 +43,33 @@ class Table:
     """A stored table: the latest row per key or, without keys, every row ever added.
 
     Attributes:
-        found_by: An SQL expression by whose value loads look rows up, and by whose hash the rows
-            are therefore partitioned. It must be the same for all versions of a key.
-        sorted_by: The column that orders each file, so that filters on it skip most of the file.
+        found_by: An SQL expression by whose value loads look rows up, and by whose hash bucket the
+            rows are therefore partitioned. It must be the same for all versions of a key.
+        timed_by: The timestamp that orders each file. Without ``found_by``, the rows are
+            partitioned by its week. It must never fall from one version of a key to the next.
     """
 
     name: str
     columns: str
     keys: tuple[str, ...] = ()
     found_by: str | None = None
-    sorted_by: str | None = None
+    timed_by: str | None = None
 
     @property
     def schema(self) -> StructType:
         return StructType.fromDDL(self.columns)
 
+    @property
+    def partitions(self) -> dict[str, Column]:
+        """The partition column, if there is one, and its value."""
+        if self.found_by:
+            return {_BUCKET: bucket_of(F.expr(self.found_by))}
+        return {_WEEK: week_start(self.timed_by)} if self.timed_by else {}
+
 
-def live_commits(last: int) -> list[int]:
-    """The commits whose folders together hold all up to ``last``. The first is never merged."""
-    numbers = []
-    while last >= 0:
-        numbers.insert(0, last)
-        last -= _span(last)
-    return numbers
+def bucket_of(value: Column) -> Column:
+    """The partition of the rows that are found by this value."""
+    return F.pmod(F.xxhash64(value), BUCKETS).cast("int")
 
 
 class Store:
@@ -115,16 +115,6 @@ class Store:
         """The rows that the named load added or replaced."""
         return self._commit_of(load).own_rows(table)
 
-    def folder(self, table: Table, number: int) -> str:
-        """Where the commit of that number keeps its rows of a table."""
-        return f"{self.path}/{table.name}/{_COMMIT}={number}"
-
-    def superseded_folders(self) -> list[str]:
-        """The folders that only reads of former states need. A retention job may remove them."""
-        count = self.commits()
-        merged = sorted(set(range(count)) - set(live_commits(count - 1)))
-        return [self.folder(table, number) for table in self.tables for number in merged]
-
     def check_limits(self) -> None:
         """Fail if the stored rows were judged under other limits than this object's."""
         in_use = files.exists(self.spark, f"{self.path}/_commits")
@@ -147,6 +137,43 @@ class Store:
         logger.info("committed %s to %s", load, self.path)
         return True
 
+    def compact(self) -> list[str]:
+        """Write each table out whole, so that later reads skip the changes up to now.
+
+        Schedule this for a store that takes many loads. It may run while loads go on, and a stopped
+        run changes nothing. Returns the folders that from now on only reads of former states need,
+        and that a retention job may therefore remove.
+        """
+        last = self.commits() - 1
+        superseded = [folder for table in self.tables for folder in self.folders(table, last)]
+        if len(superseded) <= len(self.tables):
+            return []
+        for table in self.tables:
+            rows = Commit(self, last + 1).before(table).withColumn(_REMOVED, F.lit(False))
+            _write(rows, table, self.folder(table, last, compacted=True))
+        files.touch(self.spark, f"{self.path}/_compactions/{last}")
+        return superseded
+
+    def folder(self, table: Table, number: int, *, compacted: bool = False) -> str:
+        """Where the changes of a commit to a table lie, or else all its rows as of that commit."""
+        return f"{self.path}/{table.name}/{_COMPACTED}={int(compacted)}/{_COMMIT}={number}"
+
+    def folders(self, table: Table, last: int) -> list[str]:
+        """What a table consists of after a commit: the latest compaction and the changes since."""
+        compactions = map(int, files.list_names(self.spark, f"{self.path}/_compactions"))
+        base = max((number for number in compactions if number <= last), default=None)
+        numbers = range(base or 0, last + 1)
+        return [self.folder(table, number, compacted=number == base) for number in numbers]
+
+    def scan(self, table: Table, folders: Sequence[str]) -> DataFrame:
+        """Every version of every row in some of a table's folders, with its partition values."""
+        partition = f"{_BUCKET} int" if table.found_by else f"{_WEEK} date"
+        columns = f"{table.columns}, {_REMOVED} boolean, {_COMMIT} int, {partition}"
+        if not folders:
+            return _no_rows(self.spark, StructType.fromDDL(columns))
+        reader = self.spark.read.schema(columns).option("basePath", f"{self.path}/{table.name}")
+        return reader.parquet(*folders)
+
     def _load_of(self, number: int) -> str | None:
         markers = files.list_names(self.spark, f"{self.path}/_commits/{number}")
         return unquote(markers[0].removeprefix("load-")) if markers else None
@@ -166,28 +193,41 @@ class Commit:
         self._store = store
 
     def before(
-        self, table: Table, narrow: Narrowing | None = None, *, near: DataFrame | None = None
+        self,
+        table: Table,
+        narrow: Narrowing | None = None,
+        *,
+        near: DataFrame | None = None,
+        since: Column | None = None,
     ) -> DataFrame:
         """The rows of a table before this load.
 
         Args:
             narrow: Picks the rows of interest before versions are compared, which keeps the rest
                 out of the shuffle. If it keeps a version of a key, it must keep the later ones.
-            near: One column of the table's ``found_by`` values. Only their parts are read.
+            near: One column of ``found_by`` values. Only their buckets are read.
+            since: A constant. Only the rows whose ``timed_by`` is no earlier are read.
         """
-        numbers = live_commits(self.number - 1)
-        rows = self._scan(table, numbers, near)
+        folders = self._store.folders(table, self.number - 1)
+        rows = self._store.scan(table, folders)
+        if folders and near is not None and _BUCKET in table.partitions:
+            (buckets,) = near.agg(F.collect_set(bucket_of(near[0]))).first()
+            rows = rows.where(F.col(_BUCKET).isin(buckets))
+        if since is not None:
+            rows = rows.where(F.col(table.timed_by) >= since)
+            if _WEEK in table.partitions:
+                rows = rows.where(F.col(_WEEK) >= week_start(since))
+        rows = rows.select(*table.schema.names, _REMOVED, _COMMIT)
         if narrow:
             rows = narrow(rows)
-        if table.keys and len(numbers) > 1:
-            rows = _latest(rows, table.keys) if narrow else _patched(rows, table.keys)
-        return _live(rows)
+        if table.keys and len(folders) > 1:
+            first = self.number - len(folders)
+            rows = _latest(rows, table.keys) if narrow else _patched(rows, table.keys, first)
+        return rows.where(~F.col(_REMOVED)).drop(_REMOVED, _COMMIT)
 
-    def after(
-        self, table: Table, narrow: Narrowing | None = None, *, near: DataFrame | None = None
-    ) -> DataFrame:
-        """The rows of a table that this load has written, as they will be once it is committed."""
-        return Commit(self._store, self.number + 1).before(table, narrow, near=near)
+    def after(self, table: Table, narrow: Narrowing | None = None, **filters) -> DataFrame:
+        """Like :meth:`before`, but with what this load has written to the table."""
+        return Commit(self._store, self.number + 1).before(table, narrow, **filters)
 
     def write(self, table: Table, rows: DataFrame, removed: DataFrame | None = None) -> DataFrame:
         """Add rows, replacing stored ones with the same key. Returns what was written.
@@ -198,78 +238,33 @@ class Commit:
             raise ValueError(f"a load writes {table.name} only once")
 
         def marked(df: DataFrame, is_removal: bool) -> DataFrame:
-            marks = {_REMOVED: F.lit(is_removal), _ORIGIN: F.lit(self.number)}
-            return df.select(*table.schema.names).to(table.schema).withColumns(marks)
+            own = df.select(*table.schema.names).to(table.schema)
+            return own.withColumn(_REMOVED, F.lit(is_removal))
 
         changes = marked(rows, False)
         if removed is not None:
             changes = changes.unionByName(marked(removed, True))
-        if merged := sorted(set(live_commits(self.number - 1)) - set(live_commits(self.number))):
-            changes = changes.unionByName(self._scan(table, merged).drop(_COMMIT))
-            changes = _latest(changes, table.keys) if table.keys else changes
-        writer = _in_parts(changes, table).write.partitionBy(_PART)
-        writer.option("partitionOverwriteMode", "static").mode("overwrite")
-        writer.parquet(self._store.folder(table, self.number))
+        _write(changes, table, self._store.folder(table, self.number))
         self.written.add(table)
         return self.own_rows(table)
 
     def own_rows(self, table: Table) -> DataFrame:
         """The rows that this load has added to a table or replaced in it."""
-        return _live(self._scan(table, [self.number]).where(F.col(_ORIGIN) == self.number))
-
-    def _scan(
-        self, table: Table, numbers: Sequence[int], near: DataFrame | None = None
-    ) -> DataFrame:
-        spark = self._store.spark
-        folders = [self._store.folder(table, number) for number in numbers]
-        parts = [
-            (folder, int(name.removeprefix(f"{_PART}=")))
-            for folder in folders
-            for name in files.list_names(spark, folder)
-            if name.startswith(_PART)
-        ]
-        if near is not None and any(part > 1 for _, part in parts):
-            wanted = _parts_of(near)
-            parts = [(folder, part) for folder, part in parts if part in wanted]
-        schema = table.schema.add(_REMOVED, "boolean").add(_ORIGIN, "integer")
-        schema.add(_COMMIT, "integer")
-        if not parts:
-            return _no_rows(spark, schema)
-        reader = spark.read.schema(schema).option("basePath", f"{self._store.path}/{table.name}")
-        return reader.parquet(*[f"{folder}/{_PART}={part}" for folder, part in parts]).drop(_PART)
-
-
-def _span(number: int) -> int:
-    """For how many commits, its own included, a commit's folder stands."""
-    span = 1
-    while number and number % (span * MERGE_FACTOR) == 0:
-        span *= MERGE_FACTOR
-    return span
+        changes = self._store.scan(table, [self._store.folder(table, self.number)])
+        return changes.where(~F.col(_REMOVED)).select(*table.schema.names)
 
 
 def _file_name(load: str) -> str:
     return f"load-{quote(load, safe='')}"
 
 
-def _part(value: Column, bits: int) -> Column:
-    longest = F.shiftrightunsigned(F.xxhash64(value), 64 - _MAX_PART_BITS) + 2**_MAX_PART_BITS
-    return F.shiftright(longest, _MAX_PART_BITS - bits).cast("int")
-
-
-def _parts_of(values: DataFrame) -> set[int]:
-    """The parts that can hold these values in a commit of any size. Collects at most 4,096."""
-    (longest,) = values.agg(F.collect_set(_part(values[0], _MAX_PART_BITS))).first()
-    return {part >> dropped for part in longest for dropped in range(_MAX_PART_BITS + 1)}
-
-
-def _in_parts(rows: DataFrame, table: Table) -> DataFrame:
-    if table.found_by is None:
-        return rows.withColumn(_PART, F.lit(1))
-    stored, value = materialize(rows), F.expr(table.found_by)
-    bits = min(math.isqrt(stored.count() // _ROWS_FOR_ONE_PART // 4).bit_length(), _MAX_PART_BITS)
-    placed = stored.withColumn(_PART, _part(value, bits))
-    # Unlike a plain repartition, rebalancing divides the part of a hot key between tasks.
-    return placed.hint("rebalance", _PART).sortWithinPartitions(_PART, table.sorted_by or value)
+def _write(rows: DataFrame, table: Table, folder: str) -> None:
+    if partitions := table.partitions:
+        # Unlike a plain repartition, rebalancing divides a large partition between tasks.
+        rows = rows.withColumns(partitions).hint("rebalance", *partitions)
+        rows = rows.sortWithinPartitions(*partitions, F.expr(table.timed_by or table.found_by))
+    writer = rows.write.partitionBy(list(partitions)).option("partitionOverwriteMode", "static")
+    writer.mode("overwrite").parquet(folder)
 
 
 def _no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -277,19 +272,15 @@ def _no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(1).select(*nulls).limit(0)
 
 
-def _live(rows: DataFrame) -> DataFrame:
-    return rows.where(~F.col(_REMOVED)).drop(_REMOVED, _ORIGIN, _COMMIT)
-
-
 def _latest(versions: DataFrame, keys: Sequence[str]) -> DataFrame:
-    age = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc(_ORIGIN)))
+    age = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc(_COMMIT)))
     return versions.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
 
 
-def _patched(versions: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The latest versions, leaving the first commit, often the bulk, out of the window."""
-    changes = versions.where(F.col(_COMMIT) > 0)
+def _patched(versions: DataFrame, keys: Sequence[str], first: int) -> DataFrame:
+    """The latest versions, leaving the first partition, often the bulk, out of the window."""
+    changes = versions.where(F.col(_COMMIT) > first)
     taken = changes.select(F.struct(*keys).alias("_key"))
-    first = versions.where(F.col(_COMMIT) == 0)
-    unchanged = first.join(taken, F.struct(*keys) == F.col("_key"), "left_anti")
+    bulk = versions.where(F.col(_COMMIT) == first)
+    unchanged = bulk.join(taken, F.struct(*keys) == F.col("_key"), "left_anti")
     return unchanged.unionByName(_latest(changes, keys))

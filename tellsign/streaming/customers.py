@@ -5,10 +5,10 @@ from pyspark.sql import DataFrame
 from tellsign.customers.incremental import ACCOUNT_TOTALS
 from tellsign.customers.segments import account_totals, enrich_with_profiles, measure_totals
 from tellsign.sources.store import Commit
-from tellsign.streaming.job import StreamJob
+from tellsign.streaming.job import UpsertingJob
 
 
-class LiveAccounts(StreamJob):
+class LiveAccounts(UpsertingJob):
     """Keep every account's totals current.
 
     Spark holds the running totals as state and hands on only those that changed. Recency moves

@@ -1,63 +1,62 @@
 """Live insider jobs on a stream of accesses."""
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tellsign.functions.numbers import sum_where
 from tellsign.functions.predicates import is_transfer
 from tellsign.ingest.feeds import ACCESS_FEED, QUARANTINE, line_outcomes, parse_lines
-from tellsign.insiders.detection import SIZE, measured_transfers, raise_alerts, staff_profiles
+from tellsign.insiders.detection import SIZE, raise_alerts, staff_profiles
 from tellsign.operators.joins import sized
 from tellsign.operators.sessions import CELL, cell_spans, merge_spans
 from tellsign.operators.tables import having, scalar, union_all
-from tellsign.rules import InsiderRules
+from tellsign.rules import WORK_SESSION_GAP, InsiderRules
 from tellsign.sources.schemas import SCHEMAS
 from tellsign.sources.scratch import materialize
 from tellsign.sources.store import Commit, Table
-from tellsign.streaming.job import StreamJob
+from tellsign.streaming.job import AppendingJob, UpsertingJob
 
-ACCESSES = Table("accesses", f"line_id bigint, {SCHEMAS['access_logs']}")
-LOSS_ALERTS = Table(
-    "alerts",
-    f"{SCHEMAS['access_logs']}, department string, robust_z_score double, flagged_threat string",
-)
 SESSIONS = Table(
     "sessions",
     "employee_id string, started timestamp_ntz, ended timestamp_ntz, access_count bigint, "
     "transferred_bytes bigint, massive boolean",
     ("employee_id", "started"),
-    found_by="employee_id",
-    sorted_by="ended",
+    timed_by="ended",
 )
 
 
-class AccessIngest(StreamJob):
-    """Parse arriving access-log lines into a typed table, and quarantine those that fail."""
+class AccessIngest(AppendingJob):
+    """Parse arriving access-log lines into a typed table, and quarantine those that fail.
+
+    The two tables are the partitions of one sink, so a batch reaches both or neither.
+    """
 
-    tables = (ACCESSES, QUARANTINE)
+    columns = f"{QUARANTINE.columns}, {SCHEMAS['access_logs']}, accepted boolean"
+    divided_by = ("accepted",)
 
     def prepare(self, feed: DataFrame) -> DataFrame:
-        return parse_lines(feed, ACCESS_FEED)
+        if_rejected = F.when(~F.col("accepted"), F.col("line_text"))
+        return parse_lines(feed, ACCESS_FEED).withColumn("line_text", if_rejected)
 
-    def update(self, commit: Commit, batch: DataFrame) -> None:
-        parsed = batch.persist()
-        try:
-            commit.write(ACCESSES, parsed.where("accepted"))
-            commit.write(QUARANTINE, parsed.where(~F.col("accepted")))
-        finally:
-            parsed.unpersist()
+    def accesses(self) -> DataFrame:
+        """The typed accesses so far, each with its ``line_id``."""
+        return self.rows().where("accepted").select("line_id", *ACCESS_FEED.fields)
+
+    def quarantine(self) -> DataFrame:
+        """The rejected lines so far, each with its place and the reason."""
+        return self.rows().where(~F.col("accepted")).select(*QUARANTINE.schema.names)
 
     def lines(self) -> DataFrame:
         """What became of every line so far."""
-        return line_outcomes(self.store.read(ACCESSES), self.store.read(QUARANTINE), ACCESS_FEED)
+        return line_outcomes(self.accesses(), self.quarantine(), ACCESS_FEED)
 
 
-class DataLossAlerts(StreamJob):
+class DataLossAlerts(AppendingJob):
     """Check each arriving transfer against the roster's shifts and fixed baselines."""
 
-    tables = (LOSS_ALERTS,)
+    columns = (
+        f"{SCHEMAS['access_logs']}, department string, robust_z_score double, flagged_threat string"
+    )
 
     def __init__(
         self,
@@ -71,24 +70,21 @@ class DataLossAlerts(StreamJob):
         self.profiles = staff_profiles(roster, baselines)
 
     def prepare(self, feed: DataFrame) -> DataFrame:
-        return measured_transfers(feed)
-
-    def update(self, commit: Commit, batch: DataFrame) -> None:
-        commit.write(LOSS_ALERTS, raise_alerts(batch, self.profiles, self.rules))
+        return raise_alerts(feed, self.profiles, self.rules)
 
     def alerts(self) -> DataFrame:
         """Every flagged transfer so far."""
-        return self.store.read(LOSS_ALERTS)
+        return self.rows()
 
 
-class WorkingSessions(StreamJob):
+class WorkingSessions(UpsertingJob):
     """Follow each employee's sessions and the data moved in them, to see exports split into files.
 
     A late access may extend a session or unite two, in which case the superseded rows go.
     """
 
     tables = (SESSIONS,)
-    gap = timedelta(minutes=30)
+    gap = WORK_SESSION_GAP
 
     def __init__(self, spark: SparkSession, path: str, rules: InsiderRules = InsiderRules()):
         super().__init__(spark, path, rules)
@@ -124,7 +120,7 @@ class WorkingSessions(StreamJob):
         employees = sized(arrivals.groupBy("employee_id").agg(reach.alias("reach")))
 
         def reachable(sessions: DataFrame) -> DataFrame:
-            recent = sessions.where(ended >= horizon).join(employees, "employee_id")
-            return recent.where(ended >= F.col("reach")).drop("reach")
+            theirs = sessions.join(employees, "employee_id")
+            return theirs.where(ended >= F.col("reach")).drop("reach")
 
-        return materialize(commit.before(SESSIONS, reachable, near=employees.select("employee_id")))
+        return materialize(commit.before(SESSIONS, reachable, since=horizon))

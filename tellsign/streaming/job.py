@@ -1,54 +1,103 @@
-"""What all streaming jobs share: every batch is applied to a store exactly once."""
+"""What all streaming jobs share: every batch takes effect exactly once, across any stops."""
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
+from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
+from tellsign.functions.times import week_start
 from tellsign.rules import Rules
+from tellsign.sources import files
+from tellsign.sources.limits import claim_folder
 from tellsign.sources.store import Commit, Store, Table
 
 
 class StreamJob(ABC):
-    """A stream whose tables and checkpoint lie together at ``path``.
-
-    Spark replays the last batch after a stop. The store knows each batch by its number, so it
-    finishes one that was interrupted and skips one that is in already.
-    """
-
-    tables: Sequence[Table]
-    output_mode = "append"
+    """A stream whose output and checkpoint lie together at ``path``."""
 
     def __init__(self, spark: SparkSession, path: str, rules: Rules | None = None):
-        self.store = Store(spark, path, self.tables, rules)
+        self.spark = spark
+        self.path = path
         self.rules = rules
 
+    @property
+    def limits(self) -> dict[str, float]:
+        """What the output rests on. A job refuses to resume under anything else."""
+        return asdict(self.rules) if self.rules else {}
+
+    @abstractmethod
     def prepare(self, feed: DataFrame) -> DataFrame:
         """The streaming part of the job, including any state that Spark keeps for it."""
-        return feed
 
     @abstractmethod
-    def update(self, commit: Commit, batch: DataFrame) -> None:
-        """Apply one batch of the prepared stream to the tables."""
+    def sink(self, prepared: DataFrame) -> DataStreamWriter:
+        """Where the prepared stream goes."""
 
     def start(self, feed: DataFrame, every: str | None = None) -> StreamingQuery:
         """Run a batch at every interval, such as ``"1 minute"``, or until the feed is drained."""
-        self.store.check_limits()
+        checkpoint = f"{self.path}/_checkpoint"
+        in_use = files.exists(self.spark, f"{checkpoint}/metadata")
+        claim_folder(self.spark, checkpoint, self.limits, in_use=in_use)
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return (
-            self.prepare(feed)
-            .writeStream.outputMode(self.output_mode)
-            .foreachBatch(self._apply)
-            .option("checkpointLocation", f"{self.store.path}/_checkpoint")
-            .trigger(**trigger)
-            .start()
-        )
+        writer = self.sink(self.prepare(feed)).option("checkpointLocation", checkpoint)
+        return writer.trigger(**trigger).start()
 
     def catch_up(self, feed: DataFrame) -> None:
         """Process everything that has arrived since the last run, and stop."""
         self.start(feed).awaitTermination()
 
+
+class AppendingJob(StreamJob):
+    """A job whose rows never change once written. They go to Spark's file sink, by week.
+
+    Attributes:
+        timed_by: The timestamp whose week is the last partition column.
+        divided_by: Any partition columns before that.
+    """
+
+    columns: str
+    timed_by = "timestamp"
+    divided_by: Sequence[str] = ()
+
+    def sink(self, prepared: DataFrame) -> DataStreamWriter:
+        rows = prepared.select(*self._names, week_start(self.timed_by).alias("week"))
+        writer = rows.writeStream.format("parquet").partitionBy(*self.divided_by, "week")
+        return writer.option("path", f"{self.path}/rows")
+
+    def rows(self) -> DataFrame:
+        """Everything that finished batches have written."""
+        reader = self.spark.read.schema(f"{self.columns}, week date")
+        return reader.parquet(f"{self.path}/rows").select(*self._names)
+
+    @property
+    def _names(self) -> list[str]:
+        return StructType.fromDDL(self.columns).names
+
+
+class UpsertingJob(StreamJob):
+    """A job that corrects or withdraws rows, and so applies its batches to a store.
+
+    Spark replays the last batch after a stop. The store knows each batch by its number, so it
+    finishes one that was interrupted and skips one that is in already.
+    """
+
+    tables: Sequence[Table]
+    output_mode = "append"
+
+    def __init__(self, spark: SparkSession, path: str, rules: Rules | None = None):
+        super().__init__(spark, path, rules)
+        self.store = Store(spark, path, self.tables, rules)
+
+    @abstractmethod
+    def update(self, commit: Commit, batch: DataFrame) -> None:
+        """Apply one batch of the prepared stream to the tables."""
+
+    def sink(self, prepared: DataFrame) -> DataStreamWriter:
+        return prepared.writeStream.outputMode(self.output_mode).foreachBatch(self._apply)
+
     def _apply(self, batch: DataFrame, number: int) -> None:
         if not self.store.apply(f"batch-{number}", lambda commit: self.update(commit, batch)):
             # Spark saves the stream's own state only while a batch is being read.

@@ -1,33 +1,27 @@
 """Live account-takeover jobs on a stream of logins."""
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tellsign.functions.logic import holds
 from tellsign.functions.predicates import is_failure
 from tellsign.functions.text import fingerprint
 from tellsign.logins.detection import is_entry, measure_hops
-from tellsign.logins.failures import timed_failures
+from tellsign.logins.failures import sliding_window, timed_failures
 from tellsign.logins.incremental import LAST_ENTRIES, LINK_FIELDS, link_arrivals
 from tellsign.operators.joins import lookup, sized
 from tellsign.operators.merges import accumulate
 from tellsign.operators.ordered import first_rows
 from tellsign.operators.tables import having, scalar, union_all
-from tellsign.rules import ATTACK_WINDOW, LoginRules
+from tellsign.rules import LoginRules
 from tellsign.sources.schemas import LOGIN_FIELDS
-from tellsign.sources.scratch import materialize
 from tellsign.sources.store import Commit, Table
-from tellsign.streaming.job import StreamJob
-
-# Copies share their timestamp, so a batch need only be compared with the logins of its own dates.
-CLEAN_LOGINS = Table(
-    "clean_logins",
-    f"{LOGIN_FIELDS}, digest binary",
-    found_by="DATE(timestamp)",
-    sorted_by="timestamp",
-)
+from tellsign.streaming.job import AppendingJob, UpsertingJob
+
+# The copies of one login are first shared between so many tasks.
+_DEDUP_WAYS = 64
+
 # An address passes the limit at one of its earliest failures, so only those need to be kept.
 ADDRESSES = Table(
     "addresses",
@@ -48,10 +42,7 @@ WINDOW_ALERTS = Table(
     ("ip_address", "window_start"),
 )
 ENTRIES = Table(
-    "entries",
-    "user_id string, ip_address string, timestamp timestamp_ntz",
-    found_by="ip_address",
-    sorted_by="timestamp",
+    "entries", "user_id string, ip_address string, timestamp timestamp_ntz", timed_by="timestamp"
 )
 BREACHES = Table(
     "breaches",
@@ -65,8 +56,7 @@ HOPS = Table(
     "row_id bigint, user_id string, timestamp timestamp_ntz, latitude double, longitude double, "
     f"login_status string, {LINK_FIELDS}, stored boolean",
     ("row_id",),
-    found_by="user_id",
-    sorted_by="timestamp",
+    timed_by="timestamp",
 )
 TRAVEL_ALERTS = Table(
     "travel_alerts",
@@ -76,28 +66,26 @@ TRAVEL_ALERTS = Table(
 )
 
 
-class LoginDeduplication(StreamJob):
-    """Keep each login once, however often and however late it is delivered again."""
+class LoginDeduplication(AppendingJob):
+    """Keep each login once, however often and however late it is delivered again.
 
-    tables = (CLEAN_LOGINS,)
+    Spark's state holds a digest of every login. Copies are dropped in two steps, the first spread
+    by row id, so that a storm of retries makes no hot key.
+    """
 
-    def prepare(self, feed: DataFrame) -> DataFrame:
-        return feed.select(*[name for name in CLEAN_LOGINS.schema.names if name != "digest"])
+    columns = LOGIN_FIELDS
 
-    def update(self, commit: Commit, batch: DataFrame) -> None:
-        # Each task merges its own copies before the shuffle, so a retry storm makes no hot key.
-        arrivals = materialize(batch.distinct().withColumn("digest", fingerprint(batch.schema)))
-        moment, horizon = F.col("timestamp"), scalar(arrivals.agg(F.min("timestamp")))
-        stored = commit.before(CLEAN_LOGINS, near=arrivals.selectExpr(CLEAN_LOGINS.found_by))
-        recent = stored.where((moment >= horizon) | moment.isNull())
-        commit.write(CLEAN_LOGINS, arrivals.join(recent, "digest", "left_anti"))
+    def prepare(self, feed: DataFrame) -> DataFrame:
+        digest = fingerprint(StructType.fromDDL(self.columns))
+        keyed = feed.withColumns({"digest": digest, "way": F.pmod(F.hash("row_id"), _DEDUP_WAYS)})
+        return keyed.dropDuplicates(["digest", "way"]).dropDuplicates(["digest"])
 
     def logins(self) -> DataFrame:
         """The distinct logins so far, without their row ids."""
-        return self.store.read(CLEAN_LOGINS).drop("digest")
+        return self.rows()
 
 
-class _LoginRuleJob(StreamJob):
+class _LoginRuleJob(UpsertingJob):
     def __init__(self, spark: SparkSession, path: str, rules: LoginRules = LoginRules()):
         super().__init__(spark, path, rules)
 
@@ -125,14 +113,11 @@ class BruteForceWindows(_LoginRuleJob):
 
     tables = (WINDOW_ALERTS,)
     output_mode = "update"
-    window = ATTACK_WINDOW
-    slide = timedelta(minutes=1)
 
     def prepare(self, feed: DataFrame) -> DataFrame:
-        spans = (f"{span.total_seconds():.0f} seconds" for span in (self.window, self.slide))
         return (
             timed_failures(feed)
-            .groupBy("ip_address", F.window("timestamp", *spans))
+            .groupBy("ip_address", sliding_window("timestamp"))
             .agg(F.count("*").alias("failure_count"))
             .where(F.col("failure_count") > self.rules.max_failures)
         )
@@ -190,8 +175,7 @@ class BreachAlerts(_LoginRuleJob):
     def _uncovered(self, commit: Commit, changed: DataFrame) -> DataFrame:
         moment, formerly = F.col("timestamp"), F.col("formerly_crossed_at")
         moved = changed.where(~F.col("crossed_at").eqNullSafe(formerly))
-        stored = commit.before(ENTRIES, near=moved.select("ip_address"))
-        recent = stored.where(moment > scalar(moved.agg(F.min("crossed_at"))))
+        recent = commit.before(ENTRIES, since=scalar(moved.agg(F.min("crossed_at"))))
         return _after_crossing(recent, moved).where(~holds(moment > formerly))
 
 

@@ -1,17 +1,19 @@
 """Stored tables and scratch folders."""
 
+import re
 from pathlib import Path
 from types import SimpleNamespace
 from unittest.mock import Mock
 from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 
+from tellsign.functions.times import wall_clock
 from tellsign.sources import files
-from tellsign.sources import store as store_module
 from tellsign.sources.scratch import materialize, release, scratch_scope, shared_folder
-from tellsign.sources.store import Commit, Store, Table, live_commits
-from tests.support import assert_rows, frame, rows_of
+from tellsign.sources.store import Commit, Store, Table
+from tests.support import assert_rows, at, frame, plan_of, rows_of
 
 COLUMNS = "key string, value int"
 KEYED = Table("keyed", COLUMNS, ("key",), found_by="key")
@@ -26,8 +28,7 @@ def writing(spark, rows: list[tuple], removed: list[tuple] = ()):
     return step
 
 
-def test_upserts_and_removals_survive_compaction(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(store_module, "MERGE_FACTOR", 3)
+def test_upserts_and_removals_survive_compaction(spark, tmp_path):
     store = Store(spark, str(tmp_path), [KEYED, APPENDED])
     assert_rows(store.read(KEYED), [])
     loads = [
@@ -43,20 +44,23 @@ def test_upserts_and_removals_survive_compaction(spark, tmp_path, monkeypatch):
         state = (
             {key: value for key, value in state.items() if key not in dict(removed)} | dict(rows)
         )
+        if number == 2:
+            superseded = [store.folder(table, n) for table in store.tables for n in range(3)]
+            assert store.compact() == superseded and store.compact() == []
         assert_rows(store.read(KEYED), list(state.items()))
     assert_rows(store.read(APPENDED), [row for rows, _ in loads for row in rows])
     assert_rows(store.read(KEYED, before="2025/day-2"), [("a", 2), (None, 2)])
     assert_rows(store.written_by("2025/day-3", KEYED), [("b", 4)])
     for table in (KEYED, APPENDED):
-        read = {Path(file).parents[1].name for file in store.read(table).inputFiles()}
-        assert read == {"commit=0", "commit=3", "commit=4"}
-    merged = [f"{tmp_path}/{name}/commit={n}" for name in ("keyed", "appended") for n in (1, 2)]
-    assert store.superseded_folders() == merged
+        read = set(re.findall(r"compacted=\d/commit=\d", str(store.read(table).inputFiles())))
+        assert read == {"compacted=1/commit=2", "compacted=0/commit=3", "compacted=0/commit=4"}
 
 
-def test_a_year_of_one_minute_batches_leaves_few_folders_to_read():
-    assert live_commits(-1) == [] and live_commits(22) == [0, 16, 20, 21, 22]
-    assert max(len(live_commits(last)) for last in range(365 * 24 * 60)) <= 30
+def test_no_load_rewrites_the_rows_of_another(spark, tmp_path):
+    store = Store(spark, str(tmp_path), [KEYED])
+    for number in range(6):
+        store.apply(str(number), lambda commit: commit.write(KEYED, frame(spark, COLUMNS, [()])))
+    assert sum(pq.read_metadata(file).num_rows for file in tmp_path.rglob("*.parquet")) == 6
 
 
 def test_the_last_commit_is_found_without_listing_them_all(spark, tmp_path, monkeypatch):
@@ -68,7 +72,7 @@ def test_the_last_commit_is_found_without_listing_them_all(spark, tmp_path, monk
     assert listing.call_count < 30
 
 
-def test_a_key_is_found_in_few_files_across_commits_of_any_size(spark, tmp_path):
+def test_spark_prunes_a_table_to_the_buckets_of_some_keys(spark, tmp_path):
     store = Store(spark, str(tmp_path), [KEYED, APPENDED])
     for value, keys in enumerate([60_000, 1000, 10]):
         rows = [(key, value) for key in (None, *map(str, range(keys)))]
@@ -76,7 +80,18 @@ def test_a_key_is_found_in_few_files_across_commits_of_any_size(spark, tmp_path)
     for key, value in ((None, 2), ("500", 1), ("50000", 0)):
         near = Commit(store, 3).before(KEYED, near=frame(spark, "key string", [(key,)]))
         assert (key, value) in rows_of(near) and near.count() < 6000
-        assert len(near.inputFiles()) == 3
+        assert re.search(r"PartitionFilters: [^]]*bucket#\d+ = \d", plan_of(near))
+
+
+def test_spark_prunes_an_event_table_to_the_weeks_since_some_time(spark, tmp_path):
+    events = Table("events", "timestamp timestamp_ntz", timed_by="timestamp")
+    rows = [(None,), *[(at(days=day),) for day in range(30)]]
+    store = Store(spark, str(tmp_path), [events])
+    store.apply("month", lambda commit: commit.write(events, frame(spark, events.columns, rows)))
+    recent = Commit(store, 1).before(events, since=wall_clock(at(days=23)))
+    assert_rows(recent, rows[-7:])
+    assert re.search(r"PartitionFilters: [^]]*week#\d+ >= 2025-11-24", plan_of(recent))
+    assert_rows(store.read(events), rows)
 
 
 def test_a_stopped_load_is_invisible_and_a_repeated_one_is_skipped(spark, tmp_path):
