@@ -5,13 +5,13 @@ import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tellsign.analyses import ANALYSES, Analysis, read_summary, run_analyses, run_analysis
 from tellsign.customers.incremental import CustomerMaster
-from tellsign.ingest.deliveries import Ledger, LoginTable, Roster
+from tellsign.ingest.deliveries import AccessTable, Ledger, LoginTable, Roster
 from tellsign.insiders.incremental import AlertBook
 from tellsign.logins.incremental import FlaggedLog
 from tellsign.plans.catalog import JOBS
@@ -21,18 +21,44 @@ from tellsign.sources import files
 from tellsign.sources.csv import csv_sink
 from tellsign.sources.inputs import Inputs
 from tellsign.sources.parquet import write_table
+from tellsign.streaming.customers import LiveAccounts
+from tellsign.streaming.insiders import WorkingSessions
+from tellsign.streaming.logins import (
+    BreachAlerts,
+    BruteForceWindows,
+    FailureWatchlist,
+    TravelAlerts,
+)
+from tellsign.streaming.sprays import SprayWaves
 
 _BY_NAME = {analysis.name: analysis for analysis in ANALYSES}
 # Options of ``run`` that only some jobs take, under the name of the job's parameter.
-_JOB_OPTIONS = ("model_dir", "since", "load", "every", "rebuild")
-# The stores that jobs keep, by the name of their folder, and how to read each as a plain table.
+_JOB_OPTIONS = ("model_dir", "since", "load", "every", "horizon", "rebuild")
+# The stores that jobs keep, by the name of their folder.
 _STORES = {
-    "roster": lambda spark, path: Roster(spark, path).rows(),
-    "ledger": lambda spark, path: Ledger(spark, path).rows(),
-    "delivered_logins": lambda spark, path: LoginTable(spark, path).rows(),
-    "flagged_log": lambda spark, path: FlaggedLog(spark, path).rows(),
-    "insider_alerts": lambda spark, path: AlertBook(spark, path).alerts(),
-    "customer_totals": lambda spark, path: CustomerMaster(spark, path).accounts(),
+    "roster": Roster,
+    "ledger": Ledger,
+    "delivered_logins": LoginTable,
+    "delivered_accesses": AccessTable,
+    "flagged_log": FlaggedLog,
+    "insider_alerts": AlertBook,
+    "customer_totals": CustomerMaster,
+    "live_watchlist": FailureWatchlist,
+    "live_brute_force": BruteForceWindows,
+    "live_travel": TravelAlerts,
+    "live_breaches": BreachAlerts,
+    "live_sprays": SprayWaves,
+    "live_sessions": WorkingSessions,
+    "live_accounts": LiveAccounts,
+}
+# How to read a store as a plain table.
+_EXPORTS = {
+    "roster": Roster.rows,
+    "ledger": Ledger.rows,
+    "delivered_logins": LoginTable.rows,
+    "flagged_log": FlaggedLog.rows,
+    "insider_alerts": AlertBook.alerts,
+    "customer_totals": CustomerMaster.accounts,
 }
 
 
@@ -50,9 +76,12 @@ def main(argv: Sequence[str] | None = None) -> None:
             parser.error(f"{args.job} does not take {_flag(name)}")
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("tellsign").setLevel(logging.INFO)
+    spark = build_session(f"tellsign {args.command}")
+    if args.command == "compact":
+        print(*_open_store(spark, args).store.compact(), sep="\n")
+        return
     actions = {"run": _run_job, "all": _run_analyses, "export": _export}
-    action = actions.get(args.command, _run_analysis)
-    action(build_session(f"tellsign {args.command}"), args).show(truncate=60)
+    actions.get(args.command, _run_analysis)(spark, args).show(truncate=60)
 
 
 def _run_analysis(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -78,10 +107,14 @@ def _run_job(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def _export(spark: SparkSession, args: Namespace) -> DataFrame:
+    return csv_sink(_EXPORTS[args.store](_open_store(spark, args)), args.output)
+
+
+def _open_store(spark: SparkSession, args: Namespace):
     path = f"{args.input}/{args.store}"
     if not files.exists(spark, path):
         raise FileNotFoundError(f"{args.input} has no store {args.store}")
-    return csv_sink(_STORES[args.store](spark, path), args.output)
+    return _STORES[args.store](spark, path)
 
 
 def _limits(args: Namespace) -> Limits:
@@ -99,6 +132,10 @@ def _given(args: Namespace, names: Collection[str]) -> dict:
     }
 
 
+def _seconds(text: str) -> timedelta:
+    return timedelta(seconds=float(text))
+
+
 def _flag(name: str) -> str:
     return "--" + name.replace("_", "-")
 
@@ -124,11 +161,15 @@ def _parser() -> ArgumentParser:
     run.add_argument("--since", type=date.fromisoformat, help="start of the new or held-out period")
     run.add_argument("--load", help="add the input to a stored result under this name")
     run.add_argument("--every", help="keep a stream running with this interval, such as '1 minute'")
+    run.add_argument("--horizon", type=_seconds, help="seconds after which stream state expires")
     run.add_argument("--rebuild", nargs="+", type=date.fromisoformat, help="snapshots to redo")
     run.add_argument("--csv", metavar="PATH", help="also overwrite this folder with the result")
     _add_limit_options(run, Limits().by_name())
     export = add_command("export", "write a store's table as CSV; INPUT is its job's output folder")
-    export.add_argument("store", choices=_STORES)
+    export.add_argument("store", choices=_EXPORTS)
+    compact = commands.add_parser("compact", help="rewrite a store, and list what that supersedes")
+    compact.add_argument("store", choices=_STORES)
+    compact.add_argument("--input", required=True, help="the output folder of the store's job")
     commands.add_parser("list", help="show all jobs")
     return parser
 

@@ -14,17 +14,19 @@ from tellsign.operators.tables import having
 from tellsign.rules import LoginRules
 from tellsign.sources.scratch import materialize
 
-_WAVE = ["user_agent", "started"]
-_CLIENT = ["ip_address", "user_agent"]
+WAVE = ["user_agent", "started"]
+CLIENT = ["ip_address", "user_agent"]
 # One lone failure is a typing error. An address in a spray tries several accounts.
-_MIN_TRIES = 2
+MIN_TRIES = 2
+MIN_ADDRESSES = 10
+PAUSE = timedelta(minutes=30)
 
 
 def spray_waves(
     logins: DataFrame,
     rules: LoginRules = LoginRules(),
-    pause: timedelta = timedelta(minutes=30),
-    min_addresses: int = 10,
+    pause: timedelta = PAUSE,
+    min_addresses: int = MIN_ADDRESSES,
 ) -> DataFrame:
     """One row per run of :func:`quiet_tries` with one agent from many addresses.
 
@@ -33,25 +35,33 @@ def spray_waves(
     """
     tries = materialize(quiet_tries(logins, rules))
     tries = materialize(with_session(tries, ["user_agent"], pause, min_events=min_addresses))
-    waves = materialize(
-        tries.groupBy(*_WAVE)
-        .agg(
-            F.max("timestamp").alias("ended"),
-            F.count_distinct("ip_address").alias("ip_count"),
-            F.count("*").alias("failure_count"),
-            F.count_distinct("user_id").alias("users_tried"),
-        )
-        .where(F.col("ip_count") >= min_addresses)
+    waves = materialize(describe_runs(tries).where(F.col("ip_count") >= min_addresses))
+    return with_users_entered(waves, tries, logins.where(is_entry()), pause)
+
+
+def describe_runs(tries: DataFrame) -> DataFrame:
+    """The end and size of each agent's runs, from tries that know when theirs ``started``."""
+    return tries.groupBy(*WAVE).agg(
+        F.max("timestamp").alias("ended"),
+        F.count_distinct("ip_address").alias("ip_count"),
+        F.count("*").alias("failure_count"),
+        F.count_distinct("user_id").alias("users_tried"),
     )
+
+
+def with_users_entered(
+    waves: DataFrame, tries: DataFrame, entries: DataFrame, pause: timedelta = PAUSE
+) -> DataFrame:
+    """Add to each wave how many accounts the addresses of its tries got into with its agent."""
     # An address has few tries, and so is in few waves.
-    members = lookup(tries, waves, _WAVE, "inner").select(*_CLIENT, "started", "ended").distinct()
+    members = lookup(tries, waves, WAVE, "inner").select(*CLIENT, "started", "ended").distinct()
     entered = (
-        lookup(logins.where(is_entry()), sized(members), _CLIENT, "inner")
+        lookup(entries, sized(members), CLIENT, "inner")
         .where(F.col("timestamp").between(F.col("started"), F.col("ended") + F.lit(pause)))
-        .groupBy(*_WAVE)
+        .groupBy(*WAVE)
         .agg(F.count_distinct("user_id").alias("users_entered"))
     )
-    return waves.join(entered, _WAVE, "left").fillna({"users_entered": 0})
+    return waves.join(entered, WAVE, "left").fillna({"users_entered": 0})
 
 
 def quiet_tries(logins: DataFrame, rules: LoginRules = LoginRules()) -> DataFrame:
@@ -61,7 +71,7 @@ def quiet_tries(logins: DataFrame, rules: LoginRules = LoginRules()) -> DataFram
     address must have made several such tries with the same agent.
     """
     quiet = failures_per_ip(logins).where(
-        F.col("failure_count").between(_MIN_TRIES, rules.max_failures)
+        F.col("failure_count").between(MIN_TRIES, rules.max_failures)
     )
     only_contacts = (
         lookup(having(logins, "ip_address", "user_id"), sized(quiet), ["ip_address"], "left_semi")
@@ -76,10 +86,10 @@ def quiet_tries(logins: DataFrame, rules: LoginRules = LoginRules()) -> DataFram
     failures = logins.where(is_failure()).groupBy("user_id", day).count()
     besieged = sized(failures.where(F.col("count") > rules.max_failures))
     complete = having(only_contacts, "timestamp", "user_agent")
-    candidates = materialize(complete.select("timestamp", "user_id", *_CLIENT, day))
+    candidates = materialize(complete.select("timestamp", "user_id", *CLIENT, day))
     return (
         lookup(candidates, besieged, ["user_id", "day"], "left_anti")
-        .withColumn("tries", F.count("*").over(Window.partitionBy(*_CLIENT)))
-        .where(F.col("tries") >= _MIN_TRIES)
+        .withColumn("tries", F.count("*").over(Window.partitionBy(*CLIENT)))
+        .where(F.col("tries") >= MIN_TRIES)
         .drop("day", "tries")
     )

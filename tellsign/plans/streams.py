@@ -3,21 +3,25 @@
 By default the table is replayed in a few batches. Given ``every``, such as ``"1 minute"``, a job
 instead keeps following the table's folder. Either way, running it again on the same output folder
 resumes from its checkpoint. For any other source, call ``start`` on the job's class.
+
+No job drops a late row, unless it is given a ``horizon`` after which its state may expire.
 """
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tellsign.functions.times import wall_clock
 from tellsign.insiders.detection import transfer_baselines
+from tellsign.operators.tables import union_all
 from tellsign.rules import Limits
 from tellsign.sources import files
 from tellsign.sources.parquet import read_tables, write_table
 from tellsign.sources.replay import arrival_folder, replay_table, stream_folder
 from tellsign.sources.scratch import output_path
 from tellsign.streaming.customers import LiveAccounts
+from tellsign.streaming.expiring import ExpiringWindows, FailureEpisodes
 from tellsign.streaming.insiders import AccessIngest, DataLossAlerts, WorkingSessions
 from tellsign.streaming.job import StreamJob
 from tellsign.streaming.logins import (
@@ -27,6 +31,7 @@ from tellsign.streaming.logins import (
     LoginDeduplication,
     TravelAlerts,
 )
+from tellsign.streaming.sprays import SprayWaves
 
 BASELINE_END = date(2025, 10, 1)
 
@@ -46,10 +51,14 @@ def stream_ip_failure_counts(
     output_dir: str | None = None,
     every: str | None = None,
     limits: Limits = Limits(),
+    horizon: timedelta | None = None,
 ) -> DataFrame:
     """Keep a watchlist of the addresses whose failed logins have passed the limit."""
     folder = output_path(spark, output_dir, "live_watchlist")
-    job = FailureWatchlist(spark, folder, limits.logins)
+    if horizon is None:
+        job = FailureWatchlist(spark, folder, limits.logins)
+    else:
+        job = FailureEpisodes(spark, folder, horizon, limits.logins)
     _feed(job, data_dir, "auth_logs", every)
     return job.addresses()
 
@@ -60,10 +69,14 @@ def stream_brute_force_windows(
     output_dir: str | None = None,
     every: str | None = None,
     limits: Limits = Limits(),
+    horizon: timedelta | None = None,
 ) -> DataFrame:
     """Alert on addresses that pass the failure limit within a sliding five-minute window."""
     folder = output_path(spark, output_dir, "live_brute_force")
-    job = BruteForceWindows(spark, folder, limits.logins)
+    if horizon is None:
+        job = BruteForceWindows(spark, folder, limits.logins)
+    else:
+        job = ExpiringWindows(spark, folder, horizon, limits.logins)
     _feed(job, data_dir, "auth_logs", every)
     return job.alerts()
 
@@ -96,6 +109,20 @@ def stream_breach_alerts(
     return job.alerts()
 
 
+def stream_password_sprays(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    every: str | None = None,
+    limits: Limits = Limits(),
+) -> DataFrame:
+    """Follow password sprays at both entrances, withdrawing waves that late logins overturn."""
+    job = SprayWaves(spark, output_path(spark, output_dir, "live_sprays"), limits.logins)
+    feeds = [_source(job, data_dir, table, every) for table in ("auth_logs", "portal_logins")]
+    job.start(union_all(feeds), every).awaitTermination()
+    return job.waves()
+
+
 def stream_access_ingest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
@@ -149,9 +176,11 @@ def stream_rfm_upsert(
 
 
 def _feed(job: StreamJob, data_dir: str, table: str, every: str | None) -> None:
-    spark, landing_dir = job.store.spark, f"{job.store.path}/landing"
+    job.start(_source(job, data_dir, table, every), every).awaitTermination()
+
+
+def _source(job: StreamJob, data_dir: str, table: str, every: str | None) -> DataFrame:
+    spark, landing_dir = job.spark, f"{job.path}/landing/{table}"
     if every is None:
-        job.catch_up(replay_table(spark, data_dir, table, landing_dir))
-    else:
-        folder = arrival_folder(spark, data_dir, table, landing_dir)
-        job.start(stream_folder(spark, folder, table), every).awaitTermination()
+        return replay_table(spark, data_dir, table, landing_dir)
+    return stream_folder(spark, arrival_folder(spark, data_dir, table, landing_dir), table)

@@ -33,6 +33,8 @@ FROM (
 WHERE login_status = 'Success' AND user_id IS NOT NULL AND earlier_failures > 15 GROUP BY ALL
 """
 
+STREAM_PASSWORD_SPRAYS = sql.SPRAY_WAVES
+
 STREAM_ACCESS_INGEST = f"SELECT * FROM {sql.parsed_lines('access', 'access_logs')}"
 
 STREAM_INSIDER_ALERTS = f"""

@@ -2,11 +2,9 @@
 
 import random
 from functools import partial
-from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrameReader
 from pyspark.sql import functions as F
 
 from tellsign.customers.incremental import CustomerMaster
@@ -22,8 +20,11 @@ from tellsign.rules import Limits
 from tellsign.sources.limits import OtherLimitsError
 from tellsign.sources.parquet import read_table, read_tables
 from tellsign.sources.replay import stream_folder
+from tellsign.sources.schemas import columns_of
+from tellsign.sources.store import bucket_of
 from tellsign.streaming.customers import LiveAccounts
 from tellsign.streaming.insiders import AccessIngest, DataLossAlerts, WorkingSessions
+from tellsign.streaming.job import AppendingJob
 from tellsign.streaming.logins import (
     BreachAlerts,
     BruteForceWindows,
@@ -31,6 +32,7 @@ from tellsign.streaming.logins import (
     LoginDeduplication,
     TravelAlerts,
 )
+from tellsign.streaming.sprays import SprayWaves
 from tests.support import (
     assert_rows,
     assert_same_table,
@@ -44,14 +46,6 @@ from tests.support import (
 )
 
 
-@pytest.fixture(scope="module", autouse=True)
-def frequent_compaction():
-    """Lets a handful of loads pass through a compaction, as the many of a real job would."""
-    with pytest.MonkeyPatch.context() as patch:
-        patch.setattr("tellsign.sources.store.MERGE_FACTOR", 2)
-        yield
-
-
 def out_of_order(rows: list[tuple], parts: int) -> list[list[tuple]]:
     shuffled = random.Random(11).sample(rows, len(rows))
     return [shuffled[start::parts] for start in range(parts)]
@@ -76,6 +70,18 @@ def stop_once(store, number: int, *, committed: bool) -> None:
     store.apply = failing_apply
 
 
+def forget_batch(folder, number: int, *, committed: bool) -> None:
+    """Leave a file sink as a stop would, just before or just after it commits that batch."""
+    for log in ["_checkpoint/commits", *["rows/_spark_metadata"] * (not committed)]:
+        for name in (f"{number}", f".{number}.crc", f"{number}.crc", f".{number}.crc.crc"):
+            (folder / log / name).unlink(missing_ok=True)
+
+
+def as_main_logins(attempts: list[tuple]) -> list[dict]:
+    names = columns_of("portal_logins")
+    return [dict(zip(names, attempt)) for attempt in attempts]
+
+
 def data_loss_alerts(spark, path: str, data_dir: str) -> DataLossAlerts:
     accesses, roster = read_tables(spark, data_dir, "access_logs", "hr_roster")
     history = accesses.where(F.col("timestamp") < "2025-10-01")
@@ -89,6 +95,7 @@ STREAMS = {
     BruteForceWindows: ("auth_logs", "alerts", streams_sql.STREAM_BRUTE_FORCE_WINDOWS),
     BreachAlerts: ("auth_logs", "alerts", streams_sql.STREAM_BREACH_ALERTS),
     TravelAlerts: ("auth_logs", "alerts", streams_sql.STREAM_IMPOSSIBLE_TRAVEL),
+    SprayWaves: ("auth_logs", "waves", streams_sql.STREAM_PASSWORD_SPRAYS),
     AccessIngest: ("csv_lines", "lines", streams_sql.STREAM_ACCESS_INGEST),
     DataLossAlerts: ("access_logs", "alerts", streams_sql.STREAM_INSIDER_ALERTS),
     WorkingSessions: ("access_logs", "sessions", streams_sql.STREAM_ACCESS_SESSIONS),
@@ -98,27 +105,40 @@ STREAMS = {
 
 @pytest.mark.parametrize("kind", STREAMS)
 def test_a_stream_of_shuffled_rows_survives_two_stops(
-    spark, hostile, hostile_dir, tmp_path, side_by_side, kind
+    spark, large_spark, hostile, hostile_dir, tmp_path, side_by_side, kind
 ):
     def check(job_class) -> None:
         table, method, expected = STREAMS[job_class]
         folder = tmp_path / job_class.__name__
-        for number, rows in enumerate(out_of_order(hostile[table], 4)):
-            write_rows(folder / f"feed/{number}.parquet", table, rows)
-        feed = stream_folder(spark, str(folder / "feed"), table, files_per_batch=1)
+        portal = as_main_logins(hostile["portal_logins"]) if job_class is SprayWaves else []
+        batches = out_of_order(hostile[table] + portal, 4)
+        session = large_spark if job_class is DataLossAlerts else spark
         build = (
             partial(data_loss_alerts, data_dir=hostile_dir)
             if job_class is DataLossAlerts
             else job_class
         )
-        for number, committed in ((1, False), (2, True)):
-            job = build(spark, str(folder / "out"))
-            stop_once(job.store, number, committed=committed)
-            with pytest.raises(StreamingQueryException, match="stopped"):
+
+        def arrive(*numbers: int):
+            for number in numbers:
+                write_rows(folder / f"feed/{number}.parquet", table, batches[number], number)
+            feed = stream_folder(session, str(folder / "feed"), table, files_per_batch=1)
+            return build(session, str(folder / "out")), feed
+
+        for numbers, committed in (((0, 1), False), ((2,), True)):
+            job, feed = arrive(*numbers)
+            if isinstance(job, AppendingJob):
                 job.catch_up(feed)
-        job = build(spark, str(folder / "out"))
+                forget_batch(folder / "out", numbers[-1], committed=committed)
+            else:
+                stop_once(job.store, numbers[-1], committed=committed)
+                with pytest.raises(StreamingQueryException, match="stopped"):
+                    job.catch_up(feed)
+                job.store.compact()
+        job, feed = arrive(3)
         job.catch_up(feed)
-        assert job.store.loads() == [f"batch-{number}" for number in range(4)]
+        if not isinstance(job, AppendingJob):
+            assert job.store.loads() == [f"batch-{number}" for number in range(4)]
         context = (
             read_tables(spark, hostile_dir, "customer_profiles")
             if job_class is LiveAccounts
@@ -229,6 +249,7 @@ def test_shuffled_loads_with_a_stop_and_a_repeat_equal_a_full_run(
             target.add("second", second, *context)
         assert_rows(result(target), former)
         assert target.add("second", second, *context)
+        assert target.store.compact()
         assert target.add("third", third, *context)
         assert not target.add("second", second, *context)
         assert_same_table(result(target), run_sql(hostile_dir, expected))
@@ -255,19 +276,17 @@ def test_a_one_row_load_needs_a_small_share_of_a_large_store(spark, tmp_path, mo
     events, *context = read_tables(spark, sample_data("sf0.1"), table, *others)
     target = kind(spark, str(tmp_path))
     target.add("history", events, *context)
-    stored = sum(file.stat().st_size for file in tmp_path.rglob("*.parquet"))
-    opened, read_parquet = set(), DataFrameReader.parquet
-
-    def recording(reader, *paths):
-        history = [Path(path) for path in paths if "commit=0" in path]
-        opened.update(file for folder in history for file in folder.rglob("*.parquet"))
-        return read_parquet(reader, *paths)
-
-    monkeypatch.setattr(DataFrameReader, "parquet", recording)
+    key = F.lit("U00000017" if kind is FlaggedLog else "E00000017")
+    (own,) = spark.range(1).select(F.format_string("bucket=%d", bucket_of(key))).first()
+    sizes = {file: file.stat().st_size for file in tmp_path.rglob("*.parquet")}
+    others = [file for file in tmp_path.rglob("bucket=*/*.parquet") if file.parent.name != own]
+    assert sum(sizes[file] for file in others) > sum(sizes.values()) * 4 / 5
+    # The load would fail if it opened any of these files.
+    for file in others:
+        file.write_bytes(b"damaged on purpose")
     late = {"row_id": -1, "timestamp": at(), "user_id": "U00000017", "login_status": "Success"}
     late |= {"employee_id": "E00000017", "action": "Export", "bytes_transferred": 5}
-    target.add("one", frame(spark, table, [late]), *context)
-    assert 0 < sum(file.stat().st_size for file in opened) < stored / 5
+    assert target.add("one", frame(spark, table, [late]), *context)
 
 
 def test_a_changed_shift_rejudges_an_employee_who_has_no_new_transfer(spark, tmp_path):
