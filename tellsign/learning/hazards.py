@@ -44,7 +44,7 @@ def hazard_ratios(
 
     The ratios maximise the partial likelihood, with Breslow's rule for ties, less half the penalty
     times the squared coefficients. That draws rare levels towards 1, and makes the maximum unique
-    without a reference level. Null is a level like any other.
+    without leaving a level out. Null is a level like any other.
 
     Args:
         spells: One row per account, with the factors, ``duration_days`` from 0 up, and whether it
@@ -117,7 +117,8 @@ def _maximise(likelihood: _PartialLikelihood) -> np.ndarray:
         floor = here.objective - _ROUNDING * max(abs(here.objective), departures)
         while (there := likelihood.at(here.coefficients + step)).objective < floor:
             step = step / 2
-        moves.append((step, here.slope - there.slope))
+        if step @ (change := here.slope - there.slope) > 0:
+            moves.append((step, change))
         here = there
     raise ArithmeticError(f"the hazard ratios have not settled after {_MAX_STEPS} steps")
 

@@ -29,8 +29,9 @@ HISTORY = ("repeat_visits", "last_visit_days", "observed_days")
 _RANGE = 1e5
 # There is at most one visit a day, so visit rates cannot spread over a much shorter time.
 _MIN_ALPHA_DAYS = 0.01
-# Keeps totals of absurd amounts, and the parameters that scale with them, finite.
+# Keeps totals of absurd amounts, and the parameters that scale with them, finite and positive.
 _MAX_VALUE = sys.float_info.max / _RANGE**3
+_STIRLING_FROM = 2000
 
 _log_gamma = np.vectorize(math.lgamma)
 
@@ -182,11 +183,12 @@ def daily_visits(transactions: DataFrame) -> DataFrame:
 def account_histories(visits: DataFrame, today: Column) -> DataFrame:
     """Each account's ``HISTORY`` and what it has ``spent``, up to and including a date."""
     by_account = visits.where(F.col("day") <= today).groupBy("account_id")
+    spent = F.least(F.sum("value"), F.lit(_MAX_VALUE))
     return by_account.agg(
         (F.count("*") - 1).alias("repeat_visits"),
         F.datediff(F.max("day"), F.min("day")).cast("bigint").alias("last_visit_days"),
         F.datediff(today, F.min("day")).cast("bigint").alias("observed_days"),
-        F.least(F.sum("value"), F.lit(_MAX_VALUE)).alias("spent"),
+        F.greatest(spent, F.lit(1 / _MAX_VALUE)).alias("spent"),
     )
 
 
@@ -241,7 +243,10 @@ def _visit_shares(rows: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _log_rising(base: np.ndarray, steps: np.ndarray) -> np.ndarray:
-    return _log_gamma(base + steps) - _log_gamma(base)
+    """``ln Γ(base + steps) - ln Γ(base)``, by Stirling's series where the two would cancel."""
+    end = base + steps
+    series = (base - 0.5) * np.log1p(steps / base) + steps * (np.log(end) - 1 - 1 / 12 / base / end)
+    return np.where(base > _STIRLING_FROM, series, _log_gamma(end) - _log_gamma(base))
 
 
 def _log_alive(r: Column, alpha: Column, a: Column, b: Column) -> Column:

@@ -61,10 +61,13 @@ def maximise(
             slope, curvature = _derivatives(values[winner], len(low))
         else:
             reach = np.linalg.norm(candidates[-1] - point) / 3
-        free = ((point > low) | (slope > 0)) & ((point < high) | (slope < 0))
+        free = np.where(slope > 0, high - point, point - low) > _PROBE
         step = _ascent(slope * free, curvature * np.outer(free, free), reach)
         if slope @ step < _MIN_GAIN:
             break
+        # Stopping at the first bound keeps a step on the ridge that it follows.
+        room = np.where(step > 0, high - point, point - low)
+        step = step / np.max(np.abs(step)[room > _PROBE] / room[room > _PROBE], initial=1)
         candidates = np.clip(point + np.outer(_STEP_SHARES, step), low, high)
     else:
         logger.warning("the likelihood was still rising after %d passes", _MAX_PASSES)
