@@ -5,7 +5,7 @@ neighbours have a bound of at least k (Montresor, De Pellegrini and Miorandi, 20
 only a tally of its neighbours by bound, and hears only of changes. So the links are never shuffled
 again once few nodes change, and a hub has a row per distinct bound, not per link.
 
-That alone would eat into a long chain one node per round. Whenever progress stalls, whole chains
+That alone would eat into a long chain one node per pass. Whenever progress stalls, whole chains
 are therefore brought down at once as connected components.
 """
 
@@ -17,7 +17,7 @@ from tellsign.operators.joins import Lookups, lookup, sized
 from tellsign.operators.tables import record, union_all
 from tellsign.sources.scratch import materialize, release
 
-# Progress has stalled if so many rounds have not halved the number of nodes that change.
+# Progress has stalled if so many passes have not halved the number of nodes that change.
 _PATIENCE = 6
 
 

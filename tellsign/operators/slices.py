@@ -27,7 +27,7 @@ PIECE = "_piece"
 # Session setting: groups of fewer rows than this are never worth cutting.
 MIN_ROWS_SETTING = "spark.tellsign.minSliceRows"
 MIN_ROWS = 20_000
-# Bounds the sample and the cut points, and so everything that is collected or broadcast per slice.
+# Bounds the thinned sample and the cut points, and so all that is collected or broadcast per slice.
 MAX_SLICES = 32_768
 
 _TARGET_ROWS = 2_000_000

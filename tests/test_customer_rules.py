@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tellsign.customers.history import MonthlyHistory
 from tellsign.customers.segments import label_segments, rfm_metrics, segment_customers
+from tellsign.customers.win_back import win_back_outcomes
 from tellsign.rules import AT_RISK_VIP, CHAMPION, CHURNED, NEW_ACTIVE, STANDARD, SegmentRules
 from tests.support import NAN, assert_rows, at, frame, rows_of
 
@@ -116,3 +117,20 @@ def test_a_backfill_resumes_and_rebuilds_single_snapshots(spark, tmp_path, monke
     assert_rows(history.backfill(str(tmp_path), rebuild=[date(2025, 3, 1)]), expected)
     rewritten = {month for month, paths in written().items() if paths != resumed[month]}
     assert rewritten == {"03-01", "07-01"}
+
+
+def test_a_return_counts_from_the_snapshots_midnight_until_just_before_day_ninety(spark):
+    new_year = [(None, f"A{n}", datetime(2025, 1, 1), "Card", 10.0 * n) for n in range(9)]
+    later = [
+        (None, "A8", datetime(2025, 2, 1), "Refund", -2.5),
+        (None, "A8", datetime(2025, 2, 28), "Card", float("nan")),
+        (None, "A7", datetime(2025, 5, 2), "Card", 1.0),
+    ]
+    assert_rows(
+        win_back_outcomes(frame(spark, "transaction_history", new_year + later)),
+        [
+            (date(2025, 2, 1), 2, 150.0, 1, -2.5, 0.5, True),
+            (date(2025, 3, 1), 1, 70.0, 1, 1.0, 1.0, False),
+            (date(2025, 6, 1), 0, 0.0, 0, 0.0, None, False),
+        ],
+    )

@@ -62,6 +62,8 @@ def test_an_analysis_sees_a_delivery_through_an_exported_store(
     main([analysis, *folders])
     assert column(labelled, result[1]) == before
     main(["run", job, *folders])
+    main(["compact", store, "--input", folders[3]])
+    assert list((tmp_path / "out" / store).glob("*/compacted=1"))
     main(["export", store, "--input", folders[3], "--output", exported])
     main([analysis, *folders, option, exported])
     assert column(labelled, result[1]) == after
@@ -116,6 +118,14 @@ def test_a_rollout_changes_only_the_named_limits_and_records_all(spark, folders,
     assert dashboard.where("brute_force > 0").isEmpty()
 
 
+def test_a_stream_takes_its_horizon_from_the_command_line(folders, tmp_path):
+    command = ["run", "stream_brute_force_windows", *folders]
+    main([*command, "--horizon", "90.5", "--csv", str(tmp_path / "alerts")])
+    assert column(tmp_path / "alerts", "failure_count") == ["18"] * 5
+    with pytest.raises(OtherLimitsError, match="'horizon_seconds': 90.5"):
+        main(command)
+
+
 def test_no_job_takes_limits_without_using_them():
     for job in JOBS.values():
         if "limits" in inspect.signature(job).parameters:
