@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.internal import InternalFunction
 from pyspark.sql.types import StructType
 
 from tellsign.functions.logic import holds
@@ -12,23 +13,20 @@ from tellsign.logins.failures import sliding_window, timed_failures
 from tellsign.logins.incremental import LAST_ENTRIES, LINK_FIELDS, link_arrivals
 from tellsign.operators.joins import lookup, sized
 from tellsign.operators.merges import accumulate
-from tellsign.operators.ordered import first_rows
 from tellsign.operators.tables import having, scalar, union_all
 from tellsign.rules import LoginRules
 from tellsign.sources.schemas import LOGIN_FIELDS
+from tellsign.sources.scratch import materialize
 from tellsign.sources.store import Commit, Table
 from tellsign.streaming.job import AppendingJob, UpsertingJob
 
 # The copies of one login are first shared between so many tasks.
 _DEDUP_WAYS = 64
 
-# An address passes the limit at one of its earliest failures, so only those need to be kept.
-ADDRESSES = Table(
-    "addresses",
-    "ip_address string, failure_count bigint, last_failure timestamp_ntz, "
-    "earliest array<timestamp_ntz>, crossed_at timestamp_ntz, formerly_crossed_at timestamp_ntz",
+CROSSINGS = Table(
+    "crossings",
+    "ip_address string, crossed_at timestamp_ntz, formerly_crossed_at timestamp_ntz",
     ("ip_address",),
-    found_by="ip_address",
 )
 WATCHLIST = Table(
     "watchlist",
@@ -93,15 +91,14 @@ class _LoginRuleJob(UpsertingJob):
 class FailureWatchlist(_LoginRuleJob):
     """List the addresses whose failed logins, which never expire, have passed the limit."""
 
-    tables = (ADDRESSES, WATCHLIST)
+    tables = (WATCHLIST,)
+    output_mode = "update"
 
     def prepare(self, feed: DataFrame) -> DataFrame:
-        return having(feed.where(is_failure()), "ip_address").select("ip_address", "timestamp")
+        return _over_the_limit(feed, self.rules)
 
     def update(self, commit: Commit, batch: DataFrame) -> None:
-        changed = _count_failures(commit, batch, self.rules)
-        listed = changed.where(F.col("failure_count") > self.rules.max_failures)
-        commit.write(WATCHLIST, listed.withColumn("first_failure", F.get("earliest", 0)))
+        commit.write(WATCHLIST, batch)
 
     def addresses(self) -> DataFrame:
         """The watchlist, with the time at which each address passed the limit."""
@@ -138,22 +135,24 @@ class BreachAlerts(_LoginRuleJob):
     from new entries, and from stored ones that such a move uncovers.
     """
 
-    tables = (ADDRESSES, ENTRIES, BREACHES)
+    tables = (CROSSINGS, ENTRIES, BREACHES)
+    output_mode = "update"
 
     def prepare(self, feed: DataFrame) -> DataFrame:
-        relevant = having(feed, "ip_address", "timestamp").where(is_failure() | is_entry())
-        return relevant.select("user_id", "ip_address", "timestamp", "login_status")
+        timed = having(feed, "ip_address", "timestamp")
+        crossings = _over_the_limit(timed, self.rules).select("ip_address", "crossed_at")
+        return union_all([crossings, timed.where(is_entry()).select(*ENTRIES.schema.names)])
 
     def update(self, commit: Commit, batch: DataFrame) -> None:
-        changed = _count_failures(commit, batch.where(is_failure()), self.rules)
-        arrivals = commit.write(ENTRIES, batch.where(is_entry()))
-        sources = sized(arrivals.select("ip_address").distinct())
-        used = commit.after(
-            ADDRESSES, lambda rows: rows.join(sources, "ip_address", "left_semi"), near=sources
-        )
-        breaches = _after_crossing(arrivals, used)
-        if commit.number:
-            breaches = breaches.unionByName(self._uncovered(commit, changed))
+        batch = materialize(batch)
+        arrivals = commit.write(ENTRIES, having(batch, "user_id"))
+        crossed, formerly = F.col("crossed_at"), F.col("formerly_crossed_at")
+        known = commit.before(CROSSINGS).select("ip_address", crossed.alias("formerly_crossed_at"))
+        compared = having(batch, "crossed_at").join(known, "ip_address", "left")
+        moved = commit.write(CROSSINGS, compared.where(~crossed.eqNullSafe(formerly)))
+        recent = commit.before(ENTRIES, since=scalar(moved.agg(F.min(crossed))))
+        uncovered = _after_crossing(recent, moved).where(~holds(F.col("timestamp") > formerly))
+        breaches = uncovered.unionByName(_after_crossing(arrivals, commit.after(CROSSINGS)))
         news = breaches.groupBy(*BREACHES.keys).agg(
             F.count("*").alias("breach_count"),
             F.min("timestamp").alias("first_breach"),
@@ -172,12 +171,6 @@ class BreachAlerts(_LoginRuleJob):
         """One row per user and address with a breach."""
         return self.store.read(BREACHES)
 
-    def _uncovered(self, commit: Commit, changed: DataFrame) -> DataFrame:
-        moment, formerly = F.col("timestamp"), F.col("formerly_crossed_at")
-        moved = changed.where(~F.col("crossed_at").eqNullSafe(formerly))
-        recent = commit.before(ENTRIES, since=scalar(moved.agg(F.min("crossed_at"))))
-        return _after_crossing(recent, moved).where(~holds(moment > formerly))
-
 
 class TravelAlerts(_LoginRuleJob):
     """Alert on impossible travel, and raise or withdraw alerts as late logins fill the gaps."""
@@ -200,31 +193,26 @@ class TravelAlerts(_LoginRuleJob):
         return self.store.read(TRAVEL_ALERTS)
 
 
-def _count_failures(commit: Commit, failures: DataFrame, rules: LoginRules) -> DataFrame:
-    """Fold failures into ``ADDRESSES`` and return the rows that changed."""
-    needed = rules.max_failures + 1
-    counts = failures.groupBy("ip_address").agg(
-        F.count("*").alias("failure_count"), F.max("timestamp").alias("last_failure")
-    )
-    firsts = first_rows(
-        having(failures, "timestamp"), ["ip_address"], ["timestamp"], needed, "place"
-    )
-    earliest = F.slice(F.sort_array(F.flatten(F.collect_list("earliest"))), 1, needed)
-    return accumulate(
-        commit,
-        ADDRESSES,
-        union_all([counts, firsts.select("ip_address", F.array("timestamp").alias("earliest"))]),
-        F.sum("failure_count").alias("failure_count"),
-        F.max("last_failure").alias("last_failure"),
-        earliest.alias("earliest"),
-        F.get(earliest, needed - 1).alias("crossed_at"),
-        F.max("crossed_at").alias("formerly_crossed_at"),
+def _over_the_limit(feed: DataFrame, rules: LoginRules) -> DataFrame:
+    """The watchlist as a streaming aggregate, whose running figures Spark keeps as state.
+
+    An address passes the limit at one of its earliest failures, so only those are kept. Unlike
+    ``collect_list``, the aggregate behind Spark's own top-k functions never holds more than that.
+    """
+    earliest = InternalFunction.collect_top_k(F.col("timestamp"), rules.max_failures + 1, True)
+    return (
+        having(feed.where(is_failure()), "ip_address")
+        .groupBy("ip_address")
+        .agg(
+            F.count("*").alias("failure_count"),
+            F.min("timestamp").alias("first_failure"),
+            F.max("timestamp").alias("last_failure"),
+            F.get(F.sort_array(earliest), rules.max_failures).alias("crossed_at"),
+        )
+        .where(F.col("failure_count") > rules.max_failures)
     )
 
 
-def _after_crossing(entries: DataFrame, addresses: DataFrame) -> DataFrame:
-    crossings = having(addresses, "crossed_at").select(
-        "ip_address", "crossed_at", "formerly_crossed_at"
-    )
+def _after_crossing(entries: DataFrame, crossings: DataFrame) -> DataFrame:
     matched = lookup(entries, sized(crossings), ["ip_address"], "inner")
     return matched.where(F.col("timestamp") > F.col("crossed_at"))
