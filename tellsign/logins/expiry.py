@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tellsign.functions.geo import haversine_km, travel_speed_kmh
 from tellsign.functions.logic import holds
 from tellsign.functions.predicates import is_failure, is_impossible_speed
-from tellsign.functions.times import TICK, elapsed_hours, to_micros
+from tellsign.functions.times import TICK, to_micros
 from tellsign.ingest.lateness import lateness_profile
 from tellsign.logins.detection import is_entry
 from tellsign.logins.failures import sliding_window, timed_failures
@@ -34,6 +34,7 @@ ALERT_QUERIES = (WINDOWS, TRAVEL, BREACHES, WATCHLIST)
 
 _ALERT_KEY = ("ip_address", "user_id", "window_start", "row_id")
 _HORIZON = ("permille", "horizon_seconds")
+_HOUR = timedelta(hours=1) // TICK
 # A horizon in microseconds, or None for state that never expires.
 _Micros = int | None
 _Figure = Callable[[_Micros], Column]
@@ -119,11 +120,11 @@ class ExpiryTrial:
         def raised(case: _Micros) -> Column:
             last = F.col(f"last_{case}")
             distance = haversine_km(last.latitude, last.longitude, "latitude", "longitude")
-            speed = travel_speed_kmh(distance, elapsed_hours(last.timestamp, "timestamp"))
-            remembered = ~_is_forgotten(to_micros(last.timestamp), case)
+            speed = travel_speed_kmh(distance, (F.col("at") - last.at) / _HOUR)
+            remembered = ~_is_forgotten(last.at, case)
             return _is_kept(case) & remembered & is_impossible_speed(speed, self._rules)
 
-        entry = F.struct("timestamp", "row_id", "latitude", "longitude")
+        entry = F.struct("at", "row_id", "latitude", "longitude")
         entries = having(self._logins.where(is_entry()), "timestamp")
         kept = {f"last_{case}": F.when(_is_kept(case), entry) for case in self._cases}
         previous = {name: highest(value).before() for name, value in kept.items()}
