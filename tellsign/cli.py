@@ -21,8 +21,12 @@ from tellsign.sources import files
 from tellsign.sources.csv import csv_sink
 from tellsign.sources.inputs import Inputs
 from tellsign.sources.parquet import write_table
+from tellsign.sources.store import Store
+from tellsign.streaming.change_points import LiveShifts
 from tellsign.streaming.customers import LiveAccounts
+from tellsign.streaming.expiring import ExpiringBreaches, ExpiringTravel
 from tellsign.streaming.insiders import WorkingSessions
+from tellsign.streaming.job import UpsertingJob
 from tellsign.streaming.logins import (
     BreachAlerts,
     BruteForceWindows,
@@ -49,8 +53,11 @@ _STORES = {
     "live_breaches": BreachAlerts,
     "live_sprays": SprayWaves,
     "live_sessions": WorkingSessions,
+    "live_shifts": LiveShifts,
     "live_accounts": LiveAccounts,
 }
+# The jobs that keep other tables in those folders when they run with a horizon.
+_EXPIRING_STORES = {"live_travel": ExpiringTravel, "live_breaches": ExpiringBreaches}
 # How to read a store as a plain table.
 _EXPORTS = {
     "roster": Roster.rows,
@@ -78,7 +85,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("tellsign").setLevel(logging.INFO)
     spark = build_session(f"tellsign {args.command}")
     if args.command == "compact":
-        print(*_open_store(spark, args).store.compact(), sep="\n")
+        print(*_compact(spark, args), sep="\n")
         return
     actions = {"run": _run_job, "all": _run_analyses, "export": _export}
     actions.get(args.command, _run_analysis)(spark, args).show(truncate=60)
@@ -107,14 +114,25 @@ def _run_job(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def _export(spark: SparkSession, args: Namespace) -> DataFrame:
-    return csv_sink(_EXPORTS[args.store](_open_store(spark, args)), args.output)
+    job = _STORES[args.store](spark, _store_path(spark, args))
+    return csv_sink(_EXPORTS[args.store](job), args.output)
 
 
-def _open_store(spark: SparkSession, args: Namespace):
+def _compact(spark: SparkSession, args: Namespace) -> list[str]:
+    path, job = _store_path(spark, args), _STORES[args.store]
+    expiring = _EXPIRING_STORES.get(args.store)
+    if expiring and files.exists(spark, f"{path}/{expiring.tables[0].name}"):
+        job = expiring
+    if issubclass(job, UpsertingJob):
+        return Store(spark, path, job.tables).compact()
+    return job(spark, path).store.compact()
+
+
+def _store_path(spark: SparkSession, args: Namespace) -> str:
     path = f"{args.input}/{args.store}"
     if not files.exists(spark, path):
         raise FileNotFoundError(f"{args.input} has no store {args.store}")
-    return _STORES[args.store](spark, path)
+    return path
 
 
 def _limits(args: Namespace) -> Limits:

@@ -14,71 +14,105 @@ from tellsign.operators.scans import Scan, highest, total
 from tellsign.operators.tables import having, record
 from tellsign.sources.scratch import materialize
 
+ALLOWANCE = 0.5
+ALARM = 5.0
+
 _EMPLOYEE = "employee_id"
+TRANSFER = (_EMPLOYEE, "timestamp", SIZE)
+SHIFT_FIELDS = (
+    "employee_id string, started timestamp_ntz, alarm_at timestamp_ntz, peak_at timestamp_ntz, "
+    "usual_bytes double, peak_score double, shifted_transfers bigint, shifted_bytes bigint"
+)
+
+
+def scorable_transfers(accesses: DataFrame) -> DataFrame:
+    """The ``TRANSFER`` columns of the transfers that have a time and a positive size."""
+    timed = having(measured_transfers(accesses), "timestamp")
+    return timed.where(F.col(SIZE) > 0).select(*TRANSFER)
+
+
+def distinct_transfers(accesses: DataFrame) -> DataFrame:
+    """Each of the :func:`scorable_transfers` once, with its ``count``."""
+    return scorable_transfers(accesses).groupBy(*TRANSFER).count()
+
 
+def usual_sizes(transfers: DataFrame) -> DataFrame:
+    """Each employee's ``mean_log`` of the sizes of some :func:`distinct_transfers`."""
+    mean_log = F.sum(_exact(F.log(SIZE)) * _repeats()).cast("double") / F.sum("count")
+    return transfers.groupBy(_EMPLOYEE).agg(mean_log.alias("mean_log"))
 
-def cumulative_scores(accesses: DataFrame, allowance: float = 0.5) -> DataFrame:
+
+def cumulative_scores(accesses: DataFrame, allowance: float = ALLOWANCE) -> DataFrame:
+    """The :func:`scores_against` the usual sizes of the same log."""
+    transfers = materialize(distinct_transfers(accesses))
+    return scores_against(transfers, sized(usual_sizes(transfers)), allowance)
+
+
+def scores_against(transfers: DataFrame, usual: DataFrame, allowance: float) -> DataFrame:
     """Each employee's ``score`` after every distinct transfer, in the order of time and size.
 
     A transfer adds the logarithm of its size over ``usual_bytes``, less the allowance, and the
     score never falls below 0. That looks sequential, but it equals a running total's height above
     its own lowest point so far. Both merge, so a busy account is shared between tasks.
 
-    ``run`` numbers the series of transfers since the score was last 0, and ``run_transfers`` and
-    ``run_bytes`` count it so far. Transfers without a time or a positive size are left out.
-    """
-    positive = having(measured_transfers(accesses), "timestamp").where(F.col(SIZE) > 0)
-    transfers = materialize(positive.groupBy(_EMPLOYEE, "timestamp", SIZE).count())
-    repeats = F.col("count").cast("decimal(13,0)")
-    mean_log = F.sum(_exact(F.log(SIZE)) * repeats).cast("double") / F.sum("count")
-    usual = sized(transfers.groupBy(_EMPLOYEE).agg(mean_log.alias("mean_log")))
+    ``run`` numbers each series of transfers that ends with a score of 0. ``run_transfers`` and
+    ``run_bytes`` count since the score was last 0. Employees without a usual size are left out.
 
+    Args:
+        transfers: A stored table of :func:`distinct_transfers`.
+        usual: A stored or sized table of :func:`usual_sizes`.
+    """
     excess = _exact(F.log(SIZE) - F.col("mean_log") - allowance)
     sums = {
-        "depth": total(-excess * repeats),
+        "depth": total(-excess * _repeats()),
         "transfers": total("count"),
-        "bytes": total(F.col(SIZE) * repeats),
+        "bytes": total(F.col(SIZE) * _repeats()),
     }
     # Of equally deep points the latest is the greatest, and the start counts as one.
     deepest = highest(F.greatest(F.struct(*sums), record(**dict.fromkeys(sums, 0))))
-    compared = lookup(transfers, usual, [_EMPLOYEE])
-    scan = Scan.of(compared, [_EMPLOYEE], ["timestamp", SIZE], keys_from=transfers)
-    return scan.add(sums).add({"low": deepest}).rows.select(
-        _EMPLOYEE,
-        "timestamp",
-        SIZE,
+    compared = lookup(transfers, usual, [_EMPLOYEE], "inner")
+    scan = Scan.of(compared, [_EMPLOYEE], ["timestamp", SIZE], keys_from=transfers).add(sums)
+    return scan.add({"low": deepest, "former_low": deepest.before()}).rows.select(
+        *TRANSFER,
         F.exp("mean_log").alias("usual_bytes"),
         (F.col("low.depth") - F.col("depth")).cast("double").alias("score"),
-        F.col("low.transfers").alias("run"),
+        F.zeroifnull("former_low.transfers").alias("run"),
         (F.col("transfers") - F.col("low.transfers")).alias("run_transfers"),
         (F.col("bytes") - F.col("low.bytes")).alias("run_bytes"),
     )
 
 
-def upward_shifts(accesses: DataFrame, allowance: float = 0.5, alarm: float = 5.0) -> DataFrame:
+def describe_runs(scores: DataFrame, alarm: float, *figures: Column) -> DataFrame:
+    """The ``SHIFT_FIELDS`` and any further aggregates of every run, alarming or not."""
+    score, so_far = F.col("score"), F.col("run_transfers")
+    peak = F.max(F.struct(score, -so_far, so_far, "run_bytes", "timestamp"))
+    described = scores.groupBy(_EMPLOYEE, "run").agg(
+        F.min("timestamp").alias("started"),
+        F.min(F.when(score > alarm, F.col("timestamp"))).alias("alarm_at"),
+        peak["timestamp"].alias("peak_at"),
+        F.max("usual_bytes").alias("usual_bytes"),
+        peak["score"].alias("peak_score"),
+        peak["run_transfers"].alias("shifted_transfers"),
+        peak["run_bytes"].cast("bigint").alias("shifted_bytes"),
+        *figures,
+    )
+    return described.drop("run")
+
+
+def upward_shifts(
+    accesses: DataFrame, allowance: float = ALLOWANCE, alarm: float = ALARM
+) -> DataFrame:
     """One row per run of positive :func:`cumulative_scores` that rises above ``alarm``.
 
     The shift ``started`` with the run, could be known at ``alarm_at``, and most likely ended at
     ``peak_at``. ``shifted_transfers`` and ``shifted_bytes`` count from its start through that peak.
     """
-    score, so_far = F.col("score"), F.col("run_transfers")
-    peak = F.max(F.struct(score, -so_far, so_far, "run_bytes", "timestamp"))
-    return (
-        cumulative_scores(accesses, allowance)
-        .where(score > 0)
-        .groupBy(_EMPLOYEE, "run")
-        .agg(
-            F.min("timestamp").alias("started"),
-            F.min(F.when(score > alarm, F.col("timestamp"))).alias("alarm_at"),
-            peak["timestamp"].alias("peak_at"),
-            F.max("usual_bytes").alias("usual_bytes"),
-            peak["score"].alias("peak_score"),
-            peak["run_transfers"].alias("shifted_transfers"),
-            peak["run_bytes"].cast("bigint").alias("shifted_bytes"),
-        )
-        .where(F.col("peak_score") > alarm)
-        .drop("run")
-    )
+    positive = cumulative_scores(accesses, allowance).where(F.col("score") > 0)
+    return describe_runs(positive, alarm).where(F.col("peak_score") > alarm)
+
+
+def _repeats() -> Column:
+    return F.col("count").cast("decimal(13,0)")
 
 
 def _exact(logarithm: Column) -> Column:

@@ -229,3 +229,29 @@ SELECT *, (
         AND log.timestamp BETWEEN waves.started AND ended + INTERVAL 30 MINUTE) AS users_entered
 FROM waves
 """
+
+
+def upward_shifts(in_baseline: str = "true") -> str:
+    """Runs of the cumulative score that pass the alarm, against the mean of some transfers."""
+    return f"""
+WITH RECURSIVE numbered AS (
+    SELECT employee_id, timestamp, bytes_transferred AS size,
+        exp(avg(ln(bytes_transferred)) FILTER ({in_baseline}) OVER (PARTITION BY employee_id))
+            AS usual_bytes,
+        row_number() OVER (PARTITION BY employee_id ORDER BY timestamp, bytes_transferred) AS n
+    FROM {transfers()} WHERE timestamp IS NOT NULL AND bytes_transferred > 0
+    QUALIFY usual_bytes IS NOT NULL),
+scores(employee_id, n, score, run) AS (
+    SELECT DISTINCT employee_id, 0::BIGINT, 0e0, 0::BIGINT FROM numbered
+    UNION ALL
+    SELECT t.employee_id, t.n, greatest(0, score + ln(size / usual_bytes) - 0.5),
+        CASE WHEN score > 0 THEN run ELSE t.n END
+    FROM scores JOIN numbered t ON t.employee_id = scores.employee_id AND t.n = scores.n + 1)
+SELECT employee_id, min(timestamp) AS started, min(timestamp) FILTER (score > 5) AS alarm_at,
+    max(timestamp) AS peak_at, usual_bytes, max(score) AS peak_score,
+    count(*) AS shifted_transfers, sum(size)::BIGINT AS shifted_bytes
+FROM (
+    FROM scores JOIN numbered USING (employee_id, n) WHERE score > 0
+    QUALIFY n <= first(n) OVER (PARTITION BY employee_id, run ORDER BY score DESC, n))
+GROUP BY employee_id, usual_bytes, run HAVING peak_score > 5
+"""

@@ -13,15 +13,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tellsign.functions.times import wall_clock
+from tellsign.insiders.change_points import distinct_transfers, usual_sizes
 from tellsign.insiders.detection import transfer_baselines
-from tellsign.operators.tables import union_all
+from tellsign.operators.tables import Transform, union_all
 from tellsign.rules import Limits
 from tellsign.sources import files
 from tellsign.sources.parquet import read_tables, write_table
 from tellsign.sources.replay import arrival_folder, replay_table, stream_folder
 from tellsign.sources.scratch import output_path
+from tellsign.streaming.change_points import LiveShifts
 from tellsign.streaming.customers import LiveAccounts
-from tellsign.streaming.expiring import ExpiringWindows, FailureEpisodes
+from tellsign.streaming.expiring import (
+    ExpiringBreaches,
+    ExpiringTravel,
+    ExpiringWindows,
+    FailureEpisodes,
+)
 from tellsign.streaming.insiders import AccessIngest, DataLossAlerts, WorkingSessions
 from tellsign.streaming.job import StreamJob
 from tellsign.streaming.logins import (
@@ -87,10 +94,14 @@ def stream_impossible_travel(
     output_dir: str | None = None,
     every: str | None = None,
     limits: Limits = Limits(),
+    horizon: timedelta | None = None,
 ) -> DataFrame:
     """Alert on impossible travel, correcting the alerts when late logins arrive."""
     folder = output_path(spark, output_dir, "live_travel")
-    job = TravelAlerts(spark, folder, limits.logins)
+    if horizon is None:
+        job = TravelAlerts(spark, folder, limits.logins)
+    else:
+        job = ExpiringTravel(spark, folder, horizon, limits.logins)
     _feed(job, data_dir, "auth_logs", every)
     return job.alerts()
 
@@ -101,10 +112,14 @@ def stream_breach_alerts(
     output_dir: str | None = None,
     every: str | None = None,
     limits: Limits = Limits(),
+    horizon: timedelta | None = None,
 ) -> DataFrame:
     """List accounts to reset: those entered from an address that had passed the failure limit."""
     folder = output_path(spark, output_dir, "live_breaches")
-    job = BreachAlerts(spark, folder, limits.logins)
+    if horizon is None:
+        job = BreachAlerts(spark, folder, limits.logins)
+    else:
+        job = ExpiringBreaches(spark, folder, horizon, limits.logins)
     _feed(job, data_dir, "auth_logs", every)
     return job.alerts()
 
@@ -143,15 +158,28 @@ def stream_insider_alerts(
     """Check each arriving transfer against the shifts and the baselines from before ``since``."""
     accesses, roster = read_tables(spark, data_dir, "access_logs", "hr_roster")
     folder = output_path(spark, output_dir, "live_data_loss")
-    baseline_path = f"{folder}/baselines"
-    if not files.exists(spark, f"{baseline_path}/_SUCCESS"):
-        history = accesses.where(F.col("timestamp") < wall_clock(since))
-        write_table(transfer_baselines(history), baseline_path)
-    job = DataLossAlerts(spark, folder, roster, spark.read.parquet(baseline_path), limits.insiders)
+    baselines = _fixed_baselines(folder, accesses, since, transfer_baselines)
+    job = DataLossAlerts(spark, folder, roster, baselines, limits.insiders)
     _feed(job, data_dir, "access_logs", every)
     return job.alerts()
 
 
+def stream_transfer_change_points(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    every: str | None = None,
+    since: date = BASELINE_END,
+) -> DataFrame:
+    """Alert as soon as an employee's transfers stay larger than was usual before ``since``."""
+    (accesses,) = read_tables(spark, data_dir, "access_logs")
+    folder = output_path(spark, output_dir, "live_shifts")
+    usual = _fixed_baselines(folder, distinct_transfers(accesses), since, usual_sizes)
+    job = LiveShifts(spark, folder, usual)
+    _feed(job, data_dir, "access_logs", every)
+    return job.shifts()
+
+
 def stream_access_sessions(
     spark: SparkSession,
     data_dir: str,
@@ -175,6 +203,14 @@ def stream_rfm_upsert(
     return job.accounts(*read_tables(spark, data_dir, "customer_profiles"))
 
 
+def _fixed_baselines(folder: str, log: DataFrame, since: date, measure: Transform) -> DataFrame:
+    """A job's baselines, which its first run measures on the log before ``since``."""
+    spark, path = log.sparkSession, f"{folder}/baselines"
+    if not files.exists(spark, f"{path}/_SUCCESS"):
+        write_table(measure(log.where(F.col("timestamp") < wall_clock(since))), path)
+    return spark.read.parquet(path)
+
+
 def _feed(job: StreamJob, data_dir: str, table: str, every: str | None) -> None:
     job.start(_source(job, data_dir, table, every), every).awaitTermination()
 

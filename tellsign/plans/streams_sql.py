@@ -43,6 +43,8 @@ SELECT {sql.ACCESS_FIELDS}, department, z AS robust_z_score, flagged_threat
 FROM {sql.flagged_accesses(history="history")} WHERE flagged_threat <> 'None'
 """
 
+STREAM_TRANSFER_CHANGE_POINTS = sql.upward_shifts("timestamp < '2025-10-01'")
+
 STREAM_ACCESS_SESSIONS = """
 SELECT employee_id, started, max(timestamp) AS ended, count(*) AS access_count,
     coalesce(sum(bytes_transferred) FILTER (action IN ('Download', 'Export')), 0)::BIGINT

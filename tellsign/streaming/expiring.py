@@ -1,8 +1,12 @@
-"""Live brute-force jobs whose state stays bounded, because it expires after a horizon.
+"""Live login alerts whose state stays bounded, because it expires after a horizon.
 
-Spark's watermark trails the newest failure of the earlier batches by the horizon. Windows that end
+Spark's watermark trails the newest login of the earlier batches by the horizon. Windows that end
 before it are evicted, and logins that would fall only into those are dropped. That is a little more
 lenient than :mod:`tellsign.logins.expiry`, which shows beforehand what a horizon can cost.
+
+Travel and breaches depend on the order of a key's logins, and Spark's per-key state would put a hot
+user or address into one task. Those two jobs therefore look back into tables that are partitioned
+by week, and never further than one horizon behind the watermark.
 """
 
 from dataclasses import asdict
@@ -11,11 +15,38 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tellsign.functions.logic import holds
+from tellsign.functions.predicates import is_failure
 from tellsign.functions.times import TICK, add_days, from_micros, to_micros
+from tellsign.logins.detection import is_entry, measure_hops, previous_login
 from tellsign.logins.failures import sliding_window, timed_failures
+from tellsign.operators.joins import lookup
+from tellsign.operators.ordered import count_open_spans
+from tellsign.operators.sessions import CELL, cell_spans, merge_spans
+from tellsign.operators.tables import having, scalar, union_all
 from tellsign.rules import LoginRules
-from tellsign.streaming.job import AppendingJob, StreamJob
-from tellsign.streaming.logins import BruteForceWindows
+from tellsign.sources.scratch import materialize
+from tellsign.sources.store import Commit, Table
+from tellsign.streaming.job import AppendingJob, StreamJob, UpsertingJob
+from tellsign.streaming.logins import TRAVEL_ALERTS, BruteForceWindows, earliest_failures
+
+LOCATED_ENTRIES = Table(
+    "located_entries",
+    "row_id bigint, user_id string, timestamp timestamp_ntz, latitude double, longitude double",
+    timed_by="timestamp",
+)
+ADDRESSED_ENTRIES = Table(
+    "addressed_entries",
+    "row_id bigint, user_id string, ip_address string, timestamp timestamp_ntz",
+    timed_by="timestamp",
+)
+EPISODES = Table(
+    "episodes",
+    "ip_address string, started timestamp_ntz, ended timestamp_ntz, earliest array<timestamp_ntz>",
+    ("ip_address", "started"),
+    timed_by="ended",
+)
+BREACHING_ENTRIES = Table("breaching_entries", ADDRESSED_ENTRIES.columns, ("row_id",))
 
 # Lets each task merge its own failures first, so that an attacker makes no hot key.
 _MERGE_LOCALLY = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
@@ -38,16 +69,31 @@ class _ExpiringJob(StreamJob):
     def _interval(self) -> str:
         return f"{self.horizon // TICK} microseconds"
 
-    def _watermarked_failures(self, feed: DataFrame) -> DataFrame:
-        """The failures with an ``instant``: the log's clock read as UTC, as a watermark needs.
+    def _watermarked(self, logins: DataFrame) -> DataFrame:
+        """The logins with an ``instant``: the log's clock read as UTC, as a watermark needs.
 
         One login from a clock that runs far ahead would expire everything and silence the job, so
         those that lie more than a day in the future are left out.
         """
-        believable = timed_failures(feed).where(F.col("timestamp") <= add_days(F.localtimestamp()))
+        believable = logins.where(F.col("timestamp") <= add_days(F.localtimestamp()))
         timed = believable.withColumn("instant", F.timestamp_micros(to_micros("timestamp")))
         return timed.withWatermark("instant", self._interval)
 
+    def _in_time(self, logins: DataFrame) -> DataFrame:
+        """The logins that are not behind the watermark, which only a stateful step enforces."""
+        return self._watermarked(logins).dropDuplicatesWithinWatermark(["row_id"]).drop("instant")
+
+    def _within_reach(self, commit: Commit, table: Table, news: DataFrame, key: str) -> DataFrame:
+        """The stored rows of each key in the news, from a horizon before its first new login on."""
+        reach = F.min("timestamp") - F.lit(self.horizon)
+        touched = materialize(news.groupBy(key).agg(reach.alias("reach")))
+
+        def reachable(rows: DataFrame) -> DataFrame:
+            theirs = lookup(rows, touched, [key], "inner")
+            return theirs.where(F.col(table.timed_by) >= F.col("reach")).drop("reach")
+
+        return commit.before(table, reachable, since=scalar(touched.agg(F.min("reach"))))
+
 
 class ExpiringWindows(_ExpiringJob, BruteForceWindows):
     """Brute-force alerts in sliding windows, keeping only the windows within the horizon."""
@@ -55,7 +101,7 @@ class ExpiringWindows(_ExpiringJob, BruteForceWindows):
     def prepare(self, feed: DataFrame) -> DataFrame:
         bounds = [_on_the_log_clock(f"window.{edge}").alias(edge) for edge in ("start", "end")]
         return (
-            self._watermarked_failures(feed)
+            self._watermarked(timed_failures(feed))
             .groupBy("ip_address", sliding_window("instant"))
             .agg(F.count("*").alias("failure_count"))
             .where(F.col("failure_count") > self.rules.max_failures)
@@ -78,7 +124,7 @@ class FailureEpisodes(_ExpiringJob, AppendingJob):
     def prepare(self, feed: DataFrame) -> DataFrame:
         self.spark.conf.set(_MERGE_LOCALLY, True)
         return (
-            self._watermarked_failures(feed)
+            self._watermarked(timed_failures(feed))
             .groupBy("ip_address", F.session_window("instant", self._interval))
             .agg(
                 F.count("*").alias("failure_count"),
@@ -93,5 +139,93 @@ class FailureEpisodes(_ExpiringJob, AppendingJob):
         return self.rows()
 
 
+class ExpiringTravel(_ExpiringJob, UpsertingJob):
+    """Impossible travel, where a user's last place is forgotten after a horizon without a login.
+
+    A login that is late, but not behind the watermark, still raises or withdraws alerts.
+    """
+
+    tables = (LOCATED_ENTRIES, TRAVEL_ALERTS)
+
+    def prepare(self, feed: DataFrame) -> DataFrame:
+        return self._in_time(feed.where(is_entry()).select(*LOCATED_ENTRIES.schema.names))
+
+    def update(self, commit: Commit, batch: DataFrame) -> None:
+        arrivals = commit.write(LOCATED_ENTRIES, batch)
+        recent = self._within_reach(commit, LOCATED_ENTRIES, arrivals, "user_id")
+        entries = materialize(union_all([arrivals.withColumn("is_new", F.lit(True)), recent]))
+        linked = previous_login(entries, follows_new="is_new").where("is_new OR follows_new")
+        remembered = F.col("timestamp") <= F.col("prev_timestamp") + F.lit(self.horizon)
+        alarming = holds(F.col("impossible") & remembered)
+        hops = materialize(measure_hops(linked, self.rules).where(alarming | F.isnull("is_new")))
+        commit.write(TRAVEL_ALERTS, hops.where(alarming), removed=hops.where(~alarming))
+
+    def alerts(self) -> DataFrame:
+        """The logins that are impossible travel from a place that was still remembered."""
+        return self.store.read(TRAVEL_ALERTS)
+
+
+class ExpiringBreaches(_ExpiringJob, UpsertingJob):
+    """Breach alerts, where an address is forgiven after a horizon without a failure.
+
+    An episode of failures makes its address suspect from the failure that passes the limit until a
+    horizon after its last. A late failure can only lengthen or unite episodes, so it may uncover
+    breaches among the stored logins but never withdraws one. The horizon is at least a second.
+    """
+
+    tables = (ADDRESSED_ENTRIES, EPISODES, BREACHING_ENTRIES)
+
+    def prepare(self, feed: DataFrame) -> DataFrame:
+        relevant = having(feed.where(is_entry() | is_failure()), "ip_address")
+        return self._in_time(relevant.select(*ADDRESSED_ENTRIES.schema.names, "login_status"))
+
+    def update(self, commit: Commit, batch: DataFrame) -> None:
+        batch = materialize(batch)
+        failures = batch.where(is_failure())
+        known = materialize(self._within_reach(commit, EPISODES, batch, "ip_address"))
+        episodes = materialize(self._episodes(known, failures))
+        commit.write(
+            EPISODES,
+            episodes.join(known, EPISODES.schema.names, "left_anti"),
+            removed=known.join(episodes, list(EPISODES.keys), "left_anti"),
+        )
+        entries = [
+            self._within_reach(commit, ADDRESSED_ENTRIES, failures, "ip_address"),
+            commit.write(ADDRESSED_ENTRIES, batch.where(is_entry())),
+        ]
+        commit.write(BREACHING_ENTRIES, self._while_suspect(union_all(entries), episodes))
+
+    def alerts(self) -> DataFrame:
+        """One row per user and address with a breach."""
+        return (
+            self.store.read(BREACHING_ENTRIES)
+            .groupBy("user_id", "ip_address")
+            .agg(
+                F.count("*").alias("breach_count"),
+                F.min("timestamp").alias("first_breach"),
+                F.max("timestamp").alias("last_breach"),
+            )
+        )
+
+    def _episodes(self, known: DataFrame, failures: DataFrame) -> DataFrame:
+        """The known episodes with new failures merged in. Each keeps only its earliest ones."""
+        cell = timedelta(seconds=int(self.horizon.total_seconds()))
+        earliest = earliest_failures(self.rules).alias("earliest")
+        spans = union_all([known, cell_spans(failures, ["ip_address"], cell, earliest).drop(CELL)])
+        single = spans.withColumn("timestamp", F.explode("earliest")).drop("earliest")
+        return merge_spans(single, ["ip_address"], self.horizon, earliest)
+
+    def _while_suspect(self, entries: DataFrame, episodes: DataFrame) -> DataFrame:
+        suspect = episodes.where(F.size("earliest") > self.rules.max_failures).select(
+            "ip_address",
+            (F.array_max("earliest") + F.lit(TICK)).alias("opens"),
+            (F.col("ended") + F.lit(self.horizon + TICK)).alias("closes"),
+            F.lit(0).alias("row_id"),
+        )
+        addresses = materialize(suspect.select("ip_address").distinct())
+        doubtful = materialize(lookup(entries, addresses, ["ip_address"], "left_semi"))
+        return count_open_spans(doubtful, suspect, ["ip_address"], "open").where("open > 0")
+
+
 def _on_the_log_clock(instant: str) -> Column:
     return from_micros(F.unix_micros(instant))

@@ -1,6 +1,6 @@
 """Live account-takeover jobs on a stream of logins."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.internal import InternalFunction
 from pyspark.sql.types import StructType
@@ -193,13 +193,17 @@ class TravelAlerts(_LoginRuleJob):
         return self.store.read(TRAVEL_ALERTS)
 
 
-def _over_the_limit(feed: DataFrame, rules: LoginRules) -> DataFrame:
-    """The watchlist as a streaming aggregate, whose running figures Spark keeps as state.
+def earliest_failures(rules: LoginRules) -> Column:
+    """An aggregate of the first timestamps in order, up to the one that passes the limit.
 
-    An address passes the limit at one of its earliest failures, so only those are kept. Unlike
-    ``collect_list``, the aggregate behind Spark's own top-k functions never holds more than that.
+    Unlike ``collect_list``, the aggregate behind Spark's own top-k functions never holds more.
     """
-    earliest = InternalFunction.collect_top_k(F.col("timestamp"), rules.max_failures + 1, True)
+    kept = InternalFunction.collect_top_k(F.col("timestamp"), rules.max_failures + 1, True)
+    return F.sort_array(kept)
+
+
+def _over_the_limit(feed: DataFrame, rules: LoginRules) -> DataFrame:
+    """The watchlist as a streaming aggregate, whose running figures Spark keeps as state."""
     return (
         having(feed.where(is_failure()), "ip_address")
         .groupBy("ip_address")
@@ -207,7 +211,7 @@ def _over_the_limit(feed: DataFrame, rules: LoginRules) -> DataFrame:
             F.count("*").alias("failure_count"),
             F.min("timestamp").alias("first_failure"),
             F.max("timestamp").alias("last_failure"),
-            F.get(F.sort_array(earliest), rules.max_failures).alias("crossed_at"),
+            F.get(earliest_failures(rules), rules.max_failures).alias("crossed_at"),
         )
         .where(F.col("failure_count") > rules.max_failures)
     )

@@ -11,7 +11,10 @@ from pyspark.sql import functions as F
 from tellsign.insiders.change_points import cumulative_scores, upward_shifts
 from tellsign.insiders.detection import detect_slow_leak
 from tellsign.operators.scans import Scan, highest, lowest, total
-from tests.support import assert_rows, at, frame, plan_of
+from tellsign.sources.limits import OtherLimitsError
+from tellsign.sources.replay import stream_folder
+from tellsign.streaming.change_points import RUNS, LiveShifts
+from tests.support import assert_rows, at, frame, plan_of, write_rows
 
 
 def downloads(employee: str, sizes: list[int]) -> list[tuple]:
@@ -61,3 +64,58 @@ def test_running_aggregates_that_build_on_each_other_cross_the_cuts(large_spark,
         ]
     assert scan.cuts.count > 10
     assert_rows(scan.rows, expected)
+
+
+def plain_shifts(transfers: list[tuple], usual: float) -> list[tuple]:
+    """The shifts of employee E, one transfer after the other."""
+    score, runs = 0.0, [[]]
+    for moment, *_, size in sorted(row for row in transfers if row[1] == "E"):
+        if score := max(0.0, score + math.log(size / usual) - 0.5):
+            runs[-1].append((score, moment, size))
+        else:
+            runs.append([])
+    shifts = []
+    for scores, moments, sizes in (zip(*run) for run in runs if run and max(run)[0] > 5):
+        count = scores.index(max(scores)) + 1
+        alarm_at = next(moment for score, moment in zip(scores, moments) if score > 5)
+        times = moments[0], alarm_at, moments[count - 1]
+        shifts.append(("E", *times, usual, max(scores), count, sum(sizes[:count])))
+    return shifts
+
+
+def live_shifts(spark, folder, **settings) -> LiveShifts:
+    usual = frame(spark, "employee_id string, mean_log double", [("E", math.log(1e6))])
+    return LiveShifts(spark, str(folder / "job"), usual, **settings)
+
+
+def deliver(job: LiveShifts, folder, number: int, rows: list[tuple]) -> None:
+    write_rows(folder / "feed" / f"{number}.parquet", "access_logs", rows, modified=number)
+    job.catch_up(stream_folder(job.spark, str(folder / "feed"), "access_logs"))
+
+
+def test_live_shifts_equal_the_plain_recurrence_with_late_tied_and_repeated_rows(
+    large_spark, tmp_path
+):
+    draw, seen = random.Random(9), []
+    for number, days in enumerate([range(60), range(35, 90)]):
+        rows = [
+            (at(days=draw.choice(days)), who, "crm", "Export", 10 ** draw.randint(4, 8))
+            for who in ["E"] * 200 + ["no baseline"] * 20
+        ]
+        deliver(job := live_shifts(large_spark, tmp_path), tmp_path, number, rows)
+        seen += rows
+        assert len(expected := plain_shifts(seen, 1e6)) > 3
+        assert_rows(job.shifts(), expected)
+
+
+def test_an_open_run_raises_the_alarm_later_and_a_late_transfer_withdraws_it(spark, tmp_path):
+    job, rows = live_shifts(spark, tmp_path), downloads("E", [10**7, 1] * 30 + [10**8] * 2)
+    deliver(job, tmp_path, 0, rows[:-1])
+    assert_rows(job.shifts(), [])
+    deliver(job, tmp_path, 1, rows[-1:])
+    assert_rows(job.shifts().select("started", "alarm_at"), [(at(days=60), at(days=61))])
+    assert job.store.written_by("batch-1", RUNS).count() == 1
+    deliver(job, tmp_path, 2, [(at(days=60.5), "E", "crm", "Export", 1)])
+    assert_rows(job.shifts(), [])
+    with pytest.raises(OtherLimitsError, match="alarm"):
+        deliver(live_shifts(spark, tmp_path, alarm=3.0), tmp_path, 3, [])

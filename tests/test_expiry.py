@@ -1,13 +1,22 @@
 """State that expires stays bounded, and costs the alerts that a trial on the whole log predicts."""
 
+import random
 from datetime import datetime, timedelta
 
 import pytest
 
+from tellsign.cli import main
 from tellsign.logins.expiry import BREACHES, TRAVEL, WATCHLIST, WINDOWS, ExpiryTrial, with_lag
+from tellsign.rules import LoginRules
 from tellsign.sources.limits import OtherLimitsError
 from tellsign.sources.replay import stream_folder
-from tellsign.streaming.expiring import ExpiringWindows, FailureEpisodes
+from tellsign.sources.store import Commit
+from tellsign.streaming.expiring import (
+    ExpiringBreaches,
+    ExpiringTravel,
+    ExpiringWindows,
+    FailureEpisodes,
+)
 from tellsign.streaming.logins import BruteForceWindows
 from tests.support import assert_rows, at, frame, rows_of, write_rows
 
@@ -121,3 +130,100 @@ def test_an_episode_is_listed_once_it_has_expired(spark, tmp_path, daily_attacks
     days = [moment - HOUR for moment, _ in deliveries[:-1]]
     assert_rows(job.addresses(), [(f"day {n}", 16, day, day) for n, day in enumerate(days)])
     assert query.lastProgress["stateOperators"][0]["numRowsTotal"] == 1
+
+
+@pytest.fixture(scope="module")
+def straggling_feed(tmp_path_factory):
+    """Made-up batches of which many logins are late, and those that a watermark lets through."""
+    draw, folder, kept = random.Random(8), tmp_path_factory.mktemp("stragglers"), []
+    newest = [at(minutes=200 * number + 195) for number in range(3)]
+    # Spark drops rows by the watermark with which the previous batch began.
+    for number, watermark in enumerate([datetime.min, datetime.min, newest[0] - HOUR]):
+        logins = [success("clock", newest[number], address="clock") | {"row_id": -1 - number}]
+        for place in range(250):
+            moment = at(minutes=10 * draw.randrange(20 * number + 20))
+            user, address = draw.choices(["hot", "hot", *"abcde"], k=2)
+            login = success(user, moment, draw.choice([0.0, 90.0, None]), address)
+            status = draw.choice(["Success", "Failed"])
+            logins.append(login | {"row_id": 1000 * number + place, "login_status": status})
+        write_rows(folder / f"{number}.parquet", "auth_logs", logins, modified=number)
+        kept += [login for login in logins if login["timestamp"] > watermark]
+    assert len(kept) < 720
+    return sorted(kept, key=lambda login: (login["timestamp"], login["row_id"])), str(folder)
+
+
+def plain_travel(logins: list[dict]) -> list[tuple]:
+    last, alerts = {}, []
+    for login in (one for one in logins if one["login_status"] == "Success"):
+        before = last.get(login["user_id"], login)
+        far = {before["longitude"], login["longitude"]} == {0.0, 90.0}
+        if far and login["timestamp"] - before["timestamp"] <= HOUR:
+            alerts.append((login["row_id"], login["user_id"], login["timestamp"], before["row_id"]))
+        last[login["user_id"]] = login
+    return alerts
+
+
+def plain_breaches(logins: list[dict]) -> list[tuple]:
+    counts, last, times = {}, {}, {}
+    for login in sorted(logins, key=lambda one: (one["timestamp"], one["login_status"] == "Failed")):
+        address, moment = login["ip_address"], login["timestamp"]
+        if moment - last.get(address, datetime.min) > HOUR:
+            counts[address] = 0
+        if login["login_status"] == "Failed":
+            counts[address], last[address] = counts[address] + 1, moment
+        elif counts[address] > 4:
+            times.setdefault((login["user_id"], address), []).append(moment)
+    return [(*pair, len(own), own[0], own[-1]) for pair, own in times.items()]
+
+
+@pytest.mark.parametrize("store", ["live_travel", "live_breaches"])
+def test_expiring_alerts_equal_a_plain_replay_of_the_logins_in_time(
+    large_spark, tmp_path_factory, straggling_feed, side_by_side, store
+):
+    def check(name: str) -> None:
+        (kept, folder), output = straggling_feed, tmp_path_factory.mktemp(name)
+        kind, plain = {
+            "live_travel": (ExpiringTravel, plain_travel),
+            "live_breaches": (ExpiringBreaches, plain_breaches),
+        }[name]
+        job = kind(large_spark, f"{output}/{name}", HOUR, LoginRules(max_failures=4))
+        query = job.start(stream_folder(large_spark, folder, "auth_logs", files_per_batch=1))
+        query.awaitTermination()
+        assert query.lastProgress["stateOperators"][0]["numRowsTotal"] < len(kept) / 6
+        main(["compact", name, "--input", str(output)])
+        assert all((output / name / table.name / "compacted=1").is_dir() for table in job.tables)
+        assert len(plain(kept)) > 20
+        assert_rows(job.alerts().drop("distance_km", "travel_speed_kmh"), plain(kept))
+
+    side_by_side(check, store)
+
+
+def load(job, number: int, logins: list[dict]) -> None:
+    rows = [{"row_id": 100 * number + place, **login} for place, login in enumerate(logins)]
+    job.store.apply(str(number), lambda one: job.update(one, frame(job.spark, "auth_logs", rows)))
+
+
+def test_a_late_failure_unites_two_episodes_and_uncovers_a_breach(spark, tmp_path):
+    job = ExpiringBreaches(spark, str(tmp_path), HOUR)
+    entries = [success("in", at(hours=3), address="A"), success("out", at(hours=3.1), address="A")]
+    load(job, 0, [*failures("A", at(), 8), *failures("A", at(hours=2), 7), *entries])
+    assert_rows(job.alerts(), [])
+    load(job, 1, failures("A", at(hours=1), 1))
+    assert_rows(job.alerts(), [("in", "A", 1, at(hours=3), at(hours=3))])
+
+
+def test_a_batch_of_expiring_travel_reads_nothing_older_than_the_horizon(
+    spark, tmp_path, monkeypatch
+):
+    job, read, before = ExpiringTravel(spark, str(tmp_path), HOUR), [], Commit.before
+
+    def recording(commit, table, narrow=None, **filters):
+        read.append(before(commit, table, **filters).count())
+        return before(commit, table, narrow, **filters)
+
+    history = [success("U", at(days=-day)) for day in range(60)]
+    load(job, 0, [*history, success("U", at(minutes=20), 90.0)])
+    assert job.alerts().count() == 1
+    monkeypatch.setattr(Commit, "before", recording)
+    load(job, 1, [success("U", at(minutes=10), None)])
+    assert read == [2] and job.alerts().isEmpty()
