@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tellsign.insiders import access, baselines, detection, drills, reports
 from tellsign.insiders.change_points import upward_shifts
 from tellsign.insiders.sequences import exfiltration_patterns
+from tellsign.insiders.triage import TheftQueue
 from tellsign.rules import Limits
 from tellsign.sources.parquet import read_table, read_tables, write_table
 from tellsign.sources.scratch import output_path
@@ -141,3 +142,12 @@ def exfiltration_sequences(
 ) -> DataFrame:
     """The ordered steps that recur in massive sessions, and how many other sessions show them."""
     return exfiltration_patterns(read_table(spark, data_dir, "access_logs"), limits.insiders)
+
+
+def insider_case_queue(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, limits: Limits = Limits()
+) -> DataFrame:
+    """Run five theft detectors together, and publish one ranked queue of cases with evidence."""
+    queue = TheftQueue(spark, output_path(spark, output_dir, "theft_cases"))
+    tables = read_tables(spark, data_dir, *_STAFF, "department_scope")
+    return queue.cases(queue.publish(*tables, limits.insiders))

@@ -17,6 +17,12 @@ _SCOPED = """(
             WHERE s.department = r.department AND s.system_accessed = a.system_accessed
         ) AS out_of_scope
     FROM access_logs a JOIN hr_roster r USING (employee_id))"""
+_OFF_SHIFT = """
+    CASE WHEN timestamp IS NULL OR shift_start_hour IS NULL OR shift_end_hour IS NULL THEN false
+        WHEN shift_start_hour > shift_end_hour
+            THEN hour(timestamp) < shift_start_hour AND hour(timestamp) >= shift_end_hour
+        ELSE hour(timestamp) < shift_start_hour OR hour(timestamp) >= shift_end_hour
+    END"""
 
 TRANSFER_BASELINES = f"""
 SELECT employee_id, n AS transfer_count, centre AS median_bytes, raw_mad AS mad_bytes,
@@ -89,11 +95,7 @@ FROM {_SCOPED} WHERE out_of_scope GROUP BY 1, 2, 3
 
 CONTEXTUAL_EXFILTRATION = f"""
 SELECT {sql.ACCESS_FIELDS}, department,
-    CASE WHEN timestamp IS NULL OR shift_start_hour IS NULL OR shift_end_hour IS NULL THEN false
-        WHEN shift_start_hour > shift_end_hour
-            THEN hour(timestamp) < shift_start_hour AND hour(timestamp) >= shift_end_hour
-        ELSE hour(timestamp) < shift_start_hour OR hour(timestamp) >= shift_end_hour
-    END AS off_shift,
+    {_OFF_SHIFT} AS off_shift,
     out_of_scope
 FROM {_SCOPED}
 WHERE action IN ('Download', 'Export') AND bytes_transferred > 1e9 AND (off_shift OR out_of_scope)
@@ -170,26 +172,7 @@ FROM {sql.baselines("played", "employee_id, scenario")}
 JOIN hr_roster USING (employee_id) JOIN thefts USING (scenario)
 """
 
-TRANSFER_CHANGE_POINTS = f"""
-WITH RECURSIVE numbered AS (
-    SELECT employee_id, timestamp, bytes_transferred AS size,
-        exp(avg(ln(bytes_transferred)) OVER (PARTITION BY employee_id)) AS usual_bytes,
-        row_number() OVER (PARTITION BY employee_id ORDER BY timestamp, bytes_transferred) AS n
-    FROM {sql.transfers()} WHERE timestamp IS NOT NULL AND bytes_transferred > 0),
-scores(employee_id, n, score, run) AS (
-    SELECT DISTINCT employee_id, 0::BIGINT, 0e0, 0::BIGINT FROM numbered
-    UNION ALL
-    SELECT t.employee_id, t.n, greatest(0, score + ln(size / usual_bytes) - 0.5),
-        CASE WHEN score > 0 THEN run ELSE t.n END
-    FROM scores JOIN numbered t ON t.employee_id = scores.employee_id AND t.n = scores.n + 1)
-SELECT employee_id, min(timestamp) AS started, min(timestamp) FILTER (score > 5) AS alarm_at,
-    max(timestamp) AS peak_at, usual_bytes, max(score) AS peak_score,
-    count(*) AS shifted_transfers, sum(size)::BIGINT AS shifted_bytes
-FROM (
-    FROM scores JOIN numbered USING (employee_id, n) WHERE score > 0
-    QUALIFY n <= first(n) OVER (PARTITION BY employee_id, run ORDER BY score DESC, n))
-GROUP BY employee_id, usual_bytes, run HAVING peak_score > 5
-"""
+TRANSFER_CHANGE_POINTS = sql.upward_shifts()
 
 
 def _one_step_longer(patterns: str) -> str:
@@ -219,3 +202,39 @@ FROM (FROM twos UNION ALL FROM threes UNION ALL FROM fours) GROUP BY pattern
 HAVING massive_sessions >= 2
     AND 50 * massive_sessions >= (SELECT count(DISTINCT session) FROM accesses WHERE massive)
 """
+
+INSIDER_CASE_QUEUE = f"""
+WITH shifts AS ({TRANSFER_CHANGE_POINTS}),
+timed AS (
+    SELECT *, CASE WHEN action IN ('Download', 'Export') AND bytes_transferred > 0
+        THEN bytes_transferred END AS size
+    FROM access_logs LEFT JOIN hr_roster USING (employee_id)
+    WHERE employee_id IS NOT NULL AND timestamp IS NOT NULL),
+judged AS (
+    SELECT employee_id, timestamp, size, department, risk_tier,
+        size > 1e9 AND {_OFF_SHIFT} AS off_shift,
+        size > 1e8 AND 0.6745e0 * (size - centre) / safe_mad > 3.5 AS outlier,
+        EXISTS (
+            FROM {_SCOPED} o WHERE o.out_of_scope AND o.employee_id = t.employee_id
+                AND o.system_accessed = t.system_accessed) AS ungranted,
+        sum(size) OVER session > 1e9 AND max(size) OVER session <= 1e9 AS split,
+        EXISTS (
+            FROM shifts s WHERE s.employee_id = t.employee_id
+                AND t.timestamp BETWEEN s.started AND s.peak_at) AS sustained
+    FROM {sql.in_sessions("timed", "employee_id", "30 MINUTE")} t
+    JOIN {sql.baselines(sql.transfers())} USING (employee_id)
+    WHERE size IS NOT NULL WINDOW session AS (PARTITION BY employee_id, t.started)),
+signalled AS (FROM judged WHERE off_shift OR outlier OR ungranted OR split OR sustained),
+cases AS (
+    SELECT employee_id, started, department, risk_tier, max(timestamp) AS ended,
+        count(*) AS transfer_count, sum(size)::BIGINT AS signalled_bytes,
+        count(*) FILTER (off_shift) AS off_shift_count, count(*) FILTER (outlier) AS outlier_count,
+        count(*) FILTER (ungranted) AS out_of_scope_count, count(*) FILTER (split) AS split_count,
+        count(*) FILTER (sustained) AS sustained_count,
+        bool_or(off_shift)::INT + bool_or(outlier)::INT + bool_or(ungranted)::INT
+            + bool_or(split)::INT + bool_or(sustained)::INT AS signal_kinds
+    FROM {sql.in_sessions("signalled", "employee_id", "24 HOUR")} GROUP BY 1, 2, 3, 4)
+SELECT *, row_number() OVER (
+    ORDER BY signal_kinds DESC, signalled_bytes DESC, employee_id, started) AS queue_rank
+FROM cases
+"""
