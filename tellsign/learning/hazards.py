@@ -7,10 +7,11 @@ expects of every level. Only those, one number per day and per level, are collec
 
 from collections import deque
 from collections.abc import Sequence
+from statistics import NormalDist
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
@@ -24,6 +25,8 @@ _MAX_STEPS = 500
 _TOLERANCE = 1e-10
 # The relative error to expect in a sum over many rows.
 _ROUNDING = 1e-13
+# A level whose residuals have less variance than this has nothing to say about a trend.
+_MIN_INFORMATION = 1e-6
 
 
 class TooManyLevelsError(ValueError):
@@ -37,6 +40,15 @@ class _Position(NamedTuple):
     expected: np.ndarray
 
 
+class _Fit(NamedTuple):
+    """Cells whose ``names`` columns hold the numbers of levels, and each level's coefficient."""
+
+    cells: DataFrame
+    names: list[str]
+    levels: DataFrame
+    coefficients: np.ndarray
+
+
 def hazard_ratios(
     spells: DataFrame, factors: Sequence[str], penalty: float = 1.0, max_levels: int = 1_000_000
 ) -> DataFrame:
@@ -51,6 +63,52 @@ def hazard_ratios(
             has ``churned`` then or was only observed that long.
         max_levels: Bounds the coefficients, which every task receives. More levels fail the job.
     """
+    fit = _fit(spells, factors, penalty, max_levels)
+    ratios = F.exp(_element(fit.coefficients, "number")).alias("hazard_ratio")
+    return fit.levels.select("level.*", "accounts", "churned_accounts", ratios)
+
+
+def hazard_trends(
+    spells: DataFrame,
+    factors: Sequence[str],
+    penalty: float = 1.0,
+    max_levels: int = 1_000_000,
+    significance: float = 0.05,
+) -> DataFrame:
+    """The :func:`hazard_ratios`, each with a test of whether it holds all through a life.
+
+    A channel whose customers leave at once or never can have a ratio of 1, which is true at no
+    time. A departure's Schoenfeld residual is whether it is of a level, less the level's share of
+    the risk on that day. ``trend_z`` is the score test for a slope of those residuals over the rank
+    of the departures (Grambsch and Therneau, 1994), with the other levels' ratios held fixed.
+
+    ``early_ratio`` and ``late_ratio`` follow that slope, shrunk by the penalty, to the days by
+    which a quarter and three quarters of the departures are over. A level that is at risk on fewer
+    than two days of departures has no trend, and gets nulls.
+
+    Args:
+        significance: About the chance that any level is not called ``steady`` although all are.
+    """
+    fit = _fit(spells, factors, penalty, max_levels)
+    mean_rank = F.try_divide("variance_1", "variance_0")
+    information = F.col("variance_2") - mean_rank * F.col("variance_1")
+    information = F.when(information > _MIN_INFORMATION, information)
+    trend = F.col("residual_1") - mean_rank * F.col("residual_0")
+    log_ratio, slope = _element(fit.coefficients, "number"), trend / (information + penalty)
+    limit = -NormalDist().inv_cdf(significance / 2 / max(len(fit.coefficients), 1))
+    tested = fit.levels.join(_residual_moments(fit), "number").select(
+        "level.*",
+        "accounts",
+        "churned_accounts",
+        F.exp(log_ratio).alias("hazard_ratio"),
+        F.exp(log_ratio + slope * (0.25 - mean_rank)).alias("early_ratio"),
+        F.exp(log_ratio + slope * (0.75 - mean_rank)).alias("late_ratio"),
+        (trend / F.sqrt(information)).alias("trend_z"),
+    )
+    return tested.withColumn("steady", F.abs("trend_z") <= limit)
+
+
+def _fit(spells: DataFrame, factors: Sequence[str], penalty: float, max_levels: int) -> _Fit:
     if penalty <= 0:
         raise ValueError("without a positive penalty the ratios are not unique")
     keys = [
@@ -64,9 +122,45 @@ def hazard_ratios(
     for name in names:
         numbered = lookup(cells, levels.select(F.col("level").alias(name), "number"), [name])
         cells = numbered.drop(name).withColumnRenamed("number", name)
-    coefficients = _maximise(_PartialLikelihood(materialize(cells), names, levels, penalty))
-    ratios = F.exp(_element(coefficients, "number")).alias("hazard_ratio")
-    return levels.select("level.*", "accounts", "churned_accounts", ratios)
+    cells = materialize(cells)
+    return _Fit(cells, names, levels, _maximise(_PartialLikelihood(cells, names, levels, penalty)))
+
+
+def _residual_moments(fit: _Fit) -> DataFrame:
+    """Per level, the sums of the residuals and of their variances, times powers of the rank.
+
+    A level's weight at risk changes only on the days on which some of its own spells end. The days
+    between are summed from running totals, so no level is paired with every day.
+    """
+    day, weight = F.col("duration_days"), _weight(fit.coefficients, fit.names)
+    leavers = _sums(fit.cells, day, F.col("churned_accounts"))
+    at_risk = np.cumsum(_sums(fit.cells, day, weight)[::-1])[::-1]
+    rank = (np.cumsum(leavers) - leavers / 2) / max(leavers.sum(), 1)
+    # A level has at most one row per day of the calendar.
+    days = Window.partitionBy("number")
+    own_risk = F.sum("weight").over(days.orderBy(day.desc()))
+
+    def shares(power: int, rank_power: int) -> Column:
+        so_far = _element(np.cumsum(leavers * rank**rank_power / at_risk**power), "duration_days")
+        return own_risk**power * (so_far - F.lag(so_far, 1, 0.0).over(days.orderBy(day)))
+
+    moments = {f"variance_{power}": shares(1, power) - shares(2, power) for power in range(3)}
+    for power in range(2):
+        observed = F.col("left") * _element(rank**power, "duration_days")
+        moments[f"residual_{power}"] = observed - shares(1, power)
+    return (
+        fit.cells.withColumn("number", F.explode(F.array(*fit.names)))
+        .groupBy("number", day)
+        .agg(F.sum(weight).alias("weight"), F.sum("churned_accounts").alias("left"))
+        .withColumns(moments)
+        .groupBy("number")
+        .agg(*[F.sum(name).alias(name) for name in moments])
+    )
+
+
+def _weight(coefficients: np.ndarray, names: Sequence[str]) -> Column:
+    """What a cell adds to the risk of every day that it lasts."""
+    return F.col("accounts") * F.exp(sum(_element(coefficients, name) for name in names))
 
 
 class _PartialLikelihood:
@@ -80,8 +174,7 @@ class _PartialLikelihood:
         self._leavers = _sums(cells, F.col("duration_days"), F.col("churned_accounts"))
 
     def at(self, coefficients: np.ndarray) -> _Position:
-        log_hazard = sum(_element(coefficients, name) for name in self._names)
-        weight = F.col("accounts") * F.exp(log_hazard)
+        weight = _weight(coefficients, self._names)
         at_risk = np.cumsum(_sums(self._cells, F.col("duration_days"), weight)[::-1])[::-1]
         exposure = weight * _element(np.cumsum(self._leavers / at_risk), "duration_days")
         expected = _sums(self._cells, F.explode(F.array(*self._names)), exposure)

@@ -26,6 +26,7 @@ LOGIN_TEST_FROM = date(2025, 12, 1)
 ACCOUNT_TEST_FROM = date(2026, 2, 1)
 
 _CUSTOMERS = ("transaction_history", "customer_profiles")
+_CHURN_FACTORS = ("acquisition_channel", "city")
 
 
 def login_threat_classifier(
@@ -122,7 +123,14 @@ def churn_hazard_model(spark: SparkSession, data_dir: str, limits: Limits = Limi
     """How much each channel and each city changes the risk of leaving, the other held equal."""
     ledger, profiles = read_tables(spark, data_dir, *_CUSTOMERS)
     spells = account_spells(measure_accounts(ledger), profiles, limits.segments)
-    return hazards.hazard_ratios(spells, ["acquisition_channel", "city"])
+    return hazards.hazard_ratios(spells, _CHURN_FACTORS)
+
+
+def churn_hazard_check(spark: SparkSession, data_dir: str, limits: Limits = Limits()) -> DataFrame:
+    """Whether each channel and city changes the risk of leaving alike early and late in a life."""
+    ledger, profiles = read_tables(spark, data_dir, *_CUSTOMERS)
+    spells = account_spells(measure_accounts(ledger), profiles, limits.segments)
+    return hazards.hazard_trends(spells, _CHURN_FACTORS)
 
 
 def customer_clusters(

@@ -5,10 +5,10 @@ import random
 import numpy as np
 import pytest
 
-from tellsign.learning.hazards import TooManyLevelsError, hazard_ratios
+from tellsign.learning.hazards import TooManyLevelsError, hazard_ratios, hazard_trends
 from tellsign.plans import shared_sql
-from tellsign.plans.learning import churn_hazard_model
-from tests.support import assert_rows, frame, rows_of, run_sql, sample_data
+from tellsign.plans.learning import churn_hazard_check, churn_hazard_model
+from tests.support import NAN, assert_rows, frame, rows_of, run_sql, sample_data
 
 FACTORS = ["acquisition_channel", "city"]
 SPELLS = "acquisition_channel string, city string, duration_days long, churned boolean"
@@ -72,3 +72,60 @@ def test_without_departures_every_ratio_is_one_and_too_many_levels_are_refused(s
     assert_rows(hazard_ratios(spells, FACTORS), expected)
     with pytest.raises(TooManyLevelsError):
         hazard_ratios(spells, FACTORS, max_levels=1)
+
+
+def plain_trends(spells: list[tuple]) -> dict[tuple, list]:
+    """Each level's early and late ratio and its test, from one residual per departure."""
+    fitted = plain_newton(spells)
+    levels, beta = [row[:2] for row in fitted], np.log([row[-1] for row in fitted])
+    x = np.array([[level in zip(FACTORS, spell) for level in levels] for spell in spells], float)
+    days, churned = (np.array([spell[place] for spell in spells]) for place in (2, 3))
+    left_on = days[churned, None]
+    risk = (days >= left_on) * np.exp(x @ beta)
+    share = risk @ x / risk.sum(axis=1, keepdims=True)
+    rank = ((left_on > left_on.T).mean(axis=1) + (left_on >= left_on.T).mean(axis=1)) / 2
+    trends = {}
+    for level, own, residual, spread in zip(
+        levels, beta, (x[churned] - share).T, (share * (1 - share)).T
+    ):
+        middle = rank @ spread / max(spread.sum(), 1e-12)
+        trend, information = (rank - middle) @ residual, (rank - middle) ** 2 @ spread
+        ratios = np.exp(own + trend / (information + 1) * (np.array([0.25, 0.75]) - middle))
+        trends[level] = [*ratios, trend / information**0.5] if information > 1e-6 else [NAN] * 3
+    return trends
+
+
+def fading_spells() -> list[tuple]:
+    """Made-up accounts: of those that a bonus won, half leave at once and the others never."""
+    draw, spells = random.Random(7), [("Rare", "Nowhere", 0, True)]
+    for channel in ["Bonus", "Friend"] * 300:
+        stays = draw.expovariate(1 / 60)
+        if channel == "Bonus":
+            stays = draw.choice([draw.uniform(0, 8), 999])
+        spells.append((channel, draw.choice(["North", "South"]), int(min(stays, 50)), stays < 50))
+    return spells
+
+
+@pytest.mark.parametrize("rows", ["sample", "hostile", "fading"])
+def test_the_trends_equal_those_of_plain_residuals(
+    spark, large_spark, hostile_dir, side_by_side, rows
+):
+    def check(kind: str) -> None:
+        if kind == "fading":
+            spells = fading_spells()
+            found = hazard_trends(frame(spark, SPELLS, spells), FACTORS).collect()
+            assert {row.factor_level for row in found if row.steady is False} == {"Bonus", "Friend"}
+            (bonus,) = (row for row in found if row.factor_level == "Bonus")
+            assert bonus.early_ratio > 3 * bonus.late_ratio
+        else:
+            data_dir = hostile_dir if kind == "hostile" else sample_data("sf0.01")
+            spells = rows_of(run_sql(data_dir, PLAIN_SPELLS))
+            session = large_spark if kind == "hostile" else spark
+            found = churn_hazard_check(session, data_dir).collect()
+        expected = plain_trends(spells)
+        assert len(found) == len(expected)
+        for row in found:
+            figures = np.array([row.early_ratio, row.late_ratio, row.trend_z], float)
+            np.testing.assert_allclose(figures, expected[row[:2]], rtol=1e-6, atol=1e-6)
+
+    side_by_side(check, rows)
