@@ -59,8 +59,7 @@ def login_features(logins: DataFrame) -> DataFrame:
     hops = flag_subset(described, is_entry(), lambda entries: measure_hops(previous_login(entries)))
     rows = hops.select("row_id", "timestamp", *_OWN, *_HOP, *_CONTEXTS)
     counts = {"logins": F.lit(1), "failures": F.col("failed").cast("int")}
-    for family in _FAMILIES:
-        rows = with_group_totals(materialize(rows), family, counts)
+    rows = with_group_totals(materialize(rows), _FAMILIES, counts, "row_id")
     figures = {name: F.col(name) for name in (*_OWN, *_HOP)}
     for name in _CONTEXTS:
         size = F.when(F.col(name).isNotNull(), F.col(f"{name}_logins"))

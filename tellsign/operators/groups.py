@@ -1,44 +1,63 @@
-"""Give each row the totals of several groups that it belongs to, in one shuffle."""
+"""Give each row the totals of several groups that it belongs to, in one shuffle for each owner."""
 
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tellsign.operators.joins import lookup
+from tellsign.operators.joins import Lookups, fits_broadcast, lookup
 from tellsign.operators.slices import as_struct, cut_groups
 from tellsign.operators.tables import flag_subset, record
 from tellsign.sources.scratch import materialize
 
 
 def with_group_totals(
-    df: DataFrame, groups: Sequence[str], values: Mapping[str, Column]
+    df: DataFrame, families: Sequence[Sequence[str]], values: Mapping[str, Column], spread: str
 ) -> DataFrame:
     """Add ``<group>_<name>``: the sum of each value over the rows that share each group column.
 
     The rows of ordinary owners meet in a task, where windows sum them. Those of a hot owner are
-    first reduced to its distinct combinations of groups, and then look their totals up.
+    first reduced to its distinct combinations of groups, look their totals up, and are scattered in
+    its shuffle. All hot owners are measured on the stored table, so nothing is stored in between.
 
     Args:
         df: A stored table.
-        groups: The owner, such as a user, and then columns that each divide an owner's rows.
+        families: Each an owner, such as a user, and then columns that each divide its rows.
+        spread: A column that tells the rows of a hot owner apart.
     """
-    owner = groups[0]
-
-    def in_one_task(rows: DataFrame) -> DataFrame:
-        totals = {
-            f"{group}_{name}": F.sum(value).over(Window.partitionBy(*dict.fromkeys([owner, group])))
-            for group in groups
-            for name, value in values.items()
-        }
-        return rows.repartition(owner).withColumns(totals)
-
-    def by_lookup(rows: DataFrame) -> DataFrame:
-        placed = rows.withColumn("_cell", as_struct(groups))
-        return lookup(placed, _cell_totals(rows, groups, values), ["_cell"]).drop("_cell")
-
-    cuts = cut_groups(df, [owner], order=[])
-    return flag_subset(df, cuts.is_cut, by_lookup, in_one_task) if cuts.count else in_one_task(df)
+    cuts = [cut_groups(df, groups[:1], order=[]) for groups in families]
+    rows = df
+    for groups, cut in zip(families, cuts):
+        if cut.count:
+            rows = _with_hot_totals(rows, df, cut.is_cut, groups, values)
+    for (owner, *parts), cut in zip(families, cuts):
+        way = F.when(cut.is_cut, F.pmod(F.xxhash64(spread), cut.count + 1)).otherwise(0)
+        task, totals = [owner, "_way"] if cut.count else [owner], {}
+        for group in (owner, *parts):
+            members = Window.partitionBy(*dict.fromkeys([*task, group]))
+            for name, value in values.items():
+                looked_up = F.col(f"{group}_{name}") if cut.count else F.lit(None)
+                totals[f"{group}_{name}"] = F.coalesce(looked_up, F.sum(value).over(members))
+        rows = rows.withColumn("_way", way).repartition(*task).withColumns(totals)
+    return rows.drop("_way")
+
+
+def _with_hot_totals(
+    rows: DataFrame,
+    stored: DataFrame,
+    is_hot: Column,
+    groups: Sequence[str],
+    values: Mapping[str, Column],
+) -> DataFrame:
+    """Add the totals of hot owners. Other rows get nulls, and stay out of any shuffle."""
+    hot, cell = stored.where(is_hot), as_struct(groups).alias("_cell")
+    totals = _cell_totals(hot, groups, values)
+
+    def by_lookup(some: DataFrame) -> DataFrame:
+        cells = Lookups(some.select("*", cell), ["_cell"], keys_from=hot.select(cell))
+        return cells.join(totals).drop("_cell")
+
+    return by_lookup(rows) if fits_broadcast(totals) else flag_subset(rows, is_hot, by_lookup)
 
 
 def _cell_totals(rows: DataFrame, groups: Sequence[str], values: Mapping[str, Column]) -> DataFrame:

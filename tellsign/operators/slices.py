@@ -33,6 +33,10 @@ MAX_SLICES = 32_768
 _TARGET_ROWS = 2_000_000
 _SLICES_PER_PARTITION = 4
 _SAMPLES_PER_SLICE = 32
+# Rows of logs take far less room than this, so files hold at least one row for so many bytes.
+_WIDE_ROW_BYTES = 512
+# What Spark gives as the size of a source that it cannot measure.
+_UNKNOWN_SIZE = 2**63 - 1
 
 
 @dataclass(frozen=True)
@@ -107,23 +111,30 @@ def cut_groups(
 ) -> Cuts:
     """Cut points inside the oversized groups. Without keys, the table is one group.
 
-    ``df`` is evaluated once, reading only the keys and the order. That gives a sample fine enough
-    for the smallest slices, which tells the table's size and is then thinned to suit it.
+    ``df`` is evaluated once, reading only the keys and the order. The size of its files sets how
+    finely it is sampled, so the sample does not grow with the table. The sample then tells the
+    number of rows, and is thinned to suit it. Only where a filter has left far fewer rows than the
+    files suggest is a finer one drawn.
 
     Args:
         fan_out: How many times the caller repeats each row; slices shrink by as much.
     """
-    finest_rate = _sampling_rate(_slice_rows(df.sparkSession, 0, fan_out))
-    finest = _sample_points(df, keys, order, finest_rate).persist()
-    try:
-        total = round(finest.count() / finest_rate)
-        slice_rows = _slice_rows(df.sparkSession, total, fan_out)
-        if total <= slice_rows:
-            return Cuts(keys, order)
-        sample = finest.sample(_sampling_rate(slice_rows) / finest_rate, seed=1)
-        return _choose_cuts(sample, keys, order, slice_rows, across_groups=not keys)
-    finally:
-        finest.unpersist()
+    spark = df.sparkSession
+    rate = _sampling_rate(_slice_rows(spark, _file_bytes(df) // _WIDE_ROW_BYTES, fan_out))
+    while True:
+        sample = _sample_points(df, keys, order, rate).persist()
+        try:
+            total = round(sample.count() / rate)
+            slice_rows = _slice_rows(spark, total, fan_out)
+            if (needed := _sampling_rate(slice_rows)) > rate:
+                rate = min(2 * needed, 1.0)
+            elif total <= slice_rows:
+                return Cuts(keys, order)
+            else:
+                thinned = sample.sample(needed / rate, seed=1)
+                return _choose_cuts(thinned, keys, order, slice_rows, across_groups=not keys)
+        finally:
+            sample.unpersist()
 
 
 def cut_table(
@@ -152,6 +163,18 @@ def literal_array(elements: Iterable[str], element_type: DataType) -> Column:
     return F.from_json(F.lit(f"[{','.join(elements)}]"), ArrayType(element_type), EXACT_JSON)
 
 
+def _file_bytes(df: DataFrame) -> int:
+    """The size of the largest table of files that a frame reads; 0 if it reads none."""
+    leaves = df._jdf.queryExecution().analyzed().collectLeaves()
+    tables = (leaves.apply(index) for index in range(leaves.size()))
+    sizes = [
+        int(str(table.computeStats().sizeInBytes()))
+        for table in tables
+        if table.nodeName() == "LogicalRelation"
+    ]
+    return max((size for size in sizes if size < _UNKNOWN_SIZE), default=0)
+
+
 def _slice_rows(spark: SparkSession, total: int, fan_out: int) -> int:
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     smallest = int(spark.conf.get(MIN_ROWS_SETTING, str(MIN_ROWS)))

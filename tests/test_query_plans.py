@@ -67,3 +67,4 @@ def test_the_classifiers_features_shuffle_the_logins_four_times_without_broadcas
     monkeypatch.setattr(DataFrameWriter, "parquet", recording)
     plans.append(plan_of(login_features(*read_tables(session, sample_data("sf0.01"), "auth_logs"))))
     assert shuffles("".join(plans)) == ["address", "agent", "user", "user_id"]
+    assert len(plans) == 2, "the logins are stored only once on the way"

@@ -2,7 +2,7 @@
 
 import math
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 from datetime import date, timedelta
 from itertools import accumulate
 from statistics import median
@@ -12,6 +12,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tellsign.functions.logic import nulls_last
+from tellsign.operators import slices
+from tellsign.operators.groups import with_group_totals
 from tellsign.operators.joins import lookup
 from tellsign.operators.ordered import sort_with_totals, with_previous, with_running_total
 from tellsign.operators.quantiles import quantiles, robust_baselines, trailing_baselines
@@ -86,6 +88,41 @@ def test_a_large_table_gets_larger_slices_and_not_more_of_them(spark):
     assert cut_groups(df, ["key"], ["id"]).count == pytest.approx(slices_in_all / 3, abs=3)
 
 
+def test_the_sample_does_not_grow_with_the_files_and_is_redrawn_after_a_narrow_filter(
+    large_spark, tmp_path, monkeypatch
+):
+    sizes, sample_points = [], slices._sample_points
+
+    def recording(*arguments):
+        sizes.append((sample := sample_points(*arguments)).count())
+        return sample
+
+    monkeypatch.setattr(slices, "_sample_points", recording)
+    for rows in (200_000, 2_000_000):
+        path = str(tmp_path / str(rows))
+        a_third_on_one_key(large_spark, rows).withColumn("noise", F.rand(0)).write.parquet(path)
+        stored = large_spark.read.parquet(path)
+        assert cut_groups(stored, ["key"], ["id"]).count == pytest.approx(32 / 3, abs=3)
+    assert len(sizes) == 2 and sizes[1] < 1.2 * sizes[0]
+    assert cut_groups(stored.where("id < 3000"), ["key"], ["id"]).count > 7 and len(sizes) == 4
+
+
+@pytest.mark.parametrize("broadcast_limit", ["-1", "10m"])
+def test_totals_of_several_families_of_groups(spark, skewed, broadcast_limit):
+    session = spark.newSession()
+    session.conf.set(slices.MIN_ROWS_SETTING, "1")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
+    rows = [(n, key, n % 7 or None, n // 3 if n % 3 else -1) for n, key, _ in skewed]
+    df = frame(session, "id long, key string, part int, other int", rows)
+    groups = [lambda row: row[1], lambda row: row[1:3], lambda row: row[3]]
+    counts = [Counter(map(group, rows)) for group in groups]
+    found = with_group_totals(df, [("key", "part"), ("other",)], {"rows": F.lit(1)}, "id")
+    assert_rows(
+        found.select(*df.columns, "key_rows", "part_rows", "other_rows"),
+        [(*row, *(count[group(row)] for group, count in zip(groups, counts))) for row in rows],
+    )
+
+
 def test_only_the_hot_key_is_cut_and_into_even_pieces(spark):
     df = a_third_on_one_key(spark)
     cuts = cut_groups(df, ["key"], ["id"])
