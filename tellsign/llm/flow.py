@@ -1,58 +1,101 @@
-"""The cheapest way to ship supplies into limited room: a minimum-cost flow between two sides."""
-
-import numpy as np
-
-_NONE = -1
-
-
-def min_cost_flow(supply: np.ndarray, room: np.ndarray, cost: np.ndarray) -> np.ndarray:
-    """How much each source (row) sends to each target (column), by successive shortest paths.
-
-    Args:
-        cost: The non-negative whole cost per unit for each source and target.
-    """
-    if supply.sum() > room.sum():
-        raise ValueError(f"there is room for {room.sum()}, but {supply.sum()} must be placed")
-    left, free = supply.astype(np.int64), room.astype(np.int64)
-    flow = np.zeros(cost.shape, np.int64)
-
-    def send(forward: list[tuple[int, int]], undone: list[tuple[int, int]]) -> None:
-        source, target = forward[-1][0], forward[0][1]
-        amount = min(left[source], free[target], *(flow[edge] for edge in undone))
-        for edges, change in ((forward, amount), (undone, -amount)):
-            for edge in edges:
-                flow[edge] += change
-        left[source] -= amount
-        free[target] -= amount
-
-    # No path is shorter than one that costs nothing, so those need no search.
-    for edge in zip(*np.nonzero(cost == 0)):
-        send([edge], [])
-    while left.any():
-        send(*_cheapest_path(flow, cost, left > 0, free > 0))
-    return flow
-
-
-def _cheapest_path(
-    flow: np.ndarray, cost: np.ndarray, has_left: np.ndarray, has_room: np.ndarray
-) -> tuple[list[tuple[int, int]], list[tuple[int, int]]]:
-    """The edges to use and those to take back, from the path's end to its start (Bellman-Ford)."""
-    to_source, to_target = np.where(has_left, 0.0, np.inf), np.full(len(has_room), np.inf)
-    via_target, via_source = np.full(len(has_left), _NONE), np.full(len(has_room), _NONE)
-    while _improve(to_target, via_source, (to_source[:, None] + cost).T):
-        _improve(to_source, via_target, np.where(flow > 0, to_target - cost, np.inf))
-    forward, undone = [], []
-    target = np.where(has_room, to_target, np.inf).argmin()
-    while target != _NONE:
-        source = via_source[target]
-        forward.append((source, target))
-        undone.append((source, target := via_target[source]))
-    return forward, undone[:-1]
-
-
-def _improve(distance: np.ndarray, via: np.ndarray, offers: np.ndarray) -> bool:
-    """Let each node take the best of its row of offers if that is shorter; say if any did."""
-    best = offers.min(axis=1)
-    shorter = best < distance
-    distance[shorter], via[shorter] = best[shorter], offers.argmin(axis=1)[shorter]
-    return bool(shorter.any())
+"""The greatest flow through a sparse network at the least cost, by the primal-dual method.
+
+Each phase finds the length of the cheapest path that is left, and then fills all paths of that
+length at once, as Dinic's algorithm does. So the phases are as many as the different costs of
+paths, and not as many as the paths.
+"""
+
+import heapq
+import math
+from collections import defaultdict
+from collections.abc import Hashable
+
+
+class Network:
+    """Edges between any hashable nodes. An edge and the way to undo it are numbered in a pair."""
+
+    def __init__(self) -> None:
+        self._numbers: dict[Hashable, int] = {}
+        self._leaving: dict[int, list[int]] = defaultdict(list)
+        self._head: list[int] = []
+        self._room: list[int] = []
+        self._cost: list[int] = []
+
+    def connect(self, origin: Hashable, target: Hashable, capacity: int, cost: int = 0) -> int:
+        """Add an edge with a non-negative whole cost per unit, and return its number."""
+        if cost < 0 or cost % 1:
+            raise ValueError(f"a cost is a whole number from 0 up, unlike {cost}")
+        tail, head, edge = self._number(origin), self._number(target), len(self._head)
+        self._leaving[tail].append(edge)
+        self._leaving[head].append(edge + 1)
+        self._head += head, tail
+        self._room += capacity, 0
+        self._cost += cost, -cost
+        return edge
+
+    def flow(self, edge: int) -> int:
+        """How much an edge carries."""
+        return self._room[edge ^ 1]
+
+    def send(self, source: Hashable, sink: Hashable) -> int:
+        """Send as much as possible, as cheaply as possible, and return the amount."""
+        start, end, sent = self._number(source), self._number(sink), 0
+        prices = [0] * len(self._numbers)
+        while end in (distances := self._distances(start, prices)):
+            for node, distance in distances.items():
+                prices[node] += distance
+            while end in (onward := self._cheapest_edges(start, prices)):
+                sent += self._fill(start, end, onward)
+        return sent
+
+    def _number(self, node: Hashable) -> int:
+        return self._numbers.setdefault(node, len(self._numbers))
+
+    def _distances(self, start: int, prices: list[int]) -> dict[int, int]:
+        """How far each reachable node is. The prices keep every cost from being negative."""
+        distances, queue = {start: 0}, [(0, start)]
+        while queue:
+            distance, node = heapq.heappop(queue)
+            if distance > distances[node]:
+                continue
+            for edge in self._leaving[node]:
+                head = self._head[edge]
+                offer = distance + self._cost[edge] + prices[node] - prices[head]
+                if self._room[edge] and offer < distances.get(head, math.inf):
+                    distances[head] = offer
+                    heapq.heappush(queue, (offer, head))
+        return distances
+
+    def _cheapest_edges(self, start: int, prices: list[int]) -> dict[int, list[int]]:
+        """For each node, its edges on the cheapest paths that have the fewest steps."""
+        depths, onward, queue = {start: 0}, {}, [start]
+        for node in queue:
+            onward[node] = []
+            for edge in self._leaving[node]:
+                head = self._head[edge]
+                if self._room[edge] and self._cost[edge] + prices[node] == prices[head]:
+                    if head not in depths:
+                        depths[head] = depths[node] + 1
+                        queue.append(head)
+                    if depths[head] > depths[node]:
+                        onward[node].append(edge)
+        return onward
+
+    def _fill(self, start: int, end: int, onward: dict[int, list[int]]) -> int:
+        """Send along those edges until no path is left, and return the amount."""
+        path, sent = [], 0
+        while onward[start]:
+            node = self._head[path[-1]] if path else start
+            if node == end:
+                amount = min(self._room[edge] for edge in path)
+                for edge in path:
+                    self._room[edge] -= amount
+                    self._room[edge ^ 1] += amount
+                path, sent = [], sent + amount
+            elif not onward[node]:
+                onward[self._head[path.pop() ^ 1]].pop()
+            elif self._room[onward[node][-1]]:
+                path.append(onward[node][-1])
+            else:
+                onward[node].pop()
+        return sent

@@ -152,8 +152,7 @@ def edit_likeness(versions: DataFrame) -> DataFrame:
 
 def evened_shards(corpus: ShardedCorpus, folder: str, shards: int) -> DataFrame:
     """Reshard a corpus to nearly equal bytes, and give each row's place as it reads back."""
-    # A cost between shards gives each its own nodes, so that the flow chooses every transfer.
-    new = reshard(corpus, folder, corpus.even_capacities(shards), move_cost=lambda one, other: 1)
+    new = reshard(corpus, folder, corpus.even_capacities(shards))
     return new.rows().select(
         "doc_id",
         "size",

@@ -1,18 +1,16 @@
-"""Which bytes go where when shards change: a minimum-cost flow between the sites that hold them.
+"""Which bytes go where when shards change: a minimum-cost flow from old shards to new ones.
 
-Shards of one site, such as a rack, cost the same to reach, so they share their nodes in the flow.
-Each site has two sources, the bytes that fit where they are and the surplus, and two targets, the
-room that is taken and the room that is free. The flow therefore grows with the sites, and only
-dealing it out to shards grows with the shards.
+Every old and every new shard is a node, and bytes stay for free on the edge between the two. Those
+that move pass the exit of their site, such as a rack, and the entrance of their new one. So the
+flow decides what each shard keeps, gives and takes, with edges only between pairs of sites.
 """
 
 from collections import Counter, defaultdict, deque
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping
+from itertools import product
 from typing import NamedTuple
 
-import numpy as np
-
-from tellsign.llm.flow import min_cost_flow
+from tellsign.llm.flow import Network
 
 MoveCost = Callable[[int, int], int]
 _Stock = deque[tuple[int, int]]
@@ -35,53 +33,44 @@ def plan_transfers(
     """The cheapest transfers that fit old shards into new capacities; fails if none do.
 
     Args:
-        move_cost: The positive cost per byte between two different shards, given their sites.
+        move_cost: The positive whole cost per byte between two shards, given their sites.
             Without it, the cheapest plan is the one that moves the fewest bytes.
         site_of: Where a shard lies. By default, ``move_cost`` is given the shards themselves.
     """
-    sites = defaultdict(list)
-    for shard in sorted({*sizes, *capacities}):
-        sites[site_of(shard) if move_cost else 0].append(shard)
-    costs = [move_cost(one, other) if move_cost else 1 for one in sites for other in sites]
-    members, sizes, capacities = list(sites.values()), Counter(sizes), Counter(capacities)
-    staying, moving = _flow_between_sites(members, sizes, capacities, costs)
-
-    settled = Counter()
-    for stock, amount in zip(_stocks(members, sizes & capacities), staying.tolist()):
-        settled.update(dict(_draw(stock, amount)))
-    plan = Counter({(shard, shard): size for shard, size in settled.items()})
-    leaving, free = _stocks(members, sizes - settled), _stocks(members, capacities - settled)
-    for origin, destination in zip(*np.nonzero(moving)):
-        for source, block in _draw(leaving[origin], int(moving[origin, destination])):
-            for target, size in _draw(free[destination], block):
+    site = {shard: site_of(shard) if move_cost else 0 for shard in sorted({*sizes, *capacities})}
+    network, total = Network(), sum(sizes.values())
+    stays, exits, entrances, routes = {}, {}, {}, {}
+    for shard in site:
+        size, capacity = sizes.get(shard, 0), capacities.get(shard, 0)
+        network.connect("supply", ("old", shard), size)
+        network.connect(("new", shard), "room", capacity)
+        stays[shard] = network.connect(("old", shard), ("new", shard), size)
+        exits[shard] = network.connect(("old", shard), ("exit", site[shard]), size)
+        entrances[shard] = network.connect(("entrance", site[shard]), ("new", shard), capacity)
+    for one, other in product(sorted(set(site.values())), repeat=2):
+        cost = move_cost(one, other) if move_cost else 1
+        routes[one, other] = network.connect(("exit", one), ("entrance", other), total, cost)
+    if (placed := network.send("supply", "room")) < total:
+        raise ValueError(f"there is room for {placed}, but {total} must be placed")
+
+    plan = Counter({(shard, shard): network.flow(edge) for shard, edge in stays.items()})
+    leaving, arriving = _stocks(network, exits, site), _stocks(network, entrances, site)
+    for (origin, destination), route in routes.items():
+        for source, block in _draw(leaving[origin], network.flow(route)):
+            for target, size in _draw(arriving[destination], block):
                 plan[source, target] += size
-    return [Transfer(*route, size) for route, size in sorted(plan.items())]
-
-
-def _flow_between_sites(
-    members: Sequence[Sequence[int]],
-    sizes: Counter[int],
-    capacities: Counter[int],
-    costs: Sequence[int],
-) -> tuple[np.ndarray, np.ndarray]:
-    """The bytes of each site that stay in their shard, and those moving from each site to each."""
-
-    def by_site(*amounts: Counter[int]) -> np.ndarray:
-        return np.array([sum(own[one] for one in shards) for own in amounts for shards in members])
-
-    count, fitting = len(members), sizes & capacities
-    in_place = np.diag_indices(count)
-    cost = np.tile(np.reshape(costs, (count, count)), (2, 2))
-    cost[in_place] = 0
-    supply, room = by_site(fitting, sizes - fitting), by_site(fitting, capacities - fitting)
-    flow = min_cost_flow(supply, room, cost)
-    staying = flow[in_place]
-    return staying, flow.reshape(2, count, 2, count).sum(axis=(0, 2)) - np.diag(staying)
-
-
-def _stocks(members: Sequence[Sequence[int]], amounts: Counter[int]) -> list[_Stock]:
-    """For each site, its shards that have an amount, each with that amount."""
-    return [deque((one, amounts[one]) for one in shards if amounts[one]) for shards in members]
+    return [Transfer(*route, size) for route, size in sorted(plan.items()) if size]
+
+
+def _stocks(
+    network: Network, edges: Mapping[int, int], site: Mapping[int, int]
+) -> dict[int, _Stock]:
+    """For each site, its shards whose edge carries anything, each with that amount."""
+    stocks = defaultdict(deque)
+    for shard, edge in edges.items():
+        if amount := network.flow(edge):
+            stocks[site[shard]].append((shard, amount))
+    return stocks
 
 
 def _draw(stock: _Stock, amount: int) -> Iterator[tuple[int, int]]:

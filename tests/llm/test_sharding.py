@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tellsign.llm.flow import min_cost_flow
+from tellsign.llm.flow import Network
 from tellsign.llm.jobs import evened_shards
 from tellsign.llm.sharding import open_shards, reshard, write_shards
 from tellsign.llm.transfers import Transfer, plan_transfers
@@ -18,6 +18,19 @@ from tests.llm.corpora import CLASHING, ODD_ROWS, documents, prose, with_clashin
 from tests.support import assert_rows, rows_of
 
 
+def min_cost_flow(supply: np.ndarray, room: np.ndarray, cost: np.ndarray) -> np.ndarray:
+    """How much each source (row) sends to each target (column), with an edge for every pair."""
+    network, edges = Network(), np.zeros_like(cost)
+    for row, amount in enumerate(supply):
+        network.connect("from", ("row", row), amount)
+    for column, amount in enumerate(room):
+        network.connect(("column", column), "to", amount)
+    for (row, column), price in np.ndenumerate(cost):
+        edges[row, column] = network.connect(("row", row), ("column", column), supply[row], price)
+    assert network.send("from", "to") == supply.sum()
+    return np.vectorize(network.flow)(edges)
+
+
 def assert_gapless(corpus) -> None:
     places = sorted(rows_of(corpus.rows().select("shard", "slot")))
     counts = Counter(shard for shard, _ in places)
@@ -52,6 +65,9 @@ def test_a_plan_moves_only_the_excess_and_prefers_cheap_routes():
     assert plan == [Transfer(0, 0, 60), Transfer(0, 4, 40), Transfer(1, 1, 60), Transfer(1, 3, 40)]
     with pytest.raises(ValueError, match="room for 99"):
         plan_transfers({0: 100}, {0: 99})
+    with pytest.raises(ValueError, match="whole number"):
+        plan_transfers({0: 100}, {1: 100}, lambda source, target: 0.1)
+    assert plan_transfers({}, {}) == []
 
 
 def test_a_plan_between_sites_is_as_cheap_as_a_flow_between_all_shards():
