@@ -4,8 +4,10 @@ A lexicon maps entries to weights from 0 to 1. An entry is a word in lower case,
 by ``*``, which stands for all words that begin with it.
 """
 
+import re
 from collections.abc import Mapping
 from dataclasses import dataclass
+from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +38,11 @@ _PLAIN_FORMS = {
     "[。！？…]": ".",
     r"[^\x00-\x7f\pL\pM\pN]": " ",
 }
+# The digits that writers put for letters to get past filters, and those letters.
+_LOOKALIKES = str.maketrans("013457", "oieast")
+# A word is taken to be disguised if it has such a digit beside a letter, or a letter three times.
+_DISGUISE = "|".join(["[a-z][013457]", "[013457][a-z]", *(3 * each for each in ascii_lowercase)])
+_REPEATS = re.compile(r"(.)\1+")
 
 
 @dataclass(frozen=True)
@@ -80,7 +87,8 @@ def tokenise(texts: pa.Array) -> tuple[pa.Array, Words, pa.DictionaryArray]:
 def classify(tokens: pa.Array, lexicon: Mapping[str, float]) -> tuple[np.ndarray, np.ndarray]:
     """The symbol and weight of each token.
 
-    The grammar's own words come first, then those of the lexicon, and then its longest stem.
+    The grammar's own words come first, then those of the lexicon, and then its longest stem. Last
+    come disguised spellings of whole insults, such as ``1d10t`` and ``stuuupid``.
     """
     symbols, weights = np.full(len(tokens), Symbol.WORD, np.int8), np.ones(len(tokens))
 
@@ -91,6 +99,11 @@ def classify(tokens: pa.Array, lexicon: Mapping[str, float]) -> tuple[np.ndarray
 
     insults = {entry: (Symbol.INSULT, weight) for entry, weight in lexicon.items()}
     stems = {entry[:-1]: meaning for entry, meaning in insults.items() if entry.endswith(STEM)}
+    if pc.any(disguised := pc.match_substring_regex(tokens, _DISGUISE)).as_py():
+        known = insults | dict.fromkeys(CLASS_TOKENS[Symbol.INSULT], (Symbol.INSULT, 1.0))
+        bare = pa.array(map(_skeleton, tokens.filter(disguised).to_pylist()), tokens.type)
+        skeletons = pc.replace_with_mask(pa.nulls(len(tokens), tokens.type), disguised, bare)
+        assign(skeletons, {_skeleton(word): meaning for word, meaning in sorted(known.items())})
     for length in sorted(set(map(len, stems))):
         as_long = {stem: meaning for stem, meaning in stems.items() if len(stem) == length}
         assign(pc.utf8_slice_codeunits(tokens, 0, length), as_long)
@@ -126,6 +139,11 @@ def learn_lexicon(examples: DataFrame, settings: Induction = Induction()) -> dic
     return {entry: weight for entry, weight, _ in elected.collect()}
 
 
+def _skeleton(word: str) -> str:
+    """A word with letters for lookalike digits, and with each run of a letter written once."""
+    return _REPEATS.sub(r"\1", word.translate(_LOOKALIKES))
+
+
 def _best_entries(counts: DataFrame, settings: Induction) -> DataFrame:
     """Each suspect ``word`` with the ``entry`` of the greatest ``weight`` that covers it."""
     word = F.col("word")

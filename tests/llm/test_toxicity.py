@@ -33,6 +33,9 @@ CLAUSES = {
     "She said: “Go. You moron.” Loser": {"You moron.": 0.2, "” Loser": 1},
     '"You moron"': {'"You moron"': 2},
     'He said "wait\nYou moron': {"You moron": 2},
+    "You 1d10t. Total l0ooser": {"You 1d10t.": 2, "Total l0ooser": 1.5},
+    "You are not STUUUPID": {"You are not STUUUPID": 0.1},
+    "Your b4by is sooo sweet, and your belt is looser.": {},
     "I will kill you.": {"I will kill you.": 4},
     "Hang yourself": {"Hang yourself": 4},
     "I will never ever hurt any of you": {"I will never ever hurt any of you": 0.2},
