@@ -165,7 +165,8 @@ def plain_travel(logins: list[dict]) -> list[tuple]:
 
 def plain_breaches(logins: list[dict]) -> list[tuple]:
     counts, last, times = {}, {}, {}
-    for login in sorted(logins, key=lambda one: (one["timestamp"], one["login_status"] == "Failed")):
+    in_order = sorted(logins, key=lambda one: (one["timestamp"], one["login_status"] == "Failed"))
+    for login in in_order:
         address, moment = login["ip_address"], login["timestamp"]
         if moment - last.get(address, datetime.min) > HOUR:
             counts[address] = 0

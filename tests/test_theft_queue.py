@@ -1,4 +1,4 @@
-"""Five detectors of data theft end in one queue, with the cases on which they agree at its head."""
+"""Five detectors of data theft end in one queue, led by the cases on which they agree."""
 
 from tellsign.insiders.triage import SIGNALS, TheftQueue
 from tests.support import assert_rows, at, frame, rows_of
