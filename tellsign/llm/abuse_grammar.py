@@ -4,11 +4,13 @@ Each transducer reads one symbol per token, writes one, and multiplies the token
 its arc. The first two find insults and threats. The others weigh what those found by whom it is
 aimed at, whether it is denied, and whether someone else said it. So "you are an idiot" counts for
 more than the word alone, and "you are not an idiot" or "he called me an idiot" for far less.
+Writers cannot excuse themselves that way: "I told you I will hurt you" and "if you don't pay I will
+hurt you" count in full.
 """
 
 from collections.abc import Callable, Hashable
 from dataclasses import dataclass
-from enum import IntEnum, auto
+from enum import Enum, IntEnum, auto
 from functools import reduce
 from typing import NamedTuple
 
@@ -22,6 +24,9 @@ class Symbol(IntEnum):
     INTENT = auto()
     HARM = auto()
     TARGET = auto()
+    SPEAKER = auto()
+    FILLER = auto()
+    CONDITION = auto()
     NEGATION = auto()
     REPORT = auto()
     QUOTE = auto()
@@ -32,6 +37,15 @@ class Symbol(IntEnum):
     ATTACK = auto()
 
 
+class _Voice(Enum):
+    """Whose words are being read."""
+
+    OWN = auto()
+    AFTER_SPEAKER = auto()
+    REPORTED = auto()
+    QUOTED = auto()
+
+
 ENDS = (Symbol.CLAUSE_END, Symbol.LINE_END)
 
 # The English words and the marks of each class. Insults of any language are learnt from labels.
@@ -44,6 +58,9 @@ CLASS_TOKENS = {
     Symbol.INTENT: "deserve deserves going gonna i'll let's shall should we'll will".split(),
     Symbol.HARM: "beat burn choke hang hurt kill lynch murder punch shoot stab strangle".split(),
     Symbol.TARGET: "u ur y'all you you're your yours yourself yourselves".split(),
+    Symbol.SPEAKER: "i i'd i've we we'd we've".split(),
+    Symbol.FILLER: "already had have just".split(),
+    Symbol.CONDITION: "if unless".split(),
     Symbol.NEGATION: (
         "ain't aren't can't cannot didn't doesn't don't isn't neither never no nobody nor not "
         "shouldn't wasn't weren't won't wouldn't"
@@ -113,8 +130,8 @@ class AbuseGrammar:
             Transducer(False, self._insults),
             Transducer(1, self._threats),
             Transducer((False, 0), self._targets),
-            Transducer(0, self._negations),
-            Transducer((False, False), self._reports),
+            Transducer((False, 0), self._negations),
+            Transducer(_Voice.OWN, self._reports),
         ]
 
     def composed(self) -> Transducer:
@@ -146,25 +163,35 @@ class AbuseGrammar:
         reach = _MENACE_REACH if symbol == Symbol.MENACE else max(reach - 1, 0)
         return (addressed or symbol == Symbol.TARGET, reach), symbol, weight
 
-    def _negations(self, reach: int, symbol: Symbol) -> Arc:
-        """A negation covers the next few tokens up to a pause, and all of a menace begun there."""
+    def _negations(self, state: tuple[bool, int], symbol: Symbol) -> Arc:
+        """A negation covers the next few tokens up to a pause, and all of a menace begun there.
+
+        One within a condition ends where the consequence begins: at the speaker or an intent.
+        """
+        supposing, reach = state
         weight = self.negated if reach and symbol == Symbol.ATTACK else 1.0
-        if symbol in (*ENDS, Symbol.PAUSE):
-            return 0, symbol, weight
+        concludes = supposing and symbol in (Symbol.SPEAKER, Symbol.INTENT)
+        if concludes or symbol in (*ENDS, Symbol.PAUSE):
+            return (False, 0), symbol, weight
         if symbol == Symbol.MENACE and reach:
-            return _MENACE_REACH, symbol, weight
-        return _NEGATION_REACH if symbol == Symbol.NEGATION else max(reach - 1, 0), symbol, weight
+            return (supposing, _MENACE_REACH), symbol, weight
+        reach = _NEGATION_REACH if symbol == Symbol.NEGATION else max(reach - 1, 0)
+        return (supposing or symbol == Symbol.CONDITION, reach), symbol, weight
 
-    def _reports(self, state: tuple[bool, bool], symbol: Symbol) -> Arc:
+    def _reports(self, voice: _Voice, symbol: Symbol) -> Arc:
         """Speech is reported from a verb of saying to the clause's end, or to that of a quotation.
 
-        Quotes alone excuse nothing: only those that open after such a verb count.
+        Quotes alone excuse nothing: only those that open after such a verb count. Nor does a verb
+        of saying whose subject is the speaker, as in "I already said", unlike "I was called".
         """
-        telling, quoting = state
-        if symbol == Symbol.LINE_END:
-            return (False, False), symbol, 1.0
+        borrowed = voice in (_Voice.REPORTED, _Voice.QUOTED)
+        weight = self.reported if borrowed and symbol == Symbol.ATTACK else 1.0
         if symbol == Symbol.QUOTE:
-            return (False, telling and not quoting), symbol, 1.0
-        weight = self.reported if (telling or quoting) and symbol == Symbol.ATTACK else 1.0
-        telling = symbol == Symbol.REPORT or (telling and symbol != Symbol.CLAUSE_END)
-        return (telling, quoting), symbol, weight
+            voice = _Voice.QUOTED if voice is _Voice.REPORTED else _Voice.OWN
+        elif symbol == Symbol.LINE_END or (symbol in ENDS and voice is not _Voice.QUOTED):
+            voice = _Voice.OWN
+        elif symbol == Symbol.REPORT and voice is _Voice.OWN:
+            voice = _Voice.REPORTED
+        elif not borrowed and symbol != Symbol.FILLER:
+            voice = _Voice.AFTER_SPEAKER if symbol == Symbol.SPEAKER else _Voice.OWN
+        return voice, symbol, weight

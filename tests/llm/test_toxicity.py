@@ -41,6 +41,16 @@ CLAUSES = {
     "I will never ever hurt any of you": {"I will never ever hurt any of you": 0.2},
     "I am not going to hurt you.": {"I am not going to hurt you.": 0.2},
     "He threatened he will shoot you": {"He threatened he will shoot you": 0.4},
+    "I told you I will kill you.": {"I told you I will kill you.": 4},
+    "We have already said you are stupid": {"We have already said you are stupid": 2},
+    'I said "you moron"': {'I said "you moron"': 2},
+    "I was called an idiot.": {"I was called an idiot.": 0.1},
+    "She claims I called you an idiot": {"She claims I called you an idiot": 0.2},
+    "If you don't pay I will hurt you.": {"If you don't pay I will hurt you.": 4},
+    "If it is not here we'll shoot you": {"If it is not here we'll shoot you": 4},
+    "If you stay I will not hurt you": {"If you stay I will not hurt you": 0.2},
+    "If you stay I am not going to hurt you": {"If you stay I am not going to hurt you": 0.2},
+    "I don't think I will hurt you": {"I don't think I will hurt you": 0.2},
     "I will kill the process. You wait.": {},
     "Cheap shoes often hurt your feet.": {},
 }
