@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tellsign.logins import detection, evaluation, failures, geoip, habits, networks, reports
+from tellsign.logins.beats import hidden_beats
 from tellsign.logins.expiry import ExpiryTrial, login_horizons
 from tellsign.logins.lookalikes import lookalike_targets
 from tellsign.logins.rhythms import login_rhythms
@@ -195,6 +196,11 @@ def periodic_login_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     return login_rhythms(read_table(spark, data_dir, "auth_logs"))
 
 
+def hidden_login_beats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each busy address's beat at both entrances, even where other traffic hides it."""
+    return hidden_beats(union_all(read_tables(spark, data_dir, "auth_logs", "portal_logins")))
+
+
 def lookalike_user_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ids that only ever failed, at either entrance, and the real accounts one edit away."""
     return lookalike_targets(union_all(read_tables(spark, data_dir, "auth_logs", "portal_logins")))

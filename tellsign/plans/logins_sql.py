@@ -254,6 +254,38 @@ GROUP BY p.ip_address, p.instant_count, p.gap, p.timestamp
 QUALIFY row_number() OVER (PARTITION BY p.ip_address ORDER BY count(*) DESC, p.gap) = 1
 """
 
+HIDDEN_LOGIN_BEATS = """
+WITH cells AS (
+    SELECT *, count(*) OVER (PARTITION BY ip_address) AS active_cells
+    FROM (
+        SELECT DISTINCT ip_address, epoch_us(date_trunc('minute', timestamp)) // 60000000 AS cell
+        FROM (FROM auth_logs UNION ALL BY NAME FROM portal_logins)
+        WHERE ip_address IS NOT NULL AND timestamp IS NOT NULL)
+    QUALIFY active_cells >= 16),
+lags AS (
+    SELECT ip_address, a.active_cells, b.cell - a.cell AS lag, count(*) AS pairs
+    FROM cells a JOIN cells b USING (ip_address)
+    WHERE b.cell BETWEEN a.cell + 1 AND a.cell + 1447 GROUP BY ALL),
+peaks AS (
+    SELECT ip_address, p.active_cells, p.lag, least(p.lag - 3, 6) AS width,
+        (sum(n.pairs) FILTER (abs(n.lag - p.lag) <= 1))::BIGINT AS observed,
+        greatest(
+            sum(n.pairs) FILTER (n.lag < p.lag - 1), sum(n.pairs) FILTER (n.lag > p.lag + 1), 0
+        ) * 3 / width AS expected,
+        2 * sqrt(observed::DOUBLE + 0.375) - 2 * sqrt(expected + 0.375) AS score
+    FROM lags p JOIN lags n USING (ip_address)
+    WHERE p.lag BETWEEN 4 AND 1440 AND abs(n.lag - p.lag) <= 1 + least(p.lag - 3, 6)
+    GROUP BY ip_address, p.active_cells, p.lag, p.pairs
+    HAVING p.pairs = max(n.pairs) FILTER (abs(n.lag - p.lag) <= 1)),
+judged AS (
+    SELECT *, max(score) OVER own AS best_score, count(*) FILTER (score > 6) OVER own AS strong_peaks
+    FROM peaks WINDOW own AS (PARTITION BY ip_address))
+SELECT ip_address, active_cells, lag * 60 AS period_seconds, observed AS observed_pairs,
+    expected AS expected_pairs, best_score, strong_peaks, strong_peaks > 0 AS periodic
+FROM judged WHERE score > 6 OR score > best_score - 2
+QUALIFY row_number() OVER (PARTITION BY ip_address ORDER BY lag) = 1
+"""
+
 LOOKALIKE_USER_TARGETS = """
 WITH log AS (FROM auth_logs UNION ALL BY NAME FROM portal_logins),
 entries AS (SELECT DISTINCT user_id, ip_address FROM log WHERE login_status = 'Success'),
