@@ -70,7 +70,12 @@ class VisitModel:
         """The chance that an account with a ``HISTORY`` has not left."""
         return F.exp(_log_alive(*map(F.lit, (self.r, self.alpha, self.a, self.b))))
 
-    def visits_if_alive(self, days: int) -> Column:
+    def return_probability(self, days: int) -> Column:
+        """The chance that an account with a ``HISTORY`` visits at least once within some days."""
+        shape, exposure = self.r + F.col("repeat_visits"), self.alpha + F.col("observed_days")
+        return self.alive_probability() * -F.expm1(-shape * F.log1p(days / exposure))
+
+    def visits_if_alive(self, days: int | Column) -> Column:
         """The visits to expect within some days from an account that has not left.
 
         The usual closed form has a pole at a = 1 and cancels badly. This sums positive terms: the

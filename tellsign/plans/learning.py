@@ -8,7 +8,7 @@ from collections.abc import Callable
 from datetime import date
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tellsign.analyses import run_side_by_side
@@ -16,6 +16,7 @@ from tellsign.customers.retention import account_spells, ledger_end
 from tellsign.customers.segments import measure_accounts
 from tellsign.functions.times import date_of
 from tellsign.learning import accounts, bots, hazards, lifetime, metrics, revenue, threats, workdays
+from tellsign.learning.equity import calibration, monthly_equity, return_outcomes
 from tellsign.operators.tables import precision_and_recall
 from tellsign.rules import LOGIN_VERDICTS, Limits
 from tellsign.sources.parquet import read_table, read_tables, write_table
@@ -102,8 +103,7 @@ def probabilistic_lifetime_value(
 ) -> DataFrame:
     """Each account's chance of still being a customer, and its expected value in the next year."""
     folder = output_path(spark, output_dir, "lifetime_value")
-    ledger = read_table(spark, data_dir, "transaction_history")
-    visits, today = materialize(lifetime.daily_visits(ledger)), date_of(ledger_end(ledger))
+    visits, today = _visits_and_last_day(spark, data_dir)
     histories = materialize(lifetime.account_histories(visits, today))
 
     def train() -> None:
@@ -119,6 +119,27 @@ def probabilistic_lifetime_value(
     return write_table(model.forecast(histories).drop("spent"), f"{folder}/forecast")
 
 
+def customer_equity_forecast(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
+) -> DataFrame:
+    """What each acquisition channel's accounts will bring in each month of the next year."""
+    folder = output_path(spark, output_dir, "customer_equity")
+    histories = materialize(lifetime.account_histories(*_visits_and_last_day(spark, data_dir)))
+    if model_dir is None:
+        write_table(lifetime.LifetimeModel.fit(histories).to_table(spark), f"{folder}/model")
+    model = lifetime.LifetimeModel.from_table(spark.read.parquet(model_dir or f"{folder}/model"))
+    profiles = read_table(spark, data_dir, "customer_profiles")
+    months = monthly_equity(
+        histories.join(profiles, "account_id", "left"), model, "acquisition_channel"
+    )
+    return write_table(months, f"{folder}/forecast")
+
+
+def lifetime_value_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether accounts came back in the last 90 days as often as the lifetime model foretold."""
+    return calibration(return_outcomes(*_visits_and_last_day(spark, data_dir)))
+
+
 def churn_hazard_model(spark: SparkSession, data_dir: str, limits: Limits = Limits()) -> DataFrame:
     """How much each channel and each city changes the risk of leaving, the other held equal."""
     ledger, profiles = read_tables(spark, data_dir, *_CUSTOMERS)
@@ -207,3 +228,8 @@ def _write_forecast(scores: DataFrame, outcome: str, folder: str) -> DataFrame:
 
     write_table(seen_from(accounts.PRESENT).drop(outcome), f"{folder}/forecast")
     return write_table(seen_from(accounts.BACKTEST), f"{folder}/backtest")
+
+
+def _visits_and_last_day(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Column]:
+    ledger = read_table(spark, data_dir, "transaction_history")
+    return materialize(lifetime.daily_visits(ledger)), date_of(ledger_end(ledger))
