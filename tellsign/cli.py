@@ -122,7 +122,7 @@ def _compact(spark: SparkSession, args: Namespace) -> list[str]:
     path, job = _store_path(spark, args), _STORES[args.store]
     expiring = _EXPIRING_STORES.get(args.store)
     if expiring and files.exists(spark, f"{path}/{expiring.tables[0].name}"):
-        job = expiring
+        return expiring.reopen(spark, path).compact()
     if issubclass(job, UpsertingJob):
         return Store(spark, path, job.tables).compact()
     return job(spark, path).store.compact()

@@ -18,11 +18,15 @@ def claim_folder(
     spark: SparkSession, folder: str, limits: Mapping[str, float], *, in_use: bool
 ) -> None:
     """Record the limits in a folder, or if it is in use, insist that they are its own."""
-    path = f"{folder}/{LIMITS_FILE}"
     if not in_use:
-        files.touch(spark, path, json.dumps(limits, indent=2))
-    elif (note := files.read_note(spark, path)) is None:
-        raise OtherLimitsError(f"{folder} does not say under which limits it was made")
-    elif (own := json.loads(note)) != limits:
+        files.touch(spark, f"{folder}/{LIMITS_FILE}", json.dumps(limits, indent=2))
+    elif (own := recorded_limits(spark, folder)) != limits:
         differing = {name: value for name, value in own.items() if limits.get(name) != value}
         raise OtherLimitsError(f"{folder} was made under other limits: {differing}")
+
+
+def recorded_limits(spark: SparkSession, folder: str) -> dict[str, float]:
+    """The limits under which a folder was claimed."""
+    if (note := files.read_note(spark, f"{folder}/{LIMITS_FILE}")) is None:
+        raise OtherLimitsError(f"{folder} does not say under which limits it was made")
+    return json.loads(note)

@@ -9,7 +9,7 @@ an ordinary filter. No load rewrites another's rows. :meth:`Store.compact` is a
 """
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass
 from urllib.parse import quote, unquote
 
@@ -137,19 +137,25 @@ class Store:
         logger.info("committed %s to %s", load, self.path)
         return True
 
-    def compact(self) -> list[str]:
+    def compact(
+        self, needed_since: Callable[["Commit"], Mapping[Table, Column]] = lambda last: {}
+    ) -> list[str]:
         """Write each table out whole, so that later reads skip the changes up to now.
 
         Schedule this for a store that takes many loads. It may run while loads go on, and a stopped
         run changes nothing. Returns the folders that from now on only reads of former states need,
         and that a retention job may therefore remove.
+
+        Args:
+            needed_since: Given the last commit, the time before which a table's rows are left out.
         """
         last = self.commits() - 1
         superseded = [folder for table in self.tables for folder in self.folders(table, last)]
         if len(superseded) <= len(self.tables):
             return []
+        since, now = needed_since(Commit(self, last)), Commit(self, last + 1)
         for table in self.tables:
-            rows = Commit(self, last + 1).before(table).withColumn(_REMOVED, F.lit(False))
+            rows = now.before(table, since=since.get(table)).withColumn(_REMOVED, F.lit(False))
             _write(rows, table, self.folder(table, last, compacted=True))
         files.touch(self.spark, f"{self.path}/_compactions/{last}")
         return superseded

@@ -6,7 +6,8 @@ lenient than :mod:`tellsign.logins.expiry`, which shows beforehand what a horizo
 
 Travel and breaches depend on the order of a key's logins, and Spark's per-key state would put a hot
 user or address into one task. Those two jobs therefore look back into tables that are partitioned
-by week, and never further than one horizon behind the watermark.
+by week, and never further than one horizon behind the watermark. Compacting them leaves out what
+lies further back.
 """
 
 from dataclasses import asdict
@@ -25,9 +26,10 @@ from tellsign.operators.ordered import count_open_spans
 from tellsign.operators.sessions import CELL, cell_spans, merge_spans
 from tellsign.operators.tables import having, scalar, union_all
 from tellsign.rules import LoginRules
+from tellsign.sources.limits import recorded_limits
 from tellsign.sources.scratch import materialize
 from tellsign.sources.store import Commit, Table
-from tellsign.streaming.job import AppendingJob, StreamJob, UpsertingJob
+from tellsign.streaming.job import CHECKPOINT, AppendingJob, StreamJob, UpsertingJob
 from tellsign.streaming.logins import TRAVEL_ALERTS, BruteForceWindows, earliest_failures
 
 LOCATED_ENTRIES = Table(
@@ -50,6 +52,8 @@ BREACHING_ENTRIES = Table("breaching_entries", ADDRESSED_ENTRIES.columns, ("row_
 
 # Lets each task merge its own failures first, so that an attacker makes no hot key.
 _MERGE_LOCALLY = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
+# Spark rounds its watermark to this.
+_WATERMARK_STEP = timedelta(milliseconds=1)
 
 
 class _ExpiringJob(StreamJob):
@@ -61,6 +65,13 @@ class _ExpiringJob(StreamJob):
         super().__init__(spark, path, rules)
         self.horizon = horizon
 
+    @classmethod
+    def reopen(cls, spark: SparkSession, path: str) -> "_ExpiringJob":
+        """The job that has run at a path, with the horizon and the rules that it ran under."""
+        limits = recorded_limits(spark, f"{path}/{CHECKPOINT}")
+        horizon = timedelta(seconds=limits.pop("horizon_seconds"))
+        return cls(spark, path, horizon, LoginRules(**limits))
+
     @property
     def limits(self) -> dict[str, float]:
         return asdict(self.rules) | {"horizon_seconds": self.horizon.total_seconds()}
@@ -83,17 +94,6 @@ class _ExpiringJob(StreamJob):
         """The logins that are not behind the watermark, which only a stateful step enforces."""
         return self._watermarked(logins).dropDuplicatesWithinWatermark(["row_id"]).drop("instant")
 
-    def _within_reach(self, commit: Commit, table: Table, news: DataFrame, key: str) -> DataFrame:
-        """The stored rows of each key in the news, from a horizon before its first new login on."""
-        reach = F.min("timestamp") - F.lit(self.horizon)
-        touched = materialize(news.groupBy(key).agg(reach.alias("reach")))
-
-        def reachable(rows: DataFrame) -> DataFrame:
-            theirs = lookup(rows, touched, [key], "inner")
-            return theirs.where(F.col(table.timed_by) >= F.col("reach")).drop("reach")
-
-        return commit.before(table, reachable, since=scalar(touched.agg(F.min("reach"))))
-
 
 class ExpiringWindows(_ExpiringJob, BruteForceWindows):
     """Brute-force alerts in sliding windows, keeping only the windows within the horizon."""
@@ -139,13 +139,53 @@ class FailureEpisodes(_ExpiringJob, AppendingJob):
         return self.rows()
 
 
-class ExpiringTravel(_ExpiringJob, UpsertingJob):
+class _LookingBack(_ExpiringJob, UpsertingJob):
+    """A job that keeps its state in the ``expiring`` ones among its tables."""
+
+    expiring: tuple[Table, ...]
+
+    def compact(self) -> list[str]:
+        """Like :meth:`Store.compact`, but without the state that no batch will read again.
+
+        Alerts stay, and later ones are the same as without it. The stream may go on meanwhile.
+        """
+        return self.store.compact(self._needed_since)
+
+    def _needed_since(self, last: Commit) -> dict[Table, Column]:
+        """How far back any later batch can look.
+
+        Spark admits logins by the watermark with which the previous batch began, so only the
+        batches before the last count. An admitted login then looks back a second horizon.
+        """
+        stored = union_all(
+            last.before(table).select(F.col(table.timed_by).alias("at")) for table in self.expiring
+        )
+        (newest,) = stored.agg(to_micros(F.max("at"))).first()
+        if newest is None:
+            return {}
+        oldest = newest - (2 * self.horizon + _WATERMARK_STEP) // TICK
+        return dict.fromkeys(self.expiring, from_micros(F.lit(oldest)))
+
+    def _within_reach(self, commit: Commit, table: Table, news: DataFrame, key: str) -> DataFrame:
+        """The stored rows of each key in the news, from a horizon before its first new login on."""
+        reach = F.min("timestamp") - F.lit(self.horizon)
+        touched = materialize(news.groupBy(key).agg(reach.alias("reach")))
+
+        def reachable(rows: DataFrame) -> DataFrame:
+            theirs = lookup(rows, touched, [key], "inner")
+            return theirs.where(F.col(table.timed_by) >= F.col("reach")).drop("reach")
+
+        return commit.before(table, reachable, since=scalar(touched.agg(F.min("reach"))))
+
+
+class ExpiringTravel(_LookingBack):
     """Impossible travel, where a user's last place is forgotten after a horizon without a login.
 
     A login that is late, but not behind the watermark, still raises or withdraws alerts.
     """
 
-    tables = (LOCATED_ENTRIES, TRAVEL_ALERTS)
+    expiring = (LOCATED_ENTRIES,)
+    tables = (*expiring, TRAVEL_ALERTS)
 
     def prepare(self, feed: DataFrame) -> DataFrame:
         return self._in_time(feed.where(is_entry()).select(*LOCATED_ENTRIES.schema.names))
@@ -165,7 +205,7 @@ class ExpiringTravel(_ExpiringJob, UpsertingJob):
         return self.store.read(TRAVEL_ALERTS)
 
 
-class ExpiringBreaches(_ExpiringJob, UpsertingJob):
+class ExpiringBreaches(_LookingBack):
     """Breach alerts, where an address is forgiven after a horizon without a failure.
 
     An episode of failures makes its address suspect from the failure that passes the limit until a
@@ -173,7 +213,8 @@ class ExpiringBreaches(_ExpiringJob, UpsertingJob):
     breaches among the stored logins but never withdraws one. The horizon is at least a second.
     """
 
-    tables = (ADDRESSED_ENTRIES, EPISODES, BREACHING_ENTRIES)
+    expiring = (ADDRESSED_ENTRIES, EPISODES)
+    tables = (*expiring, BREACHING_ENTRIES)
 
     def prepare(self, feed: DataFrame) -> DataFrame:
         relevant = having(feed.where(is_entry() | is_failure()), "ip_address")

@@ -14,6 +14,8 @@ from tellsign.sources import files
 from tellsign.sources.limits import claim_folder
 from tellsign.sources.store import Commit, Store, Table
 
+CHECKPOINT = "_checkpoint"
+
 
 class StreamJob(ABC):
     """A stream whose output and checkpoint lie together at ``path``."""
@@ -38,7 +40,7 @@ class StreamJob(ABC):
 
     def start(self, feed: DataFrame, every: str | None = None) -> StreamingQuery:
         """Run a batch at every interval, such as ``"1 minute"``, or until the feed is drained."""
-        checkpoint = f"{self.path}/_checkpoint"
+        checkpoint = f"{self.path}/{CHECKPOINT}"
         in_use = files.exists(self.spark, f"{checkpoint}/metadata")
         claim_folder(self.spark, checkpoint, self.limits, in_use=in_use)
         trigger = {"processingTime": every} if every else {"availableNow": True}

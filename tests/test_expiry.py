@@ -132,13 +132,13 @@ def test_an_episode_is_listed_once_it_has_expired(spark, tmp_path, daily_attacks
     assert query.lastProgress["stateOperators"][0]["numRowsTotal"] == 1
 
 
-@pytest.fixture(scope="module")
-def straggling_feed(tmp_path_factory):
+def stragglers(count: int) -> tuple[list[list[dict]], list[dict]]:
     """Made-up batches of which many logins are late, and those that a watermark lets through."""
-    draw, folder, kept = random.Random(8), tmp_path_factory.mktemp("stragglers"), []
-    newest = [at(minutes=200 * number + 195) for number in range(3)]
+    draw, batches, kept = random.Random(8), [], []
+    newest = [at(minutes=200 * number + 195) for number in range(count)]
     # Spark drops rows by the watermark with which the previous batch began.
-    for number, watermark in enumerate([datetime.min, datetime.min, newest[0] - HOUR]):
+    watermarks = [datetime.min, datetime.min, *(moment - HOUR for moment in newest[:-2])]
+    for number, watermark in enumerate(watermarks):
         logins = [success("clock", newest[number], address="clock") | {"row_id": -1 - number}]
         for place in range(250):
             moment = at(minutes=10 * draw.randrange(20 * number + 20))
@@ -146,10 +146,18 @@ def straggling_feed(tmp_path_factory):
             login = success(user, moment, draw.choice([0.0, 90.0, None]), address)
             status = draw.choice(["Success", "Failed"])
             logins.append(login | {"row_id": 1000 * number + place, "login_status": status})
-        write_rows(folder / f"{number}.parquet", "auth_logs", logins, modified=number)
+        batches.append(logins)
         kept += [login for login in logins if login["timestamp"] > watermark]
+    return batches, sorted(kept, key=lambda login: (login["timestamp"], login["row_id"]))
+
+
+@pytest.fixture(scope="module")
+def straggling_feed(tmp_path_factory):
+    (batches, kept), folder = stragglers(3), tmp_path_factory.mktemp("stragglers")
+    for number, logins in enumerate(batches):
+        write_rows(folder / f"{number}.parquet", "auth_logs", logins, modified=number)
     assert len(kept) < 720
-    return sorted(kept, key=lambda login: (login["timestamp"], login["row_id"])), str(folder)
+    return kept, str(folder)
 
 
 def plain_travel(logins: list[dict]) -> list[tuple]:
@@ -177,16 +185,19 @@ def plain_breaches(logins: list[dict]) -> list[tuple]:
     return [(*pair, len(own), own[0], own[-1]) for pair, own in times.items()]
 
 
-@pytest.mark.parametrize("store", ["live_travel", "live_breaches"])
+EXPIRING_STORES = {
+    "live_travel": (ExpiringTravel, plain_travel),
+    "live_breaches": (ExpiringBreaches, plain_breaches),
+}
+
+
+@pytest.mark.parametrize("store", EXPIRING_STORES)
 def test_expiring_alerts_equal_a_plain_replay_of_the_logins_in_time(
     large_spark, tmp_path_factory, straggling_feed, side_by_side, store
 ):
     def check(name: str) -> None:
         (kept, folder), output = straggling_feed, tmp_path_factory.mktemp(name)
-        kind, plain = {
-            "live_travel": (ExpiringTravel, plain_travel),
-            "live_breaches": (ExpiringBreaches, plain_breaches),
-        }[name]
+        kind, plain = EXPIRING_STORES[name]
         job = kind(large_spark, f"{output}/{name}", HOUR, LoginRules(max_failures=4))
         query = job.start(stream_folder(large_spark, folder, "auth_logs", files_per_batch=1))
         query.awaitTermination()
@@ -199,6 +210,38 @@ def test_expiring_alerts_equal_a_plain_replay_of_the_logins_in_time(
     side_by_side(check, store)
 
 
+@pytest.mark.parametrize("store", EXPIRING_STORES)
+def test_compaction_drops_expired_state_and_changes_no_alert_after_a_restart(
+    spark, tmp_path_factory, side_by_side, store
+):
+    def check(name: str) -> None:
+        (batches, kept), home = stragglers(4), tmp_path_factory.mktemp(name)
+        kind, plain = EXPIRING_STORES[name]
+        job = kind(spark, f"{home}/{name}", HOUR, LoginRules(max_failures=4))
+
+        def deliver(*numbers: int) -> None:
+            for n in numbers:
+                write_rows(home / f"feed/{n}.parquet", "auth_logs", batches[n], modified=n)
+            job.catch_up(stream_folder(spark, f"{home}/feed", "auth_logs", files_per_batch=1))
+
+        def stored_times() -> list[tuple]:
+            state = [job.store.read(table).select(table.timed_by) for table in job.expiring]
+            return sorted(row for table in state for row in rows_of(table))
+
+        deliver(0, 1, 2)
+        before = stored_times()
+        main(["compact", name, "--input", str(home)])
+        # A run ends with a batch without rows, by which the watermark catches up.
+        watermark = at(minutes=595) - HOUR
+        assert stored_times() == [row for row in before if row[0] >= watermark - HOUR]
+        assert len(stored_times()) < len(before) / 5
+        deliver(3)
+        in_time = [one for one in kept if one not in batches[3] or one["timestamp"] > watermark]
+        assert_rows(job.alerts().drop("distance_km", "travel_speed_kmh"), plain(in_time))
+
+    side_by_side(check, store)
+
+
 def load(job, number: int, logins: list[dict]) -> None:
     rows = [{"row_id": 100 * number + place, **login} for place, login in enumerate(logins)]
     job.store.apply(str(number), lambda one: job.update(one, frame(job.spark, "auth_logs", rows)))
@@ -228,3 +271,15 @@ def test_a_batch_of_expiring_travel_reads_nothing_older_than_the_horizon(
     monkeypatch.setattr(Commit, "before", recording)
     load(job, 1, [success("U", at(minutes=10), None)])
     assert read == [2] and job.alerts().isEmpty()
+
+
+def test_the_last_batch_expires_nothing_and_the_one_before_it_two_horizons_back(spark, tmp_path):
+    job = ExpiringTravel(spark, str(tmp_path), HOUR)
+    (entries,) = job.expiring
+    load(job, 0, [success("U", at(hours=-hours)) for hours in range(10)])
+    job.compact()
+    assert job.store.read(entries).count() == 10
+    load(job, 1, [success("U", at(days=30))])
+    assert job.compact() and not job.compact()
+    kept = [at(hours=-2), at(hours=-1), at(), at(days=30)]
+    assert_rows(job.store.read(entries).select("timestamp"), list(zip(kept)))
