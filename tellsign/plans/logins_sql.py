@@ -278,7 +278,8 @@ peaks AS (
     GROUP BY ip_address, p.active_cells, p.lag, p.pairs
     HAVING p.pairs = max(n.pairs) FILTER (abs(n.lag - p.lag) <= 1)),
 judged AS (
-    SELECT *, max(score) OVER own AS best_score, count(*) FILTER (score > 6) OVER own AS strong_peaks
+    SELECT *, max(score) OVER own AS best_score,
+        count(*) FILTER (score > 6) OVER own AS strong_peaks
     FROM peaks WINDOW own AS (PARTITION BY ip_address))
 SELECT ip_address, active_cells, lag * 60 AS period_seconds, observed AS observed_pairs,
     expected AS expected_pairs, best_score, strong_peaks, strong_peaks > 0 AS periodic
