@@ -6,10 +6,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tellsign.operators.joins import Lookups, fits_broadcast, lookup
-from tellsign.operators.slices import as_struct, cut_groups
+from tellsign.operators.slices import as_struct, cut_groups, deal
 from tellsign.operators.tables import flag_subset, record
 from tellsign.sources.scratch import materialize
 
+# Hot rows are scattered in parts far smaller than a task, so it does no harm if a few parts meet.
+_WAYS_PER_SLICE = 32
+
 
 def with_group_totals(
     df: DataFrame, families: Sequence[Sequence[str]], values: Mapping[str, Column], spread: str
@@ -19,6 +22,7 @@ def with_group_totals(
     The rows of ordinary owners meet in a task, where windows sum them. Those of a hot owner are
     first reduced to its distinct combinations of groups, look their totals up, and are scattered in
     its shuffle. All hot owners are measured on the stored table, so nothing is stored in between.
+    Every group of a family costs a sort, so a larger family is dealt over more tasks.
 
     Args:
         df: A stored table.
@@ -31,14 +35,16 @@ def with_group_totals(
         if cut.count:
             rows = _with_hot_totals(rows, df, cut.is_cut, groups, values)
     for (owner, *parts), cut in zip(families, cuts):
-        way = F.when(cut.is_cut, F.pmod(F.xxhash64(spread), cut.count + 1)).otherwise(0)
+        ways = (cut.count + 1) * _WAYS_PER_SLICE
+        way = F.when(cut.is_cut, F.pmod(F.xxhash64(spread), ways)).otherwise(0)
         task, totals = [owner, "_way"] if cut.count else [owner], {}
         for group in (owner, *parts):
             members = Window.partitionBy(*dict.fromkeys([*task, group]))
             for name, value in values.items():
                 looked_up = F.col(f"{group}_{name}") if cut.count else F.lit(None)
                 totals[f"{group}_{name}"] = F.coalesce(looked_up, F.sum(value).over(members))
-        rows = rows.withColumn("_way", way).repartition(*task).withColumns(totals)
+        together = rows.withColumn("_way", way).repartition(*task)
+        rows = deal(together, task, cut.rows * (1 + len(parts))).withColumns(totals)
     return rows.drop("_way")
 
 

@@ -68,6 +68,13 @@ def largest_task_share(df) -> float:
     return max(sizes) / sum(sizes)
 
 
+def with_small_tasks(spark, rows: int):
+    session = spark.newSession()
+    session.conf.set(slices.MIN_ROWS_SETTING, "1")
+    session.conf.set("spark.tellsign.taskRows", str(rows))
+    return session
+
+
 def test_finding_hot_keys_reads_each_row_once_and_leaves_nothing_cached(spark):
     reads = spark.sparkContext.accumulator(0)
 
@@ -123,6 +130,17 @@ def test_totals_of_several_families_of_groups(spark, skewed, broadcast_limit):
     )
 
 
+def test_a_larger_table_is_sorted_in_more_tasks_and_not_in_larger_ones(spark):
+    session, rows = with_small_tasks(spark, 1000), 4000 * spark.sparkContext.defaultParallelism
+    df = a_third_on_one_key(session, rows).withColumn("part", F.col("id") % 5)
+    totals = with_group_totals(df, [("key", "part")], {"rows": F.lit(1)}, "id")
+    sorted_twice = totals.withColumn("result", F.when(F.col("key_rows") >= F.col("part_rows"), 1))
+    assert largest_task_share(sorted_twice) * rows < 1000
+    previous = with_previous(df, ["key"], ["id"], {"before": "id"})
+    sorted_once = previous.withColumn("result", F.when(F.zeroifnull("before") <= F.col("id"), 1))
+    assert largest_task_share(sorted_once) * rows < 6000
+
+
 def test_only_the_hot_key_is_cut_and_into_even_pieces(spark):
     df = a_third_on_one_key(spark)
     cuts = cut_groups(df, ["key"], ["id"])
