@@ -8,6 +8,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from tellsign.functions.text import parse_or_fail
 from tellsign.operators.tables import union_all
+from tellsign.session import byte_setting
 from tellsign.sources.csv_splits import PLACE, classify_files, place_in_files, whole_records
 from tellsign.sources.schemas import SchemaError
 
@@ -17,6 +18,9 @@ _READING = _DIALECT | {"enforceSchema": False, "mode": "FAILFAST"}
 _WRITING = _DIALECT | {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 # Splitting a file with quoted line breaks costs a shuffle, so none should outgrow a task.
 _MAX_ROWS_PER_FILE = 2_000_000
+_MIN_ROWS_PER_FILE = 20_000
+# Spark limits a file by rows alone. Lines of logs are, on average, far shorter than this.
+_LONG_LINE_BYTES = 512
 # A quote that is left open would otherwise turn the rest of its file into one value.
 MAX_VALUE_CHARS = 1_000_000
 
@@ -65,10 +69,12 @@ def csv_scan(
 def csv_sink(df: DataFrame, path: str, rows_per_file: int = _MAX_ROWS_PER_FILE) -> DataFrame:
     """Overwrite a folder of CSV files and return its rows as they read back.
 
-    The files of a sorted frame follow its order when read by name.
+    The files of a sorted frame follow its order when read by name. One task reads a whole file, so
+    each is sized to fit in the session's ``spark.sql.files.maxPartitionBytes``.
     """
     text = df.select([df[f"`{name}`"].cast("string") for name in df.columns])
-    writer = text.write.option("maxRecordsPerFile", min(rows_per_file, _MAX_ROWS_PER_FILE))
+    most_rows = min(rows_per_file, _rows_per_split(df.sparkSession))
+    writer = text.write.option("maxRecordsPerFile", most_rows)
     writer.options(**_WRITING).mode("overwrite").csv(path)
     return _typed(_reader(df.sparkSession).csv(path, text.schema), df.schema)
 
@@ -101,6 +107,11 @@ def label_holdout_export(
     return copies
 
 
+def _rows_per_split(spark: SparkSession) -> int:
+    fitting = byte_setting(spark, "spark.sql.files.maxPartitionBytes") // _LONG_LINE_BYTES
+    return min(max(fitting, _MIN_ROWS_PER_FILE), _MAX_ROWS_PER_FILE)
+
+
 def _reader(spark: SparkSession) -> DataFrameReader:
     return spark.read.options(**_READING, multiLine=True)
 

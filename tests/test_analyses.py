@@ -12,7 +12,7 @@ from tellsign.plans.catalog import JOBS
 from tellsign.sources.inputs import Inputs
 from tellsign.sources.limits import OtherLimitsError
 from tellsign.sources.schemas import SchemaError
-from tests.support import assert_rows, rows_of, sample_data, write_rows, write_tables
+from tests.support import assert_rows, at, rows_of, sample_data, write_rows, write_tables
 
 # The login log has no row id, its columns are in another order, and it has one more.
 FILES = {
@@ -42,6 +42,8 @@ account_id,city,acquisition_channel,onboarding_date
 A,Hill,Ads,2025-01-01
 """,
 }
+SPLIT_BYTES = 4 << 20
+LONG_LOG_ROWS = 60_000
 SUMMARY = [
     ("customers", "Champion", 1, 1),
     ("customers", "Churned", 1, 2),
@@ -213,6 +215,27 @@ def test_exported_files_follow_the_order_when_read_by_name(
     assert [int(row[position]) for row in read_csv(out / folder)] == list(range(1, total + 1))
 
 
+@pytest.fixture
+def long_log(spark, tmp_path) -> str:
+    """Tables whose logins are one split as Parquet, but several as CSV."""
+    login = (at(), "U1", "240.0.0.1", 1.0, 2.0, "Bel", "Port", "two\nlines " * 8, "Failed")
+    return write_tables(tmp_path / "long", auth_logs=[(n, *login) for n in range(LONG_LOG_ROWS)])
+
+
+@pytest.fixture
+def small_splits(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", str(SPLIT_BYTES))
+    return session
+
+
+def test_no_published_file_is_larger_than_a_split(small_splits, long_log, out):
+    summary = JOBS["all_analyses_run"](small_splits, long_log, str(out))
+    assert_rows(summary, [("takeover", "Brute Force", LONG_LOG_ROWS, 1)])
+    sizes = [file.stat().st_size for file in out.rglob("*.csv")]
+    assert sum(sizes) > 2 * SPLIT_BYTES and max(sizes) <= SPLIT_BYTES
+
+
 def test_another_csv_reader_gets_the_same_text_and_no_label_from_the_raw_copy(
     spark, hostile, hostile_dir, out
 ):
