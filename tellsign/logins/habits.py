@@ -23,20 +23,23 @@ def unfamiliar_logins(logins: DataFrame) -> DataFrame:
     """Successes, other than a user's first, from a country or with an agent new to that user."""
     entries = having(logins.where(is_entry()), "timestamp")
     traits = {"new_country": "country", "new_agent": "user_agent"}
-    login = F.struct("timestamp", "row_id", *traits.values())
+    # Numbering brings a user's logins together in small tasks, so that is where they are reduced.
+    numbered = with_running_total(
+        entries, ["user_id"], ["timestamp", "row_id"], "place", F.lit(1), sorts=1 + len(traits)
+    ).withColumn("earlier_logins", F.col("place") - 1)
+    login = F.struct("earlier_logins", "timestamp", "row_id", *traits.values())
     each_trait = [record(trait=name, seen=F.col(source)) for name, source in traits.items()]
-    sightings = entries.select("user_id", login.alias("login"), F.inline(F.array(*each_trait)))
+    sightings = numbered.select("user_id", login.alias("login"), F.inline(F.array(*each_trait)))
     debuts = (
         having(sightings, "seen")
         .groupBy("user_id", "trait", "seen")
         .agg(F.min("login").alias("login"))
+        .where(F.col("login.earlier_logins") > 0)
         .groupBy("user_id", "login")
         .agg(*[F.bool_or(F.col("trait") == name).alias(name) for name in traits])
         .select("user_id", "login.*", *traits)
     )
-    numbered = with_running_total(entries, ["user_id"], ["timestamp", "row_id"], "place", F.lit(1))
-    earlier = numbered.select("row_id", (F.col("place") - 1).alias("earlier_logins"))
-    return debuts.join(earlier.where(F.col("earlier_logins") > 0), "row_id").select(
+    return debuts.select(
         "row_id", "user_id", "timestamp", *traits.values(), "earlier_logins", *traits
     )
 

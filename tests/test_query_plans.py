@@ -29,6 +29,13 @@ def test_cutting_a_hot_user_adds_no_shuffle_or_join_to_the_hops(large_spark):
     assert "_slice" in plan and "Join" not in plan
 
 
+def test_unfamiliar_logins_sorts_no_whole_input_split_and_joins_nothing(spark):
+    plan = plan_of(logins.unfamiliar_logins(spark, sample_data("sf0.01")))
+    before_any_shuffle = plan.rpartition("Exchange")[2]
+    assert plan.count("FileScan") == 1 and "Join" not in plan
+    assert "Sort" not in before_any_shuffle
+
+
 def test_a_summary_of_the_flags_never_reads_the_wide_columns(large_spark):
     plan = plan_of(logins.login_rule_backtest(large_spark, sample_data("sf0.01")))
     assert "user_agent" not in plan and "city" not in plan

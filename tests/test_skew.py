@@ -141,6 +141,16 @@ def test_a_larger_table_is_sorted_in_more_tasks_and_not_in_larger_ones(spark):
     assert largest_task_share(sorted_once) * rows < 6000
 
 
+def test_a_running_total_makes_room_for_the_sorts_that_follow_it(spark):
+    session, rows = with_small_tasks(spark, 1000), 1000 * spark.sparkContext.defaultParallelism
+    df = a_third_on_one_key(session, rows)
+    numbered = with_running_total(df, ["key"], ["id"], "place", F.lit(1), sorts=3)
+    found = rows_of(numbered.select("id", "place", F.spark_partition_id()))
+    expected = [(n, 1 if n % 3 else n // 3 + 1) for n in range(rows)]
+    assert sorted(row[:2] for row in found) == expected
+    assert len({task for _, _, task in found}) >= 3 * rows // 1000
+
+
 def test_only_the_hot_key_is_cut_and_into_even_pieces(spark):
     df = a_third_on_one_key(spark)
     cuts = cut_groups(df, ["key"], ["id"])
