@@ -2,7 +2,7 @@
 
 A series is reduced to one bit per time cell before the shuffle, and stored in words of 64 cells.
 Shifting one word against another and counting the common bits compares 64 cells in one step. Words
-are joined by series and place, so events are never paired and a busy series spreads over all tasks.
+meet by series and stretch of time, so events are never paired and a long series spreads over tasks.
 """
 
 from collections.abc import Sequence
@@ -10,9 +10,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tellsign.operators.slices import deal
 from tellsign.operators.tables import having
 
 _WORD = 64
+# A stretch of time spans so many longest lags. The words of its first one are shuffled twice.
+_LAGS_PER_STRETCH = 16
 
 
 def occupancy(events: DataFrame, keys: Sequence[str], cell: Column) -> DataFrame:
@@ -37,22 +40,15 @@ def correlogram(words: DataFrame, keys: Sequence[str], max_lag: int) -> DataFram
     """
     if max_lag < 1:
         raise ValueError("the longest lag must be at least one cell")
-    steps = F.explode(F.sequence(F.lit(0), F.lit((max_lag + _WORD - 1) // _WORD)))
-    later = words.withColumn("step", steps).select(
-        *keys,
-        (F.col("word") - F.col("step")).alias("word"),
-        (F.col("step") * _WORD).alias("apart"),
-        F.col("bits").alias("later"),
-    )
     shift, lag = F.col("shift"), F.col("apart") + F.col("shift")
     aligned = F.when(shift >= 0, _shifted("shiftrightunsigned", F.col("later"), shift)).otherwise(
         _shifted("shiftleft", F.col("later"), -shift)
     )
     common = F.col("bits").bitwiseAND(aligned)
     return (
-        words.join(later, [*keys, "word"])
+        _word_pairs(having(words, *keys), keys, (max_lag + _WORD - 1) // _WORD)
         .where((F.col("apart") > 0) | (F.bit_count("bits") > 1))
-        .withColumn("shift", F.explode(F.sequence(F.lit(1 - _WORD), F.lit(_WORD - 1))))
+        .withColumn("shift", F.explode(F.sequence("least_shift", "most_shift")))
         .where((common != 0) & lag.between(1, max_lag))
         .groupBy(*keys, lag.cast("bigint").alias("lag"))
         .agg(F.sum(F.bit_count(common)).alias("pairs"))
@@ -99,6 +95,43 @@ def peaks(lags: DataFrame, keys: Sequence[str], jitter: int, flank: int) -> Data
     )
 
 
+def _word_pairs(words: DataFrame, keys: Sequence[str], reach: int) -> DataFrame:
+    """Each word's ``bits`` with the ``later`` bits of itself and of every word within the reach.
+
+    The two start ``apart`` cells apart, and can share bits only from ``least_shift`` to
+    ``most_shift``. That is a single shift for two words of one event each.
+    """
+    word, digits, length = F.col("word"), F.bin("bits"), reach * _LAGS_PER_STRETCH
+    start = word - F.pmod(word, F.lit(length))
+    stretches = F.when(word - start < reach, F.array(start, start - length))
+    placed = words.select(
+        *keys,
+        "word",
+        "bits",
+        (F.length(digits) - F.length(F.rtrim(digits, F.lit("0")))).alias("_lowest"),
+        (F.length(digits) - 1).alias("_highest"),
+        F.explode(stretches.otherwise(F.array(start))).alias("_stretch"),
+    )
+    stretch = [*keys, "_stretch"]
+    in_reach = Window.partitionBy(*stretch).orderBy("word").rangeBetween(0, reach)
+    nearby = F.collect_list(F.struct("word", "bits", "_lowest", "_highest")).over(in_reach)
+    other = F.col("_other")
+    return (
+        deal(placed, stretch, words.count())
+        .withColumn("_nearby", nearby)
+        .where(start == F.col("_stretch"))
+        .withColumn("_other", F.explode("_nearby"))
+        .select(
+            *keys,
+            "bits",
+            other["bits"].alias("later"),
+            ((other["word"] - word) * _WORD).alias("apart"),
+            (other["_lowest"] - F.col("_highest")).alias("least_shift"),
+            (other["_highest"] - F.col("_lowest")).alias("most_shift"),
+        )
+    )
+
+
 def _shifted(direction: str, bits: Column, places: Column) -> Column:
     # Only the SQL forms of the shifts accept a column as the number of places.
     return F.call_function(direction, bits, places.cast("int"))

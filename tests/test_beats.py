@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tellsign.logins.beats import BeatSearch, hidden_beats
 from tellsign.logins.rhythms import login_rhythms
 from tellsign.operators.autocorrelation import correlogram, occupancy, peaks
-from tests.support import assert_rows, at, frame
+from tests.support import assert_rows, at, frame, plan_of
 
 DAY = 86_400
 EVENTS = "series string, cell long"
@@ -58,6 +58,15 @@ def test_the_correlogram_equals_counting_all_pairs(large_spark, max_lag):
     assert_rows(found, [(*key, count) for key, count in pairs.items()])
 
 
+def test_a_long_series_is_paired_without_a_join_and_across_its_stretches(spark):
+    cells = sorted(random.Random(6).sample(range(-50_000, 50_000), 1500))
+    events = frame(spark, EVENTS, [("long", cell) for cell in cells])
+    pairs = Counter(later - earlier for earlier, later in combinations(cells, 2))
+    found = correlogram(occupancy(events, ["series"], F.col("cell")), ["series"], 1447)
+    assert "Join" not in plan_of(found)
+    assert_rows(found, [("long", lag, count) for lag, count in pairs.items() if lag <= 1447])
+
+
 def test_a_peak_is_held_against_its_busier_flank_which_narrows_at_short_lags(spark):
     counts = {
         "step": {19: 2, 20: 9, 21: 4, 22: 3, 23: 2, 24: 1},
