@@ -5,6 +5,7 @@ import re
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from tellsign.analyses import CUSTOMERS, INSIDER, TAKEOVER, Analysis, run_analyses, run_analysis
 from tellsign.cli import main
@@ -236,6 +237,13 @@ def test_no_published_file_is_larger_than_a_split(small_splits, long_log, out):
     assert sum(sizes) > 2 * SPLIT_BYTES and max(sizes) <= SPLIT_BYTES
 
 
+def test_a_flagged_log_that_one_task_wrote_is_read_back_by_several(small_splits, long_log, out):
+    flagged = JOBS["account_takeover_job"](small_splits, long_log, str(out))
+    by_task = flagged.groupBy(F.spark_partition_id()).agg(F.count_distinct("row_id"))
+    sizes = [size for _, size in rows_of(by_task)]
+    assert sum(sizes) == LONG_LOG_ROWS and max(sizes) < LONG_LOG_ROWS / 2
+
+
 def test_another_csv_reader_gets_the_same_text_and_no_label_from_the_raw_copy(
     spark, hostile, hostile_dir, out
 ):
