@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tellsign.customers.value import sort_chronological
 from tellsign.logins.reports import sort_user_timeline
+from tellsign.operators.joins import sparse_lookup
 from tellsign.operators.tables import union_all
 from tellsign.sources import csv
 from tellsign.sources.parquet import read_table, read_tables, with_row_origin
@@ -22,7 +23,7 @@ def label_holdout_export(
         ["threat_type"],
         f"{folder}/raw",
         f"{folder}/labelled",
-        attach_labels=lambda rows: rows.join(verdicts, "row_id", "left"),
+        attach_labels=lambda rows: sparse_lookup(rows, verdicts, "row_id"),
     )
     return union_all(
         rows.select(F.lit(name).alias("copy_name"), "*") for name, rows in copies.items()

@@ -255,6 +255,27 @@ def test_another_csv_reader_gets_the_same_text_and_no_label_from_the_raw_copy(
     assert {int(row["row_id"]): row["user_agent"] for row in raw} == agents
 
 
+def test_logins_without_a_verdict_are_exported_without_being_joined(
+    large_spark, tmp_path, out, monkeypatch
+):
+    verdicts = {n: "Brute Force" for n in range(0, 5000, 10)}
+    logins = [{"row_id": n} for n in range(5000)]
+    folder = write_tables(tmp_path / "in", auth_logs=logins, login_labels=list(verdicts.items()))
+    frames, joined = type(large_spark.range(0)), []
+    join = frames.join
+
+    def recording(rows, table, *arguments):
+        if "threat_type" in table.columns:
+            joined.append(rows.count())
+        return join(rows, table, *arguments)
+
+    monkeypatch.setattr(frames, "join", recording)
+    copies = JOBS["label_holdout_export"](large_spark, folder, str(out))
+    labelled = copies.where("copy_name = 'labelled'").select("row_id", "threat_type")
+    assert_rows(labelled, [(n, verdicts.get(n)) for n in range(5000)])
+    assert len(verdicts) <= sum(joined) < 2 * len(verdicts)
+
+
 def test_the_watchlist_holds_just_the_suspicious_addresses(spark, hostile_dir, out):
     evidence = rows_of(JOBS["ip_failure_watchlist"](spark, hostile_dir, str(out)))
     suspicious = [row for row in evidence if row[-1]]

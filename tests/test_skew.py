@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tellsign.functions.logic import nulls_last
 from tellsign.operators import slices
 from tellsign.operators.groups import with_group_totals
-from tellsign.operators.joins import lookup
+from tellsign.operators.joins import lookup, sparse_lookup
 from tellsign.operators.ordered import sort_with_totals, with_previous, with_running_total
 from tellsign.operators.quantiles import quantiles, robust_baselines, trailing_baselines
 from tellsign.operators.slices import PIECE, cut_groups
@@ -277,6 +277,14 @@ def test_a_salted_lookup_equals_a_plain_join(large_spark, skewed, how):
     assert_rows(salted, rows_of(rows.join(facts, "key", how)))
 
 
+def test_a_sparse_lookup_equals_a_plain_join(any_spark):
+    rows = frame(any_spark, "id long, key long", [(n, n // 2 or None) for n in range(2000)])
+    facts = [(None, "none"), (10, "again"), *[(key, "fact") for key in range(10, 1200, 10)]]
+    table = frame(any_spark, "key int, fact string", facts)
+    expected = rows.join(table, "key", "left").select("id", "key", "fact")
+    assert_rows(sparse_lookup(rows, table, "key"), rows_of(expected))
+
+
 def test_a_lookup_broadcasts_only_what_passes_the_size_check(spark):
     rows = spark.range(1000).toDF("key")
     assert "Broadcast" in plan_of(lookup(rows, spark.range(1000).toDF("key"), ["key"]))
