@@ -29,7 +29,7 @@ from tellsign.llm.workers import CHUNK_BYTES, flat_bytes, map_bytes, map_texts
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 DEFAULT_RANKS_FILE = "byte_bpe_50k.tiktoken"
 
-_REMEMBERED_PIECES = 200_000
+_REMEMBERED_PIECES = 80_000
 _LONGEST_REMEMBERED = 64
 _BYTES_DECODED_AT_ONCE = 4096 * TOKEN.size
 
