@@ -15,6 +15,7 @@ from tellsign.analyses import (
 from tellsign.refresh import DeliveryCycle
 from tellsign.rollout import roll_out
 from tellsign.rules import Limits
+from tellsign.sources.csv import share_large_files
 from tellsign.sources.inputs import Inputs, stage_as_csv
 from tellsign.sources.parquet import read_table
 from tellsign.sources.scratch import output_path, scratch_scope
@@ -91,4 +92,6 @@ def _run_staged(
 ) -> DataFrame:
     folder = output_path(spark, output_dir, analysis.name)
     with scratch_scope():
-        return run_analysis(spark, analysis, stage_as_csv(spark, data_dir, analysis.tables), folder)
+        inputs = stage_as_csv(spark, data_dir, analysis.tables)
+        written = run_analysis(spark, analysis, inputs, folder)
+    return share_large_files(written, f"{folder}/{analysis.output}")

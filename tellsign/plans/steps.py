@@ -22,7 +22,7 @@ from tellsign.operators.joins import lookup, sized
 from tellsign.operators.quantiles import quantiles
 from tellsign.operators.tables import flag_subset, label_summary
 from tellsign.rules import Limits
-from tellsign.sources.csv import csv_scan, csv_sink
+from tellsign.sources.csv import csv_scan, csv_sink, share_large_files
 from tellsign.sources.parquet import read_table, read_tables, table_path, with_row_origin
 from tellsign.sources.scratch import output_path
 
@@ -36,7 +36,8 @@ _STANDING = ("lifetime_value_myr", "cutoff_myr", "recency_days")
 
 def exported_ledger(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the ledger as CSV, and return it as it reads back."""
-    return csv_sink(_ledger(spark, data_dir), output_path(spark, output_dir, "transaction_history"))
+    path = output_path(spark, output_dir, "transaction_history")
+    return share_large_files(csv_sink(_ledger(spark, data_dir), path), path)
 
 
 def rescanned_accesses(

@@ -1,5 +1,6 @@
 """CSV files with a header. Every value survives a round trip; only empty text becomes null."""
 
+import sys
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
@@ -9,6 +10,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from tellsign.functions.text import parse_or_fail
 from tellsign.operators.tables import union_all
 from tellsign.session import byte_setting
+from tellsign.sources import files
 from tellsign.sources.csv_splits import PLACE, classify_files, place_in_files, whole_records
 from tellsign.sources.schemas import SchemaError
 
@@ -23,6 +25,8 @@ _MIN_ROWS_PER_FILE = 20_000
 _LONG_LINE_BYTES = 512
 # A quote that is left open would otherwise turn the rest of its file into one value.
 MAX_VALUE_CHARS = 1_000_000
+# What Spark's reader takes for no such limit. Files that were written here leave no quote open.
+_ANY_LENGTH = -1
 
 
 def _typed(text: DataFrame, schema: StructType) -> DataFrame:
@@ -70,7 +74,8 @@ def csv_sink(df: DataFrame, path: str, rows_per_file: int = _MAX_ROWS_PER_FILE)
     """Overwrite a folder of CSV files and return its rows as they read back.
 
     The files of a sorted frame follow its order when read by name. One task reads a whole file, so
-    each is sized to fit in the session's ``spark.sql.files.maxPartitionBytes``.
+    each is sized to fit in the session's ``spark.sql.files.maxPartitionBytes``. If lines may be
+    very long, read the rows through :func:`share_large_files`.
     """
     text = df.select([df[f"`{name}`"].cast("string") for name in df.columns])
     most_rows = min(rows_per_file, _rows_per_split(df.sparkSession))
@@ -79,6 +84,18 @@ def csv_sink(df: DataFrame, path: str, rows_per_file: int = _MAX_ROWS_PER_FILE)
     return _typed(_reader(df.sparkSession).csv(path, text.schema), df.schema)
 
 
+def share_large_files(written: DataFrame, path: str) -> DataFrame:
+    """The rows that :func:`csv_sink` returned for a path, with no large file left to one task.
+
+    Files are limited by rows, so very long lines make them outgrow a split. Sharing them may store
+    scratch tables: read the rows before an enclosing ``scratch_scope`` ends.
+    """
+    spark = written.sparkSession
+    if files.largest_size(spark, path) <= byte_setting(spark, "spark.sql.files.maxPartitionBytes"):
+        return written
+    return _typed(_scan_text(spark, path, written.columns, _ANY_LENGTH), written.schema).drop(PLACE)
+
+
 def as_through_csv(df: DataFrame) -> DataFrame:
     """What a round trip through CSV would make of a frame: its empty texts are null."""
     texts = [name for name, kind in df.dtypes if kind == "string"]
@@ -101,9 +118,11 @@ def label_holdout_export(
     Args:
         attach_labels: Adds labels that are kept elsewhere. The raw copy is spared that work.
     """
-    copies = {"raw": csv_sink(df.drop(*label_columns), raw_path)}
+    raw = csv_sink(df.drop(*label_columns), raw_path)
+    copies = {"raw": share_large_files(raw, raw_path)}
     if labelled_path is not None:
-        copies["labelled"] = csv_sink(attach_labels(df), labelled_path)
+        labelled = csv_sink(attach_labels(df), labelled_path)
+        copies["labelled"] = share_large_files(labelled, labelled_path)
     return copies
 
 
@@ -129,7 +148,8 @@ def _scan_text(spark: SparkSession, path: str, names: Sequence[str], max_chars:
     ]
     if kinds.by_quotes:
         # Written out, a value has each quote doubled, two quotes around it and a comma after it.
-        records = whole_records(spark, kinds.by_quotes, len(names) * (2 * max_chars + 3))
+        longest = sys.maxsize if max_chars == _ANY_LENGTH else len(names) * (2 * max_chars + 3)
+        records = whole_records(spark, kinds.by_quotes, longest)
         scans.append(_split_records(records, layout, max_chars))
     return union_all(scans)
 

@@ -2,6 +2,7 @@
 
 import csv
 import re
+from collections import Counter
 from pathlib import Path
 
 import pytest
@@ -244,6 +245,32 @@ def test_a_flagged_log_that_one_task_wrote_is_read_back_by_several(small_splits,
     assert sum(sizes) == LONG_LOG_ROWS and max(sizes) < LONG_LOG_ROWS / 2
 
 
+@pytest.mark.parametrize("words", ["one line ", "two\nlines "])
+@pytest.mark.parametrize(
+    ("job", "column", "copies"),
+    [
+        ("account_takeover_job", "user_agent", 1),
+        ("label_holdout_export", "user_agent", 2),
+        ("exported_ledger", "transaction_type", 1),
+    ],
+)
+def test_a_file_of_few_but_very_long_lines_is_read_back_by_several_tasks(
+    spark, tmp_path, out, job, column, copies, words
+):
+    session, texts = spark.newSession(), [f"{words * 300}{n}" for n in range(400)]
+    session.conf.set("spark.sql.files.maxPartitionBytes", "64k")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    login = (at(), "U1", "240.0.0.1", 1.0, 2.0, "Bel", "Port")
+    folder = write_tables(
+        tmp_path / "in",
+        auth_logs=[(n, *login, text, "Success") for n, text in enumerate(texts)],
+        transaction_history=[("T1", "A", at(), text, 1.0) for text in texts],
+    )
+    rows = rows_of(JOBS[job](session, folder, str(out)).select(F.spark_partition_id(), column))
+    assert sorted(text for _, text in rows) == sorted(texts * copies)
+    assert max(Counter(task for task, _ in rows).values()) < len(texts) / 2
+
+
 def test_another_csv_reader_gets_the_same_text_and_no_label_from_the_raw_copy(
     spark, hostile, hostile_dir, out
 ):

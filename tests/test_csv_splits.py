@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tellsign.sources.csv import csv_scan
+from tellsign.sources.csv import MAX_VALUE_CHARS, csv_scan, csv_sink, share_large_files
 from tellsign.sources.csv_splits import RunawayRecordError, classify_files, ends_in_a_value
 from tests.support import frame, rows_of
 
@@ -136,6 +136,19 @@ def test_a_large_file_is_split_and_reads_as_if_whole(spark, splitting, tmp_path,
         assert rows_of(found.orderBy("at").drop("at")) == expected
 
 
+@pytest.mark.parametrize("kind", ["by_line", "by_quotes"])
+def test_a_written_file_reads_back_alike_when_shared_whatever_its_values(spark, tmp_path, kind):
+    notes = [*PLAIN, *STRAY, "", *(BROKEN if kind == "by_quotes" else [])] * 3
+    rows = list(enumerate(["x" * (MAX_VALUE_CHARS + 1), *notes]))
+    session, path = spark.newSession(), str(tmp_path / "log")
+    session.conf.set("spark.sql.files.maxPartitionBytes", "64k")
+    written = csv_sink(frame(session, "id int, note string", rows).coalesce(1), path)
+    assert getattr(classify_files(session, path), kind)
+    shared = share_large_files(written, path)
+    assert shared.schema == written.schema
+    assert sorted(rows_of(shared)) == rows_of(written) == [(n, note or None) for n, note in rows]
+
+
 def test_files_of_all_kinds_in_one_folder(splitting, tmp_path):
     parts = {"a": PLAIN * 200, "b": BROKEN * 3, "c": BROKEN[:2]}
     for name, notes in parts.items():
