@@ -22,7 +22,7 @@ from tellsign.ingest.feeds import (
     parse_lines,
     record_lines,
 )
-from tellsign.operators.joins import lookup
+from tellsign.operators.joins import sparse_filter
 from tellsign.operators.tables import scalar, union_all
 from tellsign.sources.schemas import LOGIN_FIELDS, SCHEMAS
 from tellsign.sources.scratch import materialize
@@ -75,7 +75,7 @@ class _EventTable:
 
     def _append(self, commit: Commit, lines: DataFrame) -> None:
         unseen = _unseen(commit, record_lines(lines, self.feed), self.table, QUARANTINE)
-        parsed = materialize(parse_lines(unseen, self.feed))
+        parsed = materialize(parse_lines(unseen, self.feed), packed=True)
         accepted = F.col("accepted")
         per_file = parsed.groupBy("file_name").agg(
             F.count_if(accepted).alias("accepted_lines"),
@@ -142,8 +142,8 @@ class Ledger:
 
     def _history(self, records: DataFrame, how: str) -> DataFrame:
         """The history's rows with, or without, the transaction id of one of the records."""
-        ids = ["transaction_id"]
-        return lookup(self.store.read(HISTORY), records.select(ids), ids, how)
+        key = "transaction_id"
+        return sparse_filter(self.store.read(HISTORY), records.select(key), key, how)
 
 
 class Roster:
@@ -202,7 +202,7 @@ def _unseen(commit: Commit, lines: DataFrame, *tables: Table) -> DataFrame:
 
 
 def _upsert(table: Table, lines: DataFrame, feed: Feed, commit: Commit) -> None:
-    parsed = materialize(parse_lines(lines, feed))
+    parsed = materialize(parse_lines(lines, feed), packed=True)
     commit.write(QUARANTINE, _unseen(commit, parsed.where(~F.col("accepted")), QUARANTINE))
     stored = commit.before(table, near=parsed.select(feed.key))
     commit.write(table, newer_records(latest_records(parsed, feed), stored, feed))

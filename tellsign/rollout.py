@@ -13,7 +13,7 @@ from tellsign.logins.failures import failure_evidence
 from tellsign.operators.tables import attach_scalar, flag_subset, union_all
 from tellsign.rules import InsiderRules, Limits, LoginRules, SegmentRules
 from tellsign.sources.csv import as_through_csv, csv_sink
-from tellsign.sources.inputs import FILE_ORDER, Inputs, login_order
+from tellsign.sources.inputs import FILE_ORDER, ROW_KEY, Inputs, login_order
 from tellsign.sources.limits import claim_folder
 from tellsign.sources.parquet import write_table
 from tellsign.sources.scratch import materialize, scratch_scope
@@ -69,7 +69,7 @@ def _judge_logins(log: DataFrame, old: LoginRules, new: LoginRules) -> DataFrame
         return logins.label_brute_force(formerly, logins.suspicious_ips(others, new))
 
     flagged = flag_subset(log, logins.is_entry(), travel, brute_force)
-    return flagged.select(*log.columns, TAKEOVER.label, _OLD).drop(FILE_ORDER)
+    return flagged.select(*log.columns, TAKEOVER.label, _OLD).drop(FILE_ORDER, ROW_KEY)
 
 
 def _judge_accesses(

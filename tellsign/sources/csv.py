@@ -70,7 +70,9 @@ def csv_scan(
     return rows.withColumnRenamed(PLACE, order_column) if order_column else rows.drop(PLACE)
 
 
-def csv_sink(df: DataFrame, path: str, rows_per_file: int = _MAX_ROWS_PER_FILE) -> DataFrame:
+def csv_sink(
+    df: DataFrame, path: str, rows_per_file: int = _MAX_ROWS_PER_FILE, *, compression: str = "none"
+) -> DataFrame:
     """Overwrite a folder of CSV files and return its rows as they read back.
 
     The files of a sorted frame follow its order when read by name. One task reads a whole file, so
@@ -80,7 +82,7 @@ def csv_sink(df: DataFrame, path: str, rows_per_file: int = _MAX_ROWS_PER_FILE)
     text = df.select([df[f"`{name}`"].cast("string") for name in df.columns])
     most_rows = min(rows_per_file, _rows_per_split(df.sparkSession))
     writer = text.write.option("maxRecordsPerFile", most_rows)
-    writer.options(**_WRITING).mode("overwrite").csv(path)
+    writer.options(**_WRITING, compression=compression).mode("overwrite").csv(path)
     return _typed(_reader(df.sparkSession).csv(path, text.schema), df.schema)
 
 

@@ -4,6 +4,7 @@ from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tellsign.sources import files
 from tellsign.sources.csv import csv_scan, csv_sink
@@ -13,6 +14,8 @@ from tellsign.sources.scratch import materialize, scratch_folder
 
 # Takes the place of row_id in a login log that has none.
 FILE_ORDER = "file_order"
+# Tells apart all logins that were parsed from CSV, whose own ids may repeat or be missing.
+ROW_KEY = "_row_key"
 
 # Staged files are small enough to keep every core busy reading them, but not under this.
 _MIN_STAGED_ROWS = 10_000
@@ -37,8 +40,10 @@ class Inputs:
             check_schema(rows, table)
             return rows
         rows = csv_scan(spark, path, schema_of(table), optional=["row_id"], order_column=FILE_ORDER)
-        lacks_order = "row_id" in columns_of(table) and "row_id" not in rows.columns
-        return materialize(rows if lacks_order else rows.drop(FILE_ORDER))
+        if is_login_log := "row_id" in columns_of(table):
+            rows = rows.withColumn(ROW_KEY, F.monotonically_increasing_id())
+        lacks_order = is_login_log and "row_id" not in rows.columns
+        return materialize(rows if lacks_order else rows.drop(FILE_ORDER), packed=True)
 
     def _find(self, spark: SparkSession, table: str) -> str:
         if table in self.paths:

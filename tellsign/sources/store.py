@@ -270,7 +270,7 @@ def _write(rows: DataFrame, table: Table, folder: str) -> None:
         rows = rows.withColumns(partitions).hint("rebalance", *partitions)
         rows = rows.sortWithinPartitions(*partitions, F.expr(table.timed_by or table.found_by))
     writer = rows.write.partitionBy(list(partitions)).option("partitionOverwriteMode", "static")
-    writer.mode("overwrite").parquet(folder)
+    writer.option("compression", "zstd").mode("overwrite").parquet(folder)
 
 
 def _no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
