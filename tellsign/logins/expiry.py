@@ -11,7 +11,7 @@ once by address, however many there are.
 from collections.abc import Callable, Mapping
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tellsign.functions.geo import haversine_km, travel_speed_kmh
@@ -22,7 +22,8 @@ from tellsign.ingest.lateness import lateness_profile
 from tellsign.logins.detection import is_entry
 from tellsign.logins.failures import sliding_window, timed_failures
 from tellsign.operators.scans import Scan, highest, total
-from tellsign.operators.tables import flag_subset, having, record, union_all
+from tellsign.operators.slices import Sample, shared_sample
+from tellsign.operators.tables import Transform, flag_subset, having, record, union_all
 from tellsign.rules import LoginRules
 from tellsign.sources.scratch import materialize, release
 
@@ -47,11 +48,16 @@ def login_horizons(receipts: DataFrame, feed: str = "logins") -> dict[int, timed
     return {permille: timedelta(seconds=seconds) for permille, seconds in sorted(known.collect())}
 
 
-def with_lag(logins: DataFrame, arrivals: DataFrame) -> DataFrame:
+def with_lag(
+    logins: DataFrame, arrivals: DataFrame, observe: Transform = lambda rows: rows
+) -> DataFrame:
     """The logins, stored, with how many microseconds each lay behind the newest one before it.
 
     A login that lacks a time or an arrival, or that arrived before it was made, has no ``lag`` and
     causes none.
+
+    Args:
+        observe: Attaches an observation to the rows as they are stored, which saves a later scan.
     """
 
     def measure(measurable: DataFrame) -> DataFrame:
@@ -62,7 +68,7 @@ def with_lag(logins: DataFrame, arrivals: DataFrame) -> DataFrame:
     timed = logins.withColumn("at", to_micros("timestamp"))
     received = materialize(timed.join(arrivals, "row_id", "left"))
     measured = flag_subset(received, F.col("timestamp") <= F.col("received_at"), measure)
-    lagging = materialize(measured.fillna({"lag": 0}).drop("received_at"))
+    lagging = materialize(observe(measured.fillna({"lag": 0}).drop("received_at")))
     release(received)
     return lagging
 
@@ -82,14 +88,19 @@ class ExpiryTrial:
         horizons: Mapping[int, timedelta],
         rules: LoginRules = LoginRules(),
     ):
-        self._logins = with_lag(logins.drop("country", "city", "user_agent"), arrivals)
         self._horizons = {permille: horizon // TICK for permille, horizon in horizons.items()}
         self._cases: list[_Micros] = [None, *sorted(set(self._horizons.values()))]
         self._rules = rules
+        self._dropped = Observation()
+        self._logins = with_lag(
+            logins.drop("country", "city", "user_agent"), arrivals, self._count_dropped
+        )
 
     def changes(self) -> DataFrame:
         """One row for each horizon and each alert that is ``lost`` or ``gained`` under it."""
-        alerts = union_all([self._windows(), self._travel(), self._address_alerts()])
+        with shared_sample(self._logins.drop("latitude", "longitude", "lag")) as sample:
+            by_user, by_address = self._travel(sample), self._address_alerts(sample)
+        alerts = union_all([self._windows(), by_user, by_address])
         compared = self._by_horizon(alerts, "raised", lambda case: F.col(f"raised_{case}"))
         change = F.when(F.col("raised"), "gained").otherwise("lost")
         changed = compared.where(F.col("raised") != F.col(f"raised_{None}"))
@@ -97,13 +108,18 @@ class ExpiryTrial:
 
     def report(self, changes: DataFrame) -> DataFrame:
         """For each horizon and kind of alert: the logins dropped, and alerts lost and gained."""
-        dropped = self._logins.agg(*self._each("dropped", lambda case: F.count_if(~_is_kept(case))))
+        counts = [F.lit(n).cast("bigint").alias(name) for name, n in self._dropped.get.items()]
+        dropped = changes.sparkSession.range(1, numPartitions=1).select(*counts)
         grid = self._by_horizon(dropped, "dropped_logins", lambda case: F.col(f"dropped_{case}"))
         grid = grid.withColumn("alert_query", F.explode(F.lit(list(ALERT_QUERIES))))
         tallies = [F.count_if(F.col("change") == kind).alias(kind) for kind in ("lost", "gained")]
         by_kind = union_all([grid, changes]).groupBy(*_HORIZON, "alert_query")
         return by_kind.agg(F.max("dropped_logins").alias("dropped_logins"), *tallies)
 
+    def _count_dropped(self, logins: DataFrame) -> DataFrame:
+        counts = self._each("dropped", lambda case: F.count_if(~_is_kept(case)))
+        return logins.observe(self._dropped, *counts)
+
     def _windows(self) -> DataFrame:
         def raised(case: _Micros) -> Column:
             return F.count_if(_is_kept(case)) > self._rules.max_failures
@@ -116,7 +132,7 @@ class ExpiryTrial:
             .drop("window")
         )
 
-    def _travel(self) -> DataFrame:
+    def _travel(self, sample: Sample) -> DataFrame:
         def raised(case: _Micros) -> Column:
             last = F.col(f"last_{case}")
             distance = haversine_km(last.latitude, last.longitude, "latitude", "longitude")
@@ -125,14 +141,14 @@ class ExpiryTrial:
             return _is_kept(case) & remembered & is_impossible_speed(speed, self._rules)
 
         entry = F.struct("at", "row_id", "latitude", "longitude")
-        entries = having(self._logins.where(is_entry()), "timestamp")
+        entries, drawn = _timed_entries(self._logins), sample.transform(_timed_entries)
         kept = {f"last_{case}": F.when(_is_kept(case), entry) for case in self._cases}
         previous = {name: highest(value).before() for name, value in kept.items()}
-        scan = Scan.of(entries, ["user_id"], ["at", "row_id"]).add(previous)
+        scan = Scan.of(entries, ["user_id"], ["at", "row_id"], drawn=drawn).add(previous)
         verdicts = self._each("raised", raised)
         return scan.rows.select("row_id", *verdicts, F.lit(TRAVEL).alias("alert_query"))
 
-    def _address_alerts(self) -> DataFrame:
+    def _address_alerts(self, sample: Sample) -> DataFrame:
         """The watchlist and the breaches, which both read an address's count of failures.
 
         The count is all failures so far, less those before the last time that it was forgotten.
@@ -149,11 +165,10 @@ class ExpiryTrial:
             count = F.col(f"earlier_{case}") - F.col(f"forgotten_{case}") + failed.cast("int")
             return _is_kept(case) & (count > self._rules.max_failures)
 
-        relevant = self._logins.where(is_failure() | (is_entry() & F.col("at").isNotNull()))
+        events, drawn = _address_events(self._logins), sample.transform(_address_events)
         # A success does not see the failures of its own instant, nor those without a time.
-        order = {"untimed": F.isnull("at"), "at": F.col("at"), "failed": is_failure()}
-        events = having(relevant, "ip_address").withColumns(order)
-        timeline = Scan.of(events, ["ip_address"], [*order, "row_id"]).add(counts).add(resets).rows
+        order = ["untimed", "at", "failed", "row_id"]
+        timeline = Scan.of(events, ["ip_address"], order, drawn=drawn).add(counts).add(resets).rows
         # Expiry only ever lowers a count, so it cannot raise an alert that was not raised anyway.
         alerts = timeline.where(raised(None)).groupBy(
             F.when(failed, WATCHLIST).otherwise(BREACHES).alias("alert_query"),
@@ -176,6 +191,16 @@ class ExpiryTrial:
         return df.select("*", F.inline(F.slice(F.array(example, *figures), 2, len(figures))))
 
 
+def _timed_entries(logins: DataFrame) -> DataFrame:
+    return having(logins.where(is_entry()), "timestamp")
+
+
+def _address_events(logins: DataFrame) -> DataFrame:
+    relevant = logins.where(is_failure() | (is_entry() & F.col("at").isNotNull()))
+    kinds = {"untimed": F.isnull("at"), "failed": is_failure()}
+    return having(relevant, "ip_address").withColumns(kinds)
+
+
 def _is_kept(horizon: _Micros) -> Column:
     return F.lit(True) if horizon is None else F.col("at").isNotNull() & (F.col("lag") <= horizon)
 

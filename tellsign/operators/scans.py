@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tellsign.functions.logic import ColumnOrName, as_column
-from tellsign.operators.slices import PIECE, SLICE, Cuts, as_struct, cut_groups
+from tellsign.operators.slices import PIECE, SLICE, Cuts, Sample, as_struct, cut_groups
 
 
 @dataclass(frozen=True)
@@ -64,6 +64,8 @@ class Scan:
         keys: Sequence[str],
         order: Sequence[str],
         keys_from: DataFrame | None = None,
+        *,
+        drawn: Sample | None = None,
     ) -> "Scan":
         """Order each group by columns that tell apart all its rows that are not alike.
 
@@ -72,8 +74,9 @@ class Scan:
 
         Args:
             keys_from: Where to look for hot keys, if some frame has keys and order more cheaply.
+            drawn: A sample of that frame, if one has been drawn already.
         """
-        cuts = cut_groups(df if keys_from is None else keys_from, keys, order)
+        cuts = cut_groups(df if keys_from is None else keys_from, keys, order, drawn=drawn)
         return cls(cuts, cuts.place(df), cuts.place(df.where(cuts.is_cut)))
 
     @property

@@ -18,7 +18,7 @@ from tellsign.streaming.expiring import (
     FailureEpisodes,
 )
 from tellsign.streaming.logins import BruteForceWindows
-from tests.support import assert_rows, at, frame, rows_of, write_rows
+from tests.support import assert_rows, at, frame, plan_of, rows_of, write_rows
 
 HOUR = timedelta(hours=1)
 
@@ -85,6 +85,45 @@ def test_each_way_of_losing_or_gaining_an_alert(spark):
     )
 
 
+def test_hot_users_and_hot_addresses_are_found_in_one_scan(any_spark, monkeypatch):
+    late = [
+        *failures("over", at(), 8) + failures(None, at(), 20) + failures("at limit", at(), 15),
+        *[success(user, at(seconds=1), address="over") for user in ("U", None)],
+        *[success("V", at(seconds=1), address=address) for address in ("at limit", "clean", None)],
+    ]
+    deliveries = [(at(hours=2), [success("W", at(hours=2))]), (at(hours=3), late)]
+    logins, arrivals = tables(any_spark, deliveries)
+    # A repeated arrival repeats its login, and only so does the address pass the limit.
+    arrivals = arrivals.union(arrivals.where("row_id between 1 and 8"))
+    trial = ExpiryTrial(logins, arrivals, {900: HOUR})
+    sample, sampled = type(logins).sample, []
+
+    def recording(rows, *arguments, **options):
+        sampled.append(plan_of(rows.select("*")))
+        return sample(rows, *arguments, **options)
+
+    monkeypatch.setattr(type(logins), "sample", recording)
+    assert_rows(
+        trial.changes().drop("permille", "horizon_seconds"),
+        [
+            *[(WINDOWS, "over", None, at(minutes=-n), None, "lost") for n in range(5)],
+            (WATCHLIST, "over", None, None, None, "lost"),
+            (BREACHES, "over", "U", None, None, "lost"),
+        ],
+    )
+    assert sum("InMemoryTableScan" not in plan for plan in sampled) == 1
+
+
+def test_the_report_counts_dropped_logins_without_reading_the_log_again(spark):
+    trial = ExpiryTrial(*tables(spark, [(None, failures(None, None, 3))]), {900: HOUR})
+    columns = "permille int, horizon_seconds double, alert_query string, change string"
+    report = trial.report(frame(spark, columns, []))
+    assert dict(report.dtypes)["dropped_logins"] == "bigint"
+    queries = (WINDOWS, TRAVEL, BREACHES, WATCHLIST)
+    assert_rows(report, [(900, 3600.0, query, 3, 0, 0) for query in queries])
+    assert "FileScan" not in plan_of(report)
+
+
 @pytest.fixture(scope="module")
 def daily_attacks(tmp_path_factory):
     """A burst from a new address on each day. One comes days late, and one from the far future."""

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrameWriter
 
 from tellsign.analyses import INSIDER, TAKEOVER, run_analyses
 from tellsign.logins.detection import flag_auth_threats
+from tellsign.operators.slices import Sample, cut_groups, shared_sample
 from tellsign.sources.inputs import ROW_KEY, stage_as_csv
 from tellsign.sources.scratch import materialize, row_count
 from tests.support import assert_rows, assert_same_table, at, frame, plan_of, write_tables
@@ -87,3 +88,15 @@ def test_a_row_count_holds_for_a_stored_table_and_for_what_is_made_of_it(spark,
     stored = materialize(frame(spark, "n int", rows), packed=True)
     assert row_count(stored) == len(rows)
     assert row_count(stored.where("n = 1")) == rows.count((1,))
+
+
+def test_a_shared_sample_finds_the_same_hot_keys_and_a_coarse_one_is_drawn_again(large_spark):
+    rows = [(None if n % 2 else str(n), "hot" if n % 3 else str(n), n) for n in range(200)]
+    log = frame(large_spark, "user string, address string, n int", rows)
+    with shared_sample(log) as sample:
+        for key in ("user", "address"):
+            expected = cut_groups(log, [key], ["n"]).points
+            assert expected
+            for drawn in (sample, Sample(log.limit(0), 1e-6)):
+                assert cut_groups(log, [key], ["n"], drawn=drawn).points == expected
+    assert not sample.rows.is_cached
