Match deliveries to stored rows in fewer passes

Symptom: delivery_refresh_run read the delivered lines and the ledger over and over to match them against stored rows.
Evidence: Six scans looked for lines loaded earlier although the stores held none. Corrected ids too many to broadcast were worked out anew for each use, and the history took an extra scan for hot keys. With 240,000 logins the run read 5,774,046 rows in 101 scans and 188 stages.
Fix: Skip the search for earlier lines while none are stored, and store the corrected ids and the few history rows that may match them once.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2723 -> 2070 s, shuffle 2.01 -> 1.95 GB, spill 0.00 -> 0.00 GB, read 13.95 -> 13.25 GB, longest task 23 -> 22 s, peak JVM execution memory of a task 152 -> 152 MB; at 6 GB of input CPU 13105 -> 8405 s, shuffle 15.26 -> 14.75 GB, spill 0.00 -> 0.00 GB, read 86.87 -> 82.70 GB, longest task 67 -> 50 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 3055 -> 3159 s, shuffle 2.36 -> 2.33 GB, spill 0.00 -> 0.00 GB, read 14.34 -> 13.65 GB, longest task 23 -> 26 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -22,7 +22,7 @@ from tellsign.ingest.feeds import (
     parse_lines,
     record_lines,
 )
-from tellsign.operators.joins import sparse_filter
+from tellsign.operators.joins import sized, sparse_filter
 from tellsign.operators.tables import scalar, union_all
 from tellsign.sources.schemas import LOGIN_FIELDS, SCHEMAS
 from tellsign.sources.scratch import materialize
@@ -143,7 +143,7 @@ class Ledger:
     def _history(self, records: DataFrame, how: str) -> DataFrame:
         """The history's rows with, or without, the transaction id of one of the records."""
         key = "transaction_id"
-        return sparse_filter(self.store.read(HISTORY), records.select(key), key, how)
+        return sparse_filter(self.store.read(HISTORY), sized(records.select(key)), key, how)
 
 
 class Roster:
@@ -194,7 +194,9 @@ def _deliver(store: Store, name: str | None, step: Callable[[Commit], object]) -
 
 
 def _unseen(commit: Commit, lines: DataFrame, *tables: Table) -> DataFrame:
-    """The lines whose ids are in none of the tables."""
+    """The lines whose ids are in none of the tables. Empty tables cost no scan of the lines."""
+    if all(commit.before(table).isEmpty() for table in tables):
+        return lines
     near = lines.selectExpr(LINE_RUN)
     seen = union_all(commit.before(table, near=near).select("line_id") for table in tables)
     since = F.col("line_id") >= scalar(lines.agg(F.min("line_id")))

@@ -116,8 +116,10 @@ def sparse_filter(rows: DataFrame, table: DataFrame, key: str, how: str) -> Data
     if fits_broadcast(table):
         return lookup(rows, table, [key], how)
     possible, unmatched = _split_possible_matches(rows, table, key)
-    kept = lookup(possible, table, [key], how)
-    return kept if how == "left_semi" else union_all([unmatched, kept])
+    if how == "left_semi":
+        return lookup(possible, table, [key], how)
+    # Once stored, these few rows are searched for hot keys without another scan of them all.
+    return union_all([unmatched, lookup(materialize(possible), table, [key], how)])
 
 
 def mark_members(rows: DataFrame, members: DataFrame, keys: Sequence[str], name: str) -> DataFrame:

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from tellsign.analyses import INSIDER, TAKEOVER, run_analyses
+from tellsign.ingest.deliveries import AccessTable, Ledger
 from tellsign.logins.detection import flag_auth_threats
 from tellsign.operators.slices import Sample, cut_groups, shared_sample
 from tellsign.sources.inputs import ROW_KEY, stage_as_csv
@@ -100,3 +101,47 @@ def test_a_shared_sample_finds_the_same_hot_keys_and_a_coarse_one_is_drawn_again
             for drawn in (sample, Sample(log.limit(0), 1e-6)):
                 assert cut_groups(log, [key], ["n"], drawn=drawn).points == expected
     assert not sample.rows.is_cached
+
+
+def test_lines_are_held_against_stored_ones_only_once_there_are_some(spark, tmp_path, monkeypatch):
+    good = "2025-11-03 12:00:00,E1,crm,View,1"
+    first = [(1, "access", "a.csv", 2, "broken")] * 2
+    second = [*first, (2, "access", "a.csv", 3, good), (None, "access", "a.csv", 4, good)]
+    table, frames, summed_up = AccessTable(spark, str(tmp_path)), type(spark.range(0)), []
+    aggregate = frames.agg
+
+    def recording(rows, *figures):
+        summed_up.append(figures)
+        return aggregate(rows, *figures)
+
+    monkeypatch.setattr(frames, "agg", recording)
+    table.load(frame(spark, "csv_lines", first))
+    assert not summed_up
+    for _ in range(2):
+        table.load(frame(spark, "csv_lines", second))
+    outcomes = [(1, False), (1, False), (2, True), (None, True), (None, True)]
+    assert_rows(table.lines().select("line_id", "accepted"), outcomes)
+
+
+def test_a_large_ledger_works_out_its_corrected_ids_once_and_reads_its_history_twice(
+    large_spark, tmp_path, stored_plans, monkeypatch
+):
+    kept = 2 * [(key, "A", at(), "Card", 1.0) for key in (None, "", "T2")]
+    ledger = Ledger(large_spark, str(tmp_path))
+    ledger.open(frame(large_spark, "transaction_history", kept + [("T1", None)] * 2))
+    line = (1, "ledger", "l.csv", 2, "T1,A,2025-11-03 12:00:00,Card,30")
+    ledger.load(frame(large_spark, "csv_lines", [line, line]))
+    frames, plans = type(large_spark.range(0)), stored_plans
+    count = frames.count
+
+    def recording(rows):
+        plans.append(plan_of(rows))
+        return count(rows)
+
+    monkeypatch.setattr(frames, "count", recording)
+    plans.clear()
+    rows = ledger.rows()
+    everything = "".join([*plans, plan_of(rows)])
+    assert_rows(rows, [*kept, ("T1", "A", at(), "Card", 30.0)])
+    assert everything.count("Window [row_number") == 2, "once for the ids and once for the records"
+    assert everything.count("/history/compacted=0/commit=0") == 2
