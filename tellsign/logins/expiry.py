@@ -22,7 +22,7 @@ from tellsign.ingest.lateness import lateness_profile
 from tellsign.logins.detection import is_entry
 from tellsign.logins.failures import sliding_window, timed_failures
 from tellsign.operators.scans import Scan, highest, total
-from tellsign.operators.slices import Sample, shared_sample
+from tellsign.operators.slices import shared_sample
 from tellsign.operators.tables import Transform, flag_subset, having, record, union_all
 from tellsign.rules import LoginRules
 from tellsign.sources.scratch import materialize, release
@@ -98,9 +98,8 @@ class ExpiryTrial:
 
     def changes(self) -> DataFrame:
         """One row for each horizon and each alert that is ``lost`` or ``gained`` under it."""
-        with shared_sample(self._logins.drop("latitude", "longitude", "lag")) as sample:
-            by_user, by_address = self._travel(sample), self._address_alerts(sample)
-        alerts = union_all([self._windows(), by_user, by_address])
+        users, addresses = self._scans()
+        alerts = union_all([self._windows(), self._travel(users), self._address_alerts(addresses)])
         compared = self._by_horizon(alerts, "raised", lambda case: F.col(f"raised_{case}"))
         change = F.when(F.col("raised"), "gained").otherwise("lost")
         changed = compared.where(F.col("raised") != F.col(f"raised_{None}"))
@@ -120,6 +119,23 @@ class ExpiryTrial:
         counts = self._each("dropped", lambda case: F.count_if(~_is_kept(case)))
         return logins.observe(self._dropped, *counts)
 
+    def _scans(self) -> tuple[Scan, Scan]:
+        """Each user's entries and each address's events in order, ready for running figures."""
+
+        def scan(events: Transform, key: str, *order: str) -> Scan:
+            return Scan.of(events(self._logins), [key], order, drawn=sample.transform(events))
+
+        with shared_sample(self._logins.drop("latitude", "longitude", "lag")) as sample:
+            users = scan(_timed_entries, "user_id", "at", "row_id")
+            # A success does not see the failures of its own instant, nor those without a time.
+            addresses = scan(_address_events, "ip_address", "untimed", "at", "failed", "row_id")
+        if addresses.cuts.count:
+            # The rows of hot addresses are read three more times, and those of hot users once.
+            hot = materialize(self._logins.where(users.cuts.is_cut | addresses.cuts.is_cut))
+            users = users.divided_from(_timed_entries(hot))
+            addresses = addresses.divided_from(_address_events(hot))
+        return users, addresses
+
     def _windows(self) -> DataFrame:
         def raised(case: _Micros) -> Column:
             return F.count_if(_is_kept(case)) > self._rules.max_failures
@@ -132,7 +148,7 @@ class ExpiryTrial:
             .drop("window")
         )
 
-    def _travel(self, sample: Sample) -> DataFrame:
+    def _travel(self, users: Scan) -> DataFrame:
         def raised(case: _Micros) -> Column:
             last = F.col(f"last_{case}")
             distance = haversine_km(last.latitude, last.longitude, "latitude", "longitude")
@@ -141,14 +157,13 @@ class ExpiryTrial:
             return _is_kept(case) & remembered & is_impossible_speed(speed, self._rules)
 
         entry = F.struct("at", "row_id", "latitude", "longitude")
-        entries, drawn = _timed_entries(self._logins), sample.transform(_timed_entries)
         kept = {f"last_{case}": F.when(_is_kept(case), entry) for case in self._cases}
         previous = {name: highest(value).before() for name, value in kept.items()}
-        scan = Scan.of(entries, ["user_id"], ["at", "row_id"], drawn=drawn).add(previous)
+        scan = users.add(previous)
         verdicts = self._each("raised", raised)
         return scan.rows.select("row_id", *verdicts, F.lit(TRAVEL).alias("alert_query"))
 
-    def _address_alerts(self, sample: Sample) -> DataFrame:
+    def _address_alerts(self, addresses: Scan) -> DataFrame:
         """The watchlist and the breaches, which both read an address's count of failures.
 
         The count is all failures so far, less those before the last time that it was forgotten.
@@ -165,10 +180,7 @@ class ExpiryTrial:
             count = F.col(f"earlier_{case}") - F.col(f"forgotten_{case}") + failed.cast("int")
             return _is_kept(case) & (count > self._rules.max_failures)
 
-        events, drawn = _address_events(self._logins), sample.transform(_address_events)
-        # A success does not see the failures of its own instant, nor those without a time.
-        order = ["untimed", "at", "failed", "row_id"]
-        timeline = Scan.of(events, ["ip_address"], order, drawn=drawn).add(counts).add(resets).rows
+        timeline = addresses.add(counts).add(resets).rows
         # Expiry only ever lowers a count, so it cannot raise an alert that was not raised anyway.
         alerts = timeline.where(raised(None)).groupBy(
             F.when(failed, WATCHLIST).otherwise(BREACHES).alias("alert_query"),

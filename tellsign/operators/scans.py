@@ -84,6 +84,10 @@ class Scan:
         """The rows with all aggregates that have been added."""
         return self.placed.drop(SLICE, PIECE)
 
+    def divided_from(self, df: DataFrame) -> "Scan":
+        """Before any :meth:`add`, name a smaller frame that has all rows of oversized groups."""
+        return replace(self, divided=self.cuts.place(df.where(self.cuts.is_cut)))
+
     def add(self, columns: Mapping[str, Running]) -> "Scan":
         """Add running aggregates, whose values may use those that were added before."""
         carried = self._earlier_pieces(columns) if self.cuts.count else None

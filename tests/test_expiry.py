@@ -114,6 +114,18 @@ def test_hot_users_and_hot_addresses_are_found_in_one_scan(any_spark, monkeypatc
     assert sum("InMemoryTableScan" not in plan for plan in sampled) == 1
 
 
+def test_hot_users_and_hot_addresses_add_no_scan_of_the_log_to_the_trial(large_spark):
+    hops = [success("U", at(seconds=n + 1), 90.0 * (n % 2)) for n in range(20)]
+    late = [*hops, *failures("hot", at(), 16), *failures("hot", None, 2), *failures(None, at(), 16)]
+    deliveries = [(at(hours=2), [success("W", at(hours=2))]), (at(hours=3), late)]
+    trial = ExpiryTrial(*tables(large_spark, deliveries), {900: HOUR})
+    changes = trial.changes()
+    log_folder = trial._logins.inputFiles()[0].split("/")[-2]
+    assert plan_of(changes).count(log_folder) == 3
+    lost = [WATCHLIST] + [WINDOWS] * 5 + [TRAVEL] * 19
+    assert_rows(changes.select("alert_query", "change"), [(query, "lost") for query in lost])
+
+
 def test_the_report_counts_dropped_logins_without_reading_the_log_again(spark):
     trial = ExpiryTrial(*tables(spark, [(None, failures(None, None, 3))]), {900: HOUR})
     columns = "permille int, horizon_seconds double, alert_query string, change string"
